@@ -1,9 +1,9 @@
 """The usual spelling of towns, streets, districts and provinces, learned from the records themselves."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.functions.identity import ADDRESS, names_where
+from kinfold.functions.identity import ADDRESS, all_present, names_where
 from kinfold.functions.text import drop_diacritics, drop_punctuation
 from kinfold.operators.edit_distance import pairs_within_two_edits
 from kinfold.operators.frames import stack
@@ -14,12 +14,10 @@ from kinfold.workspace import materialize
 
 NAMED_PARTS = ("post_town", "street_name", *REGION)
 
-# A spelling counts as a typing error of one that is at least this many times as common.
-TYPO_RARITY = 3
-# Names shorter than this are too easily two edits from a different name.
-LONG_NAME = 8
-
-_NEIGHBOURHOOD = ("part", "postcode")
+# A typing error is at most this common, compared with the correct spelling.
+TYPO_RARITY = 1 / 2
+# At least this share of a typing error's uses are in households that use the correct spelling as well.
+TYPO_EVIDENCE = 1 / 3
 
 
 def canonical_addresses(records: DataFrame) -> DataFrame:
@@ -28,7 +26,8 @@ def canonical_addresses(records: DataFrame) -> DataFrame:
     The usual form of a street address is ``TOWN UL. STREET 1/2``. One that does not end in a house number
     is left as it is.
     """
-    addresses = materialize(with_street_parts(records.select("source", "id", *ADDRESS).distinct()))
+    distinct = records.groupBy("source", "id", *ADDRESS).agg(F.min("lname").alias("lname"))
+    addresses = materialize(with_street_parts(distinct))
     rules = materialize(spelling_rules(addresses))
     for part in NAMED_PARTS:
         own_rules = rules.where(F.col("part") == part).select("spelling", "usual").toDF(part, f"usual_{part}")
@@ -49,24 +48,22 @@ def canonical_addresses(records: DataFrame) -> DataFrame:
 def spelling_rules(addresses: DataFrame) -> DataFrame:
     """For each address ``part``, every ``spelling`` that is a variant of a more ``usual`` one.
 
-    Two spellings are taken for one name only if they occur in the same postcode, which keeps similar names
-    of different places apart. They must differ just in diacritics and punctuation, or by a typing error
-    that is much rarer, over all records, than the correct form.
+    Different places often have names a letter or two apart, so likeness alone never makes a variant.
     """
-    named = addresses.unpivot("postcode", list(NAMED_PARTS), "part", "spelling").where(F.isnotnull("spelling"))
-    counted = named.groupBy(*_NEIGHBOURHOOD, "spelling").count()
-    votes = counted.groupBy("part", "spelling").agg(F.sum("count").alias("votes"))
-    mentions = materialize(
-        lookup_join(counted.dropna(), votes, ["part", "spelling"]).select(
-            *_NEIGHBOURHOOD,
-            drop_punctuation(drop_diacritics("spelling")).alias("text"),
-            F.struct("votes", "spelling").alias("variant"),
-        )
+    home = ["postcode", "house_no", "lname"]
+    household = F.when(all_present(home), F.xxhash64("postcode", "house_no", drop_diacritics("lname")))
+    named = (
+        addresses.withColumn("household", household)
+        .unpivot(["postcode", "household"], list(NAMED_PARTS), "part", "spelling")
+        .where(F.isnotnull("spelling"))
+    )
+    variants = named.groupBy("part", "spelling").agg(
+        F.struct(F.count("*").alias("votes"), "spelling").alias("variant"),
+        drop_punctuation(drop_diacritics("spelling")).alias("text"),
     )
-    forms = materialize(mentions.groupBy(*_NEIGHBOURHOOD, "text").agg(F.max("variant").alias("usual")))
-    accents = lookup_join(mentions, forms, [*_NEIGHBOURHOOD, "text"]).where(F.col("variant") < F.col("usual"))
+    mentions = materialize(lookup_join(named.distinct(), variants, ["part", "spelling"]).drop("spelling"))
     links = (
-        stack([accents, _typing_errors(forms)])
+        stack([_lost_diacritics(mentions), _typing_errors(mentions)])
         .groupBy("part", "variant")
         .agg(F.max("usual").alias("usual"))
         .select(F.struct("part", "variant.spelling").alias("node"), F.struct("part", "usual.spelling").alias("parent"))
@@ -75,20 +72,29 @@ def spelling_rules(addresses: DataFrame) -> DataFrame:
     return follow_parents(links).select("node.*", F.col("end.spelling").alias("usual"))
 
 
-def _typing_errors(forms: DataFrame) -> DataFrame:
-    pairs = pairs_within_two_edits(forms.drop("usual"), _NEIGHBOURHOOD)
+def _lost_diacritics(mentions: DataFrame) -> DataFrame:
+    """Spellings that are a commoner one of their postcode, less its diacritics or with other punctuation."""
+    keys = ["part", "postcode", "text"]
+    local = mentions.select(*keys, "variant").distinct()
+    pairs = lookup_join(local, local.groupBy(*keys).agg(F.max("variant").alias("usual")), keys)
+    explained = drop_punctuation("variant.spelling").isin(F.col("text"), drop_punctuation("usual.spelling"))
+    return pairs.where((F.col("variant") < F.col("usual")) & explained).select("part", "variant", "usual")
+
+
+def _typing_errors(mentions: DataFrame) -> DataFrame:
+    """Rare spellings that are two edits or less from one which the same households use in other records."""
+    block = ["part", "household"]
+    forms = mentions.groupBy(*block, "text").agg(F.max("variant").alias("usual"))
+    divided = mentions.groupBy(*block).agg((F.min(F.xxhash64("text")) < F.max(F.xxhash64("text"))).alias("divided"))
+    forms = materialize(lookup_join(forms, divided.where("divided"), block, "semi"))
+    pairs = pairs_within_two_edits(forms.drop("usual"), block)
     for side in ("left", "right"):
         named = forms.withColumnsRenamed({"text": f"{side}_text", "usual": side})
-        pairs = lookup_join(pairs, named, [*_NEIGHBOURHOOD, f"{side}_text"])
-    allowed_edits = F.when(F.least(F.length("left_text"), F.length("right_text")) >= LONG_NAME, 2).otherwise(1)
+        pairs = lookup_join(pairs, named, [*block, f"{side}_text"])
+    uses = F.col("variant.votes")
     return (
-        pairs.where(F.levenshtein("left_text", "right_text") <= allowed_edits)
-        # "1 MAJA" and "3 MAJA" are different streets.
-        .where(_digits("left_text") == _digits("right_text"))
-        .select("part", F.least("left", "right").alias("variant"), F.greatest("left", "right").alias("usual"))
-        .where(F.col("usual.votes") >= F.col("variant.votes") * TYPO_RARITY)
+        pairs.groupBy("part", F.least("left", "right").alias("variant"), F.greatest("left", "right").alias("usual"))
+        .count()
+        .where((uses <= F.col("usual.votes") * TYPO_RARITY) & (F.col("count") >= uses * TYPO_EVIDENCE))
+        .drop("count")
     )
-
-
-def _digits(text: str) -> Column:
-    return F.regexp_replace(text, "[^0-9]", "")
