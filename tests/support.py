@@ -5,12 +5,15 @@ from contextlib import contextmanager
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from kinfold.definitions import definition
+from kinfold.sources import versions
 from kinfold.sources.tables import SCHEMAS
 
 _ARROW_TYPES = {
@@ -112,3 +115,20 @@ def session_settings(spark, settings):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def stop_before_publishing(after=0):
+    """Expect a block to fail, as if its process died with a version written but not published.
+
+    The first ``after`` versions are let through.
+    """
+    publish, allowed = versions.make_marker, iter(range(after))
+
+    def publish_or_stop(*arguments):
+        if next(allowed, None) is None:
+            raise RuntimeError("stopped by the test")
+        publish(*arguments)
+
+    with mock.patch.object(versions, "make_marker", publish_or_stop), pytest.raises(Exception, match="by the test"):
+        yield
