@@ -1,10 +1,10 @@
 """Connected components and parent chains, each in a logarithmic number of passes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.operators.joins import lookup_join
-from kinfold.workspace import materialize
+from kinfold.workspace import materialize, materialize_as_table
 
 
 def star_edges(memberships: DataFrame, group: str, node: str) -> DataFrame:
@@ -23,9 +23,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is named after its lowest node.
 
     Each pass merges every node into the first of its neighbours and keeps only the edges between different
-    survivors, so finished components cost nothing afterwards. Passes take turns between the nodes' own
-    order, which collapses a star at once, and a pseudo-random one, which shrinks any graph by a constant
-    factor (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    survivors, so finished components cost nothing afterwards. The opening pass goes by the nodes' own order,
+    which settles :func:`star_edges` at once. Later ones go by a fresh pseudo-random order, which shrinks any
+    graph by a constant factor (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     edges = _distinct_edges(edges)
     merges: list[DataFrame] = []
@@ -68,21 +68,28 @@ def follow_parents(links: DataFrame) -> DataFrame:
             (F.col("depth") + F.coalesce("next.depth", F.lit(0))).alias("depth"),
             F.coalesce("next.done", F.lit(True)).alias("done"),
         )
-        walks = materialize(walks.where("done").unionByName(advanced))
+        walks = materialize_as_table(walks.where("done").unionByName(advanced))
         unfinished, before = walks.where(~F.col("done")).count(), unfinished
     return walks.select("node", *(F.when(F.col("done"), F.col(name)).alias(name) for name in ("end", "depth")))
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
-    proper = edges.where(F.col("a") != F.col("b"))
-    return materialize(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return materialize_as_table(ordered.where(F.col("a") != F.col("b")).distinct())
 
 
 def _first_neighbours(edges: DataFrame, step: int) -> DataFrame:
     """For each node, the first among itself and its neighbours in the order of this step."""
-    ends = [
-        F.struct((F.xxhash64(F.lit(step), end) if step % 2 else F.lit(0)).alias("draw"), F.col(end).alias("node"))
-        for end in ("a", "b")
-    ]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
+
+    def place(end: str) -> Column:
+        draw = F.xxhash64(F.lit(step), end) if step else F.lit(0)
+        return F.struct(draw.alias("draw"), F.col(end).alias("node"))
+
+    arcs = edges.select(F.expr("stack(2, a, b, b, a)").alias("node", "neighbour"))
+    offer = F.min(place("neighbour"))
+    choice = F.least(offer, place("node"))
+    if step % 3 == 0 and step:
+        # Leaves that always yield collapse a star of any size. Two joined leaves would only trade places,
+        # so most passes do without this.
+        choice = F.when(F.count("*") == 1, offer).otherwise(choice)
+    return arcs.groupBy("node").agg(choice["node"].alias("component"))

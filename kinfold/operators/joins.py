@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from kinfold.functions.identity import all_present
 from kinfold.operators.frames import stack
-from kinfold.sources.tables import write_table
-from kinfold.workspace import materialize, scratch_folder
+from kinfold.workspace import materialize, materialize_as_table
 
 # A task joins at most this many rows of one key with as many of the other side.
 TILE_SIDE = 1_000
@@ -134,4 +133,4 @@ def _tile_grids(left: DataFrame, right: DataFrame, on: Sequence[str], tile_side:
         .where(F.greatest("_left_strips", "_right_strips") > 1)
     )
     # As a written table its size is known, so Spark broadcasts it only if it really is small.
-    return write_table(grids, scratch_folder(left.sparkSession, "tile-grids"))
+    return materialize_as_table(grids)

@@ -50,6 +50,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, whose real size the planner knows and whose columns it prunes.
+
+    Loops need this. A checkpoint inherits the size estimate of its plan, and estimates multiply with every
+    join, so after a dozen passes the planner would be computing with numbers of a million digits.
+    """
+    folder = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Collection[Item]) -> list[Result]:
     """Submit the Spark jobs of a few independent items at the same time, so that none leaves cores idle."""
     with ThreadPoolExecutor(max(len(items), 1)) as pool:
