@@ -32,7 +32,7 @@ def _export(arguments: argparse.Namespace) -> None:
         newline_column=arguments.newline_column,
         record_length=arguments.record_length,
     )
-    print(f"The audience is in {arguments.output}/audience")
+    print(f"The audience is in {arguments.output}/export")
 
 
 def _run(arguments: argparse.Namespace) -> None:

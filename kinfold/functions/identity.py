@@ -6,13 +6,13 @@ squeezed and blanks made null; identity resolution works on it.
 """
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kinfold.functions.text import empty_to_null, pad_postcode, squeeze
+from kinfold.functions.text import empty_to_null, has_odd_spacing, pad_postcode, squeeze
 
 NAME = ("fname", "lname")
 ADDRESS = ("street_address", "district", "voivodship", "postcode")
@@ -27,14 +27,12 @@ def exact_identity() -> list[Column]:
     return [_upper(name).alias(name) for name in IDENTITY]
 
 
-def clean_identity() -> list[Column]:
-    """The identity columns in their clean form. Cleaning twice changes nothing."""
-    return [clean_field(name).alias(name) for name in IDENTITY]
-
-
-def clean_field(name: str) -> Column:
-    """One identity column in its clean form."""
-    return empty_to_null(squeeze(_upper(name)))
+def clean_identity(names: Sequence[str] = IDENTITY) -> list[Column]:
+    """The identity columns, or some of them, in their clean form. Cleaning twice changes nothing."""
+    # One look at the whole identity spares nearly every row a regular-expression rewrite of each column.
+    untidy = has_odd_spacing(F.concat_ws("|", *names))
+    squeezed = (F.when(untidy, squeeze(_upper(name))).otherwise(F.trim(_upper(name))) for name in names)
+    return [empty_to_null(value).alias(name) for name, value in zip(names, squeezed)]
 
 
 def all_present(names: Iterable[str]) -> Column:

@@ -27,6 +27,11 @@ def squeeze(text: Column | str) -> Column:
     return F.trim(F.regexp_replace(text, f"[{WHITE_SPACE}]+", " "))
 
 
+def has_odd_spacing(text: Column) -> Column:
+    """Whether the text holds any white space other than single plain spaces."""
+    return text.contains("  ") | text.rlike(f"[{WHITE_SPACE.replace(' ', '')}]")
+
+
 def empty_to_null(text: Column | str) -> Column:
     """Null in place of the empty string."""
     return F.nullif(text, F.lit(""))

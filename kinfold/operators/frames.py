@@ -18,7 +18,7 @@ def select_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
     Catalyst pushes a filter below a projection by copying the projected expressions into it, so they
     would run once per mention. It does not push one below the generator that produces its columns.
     """
-    return rows.select(F.inline(F.array(F.struct(*columns))))
+    return rows.select(*columns).select(F.inline(F.array(F.struct("*"))))
 
 
 def upper_strings(rows: DataFrame) -> DataFrame:

@@ -54,23 +54,28 @@ def follow_parents(links: DataFrame) -> DataFrame:
     doubles the stride. As long as a finite walk is unfinished, the shortest of them finishes in the next
     pass, so a pass that finishes none proves that only loops are left.
     """
-    walks = materialize(
-        links.select(
-            "node", F.col("parent").alias("end"), F.lit(1).cast("bigint").alias("depth"), F.lit(False).alias("done")
-        )
-    )
+    links = materialize(links)
+    starts = links.selectExpr("node", "parent AS end", "1L AS depth", "false AS done")
+    # Most nodes are nobody's parent. They stay out of the passes and take their one step at the end.
+    parents = links.select(F.col("parent").alias("node")).distinct()
+    walks = materialize(lookup_join(starts, parents, ["node"], "semi"))
     unfinished, before = walks.count(), None
     while unfinished not in (0, before):
-        ahead = walks.select(F.col("node").alias("end"), F.struct("end", "depth", "done").alias("next"))
-        advanced = lookup_join(walks.where(~F.col("done")), ahead, ["end"], "left").select(
-            "node",
-            F.coalesce("next.end", "end").alias("end"),
-            (F.col("depth") + F.coalesce("next.depth", F.lit(0))).alias("depth"),
-            F.coalesce("next.done", F.lit(True)).alias("done"),
-        )
-        walks = materialize_as_table(walks.where("done").unionByName(advanced))
-        unfinished, before = walks.where(~F.col("done")).count(), unfinished
-    return walks.select("node", *(F.when(F.col("done"), F.col(name)).alias(name) for name in ("end", "depth")))
+        walks = materialize_as_table(walks.where("done").unionByName(_advance(walks.where("NOT done"), walks)))
+        unfinished, before = walks.where("NOT done").count(), unfinished
+    results = (F.when(F.col("done"), F.col(name)).alias(name) for name in ("end", "depth"))
+    return _advance(starts, walks).select("node", *results)
+
+
+def _advance(walks: DataFrame, known: DataFrame) -> DataFrame:
+    """Extend each walk by the known one that starts at its end. If there is none, it is done."""
+    ahead = known.select(F.col("node").alias("end"), F.struct("end", "depth", "done").alias("next"))
+    return lookup_join(walks, ahead, ["end"], "left").select(
+        "node",
+        F.coalesce("next.end", "end").alias("end"),
+        (F.col("depth") + F.coalesce("next.depth", F.lit(0))).alias("depth"),
+        F.coalesce("next.done", F.lit(True)).alias("done"),
+    )
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:

@@ -9,10 +9,10 @@ from kinfold.functions.identity import all_present
 from kinfold.operators.frames import stack
 from kinfold.workspace import materialize, materialize_as_table
 
-# A task joins at most this many rows of one key with as many of the other side.
-TILE_SIDE = 1_000
+# A tile pairs about this many rows of one key with as many of the other side.
+TILE_SIDE = 100
 
-# A key of TILE_SIDE rows is expected 20 times in the sample, and is seen less than 8 times once in 1,000.
+# A key of 1,000 rows is expected 20 times in the sample, and is seen less than 8 times once in 1,000 runs.
 _PROBE_FRACTION = 0.02
 _PROBE_HITS = 8
 
@@ -33,7 +33,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 
 
 def has_crowded_key(rows: DataFrame, key: Sequence[Column | str]) -> bool:
-    """Tell from a sample whether some key has about ``TILE_SIDE`` rows or more.
+    """Tell from a sample whether some key has about a thousand rows or more.
 
     The answer only chooses between the two plans of :func:`pair_join`, which return the same rows.
     """
@@ -89,10 +89,10 @@ def _tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str,
     # Row numbers tell exact copies apart. They are stored before use, so that a retried task sees the same.
     left = materialize(left.withColumn("_left_row", F.monotonically_increasing_id()))
     right = materialize(right.withColumn("_right_row", F.monotonically_increasing_id()))
-    grids = _tile_grids(left, right, on, tile_side)
-    keys = [_HASH, "_left_strip", "_right_strip", *on]
-    # An explicit number keeps Spark from merging partitions whose input is small but whose output is not.
     partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A few strips for each partition balance them; more would only copy the other side more often.
+    grids = _tile_grids(left, right, on, tile_side, max_strips=8 * partitions)
+    keys = [_HASH, "_left_strip", "_right_strip", *on]
 
     def tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
         own_strips, other_strips = (F.coalesce(f"_{side}_strips", F.lit(1)) for side in (own, other))
@@ -103,6 +103,7 @@ def _tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str,
             F.pmod(F.xxhash64(f"_{own}_row"), own_strips).alias(f"_{own}_strip"),
             F.explode(F.sequence(F.lit(0), other_strips - 1)).alias(f"_{other}_strip"),
         )
+        # An explicit number keeps Spark from merging partitions whose input is small but whose output is not.
         return placed.repartition(partitions, *keys)
 
     joined = tiles(left, "left", "right").join(tiles(right, "right", "left"), keys, how)
@@ -112,12 +113,11 @@ def _tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str,
     return joined.where(all_present(["_left_row", "_right_row"]) | ~has_partner).drop(_HASH, *helpers)
 
 
-def _tile_grids(left: DataFrame, right: DataFrame, on: Sequence[str], tile_side: int) -> DataFrame:
+def _tile_grids(left: DataFrame, right: DataFrame, on: Sequence[str], tile_side: int, max_strips: int) -> DataFrame:
     """For each key too large for one tile, the number of strips that each of its sides is cut into."""
 
     def strips(own: str, other: str) -> Column:
-        partners = F.least(F.greatest(other, F.lit(1)), F.lit(tile_side))
-        return F.greatest(F.ceil(F.col(own) * partners / tile_side**2), F.lit(1))
+        return _up_to(F.ceil(F.col(own) * _up_to(F.col(other), tile_side) / tile_side**2), max_strips)
 
     grids = (
         stack([left.select(*on, "_left_row"), right.select(*on, "_right_row")])
@@ -134,3 +134,7 @@ def _tile_grids(left: DataFrame, right: DataFrame, on: Sequence[str], tile_side:
     )
     # As a written table its size is known, so Spark broadcasts it only if it really is small.
     return materialize_as_table(grids)
+
+
+def _up_to(number: Column, highest: int) -> Column:
+    return F.least(F.greatest(number, F.lit(1)), F.lit(highest))

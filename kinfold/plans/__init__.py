@@ -2,5 +2,5 @@
 
 A package's topic modules turn DataFrames into DataFrames. Its ``jobs`` module runs them on a folder of
 stored tables: every job takes ``(spark, data_dir)`` and returns a DataFrame. A job that writes also takes
-``output``, and uses a new folder under ``spark.checkpoint.dir`` if none is given.
+``output`` and writes to sub-folders of it; without one it uses a new folder under ``spark.checkpoint.dir``.
 """

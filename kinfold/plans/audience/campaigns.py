@@ -1,39 +1,61 @@
 """Many audiences at once, and what is done with one before it is mailed."""
 
-from collections.abc import Iterator
-from itertools import islice
+from collections.abc import Mapping
+from dataclasses import fields
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.functions.identity import IDENTITY, all_present
 from kinfold.functions.text import empty_to_null, squeeze, trim
-from kinfold.operators.frames import stack
 from kinfold.operators.joins import lookup_join
 from kinfold.operators.ranking import quantile_cuts
 from kinfold.plans.audience import income
 from kinfold.plans.audience.selection import Audience, match_earners, member_columns
+from kinfold.settings import Thresholds
 from kinfold.sources.tables import Tables
 from kinfold.workspace import materialize
 
-# Campaign settings travel inside the plan, at most this many in each of its branches.
-CAMPAIGNS_PER_BRANCH = 500
+# Campaigns are job settings that travel inside the plan, 40 bytes each. More need several runs.
+MAX_CAMPAIGNS = 100_000
 
-_SETTINGS = ("campaign_id", "income_threshold", "transaction_threshold", "vip_income", "max_reject")
 
+def campaign_settings(campaigns: DataFrame) -> dict[int, Thresholds]:
+    """The thresholds of each row of the ``campaigns`` table by its id."""
+    names = [field.name for field in fields(Thresholds)]
+    rows = campaigns.select("campaign_id", *names).take(MAX_CAMPAIGNS + 1)
+    if len(rows) > MAX_CAMPAIGNS:
+        raise ValueError(f"One run takes at most {MAX_CAMPAIGNS} campaigns.")
+    return {campaign_id: Thresholds(*limits) for campaign_id, *limits in rows}
 
-def campaign_audiences(tables: Tables, per_branch: int = CAMPAIGNS_PER_BRANCH) -> DataFrame:
-    """The audience of every row of ``campaigns``, with its ``campaign_id``.
 
-    The ledgers are totalled and matched once for all of them. One ranking of incomes serves all as well,
-    because a campaign's top earners are always a leading part of it.
+def campaign_audiences(tables: Tables, campaigns: Mapping[int, Thresholds]) -> DataFrame:
+    """The audience of every campaign, with its ``campaign_id``.
+
+    The ledgers are totalled and matched once for all of them, and a row is copied only for the campaigns
+    that it qualifies for. One ranking of incomes serves all, because a campaign's top earners are always a
+    leading part of it.
     """
-    audience = Audience(tables)
-    groups = list(_setting_groups(tables["campaigns"], per_branch))
-    if not groups:
-        return audience.members.select(F.lit(None).cast("bigint").alias("campaign_id"), "*").where(F.lit(False))
-    matched = materialize(audience.matched) if len(groups) > 1 else audience.matched
-    return stack(_audiences(matched, tables["cust_info"], group, audience.crowded) for group in groups)
+
+    def spends_enough(campaign: Column) -> Column:
+        return F.col("purchases") > campaign.transaction_threshold
+
+    def earns_enough(campaign: Column) -> Column:
+        removed = (F.col("best_rank") <= campaign.max_reject) & (F.col("best_income") > campaign.vip_income)
+        return (F.col("est_income") > campaign.income_threshold) & ~F.coalesce(removed, F.lit(False))
+
+    limits = {field.name: [getattr(one, field.name) for one in campaigns.values()] for field in fields(Thresholds)}
+    columns = {"campaign_id": list(campaigns), **limits}
+    settings = F.arrays_zip(*(F.lit(values).cast("array<bigint>").alias(name) for name, values in columns.items()))
+
+    audience, cust_info = Audience(tables), tables["cust_info"]
+    ranked = income.top_earners(cust_info, min(limits["vip_income"], default=0), max(limits["max_reject"], default=0))
+    incomes = income.incomes_above(cust_info, min(limits["income_threshold"], default=0))
+    earners = lookup_join(incomes, ranked, ["id"], "left").select(
+        *incomes.columns, F.explode(F.filter(settings, earns_enough).campaign_id).alias("campaign_id")
+    )
+    spenders = audience.matched.withColumn("campaign_id", F.explode(F.filter(settings, spends_enough).campaign_id))
+    return match_earners(spenders, earners, audience.crowded, "campaign_id").select("campaign_id", *member_columns())
 
 
 def mailing_list(members: DataFrame) -> DataFrame:
@@ -76,33 +98,3 @@ def control_group(members: DataFrame, seed: int, one_in: int = 10) -> DataFrame:
     cuts = F.broadcast(quantile_cuts(lots, ["source"], "lot", one_in))
     arm = F.when(F.col("lot") <= F.get("cuts", 0), "control").otherwise("target")
     return lots.join(cuts, "source").select("source", "id", "audience_rows", arm.alias("arm"))
-
-
-def _setting_groups(campaigns: DataFrame, size: int) -> Iterator[list[Row]]:
-    settings = campaigns.select(*_SETTINGS).toLocalIterator()
-    while group := list(islice(settings, size)):
-        yield group
-
-
-def _audiences(matched: DataFrame, cust_info: DataFrame, group: list[Row], crowded: bool) -> DataFrame:
-    settings = F.arrays_zip(
-        *(F.lit([campaign[name] for campaign in group]).cast("array<bigint>").alias(name) for name in _SETTINGS)
-    )
-
-    def spends_enough(campaign: Column) -> Column:
-        return F.col("purchases") > campaign.transaction_threshold
-
-    def earns_enough(campaign: Column) -> Column:
-        # Above this row's income lies its id's best, so only the top-earner limit is left to check.
-        removed = (F.col("best_rank") <= campaign.max_reject) & (F.col("best_income") > campaign.vip_income)
-        return (F.col("est_income") > campaign.income_threshold) & ~F.coalesce(removed, F.lit(False))
-
-    ranked = income.top_earners(
-        cust_info, min(campaign.vip_income for campaign in group), max(campaign.max_reject for campaign in group)
-    )
-    incomes = income.incomes_above(cust_info, min(campaign.income_threshold for campaign in group))
-    earners = lookup_join(incomes, ranked, ["id"], "left").select(
-        *incomes.columns, F.explode(F.filter(settings, earns_enough).campaign_id).alias("campaign_id")
-    )
-    spenders = matched.withColumn("campaign_id", F.explode(F.filter(settings, spends_enough).campaign_id))
-    return match_earners(spenders, earners, crowded, "campaign_id").select("campaign_id", *member_columns())

@@ -11,9 +11,10 @@ from kinfold.settings import DEFAULTS, Thresholds
 from kinfold.sources import layouts
 from kinfold.sources.export import read_export, read_export_records, write_export
 from kinfold.sources.files import read_feed, restore_feed
+from kinfold.sources.filesystem import make_folder
 from kinfold.sources.staging import stage_feed
 from kinfold.sources.tables import StoredTables, write_table
-from kinfold.workspace import materialize, scratch_folder, side_by_side
+from kinfold.workspace import materialize, output_folder, scratch_folder, side_by_side
 
 
 def export_audience(
@@ -32,7 +33,7 @@ def export_audience(
         spark: the session.
         input_dir: holds ``a-customers*``, ``a-transactions*``, ``b-customers*``, ``b-transactions*`` and
             ``cust-info*``, each as files or as a folder of files.
-        output: gets the export in ``audience``, and the loaded rows and bad records in ``staged``.
+        output: gets the audience in ``export``, and the loaded rows and bad records in ``staged``.
         thresholds: who qualifies.
         strict: fail on a bad record instead of setting it aside. The last export then stays as it is.
         newline_column: add the thirteenth field that older readers expect.
@@ -45,8 +46,8 @@ def export_audience(
         return layout.table, stage_feed(read_feed(spark, input_dir, layout), layout, f"{output}/staged", strict).rows
 
     members = Audience(dict(side_by_side(spark, load, layouts.FEEDS)), thresholds).members
-    write_export(members, f"{output}/audience", newline_column=newline_column)
-    return read_export(spark, f"{output}/audience", members.schema)
+    write_export(members, f"{output}/export", newline_column=newline_column)
+    return read_export(spark, f"{output}/export", members.schema)
 
 
 def audience_from_files(
@@ -57,7 +58,7 @@ def audience_from_files(
     strict: bool = False,
 ) -> DataFrame:
     """Restore the archived deliveries as files and run the whole job on them, from bytes to export."""
-    tables, input_dir = StoredTables(spark, data_dir), scratch_folder(spark, "deliveries")
+    tables, input_dir = StoredTables(spark, data_dir), scratch_folder(spark, "restored")
     side_by_side(spark, lambda layout: restore_feed(tables[layout.feed], input_dir, layout), layouts.FEEDS)
     return export_audience(spark, input_dir, output or scratch_folder(spark, "audience"), thresholds, strict=strict)
 
@@ -67,7 +68,7 @@ def customer_audience(
 ) -> DataFrame:
     """Write everyone who qualifies by spend or by income to a table that replaces the last run's."""
     members = Audience(StoredTables(spark, data_dir), thresholds).members
-    return write_table(members, output or scratch_folder(spark, "audience"))
+    return write_table(members, output_folder(spark, output, "audience"))
 
 
 def sink_pipe_export(
@@ -78,27 +79,32 @@ def sink_pipe_export(
     newline_column: bool = False,
 ) -> DataFrame:
     """Export the audience as pipe-delimited text and return the records that were written."""
-    output = output or scratch_folder(spark, "export")
-    write_export(Audience(StoredTables(spark, data_dir), thresholds).members, output, newline_column=newline_column)
-    return read_export_records(spark, output)
+    folder = output_folder(spark, output, "export")
+    write_export(Audience(StoredTables(spark, data_dir), thresholds).members, folder, newline_column=newline_column)
+    return read_export_records(spark, folder)
 
 
 def campaign_audiences(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build every campaign's audience in one run, and export each to ``campaign_id=<id>`` in the output."""
-    members = materialize(campaigns.campaign_audiences(StoredTables(spark, data_dir)))
-    write_export(members, output or scratch_folder(spark, "campaigns"), split_by="campaign_id")
+    """Build every campaign's audience in one run, and export each to ``campaigns/campaign_id=<id>``."""
+    tables, folder = StoredTables(spark, data_dir), output_folder(spark, output, "campaigns")
+    settings = campaigns.campaign_settings(tables["campaigns"])
+    members = materialize(campaigns.campaign_audiences(tables, settings))
+    write_export(members, folder, split_by="campaign_id")
+    # A campaign that selects nobody gets an empty export, so that it cannot be taken for one that failed.
+    for campaign_id in settings:
+        make_folder(spark, f"{folder}/campaign_id={campaign_id}")
     return members
 
 
 def deduplicated_audience(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULTS, output: str | None = None
 ) -> DataFrame:
-    """Export a ``mailing_list`` with each person once, and keep members who cannot be mailed in ``set_aside``."""
-    output = output or scratch_folder(spark, "mailing")
+    """Export each person once to ``mailing/list``, and members who cannot be mailed to ``mailing/set_aside``."""
+    folder = output_folder(spark, output, "mailing")
     members = materialize(Audience(StoredTables(spark, data_dir), thresholds).members)
-    write_table(campaigns.unreachable_members(members), f"{output}/set_aside")
+    write_table(campaigns.unreachable_members(members), f"{folder}/set_aside")
     people = materialize(campaigns.mailing_list(members))
-    write_export(people, f"{output}/mailing_list")
+    write_export(people, f"{folder}/list")
     return people
 
 

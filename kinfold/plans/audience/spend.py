@@ -45,7 +45,9 @@ def b_buyers(b_customers: DataFrame, totals: DataFrame) -> DataFrame:
     totals = totals.select("custid", F.col("spend").alias("sum_b"))
     # An outer join could not split a custid with very many customer rows; these two halves can.
     named = lookup_join(b_customers.select("custid", *exact_identity()), totals, ["custid"])
-    nameless = lookup_join(totals, b_customers.select("custid").distinct(), ["custid"], "anti")
+    # Catalyst would push an anti join below the totals' aggregate, and so read the ledger a second time.
+    known = b_customers.select("custid").distinct().withColumn("known", F.lit(True))
+    nameless = totals.join(known, "custid", "left").where(F.isnull("known")).drop("known")
     return stack([named, nameless])
 
 

@@ -11,7 +11,7 @@ from kinfold.functions.numbers import MONEY
 from kinfold.operators.frames import stack
 from kinfold.operators.heavy_hitters import heavy_hitters
 from kinfold.plans.identity.records import SOURCES, is_complete
-from kinfold.plans.ledger.entries import LEDGERS, account_entries, account_spend, entries, is_return, month_start
+from kinfold.plans.ledger.entries import LEDGERS, account_entries, account_spend, dated, entries, is_return, month_start
 from kinfold.sources.tables import Tables
 from kinfold.workspace import materialize
 
@@ -25,8 +25,8 @@ _RANK_ACCURACY = 10_000
 def distinct_buyers(tables: Tables) -> DataFrame:
     """Per shop and month, its buyers and all its buyers so far. The running figure merges monthly sketches."""
     monthly = (
-        account_entries(tables)
-        .where(~is_return() & F.isnotnull("trans_day"))
+        dated(account_entries(tables))
+        .where(~is_return())
         .groupBy("source", month_start())
         .agg(F.count("*").alias("purchase_rows"), F.hll_sketch_agg("custid", _HLL_BITS).alias("sketch"))
     )

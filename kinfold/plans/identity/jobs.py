@@ -6,7 +6,7 @@ from kinfold.plans.identity import duplicates, master, matching, people
 from kinfold.plans.identity.records import clean_records, is_complete
 from kinfold.settings import DEFAULTS, Thresholds
 from kinfold.sources.tables import StoredTables, write_table
-from kinfold.workspace import scratch_folder
+from kinfold.workspace import output_folder
 
 
 def clean_identities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,10 +51,10 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def golden_customers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write one record per person to ``master``, and the records too incomplete for it to ``incomplete``."""
-    output = output or scratch_folder(spark, "golden-customers")
+    folder = output_folder(spark, output, "golden_customers")
     records = clean_records(StoredTables(spark, data_dir), *master.ATTRIBUTES)
-    write_table(records.where(~is_complete()), f"{output}/incomplete")
-    return write_table(master.golden_records(records), f"{output}/master")
+    write_table(records.where(~is_complete()), f"{folder}/incomplete")
+    return write_table(master.golden_records(records), f"{folder}/master")
 
 
 def household_spend(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULTS) -> DataFrame:

@@ -15,7 +15,7 @@ from kinfold.sources.layouts import Layout
 from kinfold.sources.records import parse_records, rejected_records
 from kinfold.sources.staging import fail_on_any, stage_feed
 from kinfold.sources.tables import StoredTables, write_table
-from kinfold.workspace import scratch_folder, side_by_side
+from kinfold.workspace import output_folder, scratch_folder, side_by_side
 
 
 def scan_fixed_width_customers(
@@ -63,7 +63,7 @@ def quarantine_bad_records(
     """Write every record that cannot be loaded to a quarantine table with its bytes, and list the reasons."""
     tables = StoredTables(spark, data_dir)
     bad = stack(rejected_records(parse_records(tables[layout.feed], layout), layout) for layout in layouts.FEEDS)
-    quarantine = write_table(bad, output or scratch_folder(spark, "quarantine"))
+    quarantine = write_table(bad, output_folder(spark, output, "quarantine"))
     if strict:
         fail_on_any(quarantine)
     return quarantine.select("feed", "line_id", "file_name", "reason", "field_name")
@@ -77,11 +77,11 @@ def resumable_delivery_load(
     Each feed starts with a small trial batch and stops, so that a broken setup fails before the bulk is
     read. A fresh loader then resumes from nothing but the manifest, as it would after any other stop.
     """
-    tables, output = StoredTables(spark, data_dir), output or scratch_folder(spark, "staged")
+    tables, folder = StoredTables(spark, data_dir), output_folder(spark, output, "deliveries")
 
     def load(layout: Layout) -> DataFrame:
-        DeliveryLoader(spark, output, layout).load_batch(tables[layout.feed], trial_files)
-        resumed = DeliveryLoader(spark, output, layout)
+        DeliveryLoader(spark, folder, layout).load_batch(tables[layout.feed], trial_files)
+        resumed = DeliveryLoader(spark, folder, layout)
         resumed.load(tables[layout.feed])
         return resumed.manifest
 
@@ -120,10 +120,10 @@ def repair_wrong_charset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _reload(spark: SparkSession, data_dir: str, layout: Layout, output: str | None, strict: bool) -> DataFrame:
     """Restore a feed's files from the archive and stage them just as fresh deliveries are."""
-    input_dir = scratch_folder(spark, "deliveries")
+    input_dir = scratch_folder(spark, "restored")
     restore_feed(StoredTables(spark, data_dir)[layout.feed], input_dir, layout)
     records = read_feed(spark, input_dir, layout)
-    return stage_feed(records, layout, output or scratch_folder(spark, "staged"), strict).rows
+    return stage_feed(records, layout, output_folder(spark, output, "staged"), strict).rows
 
 
 def _inspect(

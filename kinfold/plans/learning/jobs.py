@@ -12,7 +12,7 @@ from kinfold.plans.learning.segments import with_segments
 from kinfold.plans.ledger.accounts import REPORTING_DAY, buying_habits
 from kinfold.settings import DEFAULTS, Thresholds
 from kinfold.sources.tables import StoredTables
-from kinfold.workspace import materialize, scratch_folder
+from kinfold.workspace import materialize, output_folder
 
 
 def estimate_match_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,12 +24,12 @@ def estimate_match_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_identity_match(
     spark: SparkSession, data_dir: str, output: str | None = None, trained_before: date = matcher.TRAINED_BEFORE
 ) -> DataFrame:
-    """Fit the matcher on the clerks' earlier verdicts, save it in ``output``, and score every reviewed pair."""
+    """Fit the matcher on the clerks' earlier verdicts, save it as ``matcher``, and score every reviewed pair."""
     tables = StoredTables(spark, data_dir)
     pairs = matcher.reviewed_pairs(tables["match_reviews"], trained_before)
     reviewed = materialize(matcher.with_match_features(pairs, matcher.comparable_records(clean_records(tables))))
     model = matcher.fit_matcher(reviewed)
-    model.save(spark, output or scratch_folder(spark, "matcher"))
+    model.save(spark, output_folder(spark, output, "matcher"))
     return matcher.with_verdicts(reviewed, model).drop("a", "b")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kinfold.functions.numbers import MONEY, total
 from kinfold.operators.ranking import quantile_band, quantile_cuts
-from kinfold.plans.ledger.entries import ACCOUNT, account_entries, is_return, month_start
+from kinfold.plans.ledger.entries import ACCOUNT, account_entries, dated, is_return, month_start
 from kinfold.sources.tables import Tables
 from kinfold.workspace import materialize
 
@@ -17,8 +17,7 @@ REPORTING_DAY = date(2024, 1, 1)
 def trailing_year_spend(tables: Tables, threshold: int) -> DataFrame:
     """Per account and active month, its spend in that month, in the last twelve and ever since it began."""
     monthly = (
-        account_entries(tables)
-        .where(F.isnotnull("trans_day"))
+        dated(account_entries(tables))
         .groupBy(*ACCOUNT, month_start())
         .agg(total("amount").alias("month_spend"))
     )
@@ -33,15 +32,18 @@ def trailing_year_spend(tables: Tables, threshold: int) -> DataFrame:
 
 def buying_habits(tables: Tables, reporting_day: date) -> DataFrame:
     """``recency_days``, ``purchase_days`` and net ``spend`` of each account that bought before a day."""
+    purchase_day = F.when(~is_return(), F.col("trans_day"))
+    # Days with a purchase are bits of one word per 64 days, so distinct days need no row each in the shuffle.
+    day_bit = F.when(~is_return(), F.expr("shiftleft(1L, unix_date(trans_day) & 63)"))
     return (
-        account_entries(tables)
+        dated(account_entries(tables))
         .where(F.col("trans_day") < reporting_day)
-        .groupBy(*ACCOUNT, F.when(~is_return(), F.col("trans_day")).alias("purchase_day"))
-        .agg(total("amount").alias("amount"))
+        .groupBy(*ACCOUNT, F.shiftright(F.unix_date("trans_day"), 6))
+        .agg(F.max(purchase_day).alias("last_day"), F.bit_or(day_bit).alias("days"), total("amount").alias("amount"))
         .groupBy(*ACCOUNT)
         .agg(
-            F.datediff(F.lit(reporting_day), F.max("purchase_day")).alias("recency_days"),
-            F.count("purchase_day").alias("purchase_days"),
+            F.datediff(F.lit(reporting_day), F.max("last_day")).alias("recency_days"),
+            F.sum(F.bit_count("days")).alias("purchase_days"),
             total("amount").alias("spend"),
         )
         .where(F.col("purchase_days") > 0)

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.functions.numbers import total
+from kinfold.functions.numbers import tally, total
 from kinfold.operators.frames import stack
-from kinfold.operators.joins import lookup_join
 from kinfold.operators.ranking import quantile_cuts
-from kinfold.plans.ledger.entries import ACCOUNT, account_entries, entries, is_return, month_start
+from kinfold.plans.ledger.entries import ACCOUNT, account_entries, dated, entries, is_return, month_start
 from kinfold.sources.tables import Tables
 
 # Medians further apart than this suggest different units, such as złoty and grosze.
@@ -16,14 +15,15 @@ SUSPECT_PRICE_FACTOR = 10
 
 def late_months(tables: Tables) -> DataFrame:
     """Per shop and month, net sales as known at its close, what arrived afterwards, and their sum."""
-    late = F.col("received_on") > F.last_day("trans_day")
+    late = F.col("late")
     return (
-        entries(tables)
-        .where(F.isnotnull("trans_day"))
-        .groupBy("source", month_start())
+        dated(entries(tables))
+        .groupBy("source", month_start(), (F.col("received_on") > F.last_day("trans_day")).alias("late"))
+        .agg(F.count("*").alias("rows"), total("amount").alias("amount"), F.max("received_on").alias("received_on"))
+        .groupBy("source", "month_start")
         .agg(
-            F.count("*").alias("entries"),
-            F.count_if(late).alias("late_entries"),
+            tally("rows").alias("entries"),
+            tally(F.when(late, F.col("rows"))).alias("late_entries"),
             total(F.when(~late, F.col("amount"))).alias("reported_amount"),
             total(F.when(late, F.col("amount"))).alias("late_amount"),
             total("amount").alias("restated_amount"),
@@ -48,7 +48,7 @@ def orphan_spend(tables: Tables, threshold: int) -> DataFrame:
             F.max("trans_day").alias("last_day"),
         )
     )
-    return lookup_join(accounts, known.distinct(), ACCOUNT, "anti").withColumn(
+    return accounts.join(known.distinct(), list(ACCOUNT), "anti").withColumn(
         "reaches_audience", (F.col("source") == "B") & (F.col("spend") > threshold)
     )
 

@@ -54,6 +54,12 @@ def account_entries(tables: Tables) -> DataFrame:
     return entries(tables).where(F.isnotnull("custid"))
 
 
+def dated(booked: DataFrame) -> DataFrame:
+    """The entries that have a valid ``trans_day``."""
+    # The generator keeps Catalyst from copying the date parsing into this and every later filter.
+    return booked.withColumn("trans_day", F.explode(F.array("trans_day"))).where(F.isnotnull("trans_day"))
+
+
 def account_spend(booked: DataFrame) -> DataFrame:
     """Net ``spend`` per account that has any of the given entries."""
     return booked.where(F.isnotnull("custid")).groupBy(*ACCOUNT).agg(total("amount").alias("spend"))

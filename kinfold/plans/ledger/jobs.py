@@ -9,7 +9,7 @@ from kinfold.plans.ledger import accounts, checks, returns
 from kinfold.plans.ledger.entries import entries
 from kinfold.settings import DEFAULTS, Thresholds
 from kinfold.sources.tables import StoredTables, write_table
-from kinfold.workspace import scratch_folder
+from kinfold.workspace import output_folder
 
 
 def unified_ledger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -26,7 +26,7 @@ def unified_ledger(spark: SparkSession, data_dir: str, output: str | None = None
         "amount",
         "received_on",
     )
-    return write_table(rows, output or scratch_folder(spark, "unified-ledger"))
+    return write_table(rows, output_folder(spark, output, "unified_ledger"))
 
 
 def restate_late_months(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kinfold.functions.dates import compact_day
 from kinfold.functions.numbers import tally, total
 from kinfold.functions.text import whole_match
-from kinfold.operators.frames import greatest_per_key
+from kinfold.operators.frames import greatest_per_key, stack
 from kinfold.operators.graphs import follow_parents
 from kinfold.operators.joins import lookup_join
 from kinfold.plans.ledger.entries import is_return, shop_entries
@@ -41,16 +41,18 @@ def checked_returns(ledger: DataFrame) -> DataFrame:
 
 def correction_chains(ledger: DataFrame) -> DataFrame:
     """For each transaction that names another, where the chain ends: 'rooted', 'broken' or in a 'cycle'."""
-    links = (
-        ledger.where(F.isnotnull("returnid"))
-        .groupBy(F.col("transid").alias("node"))
-        .agg(F.min("returnid").alias("parent"))
+    corrections = ledger.where(F.isnotnull("returnid"))
+    links = corrections.groupBy(F.col("transid").alias("node")).agg(F.min("returnid").alias("parent"))
+    # Only the corrections take part in the passes. All ids are needed once, to find the few that are missing.
+    missing = (
+        stack([corrections.selectExpr("returnid AS end"), ledger.selectExpr("transid AS end", "true AS known")])
+        .groupBy("end")
+        .agg((F.count("known") == 0).alias("missing"))
+        .where("missing")
     )
-    # Only the corrections take part in the passes. The whole ledger is needed once, to check their ends.
-    known = ledger.select(F.col("transid").alias("end")).distinct().withColumn("known", F.lit(True))
-    return lookup_join(follow_parents(links), known, ["end"], "left").select(
+    return lookup_join(follow_parents(links), missing, ["end"], "left").select(
         F.col("node").alias("transid"),
-        F.when(F.isnull("end"), "cycle").when(F.col("known"), "rooted").otherwise("broken").alias("status"),
+        F.when(F.isnull("end"), "cycle").when(F.col("missing"), "broken").otherwise("rooted").alias("status"),
         F.col("end").alias("root_transid"),
         F.col("depth").cast("int"),
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinfold.functions.identity import clean_field
+from kinfold.functions.identity import clean_identity
 from kinfold.operators.frames import select_once, stack
 from kinfold.plans.identity.records import clean_records, stored_records
 from kinfold.plans.quality import addresses, profiling, spelling
@@ -33,7 +33,7 @@ def identity_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_street_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every distinct street address into post town, street, house number and flat number."""
     records = stored_records(StoredTables(spark, data_dir))
-    streets = select_once(records, clean_field("street_address").alias("street_address"))
+    streets = select_once(records, *clean_identity(["street_address"]))
     return addresses.with_street_parts(streets.dropna().distinct())
 
 

@@ -4,6 +4,7 @@ A delivery is either one plain file or, so that many tasks can write it, a folde
 whose parts follow each other in name order.
 """
 
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -18,11 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kinfold.sources.filesystem import arrow_path, make_folder
+from kinfold.sources.filesystem import arrow_path, list_names, make_folder
 from kinfold.sources.layouts import Layout
 
 BYTES_PER_RANGE = 32 * 1024 * 1024
 
+_GLOB_MARKS = re.compile(r"[*?\[\]{}\\]")
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 # How Spark names the partition folder of an empty value.
 _UNNAMED = "__HIVE_DEFAULT_PARTITION__"
@@ -30,19 +32,22 @@ _UNNAMED = "__HIVE_DEFAULT_PARTITION__"
 
 def read_feed(spark: SparkSession, input_dir: str, layout: Layout) -> DataFrame:
     """The records of all files and folders in ``input_dir`` whose name starts with the feed's prefix."""
-    path = f"{input_dir}/{layout.file_prefix}*"
+    names = [name for name in list_names(spark, input_dir) if name.startswith(layout.file_prefix)]
+    if not names:
+        raise FileNotFoundError(f"{input_dir} holds no delivery named {layout.file_prefix}*")
+    paths = [_GLOB_MARKS.sub(r"\\\g<0>", f"{input_dir}/{name}") for name in names]
     if layout.record_length:
-        return read_fixed_records(spark, path, layout.record_length)
-    return read_lines(spark, path)
+        return read_fixed_records(spark, paths, layout.record_length)
+    return read_lines(spark, paths)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Lines in any single-byte charset. The text reader splits large files and leaves the bytes alone."""
-    return _open(spark, "text", path).select("file_name", F.col("value").cast("binary").alias("raw_bytes"))
+    return _open(spark, "text", paths).select("file_name", F.col("value").cast("binary").alias("raw_bytes"))
 
 
 def read_fixed_records(
-    spark: SparkSession, path: str, record_length: int, bytes_per_range: int = BYTES_PER_RANGE
+    spark: SparkSession, paths: str | list[str], record_length: int, bytes_per_range: int = BYTES_PER_RANGE
 ) -> DataFrame:
     """Back-to-back records of one length. A cut-off last record comes out as a shorter one.
 
@@ -51,7 +56,7 @@ def read_fixed_records(
     """
     step = max(bytes_per_range // record_length, 1) * record_length
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(step))
-    files = _open(spark, "binaryFile", path).where(F.col("length") > 0)
+    files = _open(spark, "binaryFile", paths).where(F.col("length") > 0)
     ranges = files.select("file_name", "path", "length", F.explode(starts).alias("start"))
     # The list of ranges is tiny, so Spark would merge it into one task unless it is given a number.
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
@@ -75,14 +80,14 @@ def restore_feed(archive: DataFrame, input_dir: str, layout: Layout) -> None:
     ordered.select("file_name", line.cast("string")).write.partitionBy("file_name").text(folder)
 
 
-def _open(spark: SparkSession, file_format: str, path: str) -> DataFrame:
+def _open(spark: SparkSession, file_format: str, paths: str | list[str]) -> DataFrame:
     """Files in one of Spark's formats, with the name of the delivery that each belongs to."""
-    files = spark.read.format(file_format).load(path)
+    files = spark.read.format(file_format).load(paths)
     if "file_name" not in files.columns:
-        return files.withColumn("file_name", F.col("_metadata.file_name"))
+        return files.withColumn("file_name", F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))))
     if dict(files.dtypes)["file_name"] != "string":
         schema = StructType(files.drop("file_name").schema.fields).add("file_name", "string")
-        files = spark.read.format(file_format).schema(schema).load(path)
+        files = spark.read.format(file_format).schema(schema).load(paths)
     return files.fillna({"file_name": ""})
 
 

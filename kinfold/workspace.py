@@ -44,6 +44,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, output: str | None, name: str) -> str:
+    """Where a job writes the result ``name``: in that sub-folder of ``output``, or else in a scratch folder.
+
+    Replacing the last run's result therefore never touches anything else that the caller keeps in ``output``.
+    """
+    return f"{output}/{name}" if output else scratch_folder(spark, name)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a reliable checkpoint, and cut their lineage."""
     shared_folder(rows.sparkSession)

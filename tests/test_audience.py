@@ -110,8 +110,8 @@ def input_dir(tmp_path):
     return folder
 
 
-def test_the_audience_is_as_worked_out_and_replaces_the_last_run(spark, tmp_path):
-    data_dir, output = write_tables(tmp_path / "tables", **TABLES), str(tmp_path / "audience")
+def test_the_audience_is_as_worked_out_and_replaces_only_the_last_run(spark, tmp_path):
+    data_dir = output = write_tables(tmp_path, **TABLES)
     jobs.customer_audience(spark, data_dir, Thresholds(0, 0, 0, 0), output)
     assert bag(jobs.customer_audience(spark, data_dir, THRESHOLDS, output)) == bag(MEMBERS)
 
@@ -121,14 +121,14 @@ def test_the_command_line_goes_from_files_to_the_export(spark, input_dir, tmp_pa
     command = ["export", str(input_dir), str(tmp_path / "output"), *limits]
     expected = bag((joined(row, "|"),) for row in MEMBERS)
     main([*command, "--strict"])
-    assert bag(read_export_records(spark, str(tmp_path / "output/audience"))) == expected
+    assert bag(read_export_records(spark, str(tmp_path / "output/export"))) == expected
 
-    (input_dir / "b-transactions-late.dat").write_bytes(b"TRAILER,1\n")
-    with pytest.raises(SystemExit, match="b-transactions-late.dat: bad_number"):
+    (input_dir / "b-transactions-late[1].dat").write_bytes(b"TRAILER,1\n")
+    with pytest.raises(SystemExit, match=r"b-transactions-late\[1\].dat: bad_number"):
         main([*command, "--strict"])
-    assert bag(read_export_records(spark, str(tmp_path / "output/audience"))) == expected
+    assert bag(read_export_records(spark, str(tmp_path / "output/export"))) == expected
     main(command)
-    assert bag(read_export_records(spark, str(tmp_path / "output/audience"))) == expected
+    assert bag(read_export_records(spark, str(tmp_path / "output/export"))) == expected
 
 
 def test_the_command_line_lists_and_runs_jobs(spark, tmp_path, capsys):
@@ -173,21 +173,17 @@ def test_a_cap_too_large_to_broadcast_removes_the_same_ids(spark):
     assert bag(income.top_earners(cust_info, 0, cap)) == bag(expected.values())
 
 
-def test_campaigns_may_be_split_over_several_branches(spark, awkward_data):
-    members = campaigns.campaign_audiences(StoredTables(spark, awkward_data), per_branch=2)
-    assert_matches_definition(members, awkward_data, "campaign_audiences")
-
-
-def test_each_campaign_gets_an_export_of_its_own(spark, small_data, tmp_path):
-    members = jobs.campaign_audiences(spark, small_data, str(tmp_path))
-    own = members.where("campaign_id = 3").drop("campaign_id").replace("", None)
-    assert bag(read_export(spark, str(tmp_path / "campaign_id=3"), own.schema)) == bag(own)
+def test_each_campaign_gets_an_export_of_its_own(spark, awkward_data, tmp_path):
+    members = jobs.campaign_audiences(spark, awkward_data, str(tmp_path)).replace("", None)
+    for campaign_id in (3, 4):
+        own = members.where(F.col("campaign_id") == campaign_id).drop("campaign_id")
+        assert bag(read_export(spark, f"{tmp_path}/campaigns/campaign_id={campaign_id}", own.schema)) == bag(own)
 
 
 def test_mailed_and_set_aside_rows_add_up_to_the_audience(spark, awkward_data, tmp_path):
     people = jobs.deduplicated_audience(spark, awkward_data, output=str(tmp_path))
-    assert bag(read_export(spark, str(tmp_path / "mailing_list"), people.schema)) == bag(people)
-    mailed, set_aside = people.agg(F.sum("merged_rows")).first()[0], spark.read.parquet(str(tmp_path / "set_aside"))
+    assert bag(read_export(spark, str(tmp_path / "mailing/list"), people.schema)) == bag(people)
+    mailed, set_aside = people.agg(F.sum("merged_rows")).first()[0], spark.read.parquet(f"{tmp_path}/mailing/set_aside")
     assert mailed + set_aside.count() == Audience(StoredTables(spark, awkward_data)).members.count()
 
 

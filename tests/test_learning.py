@@ -36,8 +36,8 @@ def assert_same_predictions(one, other, keys, column):
 
 @pytest.fixture(scope="module")
 def trained(spark, medium_data, tmp_path_factory):
-    path = str(tmp_path_factory.mktemp("matcher"))
-    return path, jobs.learn_identity_match(spark, medium_data, path)
+    output = str(tmp_path_factory.mktemp("models"))
+    return f"{output}/matcher", jobs.learn_identity_match(spark, medium_data, output)
 
 
 def test_match_weights_equal_those_from_all_pairs(spark, awkward_data):
