@@ -37,8 +37,9 @@ def _export(arguments: argparse.Namespace) -> None:
 
 def _run(arguments: argparse.Namespace) -> None:
     job, thresholds = all_jobs()[arguments.job], _thresholds(arguments)
-    given = {"thresholds": thresholds != DEFAULTS and thresholds, "output": arguments.output, "strict": arguments.strict}
-    options = {name: value for name, value in given.items() if value}
+    options = {name: getattr(arguments, name) for name in ("output", "strict") if getattr(arguments, name)}
+    if thresholds != DEFAULTS:
+        options["thresholds"] = thresholds
     if unused := options.keys() - inspect.signature(job).parameters.keys():
         raise SystemExit(f"{arguments.job} takes no {' and no '.join(sorted(unused))}.")
     result = job(build_session(arguments.master), arguments.data_dir, **options)

@@ -17,7 +17,7 @@ from kinfold.sources.tables import Tables
 from kinfold.workspace import materialize
 
 # Campaigns are job settings that travel inside the plan, 40 bytes each. More need several runs.
-MAX_CAMPAIGNS = 100_000
+MAX_CAMPAIGNS = 10_000
 
 
 def campaign_settings(campaigns: DataFrame) -> dict[int, Thresholds]:

@@ -40,7 +40,8 @@ def threshold_percentiles(tables: Tables, percents: Sequence[int]) -> DataFrame:
     """Percentiles of the incomes and of each shop's spend per account. Each is one of the actual values."""
     incomes = tables["cust_info"].select(F.lit("income"), F.col("est_income").cast(MONEY)).dropna()
     spends = account_spend(entries(tables)).select(F.concat(F.lit("spend_"), F.lower("source")), "spend")
-    values = materialize(incomes.union(spends).toDF("measure", "value")).withColumn("near", F.col("value").cast("double"))
+    values = materialize(incomes.union(spends).toDF("measure", "value"))
+    values = values.withColumn("near", F.col("value").cast("double"))
     picks = F.percentile_approx("near", [percent / 100 for percent in percents], _RANK_ACCURACY)
     sketched = (
         values.groupBy("measure")

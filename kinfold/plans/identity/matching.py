@@ -99,7 +99,8 @@ def address_completions(records: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("found"), F.min(F.struct(*ADDRESS)).alias("address"))
     )
     found = F.coalesce("found", F.lit(0))
-    return lookup_join(partial.withColumn("known_part", joined_fields(IDENTITY)), offers, ["known_part"], "left").select(
+    asked = partial.withColumn("known_part", joined_fields(IDENTITY))
+    return lookup_join(asked, offers, ["known_part"], "left").select(
         "source",
         "id",
         *IDENTITY,

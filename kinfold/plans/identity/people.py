@@ -21,7 +21,9 @@ def group_accounts(accounts: DataFrame, links: DataFrame) -> DataFrame:
     """Give each distinct ``account`` the person that the links (``a``, ``b``) make it part of."""
     groups = connected_components(links).withColumnRenamed("node", "account")
     return lookup_join(accounts.select("account").distinct(), groups, ["account"], "left").select(
-        "account.*", *_person_columns(F.coalesce("component", "account")), F.coalesce("size", F.lit(1)).alias("accounts")
+        "account.*",
+        *_person_columns(F.coalesce("component", "account")),
+        F.coalesce("size", F.lit(1)).alias("accounts"),
     )
 
 

@@ -4,7 +4,8 @@ WITH holders AS (
     FROM {{clean_records}}
     WHERE text IS NOT NULL
 ), gram_sets AS (
-    SELECT text, list_distinct(list_transform(range(1, length(text) - 1), lambda start: substr(text, start, 3))) AS grams
+    SELECT text,
+           list_distinct(list_transform(range(1, length(text) - 1), lambda start: substr(text, start, 3))) AS grams
     FROM (SELECT DISTINCT text FROM holders)
 ), grams AS (
     SELECT text, len(grams) AS size, unnest(grams) AS gram FROM gram_sets

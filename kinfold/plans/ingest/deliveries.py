@@ -3,14 +3,21 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinfold.functions.numbers import MONEY, line_amount, total
+from kinfold.functions.numbers import MONEY, total
+from kinfold.operators.frames import stack
 from kinfold.sources.layouts import Layout
-from kinfold.sources.records import LOADED, REJECTED, SKIPPED, parse_records
-from kinfold.sources.staging import StagedFeed
+from kinfold.sources.records import loaded_rows, parse_records, rejected_records
 from kinfold.sources.versions import Versions
 
 FILES_PER_BATCH = 1_000
 
+# What a file's sender can add up too, to confirm that it arrived whole.
+_CONTROL_VALUES = {
+    "a_transactions": "price * quantity",
+    "b_transactions": "price * quantity",
+    "cust_info": "est_income",
+}
+
 
 class DeliveryLoader:
     """One feed's staged table, quarantine and manifest, which grow by batches of whole files.
@@ -24,9 +31,14 @@ class DeliveryLoader:
         self._batches = Versions(spark, f"{folder}/{layout.table}")
 
     @property
-    def staged(self) -> StagedFeed:
-        """The rows and bad records of all finished files."""
-        return StagedFeed(self._layout, self._batches.appended("records"))
+    def rows(self) -> DataFrame:
+        """The staged table: the good rows of all finished files, with where each came from."""
+        return self._batches.appended("rows")
+
+    @property
+    def quarantine(self) -> DataFrame:
+        """The bad records of all finished files."""
+        return self._batches.appended("quarantine")
 
     @property
     def manifest(self) -> DataFrame:
@@ -47,22 +59,32 @@ class DeliveryLoader:
         names = [row.file_name for row in pending.orderBy("file_name").take(max_files)]
         if names or not started:
             # Naming the files lets Spark pass over all others without reading them.
-            parsed = parse_records(offered.where(F.col("file_name").isin(names)), self._layout)
-            with self._batches.draft() as batch:
-                batch.write("manifest", self._manifest_lines(batch.write("records", parsed)))
+            self._load(offered.where(F.col("file_name").isin(names)))
         return len(names)
 
-    def _manifest_lines(self, written: DataFrame) -> DataFrame:
-        counts = [F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in (SKIPPED, REJECTED, LOADED)]
-        return written.groupBy(F.lit(self._layout.feed).alias("feed"), "file_name").agg(
-            F.count("*").alias("records"), *counts, self._control_total().alias("control_total")
-        )
-
-    def _control_total(self) -> Column:
-        """What the sender can add up too: the amounts of a ledger, the incomes of an income file."""
-        loaded = F.col("outcome") == LOADED
-        if "price" in self._layout.columns:
-            return total(F.when(loaded, line_amount()))
-        if "est_income" in self._layout.columns:
-            return total(F.when(loaded, F.col("est_income").cast(MONEY)))
-        return F.lit(None).cast(MONEY)
+    def _load(self, records: DataFrame) -> None:
+        parsed = parse_records(records, self._layout)
+        with self._batches.draft() as batch:
+            rows = batch.write("rows", loaded_rows(parsed))
+            quarantine = batch.write("quarantine", rejected_records(parsed, self._layout))
+            # Counting the input and what was written apart makes the manifest a check on the load.
+            tallies = [
+                records.selectExpr("file_name", "length(raw_bytes) AS record_length"),
+                quarantine.select("file_name", F.lit(True).alias("was_rejected")),
+                rows.select("file_name", F.lit(True).alias("was_loaded"), self._control_value().alias("control")),
+            ]
+            manifest = stack(tallies).groupBy(F.lit(self._layout.feed).alias("feed"), "file_name")
+            batch.write("manifest", manifest.agg(*self._manifest_columns()))
+
+    def _manifest_columns(self) -> list[Column]:
+        has_control = self._layout.table in _CONTROL_VALUES
+        return [
+            F.count("record_length").alias("records"),
+            F.count_if(F.col("record_length") == 0).alias("skipped"),
+            F.count("was_rejected").alias("rejected"),
+            F.count("was_loaded").alias("loaded"),
+            F.when(F.lit(has_control), total("control")).alias("control_total"),
+        ]
+
+    def _control_value(self) -> Column:
+        return F.expr(_CONTROL_VALUES.get(self._layout.table, "NULL")).cast(MONEY)

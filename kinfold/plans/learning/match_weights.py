@@ -3,6 +3,8 @@
 from itertools import product
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ _MARGIN = 1e-6
 # Row i says which fields agree in pattern i; the first field is the highest bit of i.
 _PATTERNS = np.array(list(product([0, 1], repeat=len(NAME_AND_STREET))))
 
+_SCHEMA = "field_name string, m_prob double, u_prob double, match_share double, pairs bigint"
+
 
 def match_weights(left: DataFrame, right: DataFrame) -> DataFrame:
     """Per field, how often it agrees among matches (``m_prob``) and among other pairs (``u_prob``).
@@ -26,12 +30,11 @@ def match_weights(left: DataFrame, right: DataFrame) -> DataFrame:
     The pairs are those of one distinct complete identity from each table with equal postcodes.
     """
     counts = agreement_counts(left, right)
-    rows = []
-    if any(counts):
-        share, m, u = _expectation_maximisation(np.array(counts, float))
-        rows = [(name, float(m[i]), float(u[i]), float(share), sum(counts)) for i, name in enumerate(NAME_AND_STREET)]
-    schema = "field_name string, m_prob double, u_prob double, match_share double, pairs bigint"
-    return left.sparkSession.createDataFrame(rows, schema)
+    if not any(counts):
+        return left.sparkSession.createDataFrame([], _SCHEMA)
+    share, m, u = _expectation_maximisation(np.array(counts, float))
+    weights = pd.DataFrame({"field_name": NAME_AND_STREET, "m": m, "u": u, "share": share, "pairs": sum(counts)})
+    return left.sparkSession.createDataFrame(pa.table(weights), _SCHEMA)
 
 
 def agreement_counts(left: DataFrame, right: DataFrame) -> list[int]:
@@ -41,11 +44,11 @@ def agreement_counts(left: DataFrame, right: DataFrame) -> list[int]:
     count times the right count. Inclusion and exclusion then leaves the pairs that agree on exactly those.
     """
     identities = stack(
-        select_once(table, *clean_identity(), F.lit(table is left).alias("is_left")) for table in (left, right)
+        select_once(table, *clean_identity(), F.lit(is_left).alias("is_left"))
+        for table, is_left in ((left, True), (right, False))
     )
-    compared = [
-        F.when(F.bit_get("pattern", F.lit(bit)) == 1, F.col(name)) for bit, name in enumerate(reversed(NAME_AND_STREET))
-    ]
+    bits = enumerate(reversed(NAME_AND_STREET))
+    compared = [F.when(F.bit_get("pattern", F.lit(bit)) == 1, F.col(name)) for bit, name in bits]
     at_least = (
         identities.dropna()
         .distinct()
@@ -57,8 +60,8 @@ def agreement_counts(left: DataFrame, right: DataFrame) -> list[int]:
     )
     found = dict(at_least.take(len(_PATTERNS)))
     return [
-        sum((-1) ** (wider ^ pattern).bit_count() * pairs for wider, pairs in found.items() if wider & pattern == pattern)
-        for pattern in range(len(_PATTERNS))
+        sum((-1) ** (wider ^ exact).bit_count() * pairs for wider, pairs in found.items() if wider & exact == exact)
+        for exact in range(len(_PATTERNS))
     ]
 
 
@@ -68,6 +71,6 @@ def _expectation_maximisation(counts: np.ndarray) -> tuple[float, np.ndarray, np
         as_match = share * np.where(_PATTERNS, m, 1 - m).prod(axis=1)
         as_other = (1 - share) * np.where(_PATTERNS, u, 1 - u).prod(axis=1)
         matches, others = (counts * likelihood / (as_match + as_other) for likelihood in (as_match, as_other))
-        estimates = (matches.sum() / counts.sum(), matches @ _PATTERNS / matches.sum(), others @ _PATTERNS / others.sum())
+        estimates = (matches.sum() / counts.sum(), np.average(_PATTERNS, 0, matches), np.average(_PATTERNS, 0, others))
         share, m, u = (np.clip(estimate, _MARGIN, 1 - _MARGIN) for estimate in estimates)
     return share, m, u

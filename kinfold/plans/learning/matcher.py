@@ -14,6 +14,9 @@ from kinfold.workspace import materialize
 
 TRAINED_BEFORE = date(2023, 7, 1)
 
+# An id with more distinct identities than this is shared by many people.
+SHARED_ACCOUNT = 2_000
+
 _REVIEWED_IDS = {"A": "a_custid", "B": "b_custid", "C": "c_id"}
 
 # Each feature says that some two records of the accounts meet all of these comparisons.
@@ -67,12 +70,8 @@ def reviewed_pairs(reviews: DataFrame, trained_before: date = TRAINED_BEFORE) ->
 
 def with_match_features(pairs: DataFrame, comparable: DataFrame) -> DataFrame:
     """Add the features to pairs of accounts ``a`` and ``b``. All are 0 if an account is unknown."""
-    crowded = has_crowded_key(comparable, ["account"])
-    met = pairs.select("a", "b").distinct()
-    for end in ("a", "b"):
-        own_records = comparable.select(F.col("account").alias(end), F.struct(*IDENTITY).alias(f"{end}_record"))
-        met = pair_join(met, own_records, [end], crowded=crowded)
-    compared = met.withColumns(_comparisons(F.col("a_record"), F.col("b_record")))
+    met = _record_pairs(pairs.select("a", "b").distinct(), comparable)
+    compared = met.withColumns(_comparisons(F.col("one_record"), F.col("other_record")))
     evidence = compared.groupBy("a", "b").agg(
         *(F.bool_or(F.expr(" AND ".join(tests) or "true")).alias(name) for name, tests in _FEATURES.items())
     )
@@ -92,6 +91,34 @@ def with_verdicts(featured: DataFrame, matcher: LinearModel) -> DataFrame:
     return scored.withColumn("predicted", F.col("match_probability") >= 0.5).drop(*_FEATURES)
 
 
+def _record_pairs(pairs: DataFrame, comparable: DataFrame) -> DataFrame:
+    """For each pair of accounts, every record of one beside every record of the other.
+
+    A shared account is like anybody by chance, so only its equal records count. They are looked up from the
+    smaller account's side, at a cost that does not depend on the size of the shared one.
+    """
+    records = comparable.select("account", F.struct(*IDENTITY).alias("record"))
+    if not has_crowded_key(comparable, ["account"]):
+        return pairs.join(records.toDF("a", "one_record"), "a").join(records.toDF("b", "other_record"), "b")
+
+    def gate(size: str, record: str) -> Column:
+        return F.when(F.col(size) > SHARED_ACCOUNT, F.xxhash64(record)).otherwise(0).alias("gate")
+
+    sizes = materialize(records.groupBy("account").agg(F.count("*").alias("size")))
+    for end in ("a", "b"):
+        sized = sizes.select(F.col("account").alias(end), F.struct("size", "account").alias(f"sized_{end}"))
+        pairs = lookup_join(pairs, sized, [end])
+    smaller, larger = F.least("sized_a", "sized_b"), F.greatest("sized_a", "sized_b")
+    aimed = pairs.select("a", "b", smaller["account"].alias("account"), larger.alias("larger"))
+    asked = pair_join(aimed, records, ["account"], crowded=True).select(
+        "a", "b", "larger.account", gate("larger.size", "record"), F.col("record").alias("one_record")
+    )
+    offered = lookup_join(records, sizes, ["account"]).select(
+        "account", gate("size", "record"), F.col("record").alias("other_record")
+    )
+    return asked.join(offered, ["account", "gate"])
+
+
 def _comparisons(a: Column, b: Column) -> dict[str, Column]:
     def within(edits: int, left: Column, right: Column) -> Column:
         return F.levenshtein(left, right, edits) >= 0

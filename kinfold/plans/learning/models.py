@@ -35,9 +35,9 @@ class LinearModel:
         examples = rows.where(F.isnotnull("label"))
         count, lowest, highest = examples.agg(F.count("*"), F.min("label"), F.max("label")).first()
         if lowest == highest:
-            seen = lowest or 0.0
-            smoothed_odds = (count * seen + 1) / (count * (1 - seen) + 1) if logistic else None
-            return cls(logistic, math.log(smoothed_odds) if logistic else seen, {})
+            only = lowest or 0.0
+            # One more example of each class keeps the odds finite.
+            return cls(logistic, math.log((count * only + 1) / (count * (1 - only) + 1)) if logistic else only, {})
         vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
         family = "binomial" if logistic else "gaussian"
         fitted = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=1e-3).fit(vectors)

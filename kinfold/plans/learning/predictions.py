@@ -32,7 +32,11 @@ def missing_incomes(tables: Tables) -> DataFrame:
     homes = (
         with_street_parts(lookup_join(customers, incomes, IDENTITY, "left"))
         .groupBy("custid")
-        .agg(F.max("est_income").alias("known_income"), F.bool_or(F.col("preferred") == "1").alias("favoured"), *_home())
+        .agg(
+            F.max("est_income").alias("known_income"),
+            F.bool_or(F.col("preferred") == "1").alias("is_preferred"),
+            *_home(),
+        )
     )
     baskets = (
         shop_entries(tables["a_transactions"], "A")
@@ -46,7 +50,7 @@ def missing_incomes(tables: Tables) -> DataFrame:
     trust = F.col("visits") / (F.col("visits") + 5)
     features = {
         **_home_features(),
-        "is_preferred": F.col("favoured"),
+        "is_preferred": F.col("is_preferred"),
         "trust": trust,
         "trusted_price_level": trust * F.col("price_level"),
         "log_visits": log_size("visits"),

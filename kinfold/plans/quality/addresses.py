@@ -27,7 +27,7 @@ def with_street_parts(addresses: DataFrame) -> DataFrame:
     place = F.col("_place")
     town = F.when(place.rlike(_STREET), F.regexp_extract(place, _STREET, 1)).otherwise(place)
     parts = (
-        F.rtrim(town, F.lit(" ,")),
+        F.regexp_replace(town, r"[ ,]+\z", ""),
         F.substring(F.regexp_extract(place, _STREET, 2), 1, 2),
         F.trim(F.regexp_extract(place, _STREET, 3)),
         F.regexp_extract("street_address", _NUMBERS, 1),

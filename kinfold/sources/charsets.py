@@ -1,16 +1,15 @@
 """Decoding of single-byte legacy charsets in the JVM, one character for each byte."""
 
-import threading
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kinfold.session import temporary_settings
+
 _LATIN_1 = "ISO-8859-1"
-_ALL_JAVA_CHARSETS = "spark.sql.legacy.javaCharsets"
-_setting_lock = threading.Lock()
+# Lifts Spark's short list of charsets. An expression keeps the setting under which it was analysed.
+_ALL_JAVA_CHARSETS = {"spark.sql.legacy.javaCharsets": "true"}
 
 
 @dataclass(frozen=True)
@@ -71,7 +70,7 @@ def with_decoded(rows: DataFrame, charset: Charset, target: str, raw: str = "raw
     if charset.irregular:
         irregular = byte_text(raw).rlike(byte_class(charset.irregular))
         text = F.when(irregular, _translated(raw, charset)).otherwise(text)
-    with _all_java_charsets(rows.sparkSession):
+    with temporary_settings(rows.sparkSession, _ALL_JAVA_CHARSETS):
         return rows.withColumn(target, text)
 
 
@@ -79,18 +78,3 @@ def _translated(raw: str, charset: Charset) -> Column:
     # Bytes that map to themselves are left out, because translate deletes whatever is mapped to NUL.
     moved = {chr(byte): letter for byte, letter in enumerate(charset.alphabet) if letter != chr(byte)}
     return F.translate(byte_text(raw), "".join(moved), "".join(moved.values()))
-
-
-@contextmanager
-def _all_java_charsets(spark: SparkSession) -> Iterator[None]:
-    """Lift Spark's short list of charsets. An expression keeps the setting under which it was analysed."""
-    with _setting_lock:
-        previous = spark.conf.get(_ALL_JAVA_CHARSETS, None)
-        spark.conf.set(_ALL_JAVA_CHARSETS, "true")
-        try:
-            yield
-        finally:
-            if previous is None:
-                spark.conf.unset(_ALL_JAVA_CHARSETS)
-            else:
-                spark.conf.set(_ALL_JAVA_CHARSETS, previous)

@@ -23,6 +23,7 @@ from kinfold.sources.filesystem import arrow_path, list_names, make_folder
 from kinfold.sources.layouts import Layout
 
 BYTES_PER_RANGE = 32 * 1024 * 1024
+_RANGES_PER_TASK = 4
 
 _GLOB_MARKS = re.compile(r"[*?\[\]{}\\]")
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
@@ -59,10 +60,10 @@ def read_fixed_records(
     files = _open(spark, "binaryFile", paths).where(F.col("length") > 0)
     ranges = files.select("file_name", "path", "length", F.explode(starts).alias("start"))
     # The list of ranges is tiny, so Spark would merge it into one task unless it is given a number.
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return ranges.repartition(tasks, "path", "start").mapInArrow(
-        partial(_read_ranges, step, record_length), "file_name string, raw_bytes binary"
-    )
+    count = max(ranges.count(), 1)
+    tasks = max(count // _RANGES_PER_TASK, min(count, spark.sparkContext.defaultParallelism))
+    read = partial(_read_ranges, step, record_length)
+    return ranges.repartition(tasks).mapInArrow(read, "file_name string, raw_bytes binary")
 
 
 def restore_feed(archive: DataFrame, input_dir: str, layout: Layout) -> None:

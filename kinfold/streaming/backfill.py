@@ -1,5 +1,7 @@
 """Feeding stored history through a streaming job in order of arrival, so that it can go live with full state."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,26 +23,35 @@ def backfill(job: StreamJob, tables: Tables, periods: int = PERIODS) -> None:
     """
     spark, landing = job.spark, f"{job.folder}/landing"
     history = {name: tables[name] for name in job.inputs}
+    ends = _period_ends(history, periods)
+    for number, (after, until) in enumerate(zip([None, *ends], [*ends, None])):
+        period = f"period-{number:05d}"
+        is_new = period not in list_names(spark, f"{landing}/_landed")
+        if is_new:
+            parts = [(_arrived(rows, after, until), f"{landing}/{name}/{period}") for name, rows in history.items()]
+            side_by_side(spark, lambda part: write_table(*part), parts)
+            make_marker(spark, f"{landing}/_landed/{period}")
+        if is_new or until is None:
+            job.catch_up({name: _stream_like(rows, f"{landing}/{name}") for name, rows in history.items()})
+
+
+def _period_ends(history: Tables, periods: int) -> list[date]:
+    """The last day of each period but the final one, which is open."""
     days = stack(rows.select(_arrival_day(rows).alias("day")) for rows in history.values())
     first, last = days.agg(F.min("day"), F.max("day")).first()
-    ends = [first + (last - first) * number // periods for number in range(1, periods)] if first else []
+    return [first + (last - first) * number // periods for number in range(1, periods)] if first else []
 
-    for number, (after, until) in enumerate(zip([None, *ends], [*ends, None])):
-        period = f"period-{number:05d}"
 
-        def land(name: str) -> None:
-            day = F.coalesce(_arrival_day(history[name]), F.lit(first))
-            within = (day > after if after else F.lit(True)) & (day <= until if until else F.lit(True))
-            write_table(history[name].where(within), f"{landing}/{name}/{period}")
+def _arrived(rows: DataFrame, after: date | None, until: date | None) -> DataFrame:
+    """The rows of one period. Those without a day belong to the first."""
+    day = _arrival_day(rows)
+    if after:
+        rows = rows.where(day > after)
+    return rows.where(day.isNull() | (day <= until)) if until else rows
 
-        if period not in list_names(spark, f"{landing}/_landed"):
-            side_by_side(spark, land, job.inputs)
-            make_marker(spark, f"{landing}/_landed/{period}")
-        elif until:
-            continue
-        job.catch_up(
-            {name: spark.readStream.schema(rows.schema).parquet(f"{landing}/{name}/*") for name, rows in history.items()}
-        )
+
+def _stream_like(rows: DataFrame, folder: str) -> DataFrame:
+    return rows.sparkSession.readStream.schema(rows.schema).parquet(folder, recursiveFileLookup=True)
 
 
 def _arrival_day(rows: DataFrame) -> Column:

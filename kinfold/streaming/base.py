@@ -8,12 +8,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kinfold.operators.joins import merge_by_key
+from kinfold.session import temporary_settings
 from kinfold.sources.tables import Tables
 from kinfold.sources.versions import Draft, Versions
 
 # A running job keeps this many snapshots, so that a slow reader can finish the one it began with.
 SNAPSHOTS_KEPT = 5
 
+# What a job's queries run with, unless the session says otherwise.
+QUERY_DEFAULTS = {
+    # State has a row per account or per transaction, which is too much for the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No result waits for a watermark, so a micro-batch without data would only publish the same table again.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
 
 class StreamJob(ABC):
     """One or more streaming queries with their checkpoints and output in one folder.
@@ -38,10 +50,12 @@ class StreamJob(ABC):
 
     def start(self, streams: Tables, **trigger: str | bool) -> list[StreamingQuery]:
         """Start the queries, with the arguments of ``DataStreamWriter.trigger`` if any are given."""
+        settings = {name: self.spark.conf.get(name, value) for name, value in QUERY_DEFAULTS.items()}
         queries = []
         for name, writer in self.writers(streams).items():
             timed = writer.trigger(**trigger) if trigger else writer
-            queries.append(timed.option("checkpointLocation", f"{self.folder}/checkpoints/{name}").start())
+            with temporary_settings(self.spark, settings):
+                queries.append(timed.option("checkpointLocation", f"{self.folder}/checkpoints/{name}").start())
         return queries
 
     def catch_up(self, streams: Tables) -> None:

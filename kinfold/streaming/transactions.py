@@ -99,8 +99,8 @@ class ReturnMatching(StreamJob):
             in_reach = F.col("trans_day") >= earliest - timedelta(self._return_days)
             rows = stack([rows, self._batches.appended("seen").where(in_reach).withColumn("is_new", F.lit(False))])
         returns = rows.where(F.isnotnull("return_transid")).withColumnRenamed("trans_day", "return_day")
-        purchases = rows.where(F.isnull("return_transid")).select(
-            "purchase_transid", "custid", F.col("trans_day").alias("purchase_day"), F.col("is_new").alias("new_purchase")
+        purchases = rows.where(F.isnull("return_transid")).selectExpr(
+            "purchase_transid", "custid", "trans_day AS purchase_day", "is_new AS new_purchase"
         )
         pairs = (
             lookup_join(returns, purchases, ["purchase_transid", "custid"])

@@ -26,6 +26,7 @@ _STREETS = [
 _REGIONS = [("Łódź", "łódzkie", "00950"), ("Łódź", "łódzkie", "90001"), ("Płock", "mazowieckie", "00950")]
 _INCOMES = [None, -1, 0, 50_000, 50_001, 85_000, 85_001, 90_000, 120_000, 120_000, 130_000, 200_000, 99_999_999]
 _PRICES = [None, "0", "-5.50", "0.01", "10.05", "999.99", "50000", "100000", "150000", "300000"]
+_FILE_NAMES = ["z.dat", "_y 1%.gz", "../x", "7"]
 _NUMBER_CELLS = ["", " ", "+5", "-5", "007", "1.5", "1.234", "1 2", "1e3", "Ż", "\x005", "2147483648", "9" * 19]
 
 
@@ -138,7 +139,7 @@ class _Draw(random.Random):
         return review_id, *ids, self.choice([True, False, None]), self.day()
 
     def feed(self, layout, make, count):
-        files = [(name, date(2024, 1, 1 + number // 2)) for number, name in enumerate(["z.dat", "_y 1%.gz", "../x", "7"])]
+        files = [(name, date(2024, 1, 1 + number // 2)) for number, name in enumerate(_FILE_NAMES)]
         records = self.repeated(lambda: self.record(layout, list(make()[: len(layout.fields)])), count)
         return self.sample([(line_id, *self.choice(files), raw) for line_id, raw in enumerate(records)], len(records))
 
@@ -148,7 +149,8 @@ class _Draw(random.Random):
                 values[place] = self.choice(_NUMBER_CELLS)
         if layout.separator:
             cells = ["" if value is None else str(value) for value in values]
-            text = layout.separator.join(self.sometimes(0.3, '"' + cell.replace('"', '""') + '"', cell) for cell in cells)
+            cells = [self.sometimes(0.3, '"' + cell.replace('"', '""') + '"', cell) for cell in cells]
+            text = layout.separator.join(cells)
         else:
             text = fixed_width(layout, *values)
         codec = self.sometimes(0.15, self.choice(["utf-8", "cp1250", "iso-8859-2"]), layout.charset.codec)

@@ -80,7 +80,7 @@ def bag(rows):
     """The rows of a DataFrame or a list with how often each occurs. Doubles count to ten digits."""
     if hasattr(rows, "collect"):
         rows = rows.collect()
-    return Counter(tuple(float(f"{value:.10g}") if isinstance(value, float) else value for value in row) for row in rows)
+    return Counter(tuple(float(f"{cell:.10g}") if isinstance(cell, float) else cell for cell in row) for row in rows)
 
 
 def run_sql(data_dir, statement):
@@ -104,19 +104,6 @@ def assert_matches_definition(result, data_dir, name):
     assert bag(result) == bag(rows)
 
 
-@contextmanager
-def session_settings(spark, settings):
-    """Run a block under other Spark settings."""
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 @contextmanager
 def stop_before_publishing(after=0):
     """Expect a block to fail, as if its process died with a version written but not published.

@@ -32,7 +32,8 @@ def test_distinct_buyers(spark, data_dir):
 
 def test_percentiles_are_actual_values_near_their_rank(spark, data_dir):
     values = defaultdict(list)
-    values["income"] = [row[0] for row in run_sql(data_dir, "SELECT est_income FROM cust_info")[1] if row[0] is not None]
+    for (income,) in run_sql(data_dir, "SELECT est_income FROM cust_info WHERE est_income IS NOT NULL")[1]:
+        values["income"].append(income)
     for source, _, spend in defined_rows(data_dir, "account_spend"):
         values[f"spend_{source.lower()}"].append(spend)
     rows = jobs.approx_threshold_quantiles(spark, data_dir).collect()

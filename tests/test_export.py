@@ -31,7 +31,7 @@ def test_only_separators_quotes_and_line_breaks_are_quoted(spark, rows, tmp_path
     write_export(rows, str(tmp_path))
     assert written(tmp_path) == "".join(f"{record}\n" for record in RECORDS.values())
     assert bag(read_export_records(spark, str(tmp_path))) == bag((record,) for record in RECORDS.values())
-    assert bag(read_export(spark, str(tmp_path), rows.schema)) == bag((key, text or None, n) for key, text, n in RECORDS)
+    assert bag(read_export(spark, str(tmp_path), rows.schema)) == bag(rows.replace("", None))
 
 
 def test_the_legacy_field_is_a_quoted_line_feed(spark, rows, tmp_path):

@@ -40,7 +40,8 @@ def test_edits_are_counted_in_letters_and_field_by_field(spark, tmp_path):
 @pytest.mark.parametrize("data", ["medium_data", "awkward_data"])
 def test_near_duplicates_are_true_and_nearly_all_found(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    found, true = bag(jobs.approx_similar_identities(spark, data_dir)), bag(defined_rows(data_dir, "similar_identities"))
+    found = bag(jobs.approx_similar_identities(spark, data_dir))
+    true = bag(defined_rows(data_dir, "similar_identities"))
     assert found <= true
     assert found.total() >= 0.97 * true.total() > 0
 

@@ -104,6 +104,23 @@ def test_misspelt_accounts_pool_their_spend_but_housemates_do_not(spark, tmp_pat
     )
 
 
+def test_shared_accounts_are_matched_by_equal_records_and_not_by_all_pairs(spark, tmp_path, trained):
+    crowd = range(10 * matcher.SHARED_ACCOUNT)
+    reviewed = [(1, 1), (1, 2), (1, 3), (2, 1), (2, 4)]
+    data_dir = write_tables(
+        tmp_path,
+        a_customers=[(1, *person(f"A{number}"), "") for number in crowd] + [(2, *person("B77"), "")],
+        b_customers=[(1, *person(f"B{number}")) for number in crowd]
+        + [(2, *person("A5")), (3, *person("A5x")), (4, *person("B77x"))],
+        match_reviews=[(number, *ids, None, None, date(2023, 1, 1)) for number, ids in enumerate(reviewed)],
+    )
+    tables = StoredTables(spark, data_dir)
+    comparable = matcher.comparable_records(clean_records(tables))
+    featured = matcher.with_match_features(matcher.reviewed_pairs(tables["match_reviews"]), comparable)
+    verdicts = matcher.with_verdicts(featured, LinearModel.load(spark, trained[0])).orderBy("review_id")
+    assert [row.predicted for row in verdicts.collect()] == [False, True, False, True, True]
+
+
 def test_predicted_incomes_beat_the_median(spark, medium_data):
     rows = frame(jobs.learn_missing_income(spark, medium_data))
     train, test = rows[rows.data_role == "train"], rows[rows.data_role == "test"]

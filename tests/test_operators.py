@@ -14,7 +14,8 @@ from kinfold.operators.heavy_hitters import heavy_hitters
 from kinfold.operators.joins import lookup_join, pair_join
 from kinfold.operators.near_duplicates import MIN_SIMILARITY, SMALL_BUCKET, similar_pairs
 from kinfold.operators.ranking import quantile_cuts, rank_values
-from tests.support import bag, session_settings
+from kinfold.session import temporary_settings
+from tests.support import bag
 
 # Makes a few thousand rows behave like a large table: nothing is broadcast or merged into one task.
 AS_IF_LARGE = {
@@ -69,13 +70,15 @@ def test_pair_join_equals_a_plain_join(spark, how, crowded):
     assert bag(joined) == bag(left.join(right, ["key", "blank"], how))
 
 
-@pytest.mark.parametrize(("copies", "partners", "key"), [(300, 300, 0), (20_000, 1, 0), (20_000, 0, 0), (20_000, 5, None)])
+@pytest.mark.parametrize(
+    ("copies", "partners", "key"), [(300, 300, 0), (20_000, 1, 0), (20_000, 0, 0), (20_000, 5, None)]
+)
 def test_pair_join_spreads_a_key_that_holds_most_of_the_output(spark, copies, partners, key):
     def side(hot_rows, name):
         keys = spark.range(1, 2000).union(spark.range(hot_rows).select(F.lit(key)))
         return keys.withColumn(name, F.lit(1))
 
-    with session_settings(spark, AS_IF_LARGE):
+    with temporary_settings(spark, AS_IF_LARGE):
         joined = pair_join(side(copies, "left"), side(partners, "right"), ["id"], "full", crowded=True, tile_side=12)
         assert largest_task_share(joined) < 0.12
 
@@ -85,7 +88,7 @@ def test_lookup_join_splits_a_hot_key_where_a_plain_join_cannot(spark, how):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
     rows = spark.range(30_000, numPartitions=16).select(key, F.sha2(F.col("id").cast("string"), 256).alias("load"))
     counts = rows.groupBy("key").count()
-    with session_settings(spark, AS_IF_LARGE):
+    with temporary_settings(spark, AS_IF_LARGE):
         assert largest_task_share(rows.join(counts, "key", how)) > 0.33
         assert largest_task_share(lookup_join(rows, counts, ["key"], how)) < 0.1
 
@@ -94,7 +97,7 @@ def test_ranks_and_quantiles_are_exact_across_many_ranges(spark):
     draw = random.Random(1)
     groups = {"wide": [draw.randrange(400) for _ in range(900)] + [7] * 450, "one": [5], "two": [9, -9]}
     rows = spark.createDataFrame([(name, value) for name in groups for value in groups[name]], "name string, value int")
-    with session_settings(spark, AS_IF_LARGE):
+    with temporary_settings(spark, AS_IF_LARGE):
         ranks = rank_values(rows, ["name"], ["value"]).collect()
         cuts = quantile_cuts(rows, ["name"], "value", 7).collect()
     assert bag(ranks) == bag(
@@ -124,7 +127,8 @@ def test_parents_are_followed_to_the_end_or_into_a_loop(spark):
     chain = {node: node - 1 for node in range(1, 140)}
     loops = {200: 200, 201: 202, 202: 203, 203: 201, **{node: node - 1 for node in range(204, 220)}}
     links = spark.createDataFrame(list((chain | loops).items()), "node int, parent int")
-    assert bag(follow_parents(links)) == bag([(node, 0, node) for node in chain] + [(node, None, None) for node in loops])
+    expected = [(node, 0, node) for node in chain] + [(node, None, None) for node in loops]
+    assert bag(follow_parents(links)) == bag(expected)
 
 
 @pytest.mark.parametrize("crowd_factor", [1, 1000])

@@ -7,10 +7,10 @@ import pytest
 
 from kinfold import StoredTables
 from kinfold.plans.audience import jobs, steps
+from kinfold.session import temporary_settings
 from kinfold.sources import layouts
 from kinfold.sources.records import loaded_rows, parse_records
 from kinfold.workspace import SHARED_FOLDER_SETTING, scratch_folder, shared_folder
-from tests.support import session_settings
 
 
 @pytest.fixture
@@ -21,7 +21,7 @@ def final_plan(spark, capsys):
         return capsys.readouterr().out.split("== Initial Plan ==")[0]
 
     as_if_large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
-    with session_settings(spark, as_if_large):
+    with temporary_settings(spark, as_if_large):
         yield run_and_explain
 
 
