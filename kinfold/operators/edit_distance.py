@@ -69,7 +69,8 @@ def _signatures(
 
 
 def _compare(index: DataFrame, probes: DataFrame, block: Sequence[str]) -> DataFrame:
-    met = probes.join(index.withColumnRenamed("text", "shorter"), ["signature", *block])
+    # Size estimates count a text once, not once per signature, so they must not lead to a broadcast.
+    met = probes.join(index.withColumnRenamed("text", "shorter").hint("merge"), ["signature", *block])
     in_order = (F.length("shorter") < F.length("text")) | (F.col("shorter") < F.col("text"))
     return met.where(in_order & (F.levenshtein("shorter", "text", 2) > 0)).select(
         *block, F.least("shorter", "text").alias("left_text"), F.greatest("shorter", "text").alias("right_text")

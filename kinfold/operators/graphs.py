@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.operators.joins import lookup_join
-from kinfold.workspace import materialize, materialize_as_table
+from kinfold.workspace import materialize
 
 
 def star_edges(memberships: DataFrame, group: str, node: str) -> DataFrame:
@@ -61,7 +61,7 @@ def follow_parents(links: DataFrame) -> DataFrame:
     walks = materialize(lookup_join(starts, parents, ["node"], "semi"))
     unfinished, before = walks.count(), None
     while unfinished not in (0, before):
-        walks = materialize_as_table(walks.where("done").unionByName(_advance(walks.where("NOT done"), walks)))
+        walks = materialize(walks.where("done").unionByName(_advance(walks.where("NOT done"), walks)))
         unfinished, before = walks.where("NOT done").count(), unfinished
     results = (F.when(F.col("done"), F.col(name)).alias(name) for name in ("end", "depth"))
     return _advance(starts, walks).select("node", *results)
@@ -80,7 +80,7 @@ def _advance(walks: DataFrame, known: DataFrame) -> DataFrame:
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize_as_table(ordered.where(F.col("a") != F.col("b")).distinct())
+    return materialize(ordered.where(F.col("a") != F.col("b")).distinct())
 
 
 def _first_neighbours(edges: DataFrame, step: int) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kinfold.functions.identity import all_present
 from kinfold.operators.frames import stack
-from kinfold.workspace import materialize, materialize_as_table
+from kinfold.workspace import materialize
 
 # A tile pairs about this many rows of one key with as many of the other side.
 TILE_SIDE = 100
@@ -106,7 +106,8 @@ def _tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str,
         # An explicit number keeps Spark from merging partitions whose input is small but whose output is not.
         return placed.repartition(partitions, *keys)
 
-    joined = tiles(left, "left", "right").join(tiles(right, "right", "left"), keys, how)
+    # Size estimates do not count the copies, so they must not lead to a broadcast.
+    joined = tiles(left, "left", "right").join(tiles(right, "right", "left").hint("merge"), keys, how)
     # A row whose key occurs on both sides has partners, even if one of its tiles happens to hold none.
     has_partner = F.coalesce("_left_paired", "_right_paired", F.lit(False))
     helpers = [f"_{side}_{part}" for side in ("left", "right") for part in ("row", "paired", "strip")]
@@ -133,7 +134,7 @@ def _tile_grids(left: DataFrame, right: DataFrame, on: Sequence[str], tile_side:
         .where(F.greatest("_left_strips", "_right_strips") > 1)
     )
     # As a written table its size is known, so Spark broadcasts it only if it really is small.
-    return materialize_as_table(grids)
+    return materialize(grids)
 
 
 def _up_to(number: Column, highest: int) -> Column:

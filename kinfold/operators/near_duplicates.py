@@ -32,7 +32,7 @@ def similar_pairs(texts: DataFrame, small_bucket: int = SMALL_BUCKET) -> DataFra
     banded = texts.select("text").mapInArrow(_add_band_keys, "text string, buckets array<bigint>")
     numbered = materialize(banded.withColumn("id", F.monotonically_increasing_id()))
     members = numbered.select("id", F.explode("buckets").alias("bucket"))
-    sizes = members.groupBy("bucket").count().where(F.col("count") > 1)
+    sizes = materialize(members.groupBy("bucket").count().where(F.col("count") > 1))
     shared = materialize(lookup_join(members, sizes, ["bucket"]))
 
     small = shared.where(F.col("count") <= small_bucket)
@@ -64,9 +64,8 @@ def _prefix_candidates(members: DataFrame) -> DataFrame:
     overlap; of the smaller text even fewer suffice (Xiao et al., "Efficient similarity joins for near
     duplicate detection", 2008). What the whole bucket shares comes last and so pairs nobody up.
     """
-    grams = members.withColumn("grams", F.array_distinct(_trigrams("text"))).select(
-        "bucket", "id", F.size("grams").alias("size"), F.explode("grams").alias("gram")
-    )
+    gram_sets = select_once(members, "bucket", "id", F.array_distinct(_trigrams("text")).alias("grams"))
+    grams = materialize(gram_sets.selectExpr("bucket", "id", "size(grams) AS size", "explode(grams) AS gram"))
     rarest_first = Window.partitionBy("bucket", "id").orderBy("count", "gram")
     ranked = lookup_join(grams, grams.groupBy("bucket", "gram").count(), ["bucket", "gram"]).withColumn(
         "share_left", (F.col("size") - F.row_number().over(rarest_first) + 1) / F.col("size") + 1e-9

@@ -46,7 +46,7 @@ def duplicate_accounts(records: DataFrame, few_identities: int = FEW_IDENTITIES)
 def _twins_by_subsets(shared: DataFrame) -> DataFrame:
     """Inclusion and exclusion: add the holders of each identity, take away those of each two, and so on."""
     chosen = F.filter("held", lambda _, position: F.bit_get("choice", position) == 1)
-    subsets = (
+    subsets = materialize(
         shared.groupBy("account", "keep_id")
         .agg(F.sort_array(F.collect_list("identity")).alias("held"))
         .withColumn("choice", F.explode(F.sequence(F.lit(1), F.pow(2, F.size("held")).cast("int") - 1)))

@@ -9,8 +9,6 @@ from pyspark.sql import SparkSession
 
 RECOMMENDED = {
     "spark.ui.enabled": "false",
-    "spark.checkpoint.compress": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Joins are written so that adaptive execution can split their hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

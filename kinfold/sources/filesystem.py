@@ -34,6 +34,12 @@ def remove(spark: SparkSession, location: str) -> None:
     system.delete(path, True)
 
 
+def remove_on_exit(spark: SparkSession, location: str) -> None:
+    """Have a file or folder that the caller has made itself deleted when the application's JVM ends."""
+    system, path = _hadoop_path(spark, location)
+    system.deleteOnExit(path)
+
+
 def arrow_path(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """The file system and path with which a Python task reaches a fully qualified location."""
     scheme, _, rest = location.partition(":")
@@ -41,5 +47,5 @@ def arrow_path(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
 
 
 def _hadoop_path(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

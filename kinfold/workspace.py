@@ -12,6 +12,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from kinfold.sources.filesystem import remove_on_exit
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 Item = TypeVar("Item")
@@ -34,7 +36,6 @@ def shared_folder(spark: SparkSession) -> str:
                 raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
             folder = tempfile.mkdtemp(prefix="kinfold-")
             atexit.register(shutil.rmtree, folder, ignore_errors=True)
-        if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -53,20 +54,16 @@ def output_folder(spark: SparkSession, output: str | None, name: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a reliable checkpoint, and cut their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but as Parquet, whose real size the planner knows and whose columns it prunes.
+    """Compute ``rows`` once and cut their lineage, through a table that is removed when the application ends.
 
-    Loops need this. A checkpoint inherits the size estimate of its plan, and estimates multiply with every
-    join, so after a dozen passes the planner would be computing with numbers of a million digits.
+    A written table tells the planner its real size. A checkpoint would inherit its plan's estimate, which
+    can be low enough to broadcast millions of rows, and which in a loop multiplies until planning stalls.
     """
-    folder = scratch_folder(rows.sparkSession, "table")
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "intermediate")
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    remove_on_exit(spark, folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Collection[Item]) -> list[Result]:
