@@ -3,7 +3,6 @@
 from itertools import product
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,8 +32,8 @@ def match_weights(left: DataFrame, right: DataFrame) -> DataFrame:
     if not any(counts):
         return left.sparkSession.createDataFrame([], _SCHEMA)
     share, m, u = _expectation_maximisation(np.array(counts, float))
-    weights = pd.DataFrame({"field_name": NAME_AND_STREET, "m": m, "u": u, "share": share, "pairs": sum(counts)})
-    return left.sparkSession.createDataFrame(pa.table(weights), _SCHEMA)
+    weights = left.sparkSession.createDataFrame(pa.table({"field_name": NAME_AND_STREET, "m_prob": m, "u_prob": u}))
+    return weights.withColumns({"match_share": F.lit(float(share)), "pairs": F.lit(sum(counts)).cast("bigint")})
 
 
 def agreement_counts(left: DataFrame, right: DataFrame) -> list[int]:

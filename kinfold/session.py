@@ -27,6 +27,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for a short block and put back what was there. Threads take turns."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kinfold.operators.joins import merge_by_key
-from kinfold.session import temporary_settings
+from kinfold.session import is_local, temporary_settings
 from kinfold.sources.tables import Tables
 from kinfold.sources.versions import Draft, Versions
 
@@ -50,7 +50,11 @@ class StreamJob(ABC):
 
     def start(self, streams: Tables, **trigger: str | bool) -> list[StreamingQuery]:
         """Start the queries, with the arguments of ``DataStreamWriter.trigger`` if any are given."""
-        settings = {name: self.spark.conf.get(name, value) for name, value in QUERY_DEFAULTS.items()}
+        defaults = dict(QUERY_DEFAULTS)
+        if is_local(self.spark):
+            # Each partition is a state store, and Spark never merges those. One machine has no use for 200.
+            defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        settings = {name: self.spark.conf.get(name, value) for name, value in defaults.items()}
         queries = []
         for name, writer in self.writers(streams).items():
             timed = writer.trigger(**trigger) if trigger else writer

@@ -12,6 +12,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from kinfold.session import is_local
 from kinfold.sources.filesystem import remove_on_exit
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -32,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _setup_lock:
         folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
         if folder is None:
-            if context.master.partition("[")[0] != "local":
+            if not is_local(spark):
                 raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
             folder = tempfile.mkdtemp(prefix="kinfold-")
             atexit.register(shutil.rmtree, folder, ignore_errors=True)
