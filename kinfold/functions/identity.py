@@ -5,9 +5,7 @@ on it, so padding matters, '' equals '' and null equals nothing. The *clean* for
 squeezed and blanks made null; identity resolution works on it.
 """
 
-import operator
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,11 +33,6 @@ def clean_identity(names: Sequence[str] = IDENTITY) -> list[Column]:
     return [empty_to_null(value).alias(name) for name, value in zip(names, squeezed)]
 
 
-def all_present(names: Iterable[str]) -> Column:
-    """Whether none of the columns is null."""
-    return reduce(operator.and_, (F.isnotnull(name) for name in names))
-
-
 def joined_fields(fields: Iterable[Column | str]) -> Column:
     """Clean values as one string that is equal only where all of them are, nulls included."""
     return F.array_join(F.array(*fields), FIELD_MARK, "")

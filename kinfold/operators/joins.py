@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.functions.identity import all_present
+from kinfold.functions.nulls import all_present
 from kinfold.operators.frames import stack
 from kinfold.workspace import materialize
 

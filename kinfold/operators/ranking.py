@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinfold.workspace import materialize
+from kinfold.operators.windows import GroupTotals
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int, rank: str) -> DataFrame:
@@ -18,26 +18,12 @@ def rank_values(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Dat
     """The exact place of every distinct value of ``order``, ascending, within its non-null group ``by``.
 
     Returns those columns with ``rows`` (how many bear the value), ``rows_before`` (how many are lower) and
-    ``group_rows``. Equal values are counted first, and the distinct ones are cut into ranges of even size.
-    A running total within each range is then offset by the totals of the ranges before it.
+    ``group_rows``. Equal values are counted first, so a value that most rows share is one row to sort.
     """
     counted = rows.groupBy(*by, *order).agg(F.count("*").alias("rows"))
-    ranged = materialize(counted.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
-    group = Window.partitionBy(*by)
-    offsets = (
-        ranged.groupBy(*by, "_range")
-        .agg(F.sum("rows").alias("_size"))
-        .select(
-            *by,
-            "_range",
-            (F.sum("_size").over(group.orderBy("_range")) - F.col("_size")).alias("_offset"),
-            F.sum("_size").over(group).alias("group_rows"),
-        )
-    )
-    running = F.sum("rows").over(Window.partitionBy(*by, "_range").orderBy(*order))
-    return ranged.join(offsets, [*by, "_range"]).select(
-        *by, *order, "rows", (F.col("_offset") + running - F.col("rows")).alias("rows_before"), "group_rows"
-    )
+    totals = GroupTotals(by, order, running={"so_far": F.col("rows")}, sums={"group_rows": F.col("rows")})
+    before = (F.col("so_far") - F.col("rows")).alias("rows_before")
+    return totals.over_ranges(counted).select(*by, *order, "rows", before, "group_rows")
 
 
 def quantile_cuts(rows: DataFrame, by: Sequence[str], value: str, parts: int) -> DataFrame:

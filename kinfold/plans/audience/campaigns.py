@@ -6,12 +6,14 @@ from dataclasses import fields
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.functions.identity import IDENTITY, all_present
+from kinfold.functions.identity import IDENTITY
+from kinfold.functions.nulls import all_present
 from kinfold.functions.text import empty_to_null, squeeze, trim
 from kinfold.operators.joins import lookup_join
 from kinfold.operators.ranking import quantile_cuts
 from kinfold.plans.audience import income
 from kinfold.plans.audience.selection import Audience, match_earners, member_columns
+from kinfold.plans.audience.tallies import member_tallies
 from kinfold.settings import Thresholds
 from kinfold.sources.tables import Tables
 from kinfold.workspace import materialize
@@ -58,14 +60,15 @@ def campaign_audiences(tables: Tables, campaigns: Mapping[int, Thresholds]) -> D
     return match_earners(spenders, earners, audience.crowded, "campaign_id").select("campaign_id", *member_columns())
 
 
-def mailing_list(members: DataFrame) -> DataFrame:
+def mailing_list(audience: Audience) -> DataFrame:
     """One row per complete identity of an audience, with white space squeezed.
 
     Spend and income are the greatest of the merged rows, never their sum, since those rows repeat them.
     """
     first = F.min(F.struct("source", "id"))
     return (
-        members.withColumns({name: empty_to_null(squeeze(name)) for name in IDENTITY})
+        member_tallies(audience)
+        .withColumns({name: empty_to_null(squeeze(name)) for name in IDENTITY})
         .where(all_present(IDENTITY))
         .groupBy(*IDENTITY)
         .agg(
@@ -74,24 +77,26 @@ def mailing_list(members: DataFrame) -> DataFrame:
             F.min("preferred").alias("preferred"),
             F.max("est_income").alias("est_income"),
             F.max("purchases").alias("purchases"),
-            F.count("*").alias("merged_rows"),
+            F.sum("rows").alias("merged_rows"),
         )
     )
 
 
-def unreachable_members(members: DataFrame) -> DataFrame:
+def unreachable_members(audience: Audience) -> DataFrame:
     """The rows that :func:`mailing_list` leaves out because a part of the name or address is missing."""
-    return members.where(F.exists(F.array(*IDENTITY), lambda value: value.isNull() | (trim(value) == "")))
+    incomplete = F.exists(F.array(*IDENTITY), lambda value: value.isNull() | (trim(value) == ""))
+    return audience.narrowed(lambda rows: rows.where(incomplete)).members
 
 
 def control_group(members: DataFrame, seed: int, one_in: int = 10) -> DataFrame:
     """Put exactly one in ``one_in`` of each source's members, or the next whole number, in arm 'control'.
 
-    Members are ordered by a seeded hash, so the draw does not depend on how the input is ordered or split.
+    ``members`` has ``source``, ``id`` and the number of audience ``rows`` that each stands for. They are
+    ordered by a seeded hash, so the draw does not depend on how the input is ordered or split.
     """
     lots = materialize(
         members.groupBy("source", "id")
-        .agg(F.count("*").alias("audience_rows"))
+        .agg(F.sum("rows").alias("audience_rows"))
         .withColumn("lot", F.struct(F.xxhash64(F.lit(seed), "source", "id").alias("draw"), "id"))
     )
     # One row per source.

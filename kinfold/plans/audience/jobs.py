@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinfold.plans.audience import campaigns, income, reports
 from kinfold.plans.audience.selection import Audience
+from kinfold.plans.audience.tallies import member_tallies
+from kinfold.plans.ledger.entries import account_spend, entries
 from kinfold.settings import DEFAULTS, Thresholds
 from kinfold.sources import layouts
 from kinfold.sources.export import read_export, read_export_records, write_export
@@ -101,9 +103,10 @@ def deduplicated_audience(
 ) -> DataFrame:
     """Export each person once to ``mailing/list``, and members who cannot be mailed to ``mailing/set_aside``."""
     folder = output_folder(spark, output, "mailing")
-    members = materialize(Audience(StoredTables(spark, data_dir), thresholds).members)
-    write_table(campaigns.unreachable_members(members), f"{folder}/set_aside")
-    people = materialize(campaigns.mailing_list(members))
+    tables = StoredTables(spark, data_dir)
+    audience = Audience(tables, thresholds, materialize(account_spend(entries(tables))))
+    write_table(campaigns.unreachable_members(audience), f"{folder}/set_aside")
+    people = materialize(campaigns.mailing_list(audience))
     write_export(people, f"{folder}/list")
     return people
 
@@ -112,7 +115,7 @@ def audience_control_group(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULTS, seed: int = 0
 ) -> DataFrame:
     """Hold back a repeatable random tenth of each source's members, to measure a campaign against."""
-    return campaigns.control_group(Audience(StoredTables(spark, data_dir), thresholds).members, seed)
+    return campaigns.control_group(member_tallies(Audience(StoredTables(spark, data_dir), thresholds)), seed)
 
 
 def audience_funnel(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULTS) -> DataFrame:
@@ -132,7 +135,7 @@ def earner_decisions(spark: SparkSession, data_dir: str, thresholds: Thresholds
 
 def audience_by_region(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULTS) -> DataFrame:
     """Summarise the audience per district, per province and overall."""
-    return reports.by_region(Audience(StoredTables(spark, data_dir), thresholds).members)
+    return reports.by_region(Audience(StoredTables(spark, data_dir), thresholds))
 
 
 def audience_threshold_grid(
@@ -150,7 +153,7 @@ def top_spenders_by_region(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULTS, count: int = 10
 ) -> DataFrame:
     """List each province's highest combined spenders."""
-    return reports.top_spenders_by_region(Audience(StoredTables(spark, data_dir), thresholds).spenders, count)
+    return reports.top_spenders_by_region(Audience(StoredTables(spark, data_dir), thresholds), count)
 
 
 def spend_by_income_band(

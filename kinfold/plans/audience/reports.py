@@ -1,18 +1,20 @@
 """Reports that explain an audience: where rows and money go, who is in it, and what other limits would give."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinfold.functions.identity import IDENTITY, all_present, exact_identity
+from kinfold.functions.identity import IDENTITY, exact_identity
+from kinfold.functions.nulls import all_present
 from kinfold.functions.numbers import tally, total
 from kinfold.functions.text import trim
 from kinfold.operators.frames import stack
-from kinfold.operators.joins import lookup_join
 from kinfold.operators.ranking import quantile_band, quantile_cuts
 from kinfold.plans.audience import income
-from kinfold.plans.audience.selection import Audience
+from kinfold.plans.audience.selection import Audience, member_source
+from kinfold.plans.audience.tallies import member_tallies, stage_tallies
 from kinfold.plans.ledger.entries import ACCOUNT, account_spend, entries, is_return
 from kinfold.settings import Thresholds
 from kinfold.sources.tables import Tables
@@ -22,23 +24,24 @@ from kinfold.workspace import materialize
 def funnel(tables: Tables, thresholds: Thresholds) -> DataFrame:
     """The number of rows after each stage of the audience."""
     audience = Audience(tables, thresholds, materialize(account_spend(entries(tables))))
-    audience.matched = materialize(audience.matched)
-    rows = F.count("*")
     passes_income = F.col("est_income") > thresholds.income_threshold
     counts = [
-        audience.a_totals.agg(rows.alias("a_totals")),
-        audience.a_side.agg(rows.alias("a_side")),
-        audience.b_totals.agg(rows.alias("b_totals")),
-        audience.b_side.agg(rows.alias("b_side")),
-        audience.matched.agg(rows.alias("matched"), F.count_if(all_present(["a_id", "b_id"])).alias("in_both")),
-        audience.spenders.agg(rows.alias("spenders")),
+        audience.a_totals.agg(F.count("*").alias("a_totals")),
+        audience.b_totals.agg(F.count("*").alias("b_totals")),
         income.earner_decisions(tables["cust_info"], thresholds).agg(
             F.count_if(passes_income).alias("income_passes"),
             F.count_if(F.col("est_income") > income.vip_floor(thresholds)).alias("vip_candidates"),
             F.count_if(passes_income & ~F.col("kept")).alias("vip_removed"),
-            F.count_if("kept").alias("earners"),
         ),
-        audience.members.agg(rows.alias("audience")),
+        stage_tallies(audience).agg(
+            F.count_if(F.col("source") == "A").alias("a_side"),
+            F.count_if(F.col("source") == "B").alias("b_side"),
+            F.count_if(F.col("source") == "C").alias("earners"),
+            tally("matched_rows").alias("matched"),
+            tally("paired_rows").alias("in_both"),
+            tally("spender_rows").alias("spenders"),
+            tally("rows").alias("audience"),
+        ),
     ]
     return stack(counted.unpivot([], counted.columns, "stage", "row_count") for counted in counts)
 
@@ -50,51 +53,58 @@ def reconciliation(tables: Tables, thresholds: Thresholds) -> DataFrame:
         .groupBy(*ACCOUNT)
         .agg(total(F.when(~is_return(), F.col("amount"))).alias("bought"), total("amount").alias("spend"))
     )
-    accounts = books.where(F.isnotnull("custid"))
-    audience = Audience(tables, thresholds, accounts)
-    audience.matched = materialize(audience.matched)
-    known_in_a = lookup_join(audience.a_totals, tables["a_customers"].select("custid").distinct(), ["custid"], "semi")
-    return _running_steps(
-        {
-            "purchases": books.select("bought"),
-            "net_of_returns": books.select("spend"),
-            "with_custid": accounts.select("spend"),
-            "with_customer": stack([known_in_a, audience.b_totals]).select("spend"),
-            "matched": audience.matched.select("purchases"),
-            "above_threshold": audience.spenders.select("purchases"),
-            "audience": audience.members.select("purchases"),
-        }
+    audience = Audience(tables, thresholds, books.where(F.isnotnull("custid")))
+    known_in_a = audience.a_totals.join(tables["a_customers"].select("custid").distinct(), "custid", "semi")
+    sums = [
+        books.agg(
+            total("bought").alias("purchases"),
+            total("spend").alias("net_of_returns"),
+            total(F.when(F.isnotnull("custid"), F.col("spend"))).alias("with_custid"),
+        ),
+        stack([known_in_a, audience.b_totals]).agg(total("spend").alias("with_customer")),
+        stage_tallies(audience).agg(
+            total("matched_sum").alias("matched"),
+            total("spender_sum").alias("above_threshold"),
+            total("purchases_sum").alias("audience"),
+        ),
+    ]
+    names = [name for summed in sums for name in summed.columns]
+    return (
+        stack(summed.unpivot([], summed.columns, "step_name", "total") for summed in sums)
+        .select(F.array_position(F.lit(names), F.col("step_name")).cast("int").alias("step_no"), "*")
+        .withColumn("difference", F.col("total") - F.lag("total").over(Window.orderBy("step_no")))
     )
 
 
-def by_region(members: DataFrame) -> DataFrame:
+def by_region(audience: Audience) -> DataFrame:
     """Members, their way in, their spend and their mean income per district, per province and overall."""
-    spends, earns = F.isnotnull("purchases"), F.isnotnull("est_income")
+    spends, earns, rows = F.isnotnull("purchases"), F.isnotnull("est_income"), F.col("rows")
     counts = {
-        "members": F.count("*"),
-        "by_spend": F.count_if(spends & ~earns),
-        "by_income": F.count_if(earns & ~spends),
-        "by_both": F.count_if(spends & earns),
+        "members": rows,
+        "by_spend": F.when(~earns, rows),
+        "by_income": F.when(~spends, rows),
+        "by_both": F.when(spends & earns, rows),
     }
-    districts = members.groupBy(
-        *(F.coalesce(trim(name), F.lit("")).alias(name) for name in ("voivodship", "district"))
-    ).agg(
-        *(count.alias(name) for name, count in counts.items()),
-        total("purchases").alias("purchases"),
-        F.sum(F.col("est_income").cast("decimal(38,0)")).alias("income_sum"),
-        F.count("est_income").alias("incomes"),
+    sums = {**counts, "purchases": F.col("purchases_sum"), "income_sum": F.col("income_sum")}
+    districts = (
+        member_tallies(audience)
+        .groupBy(*(F.coalesce(trim(name), F.lit("")).alias(name) for name in ("voivodship", "district")))
+        .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
     )
-    measures = [
-        *(tally(name).alias(name) for name in counts),
-        total("purchases").alias("purchases"),
-        F.try_divide(F.sum("income_sum").cast("double"), F.sum("incomes")).alias("mean_income"),
-    ]
-    levels = "stack(3, 'district', voivodship, district, 'voivodship', voivodship, '', 'total', '', '')"
     region = ("region_level", "voivodship", "district")
-    rolled_up = districts.select(F.expr(levels).alias(*region), *counts, "purchases", "income_sum", "incomes")
-    # A rollup of no rows has no grand total, so that row is always put in.
-    always = members.sparkSession.range(1).select(F.lit("total"), F.lit(""), F.lit("")).toDF(*region)
-    return stack([rolled_up, always]).groupBy(*region).agg(*measures)
+    levels = F.expr("stack(3, 'district', voivodship, district, 'voivodship', voivodship, '', 'total', '', '')")
+    # An empty audience has no district to add up, so the grand total's row is always put in.
+    always = districts.sparkSession.range(1).select(F.lit("total"), F.lit(""), F.lit("")).toDF(*region)
+    mean_income = F.try_divide(F.sum("income_sum").cast("double"), tally("by_income") + tally("by_both"))
+    return (
+        stack([districts.select(levels.alias(*region), *sums), always])
+        .groupBy(*region)
+        .agg(
+            *(tally(name).alias(name) for name in counts),
+            total("purchases").alias("purchases"),
+            mean_income.alias("mean_income"),
+        )
+    )
 
 
 def threshold_grid(tables: Tables, thresholds: Thresholds, incomes: Sequence[int], spends: Sequence[int]) -> DataFrame:
@@ -104,29 +114,11 @@ def threshold_grid(tables: Tables, thresholds: Thresholds, incomes: Sequence[int
     threshold. Few such profiles are distinct, and only those are spread over the grid. A higher income
     threshold spares only top earners who then fail it anyway, so one removal serves the whole grid.
     """
-    widest = Audience(tables, Thresholds(min(incomes), min(spends), thresholds.vip_income, thresholds.max_reject))
-    shop = F.when(F.isnotnull("a_id"), "A").otherwise("B").alias("shop")
-    rows = stack([widest.spenders.select(*IDENTITY, shop, "purchases"), widest.earners.select(*IDENTITY, "est_income")])
-
-    def passing(value: Column, limits: Sequence[int]) -> Column:
-        return F.array(*(F.count_if(value > limit) for limit in limits))
-
-    # An identity with a null matches nothing, so its spenders and earners are kept apart.
-    apart = F.when(~all_present(IDENTITY), F.col("shop"))
-    profiles = (
-        rows.groupBy(*IDENTITY, apart)
-        .agg(
-            passing(F.when(F.col("shop") == "A", F.col("purchases")), spends).alias("a"),
-            passing(F.when(F.col("shop") == "B", F.col("purchases")), spends).alias("b"),
-            passing(F.col("est_income"), incomes).alias("c"),
-        )
-        .groupBy("a", "b", "c")
-        .agg(F.count("*").alias("identities"))
-    )
+    widest = Audience(tables, replace(thresholds, income_threshold=min(incomes), transaction_threshold=min(spends)))
     # One profile that nobody has keeps the combinations that select nobody.
-    nobody = rows.sparkSession.range(1).select(F.col("id").alias("identities"))
+    nobody = tables["cust_info"].sparkSession.range(1).select(F.lit(0).alias("identities"))
     cells = (
-        stack([profiles, nobody])
+        stack([_identity_profiles(widest, incomes, spends), nobody])
         .select("*", F.posexplode(F.lit(list(incomes)).cast("array<bigint>")).alias("row", "income_threshold"))
         .select("*", F.posexplode(F.lit(list(spends)).cast("array<bigint>")).alias("column", "transaction_threshold"))
     )
@@ -142,12 +134,13 @@ def threshold_grid(tables: Tables, thresholds: Thresholds, incomes: Sequence[int
     )
 
 
-def top_spenders_by_region(spenders: DataFrame, count: int) -> DataFrame:
+def top_spenders_by_region(audience: Audience, count: int) -> DataFrame:
     """The highest combined spenders of each province. Each task passes on only its own best per province."""
     order = (F.desc("purchases"), F.asc_nulls_last("a_id"), F.asc_nulls_last("b_id"))
     rank = F.row_number().over(Window.partitionBy("voivodship").orderBy(*order))
     return (
-        spenders.select(trim("voivodship").alias("voivodship"), "a_id", "b_id", "purchases")
+        audience.best_spenders(count)
+        .select(trim("voivodship").alias("voivodship"), "a_id", "b_id", "purchases")
         .where(F.col("voivodship") != "")
         .distinct()
         .select("voivodship", rank.alias("spend_rank"), "a_id", "b_id", "purchases")
@@ -181,10 +174,25 @@ def spend_by_income_band(audience: Audience, bands: int) -> DataFrame:
     )
 
 
-def _running_steps(amounts: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per step with the sum of its only column, and the change from the step before."""
-    steps = stack(
-        rows.agg(F.lit(number).alias("step_no"), F.lit(name).alias("step_name"), total(rows.columns[0]).alias("total"))
-        for number, (name, rows) in enumerate(amounts.items(), start=1)
+def _identity_profiles(audience: Audience, incomes: Sequence[int], spends: Sequence[int]) -> DataFrame:
+    """How many ``identities`` have each combination of row counts per threshold in ``a``, ``b`` and ``c``."""
+    if audience.crowded:
+        spenders = stage_tallies(audience, spends).select(*IDENTITY, "source", "purchases", "limit", "spender_rows")
+        from_a = [F.when(F.col("limit") == limit, F.col("spender_rows")) for limit in spends]
+    else:
+        spenders = audience.spenders.select(*IDENTITY, member_source(), "purchases")
+        from_a = [(F.col("purchases") > limit).cast("int") for limit in spends]
+    in_a, b_spend = F.col("source") == "A", F.when(F.col("source") == "B", F.col("purchases"))
+    # An identity with a null matches nothing, so its spenders and earners are kept apart.
+    apart = F.when(~all_present(IDENTITY), F.col("source"))
+    return (
+        stack([spenders, audience.earners.select(*IDENTITY, "est_income")])
+        .groupBy(*IDENTITY, apart)
+        .agg(
+            F.array(*(tally(F.when(in_a, rows)) for rows in from_a)).alias("a"),
+            F.array(*(F.count_if(b_spend > limit) for limit in spends)).alias("b"),
+            F.array(*(F.count_if(F.col("est_income") > limit) for limit in incomes)).alias("c"),
+        )
+        .groupBy("a", "b", "c")
+        .agg(F.count("*").alias("identities"))
     )
-    return steps.withColumn("difference", F.col("total") - F.lag("total").over(Window.orderBy("step_no")))

@@ -95,18 +95,26 @@ class Audience:
         everyone = stack(self.tables[layout.table].select(*IDENTITY) for layout in CUSTOMER_FEEDS)
         return has_crowded_key(everyone, exact_identity())
 
+    def best_spenders(self, count: int) -> DataFrame:
+        """Rows of :attr:`spenders`, among them each identity's ``count`` best distinct pairs of accounts."""
+        if not self.crowded:
+            return self.spenders
+        a_side, b_side = spend.best_buyers(self.a_side, "sum_a", count), spend.best_buyers(self.b_side, "sum_b", count)
+        return self._variant(a_side=a_side, b_side=b_side, crowded=False).spenders
+
     def with_totals(self, totals: DataFrame) -> "Audience":
         """The audience of the same customers under other totals."""
-        other = Audience(self.tables, self.thresholds, totals)
-        other.crowded, other.earners = self.crowded, self.earners
-        return other
+        return self._variant(_totals=totals, earners=self.earners)
 
     def narrowed(self, keep: Callable[[DataFrame], DataFrame]) -> "Audience":
         """The part of the audience whose identities ``keep`` lets through. Only those are matched."""
-        part = Audience(self.tables, self.thresholds, self._totals)
-        part.crowded = self.crowded
-        part.a_side, part.b_side, part.earners = keep(self.a_side), keep(self.b_side), keep(self.earners)
-        return part
+        return self._variant(a_side=keep(self.a_side), b_side=keep(self.b_side), earners=keep(self.earners))
+
+    def _variant(self, **given: DataFrame | bool) -> "Audience":
+        """An audience like this one in which some stages are given instead of planned."""
+        variant = Audience(self.tables, self.thresholds, self._totals)
+        vars(variant).update({"crowded": self.crowded, **given})
+        return variant
 
     def _shop_totals(self, source: str) -> DataFrame:
         if self._totals is None:
@@ -129,13 +137,18 @@ def member_source() -> Column:
     return F.when(F.isnotnull("a_id"), "A").when(F.isnotnull("b_id"), "B").otherwise("C").alias("source")
 
 
+def member_preference() -> Column:
+    """Shop A's ``preferred`` flag, or its default if that is absent or blank."""
+    return F.when(F.col("preferred") != "", F.col("preferred")).otherwise(NOT_PREFERRED).alias("preferred")
+
+
 def member_columns() -> list[Column | str]:
-    """The published columns of a qualified row. A blank ``preferred`` is defaulted, a blank tenure is not."""
+    """The published columns of a qualified row. A tenure gets its default only if absent, not if blank."""
     return [
         member_id(),
         member_source(),
         *IDENTITY,
-        F.when(F.col("preferred") != "", F.col("preferred")).otherwise(NOT_PREFERRED).alias("preferred"),
+        member_preference(),
         "est_income",
         F.coalesce("own_or_rent", F.lit(UNKNOWN_TENURE)).alias("own_or_rent"),
         "purchases",

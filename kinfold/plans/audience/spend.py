@@ -1,6 +1,6 @@
 """The audience's spend branch: totals per shop, attached to customers and matched across the shops."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinfold.functions.identity import IDENTITY, exact_identity
@@ -51,6 +51,13 @@ def b_buyers(b_customers: DataFrame, totals: DataFrame) -> DataFrame:
     return stack([named, nameless])
 
 
+def best_buyers(side: DataFrame, amount: str, count: int) -> DataFrame:
+    """Each identity's ``count`` best accounts in one shop. Its best pairs of accounts are made of these."""
+    rank = F.row_number().over(Window.partitionBy(*IDENTITY).orderBy(F.desc(amount), "custid"))
+    accounts = side.dropDuplicates(["custid", *IDENTITY, amount])
+    return accounts.withColumn("rank", rank).where(F.col("rank") <= count).drop("rank")
+
+
 def match_buyers(a_side: DataFrame, b_side: DataFrame, crowded: bool) -> DataFrame:
     """Pair the shops' buyers by exact identity, keep the unmatched, and add up their ``purchases``."""
     paired = pair_join(

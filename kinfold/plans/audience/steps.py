@@ -116,7 +116,8 @@ def filter_combined_spend(spark: SparkSession, data_dir: str, thresholds: Thresh
 def top_spender(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULTS) -> DataFrame:
     """Find the highest combined spender. Walk-in and nameless accounts take part."""
     ties = [F.asc_nulls_last(name) for name in ("a_id", "b_id", *IDENTITY)]
-    return filter_combined_spend(spark, data_dir, thresholds).orderBy(F.desc("purchases"), *ties).limit(1)
+    best = Audience(StoredTables(spark, data_dir), thresholds).best_spenders(1)
+    return best.select("a_id", "b_id", *IDENTITY, "purchases").orderBy(F.desc("purchases"), *ties).limit(1)
 
 
 def filter_income(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULTS) -> DataFrame:

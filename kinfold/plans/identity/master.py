@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.functions.dates import iso_day
-from kinfold.functions.identity import ADDRESS, IDENTITY, all_present
+from kinfold.functions.identity import ADDRESS, IDENTITY
+from kinfold.functions.nulls import all_present
 from kinfold.functions.numbers import total
 from kinfold.functions.text import empty_to_null
 from kinfold.operators.frames import stack

@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.functions.identity import ADDRESS, FIELD_MARK, IDENTITY, NAME, all_present, joined_fields
+from kinfold.functions.identity import ADDRESS, FIELD_MARK, IDENTITY, NAME, joined_fields
+from kinfold.functions.nulls import all_present
 from kinfold.functions.text import drop_diacritics, drop_punctuation
 from kinfold.operators.edit_distance import pairs_within_two_edits
 from kinfold.operators.frames import stack

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.functions.identity import IDENTITY, all_present, clean_identity
+from kinfold.functions.identity import IDENTITY, clean_identity
+from kinfold.functions.nulls import all_present
 from kinfold.operators.frames import select_once, stack
 from kinfold.sources import layouts
 from kinfold.sources.tables import Tables

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.functions.identity import IDENTITY, NAME, all_present, joined_fields
+from kinfold.functions.identity import IDENTITY, NAME, joined_fields
+from kinfold.functions.nulls import all_present, null_count
 from kinfold.functions.text import empty_to_null
 from kinfold.operators.edit_distance import pairs_within_two_edits
 from kinfold.operators.frames import stack
@@ -46,11 +47,10 @@ def people_audience(tables: Tables, people: DataFrame, thresholds: Thresholds) -
     """
     spend = account_spend(entries(tables)).withColumnRenamed("custid", "id")
     vips = income.top_earners(tables["cust_info"], income.vip_floor(thresholds), thresholds.max_reject)
-    gaps = sum(F.isnull(name).cast("int") for name in IDENTITY)
     records = clean_records(tables, "preferred", "est_income", "own_or_rent").select(
         "source",
         "id",
-        F.struct(gaps, "source", "id", F.struct(*IDENTITY).alias("identity")).alias("record"),
+        F.struct(null_count(IDENTITY), "source", "id", F.struct(*IDENTITY).alias("identity")).alias("record"),
         empty_to_null(F.upper("preferred")).alias("preferred"),
         F.struct("est_income", F.upper("own_or_rent").alias("own_or_rent")).alias("estimate"),
     )

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.functions.identity import IDENTITY, exact_identity, names_where
+from kinfold.functions.numbers import tally
 from kinfold.operators.frames import greatest_per_key, stack
 from kinfold.operators.joins import lookup_join, merge_by_key
 from kinfold.plans.audience.selection import Audience
+from kinfold.plans.audience.tallies import member_tallies
 from kinfold.plans.ledger.entries import account_spend, entries
 from kinfold.settings import Thresholds
 from kinfold.sources.layouts import CUSTOMER_FEEDS
@@ -52,11 +54,11 @@ def audience_delta(stored: Tables, delivered: Tables, thresholds: Thresholds) ->
     }
     audiences = {"before": Audience(stored, thresholds, totals), "after": Audience(customers, thresholds, new_totals)}
     members = stack(
-        audience.members.select("source", "id", F.struct("purchases", "est_income").alias(when))
+        member_tallies(audience).select("source", "id", F.struct("rows", "purchases", "est_income").alias(when))
         for when, audience in audiences.items()
     )
     summaries = members.groupBy("source", "id").agg(
-        *(F.count(when).alias(f"rows_{when}") for when in audiences),
+        *(tally(f"{when}.rows").alias(f"rows_{when}") for when in audiences),
         *(F.max(f"{when}.purchases").alias(f"purchases_{when}") for when in audiences),
         *(F.max(f"{when}.est_income").alias(f"income_{when}") for when in audiences),
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.functions.identity import all_present
+from kinfold.functions.nulls import all_present
 from kinfold.functions.text import empty_to_null
 from kinfold.operators.frames import commonest_per_key
 from kinfold.operators.joins import lookup_join

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.functions.identity import ADDRESS, all_present, names_where
+from kinfold.functions.identity import ADDRESS, names_where
+from kinfold.functions.nulls import all_present
 from kinfold.functions.text import drop_diacritics, drop_punctuation
 from kinfold.operators.edit_distance import pairs_within_two_edits
 from kinfold.operators.frames import stack

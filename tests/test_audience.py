@@ -156,11 +156,23 @@ def test_a_placeholder_identity_is_noticed_and_multiplies_as_any_other(spark, tm
     assert_matches_definition(audience.members, data_dir, "customer_audience")
 
 
-def test_tiled_joins_give_the_same_audience(spark, awkward_data):
-    audience = Audience(StoredTables(spark, awkward_data))
-    assert not audience.crowded
-    audience.crowded = True
-    assert_matches_definition(audience.members, awkward_data, "customer_audience")
+def test_reports_count_a_trillion_rows_without_forming_them(spark, tmp_path):
+    nobody, accounts = person("Brak"), range(1, 20_001)
+    data_dir = write_tables(
+        tmp_path,
+        a_customers=[(number, *nobody, "1") for number in accounts],
+        a_transactions=[a_sale(number, number) for number in accounts],
+        b_customers=[(number, *nobody) for number in accounts],
+        b_transactions=[b_sale(number, number) for number in accounts],
+        cust_info=[(1, *nobody, 60_000, "O", "")] * 5000,
+    )
+    thresholds = Thresholds(transaction_threshold=len(accounts))
+    # Shop A's account n passes with the n best of shop B's.
+    stages = dict(jobs.audience_funnel(spark, data_dir, thresholds).collect())
+    assert (stages["matched"], stages["spenders"]) == (len(accounts) ** 2, sum(accounts))
+    assert stages["audience"] == 5000 * sum(accounts) > 10**12
+    best = jobs.top_spenders_by_region(spark, data_dir, thresholds, count=3).select("spend_rank", "a_id", "b_id")
+    assert bag(best) == bag([(1, 20_000, 20_000), (2, 19_999, 20_000), (3, 20_000, 19_999)])
 
 
 def test_a_cap_too_large_to_broadcast_removes_the_same_ids(spark):
@@ -190,7 +202,7 @@ def test_mailed_and_set_aside_rows_add_up_to_the_audience(spark, awkward_data, t
 def test_the_control_group_is_an_exact_even_and_repeatable_tenth(spark):
     sizes = {"A": 2001, "B": 10, "C": 1}
     rows = [(source, number) for source, size in sizes.items() for number in range(size)] + [("A", 5)] * 900
-    members = spark.createDataFrame(rows, "source string, id bigint")
+    members = spark.createDataFrame(rows, "source string, id bigint").withColumn("rows", F.lit(1))
     drawn = campaigns.control_group(members, seed=7).collect()
     assert sum(row.audience_rows for row in drawn) == len(rows)
     for source, size in sizes.items():

@@ -1,19 +1,58 @@
 """Every job against the plain SQL that states its result, on ordinary, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from kinfold.catalog import all_jobs
 from kinfold.definitions import has_definition
+from kinfold.plans.audience import selection
+from kinfold.plans.identity import matching
 from tests.support import assert_matches_definition
 
 JOBS = all_jobs()
 
+# The jobs that take another plan when they find a crowded identity.
+SKEW_AWARE = [
+    "customer_audience",
+    "campaign_audiences",
+    "deduplicated_audience",
+    "audience_funnel",
+    "spend_reconciliation",
+    "audience_by_region",
+    "audience_threshold_grid",
+    "audience_delta",
+    "top_spender",
+    "top_spenders_by_region",
+    "stream_audience",
+    "match_relaxed_identities",
+    "match_fuzzy_identities",
+]
+
+
+def compare_all(spark, subtests, names, data_dir):
+    """One subtest per job. A job on small tables leaves most cores idle, so several run at a time."""
+
+    def compare(name):
+        assert_matches_definition(JOBS[name](spark, data_dir), data_dir, name)
+
+    with ThreadPoolExecutor(5) as pool:
+        for name, comparison in [(name, pool.submit(compare, name)) for name in names]:
+            with subtests.test(name):
+                comparison.result()
+
 
 @pytest.mark.parametrize("data", ["medium_data", "awkward_data", "empty_data"])
-@pytest.mark.parametrize("name", [name for name in JOBS if has_definition(name)])
-def test_job_matches_its_definition(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    assert_matches_definition(JOBS[name](spark, data_dir), data_dir, name)
+@pytest.mark.parametrize("module", sorted({job.__module__ for name, job in JOBS.items() if has_definition(name)}))
+def test_jobs_match_their_definitions(spark, subtests, request, module, data):
+    names = [name for name, job in JOBS.items() if job.__module__ == module and has_definition(name)]
+    compare_all(spark, subtests, names, request.getfixturevalue(data))
+
+
+def test_the_plans_for_crowded_identities_match_them_too(spark, subtests, monkeypatch, awkward_data):
+    for module in (selection, matching):
+        monkeypatch.setattr(module, "has_crowded_key", lambda *_: True)
+    compare_all(spark, subtests, SKEW_AWARE, awkward_data)
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if not has_definition(name)])
