@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.operators.frames import stack
+from kinfold.operators.frames import spread, stack
 from kinfold.operators.joins import lookup_join
 from kinfold.workspace import materialize
 
@@ -33,7 +33,8 @@ def pairs_within_two_edits(texts: DataFrame, block: Sequence[str], crowd_factor:
         if crowded.isEmpty():
             return stack([*found, _compare(index, probes, block)]).distinct()
         found.append(_compare(lookup_join(index, crowded, ["signature"], "anti"), probes, block))
-        texts = materialize(lookup_join(probes, crowded, ["signature"], "semi").select(*block, "text").distinct())
+        unsettled = lookup_join(probes, crowded, ["signature"], "semi").select(*block, "text")
+        texts = materialize(spread(unsettled, *block, "text").distinct())
         segments *= 2
 
 

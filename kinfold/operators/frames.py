@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kinfold.session import shuffle_partitions
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, aligned by column name. A column that a frame lacks is null in its rows."""
@@ -21,6 +23,14 @@ def select_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.select(*columns).select(F.inline(F.array(F.struct("*"))))
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Divide rows by key over all shuffle partitions, ahead of a step that multiplies them.
+
+    Left to itself, Spark merges partitions whose input is small, however large their output will be.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
 def upper_strings(rows: DataFrame) -> DataFrame:
     """Upper-case every string column and leave the others alone."""
     return rows.withColumns({name: F.upper(name) for name, kind in rows.dtypes if kind == "string"})

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.functions.nulls import all_present
-from kinfold.operators.frames import stack
+from kinfold.operators.frames import spread, stack
+from kinfold.session import shuffle_partitions
 from kinfold.workspace import materialize
 
 # A tile pairs about this many rows of one key with as many of the other side.
@@ -89,9 +90,8 @@ def _tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str,
     # Row numbers tell exact copies apart. They are stored before use, so that a retried task sees the same.
     left = materialize(left.withColumn("_left_row", F.monotonically_increasing_id()))
     right = materialize(right.withColumn("_right_row", F.monotonically_increasing_id()))
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # A few strips for each partition balance them; more would only copy the other side more often.
-    grids = _tile_grids(left, right, on, tile_side, max_strips=8 * partitions)
+    grids = _tile_grids(left, right, on, tile_side, max_strips=8 * shuffle_partitions(left.sparkSession))
     keys = [_HASH, "_left_strip", "_right_strip", *on]
 
     def tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
@@ -103,8 +103,7 @@ def _tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str,
             F.pmod(F.xxhash64(f"_{own}_row"), own_strips).alias(f"_{own}_strip"),
             F.explode(F.sequence(F.lit(0), other_strips - 1)).alias(f"_{other}_strip"),
         )
-        # An explicit number keeps Spark from merging partitions whose input is small but whose output is not.
-        return placed.repartition(partitions, *keys)
+        return spread(placed, *keys)
 
     # Size estimates do not count the copies, so they must not lead to a broadcast.
     joined = tiles(left, "left", "right").join(tiles(right, "right", "left").hint("merge"), keys, how)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.functions.identity import ADDRESS, names_where
+from kinfold.functions.identity import ADDRESS, joined_fields, names_where
 from kinfold.functions.nulls import all_present
 from kinfold.functions.text import drop_diacritics, drop_punctuation
 from kinfold.operators.edit_distance import pairs_within_two_edits
@@ -17,7 +17,7 @@ NAMED_PARTS = ("post_town", "street_name", *REGION)
 
 # A typing error is at most this common, compared with the correct spelling.
 TYPO_RARITY = 1 / 2
-# At least this share of a typing error's uses are in households that use the correct spelling as well.
+# At least this share of a typing error's uses are in circles that use the correct spelling as well.
 TYPO_EVIDENCE = 1 / 3
 
 
@@ -49,14 +49,18 @@ def canonical_addresses(records: DataFrame) -> DataFrame:
 def spelling_rules(addresses: DataFrame) -> DataFrame:
     """For each address ``part``, every ``spelling`` that is a variant of a more ``usual`` one.
 
-    Different places often have names a letter or two apart, so likeness alone never makes a variant.
+    Different places often have names a letter or two apart, so likeness alone never makes a variant. Both
+    spellings must also occur in one *circle*, a set of records that should agree: a postcode for towns and
+    regions, and a household for streets.
     """
     home = ["postcode", "house_no", "lname"]
-    household = F.when(all_present(home), F.xxhash64("postcode", "house_no", drop_diacritics("lname")))
+    household = F.when(all_present(home), joined_fields(["postcode", "house_no", drop_diacritics("lname")]))
+    circle = F.when(F.col("part") == "street_name", F.col("household")).otherwise(F.col("postcode"))
     named = (
         addresses.withColumn("household", household)
         .unpivot(["postcode", "household"], list(NAMED_PARTS), "part", "spelling")
         .where(F.isnotnull("spelling"))
+        .select("part", "spelling", "postcode", circle.alias("circle"))
     )
     variants = named.groupBy("part", "spelling").agg(
         F.struct(F.count("*").alias("votes"), "spelling").alias("variant"),
@@ -83,11 +87,11 @@ def _lost_diacritics(mentions: DataFrame) -> DataFrame:
 
 
 def _typing_errors(mentions: DataFrame) -> DataFrame:
-    """Rare spellings that are two edits or less from one which the same households use in other records."""
-    block = ["part", "household"]
+    """Rare spellings that are two edits or less from a common one in the same circles."""
+    block = ["part", "circle"]
     forms = mentions.groupBy(*block, "text").agg(F.max("variant").alias("usual"))
-    divided = mentions.groupBy(*block).agg((F.min(F.xxhash64("text")) < F.max(F.xxhash64("text"))).alias("divided"))
-    forms = materialize(lookup_join(forms, divided.where("divided"), block, "semi"))
+    divided = forms.groupBy(*block).count().where(F.col("count") > 1)
+    forms = materialize(lookup_join(forms, divided, block, "semi"))
     pairs = pairs_within_two_edits(forms.drop("usual"), block)
     for side in ("left", "right"):
         named = forms.withColumnsRenamed({"text": f"{side}_text", "usual": side})
