@@ -18,7 +18,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     try:
         arguments.command(arguments)
-    except BadRecordError as error:
+    except (BadRecordError, FileNotFoundError) as error:
         raise SystemExit(str(error)) from None
 
 
@@ -32,7 +32,7 @@ def _export(arguments: argparse.Namespace) -> None:
         newline_column=arguments.newline_column,
         record_length=arguments.record_length,
     )
-    print(f"The audience is in {arguments.output}/export")
+    print(f"The audience is in {arguments.output.rstrip('/')}/export")
 
 
 def _run(arguments: argparse.Namespace) -> None:
@@ -50,8 +50,7 @@ def _run(arguments: argparse.Namespace) -> None:
 
 
 def _list(_: argparse.Namespace) -> None:
-    for name, job in all_jobs().items():
-        print(f"{name:31}{inspect.getdoc(job).splitlines()[0]}")
+    print("\n".join(f"{name:31}{inspect.getdoc(job).splitlines()[0]}" for name, job in all_jobs().items()))
 
 
 def _thresholds(arguments: argparse.Namespace) -> Thresholds:
