@@ -31,22 +31,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges: list[DataFrame] = []
     while not merges or not edges.isEmpty():
         merges.append(materialize(_first_neighbours(edges, step=len(merges))))
-        edges = _distinct_edges(relabel(relabel(edges, "a", merges[-1]), "b", merges[-1]))
+        edges = _distinct_edges(_relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1]))
     labels = merges.pop()
     while merges:
-        labels = relabel(merges.pop(), "component", labels)
+        labels = _relabel(merges.pop(), "component", labels)
     labels = materialize(labels)
     groups = labels.groupBy("component").agg(F.min("node").alias("lowest"), F.count("*").alias("size"))
     return lookup_join(labels, groups, ["component"]).select("node", F.col("lowest").alias("component"), "size")
 
 
-def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their components; a node without a label stands for itself."""
-    lookup = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    labelled = lookup_join(rows, lookup, [column], "left")
-    return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
-
-
 def follow_parents(links: DataFrame) -> DataFrame:
     """Walk from each ``node`` along ``parent`` to the ``end`` that has none, ``depth`` steps away.
 
@@ -78,6 +71,13 @@ def _advance(walks: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
+def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    """Replace the nodes in ``column`` by their components; a node without a label stands for itself."""
+    lookup = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
+    labelled = lookup_join(rows, lookup, [column], "left")
+    return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
+
+
 def _distinct_edges(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return materialize(ordered.where(F.col("a") != F.col("b")).distinct())

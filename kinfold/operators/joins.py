@@ -36,7 +36,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 def has_crowded_key(rows: DataFrame, key: Sequence[Column | str]) -> bool:
     """Tell from a sample whether some key has about a thousand rows or more.
 
-    The answer only chooses between the two plans of :func:`pair_join`, which return the same rows.
+    The answer only chooses between plans that return the same rows, such as those of :func:`pair_join`.
     """
     hits = rows.sample(fraction=_PROBE_FRACTION, seed=1).groupBy(F.xxhash64(*key)).count()
     return not hits.where(F.col("count") >= _PROBE_HITS).isEmpty()

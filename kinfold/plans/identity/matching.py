@@ -32,7 +32,7 @@ def relaxed_matches(records: DataFrame) -> DataFrame:
 
     Tier 1 is equality. Tier 2 ignores Polish diacritics, tier 3 also cut-off ends and punctuation, and
     tier 4 also the order of the two names. Each tier includes those before it, so one join on the loosest
-    form finds all pairs.
+    form finds all pairs. The stricter forms only grade a pair, and travel as hashes.
     """
     plain = {name: drop_diacritics(name) for name in IDENTITY}
     bare = {
@@ -42,14 +42,14 @@ def relaxed_matches(records: DataFrame) -> DataFrame:
     forms = materialize(
         records.where(is_complete())
         .distinct()
-        .withColumn("exact", joined_fields(IDENTITY))
+        .withColumn("exact", F.xxhash64(*IDENTITY))
         .withColumns(plain)
-        .withColumn("plain", joined_fields(IDENTITY))
+        .withColumn("plain", F.xxhash64(*IDENTITY))
         .withColumns(bare)
         .select(
             "source",
             "id",
-            F.array("exact", "plain", joined_fields(IDENTITY)).alias("forms"),
+            F.array("exact", "plain", F.xxhash64(*IDENTITY)).alias("forms"),
             joined_fields([F.least(*NAME), F.greatest(*NAME), *ADDRESS]).alias("loosest"),
         )
     )

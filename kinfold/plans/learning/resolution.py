@@ -54,7 +54,7 @@ def people_audience(tables: Tables, people: DataFrame, thresholds: Thresholds) -
         empty_to_null(F.upper("preferred")).alias("preferred"),
         F.struct("est_income", F.upper("own_or_rent").alias("own_or_rent")).alias("estimate"),
     )
-    facts = stack([records, spend, vips.select(F.lit("C").alias("source"), "id", "best_rank")])
+    facts = stack([lookup_join(records, vips.withColumn("source", F.lit("C")), ["source", "id"], "left"), spend])
     summaries = (
         lookup_join(facts, people, ["source", "id"], "left")
         .where(F.isnotnull("person_id") | (F.col("source") == "B"))

@@ -11,6 +11,7 @@ from kinfold.operators.joins import merge_by_key
 from kinfold.session import is_local, temporary_settings
 from kinfold.sources.tables import Tables
 from kinfold.sources.versions import Draft, Versions
+from kinfold.workspace import short_lived_tables
 
 # A running job keeps this many snapshots, so that a slow reader can finish the one it began with.
 SNAPSHOTS_KEPT = 5
@@ -95,7 +96,7 @@ def publish_batches(
             # The stream's own state is only saved if the batch is run to its end.
             batch.write.format("noop").mode("append").save()
             return
-        with versions.draft(batch_id + 1) as draft:
+        with short_lived_tables(), versions.draft(batch_id + 1) as draft:
             write(draft, batch)
 
     return rows.writeStream.outputMode(mode).foreachBatch(publish)

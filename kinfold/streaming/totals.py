@@ -10,7 +10,7 @@ from kinfold.operators.frames import stack
 from kinfold.plans.ledger.entries import ACCOUNT, LEDGERS, account_entries, is_return, shop_entries
 from kinfold.sources.tables import Tables
 from kinfold.streaming.base import StreamJob, keep_current
-from kinfold.workspace import materialize
+from kinfold.workspace import materialize, short_lived_tables
 
 
 class NetSpend(StreamJob):
@@ -113,6 +113,7 @@ class ThresholdAlerts(StreamJob):
         earlier = [self._balances.latest("rows")] if self._balances.numbers() else []
         self._settle(stack([*earlier, batch]), 2 * batch_id, leave_open=True)
 
+    @short_lived_tables()
     def _settle(self, amounts: DataFrame, version: int, leave_open: bool) -> None:
         if version in self._balances.numbers():
             return

@@ -5,15 +5,17 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from kinfold.session import is_local
-from kinfold.sources.filesystem import remove_on_exit
+from kinfold.sources.filesystem import remove, remove_on_exit
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -21,6 +23,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _setup_lock = threading.Lock()
+_clean_ups: ContextVar[ExitStack | None] = ContextVar("clean_ups", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -63,10 +66,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "intermediate")
     rows.write.parquet(folder)
-    remove_on_exit(spark, folder)
+    if clean_ups := _clean_ups.get():
+        clean_ups.callback(remove, spark, folder)
+    else:
+        remove_on_exit(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def short_lived_tables() -> Iterator[None]:
+    """Remove what :func:`materialize` writes within a block at its end, as a stream must for each micro-batch."""
+    with ExitStack() as clean_ups:
+        clean_ups.callback(_clean_ups.reset, _clean_ups.set(clean_ups))
+        yield
+
+
 def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Collection[Item]) -> list[Result]:
     """Submit the Spark jobs of a few independent items at the same time, so that none leaves cores idle."""
     with ThreadPoolExecutor(max(len(items), 1)) as pool:

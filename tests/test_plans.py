@@ -1,6 +1,7 @@
 """Properties of the physical plans and of the shared folder that only matter on a cluster."""
 
 import re
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -10,7 +11,7 @@ from kinfold.plans.audience import jobs, steps
 from kinfold.session import temporary_settings
 from kinfold.sources import layouts
 from kinfold.sources.records import loaded_rows, parse_records
-from kinfold.workspace import SHARED_FOLDER_SETTING, scratch_folder, shared_folder
+from kinfold.workspace import SHARED_FOLDER_SETTING, materialize, scratch_folder, shared_folder, short_lived_tables
 
 
 @pytest.fixture
@@ -36,6 +37,12 @@ def test_the_audience_scans_each_ledger_once_and_only_the_columns_it_sums(spark,
     assert plan.count("BroadcastExchange") == plan.count("TakeOrderedAndProject(limit=200") == 1
 
 
+def test_shop_b_is_scanned_once_even_if_only_its_customers_can_be_broadcast(spark, medium_data, final_plan):
+    customers_size = Path(medium_data, "b_customers.parquet").stat().st_size
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(customers_size // 2)}):
+        assert final_plan(steps.join_customers_b(spark, medium_data)).count("b_transactions.parquet") == 1
+
+
 def test_regional_top_lists_are_cut_before_the_shuffle(spark, small_data, final_plan):
     assert re.search("WindowGroupLimit .* 10, Partial", final_plan(jobs.top_spenders_by_region(spark, small_data)))
 
@@ -52,6 +59,18 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert scratch_folder(spark, "test").startswith(spark.conf.get(SHARED_FOLDER_SETTING))
 
 
+def test_only_tables_made_within_a_block_are_removed_with_it(spark):
+    def tables():
+        return set(Path(shared_folder(spark)).glob("intermediate-*"))
+
+    lasting, before = materialize(spark.range(3)), tables()
+    with short_lived_tables():
+        assert materialize(lasting).count() == 3
+        assert tables() > before
+    assert tables() == before
+    assert materialize(lasting).count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
