@@ -14,7 +14,7 @@ from kinfold.sources import layouts
 from kinfold.sources.export import read_export, read_export_records, write_export
 from kinfold.sources.files import read_feed, restore_feed
 from kinfold.sources.filesystem import make_folder
-from kinfold.sources.staging import stage_feed
+from kinfold.sources.staging import stage_feeds
 from kinfold.sources.tables import StoredTables, write_table
 from kinfold.workspace import materialize, output_folder, scratch_folder, side_by_side
 
@@ -41,13 +41,9 @@ def export_audience(
         newline_column: add the thirteenth field that older readers expect.
         record_length: bytes per income record; more than the fields need if records end in a line break.
     """
-
-    def load(layout: layouts.Layout) -> tuple[str, DataFrame]:
-        if layout.record_length:
-            layout = replace(layout, record_length=record_length)
-        return layout.table, stage_feed(read_feed(spark, input_dir, layout), layout, f"{output}/staged", strict).rows
-
-    members = Audience(dict(side_by_side(spark, load, layouts.FEEDS)), thresholds).members
+    feeds = [replace(feed, record_length=record_length) if feed.record_length else feed for feed in layouts.FEEDS]
+    records = {feed: read_feed(spark, input_dir, feed) for feed in feeds}
+    members = Audience(stage_feeds(spark, records, f"{output}/staged", strict), thresholds).members
     write_export(members, f"{output}/export", newline_column=newline_column)
     return read_export(spark, f"{output}/export", members.schema)
 
@@ -106,9 +102,9 @@ def deduplicated_audience(
     tables = StoredTables(spark, data_dir)
     audience = Audience(tables, thresholds, materialize(account_spend(entries(tables))))
     write_table(campaigns.unreachable_members(audience), f"{folder}/set_aside")
-    people = materialize(campaigns.mailing_list(audience))
+    people = campaigns.mailing_list(audience)
     write_export(people, f"{folder}/list")
-    return people
+    return read_export(spark, f"{folder}/list", people.schema)
 
 
 def audience_control_group(

@@ -1,115 +1,84 @@
 """Jobs that apply the archived deliveries to the stored tables.
 
-A job keeps its table under ``<output>/table`` as published versions, and builds the first from the stored
-rows only if there is none. Run with the same ``output`` again, it goes on from the last complete version.
-Loaded lines and the quarantine of bad ones are under ``<output>/staged``.
+Run with the same ``output`` again, a job goes on from the last version of its table that was completed.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from kinfold.operators.frames import stack
-from kinfold.operators.joins import lookup_join
 from kinfold.plans.identity import people
 from kinfold.plans.identity.records import clean_records
-from kinfold.plans.ledger.entries import entries
 from kinfold.plans.maintenance import changes, merges
+from kinfold.plans.maintenance.table import MaintainedTable
 from kinfold.settings import DEFAULTS, Thresholds
 from kinfold.sources import layouts
 from kinfold.sources.layouts import Layout
-from kinfold.sources.staging import stage_feed
+from kinfold.sources.staging import stage_feeds
 from kinfold.sources.tables import StoredTables, Tables, write_table
 from kinfold.sources.versions import Versions
-from kinfold.workspace import scratch_folder, side_by_side
+from kinfold.workspace import output_folder
 
 
 def upsert_a_customers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge shop A's delivered customers into its customer table, the latest line winning."""
-    run = _Run(spark, data_dir, output)
-    delivered = run.deliveries([layouts.A_CUSTOMERS])["a_customers"]
-    target = run.target(lambda: merges.start_customers(run.stored["a_customers"]))
-    return run.publish(merges.merge_customers(target, delivered)).drop("line_id")
+    table = MaintainedTable([layouts.A_CUSTOMERS], merges.start_customers, merges.merge_customers)
+    return table.update(_versions(spark, output, "customers"), StoredTables(spark, data_dir)).drop("line_id")
 
 
 def merge_ledger_deliveries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the delivered ledger files into one ledger that holds each transaction's latest version."""
-    run = _Run(spark, data_dir, output)
-    delivered = run.deliveries(layouts.LEDGER_FEEDS)
-    target = run.target(lambda: merges.start_ledger(run.stored))
-    return run.publish(merges.merge_ledger(target, delivered)).drop("line_id")
+    table = MaintainedTable(layouts.LEDGER_FEEDS, merges.start_ledger, merges.merge_ledger)
+    return table.update(_versions(spark, output, "ledger"), StoredTables(spark, data_dir)).drop("line_id")
 
 
 def refresh_spend_totals(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Add the ledger files not yet counted to the accounts' totals, and flag who crosses the threshold."""
-    run = _Run(spark, data_dir, output)
-    delivered = entries(run.deliveries(layouts.LEDGER_FEEDS))
-    offered = delivered.select("source", "file_name")
-    target = run.target(lambda: merges.start_totals(entries(run.stored)), files=offered.where(F.lit(False)))
-    counted = run.versions.latest("files")
-    uncounted = lookup_join(delivered, counted, counted.columns, "anti")
-    totals = run.publish(merges.merge_totals(target, uncounted), files=counted.union(offered).distinct())
+    table = MaintainedTable(layouts.LEDGER_FEEDS, merges.start_totals, merges.merge_totals)
+    totals = table.update(_versions(spark, output, "spend_totals"), StoredTables(spark, data_dir))
     return merges.with_crossings(totals, thresholds.transaction_threshold)
 
 
 def income_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep each person's income and tenure as dated versions. Estimates without a date go to ``undated``."""
-    run = _Run(spark, data_dir, output)
-    stored, delivered = run.stored["cust_info"], run.deliveries([layouts.CUST_INFO])["cust_info"]
-    write_table(merges.undated(stack([stored, delivered])), f"{run.output}/undated")
-    target = run.target(lambda: merges.start_history(stored))
-    return merges.history_versions(run.publish(merges.merge_history(target, delivered)))
+    """Keep each person's income and tenure as dated versions, and set aside the estimates without a date."""
+    table = MaintainedTable([layouts.CUST_INFO], merges.start_history, merges.merge_history, merges.undated)
+    history = table.update(_versions(spark, output, "income_history"), StoredTables(spark, data_dir))
+    return merges.history_versions(history)
 
 
 def stable_person_ids(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Extend the grouping of stored accounts into people with all delivered records, keeping its ids."""
-    run = _Run(spark, data_dir, output)
-    stored, delivered = clean_records(run.stored), clean_records(run.deliveries(layouts.CUSTOMER_FEEDS))
-    run.target(lambda: people.identity_clusters(stored))
-    return run.publish(people.extend_clusters(run.versions.first("rows"), stored, delivered))
+    tables, versions = StoredTables(spark, data_dir), _versions(spark, output, "person_ids")
+    stored = clean_records(tables)
+    if not versions.numbers():
+        with versions.draft() as draft:
+            draft.write("rows", people.identity_clusters(stored))
+    with versions.draft() as draft:
+        delivered = clean_records(_deliveries(spark, tables, layouts.CUSTOMER_FEEDS, draft.folder))
+        return draft.write("rows", people.extend_clusters(versions.first("rows"), stored, delivered))
 
 
 def b_customer_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Report shop B's delivered customers who are new or whose name or address has changed."""
-    run = _Run(spark, data_dir, output)
-    return changes.customer_changes(run.stored["b_customers"], run.deliveries([layouts.B_CUSTOMERS])["b_customers"])
+    tables, folder = StoredTables(spark, data_dir), output_folder(spark, output, "customer_changes")
+    delivered = _deliveries(spark, tables, [layouts.B_CUSTOMERS], folder)
+    return changes.customer_changes(tables["b_customers"], delivered["b_customers"])
 
 
 def audience_delta(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Write out who enters, leaves or changes in the audience because of the deliveries."""
-    run = _Run(spark, data_dir, output)
-    return run.publish(changes.audience_delta(run.stored, run.deliveries(layouts.FEEDS), thresholds))
+    tables, folder = StoredTables(spark, data_dir), output_folder(spark, output, "audience_delta")
+    delivered = _deliveries(spark, tables, layouts.FEEDS, folder)
+    return write_table(changes.audience_delta(tables, delivered, thresholds), f"{folder}/differences")
 
 
-class _Run:
-    """The inputs and the output folder of one run of a job."""
+def _versions(spark: SparkSession, output: str | None, name: str) -> Versions:
+    return Versions(spark, output_folder(spark, output, name))
 
-    def __init__(self, spark: SparkSession, data_dir: str, output: str | None):
-        self.spark = spark
-        self.stored = StoredTables(spark, data_dir)
-        self.output = output or scratch_folder(spark, "maintained")
-        self.versions = Versions(spark, f"{self.output}/table")
 
-    def deliveries(self, feeds: Collection[Layout]) -> Tables:
-        """Stage the feeds, and return their good rows under the names of the tables they belong to."""
-
-        def load(layout: Layout) -> tuple[str, DataFrame]:
-            return layout.table, stage_feed(self.stored[layout.feed], layout, f"{self.output}/staged").traced_rows
-
-        return dict(side_by_side(self.spark, load, feeds))
-
-    def target(self, start: Callable[[], DataFrame], **beside: DataFrame) -> DataFrame:
-        """The table as last published, after starting it if this is the first run."""
-        return self.versions.latest("rows") if self.versions.numbers() else self.publish(start(), **beside)
-
-    def publish(self, rows: DataFrame, **beside: DataFrame) -> DataFrame:
-        """Publish the next version of the table, together with any tables that must change with it."""
-        with self.versions.draft() as draft:
-            for name, table in beside.items():
-                draft.write(name, table)
-            return draft.write("rows", rows)
+def _deliveries(spark: SparkSession, tables: Tables, feeds: Collection[Layout], folder: str) -> Tables:
+    return stage_feeds(spark, {layout: tables[layout.feed] for layout in feeds}, f"{folder}/staged")

@@ -1,7 +1,7 @@
 """How each maintained table starts from the stored rows and how it takes in delivered ones.
 
 Delivered rows carry the ``file_name``, ``line_id`` and ``received_on`` of their line. A table keeps enough
-of that to decide later conflicts, so deliveries may be applied in any order and more than once.
+of that to decide later conflicts, so deliveries may be applied in any order.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -12,16 +12,17 @@ from kinfold.functions.identity import IDENTITY, exact_identity
 from kinfold.functions.numbers import MONEY, total
 from kinfold.operators.frames import greatest_per_key, stack, upper_strings
 from kinfold.operators.joins import merge_by_key
-from kinfold.plans.ledger.entries import ACCOUNT, LEDGERS, TRANSACTION_FIELDS, account_spend, shop_rows
+from kinfold.plans.ledger.entries import ACCOUNT, LEDGERS, TRANSACTION_FIELDS, account_spend, entries, shop_rows
+from kinfold.sources.layouts import CUST_INFO
 from kinfold.sources.tables import Tables
 
 _TRANSACTION = ("source", "transid")
 _ESTIMATE = ("est_income", "own_or_rent")
 
 
-def start_customers(a_customers: DataFrame) -> DataFrame:
+def start_customers(stored: Tables) -> DataFrame:
     """Shop A's stored customers as a merge target."""
-    return a_customers.select(
+    return stored["a_customers"].select(
         "custid",
         *exact_identity(),
         F.upper("preferred").alias("preferred"),
@@ -31,7 +32,7 @@ def start_customers(a_customers: DataFrame) -> DataFrame:
     )
 
 
-def merge_customers(target: DataFrame, delivered: DataFrame) -> DataFrame:
+def merge_customers(target: DataFrame, delivered: Tables) -> DataFrame:
     """Let the latest line of each delivered ``custid`` take the place of all its rows."""
 
     def latest(rows: DataFrame) -> DataFrame:
@@ -45,13 +46,14 @@ def merge_customers(target: DataFrame, delivered: DataFrame) -> DataFrame:
             .select("custid", "winner.*", "merge_action")
         )
 
-    return merge_by_key(target, delivered.withColumnRenamed("received_on", "updated_on"), ["custid"], latest)
+    lines = delivered["a_customers"].withColumnRenamed("received_on", "updated_on")
+    return merge_by_key(target, lines, ["custid"], latest)
 
 
-def start_ledger(tables: Tables) -> DataFrame:
+def start_ledger(stored: Tables) -> DataFrame:
     """Both stored ledgers as a merge target, with each transaction once."""
-    stored = {ledger: tables[ledger].withColumn("line_id", F.lit(None).cast("bigint")) for ledger in LEDGERS.values()}
-    return _latest_versions(upper_strings(_transactions(stored)))
+    ledgers = {ledger: stored[ledger].withColumn("line_id", F.lit(None).cast("bigint")) for ledger in LEDGERS.values()}
+    return _latest_versions(upper_strings(_transactions(ledgers)))
 
 
 def merge_ledger(target: DataFrame, delivered: Tables) -> DataFrame:
@@ -59,19 +61,19 @@ def merge_ledger(target: DataFrame, delivered: Tables) -> DataFrame:
     return merge_by_key(target, _transactions(delivered), _TRANSACTION, _latest_versions)
 
 
-def start_totals(stored_entries: DataFrame) -> DataFrame:
+def start_totals(stored: Tables) -> DataFrame:
     """Each account's stored spend, to which nothing has been added yet."""
-    before = account_spend(stored_entries).withColumnRenamed("spend", "spend_before")
+    before = account_spend(entries(stored)).withColumnRenamed("spend", "spend_before")
     return before.withColumn("spend_added", F.lit(0).cast(MONEY))
 
 
-def merge_totals(target: DataFrame, delivered_entries: DataFrame) -> DataFrame:
+def merge_totals(target: DataFrame, delivered: Tables) -> DataFrame:
     """Add entries to the totals. Adding is not repeatable, so the caller must offer each file only once."""
 
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*ACCOUNT).agg(*(total(name).alias(name) for name in ("spend_before", "spend_added")))
 
-    added = account_spend(delivered_entries).withColumnRenamed("spend", "spend_added")
+    added = account_spend(entries(delivered)).withColumnRenamed("spend", "spend_added")
     return merge_by_key(target, added, ACCOUNT, add_up)
 
 
@@ -83,14 +85,14 @@ def with_crossings(totals: DataFrame, threshold: int) -> DataFrame:
     )
 
 
-def start_history(estimates: DataFrame) -> DataFrame:
+def start_history(stored: Tables) -> DataFrame:
     """One estimate per id and day, each marked with whether it starts a new version."""
-    return _timeline(_dated(estimates))
+    return _timeline(_dated(stored["cust_info"]))
 
 
-def merge_history(target: DataFrame, estimates: DataFrame) -> DataFrame:
+def merge_history(target: DataFrame, delivered: Tables) -> DataFrame:
     """Fit estimates in by their date. Unchanged days are kept, since a late estimate may fall between them."""
-    return merge_by_key(target, _dated(estimates), ["id"], _timeline)
+    return merge_by_key(target, _dated(delivered["cust_info"]), ["id"], _timeline)
 
 
 def history_versions(target: DataFrame) -> DataFrame:
@@ -100,9 +102,9 @@ def history_versions(target: DataFrame) -> DataFrame:
     )
 
 
-def undated(estimates: DataFrame) -> DataFrame:
+def undated(tables: Tables) -> DataFrame:
     """The estimates that have no place in a history."""
-    return estimates.where(iso_day(F.col("info_date")).isNull())
+    return tables["cust_info"].select(*CUST_INFO.columns).where(iso_day(F.col("info_date")).isNull())
 
 
 def _transactions(ledgers: Tables) -> DataFrame:

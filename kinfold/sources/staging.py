@@ -1,12 +1,14 @@
 """Load a feed's raw records into a staged table and a quarantine, in one pass over the input."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from kinfold.sources.layouts import Layout
 from kinfold.sources.records import loaded_rows, parse_records, rejected_records
-from kinfold.sources.tables import write_table
+from kinfold.sources.tables import Tables, write_table
+from kinfold.workspace import side_by_side
 
 
 class BadRecordError(ValueError):
@@ -44,6 +46,12 @@ def stage_feed(records: DataFrame, layout: Layout, folder: str, strict: bool = F
     return StagedFeed(layout, write_table(parsed, f"{folder}/{layout.table}", "outcome"))
 
 
+def stage_feeds(spark: SparkSession, records: Mapping[Layout, DataFrame], folder: str, strict: bool = False) -> Tables:
+    """Stage several feeds at once, and return their traced rows under the names of their stored tables."""
+    staged = side_by_side(spark, lambda layout: stage_feed(records[layout], layout, folder, strict), records)
+    return {feed.layout.table: feed.traced_rows for feed in staged}
+
+
 def fail_on_any(rejected: DataFrame) -> None:
     """Raise :class:`BadRecordError` for one of the rejected records, if there are any."""
     bad = rejected.select("feed", "file_name", "reason", "field_name").first()

@@ -9,41 +9,42 @@ from kinfold.streaming.backfill import backfill
 from kinfold.streaming.base import StreamJob
 from kinfold.streaming.totals import DailyTotals, NetSpend, ThresholdAlerts
 from kinfold.streaming.transactions import LedgerIngest, ReturnMatching, TransactionDedup
-from kinfold.workspace import scratch_folder
+from kinfold.workspace import output_folder
 
 
 def stream_ledger_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load both shops' raw ledger lines into one typed table as they arrive, each exactly once."""
-    return _backfilled(LedgerIngest(spark, _folder(spark, output)), data_dir)
+    return _backfilled(LedgerIngest(spark, output_folder(spark, output, "ledger_ingest")), data_dir)
 
 
 def stream_dedup_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Pass shop A's transactions on without their re-sent copies, but with their corrected versions."""
-    return _backfilled(TransactionDedup(spark, _folder(spark, output)), data_dir)
+    return _backfilled(TransactionDedup(spark, output_folder(spark, output, "transaction_dedup")), data_dir)
 
 
 def stream_return_matching(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Pair shop A's returns with purchases of the thirty days before, as both arrive."""
-    return _backfilled(ReturnMatching(spark, _folder(spark, output)), data_dir)
+    return _backfilled(ReturnMatching(spark, output_folder(spark, output, "return_matching")), data_dir)
 
 
 def stream_net_spend(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Keep every account's net spend current as both ledgers arrive."""
-    return _backfilled(NetSpend(spark, _folder(spark, output), thresholds.transaction_threshold), data_dir)
+    job = NetSpend(spark, output_folder(spark, output, "net_spend"), thresholds.transaction_threshold)
+    return _backfilled(job, data_dir)
 
 
 def stream_daily_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep daily sales and returns per shop, waiting a week for late rows and diverting the rest."""
-    return _backfilled(DailyTotals(spark, _folder(spark, output)), data_dir)
+    return _backfilled(DailyTotals(spark, output_folder(spark, output, "daily_totals")), data_dir)
 
 
 def stream_threshold_alerts(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Raise an alert for the day on which each account's running spend first passes the threshold."""
-    job = ThresholdAlerts(spark, _folder(spark, output), thresholds.transaction_threshold)
+    job = ThresholdAlerts(spark, output_folder(spark, output, "threshold_alerts"), thresholds.transaction_threshold)
     backfill(job, StoredTables(spark, data_dir))
     job.close_day()
     return job.result()
@@ -53,21 +54,17 @@ def stream_top_vips(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Keep the list of top earners current as new and revised estimates arrive."""
-    return _backfilled(TopEarners(spark, _folder(spark, output), thresholds), data_dir)
+    return _backfilled(TopEarners(spark, output_folder(spark, output, "top_earners"), thresholds), data_dir)
 
 
 def stream_audience(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Keep the audience current as both ledgers arrive, adding and removing members as their spend moves."""
-    job = LiveAudience(spark, _folder(spark, output), StoredTables(spark, data_dir), thresholds)
+    job = LiveAudience(spark, output_folder(spark, output, "live_audience"), StoredTables(spark, data_dir), thresholds)
     return _backfilled(job, data_dir)
 
 
-def _folder(spark: SparkSession, output: str | None) -> str:
-    return output or scratch_folder(spark, "stream")
-
-
 def _backfilled(job: StreamJob, data_dir: str) -> DataFrame:
     backfill(job, StoredTables(job.spark, data_dir))
     return job.result()

@@ -42,7 +42,8 @@ def later_files_only(awkward_data, tmp_path_factory):
 @pytest.mark.parametrize("merge", MERGES, ids=lambda merge: merge.__name__)
 def test_later_files_first_then_a_stop_then_all_files(spark, awkward_data, later_files_only, tmp_path, merge):
     merge(spark, later_files_only, output=str(tmp_path))
-    table = Versions(spark, f"{tmp_path}/table")
+    (folder,) = tmp_path.iterdir()
+    table = Versions(spark, str(folder))
     before = bag(table.latest("rows"))
     with stop_before_publishing():
         merge(spark, awkward_data, output=str(tmp_path))
@@ -59,6 +60,15 @@ def test_refreshing_totals_does_not_read_the_stored_ledgers_again(spark, awkward
     assert_matches_definition(totals, awkward_data, "refresh_spend_totals")
 
 
+def test_over_all_runs_each_line_is_staged_or_quarantined_once(spark, awkward_data, later_files_only, tmp_path):
+    for data_dir in (later_files_only, awkward_data, awkward_data):
+        customers = jobs.upsert_a_customers(spark, data_dir, str(tmp_path))
+    assert_matches_definition(customers, awkward_data, "upsert_a_customers")
+    staged = [pq.read_table(folder) for folder in tmp_path.glob("customers/*/staged/a_customers/outcome=*")]
+    archive = pq.read_table(f"{awkward_data}/a_customer_lines.parquet")
+    assert sorted(line for part in staged for line in part["line_id"].to_pylist()) == list(range(len(archive)))
+
+
 def test_a_late_estimate_splits_a_version(spark, tmp_path):
     def estimate(income, day):
         return 1, *person("Wąs"), income, "O", day
@@ -69,14 +79,15 @@ def test_a_late_estimate_splits_a_version(spark, tmp_path):
         cust_info=[estimate(500, "2020-01-01"), estimate(500, "2022-01-01"), estimate(500, "2023-01-01")],
         cust_info_records=archived(late),
     )
-    assert bag(jobs.income_history(spark, data_dir, str(tmp_path / "history"))) == bag(
+    assert bag(jobs.income_history(spark, data_dir, str(tmp_path))) == bag(
         [
             (1, date(2020, 1, 1), date(2021, 1, 1), 500, "O", False),
             (1, date(2021, 1, 1), date(2022, 1, 1), None, "O", False),
             (1, date(2022, 1, 1), None, 500, "O", True),
         ]
     )
-    assert [row.info_date for row in spark.read.parquet(f"{tmp_path}/history/undated").collect()] == ["2021-13-01"]
+    set_aside = Versions(spark, f"{tmp_path}/income_history").appended("set_aside")
+    assert [row.info_date for row in set_aside.collect()] == ["2021-13-01"]
 
 
 def test_a_new_account_that_bridges_two_people_does_not_rename_them(spark, tmp_path):

@@ -101,12 +101,12 @@ def test_a_stopped_backfill_resumes_and_a_finished_one_adds_nothing(spark, awkwa
 
 
 def test_side_outputs_hold_all_that_the_main_ones_do_not(spark, awkward_data, tmp_path):
-    timely = sum(row.entries for row in jobs.stream_daily_totals(spark, awkward_data, f"{tmp_path}/days").collect())
-    untimely = spark.read.parquet(f"{tmp_path}/days/untimely").count()
+    timely = sum(row.entries for row in jobs.stream_daily_totals(spark, awkward_data, str(tmp_path)).collect())
+    untimely = spark.read.parquet(f"{tmp_path}/daily_totals/untimely").count()
     assert timely + untimely == len(defined_rows(awkward_data, "ledger_entries"))
 
-    jobs.stream_ledger_ingest(spark, awkward_data, f"{tmp_path}/ingest")
-    kept = spark.read.parquet(f"{tmp_path}/ingest/quarantine")
+    jobs.stream_ledger_ingest(spark, awkward_data, str(tmp_path))
+    kept = spark.read.parquet(f"{tmp_path}/ledger_ingest/quarantine")
     bad = [row for row in defined_rows(awkward_data, "quarantine_bad_records") if "transaction" in row[0]]
     assert bag(kept.select("feed", "line_id", "file_name", "reason", "field_name")) == bag(bad)
 
