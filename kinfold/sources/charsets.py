@@ -1,6 +1,8 @@
 """Decoding of single-byte legacy charsets in the JVM, one character for each byte."""
 
+import operator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,13 +64,13 @@ def byte_class(members: bytes) -> str:
 def with_decoded(rows: DataFrame, charset: Charset, target: str, raw: str = "raw_bytes") -> DataFrame:
     """Add the binary column ``raw`` as Unicode text in column ``target``.
 
-    Java's decoder is about ten times as fast as a character-by-character ``translate``, which is left for
+    Java's decoder is two to six times as fast as a character-by-character ``translate``, which is left for
     the rare records with an irregular byte.
     """
     plain = F.encode(F.decode(raw, charset.wrapper), _LATIN_1) if charset.wrapper else F.col(raw)
     text = F.decode(plain, charset.codec)
     if charset.irregular:
-        irregular = byte_text(raw).rlike(byte_class(charset.irregular))
+        irregular = reduce(operator.or_, (F.contains(raw, F.lit(bytes([byte]))) for byte in charset.irregular))
         text = F.when(irregular, _translated(raw, charset)).otherwise(text)
     with temporary_settings(rows.sparkSession, _ALL_JAVA_CHARSETS):
         return rows.withColumn(target, text)
