@@ -14,13 +14,6 @@ import pyarrow.compute as pc
 PIECE_BYTES = 1 << 20
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble unsigned 64-bit numbers one to one, with the finaliser of SplitMix64."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
-
-
 def bounds_of(lengths: np.ndarray | Sequence[int]) -> np.ndarray:
     """The bounds of lists of the given lengths."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -61,6 +54,13 @@ def text_pieces(batches: Iterable[pa.Array], limit: int = PIECE_BYTES) -> Iterat
             yield texts[piece]
 
 
+def row_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches that hold about ``PIECE_BYTES`` of non-null ``text``."""
+    for rows in batches:
+        for piece in slices(pc.binary_length(rows["text"]).to_numpy(), PIECE_BYTES):
+            yield rows[piece]
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Regroup batches that are sorted by a number, so that the rows of one number are never divided."""
     held: list[pa.RecordBatch] = []

@@ -7,6 +7,15 @@ from pyspark.sql import functions as F
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+SPACE = " \t\n\v\f\r"
+
+# The columns of :func:`document_key`.
+DOCUMENT = ["id", "mark"]
+
+
+def document_key(key: str, text: str) -> dict[str, Column]:
+    """Two non-null numbers that name and order documents, even if their integer ``key`` is null or repeats."""
+    return {"id": F.coalesce(F.col(key).cast("long"), F.lit(2**63 - 1)), "mark": F.xxhash64(text)}
 
 
 def text_or_empty(text: Column | str) -> Column:

@@ -1,16 +1,25 @@
 """The corpus operators as jobs on a folder that holds ``documents.parquet`` and ``pages.parquet``."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinfold.llm.bpe import ByteBpe
+from kinfold.llm.capture_index import capture_histories
 from kinfold.llm.columns import words
+from kinfold.llm.jaccard import Similarity, similarity_classes
+from kinfold.llm.language import LanguageModel
+from kinfold.llm.line_dedup import LineMatch, dedup_lines
 from kinfold.llm.mixing import Level, Recipe, mix_sources
 from kinfold.llm.quality import judge_quality
 from kinfold.llm.secret_scan import PATTERNS, scan_secrets
 from kinfold.llm.sharding import assign_shards, shard_of
+from kinfold.llm.warc import read_warc, write_warc
+from kinfold.workspace import output_folder
 
 DOCUMENTS_SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+PAGES_SCHEMA = "page_id bigint, url string, html string"
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -101,3 +110,40 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(read_documents(spark, data_dir)).select(
         "doc_id", *counts, base_failed.alias("base_failed"), "kept", F.array_join("broken_rules", ",").alias("reasons")
     )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str, match: LineMatch = LineMatch()) -> DataFrame:
+    """Every document's text without the lines that repeat an earlier one, and how many those were."""
+    return dedup_lines(read_documents(spark, data_dir).select("doc_id", "text"), match)
+
+
+def near_duplicate_classes(
+    spark: SparkSession, data_dir: str, similarity: Similarity = Similarity(shingle_words=3, threshold=0.9)
+) -> DataFrame:
+    """Every document with the group of near duplicates that it belongs to."""
+    return similarity_classes(read_documents(spark, data_dir), similarity)
+
+
+def archived_pages(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    crawled_at: datetime = datetime(2024, 1, 1, tzinfo=UTC),
+) -> DataFrame:
+    """Archive the pages of one crawl in ``warc``, each payload once, and index what is read back from the files."""
+    pages = spark.read.schema(PAGES_SCHEMA).parquet(f"{data_dir}/pages.parquet")
+    folder = output_folder(spark, output, "warc")
+    write_warc(pages.withColumn("captured_at", F.lit(crawled_at)), folder)
+    index = capture_histories(read_warc(spark, folder, with_payloads=False))
+    return index.select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "visit", "position"
+    )
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn languages from two thirds of the documents and label all of them, the ``held_out`` third included."""
+    docs = read_documents(spark, data_dir).withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 3 == 1)
+    model = LanguageModel.fit(docs.where(~F.col("held_out")))
+    labelled = model.identify(docs.select("doc_id", "held_out", "text"))
+    spans = F.transform("lang_spans", lambda span: F.concat_ws(":", span["lang"], span["start"], span["end"]))
+    return labelled.select("doc_id", "held_out", "lang_pred", "score", F.array_join(spans, ",").alias("spans"))
