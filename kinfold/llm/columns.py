@@ -46,6 +46,8 @@ def unpack(packed: DataFrame, *added: str) -> DataFrame:
 
 
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
-    """Add the fields of a struct as columns. They replace any columns of the same name."""
-    packed = pack(rows, fields=fields).select("row", "fields.*")
-    return unpack(packed, *packed.columns[1:])
+    """Add the fields of a struct as columns. They replace any of the same name, and the partitioning stays."""
+    holder = "_" * max(map(len, rows.columns)) + "fields"
+    held = rows.withColumn(holder, fields)
+    names = held.schema[holder].dataType.names
+    return held.drop(*names).select("*", f"{holder}.*").drop(holder)
