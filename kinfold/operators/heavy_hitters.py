@@ -1,38 +1,15 @@
-"""The values that hold a large share of a column, found in one pass without shuffling the others."""
+"""The values that hold a large share of a column."""
 
-from collections.abc import Iterable, Iterator
-from functools import partial
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.workspace import materialize
-
 
-def heavy_hitters(rows: DataFrame, column: str, share: float, error: float) -> DataFrame:
-    """The values on at least ``share`` of the non-null rows, with ``estimated_rows`` and exact ``total_rows``.
+def heavy_hitters(rows: DataFrame, column: str, share: float) -> DataFrame:
+    """The values on at least ``share`` of the non-null rows, with their ``rows`` and the ``total_rows``.
 
-    Each batch of rows reports only the values on more than ``error`` of it. An estimate is therefore never
-    too high and at most ``error`` of the total too low, and no value below ``share - error`` is returned.
+    Counts are combined within each task first, so even the heaviest value is shuffled once per task.
     """
     values = rows.select(column).dropna()
-    reports = values.mapInArrow(partial(_report, error), f"{column} {values.dtypes[0][1]}, estimated_rows bigint")
-    counts = materialize(reports.groupBy(column).agg(F.sum("estimated_rows").alias("estimated_rows")))
-    total_rows = counts.where(F.isnull(column)).select("estimated_rows").scalar()
-    return (
-        counts.dropna()
-        .withColumn("total_rows", total_rows)
-        .where(F.col("estimated_rows") >= F.col("total_rows") * (share - error))
-    )
-
-
-def _report(error: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per batch, the counts of its frequent values and, under null, its size."""
-    for batch in batches:
-        names = [*batch.schema.names, "estimated_rows"]
-        counted = pc.value_counts(batch[0])
-        frequent = counted.filter(pc.greater(counted.field("counts"), error * batch.num_rows))
-        yield pa.record_batch(frequent.flatten(), names)
-        yield pa.record_batch([pa.nulls(1, batch[0].type), pa.array([batch.num_rows])], names)
+    counted = values.groupBy(column).agg(F.count("*").alias("rows"))
+    with_total = counted.withColumn("total_rows", values.agg(F.count("*")).scalar())
+    return with_total.where(F.col("rows") / F.col("total_rows") >= share)

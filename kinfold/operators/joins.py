@@ -1,6 +1,8 @@
 """Equi-joins that stay balanced when a single key holds a large share of the rows."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +15,20 @@ from kinfold.workspace import materialize
 # A tile pairs about this many rows of one key with as many of the other side.
 TILE_SIDE = 100
 
-# A key of 1,000 rows is expected 20 times in the sample, and is seen less than 8 times once in 1,000 runs.
-_PROBE_FRACTION = 0.02
+# A key of ten tile sides is expected 20 times in the sample, and is seen less than 8 times once in 1,000 runs.
+_PROBES_PER_TILE_SIDE = 2
 _PROBE_HITS = 8
 
+# So many of the largest one-sided crowds are named in a plan. Any other holds under a thousandth of the rows.
+_LONE_CROWDS = 1_000
+
 _HASH = "_key_hash"
 
+# Lets the rows of some keys through.
+Keep = Callable[[DataFrame], DataFrame]
+# Joins a left and a right side on some columns, as an inner or full join.
+Join = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many rows per key to few, as an inner, left, semi or anti join. Key types must be equal.
@@ -33,13 +43,82 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return joined.drop(_HASH)
 
 
-def has_crowded_key(rows: DataFrame, key: Sequence[Column | str]) -> bool:
-    """Tell from a sample whether some key has about a thousand rows or more.
+def join_above(rows: DataFrame, value: str, limits: DataFrame, limit: str) -> DataFrame:
+    """Pair each row with every row of ``limits`` whose ``limit`` its ``value`` exceeds.
+
+    Numbers fall in bands that double in width, and a limit is offered to its own band and all above. So this is
+    an equi-join, in which only pairs within one band can be formed in vain.
+    """
+    top = 64
+
+    def band(number: str) -> Column:
+        return (F.signum(number) * F.least(F.ceil(F.log2(F.abs(F.col(number) * 1.0) + 1)), F.lit(top))).cast("int")
+
+    # As a written table its size is known, so Spark broadcasts it only if it really is small.
+    offered = materialize(limits.withColumn("_band", F.explode(F.sequence(band(limit), F.lit(top)))))
+    return rows.withColumn("_band", band(value)).join(offered, "_band").where(F.col(value) > F.col(limit)).drop("_band")
+
 
-    The answer only chooses between plans that return the same rows, such as those of :func:`pair_join`.
+def has_crowded_key(rows: DataFrame, *keys: Column | str) -> bool:
+    """Tell from a sample whether a value of any of the keys, other than null, has about a thousand rows or more.
+
+    The answer only chooses between plans that return the same rows.
     """
-    hits = rows.sample(fraction=_PROBE_FRACTION, seed=1).groupBy(F.xxhash64(*key)).count()
-    return not hits.where(F.col("count") >= _PROBE_HITS).isEmpty()
+    return not _suspects(rows, keys, TILE_SIDE).isEmpty()
+
+
+@dataclass(frozen=True)
+class Crowds:
+    """The values of a key that are on too many rows for one task. They choose a join's plan, never its rows.
+
+    Adaptive execution never splits a full join, and it judges skew by input size, so it misses a key whose few
+    thousand rows multiply into millions.
+
+    Attributes:
+        key: the key's columns. Rows with a null in them match nothing, and are scattered by their content.
+        tiled: the hashes of the crowds that occur on several sides or consist of exact copies, if there are any.
+        lone: the hashes of the other crowds. They match nothing either, and are scattered in the same way.
+        tile_side: about how many rows of each side a tile pairs.
+    """
+
+    key: Sequence[str]
+    tiled: DataFrame | None = None
+    lone: Sequence[int] = ()
+    tile_side: int = TILE_SIDE
+
+    @classmethod
+    def find(cls, sides: Sequence[DataFrame], key: Sequence[str], tile_side: int = TILE_SIDE) -> "Crowds":
+        """Pick suspects from a sample and count them exactly. A side may have more rows than are joined later."""
+        key_hash = F.xxhash64(*key).alias(_HASH)
+        hashes = stack(
+            side.select(key_hash, F.when(all_present(key), number).alias("side"), F.xxhash64("*").alias("row"))
+            for number, side in enumerate(sides)
+        )
+        by_key = F.when(F.isnotnull("side"), F.struct(_HASH, F.lit(None).cast("long").alias("row")))
+        suspects = _suspects(hashes, [by_key, F.struct(_HASH, "row")], tile_side).select("value.*")
+        if suspects.isEmpty():
+            return cls(key)
+        suspects = materialize(suspects)
+        needs_tiles = (F.count("row") > 0) | (F.min("side") < F.max("side"))
+        counted = stack([hashes.groupBy(_HASH, "side").count().join(suspects, _HASH, "semi"), suspects]).groupBy(_HASH)
+        counted = materialize(counted.agg(F.sum("count").alias("rows"), needs_tiles.alias("needs_tiles")))
+        tiled = counted.where("needs_tiles").select(_HASH)
+        lone = counted.where("NOT needs_tiles").orderBy(F.desc("rows")).take(_LONE_CROWDS)
+        return cls(key, None if tiled.isEmpty() else tiled, [row[_HASH] for row in lone], tile_side)
+
+    def in_parts(self, plan: Callable[[Keep, Join], DataFrame]) -> DataFrame:
+        """Run a plan with tiled joins on the rows that need them, and with plain joins on all others."""
+        if self.tiled is None:
+            return plan(lambda rows: rows, self._plain_join)
+        joins = {"anti": self._plain_join, "semi": partial(_tiled_join, tile_side=self.tile_side)}
+        return stack(plan(partial(self._keep, how), join) for how, join in joins.items())
+
+    def _keep(self, how: str, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_HASH, F.xxhash64(*self.key)).join(self.tiled, _HASH, how).drop(_HASH)
+
+    def _plain_join(self, left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+        may_match = all_present(on) & ~F.xxhash64(*self.key).isin(*self.lone)
+        return _scattered(left, on, may_match).join(_scattered(right, on, may_match), [_HASH, *on], how).drop(_HASH)
 
 
 def pair_join(
@@ -48,42 +127,33 @@ def pair_join(
     on: Sequence[str],
     how: str = "inner",
     *,
-    crowded: bool,
+    crowded: bool = True,
     tile_side: int = TILE_SIDE,
 ) -> DataFrame:
     """An inner or full join in which a key may repeat on both sides. Other column names must differ.
 
-    Adaptive execution never splits a full join, and it judges skew by input size, so it misses a key
-    whose few thousand rows multiply into millions. If ``crowded`` is set, the pairs of every such key are
-    cut into tiles of about ``tile_side`` squared, which spread over all tasks. Rows with a null in the key
-    match nothing and are scattered in either case.
+    The pairs of every crowded key are cut into tiles of about ``tile_side`` squared, which spread over all
+    tasks. Finding those keys reads both sides several times, unless ``crowded`` says that there are none.
     """
     if how not in ("inner", "full"):
         raise ValueError(f"how must be 'inner' or 'full', not {how!r}")
-    if crowded:
-        return _tiled_join(left, right, on, how, tile_side)
-    return _scattered(left, on).join(_scattered(right, on), [_HASH, *on], how).drop(_HASH)
+    crowds = Crowds.find([left, right], on, tile_side) if crowded else Crowds(on)
+    return crowds.in_parts(lambda keep, join: join(keep(left), keep(right), on, how))
 
 
-def merge_by_key(
-    target: DataFrame,
-    changes: DataFrame,
-    keys: Sequence[str],
-    resolve: Callable[[DataFrame], DataFrame] | None = None,
-) -> DataFrame:
-    """The target with the rows of every changed key replaced; all other rows pass through as they are.
+def replace_by_key(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The target with the changes in place of all rows of their keys."""
+    return lookup_join(target, changes.select(*keys).distinct(), keys, "anti").unionByName(changes)
 
-    By default the changes take the old rows' place. With ``resolve``, the old and new rows of those keys
-    are handed to it together, and what it returns takes their place.
-    """
-    changed = changes.select(*keys).distinct()
-    if resolve is not None:
-        changes = resolve(stack([lookup_join(target, changed, keys, "semi"), changes]))
-    return lookup_join(target, changed, keys, "anti").unionByName(changes).select(*target.columns)
+
+def _suspects(rows: DataFrame, keys: Sequence[Column | str], tile_side: int) -> DataFrame:
+    sample = rows.sample(fraction=min(_PROBES_PER_TILE_SIDE / tile_side, 1.0), seed=1)
+    hits = sample.select(F.explode(F.array(*keys)).alias("value")).where(F.isnotnull("value")).groupBy("value").count()
+    return hits.where(F.col("count") >= _PROBE_HITS)
 
 
-def _scattered(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    return rows.withColumn(_HASH, F.when(all_present(on), F.xxhash64(*on)).otherwise(F.xxhash64(*rows.columns)))
+def _scattered(rows: DataFrame, on: Sequence[str], may_match: Column) -> DataFrame:
+    return rows.withColumn(_HASH, F.when(may_match, F.xxhash64(*on)).otherwise(F.xxhash64(*rows.columns)))
 
 
 def _tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, tile_side: int) -> DataFrame:
@@ -96,7 +166,7 @@ def _tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str,
 
     def tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
         own_strips, other_strips = (F.coalesce(f"_{side}_strips", F.lit(1)) for side in (own, other))
-        placed = _scattered(lookup_join(rows, grids, on, "left"), on).select(
+        placed = _scattered(lookup_join(rows, grids, on, "left"), on, all_present(on)).select(
             *rows.columns,
             _HASH,
             F.col("_paired").alias(f"_{own}_paired"),

@@ -76,7 +76,6 @@ def _prefix_candidates(members: DataFrame) -> DataFrame:
         shorter_prefixes.select("bucket", "gram", F.struct("size", "id").alias("smaller")),
         prefixes.select("bucket", "gram", F.struct("size", "id").alias("larger")),
         ["bucket", "gram"],
-        crowded=True,
     )
     return met.where(F.col("smaller") < F.col("larger")).select(
         F.least("smaller.id", "larger.id").alias("left_id"), F.greatest("smaller.id", "larger.id").alias("right_id")

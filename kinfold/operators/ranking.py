@@ -6,12 +6,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinfold.operators.windows import GroupTotals
+from kinfold.workspace import materialize
+
+# Up to this many top rows are merged in one task. More are numbered in ranges.
+FEW_ROWS = 10_000
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int, rank: str) -> DataFrame:
-    """The first ``count`` rows, numbered from 1 in column ``rank``. Each task passes on only its own best."""
-    best = rows.orderBy(*order).limit(max(count, 0))
-    return best.select(F.row_number().over(Window.orderBy(*order)).alias(rank), "*")
+    """The first ``count`` rows, numbered from 1 in column ``rank``."""
+    if count <= FEW_ROWS:
+        best = rows.orderBy(*order).limit(max(count, 0))
+        return best.select(F.row_number().over(Window.orderBy(*order)).alias(rank), "*")
+    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    # One row per range.
+    before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
+    starts = ranged.groupBy("_range").count().select("_range", before.alias("_before")).where(F.col("_before") < count)
+    place = F.col("_before") + F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    numbered = ranged.join(starts, "_range").select(place.cast("int").alias(rank), *rows.columns)
+    return numbered.where(F.col(rank) <= count)
 
 
 def rank_values(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -1,63 +1,42 @@
 """Many audiences at once, and what is done with one before it is mailed."""
 
-from collections.abc import Mapping
-from dataclasses import fields
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.functions.identity import IDENTITY
 from kinfold.functions.nulls import all_present
 from kinfold.functions.text import empty_to_null, squeeze, trim
-from kinfold.operators.joins import lookup_join
+from kinfold.operators.joins import Join, Keep, join_above, lookup_join
 from kinfold.operators.ranking import quantile_cuts
 from kinfold.plans.audience import income
 from kinfold.plans.audience.selection import Audience, match_earners, member_columns
 from kinfold.plans.audience.tallies import member_tallies
-from kinfold.settings import Thresholds
 from kinfold.sources.tables import Tables
 from kinfold.workspace import materialize
 
-# Campaigns are job settings that travel inside the plan, 40 bytes each. More need several runs.
-MAX_CAMPAIGNS = 10_000
-
-
-def campaign_settings(campaigns: DataFrame) -> dict[int, Thresholds]:
-    """The thresholds of each row of the ``campaigns`` table by its id."""
-    names = [field.name for field in fields(Thresholds)]
-    rows = campaigns.select("campaign_id", *names).take(MAX_CAMPAIGNS + 1)
-    if len(rows) > MAX_CAMPAIGNS:
-        raise ValueError(f"One run takes at most {MAX_CAMPAIGNS} campaigns.")
-    return {campaign_id: Thresholds(*limits) for campaign_id, *limits in rows}
 
-
-def campaign_audiences(tables: Tables, campaigns: Mapping[int, Thresholds]) -> DataFrame:
-    """The audience of every campaign, with its ``campaign_id``.
+def campaign_audiences(tables: Tables) -> DataFrame:
+    """The audience of every row of ``campaigns``, with its ``campaign_id``.
 
     The ledgers are totalled and matched once for all of them, and a row is copied only for the campaigns
     that it qualifies for. One ranking of incomes serves all, because a campaign's top earners are always a
     leading part of it.
     """
-
-    def spends_enough(campaign: Column) -> Column:
-        return F.col("purchases") > campaign.transaction_threshold
-
-    def earns_enough(campaign: Column) -> Column:
-        removed = (F.col("best_rank") <= campaign.max_reject) & (F.col("best_income") > campaign.vip_income)
-        return (F.col("est_income") > campaign.income_threshold) & ~F.coalesce(removed, F.lit(False))
-
-    limits = {field.name: [getattr(one, field.name) for one in campaigns.values()] for field in fields(Thresholds)}
-    columns = {"campaign_id": list(campaigns), **limits}
-    settings = F.arrays_zip(*(F.lit(values).cast("array<bigint>").alias(name) for name, values in columns.items()))
-
-    audience, cust_info = Audience(tables), tables["cust_info"]
-    ranked = income.top_earners(cust_info, min(limits["vip_income"], default=0), max(limits["max_reject"], default=0))
-    incomes = income.incomes_above(cust_info, min(limits["income_threshold"], default=0))
-    earners = lookup_join(incomes, ranked, ["id"], "left").select(
-        *incomes.columns, F.explode(F.filter(settings, earns_enough).campaign_id).alias("campaign_id")
-    )
-    spenders = audience.matched.withColumn("campaign_id", F.explode(F.filter(settings, spends_enough).campaign_id))
-    return match_earners(spenders, earners, audience.crowded, "campaign_id").select("campaign_id", *member_columns())
+    audience, cust_info, campaigns = Audience(tables), tables["cust_info"], tables["campaigns"]
+    extremes = campaigns.agg(F.min("income_threshold"), F.min("vip_income"), F.max("max_reject")).first()
+    lowest_income, lowest_vip, largest_cap = (value or 0 for value in extremes)
+    incomes = income.incomes_above(cust_info, lowest_income)
+    ranked = lookup_join(incomes, income.top_earners(cust_info, lowest_vip, largest_cap), ["id"], "left")
+    removed = (F.col("best_rank") <= F.col("max_reject")) & (F.col("best_income") > F.col("vip_income"))
+
+    def members(keep: Keep, join: Join) -> DataFrame:
+        limits = campaigns.select("campaign_id", "transaction_threshold")
+        spenders = join_above(audience.matched_part(keep, join), "purchases", limits, "transaction_threshold")
+        earners = join_above(keep(ranked), "est_income", campaigns, "income_threshold")
+        earners = earners.where(~F.coalesce(removed, F.lit(False))).select(*incomes.columns, "campaign_id")
+        return match_earners(spenders, earners, join, "campaign_id").select("campaign_id", *member_columns())
+
+    return audience.crowds.in_parts(members)
 
 
 def mailing_list(audience: Audience) -> DataFrame:

@@ -5,12 +5,9 @@ from pyspark.sql import functions as F
 
 from kinfold.functions.identity import exact_identity
 from kinfold.operators.joins import lookup_join
-from kinfold.operators.ranking import rank_values, top_rows
+from kinfold.operators.ranking import FEW_ROWS, top_rows
 from kinfold.settings import Thresholds
 
-# Up to this cap the top earners are merged in one task and broadcast. Beyond it they are ranked in ranges.
-SMALL_CAP = 10_000
-
 
 def incomes_above(cust_info: DataFrame, floor: int) -> DataFrame:
     """The income rows strictly above a floor, with their identity in its exact form."""
@@ -30,12 +27,9 @@ def top_earners(cust_info: DataFrame, floor: int, cap: int) -> DataFrame:
     The cap counts rows, so an id with several high estimates takes several places. Ties go to the lower id.
     """
     candidates = cust_info.where(F.col("est_income") > floor).select("id", "est_income")
-    best = [F.min("rank").alias("best_rank"), F.max("est_income").alias("best_income")]
-    if cap <= SMALL_CAP:
-        return F.broadcast(top_rows(candidates, [F.desc("est_income"), "id"], cap, "rank").groupBy("id").agg(*best))
-    places = rank_values(candidates.withColumn("downward", F.bitwise_not("est_income")), [], ["downward", "id"])
-    ranked = places.withColumns({"rank": F.col("rows_before") + 1, "est_income": F.bitwise_not("downward")})
-    return ranked.where(F.col("rank") <= cap).groupBy("id").agg(*best)
+    ranked = top_rows(candidates, [F.desc("est_income"), "id"], cap, "rank")
+    best = ranked.groupBy("id").agg(F.min("rank").alias("best_rank"), F.max("est_income").alias("best_income"))
+    return F.broadcast(best) if cap <= FEW_ROWS else best
 
 
 def earners(cust_info: DataFrame, thresholds: Thresholds) -> DataFrame:

@@ -10,20 +10,21 @@
 Nothing is deduplicated: a repeated identity multiplies rows and repeats the other side's spend on each.
 """
 
-from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.functions.identity import IDENTITY, exact_identity
+from kinfold.functions.nulls import all_present
 from kinfold.operators.frames import stack
-from kinfold.operators.joins import has_crowded_key, pair_join
+from kinfold.operators.joins import Crowds, Join, Keep, has_crowded_key
 from kinfold.plans.audience import income, spend
 from kinfold.plans.ledger.entries import LEDGERS
 from kinfold.settings import DEFAULTS, Thresholds
 from kinfold.sources.layouts import CUSTOMER_FEEDS
 from kinfold.sources.tables import Tables
+from kinfold.workspace import shared_folder
 
 # The codes that a member gets when no source says otherwise.
 NOT_PREFERRED = "2"
@@ -37,12 +38,21 @@ class Audience:
         tables: the two shops' customers and ledgers, and ``cust_info``.
         thresholds: who qualifies.
         totals: ``spend`` per ``source`` and ``custid``, if it is already known; the ledgers are then not read.
+        earners: the stage of that name, if it is already known. ``cust_info`` need then hold only its rows.
     """
 
-    def __init__(self, tables: Tables, thresholds: Thresholds = DEFAULTS, totals: DataFrame | None = None):
+    def __init__(
+        self,
+        tables: Tables,
+        thresholds: Thresholds = DEFAULTS,
+        totals: DataFrame | None = None,
+        earners: DataFrame | None = None,
+    ):
         self.tables = tables
         self.thresholds = thresholds
         self._totals = totals
+        if earners is not None:
+            self.earners = earners
 
     @cached_property
     def a_totals(self) -> DataFrame:
@@ -57,22 +67,22 @@ class Audience:
     @cached_property
     def a_side(self) -> DataFrame:
         """Shop A's customer rows with their totals."""
-        return spend.a_buyers(self.tables["a_customers"], self.a_totals)
+        return spend.a_buyers(self.tables["a_customers"], self.a_totals, self.crowded)
 
     @cached_property
     def b_side(self) -> DataFrame:
         """Shop B's totals with their customer rows, if any."""
-        return spend.b_buyers(self.tables["b_customers"], self.b_totals)
+        return spend.b_buyers(self.tables["b_customers"], self.b_totals, self.crowded)
 
     @cached_property
     def matched(self) -> DataFrame:
         """Both shops' buyers paired by identity, with their combined spend."""
-        return spend.match_buyers(self.a_side, self.b_side, self.crowded)
+        return self.crowds.in_parts(self.matched_part)
 
     @cached_property
     def spenders(self) -> DataFrame:
         """The matched rows whose combined spend passes, even if neither shop's does alone."""
-        return self.matched.where(F.col("purchases") > self.thresholds.transaction_threshold)
+        return self._passing(self.matched)
 
     @cached_property
     def earners(self) -> DataFrame:
@@ -82,7 +92,9 @@ class Audience:
     @cached_property
     def qualified(self) -> DataFrame:
         """Spenders and earners paired by identity. Either is enough to qualify."""
-        return match_earners(self.spenders, self.earners, self.crowded)
+        return self.crowds.in_parts(
+            lambda keep, join: match_earners(self._passing(self.matched_part(keep, join)), keep(self.earners), join)
+        )
 
     @cached_property
     def members(self) -> DataFrame:
@@ -91,30 +103,42 @@ class Audience:
 
     @cached_property
     def crowded(self) -> bool:
-        """Whether some identity, such as a placeholder name, is on so many rows that its joins need tiling."""
-        everyone = stack(self.tables[layout.table].select(*IDENTITY) for layout in CUSTOMER_FEEDS)
-        return has_crowded_key(everyone, exact_identity())
+        """Whether an id, or an identity that can match, is on so many customer rows that plans must split it."""
+        # Only such plans need the shared folder, but a session without one should fail on any data.
+        shared_folder(self.tables["a_customers"].sparkSession)
+        everyone = stack(
+            self.tables[layout.table].select(F.xxhash64(F.lit(layout.table), layout.columns[0]).alias("id"), *IDENTITY)
+            for layout in CUSTOMER_FEEDS
+        )
+        return has_crowded_key(everyone, "id", F.when(all_present(IDENTITY), F.xxhash64(*exact_identity())))
+
+    @cached_property
+    def crowds(self) -> Crowds:
+        """The identities, such as placeholder names, that are on too many rows for one task."""
+        if not self.crowded:
+            return Crowds(IDENTITY)
+        sides = [self.tables[layout.table].select(layout.columns[0], *exact_identity()) for layout in CUSTOMER_FEEDS]
+        return Crowds.find(sides, IDENTITY)
+
+    def matched_part(self, keep: Keep, join: Join) -> DataFrame:
+        """The rows of :attr:`matched` for one part of :attr:`crowds`."""
+        return spend.match_buyers(keep(self.a_side), keep(self.b_side), join)
 
     def best_spenders(self, count: int) -> DataFrame:
         """Rows of :attr:`spenders`, among them each identity's ``count`` best distinct pairs of accounts."""
-        if not self.crowded:
+        if self.crowds.tiled is None:
             return self.spenders
         a_side, b_side = spend.best_buyers(self.a_side, "sum_a", count), spend.best_buyers(self.b_side, "sum_b", count)
-        return self._variant(a_side=a_side, b_side=b_side, crowded=False).spenders
-
-    def with_totals(self, totals: DataFrame) -> "Audience":
-        """The audience of the same customers under other totals."""
-        return self._variant(_totals=totals, earners=self.earners)
+        return self._passing(Crowds(IDENTITY).in_parts(lambda _, join: spend.match_buyers(a_side, b_side, join)))
 
-    def narrowed(self, keep: Callable[[DataFrame], DataFrame]) -> "Audience":
+    def narrowed(self, keep: Keep) -> "Audience":
         """The part of the audience whose identities ``keep`` lets through. Only those are matched."""
-        return self._variant(a_side=keep(self.a_side), b_side=keep(self.b_side), earners=keep(self.earners))
+        part = Audience(self.tables, self.thresholds, self._totals, keep(self.earners))
+        part.a_side, part.b_side, part.crowds = keep(self.a_side), keep(self.b_side), self.crowds
+        return part
 
-    def _variant(self, **given: DataFrame | bool) -> "Audience":
-        """An audience like this one in which some stages are given instead of planned."""
-        variant = Audience(self.tables, self.thresholds, self._totals)
-        vars(variant).update({"crowded": self.crowded, **given})
-        return variant
+    def _passing(self, matched: DataFrame) -> DataFrame:
+        return matched.where(F.col("purchases") > self.thresholds.transaction_threshold)
 
     def _shop_totals(self, source: str) -> DataFrame:
         if self._totals is None:
@@ -122,9 +146,9 @@ class Audience:
         return self._totals.where(F.col("source") == source).select("custid", "spend")
 
 
-def match_earners(spenders: DataFrame, earners: DataFrame, crowded: bool, *within: str) -> DataFrame:
+def match_earners(spenders: DataFrame, earners: DataFrame, join: Join, *within: str) -> DataFrame:
     """Pair spenders with earners by identity and any further columns, keeping the unmatched of both."""
-    return pair_join(spenders, earners.withColumnRenamed("id", "c_id"), [*within, *IDENTITY], "full", crowded=crowded)
+    return join(spenders, earners.withColumnRenamed("id", "c_id"), [*within, *IDENTITY], "full")
 
 
 def member_id() -> Column:

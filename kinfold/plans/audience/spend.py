@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kinfold.functions.identity import IDENTITY, exact_identity
 from kinfold.functions.numbers import or_zero, tally, total
 from kinfold.operators.frames import stack
-from kinfold.operators.joins import lookup_join, pair_join
+from kinfold.operators.joins import Join, lookup_join
 from kinfold.plans.ledger.entries import is_return, shop_entries
 
 
@@ -34,17 +34,24 @@ def fill_zero(rows: DataFrame, *amounts: str) -> DataFrame:
     return rows.withColumns({amount: or_zero(amount) for amount in amounts})
 
 
-def a_buyers(a_customers: DataFrame, totals: DataFrame) -> DataFrame:
-    """Every shop A customer row that has a total, as ``sum_a``. Totals without a customer are dropped."""
+def a_buyers(a_customers: DataFrame, totals: DataFrame, crowded: bool = True) -> DataFrame:
+    """Every shop A customer row that has a total, as ``sum_a``. Totals without a customer are dropped.
+
+    Unless an id may be ``crowded`` with customer rows, the join uses the totals as they are partitioned.
+    """
     customers = a_customers.select("custid", *exact_identity(), F.upper("preferred").alias("preferred"))
-    return lookup_join(customers, totals.select("custid", F.col("spend").alias("sum_a")), ["custid"])
+    totals = totals.select("custid", F.col("spend").alias("sum_a"))
+    return lookup_join(customers, totals, ["custid"]) if crowded else customers.join(totals, "custid")
 
 
-def b_buyers(b_customers: DataFrame, totals: DataFrame) -> DataFrame:
+def b_buyers(b_customers: DataFrame, totals: DataFrame, crowded: bool = True) -> DataFrame:
     """Every shop B total, as ``sum_b``, on each of its customer rows or else once with a null identity."""
+    customers = b_customers.select("custid", *exact_identity())
     totals = totals.select("custid", F.col("spend").alias("sum_b"))
+    if not crowded:
+        return customers.join(totals, "custid", "right")
     # An outer join could not split a custid with very many customer rows; these two halves can.
-    named = lookup_join(b_customers.select("custid", *exact_identity()), totals, ["custid"])
+    named = lookup_join(customers, totals, ["custid"])
     # Catalyst would push an anti join below the totals' aggregate, and so read the ledger a second time.
     known = b_customers.select("custid").distinct().withColumn("known", F.lit(True))
     nameless = totals.join(known, "custid", "left").where(F.isnull("known")).drop("known")
@@ -58,15 +65,10 @@ def best_buyers(side: DataFrame, amount: str, count: int) -> DataFrame:
     return accounts.withColumn("rank", rank).where(F.col("rank") <= count).drop("rank")
 
 
-def match_buyers(a_side: DataFrame, b_side: DataFrame, crowded: bool) -> DataFrame:
+def match_buyers(a_side: DataFrame, b_side: DataFrame, join: Join) -> DataFrame:
     """Pair the shops' buyers by exact identity, keep the unmatched, and add up their ``purchases``."""
-    paired = pair_join(
-        a_side.withColumnRenamed("custid", "a_id"),
-        b_side.withColumnRenamed("custid", "b_id"),
-        IDENTITY,
-        "full",
-        crowded=crowded,
-    )
+    a_side, b_side = a_side.withColumnRenamed("custid", "a_id"), b_side.withColumnRenamed("custid", "b_id")
+    paired = join(a_side, b_side, IDENTITY, "full")
     return fill_zero(paired, "sum_a", "sum_b").withColumn("purchases", F.col("sum_a") + F.col("sum_b"))
 
 

@@ -1,4 +1,4 @@
-"""Distinct buyers, percentiles, source overlap and heavy accounts, each from summaries of fixed size."""
+"""Distinct buyers, percentiles and source overlap from summaries of fixed size, and the heaviest accounts."""
 
 from collections.abc import Sequence
 from itertools import combinations
@@ -77,8 +77,8 @@ def source_overlap(records: DataFrame) -> DataFrame:
 
 
 def heavy_accounts(tables: Tables, share: float) -> DataFrame:
-    """Every account with ``share`` of its ledger's rows or more, and none with less than four fifths of it."""
+    """Every account with ``share`` of its ledger's rows or more. The estimate of its rows is exact."""
     return stack(
-        heavy_hitters(tables[ledger], "custid", share, error=share / 5).select(F.lit(source).alias("source"), "*")
+        heavy_hitters(tables[ledger], "custid", share).select(F.lit(source).alias("source"), "*")
         for source, ledger in LEDGERS.items()
-    ).withColumnRenamed("total_rows", "ledger_rows")
+    ).withColumnsRenamed({"rows": "estimated_rows", "total_rows": "ledger_rows"})

@@ -34,12 +34,21 @@ def relaxed_matches(records: DataFrame) -> DataFrame:
     tier 4 also the order of the two names. Each tier includes those before it, so one join on the loosest
     form finds all pairs. The stricter forms only grade a pair, and travel as hashes.
     """
+    forms = materialize(relaxed_forms(records))
+    left = _towards_later_sources(_as_side(forms, "left", "forms"))
+    pairs = pair_join(left, _as_side(forms, "right", "forms"), ["loosest", "right_source"])
+    agreeing = [F.when(F.get("left_forms", index) == F.get("right_forms", index), index + 1) for index in range(3)]
+    return pairs.groupBy(*ACCOUNT_PAIR).agg(F.min(F.coalesce(*agreeing, F.lit(4))).alias("tier"))
+
+
+def relaxed_forms(records: DataFrame) -> DataFrame:
+    """Each distinct complete record's account, its ``loosest`` form, and the hashes of its stricter ``forms``."""
     plain = {name: drop_diacritics(name) for name in IDENTITY}
     bare = {
         name: drop_punctuation(F.substring(name, 1, _KEPT_WIDTHS[name]) if name in _KEPT_WIDTHS else name)
         for name in IDENTITY
     }
-    forms = materialize(
+    return (
         records.where(is_complete())
         .distinct()
         .withColumn("exact", F.xxhash64(*IDENTITY))
@@ -53,11 +62,6 @@ def relaxed_matches(records: DataFrame) -> DataFrame:
             joined_fields([F.least(*NAME), F.greatest(*NAME), *ADDRESS]).alias("loosest"),
         )
     )
-    left = _towards_later_sources(_as_side(forms, "left", "forms"))
-    right = _as_side(forms, "right", "forms")
-    pairs = pair_join(left, right, ["loosest", "right_source"], crowded=has_crowded_key(forms, ["loosest"]))
-    agreeing = [F.when(F.get("left_forms", index) == F.get("right_forms", index), index + 1) for index in range(3)]
-    return pairs.groupBy(*ACCOUNT_PAIR).agg(F.min(F.coalesce(*agreeing, F.lit(4))).alias("tier"))
 
 
 def fuzzy_matches(records: DataFrame) -> DataFrame:
@@ -118,10 +122,13 @@ def _text_holders(records: DataFrame, text: Column, block: Sequence[str]) -> Dat
 
 def _account_pairs(text_pairs: DataFrame, holders: DataFrame, block: Sequence[str]) -> DataFrame:
     """Replace each ordered pair of texts by the pairs of their holders, the left in an earlier source."""
-    crowded = has_crowded_key(holders, [*block, "text"])
-    left = _towards_later_sources(_as_side(holders, "left", "text"))
-    half = pair_join(text_pairs, left, [*block, "left_text"], crowded=crowded)
-    return pair_join(half, _as_side(holders, "right", "text"), [*block, "right_text", "right_source"], crowded=crowded)
+    crowded = has_crowded_key(holders, F.xxhash64(*block, "text"))
+
+    def with_holders(pairs: DataFrame, side: DataFrame, *on: str) -> DataFrame:
+        return pair_join(materialize(pairs) if crowded else pairs, side, [*block, *on], crowded=crowded)
+
+    half = with_holders(text_pairs, _towards_later_sources(_as_side(holders, "left", "text")), "left_text")
+    return with_holders(half, _as_side(holders, "right", "text"), "right_text", "right_source")
 
 
 def _as_side(rows: DataFrame, side: str, *columns: str) -> DataFrame:

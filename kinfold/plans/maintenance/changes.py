@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kinfold.functions.identity import IDENTITY, exact_identity, names_where
 from kinfold.functions.numbers import tally
 from kinfold.operators.frames import greatest_per_key, stack
-from kinfold.operators.joins import lookup_join, merge_by_key
+from kinfold.operators.joins import lookup_join, replace_by_key
 from kinfold.plans.audience.selection import Audience
 from kinfold.plans.audience.tallies import member_tallies
 from kinfold.plans.ledger.entries import account_spend, entries
@@ -47,7 +47,7 @@ def audience_delta(stored: Tables, delivered: Tables, thresholds: Thresholds) ->
     totals = materialize(account_spend(entries(stored)))
     new_totals = account_spend(stack([totals.withColumnRenamed("spend", "amount"), entries(delivered)]))
     customers = {
-        layout.table: merge_by_key(
+        layout.table: replace_by_key(
             stored[layout.table], delivered[layout.table].select(*layout.columns), layout.columns[:1]
         )
         for layout in CUSTOMER_FEEDS

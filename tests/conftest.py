@@ -9,11 +9,20 @@ from tests.awkward import awkward_tables
 from tests.support import write_tables
 
 
+def shared_data(name):
+    """The folder of one of the data sets that are too large to keep with the tests."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
+        # No test runs long enough to repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         # Not UTC, so that a result that depends on the time zone shows up.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
@@ -26,12 +35,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def small_data():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return shared_data("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return shared_data("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,7 @@
 """Building small tables, and comparing results as bags of rows."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date
 from decimal import Decimal
@@ -83,6 +84,24 @@ def bag(rows):
     return Counter(tuple(float(f"{cell:.10g}") if isinstance(cell, float) else cell for cell in row) for row in rows)
 
 
+def files_in(folder):
+    """Every file below a folder, with the time that it was written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def rows_in(paths):
+    """The number of rows in those of the files that are Parquet."""
+    return sum(pq.read_metadata(path).num_rows for path in paths if path.suffix == ".parquet")
+
+
+def in_parallel(subtests, check, names):
+    """One subtest per name. A job on small tables leaves most cores idle, so several run at a time."""
+    with ThreadPoolExecutor(5) as pool:
+        for name, outcome in [(name, pool.submit(check, name)) for name in names]:
+            with subtests.test(name):
+                outcome.result()
+
+
 def run_sql(data_dir, statement):
     """The column names and rows of a DuckDB statement over a folder of stored tables."""
     with duckdb.connect() as database:

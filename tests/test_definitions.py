@@ -1,14 +1,15 @@
 """Every job against the plain SQL that states its result, on ordinary, awkward and empty tables."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
+from pyspark.sql import functions as F
 
 from kinfold.catalog import all_jobs
 from kinfold.definitions import has_definition
+from kinfold.operators.joins import Crowds
 from kinfold.plans.audience import selection
 from kinfold.plans.identity import matching
-from tests.support import assert_matches_definition
+from kinfold.workspace import materialize
+from tests.support import assert_matches_definition, in_parallel
 
 JOBS = all_jobs()
 
@@ -31,15 +32,13 @@ SKEW_AWARE = [
 
 
 def compare_all(spark, subtests, names, data_dir):
-    """One subtest per job. A job on small tables leaves most cores idle, so several run at a time."""
+    in_parallel(subtests, lambda name: assert_matches_definition(JOBS[name](spark, data_dir), data_dir, name), names)
 
-    def compare(name):
-        assert_matches_definition(JOBS[name](spark, data_dir), data_dir, name)
 
-    with ThreadPoolExecutor(5) as pool:
-        for name, comparison in [(name, pool.submit(compare, name)) for name in names]:
-            with subtests.test(name):
-                comparison.result()
+def every_other_key(sides, key, tile_side=None):
+    """Stands in for the search for crowds, so that small tables are joined partly in tiles."""
+    hashes = sides[0].select(F.xxhash64(*key).alias("_key_hash")).where("_key_hash % 2 = 0").distinct()
+    return Crowds(key, materialize(hashes), tile_side=5)
 
 
 @pytest.mark.parametrize("data", ["medium_data", "awkward_data", "empty_data"])
@@ -52,6 +51,7 @@ def test_jobs_match_their_definitions(spark, subtests, request, module, data):
 def test_the_plans_for_crowded_identities_match_them_too(spark, subtests, monkeypatch, awkward_data):
     for module in (selection, matching):
         monkeypatch.setattr(module, "has_crowded_key", lambda *_: True)
+    monkeypatch.setattr(Crowds, "find", every_other_key)
     compare_all(spark, subtests, SKEW_AWARE, awkward_data)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kinfold.operators.edit_distance import pairs_within_two_edits
 from kinfold.operators.graphs import connected_components, follow_parents
 from kinfold.operators.heavy_hitters import heavy_hitters
-from kinfold.operators.joins import lookup_join, pair_join
+from kinfold.operators.joins import join_above, lookup_join, pair_join
 from kinfold.operators.near_duplicates import MIN_SIMILARITY, SMALL_BUCKET, similar_pairs
 from kinfold.operators.ranking import quantile_cuts, rank_values
 from kinfold.session import temporary_settings
@@ -93,6 +93,13 @@ def test_lookup_join_splits_a_hot_key_where_a_plain_join_cannot(spark, how):
         assert largest_task_share(lookup_join(rows, counts, ["key"], how)) < 0.1
 
 
+def test_join_above_pairs_each_value_with_all_lower_limits(spark):
+    numbers = [-(2**63), -1025, -1024, -1, 0, 1, 2, 3, 4, 1023, 1024, 2**53, 2**53 + 1, 2**63 - 1]
+    values = spark.createDataFrame([(number,) for number in [*numbers, None]], "value bigint")
+    joined = join_above(values, "value", values.toDF("limit"), "limit")
+    assert bag(joined) == bag((value, limit) for limit, value in combinations(numbers, 2))
+
+
 def test_ranks_and_quantiles_are_exact_across_many_ranges(spark):
     draw = random.Random(1)
     groups = {"wide": [draw.randrange(400) for _ in range(900)] + [7] * 450, "one": [5], "two": [9, -9]}
@@ -164,12 +171,8 @@ def test_similar_pairs_are_all_true_nearly_complete_and_the_same_in_crowded_buck
 
 
 @pytest.mark.parametrize("order", ["value", "id"])
-def test_heavy_hitters_keep_their_error_bound_in_any_order(spark, order):
+def test_heavy_hitters_are_exact_in_any_order(spark, order):
     values = [1] * 9000 + [2] * 300 + [3] * 230 + [None] * 500 + [number // 3 for number in range(30, 20_500)]
     random.Random(5).shuffle(values)
     rows = spark.createDataFrame(list(enumerate(values)), "id int, value bigint").repartitionByRange(5, order)
-    found = {row.value: row for row in heavy_hitters(rows, "value", share=0.01, error=0.002).collect()}
-    assert found.keys() == {1, 2}
-    for value, row in found.items():
-        assert row.total_rows == 30_000
-        assert 0 <= values.count(value) - row.estimated_rows <= 0.002 * row.total_rows
+    assert bag(heavy_hitters(rows, "value", share=0.01)) == bag([(1, 9000, 30_000), (2, 300, 30_000)])

@@ -32,6 +32,8 @@ def test_the_audience_scans_each_ledger_once_and_only_the_columns_it_sums(spark,
         ("a_transactions", "transtype:string,custid:bigint,quantity:int,price:decimal(18,2)"),
         ("b_transactions", "price:decimal(18,2),quantity:int,custid:bigint"),
     ]
+    assert plan.count("b_customers.parquet") == 1
+    assert plan.count("Exchange hashpartitioning") == 8
     assert "GreaterThan(est_income,50000)" in plan
     assert not re.search("Python|Cartesian|NestedLoop", plan)
     assert plan.count("BroadcastExchange") == plan.count("TakeOrderedAndProject(limit=200") == 1
