@@ -1,4 +1,4 @@
-"""The command line: export an audience from delivered files, or run any job on stored tables."""
+"""The command line: export an audience from delivered files, archive them, or run any job on stored tables."""
 
 import argparse
 import inspect
@@ -6,10 +6,10 @@ from collections.abc import Sequence
 from dataclasses import fields
 
 from kinfold.catalog import all_jobs
-from kinfold.plans.audience.jobs import export_audience
+from kinfold.plans.audience.jobs import answer_questions, export_audience
 from kinfold.session import build_session
 from kinfold.settings import DEFAULTS, Thresholds
-from kinfold.sources.layouts import CUST_INFO
+from kinfold.sources.archive import archive_files
 from kinfold.sources.staging import BadRecordError
 
 
@@ -23,21 +23,20 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _export(arguments: argparse.Namespace) -> None:
-    export_audience(
-        build_session(arguments.master),
-        arguments.input_dir,
-        arguments.output,
-        _thresholds(arguments),
-        strict=arguments.strict,
-        newline_column=arguments.newline_column,
-        record_length=arguments.record_length,
-    )
+    job = answer_questions if arguments.answers else export_audience
+    spark = build_session(arguments.master)
+    result = job(spark, arguments.input_dir, thresholds=_thresholds(arguments), **_options(arguments))
+    if arguments.answers:
+        result.show(truncate=False)
     print(f"The audience is in {arguments.output.rstrip('/')}/export")
 
 
+def _archive(arguments: argparse.Namespace) -> None:
+    archive_files(build_session(arguments.master), arguments.input_dir, arguments.archive_dir, arguments.line_break)
+
+
 def _run(arguments: argparse.Namespace) -> None:
-    job, thresholds = all_jobs()[arguments.job], _thresholds(arguments)
-    options = {name: getattr(arguments, name) for name in ("output", "strict") if getattr(arguments, name)}
+    job, thresholds, options = all_jobs()[arguments.job], _thresholds(arguments), _options(arguments)
     if thresholds != DEFAULTS:
         options["thresholds"] = thresholds
     if unused := options.keys() - inspect.signature(job).parameters.keys():
@@ -53,13 +52,21 @@ def _list(_: argparse.Namespace) -> None:
     print("\n".join(f"{name:31}{inspect.getdoc(job).splitlines()[0]}" for name, job in all_jobs().items()))
 
 
+def _options(arguments: argparse.Namespace) -> dict[str, object]:
+    names = ("output", "strict", "newline_column", "record_length")
+    return {name: getattr(arguments, name) for name in names if getattr(arguments, name)}
+
+
 def _thresholds(arguments: argparse.Namespace) -> Thresholds:
     return Thresholds(**{field.name: getattr(arguments, field.name) for field in fields(Thresholds)})
 
 
 def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--master", help="Spark master; leave it out under spark-submit")
+    session = argparse.ArgumentParser(add_help=False)
+    session.add_argument("--master", help="Spark master; leave it out under spark-submit")
+    shared = argparse.ArgumentParser(add_help=False, parents=[session])
+    shared.add_argument("--newline-column", action="store_true", help="export the legacy thirteenth field too")
+    shared.add_argument("--record-length", type=int, metavar="N", help="bytes per income record, with any line break")
     shared.add_argument("--strict", action="store_true", help="fail on a bad record instead of setting it aside")
     for field in fields(Thresholds):
         flag = "--" + field.name.replace("_", "-")
@@ -71,13 +78,18 @@ def _parser() -> argparse.ArgumentParser:
     export = commands.add_parser("export", parents=[shared], help="go from delivered files to the exported audience")
     export.add_argument("input_dir", help="folder with the files of the five feeds")
     export.add_argument("output", help="folder for the export, the staged rows and the quarantine")
-    export.add_argument("--newline-column", action="store_true", help="add the legacy thirteenth field")
-    export.add_argument("--record-length", type=int, default=CUST_INFO.record_length, help="bytes per income record")
+    export.add_argument("--answers", action="store_true", help="also find the top earner, top spender and row counts")
     export.set_defaults(command=_export)
 
+    archive = commands.add_parser("archive", parents=[session], help="add delivered files to the feed tables")
+    archive.add_argument("input_dir", help="folder with files of any of the five feeds")
+    archive.add_argument("archive_dir", help="folder of the feed tables, which the loaders and merges read")
+    archive.add_argument("--line-break", type=int, default=0, metavar="N", help="bytes to drop after an income record")
+    archive.set_defaults(command=_archive)
+
     run = commands.add_parser("run", parents=[shared], help="run one job on a folder of stored tables")
     run.add_argument("job", choices=all_jobs(), metavar="job", help="a name from 'kinfold list'")
-    run.add_argument("data_dir", help="folder with the stored tables")
+    run.add_argument("data_dir", help="folder with the stored tables, or the one that an export staged")
     run.add_argument("--output", help="folder for what the job itself writes and keeps between runs")
     run.add_argument("--save", help="new folder for the result as Parquet; without it the first rows are shown")
     run.set_defaults(command=_run)

@@ -1,22 +1,20 @@
 """Jobs that build, export and explain the audience."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kinfold.plans.audience import campaigns, income, reports
+from kinfold.plans.audience import answers, campaigns, income, reports
 from kinfold.plans.audience.selection import Audience
 from kinfold.plans.audience.tallies import member_tallies
 from kinfold.plans.ledger.entries import account_spend, entries
 from kinfold.settings import DEFAULTS, Thresholds
 from kinfold.sources import layouts
-from kinfold.sources.export import read_export, read_export_records, write_export
+from kinfold.sources.export import add_empty_exports, read_export, read_export_records, write_export
 from kinfold.sources.files import read_feed, restore_feed
-from kinfold.sources.filesystem import make_folder
 from kinfold.sources.staging import stage_feeds
-from kinfold.sources.tables import StoredTables, write_table
-from kinfold.workspace import materialize, output_folder, scratch_folder, side_by_side
+from kinfold.sources.tables import StoredTables, Tables, write_table
+from kinfold.workspace import materialize, output_folder, scratch_folder, shared_folder, side_by_side, temporary_folder
 
 
 def export_audience(
@@ -27,7 +25,7 @@ def export_audience(
     *,
     strict: bool = False,
     newline_column: bool = False,
-    record_length: int = layouts.CUST_INFO.record_length,
+    record_length: int = layouts.RECORD_LENGTH,
 ) -> DataFrame:
     """Go from the five feeds' files to the exported audience, and return the export read back.
 
@@ -41,24 +39,58 @@ def export_audience(
         newline_column: add the thirteenth field that older readers expect.
         record_length: bytes per income record; more than the fields need if records end in a line break.
     """
-    feeds = [replace(feed, record_length=record_length) if feed.record_length else feed for feed in layouts.FEEDS]
-    records = {feed: read_feed(spark, input_dir, feed) for feed in feeds}
-    members = Audience(stage_feeds(spark, records, f"{output}/staged", strict), thresholds).members
+    members = Audience(_load_files(spark, input_dir, output, strict, record_length), thresholds).members
     write_export(members, f"{output}/export", newline_column=newline_column)
     return read_export(spark, f"{output}/export", members.schema)
 
 
+def answer_questions(
+    spark: SparkSession,
+    input_dir: str,
+    output: str,
+    thresholds: Thresholds = DEFAULTS,
+    *,
+    strict: bool = False,
+    newline_column: bool = False,
+    record_length: int = layouts.RECORD_LENGTH,
+) -> DataFrame:
+    """Do all that :func:`export_audience` does, and write the run's ``answers`` in place of the last run's."""
+    tables = _load_files(spark, input_dir, output, strict, record_length)
+    audience = Audience(tables, thresholds, materialize(account_spend(entries(tables))))
+    write_export(audience.members, f"{output}/export", newline_column=newline_column)
+    return write_table(answers.answers(audience), f"{output}/answers")
+
+
 def audience_from_files(
     spark: SparkSession,
     data_dir: str,
     thresholds: Thresholds = DEFAULTS,
     output: str | None = None,
     strict: bool = False,
+    newline_column: bool = False,
+    record_length: int = layouts.RECORD_LENGTH,
 ) -> DataFrame:
     """Restore the archived deliveries as files and run the whole job on them, from bytes to export."""
-    tables, input_dir = StoredTables(spark, data_dir), scratch_folder(spark, "restored")
-    side_by_side(spark, lambda layout: restore_feed(tables[layout.feed], input_dir, layout), layouts.FEEDS)
-    return export_audience(spark, input_dir, output or scratch_folder(spark, "audience"), thresholds, strict=strict)
+    folders = _restore_files(spark, data_dir), output or scratch_folder(spark, "audience")
+    return export_audience(
+        spark, *folders, thresholds, strict=strict, newline_column=newline_column, record_length=record_length
+    )
+
+
+def answers_from_files(
+    spark: SparkSession,
+    data_dir: str,
+    thresholds: Thresholds = DEFAULTS,
+    output: str | None = None,
+    strict: bool = False,
+    newline_column: bool = False,
+    record_length: int = layouts.RECORD_LENGTH,
+) -> DataFrame:
+    """Restore the deliveries as files, and find their top earner, top spender, join audits and audience size."""
+    folders = _restore_files(spark, data_dir, dated=True), output or scratch_folder(spark, "answers")
+    return answer_questions(
+        spark, *folders, thresholds, strict=strict, newline_column=newline_column, record_length=record_length
+    )
 
 
 def customer_audience(
@@ -85,12 +117,10 @@ def sink_pipe_export(
 def campaign_audiences(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build every campaign's audience in one run, and export each to ``campaigns/campaign_id=<id>``."""
     tables, folder = StoredTables(spark, data_dir), output_folder(spark, output, "campaigns")
-    settings = campaigns.campaign_settings(tables["campaigns"])
-    members = materialize(campaigns.campaign_audiences(tables, settings))
-    write_export(members, folder, split_by="campaign_id")
+    members = materialize(campaigns.campaign_audiences(tables))
+    write_export(members.hint("rebalance", "campaign_id"), folder, split_by="campaign_id")
     # A campaign that selects nobody gets an empty export, so that it cannot be taken for one that failed.
-    for campaign_id in settings:
-        make_folder(spark, f"{folder}/campaign_id={campaign_id}")
+    add_empty_exports(tables["campaigns"], folder, split_by="campaign_id")
     return members
 
 
@@ -157,3 +187,17 @@ def spend_by_income_band(
 ) -> DataFrame:
     """Show how spend varies with income, to judge whether income is a good way into the audience."""
     return reports.spend_by_income_band(Audience(StoredTables(spark, data_dir), thresholds), bands)
+
+
+def _restore_files(spark: SparkSession, data_dir: str, dated: bool = False) -> str:
+    tables, input_dir = StoredTables(spark, data_dir), temporary_folder(spark, "restored")
+    side_by_side(spark, lambda layout: restore_feed(tables[layout.feed], input_dir, layout, dated), layouts.FEEDS)
+    return input_dir
+
+
+def _load_files(spark: SparkSession, input_dir: str, output: str, strict: bool, record_length: int) -> Tables:
+    """Stage all five feeds, once it is clear that none is missing and that the session has a shared folder."""
+    shared_folder(spark)
+    feeds = layouts.with_record_length(record_length)
+    records = dict(zip(feeds, side_by_side(spark, lambda layout: read_feed(spark, input_dir, layout), feeds)))
+    return stage_feeds(spark, records, f"{output}/staged", strict)

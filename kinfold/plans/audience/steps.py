@@ -7,7 +7,7 @@ from kinfold.functions import numbers
 from kinfold.functions.identity import IDENTITY
 from kinfold.operators.frames import stack
 from kinfold.operators.ranking import top_rows
-from kinfold.plans.audience import income, spend
+from kinfold.plans.audience import answers, income, spend
 from kinfold.plans.audience.selection import Audience, member_id, member_source
 from kinfold.plans.ledger.entries import LEDGERS, shop_entries, shop_rows
 from kinfold.settings import DEFAULTS, Thresholds
@@ -61,12 +61,14 @@ def net_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_customers_a(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach net spend to shop A's customer rows, dropping what has no counterpart."""
-    return Audience(StoredTables(spark, data_dir)).a_side
+    tables = StoredTables(spark, data_dir)
+    return spend.a_buyers(tables["a_customers"], Audience(tables).a_totals)
 
 
 def join_customers_b(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach shop B's customer rows to its totals, keeping the totals that have none."""
-    return Audience(StoredTables(spark, data_dir)).b_side
+    tables = StoredTables(spark, data_dir)
+    return spend.b_buyers(tables["b_customers"], Audience(tables).b_totals)
 
 
 def filter_spend_a(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULTS) -> DataFrame:
@@ -115,9 +117,7 @@ def filter_combined_spend(spark: SparkSession, data_dir: str, thresholds: Thresh
 
 def top_spender(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULTS) -> DataFrame:
     """Find the highest combined spender. Walk-in and nameless accounts take part."""
-    ties = [F.asc_nulls_last(name) for name in ("a_id", "b_id", *IDENTITY)]
-    best = Audience(StoredTables(spark, data_dir), thresholds).best_spenders(1)
-    return best.select("a_id", "b_id", *IDENTITY, "purchases").orderBy(F.desc("purchases"), *ties).limit(1)
+    return answers.top_spender(Audience(StoredTables(spark, data_dir), thresholds))
 
 
 def filter_income(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULTS) -> DataFrame:
@@ -143,8 +143,7 @@ def anti_join_vip(spark: SparkSession, data_dir: str, thresholds: Thresholds = D
 
 def top_income(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULTS) -> DataFrame:
     """Find the highest earner who is left after the top earners are removed."""
-    earners = anti_join_vip(spark, data_dir, thresholds).drop("own_or_rent")
-    return earners.orderBy(F.desc("est_income"), "id", *IDENTITY).limit(1)
+    return answers.top_earner(Audience(StoredTables(spark, data_dir), thresholds))
 
 
 def match_identity_c(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULTS) -> DataFrame:

@@ -10,12 +10,13 @@ from kinfold.operators.frames import stack, upper_strings
 from kinfold.plans.ingest import inspection
 from kinfold.plans.ingest.deliveries import DeliveryLoader
 from kinfold.sources import layouts
+from kinfold.sources.archive import archive_files, with_record_numbers
 from kinfold.sources.files import read_feed, restore_feed
-from kinfold.sources.layouts import Layout
+from kinfold.sources.layouts import RECORD_LENGTH, Layout
 from kinfold.sources.records import parse_records, rejected_records
 from kinfold.sources.staging import fail_on_any, stage_feed
 from kinfold.sources.tables import StoredTables, write_table
-from kinfold.workspace import output_folder, scratch_folder, side_by_side
+from kinfold.workspace import output_folder, side_by_side, temporary_folder
 
 
 def scan_fixed_width_customers(
@@ -51,18 +52,32 @@ def scan_ebcdic_records(
     data_dir: str,
     output: str | None = None,
     strict: bool = False,
-    record_length: int = layouts.CUST_INFO.record_length,
+    record_length: int = RECORD_LENGTH,
 ) -> DataFrame:
     """Stage the income source's back-to-back EBCDIC records as trimmed, upper-cased rows."""
     return _reload(spark, data_dir, replace(layouts.CUST_INFO, record_length=record_length), output, strict)
 
 
+def archive_delivered_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Restore the feeds as files, archive those afresh in ``archive``, and list its records file by file."""
+    tables, input_dir = StoredTables(spark, data_dir), temporary_folder(spark, "restored")
+    side_by_side(spark, lambda layout: restore_feed(tables[layout.feed], input_dir, layout, dated=True), layouts.FEEDS)
+    archive = archive_files(spark, input_dir, output_folder(spark, output, "archive"))
+    return stack(
+        with_record_numbers(archive[layout.feed]).withColumn("feed", F.lit(layout.feed)) for layout in layouts.FEEDS
+    ).select("feed", "file_name", "record_no", "received_on", F.hex("raw_bytes").alias("raw_hex"))
+
+
 def quarantine_bad_records(
-    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    strict: bool = False,
+    record_length: int = RECORD_LENGTH,
 ) -> DataFrame:
     """Write every record that cannot be loaded to a quarantine table with its bytes, and list the reasons."""
-    tables = StoredTables(spark, data_dir)
-    bad = stack(rejected_records(parse_records(tables[layout.feed], layout), layout) for layout in layouts.FEEDS)
+    tables, feeds = StoredTables(spark, data_dir), layouts.with_record_length(record_length)
+    bad = stack(rejected_records(parse_records(tables[layout.feed], layout), layout) for layout in feeds)
     quarantine = write_table(bad, output_folder(spark, output, "quarantine"))
     if strict:
         fail_on_any(quarantine)
@@ -70,7 +85,11 @@ def quarantine_bad_records(
 
 
 def resumable_delivery_load(
-    spark: SparkSession, data_dir: str, output: str | None = None, trial_files: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    trial_files: int = 2,
+    record_length: int = RECORD_LENGTH,
 ) -> DataFrame:
     """Load the files that are not in the manifest yet, and return the manifest.
 
@@ -80,12 +99,12 @@ def resumable_delivery_load(
     tables, folder = StoredTables(spark, data_dir), output_folder(spark, output, "deliveries")
 
     def load(layout: Layout) -> DataFrame:
-        DeliveryLoader(spark, folder, layout).load_batch(tables[layout.feed], trial_files)
+        DeliveryLoader(spark, folder, layout).load(tables[layout.feed], max_files=trial_files)
         resumed = DeliveryLoader(spark, folder, layout)
         resumed.load(tables[layout.feed])
         return resumed.manifest
 
-    return stack(side_by_side(spark, load, layouts.FEEDS))
+    return stack(side_by_side(spark, load, layouts.with_record_length(record_length)))
 
 
 def transcode_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +139,7 @@ def repair_wrong_charset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _reload(spark: SparkSession, data_dir: str, layout: Layout, output: str | None, strict: bool) -> DataFrame:
     """Restore a feed's files from the archive and stage them just as fresh deliveries are."""
-    input_dir = scratch_folder(spark, "restored")
+    input_dir = temporary_folder(spark, "restored")
     restore_feed(StoredTables(spark, data_dir)[layout.feed], input_dir, layout)
     records = read_feed(spark, input_dir, layout)
     return stage_feed(records, layout, output_folder(spark, output, "staged"), strict).rows

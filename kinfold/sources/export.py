@@ -1,10 +1,13 @@
 """The headerless pipe-delimited UTF-8 export that downstream systems read."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kinfold.functions.text import empty_to_null, quote_field, split_delimited
+from kinfold.sources.filesystem import arrow_path, make_folder
 
 SEPARATOR = "|"
 
@@ -34,6 +37,18 @@ def write_export(rows: DataFrame, folder: str, *, newline_column: bool = False,
     ).text(folder)
 
 
+def add_empty_exports(rows: DataFrame, folder: str, split_by: str) -> None:
+    """Make sure that a split export has a sub-folder for the whole number that each row has in ``split_by``."""
+    location = make_folder(rows.sparkSession, folder)
+
+    def make_folders(numbers: Iterable[Row]) -> None:
+        system, root = arrow_path(location)
+        for (number,) in numbers:
+            system.create_dir(f"{root}/{split_by}={number}")
+
+    rows.select(split_by).foreachPartition(make_folders)
+
+
 def read_export_records(spark: SparkSession, folder: str) -> DataFrame:
     """The exported records exactly as written (``record_text``), with the column they were split by, if any."""
     parts = spark.read.text(folder, wholetext=True)

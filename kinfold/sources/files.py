@@ -1,24 +1,27 @@
-"""Delivered files as DataFrames of raw records (``file_name``, ``raw_bytes``), and back.
+"""Delivered files as DataFrames of raw records (``file_name``, ``received_on``, ``raw_bytes``), and back.
 
-A delivery is either one plain file or, so that many tasks can write it, a folder ``file_name=<name>``
-whose parts follow each other in name order.
+A delivery is either one plain file or, so that many tasks can write it, a folder ``file_name=<name>`` whose parts
+follow each other in name order. It arrived on the day of the folder ``received_on=<day>`` that it lies in, or else
+on the day that it was last changed.
 """
 
 import re
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kinfold.operators.joins import lookup_join
 from kinfold.sources.filesystem import arrow_path, list_names, make_folder
 from kinfold.sources.layouts import Layout
 
@@ -26,108 +29,214 @@ BYTES_PER_RANGE = 32 * 1024 * 1024
 _RANGES_PER_TASK = 4
 
 _GLOB_MARKS = re.compile(r"[*?\[\]{}\\]")
+_LINE_END = re.compile(rb"[\r\n]")
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 # How Spark names the partition folder of an empty value.
 _UNNAMED = "__HIVE_DEFAULT_PARTITION__"
+# A part with this ending holds a single record, however long.
+_ONE_RECORD = ".one-record"
+_ORIGIN = ("file_name", "received_on")
 
 
 def read_feed(spark: SparkSession, input_dir: str, layout: Layout) -> DataFrame:
-    """The records of all files and folders in ``input_dir`` whose name starts with the feed's prefix."""
-    names = [name for name in list_names(spark, input_dir) if name.startswith(layout.file_prefix)]
-    if not names:
+    """The records of all of a feed's deliveries in ``input_dir``, of which there must be some."""
+    paths = feed_paths(spark, input_dir, layout)
+    if not paths:
         raise FileNotFoundError(f"{input_dir} holds no delivery named {layout.file_prefix}*")
-    paths = [_GLOB_MARKS.sub(r"\\\g<0>", f"{input_dir}/{name}") for name in names]
     if layout.record_length:
         return read_fixed_records(spark, paths, layout.record_length)
     return read_lines(spark, paths)
 
 
+def feed_paths(spark: SparkSession, input_dir: str, layout: Layout) -> list[str]:
+    """The files and folders in ``input_dir`` whose name starts with the feed's prefix."""
+    names = [name for name in list_names(spark, input_dir) if name.startswith(layout.file_prefix)]
+    return [_GLOB_MARKS.sub(r"\\\g<0>", f"{input_dir}/{name}") for name in names]
+
+
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Lines in any single-byte charset. The text reader splits large files and leaves the bytes alone."""
-    return _open(spark, "text", paths).select("file_name", F.col("value").cast("binary").alias("raw_bytes"))
+    """Lines in any single-byte charset. The text reader splits large files and leaves the bytes alone.
+
+    It does drop a byte order mark that opens a file, so the few such files are read in ranges instead.
+    """
+    files = list_files(spark, paths)
+    marked = [row.uri for row in files.mapInArrow(_marked_files, "uri string").collect()]
+    text = _open(spark, "text", paths).where(~F.col("uri").isin(marked))
+    lines = text.select(*_ORIGIN, F.col("value").cast("binary").alias("raw_bytes"))
+    if marked:
+        lines = lines.unionByName(read_ranges(file_ranges(files.where(F.col("uri").isin(marked)))).drop("place"))
+    return lines
 
 
 def read_fixed_records(
     spark: SparkSession, paths: str | list[str], record_length: int, bytes_per_range: int = BYTES_PER_RANGE
 ) -> DataFrame:
-    """Back-to-back records of one length. A cut-off last record comes out as a shorter one.
+    """Back-to-back records of one length. The cut-off last record of a file or part comes out as a shorter one.
+
+    Spark's own readers either take a file in one piece or fail on a cut-off record.
+    """
+    ranges = file_ranges(list_files(spark, paths), record_length, bytes_per_range)
+    return read_ranges(ranges, record_length).drop("place")
+
+
+def list_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The files that are not empty, with their origin, ``path`` and ``length``."""
+    return _open(spark, "binaryFile", paths).where(F.col("length") > 0).select(*_ORIGIN, "uri", "path", "length")
+
+
+def file_ranges(
+    files: DataFrame, record_length: int | None = None, size: int = BYTES_PER_RANGE, join_parts: bool = False
+) -> DataFrame:
+    """Divide files into ranges that tasks can read independently, each a list of ``pieces`` of files.
 
-    Files are divided into ranges of whole records that tasks read independently. Spark's own readers
-    either take a file in one piece or fail on a cut-off record.
+    With ``join_parts``, a delivery's parts are taken as the one file that they make up.
+    """
+    step = F.lit(max(size // record_length, 1) * record_length if record_length else size)
+    before, whole = F.lit(0), F.col("path").endswith(_ONE_RECORD)
+    if join_parts:
+        before, whole = F.sum("length").over(Window.partitionBy(*_ORIGIN).orderBy("path")) - files.length, F.lit(False)
+    step = F.when(whole, F.col("length")).otherwise(step)
+    first = F.col("before") - F.col("before") % step
+    cut = files.withColumn("before", before.cast("long")).withColumn(
+        "offset", F.explode(F.sequence(first, F.col("before") + F.col("length") - 1, step))
+    )
+    start = F.col("offset") - F.col("before")
+    ends = F.greatest(start, F.lit(0)).alias("start"), F.least(start + step, "length").alias("end")
+    piece = F.struct("path", *ends, whole.alias("is_one_record"))
+    if join_parts:
+        return cut.groupBy(*_ORIGIN, "offset").agg(F.sort_array(F.collect_list(piece)).alias("pieces")).drop("offset")
+    return cut.select(*_ORIGIN, F.array(piece).alias("pieces"))
+
+
+def read_ranges(ranges: DataFrame, record_length: int | None = None) -> DataFrame:
+    """The records or, without a length, the lines that start in each range, with their ``place`` in it from 0.
+
+    A line ends with CR LF, LF or CR. The ranges' other columns are repeated on each of their records.
     """
-    step = max(bytes_per_range // record_length, 1) * record_length
-    starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(step))
-    files = _open(spark, "binaryFile", paths).where(F.col("length") > 0)
-    ranges = files.select("file_name", "path", "length", F.explode(starts).alias("start"))
     # The list of ranges is tiny, so Spark would merge it into one task unless it is given a number.
     count = max(ranges.count(), 1)
-    tasks = max(count // _RANGES_PER_TASK, min(count, spark.sparkContext.defaultParallelism))
-    read = partial(_read_ranges, step, record_length)
-    return ranges.repartition(tasks).mapInArrow(read, "file_name string, raw_bytes binary")
+    tasks = max(count // _RANGES_PER_TASK, min(count, ranges.sparkSession.sparkContext.defaultParallelism))
+    schema = StructType(ranges.drop("pieces").schema.fields).add("place", "long").add("raw_bytes", "binary")
+    return ranges.repartition(tasks).mapInArrow(partial(_read_ranges, record_length), schema)
 
 
-def restore_feed(archive: DataFrame, input_dir: str, layout: Layout) -> None:
-    """Write a feed's archived records back as the files that were delivered, for :func:`read_feed`."""
-    folder = f"{input_dir}/{layout.file_prefix}"
-    order = ("file_name", "line_id")
-    ordered = archive.select(*order, "raw_bytes").repartitionByRange(*order).sortWithinPartitions(*order)
+def restore_feed(archive: DataFrame, input_dir: str, layout: Layout, dated: bool = False) -> None:
+    """Write a feed's archived records back as the files that were delivered, for :func:`read_feed`.
+
+    If they are to be ``dated``, each lies in the folder of the day on which the last of it arrived.
+    """
+    folder, folders = f"{input_dir}/{layout.file_prefix}", ["received_on"] * dated + ["file_name"]
+    records = archive.select("file_name", "line_id", "raw_bytes")
+    if dated:
+        days = archive.groupBy("file_name").agg(F.max("received_on").cast("string").alias("received_on"))
+        records = lookup_join(records, days, ["file_name"])
+    ordered = records.repartitionByRange("file_name", "line_id").sortWithinPartitions(*folders, "line_id")
     if layout.record_length:
         write = partial(_write_records, make_folder(archive.sparkSession, folder), layout.record_length)
-        ordered.mapInArrow(write, "part string").write.format("noop").mode("append").save()
-        return
-    raw = F.col("raw_bytes")
-    # The text reader drops a byte order mark that opens a part. An empty line before it keeps it in place.
-    line = F.when(F.substring(raw, 1, 3) == F.lit(_BYTE_ORDER_MARK), F.concat(F.lit(b"\n"), raw)).otherwise(raw)
-    ordered.select("file_name", line.cast("string")).write.partitionBy("file_name").text(folder)
+        parts = ordered.select(*folders, "raw_bytes").mapInArrow(write, "part string")
+        parts.write.format("noop").mode("append").save()
+    else:
+        lines = ordered.select(*folders, F.col("raw_bytes").cast("string"))
+        lines.write.partitionBy(*folders).text(folder, lineSep=layout.line_end)
 
 
 def _open(spark: SparkSession, file_format: str, paths: str | list[str]) -> DataFrame:
-    """Files in one of Spark's formats, with the name of the delivery that each belongs to."""
+    """Files in one of Spark's formats, with their ``uri`` and the name and day of the delivery that each is of."""
     files = spark.read.format(file_format).load(paths)
-    if "file_name" not in files.columns:
-        return files.withColumn("file_name", F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))))
-    if dict(files.dtypes)["file_name"] != "string":
+    if dict(files.dtypes).get("file_name", "string") != "string":
         schema = StructType(files.drop("file_name").schema.fields).add("file_name", "string")
         files = spark.read.format(file_format).schema(schema).load(paths)
-    return files.fillna({"file_name": ""})
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    day = "received_on" if "received_on" in files.columns else "_metadata.file_modification_time"
+    return files.withColumns(
+        {
+            "uri": F.col("_metadata.file_path"),
+            "file_name": F.coalesce("file_name", F.lit("")) if "file_name" in files.columns else name,
+            "received_on": F.col(day).cast("date"),
+        }
+    )
+
 
+def _open_file(location: str) -> pa.NativeFile:
+    system, path = arrow_path(location)
+    return system.open_input_file(path)
 
-def _read_ranges(step: int, record_length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _marked_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for wanted in batch.to_pylist():
-            system, path = arrow_path(wanted["path"])
-            with system.open_input_file(path) as file:
-                data = file.read_at(min(step, wanted["length"] - wanted["start"]), wanted["start"])
-            bounds = np.append(np.arange(0, len(data), record_length), len(data)).astype(np.int32)
-            buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
-            records = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
-            yield pa.record_batch({"file_name": pa.repeat(wanted["file_name"], len(records)), "raw_bytes": records})
+        for number, path in enumerate(batch["path"].to_pylist()):
+            with _open_file(path) as file:
+                if file.read(len(_BYTE_ORDER_MARK)) == _BYTE_ORDER_MARK:
+                    yield batch.select(["uri"]).slice(number, 1)
+
+
+def _read_ranges(record_length: int | None, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for number, pieces in enumerate(batch["pieces"].to_pylist()):
+            data = b"".join(_read_piece(piece, whole_lines=not record_length) for piece in pieces)
+            if record_length:
+                step = len(data) if pieces[0]["is_one_record"] else record_length
+                bounds = np.append(np.arange(0, len(data), step), len(data)).astype(np.int32)
+                buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+                records = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+            else:
+                records = pa.array(data.splitlines(), pa.binary())
+            origin = batch.drop_columns("pieces").take(np.full(len(records), number))
+            yield origin.append_column("place", pa.array(np.arange(len(records)))).append_column("raw_bytes", records)
+
+
+def _read_piece(piece: dict, whole_lines: bool) -> bytes:
+    start, end = piece["start"], piece["end"]
+    with _open_file(piece["path"]) as file:
+        if whole_lines:
+            start, end = _next_line_start(file, start), _next_line_start(file, end)
+        return file.read_at(end - start, start)
+
+
+def _next_line_start(file: pa.NativeFile, position: int, window: int = 1 << 16) -> int:
+    """The first place from ``position`` on where a line starts, or else the end of the file."""
+    if not position:
+        return 0
+    for start in range(position - 1, file.size(), window):
+        if found := _LINE_END.search(file.read_at(window, start)):
+            line_end = start + found.start()
+            return line_end + (2 if file.read_at(2, line_end) == b"\r\n" else 1)
+    return file.size()
 
 
 def _write_records(folder: str, record_length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write each part under a hidden name and then move it in place, so that a retried task repeats itself."""
     system, root = arrow_path(folder)
-    for (file_name, part), records in groupby(_assign_parts(batches, record_length), key=itemgetter(0)):
-        escaped = "".join(quote(letter, safe="") if letter.isascii() else letter for letter in file_name)
-        delivery = f"{root}/file_name={escaped or _UNNAMED}"
-        system.create_dir(delivery)
-        draft = f"{delivery}/_{uuid.uuid4().hex}"
-        with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as file:
-            for _, record in records:
-                file.write(record)
-        system.move(draft, f"{delivery}/{part}")
+    for (delivery, part), stretches in groupby(_assign_parts(batches, record_length), key=itemgetter(0)):
+        system.create_dir(f"{root}/{delivery}")
+        draft = f"{root}/{delivery}/_{uuid.uuid4().hex}"
+        with system.open_output_stream(draft, compression=None) as file:
+            for _, stretch in stretches:
+                file.write(stretch)
+        system.move(draft, f"{root}/{delivery}/{part}")
         yield pa.record_batch({"part": [part]})
 
 
-def _assign_parts(batches: Iterable[pa.RecordBatch], record_length: int) -> Iterator[tuple[tuple[str, str], bytes]]:
-    """Give each record its delivery and part.
+def _assign_parts(batches: Iterable[pa.RecordBatch], record_length: int) -> Iterator[tuple[tuple[str, str], pa.Buffer]]:
+    """Cut the records into stretches, and give each its delivery's folder and its part.
 
-    A record of the wrong length ends its part, so that it cannot shift those after it. An overlong one
-    would read as a good record and a short one, so it is kept in a part that readers pass over.
+    A short record ends its part, so that it cannot shift those after it. An overlong one would read as a good
+    record and a short one, so it gets a part of its own that is read whole.
     """
     task, piece = TaskContext.get().partitionId(), 0
-    for batch in batches:
-        for file_name, record in zip(batch["file_name"].to_pylist(), batch["raw_bytes"].to_pylist()):
-            kind = "_overlong" if len(record) > record_length else "part"
-            yield (file_name, f"{kind}-{task:07d}-{piece:09d}"), record
-            piece += len(record) not in (0, record_length)
+    for batch in filter(len, batches):
+        records, names = batch["raw_bytes"], batch["file_name"]
+        lengths = pc.binary_length(records).to_numpy()
+        is_odd, is_overlong = (lengths != record_length) & (lengths > 0), lengths > record_length
+        cuts = pc.not_equal(names[1:], names[:-1]).to_numpy(zero_copy_only=False) | is_odd[:-1] | is_overlong[1:]
+        bounds = np.flatnonzero(np.concatenate([[True], cuts, [True]])).astype(np.int32)
+        stretches = pc.binary_join(pa.ListArray.from_arrays(bounds, records), b"")
+        for (start, end), stretch in zip(pairwise(bounds), stretches):
+            (origin,) = batch.drop_columns("raw_bytes").slice(start, 1).to_pylist()
+            delivery = "/".join(f"{name}={_escaped(value)}" for name, value in origin.items())
+            yield (delivery, f"part-{task:07d}-{piece:09d}{_ONE_RECORD * int(is_overlong[start])}"), stretch.as_buffer()
+            piece += is_odd[end - 1]
+
+
+def _escaped(value: str) -> str:
+    return "".join(quote(letter, safe="") if letter.isascii() else letter for letter in value) or _UNNAMED

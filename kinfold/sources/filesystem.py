@@ -1,5 +1,7 @@
 """The little file system access that Spark's readers and writers do not offer."""
 
+import uuid
+from contextlib import closing
 from urllib.parse import quote
 
 import pyarrow.fs
@@ -16,16 +18,46 @@ def make_folder(spark: SparkSession, folder: str) -> str:
     return system.makeQualified(path).toString()
 
 
-def make_marker(spark: SparkSession, location: str) -> None:
-    """Create an empty file that must not exist yet."""
+def make_marker(spark: SparkSession, location: str, content: str = "") -> None:
+    """Create a small file that must not exist yet. It appears whole or not at all."""
+    draft = f"{location.rpartition('/')[0]}/.{uuid.uuid4().hex}"
+    system, path = _hadoop_path(spark, draft)
+    with closing(system.create(path)) as stream:
+        stream.write(content.encode())
+    rename(spark, draft, location)
+
+
+def read_marker(spark: SparkSession, location: str) -> str:
+    """What :func:`make_marker` wrote."""
+    system, path = _hadoop_path(spark, location)
+    with closing(system.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def rename(spark: SparkSession, location: str, target: str) -> None:
+    """Give a file or folder that the caller has made itself a name that nothing has yet."""
+    system, path = _hadoop_path(spark, target)
+    if system.exists(path) or not system.rename(_hadoop_path(spark, location)[1], path):
+        raise FileExistsError(f"{location} could not become {target}. Is another job writing there?")
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is such a file or folder."""
     system, path = _hadoop_path(spark, location)
-    system.create(path, False).close()
+    return system.exists(path)
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in a folder."""
+    system, path = _hadoop_path(spark, folder)
+    return system.getContentSummary(path).getLength()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder; none if it does not exist."""
+    """The names in a folder that do not start with a dot; none if it does not exist."""
     system, path = _hadoop_path(spark, folder)
-    return [status.getPath().getName() for status in system.listStatus(path)] if system.exists(path) else []
+    names = [status.getPath().getName() for status in system.listStatus(path)] if system.exists(path) else []
+    return [name for name in names if not name.startswith(".")]
 
 
 def remove(spark: SparkSession, location: str) -> None:

@@ -1,6 +1,7 @@
 """Record layouts of the five legacy feeds."""
 
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 
 from kinfold.functions.numbers import PRICE
 from kinfold.sources.charsets import EBCDIC_8859_2, ISO_8859_1, ISO_8859_2, WINDOWS_1250, Charset
@@ -40,6 +41,7 @@ class Layout:
         fields: its fields in record order.
         separator: the character between fields; without one, fields are cut by width.
         record_length: bytes per record in files without line ends; without one, records are lines.
+        line_end: what its sender puts after a line. Readers take any line end.
     """
 
     feed: str
@@ -49,6 +51,7 @@ class Layout:
     fields: tuple[Field, ...]
     separator: str | None = None
     record_length: int | None = None
+    line_end: str = "\n"
 
     @property
     def columns(self) -> list[str]:
@@ -63,6 +66,8 @@ class Layout:
 
 # Field names, widths and charsets below are fixed by the systems that send the files.
 
+RECORD_LENGTH = 307
+
 A_CUSTOMERS = Layout(
     feed="a_customer_lines",
     table="a_customers",
@@ -105,6 +110,7 @@ B_CUSTOMERS = Layout(
     file_prefix="b-customers",
     charset=WINDOWS_1250,
     separator="|",
+    line_end="\r\n",
     fields=(
         Field("custid", data_type="bigint"),
         Field("fname"),
@@ -122,6 +128,7 @@ B_TRANSACTIONS = Layout(
     file_prefix="b-transactions",
     charset=ISO_8859_1,
     separator=",",
+    line_end="\r\n",
     fields=(
         Field("transid", data_type="bigint"),
         Field("prodid"),
@@ -137,7 +144,7 @@ CUST_INFO = Layout(
     table="cust_info",
     file_prefix="cust-info",
     charset=EBCDIC_8859_2,
-    record_length=307,
+    record_length=RECORD_LENGTH,
     fields=(
         Field("id", 9, "bigint"),
         Field("fname", 42),
@@ -156,3 +163,8 @@ CUSTOMER_FEEDS = (A_CUSTOMERS, B_CUSTOMERS, CUST_INFO)
 LEDGER_FEEDS = (A_TRANSACTIONS, B_TRANSACTIONS)
 FEEDS = (*CUSTOMER_FEEDS, *LEDGER_FEEDS)
 FIXED_WIDTH_FEEDS = tuple(layout for layout in FEEDS if layout.separator is None)
+
+
+def with_record_length(record_length: int, feeds: Iterable[Layout] = FEEDS) -> list[Layout]:
+    """The feeds, with income records of another length: more than the fields need if they end in a line break."""
+    return [replace(layout, record_length=record_length) if layout.record_length else layout for layout in feeds]

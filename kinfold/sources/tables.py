@@ -5,6 +5,8 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from kinfold.sources import layouts
+from kinfold.sources.filesystem import exists
+from kinfold.sources.records import loaded_rows
 
 # What plans take as input: DataFrames by table name. A dict works as well as StoredTables.
 Tables = Mapping[str, DataFrame]
@@ -26,14 +28,21 @@ SCHEMAS = {
 
 
 class StoredTables(Mapping[str, DataFrame]):
-    """The tables ``<folder>/<name>.parquet``, each opened with its declared schema when asked for."""
+    """The tables ``<folder>/<name>.parquet``, each opened with its declared schema when asked for.
+
+    A folder into which delivered files were staged serves as well; its tables are the rows that were loaded.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._spark.read.schema(SCHEMAS[name]).parquet(f"{self._folder}/{name}.parquet")
+        schema, staged = SCHEMAS[name], f"{self._folder}/{name}"
+        if exists(self._spark, staged):
+            return loaded_rows(self._spark.read.schema(f"{schema}, outcome string").parquet(staged))
+        columns = [column.split()[0] for column in schema.split(", ")]
+        return self._spark.read.schema(schema).parquet(f"{staged}.parquet").selectExpr(*columns)
 
     def __iter__(self) -> Iterator[str]:
         return iter(SCHEMAS)

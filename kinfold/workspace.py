@@ -15,7 +15,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from kinfold.session import is_local
-from kinfold.sources.filesystem import remove, remove_on_exit
+from kinfold.sources.filesystem import make_folder, remove, remove_on_exit
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -49,6 +49,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder in the shared one, which is removed when the application ends."""
+    folder = scratch_folder(spark, purpose)
+    remove_on_exit(spark, make_folder(spark, folder))
+    return folder
+
+
 def output_folder(spark: SparkSession, output: str | None, name: str) -> str:
     """Where a job writes the result ``name``: in that sub-folder of ``output``, or else in a scratch folder.
 

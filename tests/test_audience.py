@@ -8,11 +8,25 @@ from pyspark.sql import functions as F
 
 from kinfold import StoredTables, Thresholds
 from kinfold.cli import main
-from kinfold.plans.audience import campaigns, income, jobs
+from kinfold.operators.ranking import FEW_ROWS
+from kinfold.plans.audience import campaigns, income, jobs, steps
 from kinfold.plans.audience.selection import Audience
+from kinfold.plans.ingest.jobs import resumable_delivery_load
 from kinfold.sources import layouts
 from kinfold.sources.export import read_export, read_export_records
-from tests.support import a_sale, assert_matches_definition, b_sale, bag, ebcdic, fixed_width, person, write_tables
+from kinfold.workspace import shared_folder
+from tests.support import (
+    a_sale,
+    assert_matches_definition,
+    b_sale,
+    bag,
+    ebcdic,
+    files_in,
+    fixed_width,
+    person,
+    rows_in,
+    write_tables,
+)
 
 THRESHOLDS = Thresholds(income_threshold=1000, transaction_threshold=100, vip_income=5000, max_reject=2)
 
@@ -131,6 +145,42 @@ def test_the_command_line_goes_from_files_to_the_export(spark, input_dir, tmp_pa
     assert bag(read_export_records(spark, str(tmp_path / "output/export"))) == expected
 
 
+def test_answers_come_from_the_files_and_the_staged_rows_serve_other_jobs(spark, input_dir, tmp_path):
+    records = (input_dir / "cust-info.dat").read_bytes()
+    with_breaks = (records[start : start + 307] + b"\x25" for start in range(0, len(records), 307))
+    (input_dir / "cust-info.dat").write_bytes(b"".join(with_breaks))
+    answers = jobs.answer_questions(
+        spark, str(input_dir), str(tmp_path), THRESHOLDS, newline_column=True, record_length=308
+    )
+    counts = {"a_inner_rows": 3, "a_outer_rows": 10, "b_inner_rows": 6, "b_outer_rows": 7, "vip_rows": 2}
+    assert bag(answers) == bag(
+        [
+            ("top_income", 8000, "C", 208, "ŁUCJA", "BEYONDTHECAP"),
+            ("top_spender", 500, "A", 6, "ŁUCJA", "VIPWHOSPENDS"),
+            *((question, count, *[None] * 4) for question, count in {**counts, "audience_rows": 12}.items()),
+        ]
+    )
+    assert dict(answers.dtypes)["answer"] == "decimal(38,2)"
+    exported = read_export_records(spark, f"{tmp_path}/export")
+    assert bag(exported) == bag((joined([*row, '"\n"'], "|"),) for row in MEMBERS)
+    assert steps.top_income(spark, f"{tmp_path}/staged", THRESHOLDS).first().id == 208
+    assert steps.top_spender(spark, f"{tmp_path}/staged", THRESHOLDS).first().a_id == 6
+
+
+def test_delivered_files_reach_the_loader_through_the_archive(spark, input_dir, tmp_path):
+    main(["archive", str(input_dir), str(tmp_path / "archive")])
+    manifest = resumable_delivery_load(spark, str(tmp_path / "archive")).select("file_name", "loaded", "control_total")
+    assert bag(manifest) == bag(
+        [
+            ("a-customers.dat", 10, None),
+            ("a-transactions.dat", 12, 2989),
+            ("b-customers.dat", 6, None),
+            ("b-transactions.dat", 8, Decimal("2169.50")),
+            ("cust-info.dat", 7, 35_000),
+        ]
+    )
+
+
 def test_the_command_line_lists_and_runs_jobs(spark, tmp_path, capsys):
     main(["list"])
     assert "customer_audience" in capsys.readouterr().out
@@ -152,10 +202,29 @@ def test_a_placeholder_identity_is_noticed_and_multiplies_as_any_other(spark, tm
         cust_info=[(number, *nobody, 60_000, "O", "") for number in range(2)],
     )
     audience = Audience(StoredTables(spark, data_dir))
-    assert audience.crowded
+    assert audience.crowds.tiled.count() == 1
     assert_matches_definition(audience.members, data_dir, "customer_audience")
 
 
+@pytest.mark.parametrize("partners", [0, 1])
+def test_only_the_rows_of_a_crowd_that_has_partners_are_written_out(spark, tmp_path, partners):
+    ordinary, crowd = range(10_000, 30_000), range(1500)
+    names = dict.fromkeys(crowd, "Brak") | {number: f"N{number}" for number in ordinary}
+    data_dir = write_tables(
+        tmp_path,
+        a_customers=[(number, *person(name), "") for number, name in names.items()],
+        a_transactions=[a_sale(number, 300_001) for number in names],
+        b_customers=[(number, *[None] * 6) for number in crowd] + [(-1, *person("Brak"))] * partners,
+        b_transactions=[b_sale(-1, 1)],
+    )
+    before = files_in(shared_folder(spark))
+    audience = Audience(StoredTables(spark, data_dir))
+    assert audience.members.count() == len(crowd) + len(ordinary)
+    assert (audience.crowds.tiled is not None) == bool(partners)
+    # The crowd passes through two joins.
+    assert rows_in(files_in(shared_folder(spark)).keys() - before) < 2 * len(crowd) * partners + 10
+
+
 def test_reports_count_a_trillion_rows_without_forming_them(spark, tmp_path):
     nobody, accounts = person("Brak"), range(1, 20_001)
     data_dir = write_tables(
@@ -176,8 +245,8 @@ def test_reports_count_a_trillion_rows_without_forming_them(spark, tmp_path):
 
 
 def test_a_cap_too_large_to_broadcast_removes_the_same_ids(spark):
-    rows = [(number % 9000, number * 7919 % 500) for number in range(2 * income.SMALL_CAP)]
-    cap = income.SMALL_CAP + 17
+    rows = [(number % 9000, number * 7919 % 500) for number in range(2 * FEW_ROWS)]
+    cap = FEW_ROWS + 17
     expected = {}
     for rank, (number, est_income) in enumerate(sorted(rows, key=lambda row: (-row[1], row[0]))[:cap], start=1):
         expected.setdefault(number, (number, rank, est_income))
@@ -192,6 +261,19 @@ def test_each_campaign_gets_an_export_of_its_own(spark, awkward_data, tmp_path):
         assert bag(read_export(spark, f"{tmp_path}/campaigns/campaign_id={campaign_id}", own.schema)) == bag(own)
 
 
+def test_any_number_of_campaigns_runs_at_once(spark, tmp_path):
+    settings = [(number, "", 1000, 100, 5000, 2) for number in range(10_000)] + [(-1, "", 8000, 499, 9000, 2)]
+    members = campaigns.campaign_audiences(StoredTables(spark, write_tables(tmp_path, **TABLES, campaigns=settings)))
+    ids = members.groupBy("campaign_id").agg(F.sort_array(F.collect_list("id")))
+    assert dict(ids.collect()) == dict.fromkeys(range(10_000), sorted(row[0] for row in MEMBERS)) | {-1: [6]}
+
+
+def test_the_control_group_job_holds_back_one_member_of_each_small_source(spark, tmp_path):
+    drawn = jobs.audience_control_group(spark, write_tables(tmp_path, **TABLES), THRESHOLDS).collect()
+    assert bag((row.id, row.source, row.audience_rows) for row in drawn) == bag((*row[:2], 1) for row in MEMBERS)
+    assert sorted(row.source for row in drawn if row.arm == "control") == ["A", "B", "C"]
+
+
 def test_mailed_and_set_aside_rows_add_up_to_the_audience(spark, awkward_data, tmp_path):
     people = jobs.deduplicated_audience(spark, awkward_data, output=str(tmp_path))
     assert bag(read_export(spark, str(tmp_path / "mailing/list"), people.schema)) == bag(people)
