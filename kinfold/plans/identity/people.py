@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.functions.identity import IDENTITY, joined_fields
-from kinfold.operators.frames import stack
 from kinfold.operators.graphs import connected_components, star_edges
 from kinfold.operators.joins import lookup_join
 from kinfold.plans.identity.records import account, is_complete
@@ -13,7 +12,17 @@ from kinfold.workspace import materialize
 
 def identity_clusters(records: DataFrame) -> DataFrame:
     """Every account with its person, named after the first account, and the person's number of accounts."""
-    holdings = materialize(_holdings(records).distinct())
+    return clusters_of(holdings_of(records))
+
+
+def holdings_of(records: DataFrame) -> DataFrame:
+    """Each ``account`` with every complete ``identity`` that it has, and with null for its incomplete ones."""
+    identity = F.when(is_complete(), joined_fields(IDENTITY)).alias("identity")
+    return materialize(records.select(account(), identity).distinct())
+
+
+def clusters_of(holdings: DataFrame) -> DataFrame:
+    """The :func:`identity_clusters` of the records that the holdings come from."""
     return group_accounts(holdings, star_edges(holdings.dropna(), "identity", "account"))
 
 
@@ -22,45 +31,11 @@ def group_accounts(accounts: DataFrame, links: DataFrame) -> DataFrame:
     groups = connected_components(links).withColumnRenamed("node", "account")
     return lookup_join(accounts.select("account").distinct(), groups, ["account"], "left").select(
         "account.*",
-        *_person_columns(F.coalesce("component", "account")),
+        *person_columns(F.coalesce("component", "account")),
         F.coalesce("size", F.lit(1)).alias("accounts"),
     )
 
 
-def extend_clusters(mapping: DataFrame, stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Bring the :func:`identity_clusters` of ``stored`` records up to date with ``delivered`` ones.
-
-    Known people take part as single nodes, and only if a delivery touches them, so the graph is as small
-    as the delivery. They sort before new accounts, which is what keeps existing person ids in place.
-    ``change_kind`` is 'same' or 'merged' for a stored account, and 'joined' or 'new' for a delivered one.
-    """
-    known = mapping.select(
-        account(), F.struct(F.col("person_source").alias("source"), F.col("person_id").alias("id")).alias("person")
-    )
-    node = F.struct(F.isnull("person").alias("is_new"), F.coalesce("person", "account").alias("label"))
-    arrived = materialize(_holdings(delivered).distinct())
-    # The stored holders of an identity are one person already, so any one of them stands for all.
-    touched = lookup_join(_holdings(stored), arrived.select("identity").distinct(), ["identity"], "semi")
-    holdings = stack([arrived, touched.groupBy("identity").agg(F.min("account").alias("account"))])
-    holdings = materialize(lookup_join(holdings, known, ["account"], "left").withColumn("node", node))
-    groups = connected_components(star_edges(holdings.where(F.isnotnull("identity")), "identity", "node"))
-
-    accounts = stack([known, holdings.where(F.isnull("person")).select("account").distinct()])
-    group = F.coalesce("component", "node")
-    change_kind = (
-        F.when(group.is_new, "new")
-        .when(F.isnull("person"), "joined")
-        .when(group.label == F.col("person"), "same")
-        .otherwise("merged")
-    )
-    return lookup_join(accounts.withColumn("node", node), groups, ["node"], "left").select(
-        "account.*", *_person_columns(group.label), change_kind.alias("change_kind")
-    )
-
-
-def _holdings(records: DataFrame) -> DataFrame:
-    return records.select(account(), F.when(is_complete(), joined_fields(IDENTITY)).alias("identity"))
-
-
-def _person_columns(person: Column) -> list[Column]:
+def person_columns(person: Column) -> list[Column]:
+    """The account that names a person, as two columns."""
     return [person["source"].alias("person_source"), person["id"].alias("person_id")]

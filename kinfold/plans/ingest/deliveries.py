@@ -1,5 +1,7 @@
 """Loading delivered files exactly once, however often the load is stopped and started."""
 
+from itertools import islice
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,40 +35,36 @@ class DeliveryLoader:
     @property
     def rows(self) -> DataFrame:
         """The staged table: the good rows of all finished files, with where each came from."""
-        return self._batches.appended("rows")
+        return loaded_rows(self._batches.read("records"))
 
     @property
     def quarantine(self) -> DataFrame:
         """The bad records of all finished files."""
-        return self._batches.appended("quarantine")
+        return self._batches.read("quarantine")
 
     @property
     def manifest(self) -> DataFrame:
         """One line per finished file, with its record counts and control total."""
-        return self._batches.appended("manifest")
-
-    def load(self, offered: DataFrame, files_per_batch: int = FILES_PER_BATCH) -> None:
-        """Load every file among the offered records that is not finished yet."""
-        while self.load_batch(offered, files_per_batch) == files_per_batch:
-            pass
+        return self._batches.read("manifest")
 
-    def load_batch(self, offered: DataFrame, max_files: int) -> int:
-        """Load the next unfinished files in name order, and say how many there were."""
-        started = bool(self._batches.numbers())
-        pending = offered.select("file_name").distinct()
+    def load(self, offered: DataFrame, files_per_batch: int = FILES_PER_BATCH, max_files: int | None = None) -> int:
+        """Load the unfinished files among the offered records in name order, and say how many there were."""
+        pending, started = offered.select("file_name").distinct(), bool(self._batches.current().tables)
         if started:
             pending = pending.join(self.manifest, "file_name", "anti")
-        names = [row.file_name for row in pending.orderBy("file_name").take(max_files)]
-        if names or not started:
+        waiting = islice((row.file_name for row in pending.orderBy("file_name").toLocalIterator()), max_files)
+        count = 0
+        # The first batch is published even without files, so that the tables exist.
+        while (names := list(islice(waiting, files_per_batch))) or not started:
             # Naming the files lets Spark pass over all others without reading them.
             self._load(offered.where(F.col("file_name").isin(names)))
-        return len(names)
+            count, started = count + len(names), True
+        return count
 
     def _load(self, records: DataFrame) -> None:
-        parsed = parse_records(records, self._layout)
         with self._batches.draft() as batch:
-            rows = batch.write("rows", loaded_rows(parsed))
-            quarantine = batch.write("quarantine", rejected_records(parsed, self._layout))
+            parsed = batch.append("records", parse_records(records, self._layout))
+            rows, quarantine = loaded_rows(parsed), batch.append("quarantine", rejected_records(parsed, self._layout))
             # Counting the input and what was written apart makes the manifest a check on the load.
             tallies = [
                 records.selectExpr("file_name", "length(raw_bytes) AS record_length"),
@@ -74,7 +72,7 @@ class DeliveryLoader:
                 rows.select("file_name", F.lit(True).alias("was_loaded"), self._control_value().alias("control")),
             ]
             manifest = stack(tallies).groupBy(F.lit(self._layout.feed).alias("feed"), "file_name")
-            batch.write("manifest", manifest.agg(*self._manifest_columns()))
+            batch.append("manifest", manifest.agg(*self._manifest_columns()))
 
     def _manifest_columns(self) -> list[Column]:
         has_control = self._layout.table in _CONTROL_VALUES

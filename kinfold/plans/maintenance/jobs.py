@@ -7,13 +7,11 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kinfold.plans.identity import people
-from kinfold.plans.identity.records import clean_records
-from kinfold.plans.maintenance import changes, merges
+from kinfold.plans.maintenance import changes, merges, person_ids
 from kinfold.plans.maintenance.table import MaintainedTable
 from kinfold.settings import DEFAULTS, Thresholds
 from kinfold.sources import layouts
-from kinfold.sources.layouts import Layout
+from kinfold.sources.layouts import RECORD_LENGTH, Layout, with_record_length
 from kinfold.sources.staging import stage_feeds
 from kinfold.sources.tables import StoredTables, Tables, write_table
 from kinfold.sources.versions import Versions
@@ -41,23 +39,23 @@ def refresh_spend_totals(
     return merges.with_crossings(totals, thresholds.transaction_threshold)
 
 
-def income_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def income_history(
+    spark: SparkSession, data_dir: str, output: str | None = None, record_length: int = RECORD_LENGTH
+) -> DataFrame:
     """Keep each person's income and tenure as dated versions, and set aside the estimates without a date."""
-    table = MaintainedTable([layouts.CUST_INFO], merges.start_history, merges.merge_history, merges.undated)
+    feeds = with_record_length(record_length, [layouts.CUST_INFO])
+    table = MaintainedTable(feeds, merges.start_history, merges.merge_history)
     history = table.update(_versions(spark, output, "income_history"), StoredTables(spark, data_dir))
     return merges.history_versions(history)
 
 
-def stable_person_ids(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stable_person_ids(
+    spark: SparkSession, data_dir: str, output: str | None = None, record_length: int = RECORD_LENGTH
+) -> DataFrame:
     """Extend the grouping of stored accounts into people with all delivered records, keeping its ids."""
-    tables, versions = StoredTables(spark, data_dir), _versions(spark, output, "person_ids")
-    stored = clean_records(tables)
-    if not versions.numbers():
-        with versions.draft() as draft:
-            draft.write("rows", people.identity_clusters(stored))
-    with versions.draft() as draft:
-        delivered = clean_records(_deliveries(spark, tables, layouts.CUSTOMER_FEEDS, draft.folder))
-        return draft.write("rows", people.extend_clusters(versions.first("rows"), stored, delivered))
+    feeds = with_record_length(record_length, layouts.CUSTOMER_FEEDS)
+    table = MaintainedTable(feeds, person_ids.start_people, person_ids.merge_people)
+    return table.update(_versions(spark, output, "person_ids"), StoredTables(spark, data_dir))
 
 
 def b_customer_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -68,11 +66,15 @@ def b_customer_changes(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def audience_delta(
-    spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULTS, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    thresholds: Thresholds = DEFAULTS,
+    output: str | None = None,
+    record_length: int = RECORD_LENGTH,
 ) -> DataFrame:
     """Write out who enters, leaves or changes in the audience because of the deliveries."""
     tables, folder = StoredTables(spark, data_dir), output_folder(spark, output, "audience_delta")
-    delivered = _deliveries(spark, tables, layouts.FEEDS, folder)
+    delivered = _deliveries(spark, tables, with_record_length(record_length), folder)
     return write_table(changes.audience_delta(tables, delivered, thresholds), f"{folder}/differences")
 
 

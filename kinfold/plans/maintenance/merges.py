@@ -1,7 +1,8 @@
 """How each maintained table starts from the stored rows and how it takes in delivered ones.
 
 Delivered rows carry the ``file_name``, ``line_id`` and ``received_on`` of their line. A table keeps enough
-of that to decide later conflicts, so deliveries may be applied in any order.
+of that to decide later conflicts, so deliveries may be applied in any order. A merge looks up the old rows of the
+delivered keys alone, and writes their new ones alone.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -11,18 +12,19 @@ from kinfold.functions.dates import iso_day
 from kinfold.functions.identity import IDENTITY, exact_identity
 from kinfold.functions.numbers import MONEY, total
 from kinfold.operators.frames import greatest_per_key, stack, upper_strings
-from kinfold.operators.joins import merge_by_key
 from kinfold.plans.ledger.entries import ACCOUNT, LEDGERS, TRANSACTION_FIELDS, account_spend, entries, shop_rows
 from kinfold.sources.layouts import CUST_INFO
 from kinfold.sources.tables import Tables
+from kinfold.sources.versions import Draft
+from kinfold.workspace import materialize
 
 _TRANSACTION = ("source", "transid")
 _ESTIMATE = ("est_income", "own_or_rent")
 
 
-def start_customers(stored: Tables) -> DataFrame:
-    """Shop A's stored customers as a merge target."""
-    return stored["a_customers"].select(
+def start_customers(draft: Draft, stored: Tables) -> None:
+    """Write shop A's stored customers as a merge target."""
+    customers = stored["a_customers"].select(
         "custid",
         *exact_identity(),
         F.upper("preferred").alias("preferred"),
@@ -30,51 +32,46 @@ def start_customers(stored: Tables) -> DataFrame:
         F.lit(None).cast("date").alias("updated_on"),
         F.lit(None).cast("bigint").alias("line_id"),
     )
+    draft.upsert("rows", customers, ["custid"])
 
 
-def merge_customers(target: DataFrame, delivered: Tables) -> DataFrame:
+def merge_customers(draft: Draft, delivered: Tables) -> None:
     """Let the latest line of each delivered ``custid`` take the place of all its rows."""
-
-    def latest(rows: DataFrame) -> DataFrame:
-        was_stored = F.bool_or(F.col("merge_action") != "inserted")
-        return (
-            rows.groupBy("custid")
-            .agg(
-                F.max(F.struct("updated_on", "line_id", *IDENTITY, "preferred")).alias("winner"),
-                F.when(was_stored, "replaced").otherwise("inserted").alias("merge_action"),
-            )
-            .select("custid", "winner.*", "merge_action")
+    was_stored = F.bool_or(F.col("merge_action") != "inserted")
+    latest = (
+        _with_old_rows(draft, delivered["a_customers"].withColumnRenamed("received_on", "updated_on"))
+        .groupBy("custid")
+        .agg(
+            F.max(F.struct("updated_on", "line_id", F.struct(*IDENTITY, "preferred").alias("line"))).alias("winner"),
+            F.when(was_stored, "replaced").otherwise("inserted").alias("merge_action"),
         )
-
-    lines = delivered["a_customers"].withColumnRenamed("received_on", "updated_on")
-    return merge_by_key(target, lines, ["custid"], latest)
+        .select("custid", "winner.line.*", "merge_action", "winner.updated_on", "winner.line_id")
+    )
+    draft.upsert("rows", latest, ["custid"])
 
 
-def start_ledger(stored: Tables) -> DataFrame:
-    """Both stored ledgers as a merge target, with each transaction once."""
+def start_ledger(draft: Draft, stored: Tables) -> None:
+    """Write both stored ledgers as a merge target, with each transaction once."""
     ledgers = {ledger: stored[ledger].withColumn("line_id", F.lit(None).cast("bigint")) for ledger in LEDGERS.values()}
-    return _latest_versions(upper_strings(_transactions(ledgers)))
+    draft.upsert("rows", _latest_versions(upper_strings(_transactions(ledgers))), _TRANSACTION)
 
 
-def merge_ledger(target: DataFrame, delivered: Tables) -> DataFrame:
+def merge_ledger(draft: Draft, delivered: Tables) -> None:
     """Add the delivered transactions; of one that is already there, keep the version that arrived last."""
-    return merge_by_key(target, _transactions(delivered), _TRANSACTION, _latest_versions)
+    draft.upsert("rows", _latest_versions(_with_old_rows(draft, _transactions(delivered))), _TRANSACTION)
 
 
-def start_totals(stored: Tables) -> DataFrame:
-    """Each account's stored spend, to which nothing has been added yet."""
+def start_totals(draft: Draft, stored: Tables) -> None:
+    """Write each account's stored spend, to which nothing has been added yet."""
     before = account_spend(entries(stored)).withColumnRenamed("spend", "spend_before")
-    return before.withColumn("spend_added", F.lit(0).cast(MONEY))
+    draft.upsert("rows", before.withColumn("spend_added", F.lit(0).cast(MONEY)), ACCOUNT)
 
 
-def merge_totals(target: DataFrame, delivered: Tables) -> DataFrame:
+def merge_totals(draft: Draft, delivered: Tables) -> None:
     """Add entries to the totals. Adding is not repeatable, so the caller must offer each file only once."""
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*ACCOUNT).agg(*(total(name).alias(name) for name in ("spend_before", "spend_added")))
-
-    added = account_spend(entries(delivered)).withColumnRenamed("spend", "spend_added")
-    return merge_by_key(target, added, ACCOUNT, add_up)
+    added = materialize(account_spend(entries(delivered)).withColumnRenamed("spend", "spend_added"))
+    sums = (total(name).alias(name) for name in ("spend_before", "spend_added"))
+    draft.upsert("rows", _with_old_rows(draft, added).groupBy(*ACCOUNT).agg(*sums), ACCOUNT)
 
 
 def with_crossings(totals: DataFrame, threshold: int) -> DataFrame:
@@ -85,14 +82,16 @@ def with_crossings(totals: DataFrame, threshold: int) -> DataFrame:
     )
 
 
-def start_history(stored: Tables) -> DataFrame:
-    """One estimate per id and day, each marked with whether it starts a new version."""
-    return _timeline(_dated(stored["cust_info"]))
+def start_history(draft: Draft, stored: Tables) -> None:
+    """Write one estimate per id and day, each marked with whether it starts a new version."""
+    draft.append("set_aside", _undated(stored["cust_info"]))
+    draft.upsert("rows", _timeline(_dated(stored["cust_info"])), ["id"])
 
 
-def merge_history(target: DataFrame, delivered: Tables) -> DataFrame:
+def merge_history(draft: Draft, delivered: Tables) -> None:
     """Fit estimates in by their date. Unchanged days are kept, since a late estimate may fall between them."""
-    return merge_by_key(target, _dated(delivered["cust_info"]), ["id"], _timeline)
+    draft.append("set_aside", _undated(delivered["cust_info"]))
+    draft.upsert("rows", _timeline(_with_old_rows(draft, _dated(delivered["cust_info"]))), ["id"])
 
 
 def history_versions(target: DataFrame) -> DataFrame:
@@ -102,9 +101,12 @@ def history_versions(target: DataFrame) -> DataFrame:
     )
 
 
-def undated(tables: Tables) -> DataFrame:
-    """The estimates that have no place in a history."""
-    return tables["cust_info"].select(*CUST_INFO.columns).where(iso_day(F.col("info_date")).isNull())
+def _with_old_rows(draft: Draft, changes: DataFrame) -> DataFrame:
+    return stack([draft.lookup("rows", changes), changes])
+
+
+def _undated(estimates: DataFrame) -> DataFrame:
+    return estimates.select(*CUST_INFO.columns).where(iso_day(F.col("info_date")).isNull())
 
 
 def _transactions(ledgers: Tables) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from kinfold.operators.frames import stack
 from kinfold.operators.joins import lookup_join
 from kinfold.sources.layouts import Layout
-from kinfold.sources.staging import stage_feeds
+from kinfold.sources.records import loaded_rows, parse_records, rejected_records
 from kinfold.sources.tables import Tables
 from kinfold.sources.versions import Draft, Versions
+from kinfold.workspace import short_lived_tables, side_by_side
 
 
 @dataclass(frozen=True)
@@ -20,40 +21,39 @@ class MaintainedTable:
 
     Attributes:
         feeds: the feeds that change the table.
-        start: builds it from the stored tables.
-        merge: gives its next state from the last and the delivered rows.
-        set_aside: picks the stored or delivered rows that it cannot use, if there can be any.
+        start: writes ``rows`` from the stored tables.
+        merge: writes the changes that delivered rows make to them.
     """
 
     feeds: Collection[Layout]
-    start: Callable[[Tables], DataFrame]
-    merge: Callable[[DataFrame, Tables], DataFrame]
-    set_aside: Callable[[Tables], DataFrame] | None = None
+    start: Callable[[Draft, Tables], None]
+    merge: Callable[[Draft, Tables], None]
 
+    @short_lived_tables()
     def update(self, versions: Versions, tables: Tables) -> DataFrame:
-        """Merge in the archived files that the table has not seen, and return it.
+        """Merge in the archived files that the table has not seen, and return it. Without any, nothing is written.
 
-        Only the first run reads the stored tables. A version holds the table as ``rows``, the ``files``
-        merged so far, and its own deliveries and their quarantine in ``staged``. All of that is published
-        at once, so a stopped run changes nothing.
+        Only the first run reads the stored tables. Beside ``rows``, a version has the ``files`` merged so far,
+        their records under each feed's name, and the ``quarantine``. All of that is published at once, so a
+        stopped run changes nothing.
         """
-        if not versions.numbers():
+        if not versions.current().tables:
             with versions.draft() as draft:
-                self._write(draft, self.start(tables), tables)
-        records = {layout: tables[layout.feed] for layout in self.feeds}
-        files = stack(rows.select(F.lit(layout.feed).alias("feed"), "file_name") for layout, rows in records.items())
-        if versions.numbers()[-1] > 0:
-            merged = versions.latest("files")
-            files = files.union(merged)
-            for layout in self.feeds:
-                seen = merged.where(F.col("feed") == layout.feed)
-                records[layout] = lookup_join(records[layout], seen, ["file_name"], "anti")
-        with versions.draft() as draft:
-            delivered = stage_feeds(versions.spark, records, f"{draft.folder}/staged")
-            draft.write("files", files.distinct())
-            return self._write(draft, self.merge(versions.latest("rows"), delivered), delivered)
-
-    def _write(self, draft: Draft, rows: DataFrame, inputs: Tables) -> DataFrame:
-        if self.set_aside:
-            draft.write("set_aside", self.set_aside(inputs))
-        return draft.write("rows", rows)
+                self.start(draft, tables)
+        names = (tables[layout.feed].select(F.lit(layout.feed).alias("feed"), "file_name") for layout in self.feeds)
+        pending = stack(names).distinct()
+        if "files" in versions.current().tables:
+            pending = pending.join(versions.read("files"), pending.columns, "anti")
+        if not pending.isEmpty():
+            with versions.draft() as draft:
+                self.merge(draft, self._stage(draft, tables, draft.append("files", pending)))
+        return versions.read("rows")
+
+    def _stage(self, draft: Draft, tables: Tables, files: DataFrame) -> Tables:
+        def parse(layout: Layout) -> DataFrame:
+            own = lookup_join(tables[layout.feed], files.where(F.col("feed") == layout.feed), ["file_name"], "semi")
+            return draft.append(layout.feed, parse_records(own, layout))
+
+        parsed = dict(zip(self.feeds, side_by_side(draft.spark, parse, self.feeds)))
+        draft.append("quarantine", stack(rejected_records(records, layout) for layout, records in parsed.items()))
+        return {layout.table: loaded_rows(records) for layout, records in parsed.items()}

@@ -1,81 +1,203 @@
-"""Parquet output that a stopped job cannot leave half changed."""
+"""Parquet tables that grow by what has changed, and that a stopped job cannot leave half changed.
 
+A table is a list of *layers*, folders that are written once. A change adds a layer, and becomes visible with the
+marker of the next version, which names the layers of every table. Layers of like size are merged now and then, so
+a table has a logarithmic number of small ones, and a row is copied a logarithmic number of times.
+"""
+
+import json
 import uuid
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from kinfold.operators.frames import stack
+from kinfold.operators.joins import lookup_join
+from kinfold.sources.filesystem import exists, folder_bytes, list_names, make_marker, read_marker, remove
+
+# The layers of this many versions are kept, so that a slow reader can finish the one it began with.
+VERSIONS_KEPT = 5
+
+# Layers are merged at least this many at a time.
+MERGE_WIDTH = 4
+
+# A layer of this size is not merged again in a table that is only appended to.
+FULL_LAYER_BYTES = 1 << 30
+
+_GONE = "_gone"
+
+
+class Layer(NamedTuple):
+    """A folder of rows, its bytes, and a mark that sorts after all its rows, such as their last day."""
+
+    name: str
+    size: int
+    until: str
+
 
-from pyspark.sql import DataFrame, SparkSession
+class Table(NamedTuple):
+    """A table's layers, oldest first. With ``keys``, the newest layer that names a key holds all its rows."""
 
-from kinfold.sources.filesystem import list_names, make_marker, remove
+    schema: dict
+    keys: Sequence[str]
+    layers: Sequence[Layer]
 
 
-@dataclass(frozen=True)
-class Draft:
-    """A version that is being written and that no reader sees yet."""
+@dataclass
+class Version:
+    """Some tables as they were published together, and the last micro-``batch`` that they include, if any."""
 
     spark: SparkSession
     folder: str
-
-    def write(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add a table to the version and return it, read back."""
-        rows.write.parquet(f"{self.folder}/{table}")
-        return self.spark.read.schema(rows.schema).parquet(f"{self.folder}/{table}")
+    number: int = -1
+    batch: int = -1
+    tables: dict[str, Table] = field(default_factory=dict)
+
+    def read(self, name: str, keep: Callable[[DataFrame], DataFrame] | None = None, since: str = "") -> DataFrame:
+        """A table, or the keys of it that ``keep`` lets through. Layers that end before ``since`` stay closed."""
+        if name not in self.tables:
+            raise FileNotFoundError(f"No table {name} has been published in {self.folder} yet.")
+        table = self.tables[name]
+        rows = self._merged(table._replace(layers=[layer for layer in table.layers if layer.until >= since]), keep)
+        return _present(rows)
+
+    def lookup(self, name: str, wanted: DataFrame) -> DataFrame:
+        """A table's rows for the keys that ``wanted`` has. Layers are sorted, so Parquet skips what is out of range."""
+        keys = self.tables[name].keys
+        in_range = F.col(keys[-1]).between(*wanted.agg(F.min(keys[-1]), F.max(keys[-1])).first())
+        asked = wanted.select(*keys).distinct()
+        return self.read(name, lambda rows: lookup_join(rows.where(in_range), asked, keys, "semi"))
+
+    def _merged(self, table: Table, keep: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        schema = StructType.fromJson(table.schema)
+
+        def opened(*layers: Layer) -> DataFrame:
+            rows = self.spark.read.schema(schema).parquet(*(f"{self.folder}/{layer.name}" for layer in layers))
+            return keep(rows) if keep else rows
+
+        if not table.keys or len(table.layers) == 1:
+            return opened(*table.layers).select(*schema.names)
+        numbered = [opened(layer).withColumn("_layer", F.lit(number)) for number, layer in enumerate(table.layers)]
+        newest = stack(numbered[1:]).groupBy(*table.keys).agg(F.max("_layer").alias("_newest"))
+        rows = lookup_join(stack(numbered), newest, table.keys, "left")
+        return rows.where(F.col("_layer") == F.coalesce("_newest", F.lit(0))).select(*schema.names)
+
+
+@dataclass
+class Draft(Version):
+    """The next version, which only its writer sees so far. Each change returns its own rows, read back."""
+
+    written: set[str] = field(default_factory=set)
+
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a table."""
+        self.tables.pop(name, None)
+        return self.append(name, rows)
+
+    def append(self, name: str, rows: DataFrame, until: str = "") -> DataFrame:
+        """Add rows to a table."""
+        return self._add(name, rows, (), until)
+
+    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], gone: Column | bool = False) -> DataFrame:
+        """Let rows replace all earlier ones of their keys, which are never null. One that is ``gone`` only removes."""
+        return _present(self._add(name, rows.withColumn(_GONE, F.lit(gone)), keys, ""))
+
+    def _add(self, name: str, rows: DataFrame, keys: Sequence[str], until: str) -> DataFrame:
+        added = Table(rows.schema.jsonValue(), keys, [self._write_layer(name, rows, keys, until)])
+        layers = [*self.tables[name].layers, *added.layers] if name in self.tables else added.layers
+        if (start := _merge_start(layers, may_be_full=not keys)) is not None:
+            merged = self._merged(added._replace(layers=layers[start:]))
+            until = max(layer.until for layer in layers[start:])
+            if keys and start == 0:
+                merged = merged.where(~F.col(_GONE))
+            layers[start:] = [self._write_layer(name, merged.hint("rebalance"), keys, until)]
+        self.tables[name] = added._replace(layers=layers)
+        return self._merged(added)
+
+    def _write_layer(self, table: str, rows: DataFrame, keys: Sequence[str], until: str) -> Layer:
+        name = f"{table}/{self.number:09d}-{uuid.uuid4().hex}"
+        (rows.sortWithinPartitions(*keys) if keys else rows).write.parquet(f"{self.folder}/{name}")
+        self.written.add(name)
+        return Layer(name, folder_bytes(self.spark, f"{self.folder}/{name}"), until)
 
 
 class Versions:
-    """Numbered sub-folders of Parquet tables, each of which counts once its marker is in ``_published``.
-
-    Nothing is changed in place, so a stopped writer leaves only a folder that is never read. A job uses the
-    versions either as snapshots (:meth:`latest`) or as the batches of a growing table (:meth:`appended`).
-    One job at a time may write to a folder.
+    """The versions in a folder, to which one job at a time may write.
 
-    With ``keep``, the object retires all but that many of the snapshots that it has published itself.
-    Those of earlier runs are never touched.
+    The object removes the layers that it has written itself once no recent version has them. Those of earlier
+    runs are never touched; :meth:`unused_layers` names them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keep: int | None = None):
+    def __init__(self, spark: SparkSession, folder: str, keep: int = VERSIONS_KEPT):
         self.spark = spark
         self.folder = folder
-        self._keep = keep
-        self._own: list[str] = []
+        self._number = -1
+        self._own: set[str] = set()
+        self._recent: deque[set[str]] = deque(maxlen=keep)
+
+    def current(self) -> Version:
+        """The last published version, without tables if there is none. Markers are searched by number, not listed."""
+        stride = 1
+        while stride:
+            if exists(self.spark, self._marker(self._number + stride)):
+                self._number, stride = self._number + stride, stride * 2
+            else:
+                stride //= 2
+        if self._number < 0:
+            return Version(self.spark, self.folder)
+        batch, entries = json.loads(read_marker(self.spark, self._marker(self._number)))
+        tables = {name: Table(*head, [Layer(*layer) for layer in layers]) for name, (*head, layers) in entries.items()}
+        return Version(self.spark, self.folder, self._number, batch, tables)
+
+    def read(self, name: str) -> DataFrame:
+        """A table as of the last published version."""
+        return self.current().read(name)
+
+    def unused_layers(self) -> list[str]:
+        """The folders that the last version does not need. They may be deleted while no job reads or writes."""
+        version = self.current()
+        listed = {table: list_names(self.spark, f"{self.folder}/{table}") for table in version.tables}
+        names = {f"{table}/{name}" for table, layers in listed.items() for name in layers}
+        return sorted(f"{self.folder}/{name}" for name in names - _layer_names(version))
+
+    @contextmanager
+    def draft(self) -> Iterator[Draft]:
+        """Change some tables. All changes are published together if the block succeeds."""
+        last = self.current()
+        draft = Draft(self.spark, self.folder, last.number + 1, last.batch, last.tables)
+        yield draft
+        make_marker(self.spark, self._marker(draft.number), json.dumps([draft.batch, draft.tables]))
+        self._own |= draft.written
+        self._recent.append(_layer_names(draft))
+        for retired in self._own.difference(*self._recent):
+            remove(self.spark, f"{self.folder}/{retired}")
+            self._own.remove(retired)
 
-    def numbers(self) -> list[int]:
-        """The published versions, ascending."""
-        return sorted(self._published())
+    def _marker(self, number: int) -> str:
+        return f"{self.folder}/_published/{number:09d}.json"
 
-    def first(self, table: str) -> DataFrame:
-        """A table as of the oldest published version."""
-        return self.spark.read.parquet(self.paths(table)[0])
 
-    def latest(self, table: str) -> DataFrame:
-        """A table as of the last published version."""
-        return self.spark.read.parquet(self.paths(table)[-1])
+def _present(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(_GONE)).drop(_GONE) if _GONE in rows.columns else rows
 
-    def appended(self, table: str) -> DataFrame:
-        """A table's rows from all published versions."""
-        return self.spark.read.parquet(*self.paths(table))
 
-    def paths(self, table: str) -> list[str]:
-        """Where each published version keeps a table, oldest first."""
-        published = self._published()
-        if not published:
-            raise FileNotFoundError(f"Nothing has been published in {self.folder} yet.")
-        return [f"{self.folder}/{published[number]}/{table}" for number in sorted(published)]
+def _layer_names(version: Version) -> set[str]:
+    return {layer.name for table in version.tables.values() for layer in table.layers}
 
-    @contextmanager
-    def draft(self, number: int | None = None) -> Iterator[Draft]:
-        """Write a version, by default the next. All its tables are published together if the block succeeds."""
-        if number is None:
-            number = max(self._published(), default=-1) + 1
-        name = f"{number:09d}-{uuid.uuid4().hex}"
-        yield Draft(self.spark, f"{self.folder}/{name}")
-        make_marker(self.spark, f"{self.folder}/_published/{name}")
-        self._own.append(name)
-        if self._keep and len(self._own) > self._keep:
-            retired = self._own.pop(0)
-            remove(self.spark, f"{self.folder}/_published/{retired}")
-            remove(self.spark, f"{self.folder}/{retired}")
 
-    def _published(self) -> dict[int, str]:
-        return {int(name.partition("-")[0]): name for name in list_names(self.spark, f"{self.folder}/_published")}
+def _merge_start(layers: Sequence[Layer], may_be_full: bool) -> int | None:
+    """The first layer that those after it have outgrown, if they are enough to be worth merging."""
+    start, later_bytes = None, 0
+    for number, layer in reversed(list(enumerate(layers))):
+        if may_be_full and layer.size >= FULL_LAYER_BYTES:
+            break
+        if layer.size <= later_bytes and len(layers) - number >= MERGE_WIDTH:
+            start = number
+        later_bytes += layer.size
+    return start

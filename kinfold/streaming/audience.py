@@ -1,27 +1,30 @@
 """Streaming jobs that keep the audience and its list of top earners current."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from kinfold.functions.dates import iso_day
-from kinfold.functions.identity import IDENTITY
+from kinfold.functions.identity import IDENTITY, exact_identity
+from kinfold.functions.nulls import all_present
 from kinfold.functions.numbers import MONEY
 from kinfold.operators.frames import stack
-from kinfold.operators.joins import lookup_join, merge_by_key
 from kinfold.operators.ranking import top_rows
 from kinfold.plans.audience.selection import Audience
+from kinfold.plans.identity.records import SOURCES, stored_records
 from kinfold.plans.ledger.entries import ACCOUNT, LEDGERS, account_spend, entries
 from kinfold.settings import Thresholds
 from kinfold.sources.tables import Tables
 from kinfold.sources.versions import Draft
-from kinfold.streaming.base import StreamJob, publish_batches
+from kinfold.streaming.base import StreamJob
+from kinfold.workspace import materialize, short_lived_tables
 
 
 class TopEarners(StreamJob):
     """Publish the top earners by each id's latest estimate.
 
-    The state holds every id, not only the listed ones, because a lowered estimate can let any other in.
+    A lowered estimate can let any other id in, so all ids above the floor are kept in the table ``candidates``.
+    A micro-batch writes only those of them that it changed.
     """
 
     inputs = ("cust_info",)
@@ -29,7 +32,6 @@ class TopEarners(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, thresholds: Thresholds):
         super().__init__(spark, folder)
         self._thresholds = thresholds
-        self._lists = self.snapshots("top_earners")
 
     def writers(self, streams: Tables) -> dict[str, DataStreamWriter]:
         candidates = (
@@ -37,59 +39,72 @@ class TopEarners(StreamJob):
             .select("id", iso_day(F.col("info_date")).alias("estimated_on"), "est_income")
             .dropna()
             .groupBy("id")
-            .agg(F.max(F.struct("estimated_on", "est_income")).alias("current"))
+            .agg(F.max(F.struct("estimated_on", "est_income")).alias("current"), F.max("est_income").alias("highest"))
+            .where(F.col("highest") > self._thresholds.vip_income)
             .select("id", "current.est_income", "current.estimated_on")
-            .where(F.col("est_income") > self._thresholds.vip_income)
         )
-        return {"top_earners": publish_batches(candidates, "complete", self._lists, self._rank)}
+        return {"top_earners": self.publish(candidates, "update", self._rank)}
 
-    def result(self) -> DataFrame:
-        return self._lists.latest("rows")
-
-    def _rank(self, draft: Draft, candidates: DataFrame) -> None:
+    def _rank(self, draft: Draft, changes: DataFrame) -> None:
+        draft.upsert("candidates", changes, ["id"], gone=F.col("est_income") <= self._thresholds.vip_income)
         order, cap = [F.desc("est_income"), "id"], self._thresholds.max_reject
-        # Spark would skip a plan limited to no rows, and with it the saving of the stream's state.
-        draft.write("rows", top_rows(candidates, order, max(cap, 1), "vip_rank").where(F.col("vip_rank") <= cap))
+        draft.write("rows", top_rows(draft.read("candidates"), order, cap, "vip_rank"))
 
 
 class LiveAudience(StreamJob):
     """Keep the audience current as both ledgers stream in and the customer tables stand still.
 
-    A micro-batch matches only the identities of the accounts whose spend it changed. Their old rows are
-    dropped and their new ones, if any, take their place.
+    Those tables are read once, when the job first starts, and kept by *group*: the rows that can meet in a match.
+    A micro-batch matches only the groups of the accounts whose spend it changed, and writes only their members.
     """
 
     inputs = tuple(LEDGERS.values())
 
     def __init__(self, spark: SparkSession, folder: str, customers: Tables, thresholds: Thresholds):
         super().__init__(spark, folder)
-        self._audience = Audience(customers, thresholds)
-        self._versions = self.snapshots("audience")
+        self._customers = customers
+        self._thresholds = thresholds
 
     def writers(self, streams: Tables) -> dict[str, DataStreamWriter]:
-        if not self._versions.numbers():
-            self._publish_earners()
-        return {"audience": publish_batches(account_spend(entries(streams)), "update", self._versions, self._update)}
+        if not self.versions.current().tables:
+            with short_lived_tables(), self.versions.draft() as draft:
+                self._prepare(draft)
+        return {"audience": self.publish(account_spend(entries(streams)), "update", self._update)}
 
     def result(self) -> DataFrame:
-        return self._versions.latest("rows")
+        return super().result().drop("group")
 
-    def _publish_earners(self) -> None:
-        no_spend = self.spark.createDataFrame([], f"source string, custid bigint, spend {MONEY}").where(F.lit(False))
-        with self._versions.draft(0) as draft:
-            draft.write("totals", no_spend)
-            draft.write("rows", self._audience.with_totals(no_spend).members)
+    def _prepare(self, draft: Draft) -> None:
+        shops = {name: self._customers[name] for name in ("a_customers", "b_customers")}
+        everyone = stored_records({**shops, "cust_info": Audience(self._customers, self._thresholds).earners})
+        exact = everyone.withColumns(dict(zip(IDENTITY, exact_identity())))
+        records = draft.upsert("records", exact.select("*", _group()), ["group"])
+        draft.upsert("groups", _accounts(records, "group").distinct(), ACCOUNT)
+        no_spend = _accounts(records).where(F.lit(False)).withColumn("spend", F.lit(0).cast(MONEY))
+        draft.upsert("rows", self._members(records.where(F.col("source") == "C"), no_spend), ["group"])
 
     def _update(self, draft: Draft, batch: DataFrame) -> None:
-        changes = draft.write("changes", batch)
-        totals = draft.write("totals", merge_by_key(self._versions.latest("totals"), changes, ACCOUNT))
-        moved = self._audience.with_totals(changes)
-        # Identities that share a hash are merely matched again together.
-        group = F.xxhash64(*IDENTITY).alias("group")
-        touched = draft.write("touched", stack([moved.a_side, moved.b_side]).select(group).distinct())
-
-        def by_touched(rows: DataFrame, how: str = "semi") -> DataFrame:
-            return lookup_join(rows.select("*", group), touched, ["group"], how).drop("group")
-
-        rematched = self._audience.with_totals(totals).narrowed(by_touched).members
-        draft.write("rows", by_touched(self.result(), "anti").unionByName(rematched))
+        changes = draft.upsert("totals", batch, ACCOUNT)
+        # A shop B account without a customer row is a group that no table names.
+        nameless = changes.where(F.col("source") == "B").select(F.xxhash64(*ACCOUNT).alias("group"))
+        touched = materialize(stack([draft.lookup("groups", changes).select("group"), nameless]).distinct())
+        records = materialize(draft.lookup("records", touched))
+        totals = materialize(draft.lookup("totals", stack([_accounts(records), changes])))
+        draft.upsert("rows", stack([self._members(records, totals), touched]), ["group"], gone=F.isnull("source"))
+
+    def _members(self, records: DataFrame, totals: DataFrame) -> DataFrame:
+        tables = {
+            layout.table: records.where(F.col("source") == source).withColumnRenamed("id", layout.columns[0])
+            for source, layout in SOURCES.items()
+        }
+        earners = tables["cust_info"].select("id", *IDENTITY, "est_income", "own_or_rent")
+        return Audience(tables, self._thresholds, totals, earners).members.select("*", _group())
+
+
+def _group() -> Column:
+    """An identity with a null matches nothing, so its account stands alone. Groups that share a hash merely merge."""
+    return F.when(all_present(IDENTITY), F.xxhash64(*IDENTITY)).otherwise(F.xxhash64("source", "id")).alias("group")
+
+
+def _accounts(records: DataFrame, *extra: str) -> DataFrame:
+    return records.where(F.col("source") != "C").select("source", F.col("id").alias("custid"), *extra)

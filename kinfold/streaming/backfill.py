@@ -1,6 +1,8 @@
 """Feeding stored history through a streaming job in order of arrival, so that it can go live with full state."""
 
-from datetime import date
+from collections import Counter
+from collections.abc import Callable
+from itertools import accumulate, groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,48 +14,82 @@ from kinfold.sources.tables import Tables, write_table
 from kinfold.streaming.base import StreamJob
 from kinfold.workspace import side_by_side
 
-PERIODS = 2
+ROWS_PER_PERIOD = 500_000_000
+BYTES_PER_BATCH = 16 << 30
 
+# Days are counted from 1970. Rows without one come before all others.
+_NO_DAY = -(2**31)
 
-def backfill(job: StreamJob, tables: Tables, periods: int = PERIODS) -> None:
-    """Land the job's input tables period by period in its folder, and let it catch up after each.
 
-    The job stops after every period and resumes from its checkpoint, as a scheduled job does. A backfill
-    that was itself stopped goes on with the first period that had not landed.
+def backfill(job_in: Callable[[str], StreamJob], folder: str, tables: Tables) -> StreamJob:
+    """Land the rows that a job has not had yet in its folder, period by period, and let it catch up after each.
+
+    The job stops after every period and resumes from its checkpoint, as a scheduled job does. What is new is
+    told from what has landed, so the backfill may be stopped anywhere, and rows may be added between runs.
+
+    A job that needs its rows in order cannot take any for a day that it has left behind. It is then run again from
+    the start in the sub-folder ``replay``, so that nothing is lost. Returns the job that is up to date.
     """
-    spark, landing = job.spark, f"{job.folder}/landing"
+    job = job_in(folder)
+    spark, landing = job.spark, f"{folder}/landing"
     history = {name: tables[name] for name in job.inputs}
-    ends = _period_ends(history, periods)
-    for number, (after, until) in enumerate(zip([None, *ends], [*ends, None])):
+    done = list_names(spark, f"{landing}/_landed")
+    landed = {
+        name: spark.read.schema(rows.schema).parquet(*(f"{landing}/{name}/{period}" for period in done))
+        for name, rows in history.items()
+        if done
+    }
+    had = _rows_per_day(landed)
+    lacking = _rows_per_day(history) - had
+    last_days = dict(sorted(had))
+    if job.needs_order and any(day < last_days.get(name, day) for name, day in lacking):
+        return backfill(job_in, f"{folder}/replay", tables)
+
+    def land(name: str, first: int, last: int, period: str) -> None:
+        in_period = _arrival_day(history[name]).between(first, last)
+        rows = history[name].where(in_period)
+        if name in last_days and first <= last_days[name]:
+            rows = rows.exceptAll(landed[name].where(in_period))
+        write_table(rows, f"{landing}/{name}/{period}")
+
+    def catch_up() -> None:
+        job.catch_up({name: _stream_like(rows, f"{landing}/{name}", job) for name, rows in history.items()})
+
+    if done and not lacking:
+        catch_up()
+        return job
+    # A first run has at least two periods, so that it proves a restart before the job goes live.
+    for number, days in enumerate(_periods(lacking, at_least=1 if done else 2), len(done)):
         period = f"period-{number:05d}"
-        is_new = period not in list_names(spark, f"{landing}/_landed")
-        if is_new:
-            parts = [(_arrived(rows, after, until), f"{landing}/{name}/{period}") for name, rows in history.items()]
-            side_by_side(spark, lambda part: write_table(*part), parts)
-            make_marker(spark, f"{landing}/_landed/{period}")
-        if is_new or until is None:
-            job.catch_up({name: _stream_like(rows, f"{landing}/{name}") for name, rows in history.items()})
+        side_by_side(spark, lambda part: land(*part), [(name, *days, period) for name in history])
+        make_marker(spark, f"{landing}/_landed/{period}")
+        catch_up()
+    return job
 
 
-def _period_ends(history: Tables, periods: int) -> list[date]:
-    """The last day of each period but the final one, which is open."""
-    days = stack(rows.select(_arrival_day(rows).alias("day")) for rows in history.values())
-    first, last = days.agg(F.min("day"), F.max("day")).first()
-    return [first + (last - first) * number // periods for number in range(1, periods)] if first else []
+def _rows_per_day(tables: Tables) -> Counter[tuple[str, int]]:
+    days = [rows.select(F.lit(name).alias("name"), _arrival_day(rows).alias("day")) for name, rows in tables.items()]
+    counted = stack(days).groupBy("name", "day").count().collect() if days else []
+    return Counter({(name, day): count for name, day, count in counted})
 
 
-def _arrived(rows: DataFrame, after: date | None, until: date | None) -> DataFrame:
-    """The rows of one period. Those without a day belong to the first."""
-    day = _arrival_day(rows)
-    if after:
-        rows = rows.where(day > after)
-    return rows.where(day.isNull() | (day <= until)) if until else rows
+def _periods(rows: Counter[tuple[str, int]], at_least: int) -> list[tuple[int, int]]:
+    """The first and last days of periods of even size. Without rows there is one empty period."""
+    per_day = Counter({} if rows else {_NO_DAY: 0})
+    for (_, day), count in rows.items():
+        per_day[day] += count
+    days, size = sorted(per_day), min(rows.total() // at_least + 1, ROWS_PER_PERIOD)
+    numbers = dict(zip(days, (so_far // size for so_far in accumulate(per_day[day] for day in days))))
+    return [(min(period), max(period)) for period in (list(group) for _, group in groupby(days, numbers.get))]
 
 
-def _stream_like(rows: DataFrame, folder: str) -> DataFrame:
-    return rows.sparkSession.readStream.schema(rows.schema).parquet(folder, recursiveFileLookup=True)
+def _stream_like(rows: DataFrame, folder: str, job: StreamJob) -> DataFrame:
+    """The files of a period are in no order, so a job that needs order takes them all in one micro-batch."""
+    limit = {} if job.needs_order else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+    return rows.sparkSession.readStream.schema(rows.schema).options(**limit).parquet(folder, recursiveFileLookup=True)
 
 
 def _arrival_day(rows: DataFrame) -> Column:
     """Income estimates have no day of arrival, so the day on which they were made stands in."""
-    return F.col("received_on") if "received_on" in rows.columns else iso_day(F.col("info_date"))
+    day = F.col("received_on") if "received_on" in rows.columns else iso_day(F.col("info_date"))
+    return F.coalesce(F.unix_date(day), F.lit(_NO_DAY))

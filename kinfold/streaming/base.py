@@ -7,15 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from kinfold.operators.joins import merge_by_key
 from kinfold.session import is_local, temporary_settings
 from kinfold.sources.tables import Tables
 from kinfold.sources.versions import Draft, Versions
 from kinfold.workspace import short_lived_tables
 
-# A running job keeps this many snapshots, so that a slow reader can finish the one it began with.
-SNAPSHOTS_KEPT = 5
-
 # What a job's queries run with, unless the session says otherwise.
 QUERY_DEFAULTS = {
     # State has a row per account or per transaction, which is too much for the executors' heaps.
@@ -37,17 +33,21 @@ class StreamJob(ABC):
     inputs: tuple[str, ...]
     """The tables that the job reads as streams."""
 
+    needs_order = False
+    """Whether each stream's rows must come in order of ``received_on``."""
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.versions = Versions(spark, f"{folder}/tables")
 
     @abstractmethod
     def writers(self, streams: Tables) -> dict[str, DataStreamWriter]:
         """The job's queries by name, ready but for their checkpoint and trigger."""
 
-    @abstractmethod
     def result(self) -> DataFrame:
         """The job's main table as it stands."""
+        return self.versions.read("rows")
 
     def start(self, streams: Tables, **trigger: str | bool) -> list[StreamingQuery]:
         """Start the queries, with the arguments of ``DataStreamWriter.trigger`` if any are given."""
@@ -73,43 +73,27 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
-    def snapshots(self, name: str) -> Versions:
-        """A table in the job's folder that each micro-batch replaces."""
-        return Versions(self.spark, f"{self.folder}/{name}", keep=SNAPSHOTS_KEPT)
-
-    def log(self, name: str) -> Versions:
-        """A table in the job's folder that each micro-batch adds to."""
-        return Versions(self.spark, f"{self.folder}/{name}")
-
     def append_files(self, rows: DataFrame, name: str) -> DataStreamWriter:
         """Append a stream to a table in the job's folder through Spark's own exactly-once file sink."""
         return rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
 
+    def publish(self, rows: DataFrame, mode: str, write: Callable[[Draft, DataFrame], object]) -> DataStreamWriter:
+        """Have ``write`` apply each micro-batch to the job's tables once, however often Spark replays it."""
 
-def publish_batches(
-    rows: DataFrame, mode: str, versions: Versions, write: Callable[[Draft, DataFrame], object]
-) -> DataStreamWriter:
-    """Have ``write`` turn micro-batch ``n`` into version ``n + 1``, once, however often Spark replays it."""
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        if batch_id + 1 in versions.numbers():
-            # The stream's own state is only saved if the batch is run to its end.
-            batch.write.format("noop").mode("append").save()
-            return
-        with short_lived_tables(), versions.draft(batch_id + 1) as draft:
-            write(draft, batch)
-
-    return rows.writeStream.outputMode(mode).foreachBatch(publish)
-
-
-def keep_current(aggregates: DataFrame, keys: Sequence[str], versions: Versions) -> DataStreamWriter:
-    """Keep a streaming aggregate as the table ``rows``, with each micro-batch's ``changes`` beside it."""
+        def apply(batch: DataFrame, batch_id: int) -> None:
+            if batch_id <= self.versions.current().batch:
+                # The stream's own state is only saved if the batch is run to its end.
+                batch.write.format("noop").mode("append").save()
+                return
+            with short_lived_tables(), self.versions.draft() as draft:
+                draft.batch = batch_id
+                write(draft, batch)
 
-    def upsert(draft: Draft, batch: DataFrame) -> None:
-        changes = draft.write("changes", batch)
-        draft.write("rows", merge_by_key(versions.latest("rows"), changes, keys) if versions.numbers() else changes)
+        return rows.writeStream.outputMode(mode).foreachBatch(apply)
 
-    return publish_batches(aggregates, "update", versions, upsert)
+    def keep_current(self, aggregates: DataFrame, keys: Sequence[str]) -> DataStreamWriter:
+        """Keep a streaming aggregate as the main table. A micro-batch writes only the groups that it changed."""
+        return self.publish(aggregates, "update", lambda draft, changes: draft.upsert("rows", changes, keys))
 
 
 def first_occurrences(rows: DataFrame) -> DataFrame:

@@ -1,4 +1,6 @@
-"""Each streaming job run over the stored history. With the same ``output`` it resumes instead of starting over."""
+"""Each streaming job run over the stored history. With the same ``output`` it takes only what is new."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,57 +16,60 @@ from kinfold.workspace import output_folder
 
 def stream_ledger_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load both shops' raw ledger lines into one typed table as they arrive, each exactly once."""
-    return _backfilled(LedgerIngest(spark, output_folder(spark, output, "ledger_ingest")), data_dir)
+    return _backfilled(spark, data_dir, output, "ledger_ingest", LedgerIngest).result()
 
 
 def stream_dedup_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Pass shop A's transactions on without their re-sent copies, but with their corrected versions."""
-    return _backfilled(TransactionDedup(spark, output_folder(spark, output, "transaction_dedup")), data_dir)
+    return _backfilled(spark, data_dir, output, "transaction_dedup", TransactionDedup).result()
 
 
 def stream_return_matching(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Pair shop A's returns with purchases of the thirty days before, as both arrive."""
-    return _backfilled(ReturnMatching(spark, output_folder(spark, output, "return_matching")), data_dir)
+    return _backfilled(spark, data_dir, output, "return_matching", ReturnMatching).result()
 
 
 def stream_net_spend(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Keep every account's net spend current as both ledgers arrive."""
-    job = NetSpend(spark, output_folder(spark, output, "net_spend"), thresholds.transaction_threshold)
-    return _backfilled(job, data_dir)
+    job = _backfilled(spark, data_dir, output, "net_spend", NetSpend, threshold=thresholds.transaction_threshold)
+    return job.result()
 
 
 def stream_daily_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep daily sales and returns per shop, waiting a week for late rows and diverting the rest."""
-    return _backfilled(DailyTotals(spark, output_folder(spark, output, "daily_totals")), data_dir)
+    return _backfilled(spark, data_dir, output, "daily_totals", DailyTotals).result()
 
 
 def stream_threshold_alerts(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULTS, output: str | None = None
 ) -> DataFrame:
-    """Raise an alert for the day on which each account's running spend first passes the threshold."""
-    job = ThresholdAlerts(spark, output_folder(spark, output, "threshold_alerts"), thresholds.transaction_threshold)
-    backfill(job, StoredTables(spark, data_dir))
-    job.close_day()
-    return job.result()
+    """Raise an alert for the day on which each account's running spend first passes the threshold.
+
+    The last day may still grow, so its alerts are returned as they stand but not yet appended to the output.
+    """
+    threshold = thresholds.transaction_threshold
+    job = _backfilled(spark, data_dir, output, "threshold_alerts", ThresholdAlerts, threshold=threshold)
+    return job.result().unionByName(job.expected_alerts())
 
 
 def stream_top_vips(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Keep the list of top earners current as new and revised estimates arrive."""
-    return _backfilled(TopEarners(spark, output_folder(spark, output, "top_earners"), thresholds), data_dir)
+    return _backfilled(spark, data_dir, output, "top_earners", TopEarners, thresholds=thresholds).result()
 
 
 def stream_audience(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Keep the audience current as both ledgers arrive, adding and removing members as their spend moves."""
-    job = LiveAudience(spark, output_folder(spark, output, "live_audience"), StoredTables(spark, data_dir), thresholds)
-    return _backfilled(job, data_dir)
+    settings = {"customers": StoredTables(spark, data_dir), "thresholds": thresholds}
+    return _backfilled(spark, data_dir, output, "live_audience", LiveAudience, **settings).result()
 
 
-def _backfilled(job: StreamJob, data_dir: str) -> DataFrame:
-    backfill(job, StoredTables(job.spark, data_dir))
-    return job.result()
+def _backfilled(
+    spark: SparkSession, data_dir: str, output: str | None, name: str, kind: type[StreamJob], **settings: object
+) -> StreamJob:
+    return backfill(partial(kind, spark, **settings), output_folder(spark, output, name), StoredTables(spark, data_dir))

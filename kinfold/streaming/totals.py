@@ -9,8 +9,9 @@ from kinfold.functions.numbers import total
 from kinfold.operators.frames import stack
 from kinfold.plans.ledger.entries import ACCOUNT, LEDGERS, account_entries, is_return, shop_entries
 from kinfold.sources.tables import Tables
-from kinfold.streaming.base import StreamJob, keep_current
-from kinfold.workspace import materialize, short_lived_tables
+from kinfold.sources.versions import Draft, Version
+from kinfold.streaming.base import StreamJob
+from kinfold.workspace import materialize
 
 
 class NetSpend(StreamJob):
@@ -21,7 +22,6 @@ class NetSpend(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, threshold: int):
         super().__init__(spark, folder)
         self._threshold = threshold
-        self._totals = self.snapshots("totals")
 
     def writers(self, streams: Tables) -> dict[str, DataStreamWriter]:
         totals = (
@@ -34,10 +34,7 @@ class NetSpend(StreamJob):
             )
             .withColumn("qualifies", F.col("spend") > self._threshold)
         )
-        return {"totals": keep_current(totals, ACCOUNT, self._totals)}
-
-    def result(self) -> DataFrame:
-        return self._totals.latest("rows")
+        return {"totals": self.keep_current(totals, ACCOUNT)}
 
 
 class DailyTotals(StreamJob):
@@ -48,11 +45,11 @@ class DailyTotals(StreamJob):
     """
 
     inputs = tuple(LEDGERS.values())
+    needs_order = True
 
     def __init__(self, spark: SparkSession, folder: str, lateness_days: int = 7):
         super().__init__(spark, folder)
         self._lateness_days = lateness_days
-        self._totals = self.snapshots("totals")
 
     def writers(self, streams: Tables) -> dict[str, DataStreamWriter]:
         shops = [shop_entries(streams[ledger], source) for source, ledger in LEDGERS.items()]
@@ -71,73 +68,69 @@ class DailyTotals(StreamJob):
             total("amount").alias("net_amount"),
         )
         return {
-            "totals": keep_current(totals.drop("event_time"), ["source", "trans_day"], self._totals),
+            "totals": self.keep_current(totals.drop("event_time"), ["source", "trans_day"]),
             "untimely": self.append_files(stack(shops).where(~timely), "untimely"),
         }
 
-    def result(self) -> DataFrame:
-        return self._totals.latest("rows")
-
 
 class ThresholdAlerts(StreamJob):
     """Raise one alert per account, for the first day that it ends above the threshold.
 
     Rows must come in order of ``received_on``. A day may span micro-batches, and a return can still undo a
-    purchase of the same day, so each shop's latest day stays open until a later one arrives or
-    :meth:`close_day` is called. The state is one row per account for all closed days and one for the open.
+    purchase of the same day, so each shop's latest day stays open until a later one arrives. Its sums wait in the
+    table ``open``. When it closes, its accounts alone are settled against their ``balances``.
     """
 
     inputs = tuple(LEDGERS.values())
+    needs_order = True
 
     def __init__(self, spark: SparkSession, folder: str, threshold: int):
         super().__init__(spark, folder)
         self._threshold = threshold
-        self._alerts = self.log("alerts")
-        self._balances = self.snapshots("balances")
 
     def writers(self, streams: Tables) -> dict[str, DataStreamWriter]:
-        amounts = account_entries(streams).select(
-            *ACCOUNT, F.col("received_on").alias("day"), "amount", F.lit(False).alias("alerted")
-        )
-        return {"alerts": amounts.writeStream.foreachBatch(self._add_batch)}
+        amounts = account_entries(streams).select(*ACCOUNT, F.col("received_on").alias("day"), "amount")
+        return {"alerts": self.publish(amounts, "append", self._add_batch)}
+
+    def expected_alerts(self) -> DataFrame:
+        """The alerts that the open days will raise unless they still grow. They are not written anywhere."""
+        version = self.versions.current()
+        return _alerts(self._settled(version, version.read("open")))
 
     def close_day(self) -> None:
         """Declare the open days complete and raise their alerts. Call this while no query is running."""
-        self._settle(self._balances.latest("rows"), self._balances.numbers()[-1] | 1, leave_open=False)
-
-    def result(self) -> DataFrame:
-        return self._alerts.appended("rows")
-
-    def _add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Micro-batches take the even version numbers, which leaves room to close the day after each.
-        earlier = [self._balances.latest("rows")] if self._balances.numbers() else []
-        self._settle(stack([*earlier, batch]), 2 * batch_id, leave_open=True)
-
-    @short_lived_tables()
-    def _settle(self, amounts: DataFrame, version: int, leave_open: bool) -> None:
-        if version in self._balances.numbers():
-            return
-        summed = [total("amount").alias("amount"), F.bool_or("alerted").alias("alerted")]
-        days = materialize(amounts.groupBy(*ACCOUNT, "day").agg(*summed))
+        with self.versions.draft() as draft:
+            self._close(draft, draft.read("open").withColumn("is_open", F.lit(False)))
+
+    def _add_batch(self, draft: Draft, batch: DataFrame) -> None:
+        amounts = stack([draft.read("open"), batch]) if draft.tables else batch
+        days = materialize(amounts.groupBy(*ACCOUNT, "day").agg(total("amount").alias("amount")))
         # One row per shop.
-        open_days = F.broadcast(days.where(F.lit(leave_open)).groupBy("source").agg(F.max("day").alias("open_day")))
-        so_far = Window.partitionBy(*ACCOUNT).orderBy(F.asc_nulls_first("day"))
-        running = days.join(open_days, "source", "left").withColumns(
-            {
-                "open_day": F.when(F.col("day") == F.col("open_day"), F.col("day")),
-                "balance": F.sum("amount").over(so_far),
-                "alerted": F.bool_or("alerted").over(so_far),
-            }
-        )
-        is_due = F.isnull("open_day") & (F.col("balance") > self._threshold)
-        alerts = (
-            running.where(is_due & ~F.col("alerted"))
+        latest = F.broadcast(days.groupBy("source").agg(F.max("day").alias("latest")))
+        self._close(draft, days.join(latest, "source").selectExpr(*days.columns, "day = latest AS is_open"))
+
+    def _close(self, draft: Draft, days: DataFrame) -> None:
+        draft.write("open", days.where("is_open").drop("is_open"))
+        settled = draft.upsert("balances", self._settled(draft, days.where("NOT is_open")), ACCOUNT)
+        draft.append("rows", _alerts(settled))
+
+    def _settled(self, version: Version, days: DataFrame) -> DataFrame:
+        """The accounts of some days, with their balance after them as ``amount``, and any ``alert`` that is new."""
+        amounts = days.select(*ACCOUNT, "day", "amount", F.lit(False).alias("alerted"))
+        if "balances" in version.tables:
+            amounts = stack([amounts, version.lookup("balances", days).drop("alert")])
+        balance = F.sum("amount").over(Window.partitionBy(*ACCOUNT).orderBy(F.asc_nulls_first("day")))
+        is_due = F.isnotnull("day") & (F.col("balance") > self._threshold)
+        return (
+            amounts.withColumn("balance", balance)
             .groupBy(*ACCOUNT)
-            .agg(F.min("day").alias("alert_on"), F.min_by("balance", "day").alias("balance"))
+            .agg(
+                total("amount").alias("amount"),
+                F.bool_or(F.col("alerted") | is_due).alias("alerted"),
+                F.when(~F.bool_or("alerted"), F.min(F.when(is_due, F.struct("day", "balance")))).alias("alert"),
+            )
         )
-        if version not in self._alerts.numbers():
-            with self._alerts.draft(version) as draft:
-                draft.write("rows", alerts)
-        closed = running.withColumns({"alerted": F.col("alerted") | is_due, "day": F.col("open_day")})
-        with self._balances.draft(version) as draft:
-            draft.write("rows", closed.groupBy(*ACCOUNT, "day").agg(*summed))
+
+
+def _alerts(settled: DataFrame) -> DataFrame:
+    return settled.where(F.isnotnull("alert")).select(*ACCOUNT, F.col("alert.day").alias("alert_on"), "alert.balance")

@@ -14,7 +14,8 @@ from kinfold.sources.layouts import A_TRANSACTIONS, LEDGER_FEEDS
 from kinfold.sources.records import loaded_rows, parse_records, rejected_records
 from kinfold.sources.tables import Tables
 from kinfold.sources.versions import Draft
-from kinfold.streaming.base import StreamJob, first_occurrences, publish_batches
+from kinfold.streaming.base import StreamJob, first_occurrences
+from kinfold.workspace import materialize
 
 
 class LedgerIngest(StreamJob):
@@ -45,11 +46,7 @@ class TransactionDedup(StreamJob):
 
     def writers(self, streams: Tables) -> dict[str, DataStreamWriter]:
         rows = first_occurrences(upper_strings(streams[A_TRANSACTIONS.table].select(*A_TRANSACTIONS.columns)))
-        passed = self.log("transactions")
-        return {"transactions": publish_batches(rows, "update", passed, lambda draft, new: draft.write("rows", new))}
-
-    def result(self) -> DataFrame:
-        return self.log("transactions").appended("rows")
+        return {"transactions": self.publish(rows, "update", lambda draft, new: draft.append("rows", new))}
 
 
 class ReturnMatching(StreamJob):
@@ -63,12 +60,12 @@ class ReturnMatching(StreamJob):
     """
 
     inputs = (A_TRANSACTIONS.table,)
+    needs_order = True
 
     def __init__(self, spark: SparkSession, folder: str, return_days: int = 30, lateness_days: int = 30):
         super().__init__(spark, folder)
         self._return_days = return_days
         self._lateness_days = lateness_days
-        self._batches = self.log("matches")
 
     def writers(self, streams: Tables) -> dict[str, DataStreamWriter]:
         counting = (
@@ -85,19 +82,18 @@ class ReturnMatching(StreamJob):
             .withWatermark("event_time", f"{self._lateness_days + 1} days")
         )
         new_rows = first_occurrences(counting).drop("event_time")
-        return {"matches": publish_batches(new_rows, "update", self._batches, self._match)}
-
-    def result(self) -> DataFrame:
-        return self._batches.appended("pairs")
+        return {"matches": self.publish(new_rows, "update", self._match)}
 
     def _match(self, draft: Draft, batch: DataFrame) -> None:
-        new = draft.write("seen", batch)
+        new = materialize(batch)
         rows = new.withColumn("is_new", F.lit(True))
-        earliest = new.agg(F.min("trans_day")).first()[0] if self._batches.numbers() else None
-        if earliest:
-            # Batches are close to date order, so Parquet's statistics rule out all but the last few.
-            in_reach = F.col("trans_day") >= earliest - timedelta(self._return_days)
-            rows = stack([rows, self._batches.appended("seen").where(in_reach).withColumn("is_new", F.lit(False))])
+        earliest, latest = new.agg(F.min("trans_day"), F.max("trans_day")).first()
+        if earliest and "seen" in draft.tables:
+            reach = earliest - timedelta(self._return_days)
+            recent = draft.read("seen", since=reach.isoformat()).where(F.col("trans_day") >= reach)
+            rows = stack([rows, recent.withColumn("is_new", F.lit(False))])
+        if latest:
+            draft.append("seen", new, until=latest.isoformat())
         returns = rows.where(F.isnotnull("return_transid")).withColumnRenamed("trans_day", "return_day")
         purchases = rows.where(F.isnull("return_transid")).selectExpr(
             "purchase_transid", "custid", "trans_day AS purchase_day", "is_new AS new_purchase"
@@ -107,4 +103,4 @@ class ReturnMatching(StreamJob):
             .where(F.col("is_new") | F.col("new_purchase"))
             .where(F.datediff("return_day", "purchase_day").between(0, self._return_days))
         )
-        draft.write("pairs", pairs.select("return_transid", "purchase_transid", "custid", "purchase_day", "return_day"))
+        draft.append("rows", pairs.select("return_transid", "purchase_transid", "custid", "purchase_day", "return_day"))

@@ -10,12 +10,16 @@ from kinfold.plans.maintenance import jobs
 from kinfold.sources import layouts
 from kinfold.sources.versions import Versions
 from tests.support import (
+    a_sale,
     archived,
     assert_matches_definition,
     bag,
     ebcdic,
+    files_in,
     fixed_width,
+    in_parallel,
     person,
+    rows_in,
     stop_before_publishing,
     write_rows,
     write_tables,
@@ -44,13 +48,41 @@ def test_later_files_first_then_a_stop_then_all_files(spark, awkward_data, later
     merge(spark, later_files_only, output=str(tmp_path))
     (folder,) = tmp_path.iterdir()
     table = Versions(spark, str(folder))
-    before = bag(table.latest("rows"))
+    before = bag(table.read("rows"))
     with stop_before_publishing():
         merge(spark, awkward_data, output=str(tmp_path))
-    assert bag(table.latest("rows")) == before
+    assert bag(table.read("rows")) == before
     assert_matches_definition(merge(spark, awkward_data, output=str(tmp_path)), awkward_data, merge.__name__)
 
 
+def test_a_delivery_writes_only_its_own_keys_and_a_rerun_writes_nothing(spark, subtests, tmp_path):
+    stored = {
+        "a_customers": [(number, *person(f"N{number}"), "1") for number in range(500)],
+        "a_transactions": [a_sale(number, 5, transid=number) for number in range(500)],
+        "cust_info": [(number, *person(f"N{number}"), 9, "O", "2020-01-01") for number in range(500)],
+    }
+    lines = {
+        layouts.A_CUSTOMERS: fixed_width(layouts.A_CUSTOMERS, 7, *person("N8"), "2").encode("iso-8859-2"),
+        layouts.A_TRANSACTIONS: fixed_width(layouts.A_TRANSACTIONS, *a_sale(7, 6, transid=7)).encode(),
+        layouts.CUST_INFO: ebcdic(fixed_width(layouts.CUST_INFO, 7, *person("N7"), 10, "O", "2021-01-01")),
+    }
+    earlier = write_tables(tmp_path / "earlier", **stored)
+    later = write_tables(tmp_path / "later", **stored, **{feed.feed: archived([raw]) for feed, raw in lines.items()})
+
+    def check(name):
+        merge, output = getattr(jobs, name), str(tmp_path / name)
+        merge(spark, earlier, output=output)
+        before = files_in(output)
+        assert_matches_definition(merge(spark, later, output=output), later, name)
+        after = files_in(output)
+        assert before.items() <= after.items()
+        assert rows_in(after.keys() - before) < 20
+        merge(spark, later, output=output)
+        assert files_in(output) == after
+
+    in_parallel(subtests, check, [merge.__name__ for merge in MERGES])
+
+
 def test_refreshing_totals_does_not_read_the_stored_ledgers_again(spark, awkward_data, later_files_only, tmp_path):
     jobs.refresh_spend_totals(spark, later_files_only, output=str(tmp_path / "totals"))
     feeds_only = shutil.copytree(awkward_data, tmp_path / "feeds")
@@ -64,9 +96,9 @@ def test_over_all_runs_each_line_is_staged_or_quarantined_once(spark, awkward_da
     for data_dir in (later_files_only, awkward_data, awkward_data):
         customers = jobs.upsert_a_customers(spark, data_dir, str(tmp_path))
     assert_matches_definition(customers, awkward_data, "upsert_a_customers")
-    staged = [pq.read_table(folder) for folder in tmp_path.glob("customers/*/staged/a_customers/outcome=*")]
+    staged = Versions(spark, f"{tmp_path}/customers").read("a_customer_lines").collect()
     archive = pq.read_table(f"{awkward_data}/a_customer_lines.parquet")
-    assert sorted(line for part in staged for line in part["line_id"].to_pylist()) == list(range(len(archive)))
+    assert sorted(row.line_id for row in staged) == list(range(len(archive)))
 
 
 def test_a_late_estimate_splits_a_version(spark, tmp_path):
@@ -86,7 +118,7 @@ def test_a_late_estimate_splits_a_version(spark, tmp_path):
             (1, date(2022, 1, 1), None, 500, "O", True),
         ]
     )
-    set_aside = Versions(spark, f"{tmp_path}/income_history").appended("set_aside")
+    set_aside = Versions(spark, f"{tmp_path}/income_history").read("set_aside")
     assert [row.info_date for row in set_aside.collect()] == ["2021-13-01"]
 
 
@@ -101,14 +133,3 @@ def test_a_new_account_that_bridges_two_people_does_not_rename_them(spark, tmp_p
     assert bag(jobs.stable_person_ids(spark, data_dir)) == bag(
         [("B", 5, "B", 5, "same"), ("B", 6, "B", 5, "merged"), ("A", 1, "B", 5, "joined"), ("A", 2, "A", 2, "new")]
     )
-
-
-def test_only_a_writers_own_old_snapshots_are_retired(spark, tmp_path):
-    for writes in (1, 4):
-        versions = Versions(spark, str(tmp_path), keep=2)
-        for size in range(writes):
-            with versions.draft() as draft:
-                draft.write("rows", spark.range(size))
-    assert versions.numbers() == [0, 3, 4]
-    assert versions.latest("rows").count() == 3
-    assert len(list(tmp_path.glob("0*"))) == 3

@@ -1,6 +1,7 @@
 """Streaming jobs give the same result however their input is divided and wherever they are stopped."""
 
 import os
+import shutil
 from datetime import date
 from decimal import Decimal
 
@@ -20,7 +21,10 @@ from tests.support import (
     b_sale,
     bag,
     defined_rows,
+    files_in,
+    in_parallel,
     person,
+    rows_in,
     stop_before_publishing,
     write_rows,
     write_tables,
@@ -67,34 +71,92 @@ def forget_last_commits(folder):
         (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize("name", MAKERS)
-def test_batches_that_split_days_and_a_replayed_batch_change_nothing(spark, awkward_data, tmp_path, name):
-    def restarted():
-        return MAKERS[name](spark, str(tmp_path / "job"), StoredTables(spark, awkward_data))
-
-    job = restarted()
-    inbox = Inbox(spark, tmp_path / "inbox", job.inputs)
-    # The second stream lags far behind the first.
-    cuts = [(0, 0.3, 0.5, 0.7, 1), (0, 0.05, 0.1, 0.2, 1)]
-    for step in range(4):
-        for table, own_cuts in zip(job.inputs, cuts):
-            rows = pq.read_table(f"{awkward_data}/{table}.parquet").to_pylist()
-            rows.sort(key=lambda row: row.get("received_on", 0))
-            start, end = (int(cut * len(rows)) for cut in own_cuts[step : step + 2])
-            inbox.drop(table, [row.values() for row in rows[start:end]])
-        if step == 1:
-            job.catch_up(inbox.streams)
-            forget_last_commits(tmp_path / "job")
-    job = restarted()
-    job.catch_up(inbox.streams)
-    if isinstance(job, ThresholdAlerts):
-        job.close_day()
-    assert_matches_definition(job.result(), awkward_data, name)
-
-
-def test_a_stopped_backfill_resumes_and_a_finished_one_adds_nothing(spark, awkward_data, tmp_path):
-    with stop_before_publishing(after=1):
-        jobs.stream_threshold_alerts(spark, awkward_data, output=str(tmp_path))
+def first_rows(data_dir, folder, share, in_order=True):
+    """A copy of a data set whose streamed tables have only their first rows, with the last day cut short."""
+    shutil.copytree(data_dir, folder)
+    for table in ("a_transactions", "b_transactions", "a_transaction_lines", "b_transaction_lines"):
+        rows = pq.read_table(folder / f"{table}.parquet")
+        rows = rows.sort_by("received_on") if in_order else rows
+        pq.write_table(rows[: int(share * len(rows))], folder / f"{table}.parquet")
+    return str(folder)
+
+
+def test_batches_that_split_days_and_a_replayed_batch_change_nothing(spark, subtests, awkward_data, tmp_path):
+    def check(name):
+        def restarted():
+            return MAKERS[name](spark, str(tmp_path / name / "job"), StoredTables(spark, awkward_data))
+
+        job = restarted()
+        inbox = Inbox(spark, tmp_path / name / "inbox", job.inputs)
+        # The second stream lags far behind the first.
+        cuts = [(0, 0.3, 0.5, 0.7, 1), (0, 0.05, 0.1, 0.2, 1)]
+        for step in range(4):
+            for table, own_cuts in zip(job.inputs, cuts):
+                rows = pq.read_table(f"{awkward_data}/{table}.parquet").to_pylist()
+                rows.sort(key=lambda row: row.get("received_on", 0))
+                start, end = (int(cut * len(rows)) for cut in own_cuts[step : step + 2])
+                inbox.drop(table, [row.values() for row in rows[start:end]])
+            if step == 1:
+                job.catch_up(inbox.streams)
+                forget_last_commits(tmp_path / name / "job")
+        job = restarted()
+        job.catch_up(inbox.streams)
+        if isinstance(job, ThresholdAlerts):
+            job.close_day()
+        assert_matches_definition(job.result(), awkward_data, name)
+
+    in_parallel(subtests, check, reversed(MAKERS))
+
+
+def test_a_rerun_takes_the_rows_that_arrived_since_even_for_the_same_day(spark, subtests, awkward_data, tmp_path):
+    earlier = first_rows(awkward_data, tmp_path / "earlier", 0.6)
+    # Estimates have no day of arrival, so those that are added may bear any date.
+    estimates = [row.values() for row in pq.read_table(f"{awkward_data}/cust_info.parquet").to_pylist()]
+    starts = {"stream_top_vips": write_tables(tmp_path / "fewer", cust_info=estimates[::2])}
+
+    def check(name):
+        getattr(jobs, name)(spark, starts.get(name, earlier), output=str(tmp_path))
+        assert_matches_definition(getattr(jobs, name)(spark, awkward_data, output=str(tmp_path)), awkward_data, name)
+
+    in_parallel(subtests, check, reversed(MAKERS))
+    assert not list(tmp_path.glob("*/replay"))
+
+
+def test_rows_for_days_already_closed_make_an_ordered_job_start_over(spark, awkward_data, tmp_path):
+    jobs.stream_daily_totals(spark, first_rows(awkward_data, tmp_path / "some", 0.5, in_order=False), str(tmp_path))
+    totals = jobs.stream_daily_totals(spark, awkward_data, str(tmp_path))
+    assert_matches_definition(totals, awkward_data, "stream_daily_totals")
+
+
+def test_a_batch_of_one_row_writes_a_few_rows_and_reads_no_customer_table(spark, subtests, tmp_path):
+    accounts, first, second, third = range(400), *(date(2023, 1, day) for day in (1, 2, 3))
+    estimates = [(number, *person(f"C{number}"), 90_000 + number, "O", "2020-01-01") for number in accounts]
+    customers = [(number, *person(f"A{number}"), "1") for number in accounts]
+    tables = StoredTables(spark, write_tables(tmp_path / "tables", a_customers=customers, cust_info=estimates))
+    sales = [a_sale(number, 400_000, transid=number, day=first) for number in accounts] + [a_sale(1, 1, day=second)]
+    batches = {
+        "a_transactions": (sales, [a_sale(7, 200_000, kind="RET", day=third, returnid=7)]),
+        "cust_info": (estimates, [(399, *person("C399"), 5, "O", "2021-01-01")]),
+    }
+
+    def check(name):
+        folder = tmp_path / name / "job"
+        job = MAKERS[name](spark, str(folder), tables)
+        inbox, table = Inbox(spark, tmp_path / name / "inbox", job.inputs), job.inputs[0]
+        job.catch_up(inbox.drop(table, batches[table][0]))
+        files, rows = files_in(folder), bag(job.result())
+        MAKERS[name](spark, str(folder), {}).catch_up(inbox.drop(table, batches[table][1]))
+        assert rows_in(files_in(folder).keys() - files) <= 3 + DEFAULTS.max_reject * (name == "stream_top_vips")
+        assert bag(job.result()) != rows or name == "stream_threshold_alerts"
+
+    names = ["audience", "threshold_alerts", "return_matching", "top_vips", "net_spend"]
+    in_parallel(subtests, check, [f"stream_{name}" for name in names])
+
+
+@pytest.mark.parametrize("periods_done", [0, 1])
+def test_a_stopped_backfill_resumes_with_more_rows_and_then_adds_nothing(spark, awkward_data, tmp_path, periods_done):
+    with stop_before_publishing(after=periods_done):
+        jobs.stream_threshold_alerts(spark, first_rows(awkward_data, tmp_path / "earlier", 0.7), output=str(tmp_path))
     for _ in range(2):
         alerts = jobs.stream_threshold_alerts(spark, awkward_data, output=str(tmp_path))
         assert_matches_definition(alerts, awkward_data, "stream_threshold_alerts")
