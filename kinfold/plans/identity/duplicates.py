@@ -1,4 +1,8 @@
-"""Accounts of one source that share an identity, counted without listing the pairs."""
+"""Accounts of one source that share an identity, counted without listing the pairs.
+
+Accounts that share the same set of identities are of one *kind*. They have the same twins, so each kind is worked
+out once and counts for all its accounts.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +13,7 @@ from kinfold.operators.joins import lookup_join, pair_join
 from kinfold.plans.identity.records import account, is_complete
 from kinfold.workspace import materialize
 
-# An account that shares up to this many identities is counted through their subsets, 63 at most.
+# A kind with up to this many identities is counted through their subsets, 63 at most.
 FEW_IDENTITIES = 6
 
 
@@ -28,42 +32,46 @@ def duplicate_accounts(records: DataFrame, few_identities: int = FEW_IDENTITIES)
         .agg(F.min("account.id").alias("lowest"), F.count("*").alias("holders"))
         .where(F.col("holders") > 1)
     )
-    shared = lookup_join(holdings, contested, ["identity"])
-    owners = shared.groupBy("account").agg(F.min("lowest").alias("keep_id"), F.count("*").alias("identities"))
-    shared = materialize(lookup_join(shared.select("account", "identity"), owners, ["account"]))
-
-    is_wide = F.col("identities") > few_identities
-    counts = _twins_by_subsets(shared.where(~is_wide))
-    if not shared.where(is_wide).isEmpty():
-        counts = stack([counts, _twins_through_wide_accounts(shared.withColumn("is_wide", is_wide))])
-    return (
-        counts.where(F.col("keep_id") < F.col("account.id"))
-        .groupBy("account.source", "account.id", "keep_id")
-        .agg(F.sum("twins").alias("twins"))
+    shared = materialize(lookup_join(holdings, contested, ["identity"]))
+    # 128 bits name a set of any size, without gathering it.
+    kind = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "identity")) for seed in range(2))).alias("kind")
+    owners = shared.groupBy("account").agg(F.min("lowest").alias("keep_id"), F.count("*").alias("identities"), kind)
+    kinds = materialize(
+        lookup_join(shared, owners, ["account"])
+        .groupBy("kind", "identity", (F.col("identities") > few_identities).alias("is_wide"))
+        .agg(F.count("*").alias("accounts"))
     )
 
+    counts = _holders_by_subsets(kinds.where("NOT is_wide"))
+    if not kinds.where("is_wide").isEmpty():
+        counts = stack([counts, _holders_through_wide_kinds(kinds)])
+    twins = counts.groupBy("kind").agg((F.sum("holders") - 1).alias("twins"))
+    later = owners.where(F.col("keep_id") < F.col("account.id"))
+    return lookup_join(later, twins, ["kind"]).select("account.*", "keep_id", "twins")
+
 
-def _twins_by_subsets(shared: DataFrame) -> DataFrame:
+def _holders_by_subsets(kinds: DataFrame) -> DataFrame:
     """Inclusion and exclusion: add the holders of each identity, take away those of each two, and so on."""
     chosen = F.filter("held", lambda _, position: F.bit_get("choice", position) == 1)
     subsets = materialize(
-        shared.groupBy("account", "keep_id")
+        kinds.groupBy("kind", "accounts")
         .agg(F.sort_array(F.collect_list("identity")).alias("held"))
         .withColumn("choice", F.explode(F.sequence(F.lit(1), F.pow(2, F.size("held")).cast("int") - 1)))
-        .select("account", "keep_id", chosen.alias("subset"))
-    )
-    others = F.col("count") - 1
-    return lookup_join(subsets, subsets.groupBy("subset").count(), ["subset"]).select(
-        "account", "keep_id", F.when(F.size("subset") % 2 == 1, others).otherwise(-others).alias("twins")
+        .select("kind", "accounts", chosen.alias("subset"))
     )
+    counted = lookup_join(subsets, subsets.groupBy("subset").agg(F.sum("accounts").alias("holders")), ["subset"])
+    return counted.select("kind", (F.col("holders") * (F.size("subset") % 2 * 2 - 1)).alias("holders"))
 
 
-def _twins_through_wide_accounts(shared: DataFrame) -> DataFrame:
-    """Meet the twins of the accounts with too many subsets one by one, and count each meeting for both."""
-    owner = F.struct("account", "keep_id")
-    wide = shared.where("is_wide").select("identity", owner.alias("wide"))
-    anyone = shared.select("identity", owner.alias("twin"), "is_wide")
-    met = pair_join(wide, anyone, ["identity"], crowded=True).where(F.col("wide") != F.col("twin"))
-    # Two wide accounts meet twice, once from each end.
-    counted_for = F.when(F.col("is_wide"), F.array("wide")).otherwise(F.array("wide", "twin"))
-    return met.drop("identity").distinct().select(F.inline(counted_for)).withColumn("twins", F.lit(1))
+def _holders_through_wide_kinds(kinds: DataFrame) -> DataFrame:
+    """Let the kinds with too many subsets meet all kinds that they share an identity with, themselves included."""
+    sized = F.struct("kind", "accounts")
+    wide = kinds.where("is_wide").select("identity", sized.alias("wide"))
+    met = pair_join(wide, kinds.select("identity", sized.alias("twin"), "is_wide"), ["identity"])
+    for_wide, for_twin = (
+        F.struct(f"{own}.kind", F.col(f"{other}.accounts").alias("holders"))
+        for own, other in (("wide", "twin"), ("twin", "wide"))
+    )
+    # Two wide kinds meet twice, once from each end.
+    counted = F.when(F.col("is_wide"), F.array(for_wide)).otherwise(F.array(for_wide, for_twin))
+    return met.drop("identity").distinct().select(F.inline(counted))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kinfold.plans.identity import duplicates, master, matching, people
+from kinfold.plans.identity import accuracy, duplicates, master, matching, people
 from kinfold.plans.identity.records import clean_records, is_complete
 from kinfold.settings import DEFAULTS, Thresholds
 from kinfold.sources.tables import StoredTables, write_table
@@ -49,6 +49,11 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return people.identity_clusters(clean_records(StoredTables(spark, data_dir)))
 
 
+def match_rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the exact match and the looser rules against clerks' verdicts, to show whom each misses or confuses."""
+    return accuracy.rule_accuracy(StoredTables(spark, data_dir))
+
+
 def golden_customers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write one record per person to ``master``, and the records too incomplete for it to ``incomplete``."""
     folder = output_folder(spark, output, "golden_customers")

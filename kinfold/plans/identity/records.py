@@ -11,6 +11,8 @@ from kinfold.sources.tables import Tables
 
 SOURCES = {"A": layouts.A_CUSTOMERS, "B": layouts.B_CUSTOMERS, "C": layouts.CUST_INFO}
 
+_REVIEWED_IDS = {"A": "a_custid", "B": "b_custid", "C": "c_id"}
+
 
 def stored_records(tables: Tables) -> DataFrame:
     """All customer rows as stored, with ``source`` and ``id``. Other sources' own columns are null."""
@@ -33,3 +35,12 @@ def is_complete() -> Column:
 def account() -> Column:
     """A record's account as one value, which orders by source and then by id."""
     return F.struct("source", "id").alias("account")
+
+
+def reviewed_accounts() -> Column:
+    """The accounts that a row of ``match_reviews`` names, in order of their sources."""
+    named = [
+        F.when(F.isnotnull(column), F.struct(F.lit(source).alias("source"), F.col(column).alias("id")))
+        for source, column in _REVIEWED_IDS.items()
+    ]
+    return F.array_compact(F.array(*named))

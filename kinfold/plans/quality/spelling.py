@@ -19,6 +19,10 @@ NAMED_PARTS = ("post_town", "street_name", *REGION)
 TYPO_RARITY = 1 / 2
 # At least this share of a typing error's uses are in circles that use the correct spelling as well.
 TYPO_EVIDENCE = 1 / 3
+# A postcode vouches for a street's spelling if that is so many times commoner there than the variant is anywhere.
+DOMINANCE = 20
+# A spelling with this many uses in a postcode, and more than its look-alike has there, is a name in its own right.
+ESTABLISHED_USES = 3
 
 
 def canonical_addresses(records: DataFrame) -> DataFrame:
@@ -28,11 +32,11 @@ def canonical_addresses(records: DataFrame) -> DataFrame:
     is left as it is.
     """
     distinct = records.groupBy("source", "id", *ADDRESS).agg(F.min("lname").alias("lname"))
-    addresses = materialize(with_street_parts(distinct))
+    addresses = materialize(with_street_parts(distinct).withColumn("area", F.coalesce("postcode", F.lit(""))))
     rules = materialize(spelling_rules(addresses))
     for part in NAMED_PARTS:
-        own_rules = rules.where(F.col("part") == part).select("spelling", "usual").toDF(part, f"usual_{part}")
-        addresses = lookup_join(addresses, own_rules, [part], "left")
+        own_rules = rules.where(F.col("part") == part).drop("part").toDF("area", part, f"usual_{part}")
+        addresses = lookup_join(addresses, own_rules, ["area", part], "left")
     usual = {part: F.coalesce(f"usual_{part}", part) for part in NAMED_PARTS}
     street_word, numbers = F.concat("street_kind", F.lit(".")), F.concat_ws("/", "house_no", "flat_no")
     rebuilt = F.concat_ws(" ", usual["post_town"], street_word, usual["street_name"], numbers)
@@ -47,26 +51,27 @@ def canonical_addresses(records: DataFrame) -> DataFrame:
 
 
 def spelling_rules(addresses: DataFrame) -> DataFrame:
-    """For each address ``part``, every ``spelling`` that is a variant of a more ``usual`` one.
+    """For each address ``part`` and ``area``, every ``spelling`` that is a variant of a more ``usual`` one there.
 
-    Different places often have names a letter or two apart, so likeness alone never makes a variant. Both
-    spellings must also occur in one *circle*, a set of records that should agree: a postcode for towns and
-    regions, and a household for streets.
+    An area is a postcode, or '' for the records without one. Different places often have names a letter or two
+    apart, so likeness alone never makes a variant. Both spellings must also occur in one *circle*, a set of records
+    that should agree: a postcode for towns and regions, and for streets a household, or a postcode that the usual
+    spelling dominates.
     """
     home = ["postcode", "house_no", "lname"]
     household = F.when(all_present(home), joined_fields(["postcode", "house_no", drop_diacritics("lname")]))
-    circle = F.when(F.col("part") == "street_name", F.col("household")).otherwise(F.col("postcode"))
     named = (
         addresses.withColumn("household", household)
-        .unpivot(["postcode", "household"], list(NAMED_PARTS), "part", "spelling")
+        .unpivot(["area", "postcode", "household"], list(NAMED_PARTS), "part", "spelling")
         .where(F.isnotnull("spelling"))
-        .select("part", "spelling", "postcode", circle.alias("circle"))
+        .withColumn("household", F.when(F.col("part") == "street_name", F.col("household")))
     )
     variants = named.groupBy("part", "spelling").agg(
         F.struct(F.count("*").alias("votes"), "spelling").alias("variant"),
         drop_punctuation(drop_diacritics("spelling")).alias("text"),
     )
-    mentions = materialize(lookup_join(named.distinct(), variants, ["part", "spelling"]).drop("spelling"))
+    counted = named.groupBy(*named.columns).count()
+    mentions = materialize(lookup_join(counted, variants, ["part", "spelling"]).drop("spelling"))
     links = (
         stack([_lost_diacritics(mentions), _typing_errors(mentions)])
         .groupBy("part", "variant")
@@ -74,7 +79,21 @@ def spelling_rules(addresses: DataFrame) -> DataFrame:
         .select(F.struct("part", "variant.spelling").alias("node"), F.struct("part", "usual.spelling").alias("parent"))
     )
     # Every link leads to a commoner spelling, so each chain of them ends.
-    return follow_parents(links).select("node.*", F.col("end.spelling").alias("usual"))
+    general = materialize(follow_parents(links).select("node.*", F.col("end.spelling").alias("usual")))
+    return _by_area(general, materialize(named.groupBy("part", "area", "spelling").count()))
+
+
+def _by_area(general: DataFrame, counts: DataFrame) -> DataFrame:
+    """Apply a rule to strays beside the usual spelling, and to other strays if half of all uses are of that sort."""
+    local = lookup_join(counts.toDF("part", "area", "spelling", "uses"), general, ["part", "spelling"])
+    local = lookup_join(local, counts.toDF("part", "area", "usual", "usual_uses"), ["part", "area", "usual"], "left")
+    uses, usual_uses, is_placed = F.col("uses"), F.coalesce("usual_uses", F.lit(0)), F.col("area") != ""
+    is_stray = ~is_placed | (uses < ESTABLISHED_USES) | (uses <= usual_uses)
+    is_witnessed = is_placed & is_stray & (usual_uses > 0)
+    balance = F.sum(F.when(is_witnessed, uses).when(is_placed, -uses)).alias("balance")
+    weighed = lookup_join(local, local.groupBy("part", "spelling").agg(balance), ["part", "spelling"])
+    applies = is_witnessed | (is_stray & (F.col("balance") >= 0))
+    return weighed.where(applies).select("part", "area", "spelling", "usual")
 
 
 def _lost_diacritics(mentions: DataFrame) -> DataFrame:
@@ -89,16 +108,20 @@ def _lost_diacritics(mentions: DataFrame) -> DataFrame:
 def _typing_errors(mentions: DataFrame) -> DataFrame:
     """Rare spellings that are two edits or less from a common one in the same circles."""
     block = ["part", "circle"]
-    forms = mentions.groupBy(*block, "text").agg(F.max("variant").alias("usual"))
+    circled = mentions.withColumn("circle", F.explode(F.array_compact(F.array("postcode", "household"))))
+    is_loose = (F.col("part") == "street_name") & (F.col("circle") == F.col("postcode"))
+    form = F.struct(F.max("variant").alias("variant"), F.sum(F.when(is_loose, F.col("count"))).alias("loose_uses"))
+    forms = circled.groupBy(*block, "text").agg(form.alias("usual"))
     divided = forms.groupBy(*block).count().where(F.col("count") > 1)
     forms = materialize(lookup_join(forms, divided, block, "semi"))
     pairs = pairs_within_two_edits(forms.drop("usual"), block)
     for side in ("left", "right"):
         named = forms.withColumnsRenamed({"text": f"{side}_text", "usual": side})
         pairs = lookup_join(pairs, named, [*block, f"{side}_text"])
-    uses = F.col("variant.votes")
+    rarer, commoner, uses = F.least("left", "right"), F.greatest("left", "right"), F.col("variant.votes")
     return (
-        pairs.groupBy("part", F.least("left", "right").alias("variant"), F.greatest("left", "right").alias("usual"))
+        pairs.where(F.coalesce(commoner.loose_uses >= rarer.variant.votes * DOMINANCE, F.lit(True)))
+        .groupBy("part", rarer.variant.alias("variant"), commoner.variant.alias("usual"))
         .count()
         .where((uses <= F.col("usual.votes") * TYPO_RARITY) & (F.col("count") >= uses * TYPO_EVIDENCE))
         .drop("count")

@@ -1,6 +1,7 @@
 """Identity resolution and address repair on hand-made cases. Names and misspellings are made up."""
 
 import random
+from datetime import date
 
 import pytest
 
@@ -55,6 +56,43 @@ def test_twins_are_counted_once_however_many_identities_they_share(spark, tmp_pa
     assert_matches_definition(result, data_dir, "duplicate_accounts")
 
 
+def test_many_accounts_on_the_same_many_identities_are_counted_without_their_pairs(spark, tmp_path):
+    names, accounts = range(duplicates.FEW_IDENTITIES + 1), range(20_000)
+    data_dir = write_tables(tmp_path, b_customers=[(one, *person(f"N{name}")) for one in accounts for name in names])
+    assert bag(jobs.duplicate_accounts(spark, data_dir)) == bag(("B", one, 0, 19_999) for one in accounts[1:])
+
+
+def test_each_rule_is_scored_on_the_latest_verdict_of_each_pair(spark, tmp_path):
+    day, later = date(2023, 1, 1), date(2023, 1, 2)
+    reviews = [
+        (1, 1, None, False, day),
+        (1, 1, None, True, day),
+        (1, 1, None, None, later),
+        (1, 2, None, True, later),
+        (1, 2, None, False, day),
+        (1, 3, None, False, day),
+        (1, None, 1, True, day),
+        (1, 99, None, True, day),
+        (None, 3, 1, False, day),
+        (1, 1, 1, False, later),
+    ]
+    data_dir = write_tables(
+        tmp_path,
+        a_customers=[(1, *person("Wąs"), "1")] * 2,
+        b_customers=[(1, *person("wąs")), (1, *person("Wąs", "Wólka 9")), (2, *person("Was")), (3, *person("Wąż"))],
+        cust_info=[(1, *person("Wąs", "Wólka 9"), 1, "O", "")],
+        match_reviews=[(number, *review) for number, review in enumerate(reviews)],
+    )
+    assert bag(jobs.match_rule_accuracy(spark, data_dir)) == bag(
+        [
+            ("exact", 1, 0, 3, 2, 1.0, 0.25),
+            ("relaxed", 2, 0, 2, 2, 1.0, 0.5),
+            ("fuzzy", 2, 1, 2, 1, 2 / 3, 0.5),
+            ("clustered", 2, 0, 2, 2, 1.0, 0.5),
+        ]
+    )
+
+
 def test_a_person_is_followed_through_many_moves(spark, tmp_path):
     homes = [person("Wąs", street=f"Wólka {number}") for number in range(41)]
     data_dir = write_tables(
@@ -98,6 +136,30 @@ def test_misspellings_are_rewritten_but_a_similar_real_street_is_not(spark, tmp_
     assert all(row.canonical_street_address == row.street_address for row in result if row.id not in others)
 
 
+def test_planted_typos_are_rewritten_and_real_look_alikes_are_left_alone(spark, tmp_path):
+    draw, cases = random.Random(2), []
+
+    def invented():
+        return "".join(draw.choice("BDGKLMNPRSTWZ") + draw.choice("AEIOUY") for _ in range(4))
+
+    def mistyped(name):
+        place = draw.randrange(1, len(name) - 1)
+        return name[:place] + draw.choice(["", "X", " " + name[place]]) + name[place + 1 :]
+
+    for postcode in range(10_000, 10_040):
+        town, street = invented(), invented()
+        cases += [(postcode, f"{town} UL. {street}", None)] * 25
+        cases += [(postcode, f"{mistyped(town)} UL. {street}", f"{town} UL. {street}")]
+        cases += [(postcode, f"{town} UL. {mistyped(street)}", f"{town} UL. {street}")]
+        cases += [(postcode, f"{town} UL. {street}K", None)] * 4 + [(postcode + 500, f"{town}C UL. {street}C", None)]
+    cases += [(20_000, "ŁĄKA", None)] * 40 + [(20_000, "LAKA", "ŁĄKA")] + [(30_000, "LAKA", None)] * 30
+    rows = [(n, *person(f"N{n}", f"{place} {n}", postcode=str(code))) for n, (code, place, _) in enumerate(cases)]
+    result = quality.canonical_addresses(spark, write_tables(tmp_path, b_customers=rows)).collect()
+    rewritten = {(row.id, row.canonical_street_address) for row in result if row.corrected}
+    planted = {(number, f"{right} {number}") for number, (_, _, right) in enumerate(cases) if right}
+    assert rewritten == planted
+
+
 def test_provinces_come_down_to_sixteen_spellings(spark, medium_data):
     result = quality.canonical_addresses(spark, medium_data).dropna(subset="voivodship").collect()
     assert len({row.canonical_voivodship for row in result}) == 16 < len({row.voivodship for row in result})
