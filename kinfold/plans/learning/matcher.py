@@ -5,20 +5,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.functions.identity import IDENTITY
+from kinfold.functions.identity import IDENTITY, NAME
 from kinfold.functions.text import drop_diacritics, drop_punctuation, empty_to_null
 from kinfold.operators.joins import has_crowded_key, lookup_join, pair_join
-from kinfold.plans.identity.records import account
+from kinfold.plans.identity.records import account, reviewed_accounts
 from kinfold.plans.learning.models import TEST, TRAIN, LinearModel, number, with_label
 from kinfold.workspace import materialize
 
 TRAINED_BEFORE = date(2023, 7, 1)
 
-# An id with more distinct identities than this is shared by many people.
-SHARED_ACCOUNT = 2_000
-
-_REVIEWED_IDS = {"A": "a_custid", "B": "b_custid", "C": "c_id"}
-
 # Each feature says that some two records of the accounts meet all of these comparisons.
 _FEATURES = {
     "both_known": (),
@@ -30,34 +25,49 @@ _FEATURES = {
     "same_street": ("street_equal",),
     "like_street": ("street_alike",),
     "same_postcode": ("postcode_equal",),
-    "same_district": ("district_equal",),
+    "same_district": ("district_equal", "NOT lives_elsewhere"),
     "like_name": ("name_alike",),
     "name_and_street": ("name_alike", "street_alike"),
     "name_and_postcode": ("name_alike", "postcode_equal"),
     "name_without_street": ("name_alike", "street_missing"),
+    "name_elsewhere": ("name_alike", "lives_elsewhere"),
     "first_and_street": ("first_alike", "street_alike"),
     "first_and_postcode": ("first_alike", "postcode_equal"),
     "last_and_street": ("last_alike", "street_alike"),
     "last_without_first": ("last_alike", "first_missing"),
 }
 
+# Each of these is the logarithm of the number of postcodes that have the name, where two records meet the comparisons.
+_NAME_FREQUENCIES = {
+    "common_name": ("name_alike",),
+    "common_name_elsewhere": ("name_alike", "lives_elsewhere"),
+}
+
+_ALL_FEATURES = (*_FEATURES, *_NAME_FREQUENCIES)
+
 
 def comparable_records(records: DataFrame) -> DataFrame:
-    """Each ``account`` with its distinct identities, less diacritics, punctuation and differences of notation."""
+    """Each ``account`` with its distinct identities, less diacritics, punctuation and differences of notation.
+
+    ``namesakes`` counts the postcodes in which an identity's name occurs, in either order.
+    """
     street = F.regexp_replace(F.replace("street_address", F.lit(" M. "), F.lit("/")), r"\bULICA ", "UL. ")
     folded = records.withColumn("street_address", street).select(
         account(), *(empty_to_null(drop_punctuation(drop_diacritics(name))).alias(name) for name in IDENTITY)
     )
-    return materialize(folded.distinct())
+    named = materialize(folded.distinct()).withColumn("name", F.sort_array(F.array(*NAME)))
+    places = named.groupBy("name").agg(F.greatest(F.count_distinct("postcode"), F.lit(1)).alias("namesakes"))
+    return materialize(lookup_join(named, places, ["name"]).drop("name"))
+
+
+def record() -> Column:
+    """All that the matcher sees of a row of :func:`comparable_records`."""
+    return F.struct(*IDENTITY, "namesakes").alias("record")
 
 
 def reviewed_pairs(reviews: DataFrame, trained_before: date = TRAINED_BEFORE) -> DataFrame:
     """Each review's two accounts as ``a`` and ``b``, and its ``data_role``."""
-    named = [
-        F.when(F.isnotnull(column), F.struct(F.lit(source).alias("source"), F.col(column).alias("id")))
-        for source, column in _REVIEWED_IDS.items()
-    ]
-    accounts = F.array_compact(F.array(*named))
+    accounts = reviewed_accounts()
     role = F.when(F.isnull("same_person"), "undecided").when(F.col("reviewed_on") < trained_before, TRAIN)
     return reviews.select(
         "review_id",
@@ -70,53 +80,40 @@ def reviewed_pairs(reviews: DataFrame, trained_before: date = TRAINED_BEFORE) ->
 
 def with_match_features(pairs: DataFrame, comparable: DataFrame) -> DataFrame:
     """Add the features to pairs of accounts ``a`` and ``b``. All are 0 if an account is unknown."""
-    met = _record_pairs(pairs.select("a", "b").distinct(), comparable)
-    compared = met.withColumns(_comparisons(F.col("one_record"), F.col("other_record")))
-    evidence = compared.groupBy("a", "b").agg(
-        *(F.bool_or(F.expr(" AND ".join(tests) or "true")).alias(name) for name, tests in _FEATURES.items())
-    )
-    return lookup_join(pairs, evidence, ["a", "b"], "left").withColumns(
-        {name: number(F.col(name)) for name in _FEATURES}
-    )
+    compared = with_record_features(_record_pairs(pairs.select("a", "b").distinct(), comparable))
+    evidence = compared.groupBy("a", "b").agg(*(F.max(name).alias(name) for name in _ALL_FEATURES))
+    return lookup_join(pairs, evidence, ["a", "b"], "left").fillna(0.0, list(_ALL_FEATURES))
+
+
+def with_record_features(pairs: DataFrame) -> DataFrame:
+    """Add the features to pairs of ``one_record`` and an ``other_record``."""
+
+    def feature(tests: tuple[str, ...], value: Column | int) -> Column:
+        return number(F.when(F.expr(" AND ".join(tests) or "true"), value))
+
+    comparisons = _comparisons(F.col("one_record"), F.col("other_record"))
+    frequency = F.log(F.greatest("one_record.namesakes", "other_record.namesakes"))
+    features = {name: feature(tests, 1) for name, tests in _FEATURES.items()}
+    features |= {name: feature(tests, frequency) for name, tests in _NAME_FREQUENCIES.items()}
+    return pairs.withColumns(comparisons).withColumns(features).drop(*comparisons)
 
 
 def fit_matcher(reviewed: DataFrame) -> LinearModel:
     """Fit the matcher on the training rows of :func:`reviewed_pairs` with their features."""
-    return LinearModel.fit(with_label(reviewed, F.col("same_person")), list(_FEATURES), logistic=True)
+    return LinearModel.fit(with_label(reviewed, F.col("same_person")), _ALL_FEATURES, logistic=True)
 
 
 def with_verdicts(featured: DataFrame, matcher: LinearModel) -> DataFrame:
     """Add ``match_probability`` and the verdict ``predicted`` to pairs with their features."""
     scored = featured.withColumn("match_probability", matcher.prediction())
-    return scored.withColumn("predicted", F.col("match_probability") >= 0.5).drop(*_FEATURES)
+    return scored.withColumn("predicted", F.col("match_probability") >= 0.5).drop(*_ALL_FEATURES)
 
 
 def _record_pairs(pairs: DataFrame, comparable: DataFrame) -> DataFrame:
-    """For each pair of accounts, every record of one beside every record of the other.
-
-    A shared account is like anybody by chance, so only its equal records count. They are looked up from the
-    smaller account's side, at a cost that does not depend on the size of the shared one.
-    """
-    records = comparable.select("account", F.struct(*IDENTITY).alias("record"))
-    if not has_crowded_key(comparable, ["account"]):
-        return pairs.join(records.toDF("a", "one_record"), "a").join(records.toDF("b", "other_record"), "b")
-
-    def gate(size: str, record: str) -> Column:
-        return F.when(F.col(size) > SHARED_ACCOUNT, F.xxhash64(record)).otherwise(0).alias("gate")
-
-    sizes = materialize(records.groupBy("account").agg(F.count("*").alias("size")))
-    for end in ("a", "b"):
-        sized = sizes.select(F.col("account").alias(end), F.struct("size", "account").alias(f"sized_{end}"))
-        pairs = lookup_join(pairs, sized, [end])
-    smaller, larger = F.least("sized_a", "sized_b"), F.greatest("sized_a", "sized_b")
-    aimed = pairs.select("a", "b", smaller["account"].alias("account"), larger.alias("larger"))
-    asked = pair_join(aimed, records, ["account"], crowded=True).select(
-        "a", "b", "larger.account", gate("larger.size", "record"), F.col("record").alias("one_record")
-    )
-    offered = lookup_join(records, sizes, ["account"]).select(
-        "account", gate("size", "record"), F.col("record").alias("other_record")
-    )
-    return asked.join(offered, ["account", "gate"])
+    """For each pair of accounts, every record of one beside every record of the other, however many there are."""
+    records, crowded = comparable.select("account", record()), has_crowded_key(comparable, "account")
+    half = pair_join(pairs, records.toDF("a", "one_record"), ["a"], crowded=crowded)
+    return pair_join(materialize(half) if crowded else half, records.toDF("b", "other_record"), ["b"], crowded=crowded)
 
 
 def _comparisons(a: Column, b: Column) -> dict[str, Column]:
@@ -129,6 +126,7 @@ def _comparisons(a: Column, b: Column) -> dict[str, Column]:
     first_alike = within(2, a.fname, b.fname) | either_opens("fname")
     last_alike = within(2, a.lname, b.lname) | a.lname.contains(b.lname) | b.lname.contains(a.lname)
     swapped = within(2, a.fname, b.lname) & within(2, a.lname, b.fname)
+    street_alike = within(2, a.street_address, b.street_address) | either_opens("street_address")
     return {
         "first_equal": a.fname == b.fname,
         "first_alike": first_alike,
@@ -138,8 +136,9 @@ def _comparisons(a: Column, b: Column) -> dict[str, Column]:
         "last_alike": last_alike,
         "name_alike": (first_alike & last_alike) | swapped,
         "street_equal": a.street_address == b.street_address,
-        "street_alike": within(2, a.street_address, b.street_address) | either_opens("street_address"),
+        "street_alike": street_alike,
         "street_missing": a.street_address.isNull() | b.street_address.isNull(),
         "postcode_equal": a.postcode == b.postcode,
         "district_equal": a.district == b.district,
+        "lives_elsewhere": F.coalesce((a.postcode != b.postcode) & ~street_alike, F.lit(False)),
     }

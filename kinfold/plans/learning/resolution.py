@@ -7,22 +7,25 @@ from kinfold.functions.identity import IDENTITY, NAME, joined_fields
 from kinfold.functions.nulls import all_present, null_count
 from kinfold.functions.text import empty_to_null
 from kinfold.operators.edit_distance import pairs_within_two_edits
-from kinfold.operators.frames import stack
+from kinfold.operators.frames import select_once, stack
 from kinfold.operators.graphs import star_edges
-from kinfold.operators.joins import lookup_join
+from kinfold.operators.joins import lookup_join, pair_join
 from kinfold.plans.audience import income
 from kinfold.plans.audience.selection import NOT_PREFERRED, UNKNOWN_TENURE
 from kinfold.plans.identity.matching import NAME_AND_STREET
 from kinfold.plans.identity.people import group_accounts
 from kinfold.plans.identity.records import clean_records
-from kinfold.plans.learning.matcher import with_match_features, with_verdicts
+from kinfold.plans.learning.matcher import record, with_record_features
 from kinfold.plans.learning.models import LinearModel
 from kinfold.plans.ledger.entries import account_spend, entries
 from kinfold.settings import Thresholds
 from kinfold.sources.tables import Tables
 from kinfold.workspace import materialize
 
-# Accounts that agree in all columns of one of these blocks are worth showing to the matcher.
+# Links form chains, so one wrong link can merge two whole people. It takes more than even odds to make one.
+LINK_PROBABILITY = 0.8
+
+# Identities that agree in all columns of one of these blocks are worth showing to the matcher.
 _BLOCKS = (
     ("one_name", "other_name", "street_address"),
     ("one_name", "other_name", "postcode"),
@@ -33,10 +36,23 @@ _BLOCKS = (
 
 
 def resolve_people(comparable: DataFrame, matcher: LinearModel) -> DataFrame:
-    """Every account with its person: the accounts that a chain of the matcher's links joins it to."""
-    candidates = materialize(stack([_block_candidates(comparable), _typo_candidates(comparable)]).distinct())
-    links = with_verdicts(with_match_features(candidates, comparable), matcher).where("predicted")
-    return group_accounts(comparable, links)
+    """Every account with its person: the accounts that a chain of the matcher's links joins it to.
+
+    The matcher scores distinct identities, and accounts are attached afterwards, so ids decide nothing. The
+    holders of one identity are joined if it links with itself or with any other.
+
+    A name at two plainly different addresses makes no link. Among reviewed pairs that is often a move, but within
+    a block it would chain namesakes; people who move are followed through the accounts that have both addresses.
+    """
+    holdings = comparable.select("account", record())
+    identities = materialize(holdings.groupBy("record").agg(F.min("account").alias("account")))
+    candidates = stack([_block_candidates(identities), _typo_candidates(identities)]).distinct()
+    chance = F.when(F.col("name_elsewhere") == 0, matcher.prediction()).alias("chance")
+    scored = select_once(with_record_features(candidates), *candidates.columns, chance)
+    links = materialize(scored.where(F.col("chance") >= LINK_PROBABILITY))
+    linked = links.select(F.explode(F.array("one_record", "other_record")).alias("record")).distinct()
+    equals = star_edges(lookup_join(holdings, linked, ["record"], "semi"), "record", "account")
+    return group_accounts(comparable, stack([links.select("a", "b"), equals]))
 
 
 def people_audience(tables: Tables, people: DataFrame, thresholds: Thresholds) -> DataFrame:
@@ -82,28 +98,26 @@ def people_audience(tables: Tables, people: DataFrame, thresholds: Thresholds) -
     )
 
 
-def _block_candidates(comparable: DataFrame) -> DataFrame:
-    """Each account with the first account of every block that it is in."""
-    named = all_present(NAME)
-    keyed = comparable.withColumns(
+def _block_candidates(identities: DataFrame) -> DataFrame:
+    """All pairs of identities that share a block, and each such identity with itself."""
+    keyed = identities.select("*", "record.*").withColumns(
         {
-            "one_name": F.when(named, F.least(*NAME)),
+            "one_name": F.when(all_present(NAME), F.least(*NAME)),
             "other_name": F.greatest(*NAME),
             "initial": F.substring("fname", 1, 1),
         }
     )
     keys = [F.when(all_present(block), F.xxhash64(F.lit(number), *block)) for number, block in enumerate(_BLOCKS)]
-    return star_edges(keyed.select("account", F.explode(F.array(*keys)).alias("block")).dropna(), "block", "account")
+    members = keyed.select("record", "account", F.explode(F.array_compact(F.array(*keys))))
+    met = pair_join(members.toDF("one_record", "a", "block"), members.toDF("other_record", "b", "block"), ["block"])
+    return met.where(F.col("one_record") <= F.col("other_record")).drop("block")
 
 
-def _typo_candidates(comparable: DataFrame) -> DataFrame:
-    """The first holders of any two names and streets in one postcode that are a typing error apart."""
-    holders = materialize(
-        comparable.where(all_present([*NAME_AND_STREET, "postcode"]))
-        .groupBy("postcode", joined_fields(NAME_AND_STREET).alias("text"))
-        .agg(F.min("account").alias("account"))
-    )
-    pairs = pairs_within_two_edits(holders.drop("account"), ["postcode"])
-    for side, end in (("left_text", "a"), ("right_text", "b")):
-        pairs = lookup_join(pairs, holders.withColumnsRenamed({"text": side, "account": end}), ["postcode", side])
-    return pairs.select("a", "b")
+def _typo_candidates(identities: DataFrame) -> DataFrame:
+    """All pairs of identities in one postcode whose names and street are a typing error apart."""
+    usable = identities.select("*", "record.*").where(all_present([*NAME_AND_STREET, "postcode"]))
+    texts = usable.select("record", "account", "postcode", joined_fields(NAME_AND_STREET).alias("text"))
+    pairs = pairs_within_two_edits(materialize(texts.select("postcode", "text").distinct()), ["postcode"])
+    for side in (("one_record", "a", "postcode", "left_text"), ("other_record", "b", "postcode", "right_text")):
+        pairs = pair_join(materialize(pairs), texts.toDF(*side), side[2:])
+    return pairs

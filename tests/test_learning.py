@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kinfold import StoredTables, Thresholds
+from kinfold.functions.identity import clean_identity
 from kinfold.plans.identity.people import identity_clusters
 from kinfold.plans.identity.records import clean_records
 from kinfold.plans.learning import jobs, matcher, predictions, resolution
@@ -104,21 +105,36 @@ def test_misspelt_accounts_pool_their_spend_but_housemates_do_not(spark, tmp_pat
     )
 
 
-def test_shared_accounts_are_matched_by_equal_records_and_not_by_all_pairs(spark, tmp_path, trained):
-    crowd = range(10 * matcher.SHARED_ACCOUNT)
-    reviewed = [(1, 1), (1, 2), (1, 3), (2, 1), (2, 4)]
+def test_a_pair_scores_the_same_however_many_identities_an_account_has(spark, tmp_path, trained):
+    sizes = [2, 2000, 2001, 20_000]
+    strangers = [(size, *person(f"N{n}", f"Wólka {n}", "Ewa", "10000"), "") for size in sizes for n in range(size - 1)]
     data_dir = write_tables(
         tmp_path,
-        a_customers=[(1, *person(f"A{number}"), "") for number in crowd] + [(2, *person("B77"), "")],
-        b_customers=[(1, *person(f"B{number}")) for number in crowd]
-        + [(2, *person("A5")), (3, *person("A5x")), (4, *person("B77x"))],
-        match_reviews=[(number, *ids, None, None, date(2023, 1, 1)) for number, ids in enumerate(reviewed)],
+        a_customers=strangers + [(size, *person("Kowalska"), "") for size in sizes],
+        b_customers=[(1, *person("Kowlaska"))],
+        match_reviews=[(size, size, 1, None, None, date(2023, 1, 1)) for size in sizes],
     )
     tables = StoredTables(spark, data_dir)
     comparable = matcher.comparable_records(clean_records(tables))
     featured = matcher.with_match_features(matcher.reviewed_pairs(tables["match_reviews"]), comparable)
-    verdicts = matcher.with_verdicts(featured, LinearModel.load(spark, trained[0])).orderBy("review_id")
-    assert [row.predicted for row in verdicts.collect()] == [False, True, False, True, True]
+    verdicts = matcher.with_verdicts(featured, LinearModel.load(spark, trained[0])).collect()
+    assert len(verdicts) == len(sizes)
+    (probability,) = {row.match_probability for row in verdicts}
+    assert probability > 0.9
+
+
+def test_ids_decide_no_group_and_namesakes_stay_apart(spark, tmp_path, trained):
+    # Two made-up households that differ only in where the housemate's id falls, and two namesakes in one district.
+    def household(lname, street, first_id, housemate_id):
+        names = {first_id: "Łucja", first_id + 2: "Łucaj", housemate_id: "Leokadia"}
+        return [(number, *person(lname, street, fname, postcode=None)) for number, fname in names.items()]
+
+    namesakes = [(31, *person("Nowak", "Długa 1", "Jan", "90001")), (32, *person("Nowak", "Polna 77", "Jan", "90450"))]
+    rows = household("Kowalska", "Krótka 5", 5, 9) + household("Zielińska", "Ogrodowa 12", 15, 11) + namesakes
+    records = clean_records(StoredTables(spark, write_tables(tmp_path, b_customers=rows)))
+    people = resolution.resolve_people(matcher.comparable_records(records), LinearModel.load(spark, trained[0]))
+    expected = {5: 5, 7: 5, 9: 9, 11: 11, 15: 15, 17: 15, 31: 31, 32: 32}
+    assert dict(people.select("id", "person_id").collect()) == expected
 
 
 def test_predicted_incomes_beat_the_median(spark, medium_data):
@@ -131,6 +147,16 @@ def test_predicted_incomes_beat_the_median(spark, medium_data):
     assert error(test.predicted_income) < 0.85 * error(train.known_income.median())
 
 
+def test_no_income_but_those_of_the_training_customers_reaches_the_model(spark, medium_data):
+    tables = dict(StoredTables(spark, medium_data))
+    trained_on = tables["a_customers"].where("custid % 5 != 0").select(F.xxhash64(*clean_identity()).alias("key"))
+    seen = F.xxhash64(*clean_identity()).isin([row.key for row in trained_on.collect()])
+    falsified = tables["cust_info"].withColumn("est_income", F.col("est_income") * F.when(seen, 1).otherwise(50))
+    results = [predictions.missing_incomes(one) for one in (tables, {**tables, "cust_info": falsified})]
+    assert_same_predictions(*results, ["custid"], "predicted_income")
+    assert bag(results[0].select("known_income")) != bag(results[1].select("known_income"))
+
+
 def test_ownership_is_predicted_without_the_held_out_tenures(spark, medium_data):
     result = jobs.learn_own_or_rent(spark, medium_data)
     test = frame(result.where("data_role = 'test'"))
