@@ -29,7 +29,7 @@ from kinfold.llm.scratch import self_contained
 from kinfold.llm.shingles import ShingleSets, spanning_links
 from kinfold.operators.frames import spread, stack
 from kinfold.operators.graphs import connected_components
-from kinfold.operators.joins import has_crowded_key, lookup_join, pair_join
+from kinfold.operators.joins import lookup_join, pair_join
 from kinfold.workspace import materialize
 
 # A node joins the home of one that it shares this much of its prefix with, or a shingle that so many prefixes hold.
@@ -207,7 +207,7 @@ def _neighbouring_homes(postings: DataFrame, similarity: Similarity) -> DataFram
     )
     held = materialize(held.select("shingle", F.struct("home", "smallest", "largest", "reach").alias("x")))
     x, y = F.col("x"), F.col("y")
-    met = pair_join(held, held.toDF("shingle", "y"), ["shingle"], crowded=has_crowded_key(held, ["shingle"]))
+    met = pair_join(held, held.toDF("shingle", "y"), ["shingle"])
 
     lengths_fit = F.greatest(x.smallest, y.smallest) * part <= F.least(x.largest, y.largest) * whole
     positions_fit = F.bool_or((x.smallest <= y.reach) & (y.smallest <= x.reach))

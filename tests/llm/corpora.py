@@ -15,7 +15,7 @@ DOCUMENTS = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
 )
 
-ODD_TEXTS = [None, "", " \t\r\n\n", "one", "Żółć    naïve\r\n漢字 😀\x00 end\x0b", "\n\nA b\n\n"]
+ODD_TEXTS = [None, "", " \t\r\n\n", "one", "Żółć \xa0  naïve\r\n漢字 😀\x00 end\x0b", "\n\nA b\n\n"]
 
 # Names that the operators use for their own working columns.
 WORKING_NAMES = "row fields id mark key group amount draw before cell size digest exact near _key_hash".split()
