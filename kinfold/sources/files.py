@@ -11,7 +11,7 @@ from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
-from urllib.parse import quote
+from urllib.parse import quote, unquote, urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kinfold.operators.joins import lookup_join
-from kinfold.sources.filesystem import arrow_path, list_names, make_folder
+from kinfold.sources.filesystem import arrow_path, list_names, make_folder, starts_with
 from kinfold.sources.layouts import Layout
 
 BYTES_PER_RANGE = 32 * 1024 * 1024
 _RANGES_PER_TASK = 4
+# Looking at the first bytes of this many files takes less time than starting tasks to do it.
+_FEW_FILES = 200
 
 _GLOB_MARKS = re.compile(r"[*?\[\]{}\\]")
 _LINE_END = re.compile(rb"[\r\n]")
@@ -59,12 +61,16 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
     It does drop a byte order mark that opens a file, so the few such files are read in ranges instead.
     """
-    files = list_files(spark, paths)
-    marked = [row.uri for row in files.mapInArrow(_marked_files, "uri string").collect()]
-    text = _open(spark, "text", paths).where(~F.col("uri").isin(marked))
-    lines = text.select(*_ORIGIN, F.col("value").cast("binary").alias("raw_bytes"))
+    text = _open(spark, "text", paths)
+    uris = text.inputFiles()
+    if len(uris) <= _FEW_FILES:
+        marked = [uri for uri in uris if starts_with(spark, unquote(uri), _BYTE_ORDER_MARK)]
+    else:
+        marked = [row.uri for row in list_files(spark, paths).mapInArrow(_marked_files, "uri string").collect()]
+    is_marked = F.parse_url("uri", F.lit("PATH")).isin([urlsplit(uri).path for uri in marked])
+    lines = text.where(~is_marked).select(*_ORIGIN, F.col("value").cast("binary").alias("raw_bytes"))
     if marked:
-        lines = lines.unionByName(read_ranges(file_ranges(files.where(F.col("uri").isin(marked)))).drop("place"))
+        lines = lines.unionByName(read_ranges(file_ranges(list_files(spark, paths).where(is_marked))).drop("place"))
     return lines
 
 

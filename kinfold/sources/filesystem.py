@@ -34,6 +34,13 @@ def read_marker(spark: SparkSession, location: str) -> str:
         return stream.readAllBytes().decode()
 
 
+def starts_with(spark: SparkSession, location: str, head: bytes) -> bool:
+    """Whether a file opens with these bytes."""
+    system, path = _hadoop_path(spark, location)
+    with closing(system.open(path)) as stream:
+        return stream.readNBytes(len(head)) == head
+
+
 def rename(spark: SparkSession, location: str, target: str) -> None:
     """Give a file or folder that the caller has made itself a name that nothing has yet."""
     system, path = _hadoop_path(spark, target)

@@ -38,11 +38,11 @@ class StoredTables(Mapping[str, DataFrame]):
         self._folder = folder
 
     def __getitem__(self, name: str) -> DataFrame:
-        schema, staged = SCHEMAS[name], f"{self._folder}/{name}"
-        if exists(self._spark, staged):
+        schema, stored, staged = SCHEMAS[name], f"{self._folder}/{name}.parquet", f"{self._folder}/{name}"
+        if not exists(self._spark, stored) and exists(self._spark, staged):
             return loaded_rows(self._spark.read.schema(f"{schema}, outcome string").parquet(staged))
         columns = [column.split()[0] for column in schema.split(", ")]
-        return self._spark.read.schema(schema).parquet(f"{staged}.parquet").selectExpr(*columns)
+        return self._spark.read.schema(schema).parquet(stored).selectExpr(*columns)
 
     def __iter__(self) -> Iterator[str]:
         return iter(SCHEMAS)

@@ -46,7 +46,7 @@ def backfill(job_in: Callable[[str], StreamJob], folder: str, tables: Tables) ->
         return backfill(job_in, f"{folder}/replay", tables)
 
     def land(name: str, first: int, last: int, period: str) -> None:
-        in_period = _arrival_day(history[name]).between(first, last)
+        in_period = _is_between(_arrival_day(history[name]), first, last)
         rows = history[name].where(in_period)
         if name in last_days and first <= last_days[name]:
             rows = rows.exceptAll(landed[name].where(in_period))
@@ -69,7 +69,8 @@ def backfill(job_in: Callable[[str], StreamJob], folder: str, tables: Tables) ->
 
 def _rows_per_day(tables: Tables) -> Counter[tuple[str, int]]:
     days = [rows.select(F.lit(name).alias("name"), _arrival_day(rows).alias("day")) for name, rows in tables.items()]
-    counted = stack(days).groupBy("name", "day").count().collect() if days else []
+    number = F.coalesce(F.unix_date("day"), F.lit(_NO_DAY))
+    counted = stack(days).groupBy("name", number).count().collect() if days else []
     return Counter({(name, day): count for name, day, count in counted})
 
 
@@ -91,5 +92,10 @@ def _stream_like(rows: DataFrame, folder: str, job: StreamJob) -> DataFrame:
 
 def _arrival_day(rows: DataFrame) -> Column:
     """Income estimates have no day of arrival, so the day on which they were made stands in."""
-    day = F.col("received_on") if "received_on" in rows.columns else iso_day(F.col("info_date"))
-    return F.coalesce(F.unix_date(day), F.lit(_NO_DAY))
+    return F.col("received_on") if "received_on" in rows.columns else iso_day(F.col("info_date"))
+
+
+def _is_between(day: Column, first: int, last: int) -> Column:
+    """Compares the day itself with dates, so that the filter reaches the scan."""
+    start, end = (F.date_from_unix_date(F.lit(None if number == _NO_DAY else number)) for number in (first, last))
+    return day.isNull() | (day <= end) if first == _NO_DAY else day.between(start, end)
