@@ -55,7 +55,7 @@ def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch(), key: str = "doc
     and get the same result.
     """
     texts = pack(docs, text=text_or_empty(text), **document_key(key, text)).drop("row")
-    marked = lookup_join(pack(docs, **document_key(key, text)), _repeats(texts, match), DOCUMENT, "left")
+    marked = _join_unbounded(pack(docs, **document_key(key, text)), _repeats(texts, match), DOCUMENT, "left")
 
     def without_repeats(lines: Column) -> Column:
         staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.concat("exact", "near"))
@@ -104,21 +104,38 @@ def within_edits(one: str, other: str, limit: int) -> bool:
     return True
 
 
+def _join_unbounded(rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """The lookups here grow with the corpus and unpack to many times their stored size, so none is broadcast."""
+    return lookup_join(rows, lookup.hint("merge"), on, how)
+
+
 @self_contained
-def _repeats(texts: DataFrame, match: LineMatch) -> DataFrame:
-    """Per document that has any, the numbers of its lines that are ``exact`` and ``near`` repeats."""
+def _leads(texts: DataFrame, match: LineMatch) -> DataFrame:
+    """Per document that has any, the numbers of its ``exact`` repeats, and the lines ``asked`` to meet others."""
     numbered = texts.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     filled = numbered.where(F.ltrim("line", F.lit(SPACE)) != "").withColumn("length", F.length("line"))
-    lines = materialize(_with_signatures(filled, match).select(*_PLACE, F.md5("line").alias("digest"), "signatures"))
+    digest = F.unhex(F.md5("line")).alias("digest")
+    lines = materialize(_with_signatures(filled, match).select(*_PLACE, digest, "signatures"))
     first = F.min(F.struct(*_PLACE, "signatures")).alias("first")
     distinct = materialize(lines.groupBy("digest").agg(first, F.count("*").alias("uses")))
 
     copied = distinct.where(F.col("uses") > 1).select("digest", F.col("first").dropFields("signatures").alias("first"))
-    exact = lookup_join(lines, copied, ["digest"]).where(F.struct(*_PLACE) != F.col("first"))
-    near = _near_repeats(texts, distinct.select("first.*"), match)
-    kinds = {"exact": exact, "near": near}
-    found = stack(rows.select(*DOCUMENT, F.col("line_no").alias(kind)) for kind, rows in kinds.items())
-    return found.groupBy(*DOCUMENT).agg(*(F.collect_set(kind).alias(kind) for kind in kinds))
+    exact = _join_unbounded(lines, copied, ["digest"]).where(F.struct(*_PLACE) != F.col("first"))
+
+    postings = distinct.select("first.*").select(*_PLACE, F.posexplode("signatures").alias("number", "signature"))
+    meetings = (
+        postings.groupBy("signature")
+        .agg(F.count("*").alias("lines"), F.min("number").alias("number"))
+        .where((F.col("lines") > 1) & (F.col("number") <= match.max_edits))
+        .drop("number")
+    )
+    invited = _join_unbounded(postings, materialize(meetings), ["signature"])
+    found = [
+        exact.select(*DOCUMENT, F.col("line_no").alias("exact")),
+        invited.select(*DOCUMENT, F.struct("line_no", "signature", "lines").alias("asked")),
+    ]
+    # A line of one repeated letter has the same signature more than once, but must not meet itself.
+    return stack(found).groupBy(*DOCUMENT).agg(*(F.collect_set(kind).alias(kind) for kind in ("exact", "asked")))
 
 
 def _with_signatures(lines: DataFrame, match: LineMatch) -> DataFrame:
@@ -148,30 +165,24 @@ def _with_signatures(lines: DataFrame, match: LineMatch) -> DataFrame:
     return measured.withColumn("signatures", F.when(length >= match.min_chars, signatures))
 
 
-def _near_repeats(texts: DataFrame, distinct: DataFrame, match: LineMatch) -> DataFrame:
-    """The places of the distinct lines that are a few edits from an earlier one, some of them more than once."""
-    postings = distinct.select(*_PLACE, F.posexplode("signatures").alias("number", "signature"))
-    meetings = (
-        postings.groupBy("signature")
-        .agg(F.count("*").alias("lines"), F.min("number").alias("number"))
-        .where((F.col("lines") > 1) & (F.col("number") <= match.max_edits))
-        .select("signature", F.ceil(F.col("lines") / match.tile_lines).alias("strips"))
-    )
-    invited = lookup_join(postings, materialize(meetings), ["signature"])
-    requests = invited.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("line_no", "signature", "strips")).alias("asked"))
+@self_contained
+def _repeats(texts: DataFrame, match: LineMatch) -> DataFrame:
+    """Per document that has any, the numbers of its lines that are ``exact`` and ``near`` repeats."""
+    leads = _leads(texts, match)
 
     def answers(lines: Column) -> Column:
         return F.transform("asked", lambda asked: asked.withField("line", lines[asked["line_no"]]))
 
-    fetched = lookup_join(texts, materialize(requests), DOCUMENT).dropDuplicates(DOCUMENT)
-    own = F.pmod(F.xxhash64(*_PLACE), "strips")
-    tiles = (
-        fetched.select(*DOCUMENT, F.inline(let(F.split("text", "\n"), answers)))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("strips") - 1)))
-        .select(F.xxhash64("signature", F.least(own, "other"), F.greatest(own, "other")).alias("tile"), *_PLACE, "line")
-    )
+    fetched = _join_unbounded(texts, leads.where(F.size("asked") > 0), DOCUMENT).dropDuplicates(DOCUMENT)
+    asked = materialize(fetched.select(*DOCUMENT, F.inline(let(F.split("text", "\n"), answers))))
+    strips = F.ceil(F.col("lines") / match.tile_lines)
+    own = F.pmod(F.xxhash64(*_PLACE), strips)
+    tile = F.xxhash64("signature", F.least(own, "other"), F.greatest(own, "other")).alias("tile")
+    tiles = asked.withColumn("other", F.explode(F.sequence(F.lit(0), strips - 1))).select(tile, *_PLACE, "line")
     verify = partial(_verify_tiles, match.max_edits)
-    return spread(tiles, "tile").sortWithinPartitions("tile", *_PLACE).mapInArrow(verify, tiles.select(*_PLACE).schema)
+    near = spread(tiles, "tile").sortWithinPartitions("tile", *_PLACE).mapInArrow(verify, tiles.select(*_PLACE).schema)
+    found = [leads.select(*DOCUMENT, F.explode("exact").alias("exact")), near.withColumnRenamed("line_no", "near")]
+    return stack(found).groupBy(*DOCUMENT).agg(*(F.collect_set(kind).alias(kind) for kind in ("exact", "near")))
 
 
 def _verify_tiles(edits: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
