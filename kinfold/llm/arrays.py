@@ -13,6 +13,9 @@ import pyarrow.compute as pc
 # Working arrays are some tens of times larger than their text, so Arrow batches are taken in pieces.
 PIECE_BYTES = 1 << 20
 
+# 2**64 divided by the golden ratio: an odd multiplier that spreads numbers evenly over the high bits.
+GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+
 
 def bounds_of(lengths: np.ndarray | Sequence[int]) -> np.ndarray:
     """The bounds of lists of the given lengths."""

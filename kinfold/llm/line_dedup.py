@@ -3,20 +3,25 @@
 A line is cut into one segment more than there may be edits, so a near copy holds one of them untouched. Lines
 are joined on those segments, under their length class and place, and the pairs that meet are verified by banded
 bit-parallel edit distance. Until then only hashes are shuffled, and all copies of a line count as one.
+
+Lines that are filled in from one template all share its segments. Such a crowd is divided further by each line's
+rarest letter triples, and whatever is still too large for a task is compared in tiles.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from os.path import commonprefix
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.llm.arrays import code_points, run_bounds, whole_groups
+from kinfold.llm.arrays import GOLDEN_RATIO, code_points, run_bounds, whole_groups
 from kinfold.llm.columns import DOCUMENT, SPACE, document_key, let, pack, text_or_empty, unpack
+from kinfold.llm.counts import count_cells
+from kinfold.llm.edits import later_variants
 from kinfold.llm.scratch import self_contained
 from kinfold.operators.frames import spread, stack
 from kinfold.operators.joins import lookup_join
@@ -25,6 +30,9 @@ from kinfold.workspace import materialize
 # Where a line stands in the corpus. Lines are earlier or later in this order.
 _PLACE = [*DOCUMENT, "line_no"]
 
+# The table in which the triples of crowds are counted has 2 to this power cells.
+_TRIPLE_BITS = 21
+
 
 @dataclass(frozen=True)
 class LineMatch:
@@ -41,8 +49,8 @@ class LineMatch:
     tile_lines: int = 512
 
     def __post_init__(self):
-        if not 0 <= self.max_edits < self.min_chars:
-            raise ValueError("max_edits must be at least 0 and less than min_chars.")
+        if not 0 <= self.max_edits < min(self.min_chars, 31):
+            raise ValueError("max_edits must be from 0 to 30, and less than min_chars.")
 
 
 def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch(), key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -68,42 +76,6 @@ def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch(), key: str = "doc
     return unpack(rewritten, "n_exact_lines", "n_near_lines")
 
 
-def within_edits(one: str, other: str, limit: int) -> bool:
-    """Whether two texts are at most ``limit`` edits apart (Hyyrö, 2003).
-
-    A bit stands for each of the ``2 * limit + 1`` diagonals that matter, and tells whether the distance rises or
-    falls down the current column. The distance never falls along a diagonal, so most pairs fail early.
-    """
-    for _ in ("head", "tail"):
-        same = len(commonprefix([one, other]))
-        one, other = one[same:][::-1], other[same:][::-1]
-    short, long = sorted((one, other), key=len)
-    distance = len(long) - len(short)
-    if distance > limit:
-        return False
-    band, goal = (2 << 2 * limit) - 1, 1 << limit + distance
-    rises, falls = band >> limit << limit, 0
-    sightings: dict[str, tuple[int, int]] = {}
-
-    def places(letter: str, column: int) -> int:
-        seen_at, bits = sightings.get(letter, (column, 0))
-        return bits >> column - seen_at
-
-    for column in range(-limit, len(short)):
-        entering = long[column + limit : column + limit + 1]
-        sightings[entering] = column, places(entering, column) | 1 << 2 * limit
-        if column < 0:
-            continue
-        equal = places(short[column], column)
-        level = (((equal & rises) + rises ^ rises) | equal | falls) & band
-        distance += not level & goal
-        if distance > limit:
-            return False
-        grows = falls | ~(level | rises)
-        rises, falls = (level & rises | ~(level >> 1 | grows)) & band, level >> 1 & grows
-    return True
-
-
 def _join_unbounded(rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
     """The lookups here grow with the corpus and unpack to many times their stored size, so none is broadcast."""
     return lookup_join(rows, lookup.hint("merge"), on, how)
@@ -176,6 +148,11 @@ def _repeats(texts: DataFrame, match: LineMatch) -> DataFrame:
     fetched = _join_unbounded(texts, leads.where(F.size("asked") > 0), DOCUMENT).dropDuplicates(DOCUMENT)
     asked = materialize(fetched.select(*DOCUMENT, F.inline(let(F.split("text", "\n"), answers))))
     strips = F.ceil(F.col("lines") / match.tile_lines)
+    # A line is copied once per strip, or else once per rare triple.
+    is_crowd = strips > _rare_triples(match)
+    if not asked.where(is_crowd).isEmpty():
+        asked = stack([asked.where(~is_crowd), _divided(asked.where(is_crowd), match)])
+
     own = F.pmod(F.xxhash64(*_PLACE), strips)
     tile = F.xxhash64("signature", F.least(own, "other"), F.greatest(own, "other")).alias("tile")
     tiles = asked.withColumn("other", F.explode(F.sequence(F.lit(0), strips - 1))).select(tile, *_PLACE, "line")
@@ -185,26 +162,43 @@ def _repeats(texts: DataFrame, match: LineMatch) -> DataFrame:
     return stack(found).groupBy(*DOCUMENT).agg(*(F.collect_set(kind).alias(kind) for kind in ("exact", "near")))
 
 
+def _rare_triples(match: LineMatch) -> int:
+    """An edit spoils three triples at most, so near lines have one in common among this many of their rarest."""
+    return 3 * match.max_edits + 1
+
+
+def _divided(crowds: DataFrame, match: LineMatch) -> DataFrame:
+    """Narrow each signature by a rare triple of its line and roughly where that stands (Xiao, Wang and Lin, 2008)."""
+
+    def triples(signature: int, line: str) -> np.ndarray:
+        # The padding leaves even the shortest line a triple that no edit spoils.
+        codes = code_points(line + "\n\n\n").astype(np.int64)
+        return ((codes[:-2] << 42 | codes[1:-1] << 21 | codes[2:]) ^ signature).view(np.uint64) * GOLDEN_RATIO
+
+    def cells(rows: pa.RecordBatch) -> np.ndarray:
+        return np.concatenate(list(map(triples, *rows.to_pydict().values()))) >> 64 - _TRIPLE_BITS
+
+    counted = count_cells(crowds.selectExpr("signature", "line AS text"), cells, 2**_TRIPLE_BITS)
+    counts = crowds.sparkSession.sparkContext.broadcast(counted.astype(np.float32))
+
+    def narrowed(signature: int, line: str) -> np.ndarray:
+        hashes = triples(signature, line)
+        places = np.lexsort((hashes, counts.value[hashes >> 64 - _TRIPLE_BITS]))[: _rare_triples(match)]
+        zones = np.add.outer([0, match.max_edits], places) // (4 * match.max_edits + 1)
+        return np.unique(hashes[places].view(np.int64) + zones)
+
+    @F.arrow_udf("array<long>")
+    def narrow(signatures: pa.Array, lines: pa.Array) -> pa.Array:
+        return pa.array(map(narrowed, signatures.to_pylist(), lines.to_pylist()), pa.list_(pa.int64()))
+
+    divided = materialize(crowds.drop("lines").withColumn("signature", narrow("signature", "line")))
+    divided = divided.withColumn("signature", F.explode("signature"))
+    sizes = divided.groupBy("signature").agg(F.count("*").alias("lines"))
+    return _join_unbounded(divided, sizes.where(F.col("lines") > 1), ["signature"])
+
+
 def _verify_tiles(edits: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Let every line try the earlier ones of its tile in turn, until one matches."""
     for rows in whole_groups(batches, "tile"):
-        lines, bounds = rows["line"].to_pylist(), run_bounds(rows["tile"].to_numpy())
-        lengths, parities = np.fromiter(map(len, lines), int), np.fromiter(map(_pair_parities, lines), np.uint64)
-        line, partner = np.arange(len(lines)), np.repeat(bounds[:-1], np.diff(bounds))
-        matched = np.zeros(len(lines), bool)
-        while (goes_on := (partner < line) & ~matched[line]).any():
-            line, partner = line[goes_on], partner[goes_on]
-            is_close = np.abs(lengths[line] - lengths[partner]) <= edits
-            is_close &= np.bitwise_count(parities[line] ^ parities[partner]) <= 4 * edits
-            for later, earlier in zip(line[is_close], partner[is_close]):
-                # A line of one repeated letter probes with its own segment, and so meets itself.
-                matched[later] = lines[later] != lines[earlier] and within_edits(lines[later], lines[earlier], edits)
-            partner += 1
-        yield from rows.select(_PLACE).filter(matched).to_batches()
-
-
-def _pair_parities(line: str) -> np.uint64:
-    """64 bits, one of which each pair of neighbouring letters flips. An edit changes four of them at most."""
-    codes = code_points(line)
-    bit = (codes[1:] * np.uint32(0x01000193) + codes[:-1]) * np.uint32(0x9E3779B1) >> 26
-    return np.bitwise_xor.reduce(np.uint64(1) << bit)
+        lines, tiles = rows["line"].to_pylist(), pairwise(run_bounds(rows["tile"].to_numpy()).tolist())
+        found = [start + number for start, end in tiles for number in later_variants(lines[start:end], edits)]
+        yield from rows.select(_PLACE).take(pa.array(found, pa.int64())).to_batches()

@@ -10,10 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from kinfold.llm.arrays import bounds_of, owners, ranges
-
-# An odd number whose powers weigh the words of a shingle by their place.
-_PLACE_WEIGHT = 0x9E3779B97F4A7C15
+from kinfold.llm.arrays import GOLDEN_RATIO, bounds_of, owners, ranges
 
 # The suffix filter cuts sets at this many fixed pivots.
 _PIVOTS = 32
@@ -30,7 +27,7 @@ class ShingleSets:
     def of(cls, texts: pa.Array, shingle_words: int) -> "ShingleSets":
         """Each text's distinct shingles, ascending, with A-Z in lower case. A shorter text is one shingle."""
         words, word_bounds = _word_hashes(texts)
-        counts, weights = np.diff(word_bounds), np.full(shingle_words, _PLACE_WEIGHT, np.uint64).cumprod()
+        counts, weights = np.diff(word_bounds), np.full(shingle_words, GOLDEN_RATIO).cumprod()
         windows = words * weights[0]
         for place in range(1, shingle_words):
             windows[:-place] += words[place:] * weights[place]

@@ -1,12 +1,14 @@
 """Line deduplication removes exactly the lines that comparing all pairs does."""
 
 import random
+from itertools import combinations
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from kinfold.llm.line_dedup import LineMatch, dedup_lines, within_edits
+from kinfold.llm.edits import later_variants, within_edits
+from kinfold.llm.line_dedup import LineMatch, dedup_lines
 from tests.llm.corpora import ODD_TEXTS, assert_clashes_survive, documents, prose, with_clashes, words_of
 from tests.support import bag
 
@@ -58,6 +60,16 @@ def test_the_band_agrees_on_pairs_close_to_the_limit():
         assert within_edits(one, other, limit) == (edit_distance(one, other) <= limit)
 
 
+@pytest.mark.parametrize("limit", range(5))
+def test_screening_many_lines_at_once_loses_no_pair(limit):
+    chance = random.Random(limit)
+    for length in (0, 3, 10, 30, 60):
+        original = "".join(chance.choices("ab\tż", k=length))
+        lines = [mistyped(original, chance.randint(1, 3 * limit + 2), chance) for _ in range(40)]
+        near = {b for a, b in combinations(range(40), 2) if edit_distance(lines[a], lines[b], limit) <= limit}
+        assert later_variants(lines, limit) == near
+
+
 @pytest.mark.parametrize("match", [LineMatch(tile_lines=8), LineMatch(3, 4), LineMatch(0, 1)])
 def test_removed_lines_equal_brute_force_at_every_length_and_in_crowds(spark, match):
     chance = random.Random(match.max_edits)
@@ -71,6 +83,15 @@ def test_removed_lines_equal_brute_force_at_every_length_and_in_crowds(spark, ma
     assert bag(result) == bag(brute_force(texts, match))
 
 
+@pytest.mark.parametrize("match", [LineMatch(tile_lines=4), LineMatch(1, 2, tile_lines=1)])
+def test_dividing_a_crowd_of_template_lines_loses_no_match(spark, match):
+    chance, template = random.Random(4), "Order {} was shipped to the depot in the north"
+    texts = [mistyped(template.format(chance.randrange(3000)), chance.randint(0, 3), chance) for _ in range(250)]
+    texts += [mistyped("abc", 2, chance, "abcdefgh") for _ in range(80)]
+    result = dedup_lines(documents(spark, texts), match).select("doc_id", "text", "n_exact_lines", "n_near_lines")
+    assert bag(result) == bag(brute_force(texts, match))
+
+
 def test_null_and_repeated_keys_long_texts_and_clashing_columns(spark):
     long = prose(40_000)
     rows = [(None, "menu\nown"), (2, "menu\n\nmenu\n"), (2, "menu\n\nmenu\n"), (3, long), (4, f"x{long}x\nend")]
