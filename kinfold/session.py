@@ -12,6 +12,8 @@ RECOMMENDED = {
     # Joins are written so that adaptive execution can split their hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # One job generates more classes than the default cache holds, so a repeated job would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression triples the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

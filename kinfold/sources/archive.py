@@ -10,7 +10,7 @@ from kinfold.sources import layouts
 from kinfold.sources.files import BYTES_PER_RANGE, feed_paths, file_ranges, list_files, read_ranges
 from kinfold.sources.filesystem import make_folder, rename
 from kinfold.sources.layouts import Layout
-from kinfold.sources.tables import StoredTables
+from kinfold.sources.tables import ARCHIVE_RUN, StoredTables
 from kinfold.workspace import materialize, side_by_side
 
 # Each range of a file gets a block of this many line ids, so that no task has to wait for another's count.
@@ -32,13 +32,13 @@ def archive_files(
         line_break: the bytes of the line break after each income record, if there is one. It is dropped.
         range_bytes: about how much of a file is read in one piece.
     """
-    tables = StoredTables(spark, archive_dir)
+    before = StoredTables(spark, archive_dir)
 
     def add(layout: Layout) -> None:
         folder = make_folder(spark, f"{archive_dir}/{layout.feed}.parquet")
         if not (paths := feed_paths(spark, input_dir, layout)):
             return
-        known = materialize(tables[layout.feed].groupBy("file_name").agg(F.max("line_id").alias("last")))
+        known = materialize(before[layout.feed].groupBy("file_name").agg(F.max("line_id").alias("last")))
         last_block = (known.agg(F.max("last")).first()[0] or 0) // _IDS_PER_RANGE
         stride = layout.record_length and layout.record_length + line_break
         files = _first_offers(list_files(spark, paths).join(known, "file_name", "anti"))
@@ -53,10 +53,10 @@ def archive_files(
         draft = f"{folder}/_{uuid.uuid4().hex}"
         records = read_ranges(ranges, stride).select(line_id, "file_name", "received_on", raw.alias("raw_bytes"))
         records.write.parquet(draft)
-        rename(spark, draft, f"{folder}/first_block={last_block + 1}")
+        rename(spark, draft, f"{folder}/{ARCHIVE_RUN}={last_block + 1}")
 
     side_by_side(spark, add, layouts.FEEDS)
-    return tables
+    return StoredTables(spark, archive_dir)
 
 
 def with_record_numbers(records: DataFrame) -> DataFrame:

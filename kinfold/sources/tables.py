@@ -12,6 +12,8 @@ from kinfold.sources.records import loaded_rows
 Tables = Mapping[str, DataFrame]
 
 ARCHIVE_SCHEMA = "line_id bigint, file_name string, received_on date, raw_bytes binary"
+# Names the sub-folder that each run of the archive adds to a feed's table.
+ARCHIVE_RUN = "first_block"
 
 SCHEMAS = {
     **{layout.table: layout.schema for layout in layouts.CUSTOMER_FEEDS},
@@ -28,7 +30,7 @@ SCHEMAS = {
 
 
 class StoredTables(Mapping[str, DataFrame]):
-    """The tables ``<folder>/<name>.parquet``, each opened with its declared schema when asked for.
+    """The tables ``<folder>/<name>.parquet``, each opened with its declared schema when first asked for.
 
     A folder into which delivered files were staged serves as well; its tables are the rows that were loaded.
     """
@@ -36,13 +38,12 @@ class StoredTables(Mapping[str, DataFrame]):
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
+        self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        schema, stored, staged = SCHEMAS[name], f"{self._folder}/{name}.parquet", f"{self._folder}/{name}"
-        if not exists(self._spark, stored) and exists(self._spark, staged):
-            return loaded_rows(self._spark.read.schema(f"{schema}, outcome string").parquet(staged))
-        columns = [column.split()[0] for column in schema.split(", ")]
-        return self._spark.read.schema(schema).parquet(stored).selectExpr(*columns)
+        if name not in self._opened:
+            self._opened[name] = self._open(name)
+        return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
         return iter(SCHEMAS)
@@ -50,6 +51,12 @@ class StoredTables(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(SCHEMAS)
 
+    def _open(self, name: str) -> DataFrame:
+        schema, stored, staged = SCHEMAS[name], f"{self._folder}/{name}.parquet", f"{self._folder}/{name}"
+        if not exists(self._spark, stored) and exists(self._spark, staged):
+            return loaded_rows(self._spark.read.schema(f"{schema}, outcome string").parquet(staged))
+        return self._spark.read.schema(schema).parquet(stored).drop(ARCHIVE_RUN)
+
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a Parquet table in place of the last run's and return it, read back."""
