@@ -19,7 +19,7 @@ NAMED_PARTS = ("post_town", "street_name", *REGION)
 TYPO_RARITY = 1 / 2
 # At least this share of a typing error's uses are in circles that use the correct spelling as well.
 TYPO_EVIDENCE = 1 / 3
-# A postcode vouches for a street's spelling if that is so many times commoner there than the variant is anywhere.
+# A spelling dominates one that is this many times rarer, and then needs less evidence.
 DOMINANCE = 20
 # A spelling with this many uses in a postcode, and more than its look-alike has there, is a name in its own right.
 ESTABLISHED_USES = 3
@@ -55,8 +55,8 @@ def spelling_rules(addresses: DataFrame) -> DataFrame:
 
     An area is a postcode, or '' for the records without one. Different places often have names a letter or two
     apart, so likeness alone never makes a variant. Both spellings must also occur in one *circle*, a set of records
-    that should agree: a postcode for towns and regions, and for streets a household, or a postcode that the usual
-    spelling dominates.
+    that should agree: a postcode for towns and regions, and for streets a household. A postcode does for a street too
+    if the variant is a single slip from a spelling that dominates it. Stray spaces and punctuation need no circle.
     """
     home = ["postcode", "house_no", "lname"]
     household = F.when(all_present(home), joined_fields(["postcode", "house_no", drop_diacritics("lname")]))
@@ -73,7 +73,7 @@ def spelling_rules(addresses: DataFrame) -> DataFrame:
     counted = named.groupBy(*named.columns).count()
     mentions = materialize(lookup_join(counted, variants, ["part", "spelling"]).drop("spelling"))
     links = (
-        stack([_lost_diacritics(mentions), _typing_errors(mentions)])
+        stack([_stray_punctuation(mentions), _lost_diacritics(mentions), _typing_errors(mentions)])
         .groupBy("part", "variant")
         .agg(F.max("usual").alias("usual"))
         .select(F.struct("part", "variant.spelling").alias("node"), F.struct("part", "usual.spelling").alias("parent"))
@@ -92,10 +92,19 @@ def _by_area(general: DataFrame, counts: DataFrame) -> DataFrame:
     is_witnessed = is_placed & is_stray & (usual_uses > 0)
     balance = F.sum(F.when(is_witnessed, uses).when(is_placed, -uses)).alias("balance")
     weighed = lookup_join(local, local.groupBy("part", "spelling").agg(balance), ["part", "spelling"])
-    applies = is_witnessed | (is_stray & (F.col("balance") >= 0))
+    holds_anywhere = (F.col("balance") >= 0) | (drop_punctuation("spelling") == drop_punctuation("usual"))
+    applies = is_witnessed | (is_stray & holds_anywhere)
     return weighed.where(applies).select("part", "area", "spelling", "usual")
 
 
+def _stray_punctuation(mentions: DataFrame) -> DataFrame:
+    """Spellings that have the very letters of one that dominates them."""
+    keys = ["part", "letters"]
+    spellings = mentions.select("part", "variant", drop_punctuation("variant.spelling").alias("letters")).distinct()
+    pairs = lookup_join(spellings, spellings.groupBy(*keys).agg(F.max("variant").alias("usual")), keys)
+    return pairs.where(F.col("usual.votes") >= F.col("variant.votes") * DOMINANCE).drop("letters")
+
+
 def _lost_diacritics(mentions: DataFrame) -> DataFrame:
     """Spellings that are a commoner one of their postcode, less its diacritics or with other punctuation."""
     keys = ["part", "postcode", "text"]
@@ -119,8 +128,11 @@ def _typing_errors(mentions: DataFrame) -> DataFrame:
         named = forms.withColumnsRenamed({"text": f"{side}_text", "usual": side})
         pairs = lookup_join(pairs, named, [*block, f"{side}_text"])
     rarer, commoner, uses = F.least("left", "right"), F.greatest("left", "right"), F.col("variant.votes")
+    left_letters, right_letters = (F.sort_array(F.split(text, "")) for text in ("left_text", "right_text"))
+    is_one_slip = (F.levenshtein("left_text", "right_text") == 1) | (left_letters == right_letters)
+    dominates = F.least(commoner.variant.votes / DOMINANCE, commoner.loose_uses) >= rarer.variant.votes
     return (
-        pairs.where(F.coalesce(commoner.loose_uses >= rarer.variant.votes * DOMINANCE, F.lit(True)))
+        pairs.where(commoner.loose_uses.isNull() | (is_one_slip & dominates))
         .groupBy("part", rarer.variant.alias("variant"), commoner.variant.alias("usual"))
         .count()
         .where((uses <= F.col("usual.votes") * TYPO_RARITY) & (F.col("count") >= uses * TYPO_EVIDENCE))

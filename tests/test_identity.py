@@ -152,6 +152,7 @@ def test_planted_typos_are_rewritten_and_real_look_alikes_are_left_alone(spark,
         cases += [(postcode, f"{mistyped(town)} UL. {street}", f"{town} UL. {street}")]
         cases += [(postcode, f"{town} UL. {mistyped(street)}", f"{town} UL. {street}")]
         cases += [(postcode, f"{town} UL. {street}K", None)] * 4 + [(postcode + 500, f"{town}C UL. {street}C", None)]
+    cases += [(40_000, "Ł ĄKA", "ŁĄKA")]
     cases += [(20_000, "ŁĄKA", None)] * 40 + [(20_000, "LAKA", "ŁĄKA")] + [(30_000, "LAKA", None)] * 30
     rows = [(n, *person(f"N{n}", f"{place} {n}", postcode=str(code))) for n, (code, place, _) in enumerate(cases)]
     result = quality.canonical_addresses(spark, write_tables(tmp_path, b_customers=rows)).collect()
