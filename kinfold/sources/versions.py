@@ -143,17 +143,18 @@ class Versions:
 
     def current(self) -> Version:
         """The last published version, without tables if there is none. Markers are searched by number, not listed."""
-        stride = 1
+        number, stride = self._number, 1
         while stride:
-            if exists(self.spark, self._marker(self._number + stride)):
-                self._number, stride = self._number + stride, stride * 2
+            if exists(self.spark, self._marker(number + stride)):
+                number, stride = number + stride, stride * 2
             else:
                 stride //= 2
-        if self._number < 0:
+        if number < 0:
             return Version(self.spark, self.folder)
-        batch, entries = json.loads(read_marker(self.spark, self._marker(self._number)))
+        self._number = number
+        batch, entries = json.loads(read_marker(self.spark, self._marker(number)))
         tables = {name: Table(*head, [Layer(*layer) for layer in layers]) for name, (*head, layers) in entries.items()}
-        return Version(self.spark, self.folder, self._number, batch, tables)
+        return Version(self.spark, self.folder, number, batch, tables)
 
     def read(self, name: str) -> DataFrame:
         """A table as of the last published version."""
