@@ -13,7 +13,7 @@ Every pair of nodes is verified once at most. Counts and homes decide only the a
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -126,9 +126,10 @@ def _commonness(texts: DataFrame, similarity: Similarity) -> np.ndarray:
     def cells(rows: pa.RecordBatch) -> np.ndarray:
         return ShingleSets.of(rows["text"], similarity.shingle_words).cells(similarity.count_cells)
 
-    counts = count_cells(texts.select("text"), cells, similarity.count_cells)
-    levels = np.unique(counts)
-    return (np.searchsorted(levels, counts) // (len(levels) // 2**16 + 1)).astype(np.uint16)
+    blocks = np.array_split(count_cells(texts.select("text"), cells, similarity.count_cells), 64)
+    levels = reduce(np.union1d, blocks)
+    per_rank = len(levels) // 2**16 + 1
+    return np.concatenate([(np.searchsorted(levels, counts) // per_rank).astype(np.uint16) for counts in blocks])
 
 
 def _with_prefixes(texts: DataFrame, similarity: Similarity, commonness: Broadcast) -> DataFrame:
