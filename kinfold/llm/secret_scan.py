@@ -8,6 +8,7 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -40,16 +41,16 @@ STRONG_BITS = 32
 # `name =`, `"name":`, `name :=`, `'name' =>`, `table["name"] =`, `name: type =`, `<name>`, `key="name" value=`.
 _TARGET = re.compile(
     r"""<(?P<tag>[A-Za-z_][\w.-]*+)>
-      | (?<![\w.-])-{0,2}(?P<name>[A-Za-z_][\w.-]*+)(?:["'](?:\]|\ +value)?)?[\ \t]*+
+      | (?<![\w.-])-{0,2}(?P<name>[A-Za-z_][\w.-]*+)(?:\\?["'](?:\]|\ +value)?)?[\ \t]*+
         (?::\ [\w.&\[\]]++\ =|:=|=>|=(?!=)|:(?!:|//))""",
     re.VERBOSE | re.ASCII,
 )
-# A string in any kind of quotes, a `$reference`, or a bare word that is neither called nor indexed.
+# A string in any kind of quotes, even escaped ones, a `$reference`, or a bare word that is neither called nor indexed.
 _OPERAND = re.compile(
     r"""[\ \t]*+(?:
-        [bfru]{0,2}(?P<quote>"{3}|'{3}|["'`])(?P<quoted>(?:\\.|(?!(?P=quote))[^\\])*+)(?P=quote)
+        [bfru]{0,2}(?P<quote>"{3}|'{3}|\\?["'`])(?P<quoted>(?:[^\\"'`]++|(?!(?P=quote))\\?+.)*+)(?P=quote)
       | \$\{?(?P<reference>[A-Za-z_][\w.]*+)\}?
-      | (?P<bare>[^\s"'`,;:=&?<>(){}\[\]]++=*+)(?![(\[]))""",
+      | (?P<bare>(?:[^\s"'`,;:=&?<>(){}\[\]\\]++|\\(?!["'`]))++=*+)(?![(\[]))""",
     re.VERBOSE | re.DOTALL,
 )
 _JOINER = re.compile(r"""[ \t]*+(?:\+|\.\.?|\|\|)\s*+|[ \t]*+(?=["'$])""")
@@ -114,7 +115,9 @@ class _Assignment:
 
     def extend(self, length: int, alphabet: set[str]) -> None:
         self.length = min(self.length + length, STRONG_BITS)
-        self.alphabet |= alphabet
+        # A value with this many different characters is strong already, so more need not be remembered.
+        if len(self.alphabet) < STRONG_BITS:
+            self.alphabet.update(islice(alphabet, STRONG_BITS))
 
     def score(self) -> float:
         """How sensitive the name is, times how hard the value would be to guess."""
@@ -129,9 +132,10 @@ def _assignments(text: str) -> list[_Assignment]:
     """Lex the assignments in order. A name among the operands stands for its latest assignment."""
     assignments: list[_Assignment] = []
     latest: dict[str, int] = {}
+    continued: set[int] = set()
     for target in _TARGET.finditer(text):
         assignment = _Assignment(target["name"] or target["tag"])
-        for operand in _operands(text, target.end()):
+        for operand in _operands(text, target.end(), continued):
             form = operand.lastgroup
             value = operand[form]
             names = map("".join, _INTERPOLATION.findall(value)) if form == "quoted" else [value]
@@ -148,12 +152,15 @@ def _assignments(text: str) -> list[_Assignment]:
     return assignments
 
 
-def _operands(text: str, position: int) -> Iterator[re.Match]:
+def _operands(text: str, position: int, continued: set[int]) -> Iterator[re.Match]:
+    """The parts of a concatenation, up to the next assignment or a place where another has ``continued`` already."""
     while operand := _OPERAND.match(text, position):
         yield operand
-        if not (joiner := _JOINER.match(text, operand.end())):
+        joiner = _JOINER.match(text, operand.end())
+        if not joiner or operand[0].endswith("=") or joiner.end() in continued:
             return
         position = joiner.end()
+        continued.add(position)
 
 
 def _exposed_literals(assignments: list[_Assignment], min_score: float) -> Iterator[Finding]:

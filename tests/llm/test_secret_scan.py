@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import time
 
 import pytest
 
@@ -24,6 +25,9 @@ def literals(text):
         ("a = 'mAde9'\nb = a + 'up7Qz'\nuser = 'guest77'\npwd: str = b", [("mAde9", "pwd"), ("up7Qz", "pwd")]),
         ('K=mAde9up7Qz\nAUTH_TOKEN="${K}"', [("mAde9up7Qz", "AUTH_TOKEN")]),
         ("a = 'old9Made7up'\na = 'new9Made7up'\nsecret = a", [("new9Made7up", "secret")]),
+        (r'{"body": "{\"pwd\": \"mAde9up7Qz\", \"user\": \"guest77\"}"}', [("mAde9up7Qz", "pwd")]),
+        (r'pwd = "mAde\"9up7Qz" # "remark"', [(r"mAde\"9up7Qz", "pwd")]),
+        ('user="guest77"+pwd="mAde9"+"up7Qz"', [("mAde9", "pwd"), ("up7Qz", "pwd")]),
         ("password = input()\ntoken_url = 'https://auth.example/v1'\nsecret = 'changeme'", []),
         ("if password == 'mAde9up7Qz': the secret: nobody knows", []),
     ],
@@ -37,6 +41,16 @@ def test_patterns_have_their_least_lengths_and_count_code_points():
     assert [found[:3] for found in find_secrets(text)] == [("assign", 2, 15), ("access", 28, 48), ("hex", 69, 93)]
 
 
+@pytest.mark.parametrize("unit", [r"<a href=\"x\"> ", r"a=\\\"x\\\" ", 'a="x"+', "a='", "a=wide "])
+def test_long_runs_of_assignments_take_linear_time(unit):
+    wide = "".join(map(chr, range(0x4E00, 0x9FFF)))
+    text = f'wide = "{wide}"\n"{unit * 30_000}"\n; pwd = "mAde9up7Qz"'
+    started = time.process_time()
+    assert literals(text) == [("mAde9up7Qz", "pwd")]
+    # Going over the rest of the text again for each assignment would take many minutes.
+    assert time.process_time() - started < 10
+
+
 def test_odd_repeated_and_very_long_texts(spark):
     chain = "v0 = 'mAde9up7Qz'\n" + "".join(f"v{n + 1} = v{n} + v{n}\n" for n in range(20_000)) + "pwd = v20000"
     texts = [*ODD_TEXTS, f"{prose(100_000)} a='", chain, chain]
