@@ -16,7 +16,7 @@ from kinfold.llm.quality import judge_quality
 from kinfold.llm.secret_scan import PATTERNS, scan_secrets
 from kinfold.llm.sharding import assign_shards, shard_of
 from kinfold.llm.warc import read_warc, write_warc
-from kinfold.workspace import output_folder
+from kinfold.workspace import materialize, output_folder
 
 DOCUMENTS_SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 PAGES_SCHEMA = "page_id bigint, url string, html string"
@@ -99,7 +99,7 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> Dat
     records = read_documents(spark, data_dir).select(
         "doc_id", (F.length(payload).cast("long") + header_bytes).alias("size"), F.crc32(payload).alias("text_crc32")
     )
-    sharded = assign_shards(records.withColumn("law", F.lit("key")), shards, tie_break=["text_crc32"])
+    sharded = assign_shards(materialize(records).withColumn("law", F.lit("key")), shards, tie_break=["text_crc32"])
     return sharded.withColumn("grown_shard", shard_of("doc_id", shards + 1))
 
 

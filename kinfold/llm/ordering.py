@@ -1,23 +1,52 @@
-"""Running totals in a seeded pseudo-random order, for groups of any size."""
+"""Running totals in a seeded pseudo-random order, for groups and ties of any size."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kinfold.operators.frames import stack
+from kinfold.operators.joins import lookup_join
 from kinfold.session import shuffle_partitions
+from kinfold.workspace import materialize
+
+_TIE = ["group", "draw"]
+
+# A tie of 10,000 rows is expected 20 times in the sample, and is seen less than 5 times once in 50,000 runs.
+_SAMPLED_SHARE = 0.002
+_CROWD_HITS = 5
 
 
 def with_total_before(rows: DataFrame) -> DataFrame:
-    """Add ``before``: the sum of ``amount`` over the rows of the same ``group`` that have a lower ``draw``.
+    """Add ``before``: the sum of ``amount`` over the rows of the same ``group`` that come earlier by ``draw``.
 
-    ``draw`` is a 64-bit hash, so its leading bits cut every group into cells of even size, and no task sorts
-    more than a cell. A cell starts from the subtotals of the cells before it. Rows with equal draws follow
-    each other in any order. None of the three columns may be null.
+    ``draw`` is a 64-bit hash. Rows with equal draws follow each other in any order. A crowd of them takes its
+    place as one row, and is then ordered within itself by a second draw, so that no task gets all of it. The
+    sample that finds crowds decides only the plan. None of the three columns may be null, and ``rows`` are read
+    more than once.
     """
-    bits = shuffle_partitions(rows.sparkSession).bit_length() + 1
-    placed = rows.withColumn("cell", F.shiftright("draw", 64 - bits))
-    subtotals = placed.groupBy("group", "cell").agg(F.sum("amount").alias("amount"))
-    through_cell = F.sum("amount").over(Window.partitionBy("group").orderBy("cell"))
-    starts = subtotals.select("group", "cell", (through_cell - F.col("amount")).alias("start"))
-    in_cell = Window.partitionBy("group", "cell").orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
+    hits = rows.select(*_TIE).sample(fraction=_SAMPLED_SHARE, seed=1).groupBy(*_TIE).count()
+    crowds = hits.where(F.col("count") >= _CROWD_HITS).drop("count")
+    if crowds.isEmpty():
+        return _running(rows, ["group"], "draw")
+
+    crowds = materialize(crowds)
+    # The second draw is stored before use, so that a retried task sees the same.
+    redraw = F.xxhash64(F.monotonically_increasing_id())
+    members = materialize(lookup_join(rows, crowds, _TIE, "semi").withColumn("redraw", redraw))
+    stand_ins = members.groupBy(*_TIE).agg(F.sum("amount").alias("amount"), F.lit(True).alias("is_crowd"))
+    placed = _running(stack([lookup_join(rows, crowds, _TIE, "anti"), stand_ins]), ["group"], "draw")
+    offsets = materialize(placed.where("is_crowd").select(*_TIE, F.col("before").alias("offset")))
+    within = lookup_join(_running(members, _TIE, "redraw"), offsets, _TIE)
+    parts = [placed.where(F.isnull("is_crowd")), within.withColumn("before", F.col("offset") + F.col("before"))]
+    return stack(part.select(*rows.columns, "before") for part in parts)
+
+
+def _running(rows: DataFrame, group: list[str], draw: str) -> DataFrame:
+    """The leading bits of the draws cut each group into even cells, which start from the subtotals before them."""
+    bits, cell = shuffle_partitions(rows.sparkSession).bit_length() + 1, [*group, "cell"]
+    placed = rows.withColumn("cell", F.shiftright(draw, 64 - bits))
+    subtotals = placed.groupBy(*cell).agg(F.sum("amount").alias("amount"))
+    through_cell = F.sum("amount").over(Window.partitionBy(*group).orderBy("cell"))
+    starts = subtotals.select(*cell, (through_cell - F.col("amount")).alias("start"))
+    in_cell = Window.partitionBy(*cell).orderBy(draw).rowsBetween(Window.unboundedPreceding, 0)
     before = F.col("start") + F.sum("amount").over(in_cell) - F.col("amount")
-    return placed.join(starts, ["group", "cell"]).select(*rows.columns, before.alias("before"))
+    return placed.join(starts, cell).select(*rows.columns, before.alias("before"))

@@ -23,9 +23,9 @@ def assign_shards(
 ) -> DataFrame:
     """Add each row's ``shard``, from 0, and its ``slot`` there, gapless from 0 in a seeded shuffled order.
 
-    Null is a key like any other. Rows that repeat a key share its shard and get a slot each; name columns
-    that tell them apart in ``tie_break``, which fixes their order and spreads them over tasks. The new columns
-    replace any of the same name; other columns, whatever they hold, and empty tables pass through.
+    Null is a key like any other. Rows that repeat a key, however many, share its shard and get a slot each; to
+    fix their order, name columns that tell them apart in ``tie_break``. The new columns replace any of the same
+    name; other columns, whatever they hold, and empty tables pass through.
     """
     draw = F.xxhash64(F.lit(seed), key, *tie_break)
     placed = with_total_before(pack(rows, group=shard_of(key, shards), draw=draw, amount=F.lit(1)))
