@@ -12,6 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinfold.llm.columns import let, with_fields, words
+from kinfold.session import shuffle_partitions
+
+# Up to this rank, Spark drops the other rows of a window before it shuffles them.
+_EARLY_RANK_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 @dataclass(frozen=True)
@@ -58,12 +62,18 @@ class BottomK:
     def merge_by(self, parts: DataFrame, by: Sequence[str], sketch: str = "sketch") -> DataFrame:
         """One merged sketch per group, such as a book or a source. Null is a group too.
 
-        Each task passes on only its lowest ``k`` hashes of a group, so a group may be of any size.
+        Each share of a group passes on only its lowest ``k`` hashes, so a group may be of any size.
         """
+
+        def lowest(rows: DataFrame, *within: Column | str) -> DataFrame:
+            place = F.row_number().over(Window.partitionBy(*within).orderBy(F.asc_nulls_last("hash")))
+            return rows.withColumn("place", place).where(F.col("place") <= self.k)
+
+        spark = parts.sparkSession
         hashes = parts.select(F.struct(*by).alias("group"), F.explode_outer(sketch).alias("hash")).distinct()
-        place = F.row_number().over(Window.partitionBy("group").orderBy(F.asc_nulls_last("hash")))
-        lowest = hashes.withColumn("place", place).where(F.col("place") <= self.k)
-        merged = lowest.groupBy("group").agg(F.sort_array(F.collect_list("hash")).alias("hashes"))
+        if self.k > int(spark.conf.get(_EARLY_RANK_SETTING)):
+            hashes = lowest(hashes, "group", F.pmod("hash", F.lit(shuffle_partitions(spark))))
+        merged = lowest(hashes, "group").groupBy("group").agg(F.sort_array(F.collect_list("hash")).alias("hashes"))
         return merged.select("group.*", F.col("hashes").alias(sketch))
 
     def distinct_count(self, sketch: Column) -> Column:

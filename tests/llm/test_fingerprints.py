@@ -30,12 +30,13 @@ def test_estimates_of_two_overlapping_texts(spark, unit, tolerance):
     assert shares == pytest.approx((1 / 4, 1 / 2, 1 / 3), abs=tolerance / 2)
 
 
-def test_the_parts_of_a_text_merge_into_its_own_sketch(spark):
+@pytest.mark.parametrize("sketches", [SKETCHES, BottomK(k=2048)])
+def test_the_parts_of_a_text_merge_into_its_own_sketch(spark, sketches):
     texts = [*(stretch(start, start + 500) for start in range(0, 3000, 500)), stretch(0, 3000), None]
-    parts = SKETCHES.fingerprint(documents(spark, texts, sources=["parts"] * 6 + [None, "empty"]))
-    merged = dict(SKETCHES.merge_by(parts, ["source"]).collect())
+    parts = sketches.fingerprint(documents(spark, texts, sources=["parts"] * 6 + [None, "empty"]))
+    merged = dict(sketches.merge_by(parts, ["source"]).collect())
     assert merged["parts"] == merged[None] == parts.where("doc_id = 6").first().sketch
-    assert (len(merged[None]), merged["empty"]) == (SKETCHES.k, [])
+    assert (len(merged[None]), merged["empty"]) == (sketches.k, [])
 
 
 def test_odd_and_repeated_texts(spark):
