@@ -2,6 +2,9 @@
 
 Each byte stands for a letter, each token is a piece scored by its negative rank, and nothing is normalised.
 SentencePiece merges the best-scored pair first, so it makes the same merges as tiktoken does.
+
+Pre-tokens follow the Unicode version of the ``regex`` package. If tiktoken's is older, the two may cut a text
+differently beside a letter or digit that was added since. Decoding gives the text back either way.
 """
 
 import base64
