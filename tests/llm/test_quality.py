@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from kinfold.llm import jobs
@@ -10,6 +11,7 @@ from kinfold.llm.quality import Rule, judge_quality
 from tests.llm.corpora import (
     ODD_TEXTS,
     assert_clashes_survive,
+    assert_matches_sql,
     documents,
     prose,
     stored_texts,
@@ -72,3 +74,10 @@ def test_the_job_counts_right_keeps_good_documents_and_drops_bad_ones(spark, med
     judged = [(rows[label["doc_id"]], label["quality"]) for label in labels]
     agreeing = [row.kept == bool(quality) for row, quality in judged if not row.base_failed]
     assert sum(agreeing) > 0.98 * len(agreeing)
+
+
+def test_the_job_equals_its_sql(spark, medium_data, tmp_path):
+    lists = ["\n".join(form.format(prose(12, seed)) for seed in range(8)) for form in (" • {}", "{}…\r")]
+    texts = [*stored_texts(medium_data).values(), *ODD_TEXTS, *lists, "a a a a"]
+    pq.write_table(pa.table({"doc_id": range(len(texts)), "text": texts}), tmp_path / "documents.parquet")
+    assert_matches_sql(jobs.quality_verdicts, spark, str(tmp_path))
