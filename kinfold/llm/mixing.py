@@ -3,6 +3,8 @@
 A token budget flows down a tree, such as domain, language and source, in proportion to the weights of siblings.
 What a node cannot supply goes to its siblings, and only when they run out too, to its parent's siblings. Each
 leaf then fills its budget from the start of its epochs, every one of them a seeded shuffle of its documents.
+
+Only keys and token counts are sorted. They yield a cut-off per leaf, which the documents then meet in one pass.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 
 from kinfold.llm.columns import pack, unpack
 from kinfold.llm.ordering import with_total_before
+from kinfold.operators.frames import select_once, stack
 from kinfold.operators.joins import lookup_join
 from kinfold.workspace import materialize
 
@@ -70,15 +73,16 @@ def mix_sources(docs: DataFrame, recipe: Recipe, tokens: str = "n_tokens", key:
     through, and an empty table gives an empty mix.
     """
     packed = pack(docs, group=_leaf(recipe), amount=F.col(tokens).cast("long"), key=F.col(key))
-    # The filter comes after the write, because Catalyst would copy a costly token count into it.
-    rows = materialize(packed).where(F.col("amount") > 0)
-    plan = _budgets(rows, recipe).selectExpr("group", "budget div supply AS whole_epochs", "budget % supply AS rest")
-    planned = lookup_join(rows, materialize(plan), ["group"])
-    # Whole epochs take every document, so only the order of the last one matters.
-    draw = F.xxhash64(F.lit(recipe.seed), "whole_epochs", "key", "amount")
-    uses = F.col("whole_epochs") + (F.col("before") < F.col("rest")).cast("long")
-    used = with_total_before(planned.withColumn("draw", draw)).where(uses > 0)
-    return unpack(used.select("row", F.explode(F.sequence(F.lit(0), uses.cast("int") - 1)).alias("epoch")), "epoch")
+    cuts = materialize(_cuts(materialize(packed.drop("row")).where(F.col("amount") > 0), recipe))
+    drawn = _with_draws(select_once(packed, "*").where(F.col("amount") > 0), cuts, recipe)
+    decided = drawn.withColumn("in_last_epoch", F.coalesce(F.col("draw") <= F.col("cut"), F.lit(False)))
+    if not cuts.where(F.isnotnull("room")).isEmpty():
+        on_cut = F.isnotnull("room") & (F.col("draw") == F.col("cut"))
+        tied = with_total_before(materialize(drawn.where(on_cut)))
+        decided = stack([decided.where(~on_cut), tied.withColumn("in_last_epoch", F.col("before") < F.col("room"))])
+    uses = (F.col("whole_epochs") + F.col("in_last_epoch").cast("int")).cast("int")
+    epochs = F.when(uses > 0, F.sequence(F.lit(0), uses - 1))
+    return unpack(decided.select("row", F.explode(epochs).alias("epoch")), "epoch")
 
 
 def leaf_budgets(docs: DataFrame, recipe: Recipe, tokens: str = "n_tokens") -> DataFrame:
@@ -91,6 +95,27 @@ def _leaf(recipe: Recipe) -> Column:
     return F.array(*(F.col(level.column).cast("string") for level in recipe.levels))
 
 
+def _with_draws(rows: DataFrame, leaves: DataFrame, recipe: Recipe) -> DataFrame:
+    """Add the leaf's plan and each row's place in its last epoch. The epochs before that take every document."""
+    draw = F.xxhash64(F.lit(recipe.seed), "whole_epochs", "key", "amount")
+    return lookup_join(rows, leaves, ["group"]).withColumn("draw", draw)
+
+
+def _cuts(sizes: DataFrame, recipe: Recipe) -> DataFrame:
+    """Per leaf, its ``whole_epochs`` and the highest draw that the next epoch takes, its ``cut``, if it takes any.
+
+    Where the budget ends among several rows with that draw, ``room`` is the number of tokens left for them.
+    """
+    plan = _budgets(sizes, recipe).selectExpr("group", "budget div supply AS whole_epochs", "budget % supply AS rest")
+    placed = with_total_before(_with_draws(sizes, materialize(plan), recipe))
+    room = F.col("rest") - F.col("before")
+    last_taken = F.max(F.when(room > 0, F.struct("draw", room.alias("room"))))
+    is_divided = last_taken["draw"] == F.min(F.when(room <= 0, F.col("draw")))
+    return placed.groupBy("group", "whole_epochs").agg(
+        last_taken["draw"].alias("cut"), F.when(is_divided, last_taken["room"]).alias("room")
+    )
+
+
 def _budgets(rows: DataFrame, recipe: Recipe) -> DataFrame:
     """Divide the budget level by level. A node is the array of values that leads to it."""
     leaves = materialize(rows.groupBy("group").agg(F.sum("amount").alias("supply")))

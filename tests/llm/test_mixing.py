@@ -4,6 +4,7 @@ from collections import Counter
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from kinfold.llm.mixing import Level, Recipe, leaf_budgets, mix_sources
 from tests.llm.corpora import assert_clashes_survive, with_clashes
@@ -48,6 +49,27 @@ def test_a_mix_is_a_repeatable_prefix_of_each_leafs_epochs(corpus):
     assert bag(mixed) != bag(mix_sources(corpus, replace(recipe, seed=1)))
 
 
+@pytest.mark.parametrize(("copies", "total", "uses"), [(5, 21, [3]), (5, 70, [5, 2]), (30_000, 123_456, [12_346])])
+def test_a_budget_may_end_among_repeated_rows(spark, copies, total, uses):
+    docs = spark.range(copies).selectExpr("1 AS doc_id", "'web' AS domain", "'en' AS lang", "10 AS n_tokens")
+    mixed = mix_sources(docs, Recipe(LEVELS, total, max_epochs=2))
+    assert bag(mixed.groupBy("epoch").count()) == bag(enumerate(uses))
+
+
+def test_the_mix_equals_a_walk_through_the_shuffled_leaf_and_moves_no_document(spark, capsys):
+    docs = spark.createDataFrame([(number // 2, "web", "en", number // 2 % 9 + 1) for number in range(400)], SCHEMA)
+    draw = F.xxhash64(F.lit(0), F.lit(0).cast("long"), "doc_id", F.col("n_tokens").cast("long"))
+    expected, left = [], 777
+    for row in docs.orderBy(draw).collect():
+        if left > 0:
+            expected.append((*row, 0))
+            left -= row.n_tokens
+    assert bag(mix_sources(docs, Recipe(LEVELS, 777))) == bag(expected)
+
+    mix_sources(docs, Recipe(LEVELS)).explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+
+
 def test_nulls_repeats_empty_documents_and_clashing_columns(spark):
     used = [(None, None, None, 5), (1, "web", None, 2**31 - 1), (1, "web", None, 2**31 - 1)]
     docs = spark.createDataFrame([*used, (2, "web", "en", 0), (3, "web", "en", None)], SCHEMA)
