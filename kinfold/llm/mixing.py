@@ -70,7 +70,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe, tokens: str = "n_tokens", key:
     whose token count is null or not positive are never used. Repeated rows are separate documents, and so are
     rows with a null ``key``. The result does not depend on partitioning, except that rows equal in leaf, key
     and token count may stand in for each other. ``epoch`` replaces a column of that name; other columns pass
-    through, and an empty table gives an empty mix.
+    through, and an empty table gives an empty mix. ``docs`` are read more than once, so store a costly count.
     """
     packed = pack(docs, group=_leaf(recipe), amount=F.col(tokens).cast("long"), key=F.col(key))
     cuts = materialize(_cuts(materialize(packed.drop("row")).where(F.col("amount") > 0), recipe))
