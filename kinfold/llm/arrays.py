@@ -45,6 +45,15 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
 
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The runs of anything but ASCII white space in non-null texts, and the bounds that divide them into texts."""
+    split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+    words = split.flatten()
+    # White space at either end of a text splits off an empty word.
+    is_word = pc.binary_length(words).to_numpy() > 0
+    return words.filter(is_word), bounds_of(is_word)[bounds_of(split.value_lengths().to_numpy())]
+
+
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut items into consecutive slices, each no larger than ``limit`` without its last item."""
     return (slice(start, end) for start, end in pairwise(run_bounds(bounds_of(sizes)[:-1] // limit).tolist()))

@@ -1,4 +1,4 @@
-"""The corpus operators as jobs on a folder that holds ``documents.parquet`` and ``pages.parquet``."""
+"""The corpus operators as jobs on a folder with the Parquet tables ``documents``, ``pages`` and ``embeddings``."""
 
 from datetime import UTC, datetime
 
@@ -12,9 +12,11 @@ from kinfold.llm.jaccard import Similarity, similarity_classes
 from kinfold.llm.language import LanguageModel
 from kinfold.llm.line_dedup import LineMatch, dedup_lines
 from kinfold.llm.mixing import Level, Recipe, mix_sources
+from kinfold.llm.periodic_runs import find_runs
 from kinfold.llm.quality import judge_quality
 from kinfold.llm.secret_scan import PATTERNS, scan_secrets
 from kinfold.llm.sharding import assign_shards, shard_of
+from kinfold.llm.token_counts import TokenCounter
 from kinfold.llm.warc import read_warc, write_warc
 from kinfold.workspace import materialize, output_folder
 
@@ -45,6 +47,11 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(DOCUMENTS_SCHEMA).parquet(f"{data_dir}/documents.parquet")
 
 
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled vectors."""
+    return spark.read.parquet(f"{data_dir}/embeddings.parquet")
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its secrets as ``kind:start:end``, with counts and a digest of those that patterns prove."""
 
@@ -147,3 +154,31 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = model.identify(docs.select("doc_id", "held_out", "text"))
     spans = F.transform("lang_spans", lambda span: F.concat_ws(":", span["lang"], span["start"], span["end"]))
     return labelled.select("doc_id", "held_out", "lang_pred", "score", F.array_join(spans, ",").alias("spans"))
+
+
+def document_tokens(
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer: str = "word_bpe_49k.json",
+    tokenizer_dir: str | None = None,
+    context_tokens: int = 2048,
+) -> DataFrame:
+    """Each document's bytes and tokens, and whether it is too long for a model's context."""
+    counted = TokenCounter.from_file(tokenizer, tokenizer_dir).count(read_documents(spark, data_dir))
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    return counted.select("doc_id", n_bytes, "n_tokens", (F.col("n_tokens") > context_tokens).alias("over_limit"))
+
+
+def run_summaries(docs: DataFrame) -> DataFrame:
+    """Per document, the number of its periodic runs, the longest, and digests of all and of the collapsed text."""
+    ranked = F.transform("runs", lambda run: F.struct((-run["length"]).alias("rank"), run.alias("run")))
+    lines = F.transform("runs", lambda run: F.format_string("%s,%s,%s\n", run["start"], run["length"], run["period"]))
+    found = find_runs(docs.select("doc_id", "text")).withColumn("longest", F.array_min(ranked)["run"])
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
