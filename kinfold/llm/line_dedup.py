@@ -1,8 +1,8 @@
 """Removing lines that repeat an earlier one, exactly or but for a few edits (Li, Deng, Wang and Feng, 2011).
 
-A line is cut into one segment more than there may be edits, so a near copy holds one of them untouched. Lines
-are joined on those segments, under their length class and place, and the pairs that meet are verified by banded
-bit-parallel edit distance. Until then only hashes are shuffled, and all copies of a line count as one.
+The edits allowed grow with a line's length. It is cut into one segment more than that, so a near copy holds one of
+them untouched. Lines are joined on those segments, under their length class and place, and the pairs that meet are
+verified by banded bit-parallel edit distance. Until then only hashes are shuffled, and copies of a line count as one.
 
 Lines that are filled in from one template all share its segments. Such a crowd is divided further by each line's
 rarest letter triples, and whatever is still too large for a task is compared in tiles.
@@ -39,18 +39,22 @@ class LineMatch:
     """When a line repeats another, and how the work is divided.
 
     Attributes:
-        max_edits: how many code points may be inserted, deleted or replaced.
-        min_chars: a shorter line matches only its equal, since a few edits turn any short line into another.
+        max_edits: the most code points that may be inserted, deleted or replaced.
+        chars_per_edit: up to that, two lines may differ by one edit for every so many code points of the shorter.
         tile_lines: about the most lines on one side of a tile, where many distinct ones share a segment.
     """
 
     max_edits: int = 2
-    min_chars: int = 24
+    chars_per_edit: int = 10
     tile_lines: int = 512
 
     def __post_init__(self):
-        if not 0 <= self.max_edits < min(self.min_chars, 31):
-            raise ValueError("max_edits must be from 0 to 30, and less than min_chars.")
+        if not 0 <= self.max_edits <= 30 or self.chars_per_edit < 2:
+            raise ValueError("max_edits must be from 0 to 30, and chars_per_edit at least 2.")
+
+    def edits(self, length: int) -> int:
+        """The edits allowed between a line of this length and one at least as long."""
+        return min(length // self.chars_per_edit, self.max_edits)
 
 
 def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch(), key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -60,7 +64,7 @@ def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch(), key: str = "doc
     their place in the text. Blank lines always stay, and so does a null text. Every row is returned, with the
     numbers of its lines that went as ``n_exact_lines`` and ``n_near_lines``; these replace any columns of the same
     name, and other columns and empty tables pass through. Rows that are equal in key and text are one document,
-    and get the same result.
+    and get the same result. Texts and lines of any length are compared whole.
     """
     texts = pack(docs, text=text_or_empty(text), **document_key(key, text)).drop("row")
     marked = _join_unbounded(pack(docs, **document_key(key, text)), _repeats(texts, match), DOCUMENT, "left")
@@ -113,28 +117,42 @@ def _leads(texts: DataFrame, match: LineMatch) -> DataFrame:
 def _with_signatures(lines: DataFrame, match: LineMatch) -> DataFrame:
     """Add the hashes of a line's own segments, followed by those of the substrings that it probes with.
 
-    Segment lengths are rounded down to three binary digits, so the lines that a line must probe for, which are
-    as long or a little shorter, fall in two length classes at most. Some segment has at most one edit for every
-    segment on either side of it, which limits its shift from the nearer end of the line.
+    A length class is a number of edits and a segment width, which is rounded down to three binary digits. So the
+    lines that a line must probe for, which are as long or a little shorter, fall in very few classes.
     """
-    edits, length = match.max_edits, F.col("length")
+    length = F.col("length")
+    places = F.lit([[list(place) for place in _probed_places(edits)] for edits in range(match.max_edits + 1)])
+
+    def length_class(shortfall: int) -> Column:
+        edits = F.least(F.floor((length - shortfall) / match.chars_per_edit), F.lit(match.max_edits))
+        exact = F.floor((length - shortfall) / (edits + 1))
+        width = exact - exact % F.pow(2, F.greatest(F.floor(F.log2(exact)) - 2, F.lit(0)))
+        return F.when(edits >= max(shortfall, 1), F.array(edits.cast("int"), width.cast("int")))
+
+    def signatures(of_class: Column) -> Column:
+        edits, width = of_class[0], of_class[1]
+
+        def signature(place: Column) -> Column:
+            segment, shift = place[0], place[1]
+            start = F.when(2 * segment <= edits, width * segment).otherwise(length - width * (edits + 1 - segment))
+            return F.xxhash64(of_class, segment, F.substring("line", start + shift + 1, width))
 
-    def segment_length(line_length: Column) -> Column:
-        exact = F.floor(line_length / (edits + 1))
-        return (exact - exact % F.pow(2, F.greatest(F.floor(F.log2(exact)) - 2, F.lit(0)))).cast("int")
+        return F.transform(places[edits], signature)
 
-    def signature(width: str, segment: int, shift: int) -> Column:
-        start = F.col(width) * segment if 2 * segment <= edits else length - F.col(width) * (edits + 1 - segment)
-        return F.xxhash64(width, F.lit(segment), F.substring("line", start + shift + 1, width))
+    classes = F.array(*map(length_class, range(match.max_edits + 1)))
+    probed = F.flatten(F.transform(F.array_compact(F.array_distinct(classes)), signatures))
+    return lines.withColumn("signatures", probed)
 
+
+def _probed_places(edits: int) -> list[tuple[int, int]]:
+    """Each segment with the shifts at which to look for it, the unshifted ones first.
+
+    Some segment has at most one edit for every segment on either side of it, which limits its shift from the nearer
+    end of the line.
+    """
     leeways = {segment: min(segment, edits - segment) for segment in range(edits + 1)}
-    shifts = [(segment, shift) for segment, leeway in leeways.items() for shift in range(-leeway, leeway + 1)]
-    shifts.sort(key=lambda place: place[1] != 0)
-    own, shorter = (F.array(*(signature(width, *place) for place in shifts)) for width in ("own", "shorter"))
-    widths = {"own": length, "shorter": F.greatest(length - edits, F.lit(match.min_chars))}
-    signatures = F.concat(own, F.when(F.col("own") != F.col("shorter"), shorter).otherwise(F.array()))
-    measured = lines.withColumns({name: segment_length(line_length) for name, line_length in widths.items()})
-    return measured.withColumn("signatures", F.when(length >= match.min_chars, signatures))
+    places = [(segment, shift) for segment, leeway in leeways.items() for shift in range(-leeway, leeway + 1)]
+    return sorted(places, key=lambda place: place[1] != 0)
 
 
 @self_contained
@@ -149,22 +167,22 @@ def _repeats(texts: DataFrame, match: LineMatch) -> DataFrame:
     asked = materialize(fetched.select(*DOCUMENT, F.inline(let(F.split("text", "\n"), answers))))
     strips = F.ceil(F.col("lines") / match.tile_lines)
     # A line is copied once per strip, or else once per rare triple.
-    is_crowd = strips > _rare_triples(match)
+    is_crowd = strips > _rare_triples(match.max_edits)
     if not asked.where(is_crowd).isEmpty():
         asked = stack([asked.where(~is_crowd), _divided(asked.where(is_crowd), match)])
 
     own = F.pmod(F.xxhash64(*_PLACE), strips)
     tile = F.xxhash64("signature", F.least(own, "other"), F.greatest(own, "other")).alias("tile")
     tiles = asked.withColumn("other", F.explode(F.sequence(F.lit(0), strips - 1))).select(tile, *_PLACE, "line")
-    verify = partial(_verify_tiles, match.max_edits)
+    verify = partial(_verify_tiles, match)
     near = spread(tiles, "tile").sortWithinPartitions("tile", *_PLACE).mapInArrow(verify, tiles.select(*_PLACE).schema)
     found = [leads.select(*DOCUMENT, F.explode("exact").alias("exact")), near.withColumnRenamed("line_no", "near")]
     return stack(found).groupBy(*DOCUMENT).agg(*(F.collect_set(kind).alias(kind) for kind in ("exact", "near")))
 
 
-def _rare_triples(match: LineMatch) -> int:
+def _rare_triples(edits: int) -> int:
     """An edit spoils three triples at most, so near lines have one in common among this many of their rarest."""
-    return 3 * match.max_edits + 1
+    return 3 * edits + 1
 
 
 def _divided(crowds: DataFrame, match: LineMatch) -> DataFrame:
@@ -183,7 +201,7 @@ def _divided(crowds: DataFrame, match: LineMatch) -> DataFrame:
 
     def narrowed(signature: int, line: str) -> np.ndarray:
         hashes = triples(signature, line)
-        places = np.lexsort((hashes, counts.value[hashes >> 64 - _TRIPLE_BITS]))[: _rare_triples(match)]
+        places = np.lexsort((hashes, counts.value[hashes >> 64 - _TRIPLE_BITS]))[: _rare_triples(match.edits(len(line)))]
         zones = np.add.outer([0, match.max_edits], places) // (4 * match.max_edits + 1)
         return np.unique(hashes[places].view(np.int64) + zones)
 
@@ -197,8 +215,12 @@ def _divided(crowds: DataFrame, match: LineMatch) -> DataFrame:
     return _join_unbounded(divided, sizes.where(F.col("lines") > 1), ["signature"])
 
 
-def _verify_tiles(edits: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _verify_tiles(match: LineMatch, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def variants(tile: list[str]) -> set[int]:
+        # Lines probe only for shorter ones, so the shortest has the edits of the class that the tile is for.
+        return later_variants(tile, match.edits(min(map(len, tile))))
+
     for rows in whole_groups(batches, "tile"):
         lines, tiles = rows["line"].to_pylist(), pairwise(run_bounds(rows["tile"].to_numpy()).tolist())
-        found = [start + number for start, end in tiles for number in later_variants(lines[start:end], edits)]
+        found = [start + number for start, end in tiles for number in variants(lines[start:end])]
         yield from rows.select(_PLACE).take(pa.array(found, pa.int64())).to_batches()

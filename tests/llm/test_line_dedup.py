@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from kinfold.llm import jobs
 from kinfold.llm.edits import later_variants, within_edits
 from kinfold.llm.line_dedup import LineMatch, dedup_lines
 from tests.llm.corpora import ODD_TEXTS, assert_clashes_survive, documents, prose, with_clashes, words_of
@@ -33,8 +34,8 @@ def mistyped(line, edits, chance, letters="aeż😀 "):
 
 def brute_force(texts, match):
     def is_near(line, other):
-        fits = min(len(line), len(other)) >= match.min_chars and abs(len(line) - len(other)) <= match.max_edits
-        return fits and edit_distance(line, other, match.max_edits) <= match.max_edits
+        edits = min(min(len(line), len(other)) // match.chars_per_edit, match.max_edits)
+        return abs(len(line) - len(other)) <= edits and edit_distance(line, other, edits) <= edits
 
     seen = set()
     for number, text in enumerate(texts):
@@ -70,7 +71,7 @@ def test_screening_many_lines_at_once_loses_no_pair(limit):
         assert later_variants(lines, limit) == near
 
 
-@pytest.mark.parametrize("match", [LineMatch(tile_lines=8), LineMatch(3, 4), LineMatch(0, 1)])
+@pytest.mark.parametrize("match", [LineMatch(tile_lines=8), LineMatch(3, 4), LineMatch(0)])
 def test_removed_lines_equal_brute_force_at_every_length_and_in_crowds(spark, match):
     chance = random.Random(match.max_edits)
     originals = ["x" + prose(40, length)[:length] for length in range(110)]
@@ -92,6 +93,18 @@ def test_dividing_a_crowd_of_template_lines_loses_no_match(spark, match):
     assert bag(result) == bag(brute_force(texts, match))
 
 
+def test_the_job_allows_edits_by_length_from_the_first_character_on(spark, tmp_path):
+    chance = random.Random(7)
+    pairs = [("Subscribe to our letter", "Subscribe to our letter."), ("Read more!", "Read more?"), ("Yes.", "Yet.")]
+    for line in (prose(20, seed)[: seed // 4 + 1] for seed in range(160)):
+        pairs.append((line, mistyped(line, chance.randint(1, 4), chance)))
+    texts = ["\n".join(pair) for pair in pairs]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = jobs.deduplicated_lines(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.n_near_lines for row in rows[:3]] == [1, 1, 0]
+    assert bag(rows) == bag(brute_force(texts, LineMatch()))
+
+
 def test_null_and_repeated_keys_long_texts_and_clashing_columns(spark):
     long = prose(40_000)
     rows = [(None, "menu\nown"), (2, "menu\n\nmenu\n"), (2, "menu\n\nmenu\n"), (3, long), (4, f"x{long}x\nend")]
