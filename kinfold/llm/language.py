@@ -2,218 +2,263 @@
 
 Every word is scored by naive Bayes over its letter n-grams, among the languages that are written in its script.
 The Viterbi path through those scores, with a penalty for each switch, cuts the text into labelled spans.
+
+The model is sparse: it holds only the n-grams that each language has shown. Texts are scored in windows that narrow
+as the languages grow in number, and the path is carried from one window to the next.
 """
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
-from itertools import pairwise
+from functools import partial
+from itertools import count, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.llm.arrays import bounds_of, code_points, text_pieces
+from kinfold.llm.arrays import bounds_of, owners, ranges, row_pieces, slices, text_pieces
 from kinfold.llm.columns import text_or_empty, with_fields
-from kinfold.llm.counts import count_cells
+from kinfold.llm.letters import CELLS, LONGEST_WORD, ORDERS, SCRIPTS, Alphabet, Letters
 
 UNDETERMINED = "und"
 
-# The main Unicode blocks of each script, by first and last code point. All other letters count as one more script.
-SCRIPT_RANGES = {
-    "Latin": [(0x0041, 0x02FF), (0x1E00, 0x1EFF)],
-    "Greek": [(0x0370, 0x03FF), (0x1F00, 0x1FFF)],
-    "Cyrillic": [(0x0400, 0x052F)],
-    "Armenian": [(0x0530, 0x058F)],
-    "Hebrew": [(0x0590, 0x05FF)],
-    "Arabic": [(0x0600, 0x06FF), (0x0750, 0x077F)],
-    "Devanagari": [(0x0900, 0x097F)],
-    "Bengali": [(0x0980, 0x09FF)],
-    "Tamil": [(0x0B80, 0x0BFF)],
-    "Thai": [(0x0E00, 0x0E7F)],
-    "Georgian": [(0x10A0, 0x10FF)],
-    "Hangul": [(0x1100, 0x11FF), (0xAC00, 0xD7AF)],
-    "Ethiopic": [(0x1200, 0x137F)],
-    "Kana": [(0x3040, 0x30FF)],
-    "Han": [(0x3400, 0x9FFF), (0x20000, 0x323AF)],
-}
-
-# A model takes a quarter of a megabyte per language in every task.
-MAX_LANGUAGES = 256
-
-# Script 0 stands for what is no letter, and script 1 for letters outside all ranges.
-_SCRIPTS = len(SCRIPT_RANGES) + 2
 # A language is written in the scripts that hold this share of its letters.
 _SCRIPT_SHARE = 0.02
-# No code point from here on is a letter.
-_LETTERS_END = 0x40000
 
-_ORDERS = 4
-_CELL_BITS = 17
 # Scores are whole numbers. A letter ends an n-gram of every order, which together count as one observation.
-_NAT = 64 * _ORDERS
+_NAT = 64 * ORDERS
 # The most that one letter can speak against a language, so that no code or name outweighs a sentence.
 _LETTER_EVIDENCE = 2 * _NAT
 
-_PIECE_BYTES = 1 << 17
-_VITERBI_WORDS = 1024
+# A window has at most so many characters, and at most so many characters times languages.
+_WINDOW_CHARS = 1 << 17
+_WINDOW_SCORES = 1 << 20
+
+# What is counted per language: the cells of hashed n-grams, and after them the scripts.
+_FEATURES = CELLS + SCRIPTS
+# A task passes its counts on when it holds this many.
+_HELD_COUNTS = 1 << 21
 
 _VERDICT = "struct<lang_pred: string, score: double, lang_spans: array<struct<lang: string, start: long, end: long>>>"
 _SPAN = pa.struct({"lang": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _ARROW_VERDICT = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "lang_spans": pa.list_(_SPAN)})
 
 
+class _Words(NamedTuple):
+    """Where some words of a text begin and end, and their ``scores[language, word]``."""
+
+    begins: np.ndarray
+    ends: np.ndarray
+    scores: np.ndarray
+
+
 @dataclass(frozen=True, eq=False)
 class LanguageModel:
-    """The ``languages``, their ``weights`` per cell of hashed n-grams, and which of them each script may be."""
+    """The ``languages``, which of them are ``candidates`` for each script, and their n-grams.
+
+    Cell ``c`` of hashed n-grams has the entries from ``bounds[c]`` to ``bounds[c + 1]``. Each is one of its
+    ``speakers``, with the weight by which the cell favours that language over one that never showed it.
+    """
 
     languages: tuple[str, ...]
-    weights: np.ndarray = field(repr=False)
     candidates: np.ndarray = field(repr=False)
+    bounds: np.ndarray = field(repr=False)
+    speakers: np.ndarray = field(repr=False)
+    weights: np.ndarray = field(repr=False)
 
     @classmethod
     def fit(cls, docs: DataFrame, text: str = "text", lang: str = "lang") -> "LanguageModel":
-        """Count the n-grams and scripts of all whole texts that have a language. Repeated rows count again."""
+        """Count the n-grams and scripts of all whole texts that have a language, of which there may be any number.
+
+        Repeated rows count again. A language is learned if its texts have a letter, so an empty table gives a model
+        without languages. However much text a language has, it takes less than a megabyte.
+        """
         labelled = docs.select(text_or_empty(text).alias("text"), F.col(lang).cast("string").alias("lang")).dropna()
-        names = sorted(row.lang for row in labelled.select("lang").distinct().take(MAX_LANGUAGES + 1))
-        if len(names) > MAX_LANGUAGES:
-            raise ValueError(f"A model holds at most {MAX_LANGUAGES} languages, and column {lang} has more.")
-        alphabet, width = _Alphabet(), _SCRIPTS + 2**_CELL_BITS
-
-        def cells(rows: pa.RecordBatch) -> np.ndarray:
-            letters = _Letters(rows["text"], alphabet)
-            tables = np.array([names.index(name) * width for name in rows["lang"].to_pylist()], np.uint32)
-            table = np.repeat(tables, np.diff(letters.word_bounds[letters.text_bounds]))
-            return np.concatenate([table + letters.scripts, *(table + _SCRIPTS + cell for cell in letters.cells())])
-
-        counts = count_cells(labelled, cells, len(names) * width).reshape(-1, width)
-        has_letters = counts.any(axis=1)
-        scripts, grams = np.split(counts[has_letters].T, [_SCRIPTS])
-        totals = grams.sum(axis=0)
-        chances = grams / totals + 0.5 / totals.max(initial=1)
-        weights = np.log(chances / chances.max(axis=1, keepdims=True, initial=0)) * (_NAT / _ORDERS)
-        written = scripts >= scripts.sum(axis=0) * _SCRIPT_SHARE
-        learned = tuple(name for name, seen in zip(names, has_letters) if seen)
+        counted = labelled.mapInArrow(partial(_count_features, Alphabet()), "lang string, feature int, count long")
+        table = counted.groupBy("lang", "feature").agg(F.sum("count").alias("count")).toArrow().sort_by("lang")
+        coded = table["lang"].combine_chunks().dictionary_encode()
+        speakers, features, counts = coded.indices.to_numpy(), table["feature"].to_numpy(), table["count"].to_numpy()
+
+        is_script = features >= CELLS
+        letters = np.zeros((SCRIPTS, len(coded.dictionary)))
+        letters[features[is_script] - CELLS, speakers[is_script]] = counts[is_script]
+        totals = letters.sum(axis=0)
+        written = letters >= totals * _SCRIPT_SHARE
         # A script that no language is known to use rules none out.
-        return cls(learned, weights.round().astype(np.int16, "C"), written | ~written.any(axis=1, keepdims=True))
+        candidates = written | ~written.any(axis=1, keepdims=True)
+
+        # An unseen n-gram has the chance of half an occurrence in the language with the most text.
+        weights = (np.log1p(2 * counts * (totals.max(initial=1) / totals)[speakers]) * (_NAT / ORDERS)).round()
+        grams = np.argsort(features, kind="stable")[: np.count_nonzero(~is_script)]
+        bounds = bounds_of(np.bincount(features[grams], minlength=CELLS))
+        languages = tuple(coded.dictionary.to_pylist())
+        return cls(languages, candidates, bounds, speakers[grams], weights[grams].astype(np.int16))
 
     def identify(self, docs: DataFrame, text: str = "text", switch_penalty: float = 24.0) -> DataFrame:
         """Add ``lang_spans``, in code points with the end exclusive, ``lang_pred`` and its ``score`` from 0 to 1.
 
-        A switch of language must gain ``switch_penalty`` nats. The prediction is the language whose spans hold the
-        most words, and of several the one that comes first. The score is that share of the words, times the chance
-        that they are in that language. A text that is null or has no letter, like any text under a model without
-        languages, is ``und`` with score 0 and no spans. Rows are labelled alone and whole, so repeated rows get
-        equal results. The new columns replace any of the same name; other columns, and empty tables, pass through.
+        A switch of language must gain ``switch_penalty`` nats. Of languages that score alike, the first by name is
+        taken. The prediction is the language whose spans hold the most words, and of several the one that the text
+        uses first. The score is that share of the words, times the chance that they are in that language. A text
+        that is null or has no letter, like any text under a model without languages, is ``und`` with score 0 and no
+        spans. Rows are labelled alone and whole, however long, so repeated rows get equal results. The new columns
+        replace any of the same name; other columns, and empty tables, pass through.
         """
-        shared = docs.sparkSession.sparkContext.broadcast((self.weights, self.candidates))
-        languages, alphabet, penalty = self.languages, _Alphabet(), round(switch_penalty * _NAT)
+        shared, alphabet = docs.sparkSession.sparkContext.broadcast(vars(self)), Alphabet()
 
         @F.arrow_udf(_VERDICT)
         def label(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            model = LanguageModel(languages, *shared.value)
-            for texts in text_pieces(batches, _PIECE_BYTES):
-                yield pa.array(model._verdicts(_Letters(texts, alphabet), penalty), _ARROW_VERDICT)
+            labeller = Labeller(LanguageModel(**shared.value), alphabet, switch_penalty)
+            for texts in text_pieces(batches):
+                yield pa.array(labeller.verdicts(texts.to_pylist()), _ARROW_VERDICT)
 
         return with_fields(docs, label(text_or_empty(text)))
 
-    def _verdicts(self, letters: "_Letters", penalty: int) -> Iterator[tuple]:
-        firsts, lasts = letters.word_bounds[:-1], letters.word_bounds[1:] - 1
-        evidence = sum(self.weights.take(cell, axis=0) for cell in letters.cells())
-        floor = (firsts - lasts - 1) * _LETTER_EVIDENCE
+    def word_scores(self, letters: Letters) -> np.ndarray:
+        """How far each language falls short of the best candidate for each word, as ``scores[language, word]``."""
+        firsts = letters.word_bounds[:-1]
+        floor = -np.diff(letters.word_bounds) * _LETTER_EVIDENCE
         allowed = self.candidates.T[:, letters.scripts[firsts]]
-        summed = np.add.reduceat(evidence.T.astype(np.int64, "C"), firsts, axis=1)
-        scores = np.where(allowed, np.maximum(summed - summed.max(axis=0, initial=-(2**62)), floor), 2 * floor)
-
-        for offset, (start, end) in zip(letters.text_offsets, pairwise(letters.text_bounds.tolist())):
-            possible = np.flatnonzero(allowed[:, start:end].any(axis=1))
-            if not len(possible):
-                yield UNDETERMINED, 0.0, []
-                continue
-            own, names = scores[possible, start:end], [self.languages[number] for number in possible]
-            path = best_path(own, penalty)
-            begins, ends = letters.places[firsts[start:end]] - offset, letters.places[lasts[start:end]] - offset + 1
-            winner, score = _main_state(path, own)
-            yield names[winner], score, [(names[state], begins[first], ends[after - 1]) for state, first, after in path]
-
-
-def best_path(scores: np.ndarray, penalty: int) -> list[tuple[int, int, int]]:
-    """The Viterbi path through whole-number ``scores[state, step]``, as stretches (state, start, end).
-
-    The recurrence is solved for a window of steps at once: each round of running maxima allows one more switch,
-    until that improves nothing.
+        scored = np.flatnonzero(allowed.any(axis=1))
+        summed = np.zeros(allowed.shape, np.int64)
+        evidence = self._evidence(list(letters.cells()), scored)
+        summed[scored] = np.add.reduceat(evidence.T.astype(np.int32, "C"), firsts, axis=1, dtype=np.int32)
+        return np.where(allowed, np.maximum(summed - summed.max(axis=0, where=allowed, initial=0), floor), 2 * floor)
+
+    def _evidence(self, cells: list[np.ndarray], scored: np.ndarray) -> np.ndarray:
+        """Each letter's weights for some languages. Only the cells that the letters use are unpacked."""
+        is_used = np.zeros(CELLS, bool)
+        for of_order in cells:
+            is_used[of_order] = True
+        lengths = np.diff(self.bounds)[is_used]
+        entries = ranges(self.bounds[:-1][is_used], lengths)
+        table = np.zeros((len(lengths), len(self.languages)), np.int16)
+        table[owners(bounds_of(lengths)), self.speakers[entries]] = self.weights[entries]
+        table, rows = table.take(scored, axis=1), np.cumsum(is_used) - 1
+        return sum(table.take(rows.take(of_order), axis=0) for of_order in cells)
+
+
+class Labeller:
+    """Labels texts within a task. Beside one window's scores, it holds a few numbers per word."""
+
+    def __init__(self, model: LanguageModel, alphabet: Alphabet, switch_penalty: float):
+        self._model, self._alphabet, self._penalty = model, alphabet, round(switch_penalty * _NAT)
+        self.window = max(min(_WINDOW_SCORES // (len(model.languages) or 1), _WINDOW_CHARS), 2 * LONGEST_WORD)
+
+    def verdicts(self, texts: list[str]) -> Iterator[tuple]:
+        """The language, score and spans of each text. Short texts share a window, and long ones take several."""
+        short = self._short_verdicts([text for text in texts if len(text) <= self.window])
+        return (next(short) if len(text) <= self.window else self._long_verdict(text) for text in texts)
+
+    def _short_verdicts(self, texts: list[str]) -> Iterator[tuple]:
+        for some in slices([len(text) + 1 for text in texts], self.window):
+            letters = Letters(texts[some], self._alphabet)
+            (begins, ends), scores = letters.word_spans(), self._model.word_scores(letters)
+            for offset, (start, end) in zip(letters.text_offsets, pairwise(letters.text_bounds.tolist())):
+                possible = self._possible(letters.scripts[letters.word_bounds[start:end]])
+                words = _Words(begins[start:end] - offset, ends[start:end] - offset, scores[possible, start:end])
+                yield self._verdict(possible, [words].copy)
+
+    def _long_verdict(self, text: str) -> tuple:
+        def windows() -> Iterator[_Words]:
+            for offset, letters in Letters.in_windows(text, self._alphabet, self.window):
+                yield _Words(*(letters.word_spans() + offset), self._model.word_scores(letters)[possible])
+
+        possible = self._possible(Letters(["".join(set(text))], self._alphabet).scripts)
+        return self._verdict(possible, windows)
+
+    def _possible(self, scripts: np.ndarray) -> np.ndarray:
+        return np.flatnonzero(self._model.candidates[np.bincount(scripts, minlength=SCRIPTS) > 0].any(axis=0))
+
+    def _verdict(self, possible: np.ndarray, windows: Callable[[], Iterable[_Words]]) -> tuple:
+        """One pass over a text's windows finds the path, and a second how sure its main language is."""
+        if not len(possible):
+            return UNDETERMINED, 0.0, []
+        path = best_path((words.scores for words in windows()), self._penalty)
+        states, firsts, afters = np.array(path).T
+        held = np.bincount(states, afters - firsts)
+        winner = states[held[states].argmax()]
+
+        is_won, totals, places, done = np.repeat(states == winner, afters - firsts), 0, [], 0
+        for words in windows():
+            totals = totals + words.scores @ is_won[done : done + len(words.begins)]
+            places.append([words.begins, words.ends])
+            done += len(words.begins)
+        begins, ends = np.concatenate(places, axis=1)
+        names = [self._model.languages[number] for number in possible[[winner, *states]]]
+        score = held[winner] / done / np.exp((totals - totals[winner]) / _NAT).sum()
+        return names[0], score, list(zip(names[1:], begins[firsts], ends[afters - 1]))
+
+
+def best_path(windows: Iterable[np.ndarray], penalty: int, stride: int = 1024) -> list[tuple[int, int, int]]:
+    """The Viterbi path through windows of whole-number ``scores[state, step]``, as stretches (state, start, end).
+
+    Every switch comes from the leading state, so each step need only remember its leader and where that was entered.
     """
-    steps = scores.shape[1]
-    best = np.empty(scores.shape, np.int64)
-    carried = np.zeros((len(scores), 1), np.int64)
-    for start in range(0, steps, _VITERBI_WORDS):
-        running = scores[:, start : start + _VITERBI_WORDS].cumsum(axis=1)
-        window = np.add(carried, running, out=best[:, start : start + _VITERBI_WORDS])
-        leading, before = window.max(axis=0), None
-        while before is None or (leading > before).any():
-            switched = np.maximum.accumulate(leading - penalty - running, axis=1)[:, :-1] + running[:, 1:]
-            np.maximum(window[:, 1:], switched, out=window[:, 1:])
-            leading, before = window.max(axis=0), leading
-        carried = np.maximum(window[:, -1:], leading[-1] - penalty)
-
-    entries = np.maximum.accumulate((best < best.max(axis=0) - penalty) * np.arange(1, steps + 1), axis=1)
-    path, end = [], steps
-    while end:
-        state = int(best[:, end - 1].argmax())
-        start = int(entries[state, end - 2]) if end > 1 else 0
-        path.append((state, start, end))
-        end = start
+    carried, entered, done, trail = 0, 0, 0, []
+    for scores in (window[:, at : at + stride] for window in windows for at in range(0, window.shape[1], stride)):
+        best, steps = _best_scores(carried, scores, penalty), np.arange(scores.shape[1])
+        floor, leaders = best.max(axis=0) - penalty, best.argmax(axis=0)
+        entries = np.empty((len(scores), len(steps) + 1), np.int64)
+        entries[:, :1], entries[:, 1:] = entered, (best < floor) * (done + steps + 1)
+        np.maximum.accumulate(entries, axis=1, out=entries)
+        trail.append([leaders, entries[leaders, steps]])
+        carried, entered, done = np.maximum(best[:, -1:], floor[-1]), entries[:, -1:], done + len(steps)
+
+    (leaders, starts), path = np.concatenate(trail, axis=1), []
+    while done:
+        path.append((int(leaders[done - 1]), int(starts[done - 1]), done))
+        done = path[-1][1]
     return path[::-1]
 
 
-def _main_state(path: list[tuple[int, int, int]], scores: np.ndarray) -> tuple[int, float]:
-    """The state that holds the most steps, and their share times the chance that it is the right one for them."""
-    held: dict[int, int] = {}
-    for state, start, end in path:
-        held[state] = held.get(state, 0) + end - start
-    winner = max(held, key=held.get)
-    totals = sum(scores[:, start:end].sum(axis=1) for state, start, end in path if state == winner)
-    return winner, held[winner] / scores.shape[1] / np.exp((totals - totals[winner]) / _NAT).sum()
-
-
-class _Alphabet:
-    """The script and the lower case of every code point."""
-
-    def __init__(self):
-        everything = np.arange(_LETTERS_END + 1, dtype=np.uint32).view("U1")
-        self.scripts = np.ones(len(everything), np.uint8)
-        for number, blocks in enumerate(SCRIPT_RANGES.values(), 2):
-            for first, last in blocks:
-                self.scripts[first : last + 1] = number
-        self.scripts *= np.strings.isalpha(everything)
-        self.lower = np.strings.lower(everything).view(np.uint32)
-
-
-class _Letters:
-    """The letters of some texts, end to end. A word is a run of letters of one script.
-
-    ``word_bounds`` divides the letters into words and ``text_bounds`` the words into texts. A letter's ``places``
-    entry, less its text's ``text_offsets`` entry, is where it stands in that text.
-    """
-
-    def __init__(self, texts: pa.Array, alphabet: _Alphabet):
-        strings = texts.to_pylist()
-        codes = np.minimum(code_points(" ".join(strings)), _LETTERS_END)
-        scripts = alphabet.scripts.take(codes)
-        self.places = np.flatnonzero(scripts)
-        self.scripts, self._codes = scripts[self.places], alphabet.lower.take(codes[self.places])
-        opens = np.diff(scripts, prepend=np.uint8(0))[self.places] != 0
-        self.word_bounds = np.flatnonzero(np.append(opens, True))
-        self.text_offsets = bounds_of([len(string) + 1 for string in strings])
-        self.text_bounds = np.searchsorted(self.places[self.word_bounds[:-1]], self.text_offsets)
-
-    def cells(self) -> Iterator[np.ndarray]:
-        """For each order, the cell of the n-gram that ends at each letter. N-grams stay within their word."""
-        single = self._codes * np.uint32(2)
-        single[self.word_bounds[1:] - 1] += 1
-        gram = np.zeros_like(single)
-        for order in range(_ORDERS):
-            gram = np.roll(gram, 1)
-            gram[self.word_bounds[:-1]] = order << 24
-            gram = (gram + single) * np.uint32(0x9E3779B1)
-            yield gram >> 32 - _CELL_BITS
+def _best_scores(carried: np.ndarray | int, scores: np.ndarray, penalty: int) -> np.ndarray:
+    """The recurrence for many steps at once: each pass of running maxima allows one more switch, until none helps."""
+    running = scores.cumsum(axis=1)
+    best = carried + running
+    leading, before = best.max(axis=0), None
+    while before is None or (leading > before).any():
+        switched = np.maximum.accumulate(leading - penalty - running, axis=1)[:, :-1] + running[:, 1:]
+        np.maximum(best[:, 1:], switched, out=best[:, 1:])
+        leading, before = best.max(axis=0), leading
+    return best
+
+
+def _count_features(alphabet: Alphabet, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial counts per language and feature. A task holds only those that it has seen."""
+    numbers, held = defaultdict(count().__next__), [np.empty((2, 0), np.int64)]
+
+    def added_up() -> np.ndarray:
+        keys, counts = np.concatenate(held, axis=1)
+        keys, places = np.unique(keys, return_inverse=True)
+        return np.stack([keys, np.bincount(places, counts).astype(np.int64)])
+
+    def as_rows(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        names = pa.array(numbers, pa.string()).take(keys // _FEATURES)
+        return pa.record_batch({"lang": names, "feature": (keys % _FEATURES).astype(np.int32), "count": counts})
+
+    for langs, letters in _labelled_letters(batches, alphabet):
+        tables = np.array([numbers[lang] for lang in langs]) * _FEATURES
+        table = np.repeat(tables, np.diff(letters.word_bounds[letters.text_bounds]))
+        keys = np.concatenate([table + CELLS + letters.scripts, *(table + cell for cell in letters.cells())])
+        held.append(np.stack(np.unique(keys, return_counts=True)))
+        if sum(part.shape[1] for part in held) > _HELD_COUNTS:
+            held = [added_up()]
+            if held[0].shape[1] > _HELD_COUNTS // 2:
+                yield as_rows(*held[0])
+                held = [held[0][:, :0].copy()]
+    yield as_rows(*added_up())
+
+
+def _labelled_letters(batches: Iterable[pa.RecordBatch], alphabet: Alphabet) -> Iterator[tuple[list[str], Letters]]:
+    for rows in row_pieces(batches):
+        labelled = list(zip(rows["lang"].to_pylist(), rows["text"].to_pylist()))
+        short = [row for row in labelled if len(row[1]) <= _WINDOW_CHARS]
+        for some in slices([len(text) + 1 for _, text in short], 4 * _WINDOW_CHARS):
+            langs, texts = zip(*short[some])
+            yield langs, Letters(texts, alphabet)
+        for lang, text in (row for row in labelled if len(row[1]) > _WINDOW_CHARS):
+            yield from (([lang], letters) for _, letters in Letters.in_windows(text, alphabet, _WINDOW_CHARS))

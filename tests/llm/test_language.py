@@ -1,13 +1,21 @@
 """Language identification is accurate on held-out text, and its spans follow the best path."""
 
+import math
+import random
+import re
+import tracemalloc
+from collections import Counter
 from itertools import pairwise
+from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from kinfold.llm import jobs
-from kinfold.llm.language import LanguageModel, best_path
+from kinfold.llm import jobs, language
+from kinfold.llm.language import Labeller, LanguageModel, best_path
+from kinfold.llm.letters import Alphabet, Letters
 from tests.llm.corpora import assert_clashes_survive, documents, prose, with_clashes
 from tests.support import bag
 
@@ -23,9 +31,42 @@ def speak(lang, n_words, seed=0):
     return prose(n_words, seed, *TONGUES[lang])
 
 
+LESSONS = {lang: [speak(lang, 300, seed) for seed in range(1, 5)] for lang in TONGUES}
+ALPHABET = Alphabet()
+
+
+def cells_of(text):
+    return np.concatenate(list(Letters([text], ALPHABET).cells())).tolist()
+
+
+def plain_verdict(text, penalty=24 * 256):
+    """Naive Bayes word by word, and the Viterbi recurrence with a whole path for every language."""
+    counts = {lang: Counter(cells_of(" ".join(texts))) for lang, texts in LESSONS.items()}
+    scale = {lang: 2 * max(seen.total() for seen in counts.values()) / counts[lang].total() for lang in counts}
+    words = list(re.finditer("([a-zü]{1,64})|[а-я]{1,64}", text))
+    written_in = [["aa", "bb"] if word[1] else ["cc"] for word in words]
+    possible, scores = sorted(set(sum(written_in, []))), []
+    for word, candidates in zip(words, written_in):
+        cells, floor = cells_of(word[0]), -512 * len(word[0])
+        sums = {lang: sum(round(64 * math.log1p(counts[lang][c] * scale[lang])) for c in cells) for lang in candidates}
+        shortfalls = {lang: max(total - max(sums.values()), floor) for lang, total in sums.items()}
+        scores.append({lang: shortfalls.get(lang, 2 * floor) for lang in possible})
+    paths = dict.fromkeys(possible, (0, []))
+    for score in scores:
+        lead, leading = max(paths.values(), key=lambda path: path[0])
+        entering = {lang: path if path[0] >= lead - penalty else (lead - penalty, leading) for lang, path in paths.items()}
+        paths = {lang: (total + score[lang], [*path, lang]) for lang, (total, path) in entering.items()}
+    _, labels = max(paths.values(), key=lambda path: path[0])
+    winner = max(labels, key=labels.count)
+    lags = [sum(s[lang] - s[winner] for s, label in zip(scores, labels) if label == winner) for lang in possible]
+    cuts = [0, *(at for at in range(1, len(words)) if labels[at] != labels[at - 1]), len(words)]
+    spans = [(labels[first], words[first].start(), words[after - 1].end()) for first, after in pairwise(cuts)]
+    return winner, pytest.approx(labels.count(winner) / len(words) / sum(math.exp(lag / 256) for lag in lags)), spans
+
+
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(speak(lang, 300, seed), lang) for lang in TONGUES for seed in range(1, 5)]
+    rows = [(text, lang) for lang, texts in LESSONS.items() for text in texts]
     rows += [(None, "aa"), ("123", "digits"), (speak("aa", 50), None)]
     return LanguageModel.fit(documents(spark, [text for text, _ in rows], langs=[lang for _, lang in rows]))
 
@@ -36,7 +77,7 @@ def test_the_path_scores_as_high_as_the_stepwise_recurrence(states, steps, penal
     best = np.zeros(states, int)
     for column in scores.T:
         best = np.maximum(best, best.max() - penalty) + column
-    path = best_path(scores, penalty)
+    path = best_path(np.array_split(scores, 2, axis=1), penalty)
     assert (path[0][1], path[-1][2]) == (0, steps)
     assert all(before[2] == after[1] and before[0] != after[0] for before, after in pairwise(path))
     assert sum(scores[state, start:end].sum() for state, start, end in path) - penalty * (len(path) - 1) == best.max()
@@ -61,6 +102,56 @@ def test_scripts_narrow_the_candidates_and_texts_without_letters_are_undetermine
     assert rows[5].lang_pred in model.languages and rows[5].score < 0.9
 
 
+@pytest.mark.parametrize("window", [128, 10_000])
+def test_verdicts_equal_the_plain_ones_in_windows_of_any_width(model, window):
+    chance, labeller = random.Random(0), Labeller(model, ALPHABET, 24)
+    labeller.window = window
+    parts = [speak(chance.choice(list(TONGUES)), chance.randint(1, 25), seed) for seed in range(60)]
+    parts += ["ber" * 70, "1234 " * 60 + "in", "erник"]
+    texts = [", ".join(chance.sample(parts, chance.randint(1, 6))) for _ in range(60)] + ["er", "ge st"]
+    assert list(labeller.verdicts(texts)) == list(map(plain_verdict, texts))
+
+
+def test_ties_go_to_the_language_used_first_and_then_to_the_first_by_name(spark, model):
+    halves = [speak("cc", 20), speak("aa", 20)]
+    rows = model.identify(documents(spark, [" ".join(halves), " ".join(halves[::-1])])).orderBy("doc_id").collect()
+    assert [(row.lang_pred, row.score) for row in rows] == [("cc", 0.5), ("aa", 0.5)]
+    twins = LanguageModel.fit(documents(spark, [halves[1]] * 2, langs=["zz", "mm"]))
+    assert next(Labeller(twins, ALPHABET, 24).verdicts([halves[1]]))[:2] == ("mm", 0.5)
+
+
+def test_hundreds_of_languages_and_a_very_long_text_take_little_memory(spark):
+    def tongue(number, n_words, seed):
+        chance = random.Random(number)
+        syllables = " ".join("".join(chance.sample("abcdefghijklmnopqrstuvwxyz", 2)) for _ in range(12))
+        return prose(n_words, seed, syllables, syllables)
+
+    names = [f"l{number:03d}" for number in range(300)]
+    model = LanguageModel.fit(documents(spark, [tongue(number, 400, 0) for number in range(300)], langs=names))
+    rows = model.identify(documents(spark, [tongue(number, 30, 1) for number in range(300)])).orderBy("doc_id")
+    assert [row.lang_pred for row in rows.collect()] == names
+
+    text = f"{tongue(7, 20_000, 2)} {tongue(8, 40_000, 2)}"
+    tracemalloc.start()
+    ((winner, _, spans),) = Labeller(model, ALPHABET, 24).verdicts([text])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (winner, [span[0] for span in spans]) == ("l008", ["l007", "l008"])
+    # Scores for all its letters and languages at once would take a gigabyte.
+    assert peak < 50 << 20
+
+
+def test_counts_do_not_depend_on_windows_or_on_how_many_a_task_holds():
+    def counted():
+        batch = pa.record_batch({"text": [" ".join(texts) for texts in LESSONS.values()], "lang": list(LESSONS)})
+        parts = pa.Table.from_batches(language._count_features(ALPHABET, [batch, batch]))
+        return bag(row.values() for row in parts.group_by(["lang", "feature"]).aggregate([("count", "sum")]).to_pylist())
+
+    at_once = counted()
+    with mock.patch.multiple(language, _WINDOW_CHARS=500, _HELD_COUNTS=2000):
+        assert counted() == at_once
+
+
 def test_an_empty_table_gives_a_model_that_knows_nothing(spark):
     model = LanguageModel.fit(documents(spark, []))
     assert model.identify(documents(spark, [])).isEmpty()
