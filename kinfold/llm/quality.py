@@ -1,6 +1,6 @@
 """Quality rules: a table of thresholds, compiled into one projection of built-in functions."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,15 +11,16 @@ from kinfold.llm.columns import WORD, let, with_fields, words
 # Characters of markup, tables and spam.
 SYMBOL = "[#*$%&|<>]"
 
-# The commonest function words of English, German, French and Spanish, a language to a line.
-STOP_WORDS = frozenset(
-    """
-    the of and to a in is that it for was on with as be by at this have from are not or
-    der die das und in den von zu mit sich des auf für ist im dem nicht ein eine als auch
-    de la le et les des en un une du est que qui pour dans au sur par pas avec il
-    de la el que en y los las del se por un una con no para su es al lo como
-    """.split()
-)
+# The commonest function words of some languages, by their ISO 639-1 codes.
+STOP_WORDS = {
+    "en": "the of and to a in is that it for was on with as be by at this have from are not or".split(),
+    "de": "der die das und in den von zu mit sich des auf für ist im dem nicht ein eine als auch".split(),
+    "fr": "de la le et les des en un une du est que qui pour dans au sur par pas avec il".split(),
+    "es": "de la el que en y los las del se por un una con no para su es al lo como".split(),
+    "pl": "w i z na się nie do to że a o jest jak po od ale co za przez dla tak oraz".split(),
+}
+
+StopWords = Mapping[str, Collection[str]]
 
 
 @dataclass(frozen=True)
@@ -33,7 +34,7 @@ class Rule:
     highest: float = float("inf")
 
     def is_broken(self, counts: Column) -> Column:
-        """Whether the bounds are passed. A ratio to zero breaks no rule."""
+        """Whether the bounds are passed. A null count or a ratio to zero breaks no rule."""
         value = F.try_divide(counts[self.count], counts[self.per]) if self.per else counts[self.count]
         return F.coalesce(~value.between(self.lowest, self.highest), F.lit(False))
 
@@ -51,13 +52,18 @@ PROSE_RULES = (
 
 
 def judge_quality(
-    docs: DataFrame, rules: Sequence[Rule] = PROSE_RULES, stop_words: Collection[str] = STOP_WORDS, text: str = "text"
+    docs: DataFrame,
+    rules: Sequence[Rule] = PROSE_RULES,
+    stop_words: StopWords = STOP_WORDS,
+    text: str = "text",
+    lang: str = "lang",
 ) -> DataFrame:
     """Add the counts of :func:`text_counts`, the names of the ``broken_rules`` and ``kept``, true if there are none.
 
     Every row is judged alone and on its whole text, so repeated rows get the same verdict and nothing is
-    shuffled. A null text is an empty one: all its counts are 0. A value right on a bound passes. The new
-    columns replace any of the same name; other columns, and empty tables, pass through.
+    shuffled. A null text is an empty one. Rules on stop words are skipped where ``lang`` is null, absent or has no
+    list. A value right on a bound passes. The new columns replace any of the same name; other columns, and empty
+    tables, pass through.
     """
 
     def verdict(counts: Column) -> Column:
@@ -65,23 +71,27 @@ def judge_quality(
         broken = F.array_compact(names)
         return counts.withField("broken_rules", broken).withField("kept", F.size(broken) == 0)
 
-    return with_fields(docs, let(text_counts(F.col(text), stop_words), verdict))
+    language = F.col(lang) if lang in docs.columns else F.lit(None)
+    return with_fields(docs, let(text_counts(F.col(text), language, stop_words), verdict))
 
 
-def text_counts(text: Column, stop_words: Collection[str] = STOP_WORDS) -> Column:
+def text_counts(text: Column, lang: Column, stop_words: StopWords = STOP_WORDS) -> Column:
     """A struct of the counts that rules can name. Lines end at line feeds, and count only if they have a word.
 
-    ``n_words``, ``word_chars`` (code points in words), ``n_symbols``, ``n_stop_words`` (in any case),
-    ``n_repeat_words`` (words in a run of three that occurs more than once), ``n_lines``, ``n_dup_lines`` (equal
-    to an earlier line), ``n_bullet_lines`` and ``n_ellipsis_lines``.
+    ``n_words``, ``word_chars`` (code points in words), ``n_symbols``, ``n_stop_words`` (of the language, in any case;
+    null without a list), ``n_repeat_words`` (words in a run of three that occurs more than once), ``n_lines``,
+    ``n_dup_lines`` (equal to an earlier line), ``n_bullet_lines`` and ``n_ellipsis_lines``.
     """
 
+    def count_listed(tokens: Column, code: str) -> Column:
+        return F.when(lang == code, F.size(F.filter(tokens, lambda word: F.lower(word).isin(*stop_words[code]))))
+
     def count(tokens: Column, lines: Column) -> Column:
         counts = {
             "n_words": F.size(tokens),
             "word_chars": F.length(F.concat_ws("", tokens)),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
-            "n_stop_words": F.size(F.filter(tokens, lambda word: F.lower(word).isin(*sorted(stop_words)))),
+            "n_stop_words": F.coalesce(*(count_listed(tokens, code) for code in stop_words), F.lit(None)),
             "n_repeat_words": _repeated_words(tokens),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),

@@ -1,5 +1,6 @@
 WITH split AS (
     SELECT doc_id,
+           lang,
            coalesce(text, '') AS body,
            regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
            [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
@@ -16,17 +17,18 @@ WITH split AS (
     FROM (SELECT doc_id, unnest([start, start + 1, start + 2]) AS place FROM repeated)
     GROUP BY doc_id
 ), stop_words AS (
-    -- The commonest function words of English, German, French and Spanish, a language to a line.
-    SELECT unnest(regexp_extract_all('
-        the of and to a in is that it for was on with as be by at this have from are not or
-        der die das und in den von zu mit sich des auf für ist im dem nicht ein eine als auch
-        de la le et les des en un une du est que qui pour dans au sur par pas avec il
-        de la el que en y los las del se por un una con no para su es al lo como
-    ', '\S+')) AS word
+    -- The commonest function words of each language.
+    SELECT lang, unnest(string_split(listed, ' ')) AS word
+    FROM (VALUES
+        ('en', 'the of and to a in is that it for was on with as be by at this have from are not or'),
+        ('de', 'der die das und in den von zu mit sich des auf für ist im dem nicht ein eine als auch'),
+        ('fr', 'de la le et les des en un une du est que qui pour dans au sur par pas avec il'),
+        ('es', 'de la el que en y los las del se por un una con no para su es al lo como'),
+        ('pl', 'w i z na się nie do to że a o jest jak po od ale co za przez dla tak oraz')
+    ) AS lists(lang, listed)
 ), stops AS (
     SELECT doc_id, count(*) AS n_stop_words
-    FROM (SELECT doc_id, unnest(words) AS word FROM split)
-    WHERE lower(word) IN (SELECT word FROM stop_words)
+    FROM (SELECT doc_id, lang, lower(unnest(words)) AS word FROM split) JOIN stop_words USING (lang, word)
     GROUP BY doc_id
 ), counts AS (
     SELECT doc_id,
@@ -35,7 +37,7 @@ WITH split AS (
            len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
            len(lines) - len(list_distinct(lines)) AS n_dup_lines,
            coalesce(covered, 0) AS n_repeat_words,
-           coalesce(n_stop_words, 0) AS n_stop_words,
+           CASE WHEN lang IN (SELECT lang FROM stop_words) THEN coalesce(n_stop_words, 0) END AS n_stop_words,
            len(lines) AS n_lines,
            len([line FOR line IN lines IF regexp_matches(line, '^ *[-*•‣◦]')]) AS n_bullet_lines,
            len([line FOR line IN lines IF regexp_matches(line, '(\.\.\.|…)[ \t\r]*$')]) AS n_ellipsis_lines

@@ -17,6 +17,13 @@ DOCUMENTS = pa.schema(
 
 ODD_TEXTS = [None, "", " \t\r\n\n", "one", "Żółć \xa0  naïve\r\n漢字 😀\x00 end\x0b", "\n\nA b\n\n"]
 
+POLISH = (
+    "Rano nad rzeką unosiła się mgła, a rybacy czekali na pierwszy prom. W miasteczku otwarto już piekarnię, "
+    "z której pachniało świeżym chlebem. Dzieci szły do szkoły przez stary rynek i rozmawiały o wycieczce w góry. "
+    "Nauczycielka obiecała, że pogoda się poprawi, ale nikt nie zabrał parasola. Po południu wyszło słońce, więc "
+    "mieszkańcy usiedli na ławkach pod lipami i długo opowiadali sobie nowiny."
+)
+
 # Names that the operators use for their own working columns.
 WORKING_NAMES = "row fields id mark key group amount draw before cell size digest exact near _key_hash".split()
 

@@ -10,6 +10,7 @@ from kinfold.llm import jobs
 from kinfold.llm.quality import Rule, judge_quality
 from tests.llm.corpora import (
     ODD_TEXTS,
+    POLISH,
     assert_clashes_survive,
     assert_matches_sql,
     documents,
@@ -58,6 +59,13 @@ def test_each_rule_catches_its_kind_of_junk(spark):
     assert [(",".join(row.broken_rules), row.kept) for row in rows] == [(name, not name) for name in cases]
 
 
+def test_stop_words_go_by_language_and_are_not_asked_of_one_without_a_list(spark):
+    docs = documents(spark, [POLISH] * 4, langs=["pl", "en", "cs", None])
+    rows = judge_quality(docs).orderBy("doc_id").collect()
+    assert [(row.n_stop_words, row.kept) for row in rows] == [(17, True), (1, False), (None, True), (None, True)]
+    assert judge_quality(docs.drop("lang")).first().kept
+
+
 def test_a_table_of_ones_own_compiles_to_a_plan_without_python_or_a_shuffle(spark, capsys):
     judged = judge_quality(documents(spark, ["# a", "# #", None]), [Rule("marks", "n_symbols", "n_words", highest=0.5)])
     judged.explain()
@@ -79,5 +87,7 @@ def test_the_job_counts_right_keeps_good_documents_and_drops_bad_ones(spark, med
 def test_the_job_equals_its_sql(spark, medium_data, tmp_path):
     lists = ["\n".join(form.format(prose(12, seed)) for seed in range(8)) for form in (" • {}", "{}…\r")]
     texts = [*stored_texts(medium_data).values(), *ODD_TEXTS, *lists, "a a a a"]
-    pq.write_table(pa.table({"doc_id": range(len(texts)), "text": texts}), tmp_path / "documents.parquet")
+    langs = [("en", "de", "fr", "es", "pl", "cs", None)[number % 7] for number in range(len(texts))]
+    table = pa.table({"doc_id": range(len(texts)), "text": texts, "lang": langs})
+    pq.write_table(table, tmp_path / "documents.parquet")
     assert_matches_sql(jobs.quality_verdicts, spark, str(tmp_path))
