@@ -1,40 +1,46 @@
 """An exact Jaccard self-join on word shingles, by rare-first prefix filtering (Xiao, Wang, Lin and Yu, 2008).
 
-1. All shingles are counted in a hashed table, which gives one rare-first order for the whole corpus.
-2. Documents with equal sets become one *node*. Nodes are joined on the shingles of their prefixes.
-3. Nodes that share much of their prefix gather in one *home*. The join pairs homes, with length and positional
-   filters, so a crowd of near copies makes a few rows instead of all its pairs.
-4. Only then are texts fetched, to be compared in bounded tiles, where the suffix filter applies as well. Members
-   of a home meet its leader first, and those that link to it need not meet each other.
-
-Every pair of nodes is verified once at most. Counts and homes decide only the amount of work, never the result.
+1. All shingles are counted in a distributed table, which gives one rare-first order for the whole corpus. Documents
+   with equal sets become one *node*, and those shingles of its prefix that occur elsewhere too are its *postings*.
+2. Of two similar nodes, the smaller holds the first shingle that they share so early that it could link with a set
+   of its own size. Only such postings are *indexed*; the others merely probe.
+3. The length and positional filters run on postings: pair by pair for rare shingles, and against a summary of the
+   indexed postings for common ones. So pages that share a template but cannot link end here.
+4. Each remaining shingle calls its holders to the *meeting* of its most typical indexed holder, its *hub*. A crowd of
+   near copies has only a few hubs, and those of its nodes that are connected through them need not meet each other.
+5. Only then are texts fetched, to be compared in bounded tiles, where the suffix filter applies as well.
+
+A pair of nodes is verified once at most, in its first meeting. Counts and hubs decide the work, never the result.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial, reduce
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.llm.arrays import run_bounds, text_pieces, whole_groups
+from kinfold.llm.arrays import bounds_of, ranges, run_bounds, whole_groups
 from kinfold.llm.columns import DOCUMENT, document_key, pack, text_or_empty, unpack
-from kinfold.llm.counts import count_cells
+from kinfold.llm.commonness import Levels, level_of, map_with_levels
 from kinfold.llm.scratch import self_contained
-from kinfold.llm.shingles import ShingleSets, spanning_links
-from kinfold.operators.frames import spread, stack
+from kinfold.llm.shingles import PastMeetings, ShingleSets, spanning_links
+from kinfold.operators.frames import commonest_per_key, spread, stack
 from kinfold.operators.graphs import connected_components
-from kinfold.operators.joins import lookup_join, pair_join
+from kinfold.operators.joins import lookup_join
 from kinfold.workspace import materialize
 
-# A node joins the home of one that it shares this much of its prefix with, or a shingle that so many prefixes hold.
-_HOME_SHARE = 0.25
-_HOME_CROWD = 128
+# A shingle is rare if about this many documents hold it at most, which bounds the pairs that a posting is in.
+_RARE_HOLDERS = 8
+
+# What a row takes in a chunk beside its text.
+_ROW_BYTES = 64
+
+_SIGNATURES = "id long, mark long, digest binary, size long, lone long, rare long, typical long, postings array<long>"
 
 
 @dataclass(frozen=True)
@@ -47,14 +53,14 @@ class Similarity:
     Attributes:
         shingle_words: words per shingle.
         threshold: the least share of their union that two linked sets have in common.
-        count_cells: the size of the table of counts. Every task gets it at two bytes a cell.
+        chunk_bytes: about the most text whose shingles are counted in one piece.
         tile_documents: about the most documents on one side of a tile.
         tile_shingles: about the most shingles on one side of a tile.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
-    count_cells: int = 1 << 22
+    chunk_bytes: int = 1 << 22
     tile_documents: int = 512
     tile_shingles: int = 1 << 18
 
@@ -88,25 +94,37 @@ def drop_near_duplicates(
 
     A hash of the text breaks ties. Of rows that are equal in key and text, even an empty one, any one stays.
     """
-    keepers = _classes(_texts(docs, key, text), similarity).where("is_first").select(*DOCUMENT).distinct()
-    return unpack(pack(docs, **document_key(key, text)).dropDuplicates(DOCUMENT).join(keepers, DOCUMENT, "semi"))
+    classes = _classes(_texts(docs, key, text), similarity)
+    losers = materialize(classes.where("NOT is_first").select(*DOCUMENT).distinct())
+    return unpack(_one_per_document(pack(docs, **document_key(key, text))).join(losers, DOCUMENT, "anti"))
 
 
 def _texts(docs: DataFrame, key: str, text: str) -> DataFrame:
     return pack(docs, key=F.col(key), text=text_or_empty(text), **document_key(key, text)).drop("row")
 
 
+def _one_per_document(rows: DataFrame) -> DataFrame:
+    """Only the rows of ids that repeat are shuffled."""
+    repeated = rows.groupBy("id").count().where(F.col("count") > 1).select("id")
+    if repeated.isEmpty():
+        return rows
+    repeated = materialize(repeated)
+    single, several = (lookup_join(rows, repeated, ["id"], how) for how in ("anti", "semi"))
+    return stack([single, several.dropDuplicates(DOCUMENT)])
+
+
 @self_contained
 def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    commonness = texts.sparkSession.sparkContext.broadcast(_commonness(texts, similarity))
-    signed = materialize(_with_prefixes(texts, similarity, commonness))
+    rows = materialize(texts.select("key", *DOCUMENT, (F.octet_length("text") + _ROW_BYTES).alias("bytes")))
+    texts = _one_per_document(texts.drop("key"))
+    signed = materialize(_signed(texts, rows.agg(F.sum("bytes")).first()[0] or 0, similarity))
     # Nodes are numbered as they are written, so that a retried task sees the same numbers.
-    distinct = signed.where(F.col("size") > 0).drop("key").dropDuplicates(["digest"])
+    distinct = signed.where(F.col("size") > 0).dropDuplicates(["digest"])
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
-    components = connected_components(_links(texts, nodes, similarity, partial(_verify, similarity, commonness)))
+    components = connected_components(_links(texts, nodes, similarity))
 
     labels = nodes.join(components, "node", "left").select("digest", F.coalesce("component", "node").alias("label"))
-    labelled = lookup_join(signed, labels, ["digest"], "left")
+    labelled = lookup_join(lookup_join(rows, signed, DOCUMENT), labels, ["digest"], "left")
     summaries = labelled.groupBy("label").agg(
         F.min("key").alias("lowest"), F.min(F.struct(*DOCUMENT)).alias("first"), F.count("*").alias("rows")
     )
@@ -120,141 +138,171 @@ def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _commonness(texts: DataFrame, similarity: Similarity) -> np.ndarray:
-    """For each cell, the rank of the number of shingles that all documents have in it."""
-
-    def cells(rows: pa.RecordBatch) -> np.ndarray:
-        return ShingleSets.of(rows["text"], similarity.shingle_words).cells(similarity.count_cells)
-
-    blocks = np.array_split(count_cells(texts.select("text"), cells, similarity.count_cells), 64)
-    levels = reduce(np.union1d, blocks)
-    per_rank = len(levels) // 2**16 + 1
-    return np.concatenate([(np.searchsorted(levels, counts) // per_rank).astype(np.uint16) for counts in blocks])
-
+def _signed(texts: DataFrame, total_bytes: int, similarity: Similarity) -> DataFrame:
+    """Replace each text by the ``digest`` and ``size`` of its set, and by what its prefix holds.
 
-def _with_prefixes(texts: DataFrame, similarity: Similarity, commonness: Broadcast) -> DataFrame:
-    """Replace each text by the ``digest``, ``size`` and ``prefix`` of its set."""
+    A prefix opens with ``lone`` shingles that no other document has, and its ``postings`` follow. So many of them
+    all are ``rare``. The more common they are, the more ``typical`` the document is of those that resemble it.
+    """
 
-    @F.arrow_udf("struct<digest: binary, size: long, prefix: array<long>>")
-    def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for piece in text_pieces(batches):
-            sets = ShingleSets.of(piece, similarity.shingle_words)
-            prefixes = sets.rare_first(commonness.value).prefixes(similarity.ratio)
-            yield pa.StructArray.from_arrays([sets.digests(), sets.sizes, prefixes], ["digest", "size", "prefix"])
+    def sets_of(chunk: pa.Table) -> ShingleSets:
+        return ShingleSets.of(chunk["text"].combine_chunks(), similarity.shingle_words)
+
+    def sign(chunk: pa.Table, levels_of: Levels) -> pa.Table:
+        sets = sets_of(chunk)
+        levels, lengths = levels_of(sets.hashes), sets.prefix_lengths(similarity.ratio)
+        leading = sets.rare_first(levels)[ranges(sets.bounds[:-1], lengths)]
+        hashes, levels, bounds = sets.hashes[leading].view(np.int64), levels[leading], bounds_of(lengths)
+
+        def per_prefix(values: np.ndarray) -> np.ndarray:
+            return np.diff(bounds_of(values)[bounds])
+
+        return pa.table(
+            {
+                **{name: chunk[name] for name in DOCUMENT},
+                "digest": sets.digests(),
+                "size": sets.sizes,
+                "lone": per_prefix(levels == 0),
+                "rare": per_prefix(levels <= level_of(_RARE_HOLDERS)),
+                "typical": per_prefix(levels) * 64 // np.maximum(lengths, 1),
+                "postings": pa.ListArray.from_arrays(bounds_of(levels > 0)[bounds], hashes[levels > 0]),
+            }
+        )
 
-    return texts.withColumn("signature", sign("text")).select("key", *DOCUMENT, "signature.*")
+    chunks = max(total_bytes // similarity.chunk_bytes, 2 * texts.sparkSession.sparkContext.defaultParallelism)
+    chunked = texts.withColumn("chunk", F.pmod(F.xxhash64(*DOCUMENT), F.lit(chunks)))
+    return map_with_levels(chunked, chunks, lambda chunk: sets_of(chunk).hashes, sign, _SIGNATURES)
 
 
-def _links(
-    texts: DataFrame, nodes: DataFrame, similarity: Similarity, verify: Callable[[DataFrame, DataFrame], DataFrame]
-) -> DataFrame:
+def _links(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """Verified links (``a``, ``b``) that connect the nodes just as all links would."""
-    postings = _shared_postings(nodes)
-    housed = materialize(_with_homes(postings))
-    neighbours = materialize(_neighbouring_homes(postings.join(housed.select("node", "home"), "node"), similarity))
-    leader = F.max(F.struct("closeness", "node"))["node"].alias("leader")
-    homes = materialize(housed.groupBy("home").agg(leader, F.count("*").alias("members")).where("members > 1"))
+    seats = _seats(nodes, similarity)
+    crowds = materialize(seats.groupBy("meeting").agg(_strips(similarity)).where("strips > 1").select("meeting"))
+    small, crowded = (lookup_join(seats, crowds, ["meeting"], how) for how in ("anti", "semi"))
+    # In a meeting that fits one tile, all meet all. A crowd first meets its hub alone, under a number below 0.
+    small = small.withColumns({"indexed": F.lit(True), "part": F.lit(0), "side": F.lit(0)})
+    is_hub = F.col("node") == F.col("meeting")
+    trials = crowded.withColumns(
+        {"meeting": -1 - F.col("meeting"), "indexed": is_hub, "part": F.lit(0), "side": F.when(is_hub, -1).otherwise(1)}
+    )
 
-    busy = stack([homes.select("home"), neighbours.select(F.explode(F.array("home", "other")).alias("home"))])
-    wanted = lookup_join(lookup_join(housed, busy.distinct(), ["home"], "semi"), homes, ["home"], "left")
-    wanted = wanted.join(nodes.select("node", *DOCUMENT), "node").select(*DOCUMENT, "node", "size", "home", "leader")
-    members = materialize(lookup_join(texts.drop("key"), wanted, DOCUMENT).drop(*DOCUMENT).dropDuplicates(["node"]))
+    agendas = stack([small, crowded, trials]).groupBy("node").agg(F.collect_list(F.struct("meeting", "indexed")))
+    wanted = materialize(nodes.select("node", *DOCUMENT).join(agendas.toDF("node", "agenda"), "node"))
+    verify = partial(_verify, similarity, materialize(texts.join(wanted, DOCUMENT).drop(*DOCUMENT)))
+    if crowds.isEmpty():
+        return verify(small)
+    connected = materialize(connected_components(verify(trials)).select("node", "component"))
+    remaining = materialize(stack([small, _unsettled_parts(crowded, connected)]))
+    return stack([connected.toDF("a", "b"), verify(remaining)])
 
-    def meeting(role: str, other_role: str) -> DataFrame:
-        return homes.select(_part("home", role).alias("part"), _part("home", other_role).alias("other"))
 
-    leads = F.col("node") == F.col("leader")
-    by_rank = members.withColumn("part", _part("home", F.when(leads, "leader").otherwise("follower")))
-    to_leaders = materialize(verify(by_rank, meeting("leader", "follower")))
+@self_contained
+def _seats(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``meeting`` with its nodes, their ``size``, and whether an ``indexed`` posting calls them there."""
+    part, whole = similarity.ratio.as_integer_ratio()
+    postings = nodes.select("*", F.posexplode("postings").alias("place", "shingle")).select(
+        "shingle",
+        "node",
+        "size",
+        # The largest set that the node can link with if this is the first shingle that they share.
+        F.expr(f"(size - lone - place) * {part + whole} div {part} - size").alias("reach"),
+        F.expr("size - rare").alias("rest"),
+        F.expr("lone + place < rare").alias("is_rare"),
+        (F.shiftleft("typical", 48) + F.shiftrightunsigned(F.xxhash64("digest"), 16)).alias("standing"),
+    )
+    postings = stack([_first_shared(postings.where("is_rare"), similarity), postings.where("NOT is_rare")])
+    postings = materialize(postings.drop("rest", "is_rare")).withColumn("indexed", F.col("reach") >= F.col("size"))
 
-    linked = to_leaders.select(F.explode(F.array("a", "b")).alias("node"), F.lit("linked").alias("role")).distinct()
-    followers = members.where(~leads).join(linked, "node", "left").fillna({"role": "loose"})
-    parts = stack([followers, members.withColumn("role", F.lit("any"))]).withColumn("part", F.struct("home", "role"))
-    visits = neighbours.select(_part("home", "any").alias("part"), _part("other", "any").alias("other"))
-    return stack([to_leaders, verify(parts, stack([meeting("loose", "loose"), meeting("loose", "linked"), visits]))])
+    def if_indexed(name: str) -> Column:
+        return F.when(F.col("indexed"), F.col(name))
 
+    index = postings.groupBy("shingle").agg(
+        F.max_by("node", if_indexed("standing")).alias("meeting"),
+        F.min(if_indexed("size")).alias("smallest"),
+        F.max(if_indexed("reach")).alias("farthest"),
+        (F.min("node") < F.max("node")).alias("is_shared"),
+    )
+    called = lookup_join(postings, materialize(index.where("is_shared AND meeting IS NOT NULL")), ["shingle"])
+    fitting = called.where("smallest <= reach AND size <= farthest")
+    return fitting.groupBy("meeting", "node", "size").agg(F.bool_or("indexed").alias("indexed"))
 
-def _part(home: str, role: Column | str) -> Column:
-    return F.struct(F.col(home).alias("home"), F.lit(role).alias("role"))
 
+def _first_shared(rare: DataFrame, similarity: Similarity) -> DataFrame:
+    """Both postings of the first shingle that two nodes share, for each pair that the filters leave room to link."""
+    part, whole = similarity.ratio.as_integer_ratio()
+    x, y = F.col("x"), F.col("y")
+    held = rare.select("shingle", F.struct("*").alias("x"))
+    lengths_fit = F.greatest(x.size, y.size) * part <= F.least(x.size, y.size) * whole
+    met = held.join(held.toDF("shingle", "y").hint("merge"), "shingle").where((x.node < y.node) & lengths_fit)
+    first = F.max_by(F.struct(x, y), x.reach).alias("first")
+    pairs = met.groupBy(x.node, y.node).agg(first, F.count("*").alias("shared"))
+    # Whatever else two sets share lies in the rest of the one whose rare shingles end first.
+    overlap = F.col("shared") + F.greatest(x.rest, y.rest)
+    may_link = (x.size <= y.reach) & (y.size <= x.reach) & (overlap * (part + whole) >= (x.size + y.size) * part)
+    return pairs.select("first.*", "shared").where(may_link).select(F.inline(F.array(x, y)))
 
-def _shared_postings(nodes: DataFrame) -> DataFrame:
-    """The prefix shingles that have several ``holders``, with the lowest of them as ``hub``."""
-    postings = nodes.select("node", "size", F.size("prefix").alias("length"), F.posexplode("prefix"))
-    postings = postings.withColumnsRenamed({"pos": "position", "col": "shingle"})
-    hubs = postings.groupBy("shingle").agg(F.min("node").alias("hub"), F.count("*").alias("holders"))
-    return materialize(lookup_join(postings, materialize(hubs.where(F.col("holders") > 1)), ["shingle"]))
 
+def _unsettled_parts(crowded: DataFrame, connected: DataFrame) -> DataFrame:
+    """What is left to compare in each crowd, once the nodes of its largest known component count as settled.
 
-def _with_homes(postings: DataFrame) -> DataFrame:
-    """Each node's ``home``, by default itself, and its ``closeness`` to the others there."""
-    ties = postings.groupBy("node", "size", "length", "hub").agg(
-        F.count("*").alias("shingles"), F.max("holders").alias("crowd"), F.sum("holders").alias("closeness")
-    )
-    is_close = (F.col("shingles") >= F.col("length") * _HOME_SHARE) | (F.col("crowd") >= _HOME_CROWD)
-    best = F.max(F.when(is_close, F.struct("crowd", "shingles", "hub")))
-    return ties.groupBy("node", "size").agg(
-        F.coalesce(best["hub"], "node").alias("home"), F.sum("closeness").alias("closeness")
+    Two settled nodes need not meet, and neither need two that only probe.
+    """
+    placed = crowded.join(connected, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    largest = commonest_per_key(placed.groupBy("meeting", "component").count(), ["meeting"], ["component"], "count")
+    placed = lookup_join(placed, largest.select("meeting", F.col("component").alias("settled")), ["meeting"])
+
+    def places(*parts_and_sides: tuple[int, int]) -> Column:
+        return F.array(*(F.expr(f"struct({part} AS part, {side} AS side)") for part, side in parts_and_sides))
+
+    is_loose, is_indexed = F.col("component") != F.col("settled"), F.col("indexed")
+    roles = (
+        F.when(is_loose & is_indexed, places((0, 0), (1, -1)))
+        .when(is_loose, places((1, 1), (2, -1)))
+        .when(is_indexed, places((1, 1), (2, 1)))
+        .otherwise(places((1, 1)))
     )
+    return placed.select("meeting", "node", "size", F.inline(roles))
 
 
-def _neighbouring_homes(postings: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of a ``home`` and an ``other`` between which the filters leave room for a link."""
-    part, whole = similarity.ratio.as_integer_ratio()
-    # The largest set that a node can link with if this is the first shingle that they share.
-    reach = F.expr(f"(size - position) * {part + whole} div {part} - size")
-    held = postings.groupBy("shingle", "home").agg(
-        F.min("size").alias("smallest"), F.max("size").alias("largest"), F.max(reach).alias("reach")
-    )
-    held = materialize(held.select("shingle", F.struct("home", "smallest", "largest", "reach").alias("x")))
-    x, y = F.col("x"), F.col("y")
-    met = pair_join(held, held.toDF("shingle", "y"), ["shingle"])
+def _strips(similarity: Similarity) -> Column:
+    needed = F.greatest(F.count("*") / similarity.tile_documents, F.sum("size") / similarity.tile_shingles)
+    return F.least(F.ceil(needed), F.count("*")).alias("strips")
 
-    lengths_fit = F.greatest(x.smallest, y.smallest) * part <= F.least(x.largest, y.largest) * whole
-    positions_fit = F.bool_or((x.smallest <= y.reach) & (y.smallest <= x.reach))
-    # A suffix holds less than the threshold's share of its set, so the prefixes must make up the rest of the overlap.
-    shortfall = F.min(F.least(x.smallest, y.smallest)) * whole - F.max(F.greatest(x.largest, y.largest)) * part
-    prefixes_suffice = F.count("*") * (part + whole) * whole > shortfall * part
-    return (
-        met.where((x.home < y.home) & lengths_fit)
-        .groupBy(x.home.alias("home"), y.home.alias("other"))
-        .agg((positions_fit & prefixes_suffice).alias("may_link"))
-        .where("may_link")
-    )
 
+def _verify(similarity: Similarity, members: DataFrame, seats: DataFrame) -> DataFrame:
+    """In each ``part`` of a meeting, compare ``side`` -1 with side 1 and side 0 with itself, strip against strip."""
+    tiles = lookup_join(_tiles(seats, similarity), members.hint("merge"), ["node"])
+    past = F.filter("agenda", lambda entry: entry["meeting"] < F.col("meeting")).alias("past")
+    tiles = spread(tiles.select("tile", "side", "node", "text", past), "tile").sortWithinPartitions("tile", "node")
+    return tiles.mapInArrow(partial(_link_tiles, similarity), "a long, b long")
 
-def _verify(similarity: Similarity, commonness: Broadcast, members: DataFrame, meetings: DataFrame) -> DataFrame:
-    """Compare the members of each meeting's ``part`` with those of its ``other``, strip against strip."""
-    needed = F.greatest(F.count("*") / similarity.tile_documents, F.sum("size") / similarity.tile_shingles)
-    strips = members.groupBy("part").agg(F.least(F.ceil(needed), F.count("*")).alias("strips"))
-    both_ways = F.array(F.struct("part", "other"), F.struct(F.col("other").alias("part"), F.col("part").alias("other")))
-    plans = lookup_join(meetings.select(F.inline(F.array_distinct(both_ways))), strips, ["part"])
-    plans = lookup_join(plans, strips.toDF("other", "other_strips"), ["other"])
-
-    own = F.struct("part", F.pmod(F.xxhash64("node"), "strips").alias("strip"))
-    other = F.struct(F.col("other").alias("part"), "strip")
-    tiles = (
-        lookup_join(members, plans, ["part"])
+
+def _tiles(seats: DataFrame, similarity: Similarity) -> DataFrame:
+    """A row for every text that a ``tile`` needs."""
+    group = ["meeting", "part", "side"]
+    sides = seats.groupBy(*group).agg(_strips(similarity), F.count("*").alias("seats")).where("side != 0 OR seats > 1")
+    facing = sides.selectExpr("meeting", "part", "-side AS side", "strips AS other_strips")
+    own = F.struct("side", F.pmod(F.xxhash64("node"), "strips").alias("strip"))
+    other = F.struct((-F.col("side")).alias("side"), "strip")
+    return (
+        lookup_join(seats, sides.join(facing, group), group)
         .withColumn("strip", F.explode(F.sequence(F.lit(0), F.col("other_strips") - 1)))
         .select(
-            F.xxhash64(F.least(own, other), F.greatest(own, other)).alias("tile"),
+            F.xxhash64("meeting", "part", F.least(own, other), F.greatest(own, other)).alias("tile"),
             F.when(own < other, -1).when(own > other, 1).otherwise(0).alias("side"),
+            "meeting",
             "node",
-            "text",
         )
     )
-    link = partial(_link_tiles, similarity, commonness)
-    return spread(tiles, "tile").sortWithinPartitions("tile", "node").mapInArrow(link, "a long, b long")
 
 
-def _link_tiles(
-    similarity: Similarity, commonness: Broadcast, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _link_tiles(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     threshold = similarity.ratio
     for rows in whole_groups(batches, "tile"):
         nodes, sides, found = rows["node"].to_numpy(), rows["side"].to_numpy(), []
         for start, end in pairwise(run_bounds(rows["tile"].to_numpy()).tolist()):
-            sets = ShingleSets.of(rows["text"][start:end].combine_chunks(), similarity.shingle_words)
-            links = spanning_links(sets.rare_first(commonness.value), sides[start:end], threshold)
+            texts, past = (rows[name][start:end].combine_chunks() for name in ("text", "past"))
+            sets = ShingleSets.of(texts, similarity.shingle_words)
+            links = spanning_links(sets, sides[start:end], threshold, PastMeetings(past))
             found += [(start + one, start + other) for one, other in links]
         yield pa.record_batch(list(nodes[np.array(found, np.int64).reshape(-1, 2).T]), ["a", "b"])

@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -56,26 +57,38 @@ class ShingleSets:
         """Where each shingle falls in a table of ``count`` cells."""
         return ((self.hashes >> 32) * count >> 32).view(np.int64)
 
-    def rare_first(self, commonness: np.ndarray) -> "ShingleSets":
-        """The same sets in the one order that all tasks share: by the ``commonness`` of a cell, then by hash."""
-        ranks, ordered = commonness[self.cells(len(commonness))], np.empty_like(self.hashes)
+    def rare_first(self, commonness: np.ndarray) -> np.ndarray:
+        """The places of the shingles, with each set ordered by their ``commonness`` and then by hash."""
+        order = np.empty(len(commonness), np.int64)
         for start, end in pairwise(self.bounds.tolist()):
-            ordered[start:end] = self.hashes[start:end][ranks[start:end].argsort(kind="stable")]
-        return ShingleSets(ordered, self.bounds)
+            order[start:end] = commonness[start:end].argsort(kind="stable")
+        return order + np.repeat(self.bounds[:-1], self.sizes)
 
     def prefix_lengths(self, threshold: Fraction) -> np.ndarray:
         """How many leading shingles of each set must include one that any set so similar shares."""
         return np.minimum(self.sizes * (1 - threshold).numerator // (1 - threshold).denominator + 1, self.sizes)
 
-    def prefixes(self, threshold: Fraction) -> pa.ListArray:
-        """Those leading shingles."""
-        lengths = self.prefix_lengths(threshold)
-        leading = self.hashes[ranges(self.bounds[:-1], lengths)]
-        return pa.ListArray.from_arrays(bounds_of(lengths).astype(np.int32), leading.view(np.int64))
 
+class PastMeetings:
+    """Which sets need no second comparison: those that were in one ``meeting``, with either of them ``indexed``."""
 
-def spanning_links(sets: ShingleSets, sides: np.ndarray, threshold: Fraction) -> Iterator[tuple[int, int]]:
-    """Enough similar pairs of rare-first sets to connect whatever all similar pairs would connect.
+    def __init__(self, agendas: pa.ListArray):
+        entries, owner = agendas.flatten(), owners(bounds_of(agendas.value_lengths().to_numpy()))
+        _, bit = np.unique(entries.field("meeting").to_numpy(), return_inverse=True)
+        indexed = entries.field("indexed").to_numpy(zero_copy_only=False)
+        self._seated = _bit_rows(len(agendas), owner, bit, np.ones_like(indexed))
+        self._indexed = _bit_rows(len(agendas), owner, bit, indexed)
+
+    def strangers(self, one: int, others: np.ndarray) -> np.ndarray:
+        """Those of ``others`` that a set has not met."""
+        met = self._seated[others] & self._indexed[one] | self._indexed[others] & self._seated[one]
+        return others[~met.any(axis=1)]
+
+
+def spanning_links(
+    sets: ShingleSets, sides: np.ndarray, threshold: Fraction, past: PastMeetings | None = None
+) -> Iterator[tuple[int, int]]:
+    """Enough similar pairs of sets to connect whatever all similar pairs that have not met yet would connect.
 
     Sets of side -1 are compared with those of side 1, and sets of side 0 with each other.
     """
@@ -84,7 +97,7 @@ def spanning_links(sets: ShingleSets, sides: np.ndarray, threshold: Fraction) ->
     component = np.arange(len(sides))
     for one in askers:
         others = asked[(component[asked] != component[one]) & ((sides[asked] != sides[one]) | (asked > one))]
-        similar = comparison.similar(one, others)
+        similar = comparison.similar(one, past.strangers(one, others) if past else others)
         if len(similar):
             reached, first = np.unique(component[similar], return_index=True)
             component[np.isin(component, reached)] = component[one]
@@ -92,19 +105,19 @@ def spanning_links(sets: ShingleSets, sides: np.ndarray, threshold: Fraction) ->
 
 
 class _Comparison:
-    """Sets as rows of bits, with a bit for every shingle that at least two of them hold."""
+    """Sets as rows of bits, with a bit for every shingle that at least two of them hold.
+
+    Prefixes go by how many of these sets hold a shingle, since any order that they all share will do.
+    """
 
     def __init__(self, sets: ShingleSets, threshold: Fraction):
         self._threshold, self._sizes = threshold, sets.sizes
         count, owner, prefix_lengths = len(self._sizes), owners(sets.bounds), sets.prefix_lengths(threshold)
-        in_prefix = ranges(-prefix_lengths, self._sizes) < 0
         _, shingle, holders = np.unique(sets.hashes, return_inverse=True, return_counts=True)
         is_shared, bit, part = holders[shingle] > 1, np.cumsum(holders > 1)[shingle], sets.cells(_PIVOTS)
-
-        def bits(chosen: np.ndarray) -> np.ndarray:
-            rows = np.zeros((count, bit.max(initial=0) // 64 + 1), np.int64)
-            np.add.at(rows.ravel(), owner[chosen] * rows.shape[1] + bit[chosen] // 64, 1 << bit[chosen] % 64)
-            return rows.view(np.uint64)
+        in_prefix = np.empty(len(shingle), bool)
+        in_prefix[sets.rare_first(holders.astype(np.uint16)[shingle])] = ranges(-prefix_lengths, self._sizes) < 0
+        bits = partial(_bit_rows, count, owner, bit)
 
         def between_pivots(chosen: np.ndarray) -> np.ndarray:
             return np.bincount(owner[chosen] * _PIVOTS + part[chosen], minlength=count * _PIVOTS).reshape(count, -1)
@@ -137,6 +150,12 @@ class _Comparison:
         return overlap * self._threshold.denominator >= union * self._threshold.numerator
 
 
+def _bit_rows(count: int, owner: np.ndarray, bit: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    rows = np.zeros((count, bit.max(initial=0) // 64 + 1), np.int64)
+    np.add.at(rows.ravel(), owner[chosen] * rows.shape[1] + bit[chosen] // 64, 1 << bit[chosen] % 64)
+    return rows.view(np.uint64)
+
+
 def _shared_bits(rows: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
     return np.bitwise_count(rows[others] & rows[one]).sum(axis=1, dtype=np.int64)
 

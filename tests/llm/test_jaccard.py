@@ -2,16 +2,19 @@
 
 import random
 import string
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from kinfold.llm import jobs
+from kinfold.llm import jaccard, jobs
+from kinfold.llm.commonness import level_of, map_with_levels
 from kinfold.llm.jaccard import Similarity, drop_near_duplicates, similarity_classes
-from kinfold.llm.shingles import ShingleSets, spanning_links
+from kinfold.llm.shingles import PastMeetings, ShingleSets, spanning_links
 from tests.llm.corpora import (
     ODD_TEXTS,
     assert_clashes_survive,
@@ -69,8 +72,7 @@ def families(count, seed):
 @pytest.mark.parametrize("length, threshold", [(1, "1/3"), (2, "1/2"), (3, "9/10"), (5, "4/5"), (3, "1")])
 def test_a_tile_loses_no_link_to_its_filters(length, threshold):
     texts, threshold = families(25, seed=length), Fraction(threshold)
-    commonness = np.random.default_rng(0).integers(0, 9, 1000).astype(np.uint16)
-    sets = ShingleSets.of(pa.array(texts), length).rare_first(commonness)
+    sets = ShingleSets.of(pa.array(texts), length)
     plain = [shingles_of(text, length) for text in texts]
     assert sets.sizes.tolist() == list(map(len, plain))
     links = list(spanning_links(sets, np.zeros(len(texts), int), threshold))
@@ -79,7 +81,7 @@ def test_a_tile_loses_no_link_to_its_filters(length, threshold):
 
 
 @pytest.mark.parametrize(
-    "similarity", [Similarity(3, 0.9, tile_documents=40), Similarity(2, 0.6, count_cells=7, tile_shingles=900)]
+    "similarity", [Similarity(3, 0.9, tile_documents=40), Similarity(2, 0.6, chunk_bytes=9000, tile_shingles=900)]
 )
 def test_components_equal_brute_force_with_crowds_chains_and_odd_texts(spark, similarity):
     chance, template = random.Random(1), prose(110, seed=99)
@@ -92,6 +94,45 @@ def test_components_equal_brute_force_with_crowds_chains_and_odd_texts(spark, si
     assert bag(similarity_classes(with_clashes(documents(spark, texts)), similarity)) == bag(expected)
 
 
+def test_a_pair_that_has_met_is_not_compared_again():
+    sets = ShingleSets.of(pa.array(["a b"] * 4), 1)
+    past = PastMeetings(pa.array([[{"meeting": 5, "indexed": indexed}] for indexed in (False, True, False)] + [[]]))
+    assert list(spanning_links(sets, np.array([-1, 1, 1, 1]), Fraction(1), past)) == [(0, 2), (0, 3)]
+
+
+def test_every_chunk_learns_how_common_its_hashes_are_in_all_chunks(spark):
+    chance = random.Random(0)
+    hashes = [chance.getrandbits(64) - 2**63 for _ in range(3000)]
+    rows = [(chance.randrange(20), value) for value in [*chance.choices(hashes, k=5000), *[hashes[0]] * 2500]]
+
+    def hashes_of(chunk):
+        return chunk["hash"].to_numpy().view(np.uint64)
+
+    def levelled(chunk, levels_of):
+        return pa.table({"hash": chunk["hash"], "level": levels_of(hashes_of(chunk)).astype(np.int64)})
+
+    table, counts = spark.createDataFrame(rows, "chunk long, hash long"), Counter(value for _, value in rows)
+    result = map_with_levels(table, 7, hashes_of, levelled, "hash long, level long")
+    assert bag(result) == bag((value, level_of(counts[value])) for _, value in rows)
+
+
+def test_pages_of_one_template_are_not_fetched_and_near_copies_only_a_few_times_each(spark):
+    template, original, chance = prose(200, 1), prose(200, 2), random.Random(3)
+    pages = [template + "".join(f" own{page}.{word}" for word in range(14)) for page in range(2000)]
+    copies = [mutated(original, 2, chance) for _ in range(1000)]
+    plan, sent = jaccard._tiles, []
+
+    def counted(*arguments):
+        sent.append(plan(*arguments).count())
+        return plan(*arguments)
+
+    with mock.patch.object(jaccard, "_tiles", counted):
+        classes = similarity_classes(documents(spark, pages + copies), Similarity(3, 0.9, tile_documents=20))
+    assert bag(classes.select("component_size")) == {(1,): len(pages), (len(copies),): len(copies)}
+    # Comparing each crowd in full would send 250,000 texts.
+    assert sum(sent) < 5 * len(copies)
+
+
 def test_one_whole_row_of_each_component_stays_also_right_on_the_threshold(spark):
     rows = [
         (7, "a b c d e"),
