@@ -2,7 +2,7 @@
 
 import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
@@ -18,7 +18,9 @@ RECOMMENDED = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_settings_lock = threading.RLock()
+_settings_lock = threading.Lock()
+# For each changed setting, its own value followed by those that running blocks want.
+_overridden: dict[tuple[SparkSession, str], list[str | None]] = {}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -41,16 +43,29 @@ def is_local(spark: SparkSession) -> bool:
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for a short block and put back what was there. Threads take turns."""
+    """Change session settings for a block. The blocks of several threads may overlap; the last puts back what was."""
+    with ExitStack() as changes:
+        for name, value in settings.items():
+            _override(spark, name, value)
+            changes.callback(_release, spark, name, value)
+        yield
+
+
+def _override(spark: SparkSession, name: str, value: str) -> None:
+    with _settings_lock:
+        values = _overridden.get((spark, name)) or [spark.conf.get(name, None)]
+        spark.conf.set(name, value)
+        _overridden[spark, name] = [*values, value]
+
+
+def _release(spark: SparkSession, name: str, value: str) -> None:
     with _settings_lock:
-        previous = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in previous.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
+        original, *wanted = _overridden.pop((spark, name))
+        wanted.remove(value)
+        if wanted:
+            _overridden[spark, name] = [original, *wanted]
+            spark.conf.set(name, wanted[-1])
+        elif original is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, original)
