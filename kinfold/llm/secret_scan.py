@@ -1,12 +1,13 @@
 """Secret scans: well-known patterns, and literals that reach a sensitive name through assignments.
 
 Assignments of source code and configuration files are lexed into names and operands. Constants are followed
-through other names, concatenation and interpolation, so ``a = "..."; db_password = a`` exposes the literal.
+through other names, concatenation and interpolation, so ``a = "..."; db_password = a`` exposes the literal. Its
+score is how sensitive the name is, times how hard the value would be to guess.
 """
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import islice
 from typing import NamedTuple
@@ -16,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.llm.arrays import text_pieces
+from kinfold.llm.assignments import Assignments
 from kinfold.llm.columns import text_or_empty
 
-# Kinds that a pattern alone proves: the pattern, the group that is measured, and its least length.
+# Kinds that a pattern alone proves: the pattern, the group that holds the secret, and its least length.
 PATTERNS = {
     "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
@@ -38,25 +40,12 @@ HARMLESS_ENDINGS = frozenset("count dir env field file header id label length na
 # A value with this many bits, by its length and alphabet, is as convincing as any longer one.
 STRONG_BITS = 32
 
-# `name =`, `"name":`, `name :=`, `'name' =>`, `table["name"] =`, `name: type =`, `<name>`, `key="name" value=`.
-_TARGET = re.compile(
-    r"""<(?P<tag>[A-Za-z_][\w.-]*+)>
-      | (?<![\w.-])-{0,2}(?P<name>[A-Za-z_][\w.-]*+)(?:\\?["'](?:\]|\ +value)?)?[\ \t]*+
-        (?::\ [\w.&\[\]]++\ =|:=|=>|=(?!=)|:(?!:|//))""",
-    re.VERBOSE | re.ASCII,
+# Values that stand in for a secret, or that only switch something on or off.
+_PLACEHOLDER = re.compile(
+    r"""change.?(?:me|it) | (?:your|example|dummy)[\w -]* | redacted | <.*> | \$\w+ | [$#]?\{.*\} | %\w+%
+      | true | false | none | null | required | optional | enabled | disabled""",
+    re.VERBOSE | re.IGNORECASE,
 )
-# A string in any kind of quotes, even escaped ones, a `$reference`, or a bare word that is neither called nor indexed.
-_OPERAND = re.compile(
-    r"""[\ \t]*+(?:
-        [bfru]{0,2}(?P<quote>"{3}|'{3}|\\?["'`])(?P<quoted>(?:[^\\"'`]++|(?!(?P=quote))\\?+.)*+)(?P=quote)
-      | \$\{?(?P<reference>[A-Za-z_][\w.]*+)\}?
-      | (?P<bare>(?:[^\s"'`,;:=&?<>(){}\[\]\\]++|\\(?!["'`]))++=*+)(?![(\[]))""",
-    re.VERBOSE | re.DOTALL,
-)
-_JOINER = re.compile(r"""[ \t]*+(?:\+|\.\.?|\|\|)\s*+|[ \t]*+(?=["'$])""")
-_INTERPOLATION = re.compile(r"[$#]?\{([\w.]++)\}|\$(\w++)")
-_IDENTIFIER = re.compile(r"[^\W\d]++(?:[.-][^\W\d]++)*+[.!]*+")
-_PLACEHOLDER = re.compile(r"(?i)change.?(?:me|it)|(?:your|example|dummy)[\w -]*|redacted|<.*>|\$\w+|[$#]?\{.*\}|%\w+%")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 _FINDING = pa.struct(
@@ -77,9 +66,9 @@ class Finding(NamedTuple):
 def scan_secrets(docs: DataFrame, min_score: float = 0.5, text: str = "text") -> DataFrame:
     """Add ``secrets``, the array of each whole text's :class:`Finding`, by start and then by kind.
 
-    Kinds are those of ``PATTERNS``, whose span is the whole match, and then ``literal``. Spans of different
-    kinds may overlap. Rows are scanned alone, so repeated rows give equal results. A null or empty text has no
-    findings. The new column replaces any of that name; other columns, and empty tables, pass through.
+    Kinds are those of ``PATTERNS`` and then ``literal``. A span holds the secret without its name, and spans of
+    different kinds may overlap. Rows are scanned alone, so repeated rows give equal results. A null or empty text
+    has no findings. The new column replaces any of that name; other columns, and empty tables, pass through.
     """
 
     @F.arrow_udf("array<struct<kind: string, start: long, end: long, name: string, score: double>>")
@@ -93,23 +82,33 @@ def scan_secrets(docs: DataFrame, min_score: float = 0.5, text: str = "text") ->
 def find_secrets(text: str, min_score: float = 0.5) -> list[Finding]:
     """The findings of one text, in time linear in its length."""
     found = [
-        Finding(kind, *match.span())
+        Finding(kind, *match.span(group))
         for kind, (pattern, group, least) in PATTERNS.items()
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
     ]
-    if any(sign in text for sign in "=:>"):
-        found += _exposed_literals(_assignments(text), min_score)
+    found += _exposed_literals(Assignments(text), min_score) if _may_name_a_secret(text) else []
     return sorted(found, key=lambda finding: finding.start)
 
 
+def _may_name_a_secret(text: str) -> bool:
+    letters = text.encode("ascii", "ignore").lower().translate(None, b"0123456789_.-").decode()
+    return any(word in letters for word in SENSITIVE_WORDS)
+
+
+def _sensitivity(name: str) -> float:
+    parts = [part.lower() for part in _NAME_WORD.findall(name)]
+    if not parts or parts[-1] in HARMLESS_ENDINGS:
+        return 0.0
+    return max(SENSITIVE_WORDS.get(word, 0.0) for word in [*parts, *map(str.__add__, parts, parts[1:])])
+
+
 @dataclass
-class _Assignment:
-    """A name, the literals and earlier assignments that make its value, and that value's length and alphabet."""
+class _Constant:
+    """The literals and assignments that make a value, and that value's length and alphabet."""
 
-    name: str
-    literals: list[tuple[int, int]] = field(default_factory=list)
-    sources: list[int] = field(default_factory=list)
+    literals: list[tuple[int, int]]
+    sources: list[int]
     length: int = 0
     alphabet: set[str] = field(default_factory=set)
 
@@ -119,56 +118,40 @@ class _Assignment:
         if len(self.alphabet) < STRONG_BITS:
             self.alphabet.update(islice(alphabet, STRONG_BITS))
 
-    def score(self) -> float:
-        """How sensitive the name is, times how hard the value would be to guess."""
-        parts = [part.lower() for part in _NAME_WORD.findall(self.name)]
-        if not parts or not self.alphabet or parts[-1] in HARMLESS_ENDINGS:
-            return 0.0
-        weight = max(SENSITIVE_WORDS.get(word, 0.0) for word in [*parts, *map(str.__add__, parts, parts[1:])])
-        return weight * min(self.length * math.log2(len(self.alphabet)) / STRONG_BITS, 1.0)
-
-
-def _assignments(text: str) -> list[_Assignment]:
-    """Lex the assignments in order. A name among the operands stands for its latest assignment."""
-    assignments: list[_Assignment] = []
-    latest: dict[str, int] = {}
-    continued: set[int] = set()
-    for target in _TARGET.finditer(text):
-        assignment = _Assignment(target["name"] or target["tag"])
-        for operand in _operands(text, target.end(), continued):
-            form = operand.lastgroup
-            value = operand[form]
-            names = map("".join, _INTERPOLATION.findall(value)) if form == "quoted" else [value]
-            for source in (latest[name] for name in names if name in latest):
-                assignment.sources.append(source)
-                assignment.extend(assignments[source].length, assignments[source].alphabet)
-            # Without quotes, mere letters are a variable or a word of prose.
-            is_name = form == "reference" or (form == "bare" and (value in latest or _IDENTIFIER.fullmatch(value)))
-            if value and not is_name and not _PLACEHOLDER.fullmatch(value):
-                assignment.literals.append(operand.span(form))
-                assignment.extend(len(value), set(value))
-        latest[assignment.name] = len(assignments)
-        assignments.append(assignment)
-    return assignments
-
-
-def _operands(text: str, position: int, continued: set[int]) -> Iterator[re.Match]:
-    """The parts of a concatenation, up to the next assignment or a place where another has ``continued`` already."""
-    while operand := _OPERAND.match(text, position):
-        yield operand
-        joiner = _JOINER.match(text, operand.end())
-        if not joiner or operand[0].endswith("=") or joiner.end() in continued:
-            return
-        position = joiner.end()
-        continued.add(position)
-
-
-def _exposed_literals(assignments: list[_Assignment], min_score: float) -> Iterator[Finding]:
-    """Hand each score back to the assignments that fed it, so that a literal gets the best that it reaches."""
-    best = [(assignment.score(), assignment.name) for assignment in assignments]
-    for number in reversed(range(len(assignments))):
-        score, name = best[number]
-        for source in assignments[number].sources:
-            best[source] = max(best[source], best[number])
-        if score >= min_score:
-            yield from (Finding("literal", *span, name, score) for span in assignments[number].literals)
+    def strength(self) -> float:
+        """How hard the value would be to guess, from 0 to 1."""
+        return min(self.length * math.log2(len(self.alphabet) or 1) / STRONG_BITS, 1.0)
+
+
+def _constants(assignments: Assignments, wanted: Iterable[int]) -> dict[int, _Constant]:
+    """The values of some assignments and of all that feed them. Names that go round in a circle add nothing."""
+    constants: dict[int, _Constant] = {}
+    pending = [(number, False) for number in wanted]
+    while pending:
+        number, has_sources = pending.pop()
+        if has_sources:
+            for source in map(constants.get, constants[number].sources):
+                constants[number].extend(source.length, source.alphabet)
+        elif number not in constants:
+            literals, sources = assignments.value(number)
+            constant = constants[number] = _Constant([], [source for source in sources if source != number])
+            for start, end in literals:
+                if not _PLACEHOLDER.fullmatch(assignments.text, start, end):
+                    constant.literals.append((start, end))
+                    constant.extend(end - start, set(assignments.text[start:end]))
+            pending += [(number, True), *((source, False) for source in sources)]
+    return constants
+
+
+def _exposed_literals(assignments: Assignments, min_score: float) -> Iterator[Finding]:
+    """Hand each score back to the assignments that fed it, the best first, so that a literal gets its best."""
+    weights = {number: weight for number, weight in enumerate(map(_sensitivity, assignments.names)) if weight}
+    constants = _constants(assignments, weights)
+    scores = {number: weight * constants[number].strength() for number, weight in weights.items()}
+    for number in sorted(scores, key=scores.get, reverse=True):
+        reached = [number] if scores[number] >= min_score else []
+        while reached:
+            if constant := constants.pop(reached.pop(), None):
+                reached += constant.sources
+                for span in constant.literals:
+                    yield Finding("literal", *span, assignments.names[number], scores[number])

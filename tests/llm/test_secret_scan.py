@@ -1,6 +1,7 @@
 """Secret scans. Every password, key and token here is made up for the test."""
 
 import hashlib
+import random
 import re
 import time
 
@@ -28,6 +29,28 @@ def literals(text):
         (r'{"body": "{\"pwd\": \"mAde9up7Qz\", \"user\": \"guest77\"}"}', [("mAde9up7Qz", "pwd")]),
         (r'pwd = "mAde\"9up7Qz" # "remark"', [(r"mAde\"9up7Qz", "pwd")]),
         ('user="guest77"+pwd="mAde9"+"up7Qz"', [("mAde9", "pwd"), ("up7Qz", "pwd")]),
+        ('password = ("mAde9up7Qz")', [("mAde9up7Qz", "password")]),
+        ('pwd = (\n  "mAde9"  # first half\n  "up7Qz"\n)\n"guest77"', [("mAde9", "pwd"), ("up7Qz", "pwd")]),
+        ('pwd = \\\n  "mAde9"\n  + "up7Qz";', [("mAde9", "pwd"), ("up7Qz", "pwd")]),
+        ('secret = ["mAde9up7Qz",\n  "made7Up9z"], "x"', [("mAde9up7Qz", "secret"), ("made7Up9z", "secret")]),
+        ('a, password = "guest77", "mAde9up7Qz"', [("mAde9up7Qz", "password")]),
+        ('const [pwd, a] = ["mAde9up7Qz", "guest77"]', [("mAde9up7Qz", "pwd")]),
+        ('connect(host, pwd="mAde9up7Qz", port=54321)', [("mAde9up7Qz", "pwd")]),
+        ('Hello, pwd = "mAde9up7Qz", thanks', [("mAde9up7Qz", "pwd")]),
+        ('#define PASSWORD "mAde9up7Qz"', [("mAde9up7Qz", "PASSWORD")]),
+        ("define('DB_PASSWORD', 'mAde9up7Qz');", [("mAde9up7Qz", "DB_PASSWORD")]),
+        ('var password string = "mAde9up7Qz"', [("mAde9up7Qz", "password")]),
+        ('const string pwd = "mAde9up7Qz";', [("mAde9up7Qz", "pwd")]),
+        ('char secret[] = "mAde9up7Qz";', [("mAde9up7Qz", "secret")]),
+        ('pwd = os.environ.get("DB_PASS", "mAde9up7Qz")', [("mAde9up7Qz", "pwd")]),
+        ("db:\n  password:\n    CorrectHorseBattery\n  user: guest77", [("CorrectHorseBattery", "password")]),
+        ("api_key: |-\n  mAde9 up\n\n  7Qz=\nuser: guest77", [("mAde9 up", "api_key"), ("7Qz=", "api_key")]),
+        ("token:\n- mAde9up7Qz\n- 'made7Up9z'", [("mAde9up7Qz", "token"), ("made7Up9z", "token")]),
+        ("db_pwd=CorrectHorseBattery", [("CorrectHorseBattery", "db_pwd")]),
+        ('def login():\n    password = KEY\nKEY = "mAde9up7Qz"', [("mAde9up7Qz", "password")]),
+        ("a = 'mAde9'\na += 'up7Qz'\npwd = a", [("mAde9", "pwd"), ("up7Qz", "pwd")]),
+        ("a = b\nb = a + pwd\npwd = a\nf(secret=secret, token=userInput)\nauth=required\npwd=user_input", []),
+        ("credentials:\n  user: guest77x\npwd = getenv('DB_PASS_2')\nThe secret:\n      Nobody knows it", []),
         ("password = input()\ntoken_url = 'https://auth.example/v1'\nsecret = 'changeme'", []),
         ("if password == 'mAde9up7Qz': the secret: nobody knows", []),
     ],
@@ -38,7 +61,7 @@ def test_literals_are_followed_to_sensitive_names(text, expected):
 
 def test_patterns_have_their_least_lengths_and_count_code_points():
     text = f"😀 Token: abcdef token=abcde AKIA{'X' * 16} AKIA{'X' * 15} {'a' * 24} {'a' * 23}"
-    assert [found[:3] for found in find_secrets(text)] == [("assign", 2, 15), ("access", 28, 48), ("hex", 69, 93)]
+    assert [found[:3] for found in find_secrets(text)] == [("assign", 9, 15), ("access", 28, 48), ("hex", 69, 93)]
 
 
 @pytest.mark.parametrize("unit", [r"<a href=\"x\"> ", r"a=\\\"x\\\" ", 'a="x"+', "a='", "a=wide "])
@@ -51,6 +74,29 @@ def test_long_runs_of_assignments_take_linear_time(unit):
     assert time.process_time() - started < 10
 
 
+@pytest.mark.parametrize(
+    "unit", [r"pwd=\"x\" ", 'pwd="x"+', "pwd='", "pwd=(", "pwd=(#", "pwd, ", "pwd=pwd ", "pwd: |\n ", 'pwd=("pwd=(", ']
+)
+def test_long_runs_of_sensitive_assignments_take_linear_time_too(unit):
+    started = time.process_time()
+    assert literals(f'secret = "mAde9up7Qz";\n{unit * 30_000}')[0] == ("mAde9up7Qz", "secret")
+    assert time.process_time() - started < 10
+
+
+def test_random_programs_expose_just_the_literals_that_running_them_would():
+    chance = random.Random(0)
+    forms = ["{} = {}", "{} = (\n  {}\n)", "var {} string = {}", "#define {} {}", "n, {} = 1, {}", "{} := \\\n {};"]
+    for _ in range(300):
+        lines, values, exposed = [], {}, set()
+        for number in range(8):
+            name = chance.choice(["a", "b", "c", "password"])
+            parts = [chance.choice([*values, f'"mAde{number}up{part}Qzx"']) for part in range(chance.randint(1, 3))]
+            values[name] = set().union(*(values.get(part, {part.strip('"')}) for part in parts))
+            exposed |= values[name] if name == "password" else set()
+            lines.append(chance.choice(forms).format(name, " + ".join(parts)))
+        assert sorted(literals("\n".join(lines))) == [(literal, "password") for literal in sorted(exposed)]
+
+
 def test_odd_repeated_and_very_long_texts(spark):
     chain = "v0 = 'mAde9up7Qz'\n" + "".join(f"v{n + 1} = v{n} + v{n}\n" for n in range(20_000)) + "pwd = v20000"
     texts = [*ODD_TEXTS, f"{prose(100_000)} a='", chain, chain]
@@ -70,7 +116,7 @@ def test_the_job_agrees_with_the_plain_patterns(spark, medium_data):
     rows, texts = jobs.secret_spans(spark, medium_data).collect(), stored_texts(medium_data)
     for row in rows:
         found = [
-            (kind, *match.span())
+            (kind, *match.span(1))
             for kind, pattern, least in patterns
             for match in re.finditer(pattern, texts[row.doc_id])
             if len(match[1]) >= least
