@@ -19,8 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from kinfold.operators.frames import stack
 from kinfold.operators.joins import lookup_join
-from kinfold.sources.filesystem import arrow_path, list_names, make_folder
+from kinfold.sources.filesystem import arrow_path, list_names, make_folder, rename
+from kinfold.workspace import materialize
 
 # How the standard says that a revisit's payload equals that of the record it refers to.
 SAME_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -55,32 +57,41 @@ def write_warc(pages: DataFrame, folder: str, gzip_level: int = 3) -> None:
     Of the pages with one payload, that with the largest id (null lowest) is the response and the others are
     revisits of it. Rows that tie for that id are all responses, and repeated rows give records with one id. A null
     ``html`` is an empty payload, a null time is the start of 1970, a null ``url`` is left out, and spaces and
-    controls in a URL are percent-encoded. Other columns are ignored, and an empty table leaves the folder empty.
+    controls in a URL are percent-encoded. Pages of any length are written whole. Other columns are ignored, and an
+    empty table gives no files.
+
+    The files are written aside and appear together, in the sub-folder ``archives``. So readers never see half a run,
+    and one that was stopped may simply be repeated.
     """
     spark = pages.sparkSession
-    if list_names(spark, folder):
+    if any(not name.startswith("_") for name in list_names(spark, folder)):
         raise FileExistsError(f"{folder} is not empty.")
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     capture = F.struct("page_id", "url", F.coalesce(F.unix_seconds("captured_at"), F.lit(0)).alias("second"))
     captures = pages.select(capture.alias("capture"), payload.alias("payload"), F.sha1(payload).alias("sha1"))
-    originals = captures.groupBy("sha1").agg(F.max("capture").alias("original"))
-    is_response = F.col("capture.page_id").eqNullSafe(F.col("original.page_id"))
-    records = lookup_join(captures, originals, ["sha1"]).withColumns(
-        {"size": F.length("payload"), "payload": F.when(is_response, F.col("payload"))}
-    )
-    write = partial(_write_archive, make_folder(spark, folder), gzip_level)
-    records.mapInArrow(write, "archive string").write.format("noop").mode("append").save()
+    captures = captures.withColumns({"size": F.length("payload"), "page": F.array("capture.page_id")})
+    # Revisits need no payload, and responses are picked by their page, so the copies of a payload never share a key.
+    heads = materialize(captures.drop("payload"))
+    originals = materialize(heads.groupBy("sha1").agg(F.max("capture").alias("original")))
+    responding = originals.select("sha1", F.array("original.page_id").alias("page"))
+    revisits = lookup_join(heads, originals, ["sha1"]).where(F.col("page") != F.array("original.page_id"))
+    records = stack([captures.join(responding, ["sha1", "page"], "semi"), revisits.hint("rebalance")]).drop("page")
+
+    draft = make_folder(spark, f"{folder}/_{uuid.uuid4().hex}")
+    written = records.mapInArrow(partial(_write_archive, draft, gzip_level), "archive string")
+    written.write.format("noop").mode("append").save()
+    rename(spark, draft, f"{folder}/archives")
 
 
 def read_warc(spark: SparkSession, folder: str, with_payloads: bool = True) -> DataFrame:
-    """A row for every record of the ``*.warc.gz`` files in a folder, with its ``archive``, ``offset`` and ``length``.
+    """A row for every record of the ``*.warc.gz`` files below a folder, with ``archive``, ``offset`` and ``length``.
 
     ``payload_digest`` (base32 SHA-1) and ``payload_bytes`` describe the full payload, also for a revisit, whose own
     ``payload`` is null. ``page_id`` and a revisit's ``refers_to`` are null unless :func:`write_warc` named the
     records. A file that is cut off, or a payload that contradicts its digest, fails the job.
     """
-    files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.warc.gz").select("path")
-    records = files.mapInArrow(partial(_read_archives, with_payloads), from_arrow_schema(_RECORDS))
+    files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    records = files.select("path").mapInArrow(partial(_read_archives, with_payloads), from_arrow_schema(_RECORDS))
     page_ids = {"page_id": "record_id", "refers_to": "original_id"}
     records = records.withColumns(
         {name: F.regexp_extract(named, _PAGE_IN_RECORD_ID, 1).try_cast("long") for name, named in page_ids.items()}

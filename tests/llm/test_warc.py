@@ -5,14 +5,16 @@ import gzip
 import hashlib
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from kinfold.llm import jobs
+from kinfold.llm import jobs, warc
 from kinfold.llm.capture_index import capture_histories, merge_runs, url_key
 from kinfold.llm.warc import read_warc, write_warc
 from tests.llm.corpora import prose, with_clashes
@@ -71,7 +73,7 @@ def test_damage_is_reported_and_an_archive_is_never_overwritten(spark, tmp_path)
     archived(spark, tmp_path, PAGES[:1])
     with pytest.raises(FileExistsError):
         archived(spark, tmp_path, PAGES[:1])
-    (file,) = tmp_path.iterdir()
+    (file,) = tmp_path.rglob("*.warc.gz")
     whole = file.read_bytes()
     # Both files are damaged on purpose.
     altered = gzip.compress(gzip.decompress(whole).replace("Ż".encode(), b"Zz"))
@@ -115,7 +117,21 @@ def test_the_loser_tree_merges_any_number_of_runs(runs):
     assert [keys[index] for index in order] == sorted(keys)
 
 
-def test_the_job_accounts_for_every_page(spark, small_data):
+def test_a_stopped_run_shows_nothing_and_can_be_repeated(spark, tmp_path):
+    with mock.patch.object(warc, "rename", side_effect=OSError), pytest.raises(OSError):
+        archived(spark, tmp_path, PAGES[:2])
+    assert read_warc(spark, str(tmp_path)).isEmpty()
+    assert archived(spark, tmp_path, PAGES[:2]).count() == 2
+
+
+def test_the_job_accounts_for_every_page_and_revisit(spark, small_data, tmp_path):
     pages = pq.read_table(f"{small_data}/pages.parquet").to_pylist()
-    expected = [(page["page_id"], len((page["html"] or "").encode()), digest_of(page["html"])) for page in pages]
-    assert bag(row[:3] for row in jobs.archived_pages(spark, small_data).collect()) == bag(expected)
+    pages += [{**pages[number % 4], "page_id": (-1) ** number * (10**6 + number)} for number in range(30)]
+    pages += [{"page_id": -1, "url": None, "html": None}, {"page_id": -2, "url": "", "html": ""}]
+    pq.write_table(pa.Table.from_pylist(pages), tmp_path / "pages.parquet")
+    payloads = {page["page_id"]: page["html"] or "" for page in pages}
+    responses = {payloads[number]: number for number in sorted(payloads)}
+    kinds = {number: ("revisit", responses[html]) for number, html in payloads.items()}
+    kinds |= dict.fromkeys(responses.values(), ("response", None))
+    expected = [(number, len(html.encode()), digest_of(html), *kinds[number]) for number, html in payloads.items()]
+    assert bag(row[:5] for row in jobs.archived_pages(spark, str(tmp_path)).collect()) == bag(expected)
