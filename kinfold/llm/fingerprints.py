@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinfold.llm.columns import let, with_fields, words
+from kinfold.llm.ordering import with_next
 from kinfold.session import shuffle_partitions
 
 # Up to this rank, Spark drops the other rows of a window before it shuffles them.
@@ -42,6 +43,20 @@ class BottomK:
 
         return with_fields(docs, let(self.sketch(text), fields))
 
+    def compare_with_next(self, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+        """Add each text's ``sketch``, the ``next_text`` by ``key``, and ``near_next``, the resemblance of the two.
+
+        This shows where successive versions of a text change. The order, also for null and repeated keys, is that of
+        :func:`with_next`. A null text is an empty one. Columns named ``own`` and ``next`` are dropped.
+        """
+
+        def sketched(whole: Column) -> Column:
+            return F.struct(F.coalesce(whole, F.lit("")).alias("text"), self.sketch(whole).alias("sketch"))
+
+        likeness = self.resemblance(F.col("own.sketch"), F.col("next.sketch"))
+        added = {"sketch": F.col("own.sketch"), "next_text": F.col("next.text"), "near_next": likeness}
+        return with_next(docs, sketched, key, text).withColumns(added).drop("own", "next")
+
     def sketch(self, text: Column | str) -> Column:
         """The sketch of a text, regardless of case and spacing. A text shorter than a shingle is one shingle."""
 

@@ -1,5 +1,6 @@
 """The corpus operators as jobs on a folder with the Parquet tables ``documents``, ``pages`` and ``embeddings``."""
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from kinfold.llm.bpe import ByteBpe
 from kinfold.llm.capture_index import capture_histories
 from kinfold.llm.columns import words
+from kinfold.llm.fingerprints import BottomK, to_hex
 from kinfold.llm.jaccard import Similarity, similarity_classes
 from kinfold.llm.language import LanguageModel
 from kinfold.llm.line_dedup import LineMatch, dedup_lines
@@ -15,7 +17,7 @@ from kinfold.llm.mixing import Level, Recipe, mix_sources
 from kinfold.llm.periodic_runs import find_runs
 from kinfold.llm.quality import judge_quality
 from kinfold.llm.secret_scan import PATTERNS, scan_secrets
-from kinfold.llm.sharding import assign_shards, shard_of
+from kinfold.llm.sharding import assign_slots, shard_of
 from kinfold.llm.token_counts import TokenCounter
 from kinfold.llm.warc import read_warc, write_warc
 from kinfold.workspace import materialize, output_folder
@@ -106,8 +108,9 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> Dat
     records = read_documents(spark, data_dir).select(
         "doc_id", (F.length(payload).cast("long") + header_bytes).alias("size"), F.crc32(payload).alias("text_crc32")
     )
-    sharded = assign_shards(materialize(records).withColumn("law", F.lit("key")), shards, tie_break=["text_crc32"])
-    return sharded.withColumn("grown_shard", shard_of("doc_id", shards + 1))
+    placed = records.withColumns({"shard": shard_of("doc_id", shards), "grown_shard": shard_of("doc_id", shards + 1)})
+    slotted = assign_slots(materialize(placed), tie_break=["text_crc32"])
+    return slotted.select(*records.columns, F.lit("key").alias("law"), "shard", "slot", "grown_shard")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,6 +159,30 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select("doc_id", "held_out", "lang_pred", "score", F.array_join(spans, ",").alias("spans"))
 
 
+def fingerprints_under_edit(
+    docs: DataFrame, edit: Callable[[Column, Column], Column], sketches: BottomK = BottomK()
+) -> DataFrame:
+    """How well fingerprints tell a text's edited version, ``edit`` of it and the next text, from that next text.
+
+    There is a row for every row, with a null text as an empty one. Null and repeated ids are ordered as in
+    :meth:`BottomK.compare_with_next`.
+    """
+    text, own, changed = F.coalesce("text", F.lit("")), F.col("sketch"), F.col("edited_sketch")
+    paired = sketches.compare_with_next(docs.select("doc_id", "text"))
+    edited = paired.withColumn("edited", edit(text, F.col("next_text")))
+    return edited.withColumn("edited_sketch", sketches.sketch("edited")).select(
+        "doc_id",
+        F.length(text).cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        to_hex(own).alias("fingerprint"),
+        to_hex(changed).alias("edited_fingerprint"),
+        sketches.resemblance(own, changed).alias("near_edited"),
+        "near_next",
+        sketches.containment(own, changed).alias("contained_in_edited"),
+        sketches.distinct_count(own).alias("n_shingles"),
+    )
+
+
 def document_tokens(
     spark: SparkSession,
     data_dir: str,

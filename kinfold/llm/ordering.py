@@ -1,9 +1,12 @@
-"""Running totals in a seeded pseudo-random order, for groups and ties of any size."""
+"""Orders over a whole corpus, for groups and ties of any size: running totals, and each document's successor."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinfold.operators.frames import stack
+from kinfold.llm.columns import DOCUMENT, document_key, pack, unpack
+from kinfold.operators.frames import spread, stack
 from kinfold.operators.joins import lookup_join
 from kinfold.session import shuffle_partitions
 from kinfold.workspace import materialize
@@ -14,6 +17,10 @@ _TIE = ["group", "draw"]
 _SAMPLED_SHARE = 0.002
 _CROWD_HITS = 5
 
+# Documents are cut into this many ranges per shuffle partition, at every so many keys of a sample.
+_RANGES_PER_PARTITION = 4
+_SAMPLES_PER_RANGE = 8
+
 
 def with_total_before(rows: DataFrame) -> DataFrame:
     """Add ``before``: the sum of ``amount`` over the rows of the same ``group`` that come earlier by ``draw``.
@@ -50,3 +57,56 @@ def _running(rows: DataFrame, group: list[str], draw: str) -> DataFrame:
     in_cell = Window.partitionBy(*cell).orderBy(draw).rowsBetween(Window.unboundedPreceding, 0)
     before = F.col("start") + F.sum("amount").over(in_cell) - F.col("amount")
     return placed.join(starts, cell).select(*rows.columns, before.alias("before"))
+
+
+def one_per_document(rows: DataFrame) -> DataFrame:
+    """Any one of the rows that are equal in :func:`document_key`. Only the rows of ids that repeat are shuffled."""
+    single, several = _split_by_repeats(rows)
+    return single if several is None else stack([single, several.dropDuplicates(DOCUMENT)])
+
+
+def with_next(docs: DataFrame, value: Callable[[Column], Column], key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Add ``own``, a value worked out from each text, and ``next``, that of the next row; after the last, the first.
+
+    Rows are ordered by the integer ``key``, null last, and then by a hash of the text. Of rows that are equal in both,
+    all but one are followed by their equal. Texts are shuffled once, in even ranges however often a key repeats. The
+    new columns replace any of the same name; other columns, and empty tables, pass through.
+    """
+    rows, several = _split_by_repeats(pack(docs, **document_key(key, text)))
+    own, equals = value(F.col("row")[text]), []
+    if several is not None:
+        # Row numbers tell equal rows apart. They are stored before use, so that a retried task sees the same.
+        several = materialize(several.withColumn("number", F.monotonically_increasing_id()))
+        lasts = several.groupBy(*DOCUMENT).agg(F.max("number").alias("number")).select("number")
+        rows = stack([rows, several.join(lasts, "number", "semi")])
+        equals = [several.join(lasts, "number", "anti").withColumn("own", own).withColumn("next", F.col("own"))]
+    in_order = Window.partitionBy("range").orderBy("is_guest", "is_wrapped", *DOCUMENT)
+    paired = _in_ranges(rows).withColumn("own", own).withColumn("next", F.lead("own").over(in_order))
+    return unpack(stack([paired.where("NOT is_guest"), *equals]), "own", "next")
+
+
+def _split_by_repeats(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    repeated = rows.groupBy("id").count().where(F.col("count") > 1).select("id")
+    if repeated.isEmpty():
+        return rows, None
+    repeated = materialize(repeated)
+    return lookup_join(rows, repeated, ["id"], "anti"), lookup_join(rows, repeated, ["id"], "semi")
+
+
+def _in_ranges(rows: DataFrame) -> DataFrame:
+    """Cut the circle of distinct documents into ranges. The first of each is also a guest in the range before."""
+    count = _RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    sample = rows.select(*DOCUMENT).orderBy(F.xxhash64(*DOCUMENT)).take(count * _SAMPLES_PER_RANGE)
+    firsts = sorted(sample)[::_SAMPLES_PER_RANGE] or [(0, 0)]
+    # One string is quicker to hand to Spark than as many literals.
+    parts = (F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<long>") for numbers in zip(*firsts))
+    starts, place = F.arrays_zip(*(part.alias(name) for part, name in zip(parts, DOCUMENT))), F.struct(*DOCUMENT)
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(starts, passed + stride - 1) <= place, passed + stride).otherwise(passed)
+
+    strides = F.lit([1 << power for power in reversed(range(len(firsts).bit_length()))])
+    placed = rows.withColumn("home", F.aggregate(strides, F.lit(0), advance) - 1)
+    roles = F.when(F.get(starts, F.col("home")) == place, F.lit([False, True])).otherwise(F.lit([False]))
+    placed = placed.select("*", (F.col("home") < 0).alias("is_wrapped"), F.explode(roles).alias("is_guest"))
+    return spread(placed.withColumn("range", F.pmod(F.expr("home - int(is_guest)"), F.lit(len(firsts)))), "range")

@@ -27,8 +27,13 @@ def assign_shards(
     fix their order, name columns that tell them apart in ``tie_break``. The new columns replace any of the same
     name; other columns, whatever they hold, and empty tables pass through.
     """
+    return assign_slots(rows.withColumn("shard", shard_of(key, shards)), key, tie_break, seed)
+
+
+def assign_slots(sharded: DataFrame, key: str = "doc_id", tie_break: Sequence[str] = (), seed: int = 0) -> DataFrame:
+    """The second half of :func:`assign_shards`. It reads its rows several times, so store their ``shard`` first."""
     draw = F.xxhash64(F.lit(seed), key, *tie_break)
-    placed = with_total_before(pack(rows, group=shard_of(key, shards), draw=draw, amount=F.lit(1)))
+    placed = with_total_before(pack(sharded, group=F.col("shard"), draw=draw, amount=F.lit(1)))
     return unpack(placed.withColumnsRenamed({"group": "shard", "before": "slot"}), "shard", "slot")
 
 

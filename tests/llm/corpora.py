@@ -2,10 +2,12 @@
 
 import random
 import re
+from functools import reduce
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import xxhash
 from pyspark.sql import functions as F
 
 from kinfold.definitions import definition
@@ -64,6 +66,12 @@ def words_of(text):
     return re.findall(r"[^ \t-\r]+", text or "")
 
 
+def spark_hash(*parts):
+    """Spark's xxhash64: each value is hashed with the hash so far as its seed, and the result is signed."""
+    unsigned = reduce(lambda seed, part: xxhash.xxh64_intdigest(part, seed), parts, 42)
+    return unsigned - (unsigned >> 63 << 64)
+
+
 def stored_texts(data_dir):
     """The texts of a data set by their ids."""
     table = pq.read_table(f"{data_dir}/documents.parquet")

@@ -1,10 +1,15 @@
 """Sketches merge exactly, and their estimates are exact for small sets and close for large ones."""
 
+import hashlib
+import struct
+
 import pytest
 from pyspark.sql import functions as F
 
+from kinfold.llm import jobs
 from kinfold.llm.fingerprints import BottomK, from_hex, to_hex
-from tests.llm.corpora import ODD_TEXTS, assert_clashes_survive, documents, with_clashes
+from tests.llm.corpora import ODD_TEXTS, assert_clashes_survive, documents, prose, spark_hash, with_clashes, words_of
+from tests.support import bag
 
 SKETCHES = BottomK()
 
@@ -14,6 +19,16 @@ def stretch(start, end):
     return " ".join(f"w{number}" for number in range(start, end + SKETCHES.shingle_words - 1))
 
 
+def plain_sketch(text):
+    words = [struct.pack("<q", spark_hash(word.encode())) for word in words_of(text.lower())]
+    return sorted({spark_hash(*words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))})[: SKETCHES.k]
+
+
+def plain_resemblance(one, other):
+    union = sorted({*one, *other})[: SKETCHES.k]
+    return len({*union} & {*one} & {*other}) / len(union) if union else 1.0
+
+
 @pytest.mark.parametrize(("unit", "tolerance"), [(20, 1e-9), (20_000, 0.25)])
 def test_estimates_of_two_overlapping_texts(spark, unit, tolerance):
     texts = spark.createDataFrame([(stretch(0, 2 * unit), stretch(unit, 4 * unit))], "a string, b string")
@@ -50,3 +65,29 @@ def test_odd_and_repeated_texts(spark):
     assert rows[5].sketch == rows[6].sketch
     assert all(row.sketch == row.back == rows[row.doc_id % len(texts)].sketch and row.self == 1 for row in rows)
     assert SKETCHES.fingerprint(documents(spark, [])).isEmpty()
+
+
+@pytest.mark.parametrize("count", [0, 1, 400])
+def test_sketches_and_likenesses_equal_plain_ones_with_null_and_repeated_ids(spark, count):
+    rows = [(5, prose(30_000)), *enumerate(ODD_TEXTS), *[(7, prose(70))] * 3, *[(None, prose(9))] * 2]
+    rows += [([None, 8, number * 3][number % 3], stretch(number, number + 200)) for number in range(-20, 200)]
+    ordered = sorted(rows[:count], key=lambda row: (row[0] is None, row[0], spark_hash((row[1] or "").encode())))
+    texts, expected = [text or "" for _, text in ordered], []
+    for (number, _), text, following in zip(ordered, texts, texts[1:] + texts[:1]):
+        edited = text[:600] + following[:90]
+        own, changed = plain_sketch(text), plain_sketch(edited)
+        digits = ("".join(struct.pack(">q", value).hex() for value in sketch) for sketch in (own, changed))
+        likenesses = plain_resemblance(own, changed), plain_resemblance(own, plain_sketch(following))
+        expected.append((number, len(text), hashlib.sha256(edited.encode()).hexdigest(), *digits, *likenesses))
+
+    docs = documents(spark, [text for _, text in rows[:count]], [number for number, _ in rows[:count]])
+    result = jobs.fingerprints_under_edit(docs, lambda one, other: F.concat(one.substr(1, 600), other.substr(1, 90)))
+    assert bag(row[:7] for row in result.collect()) == bag(expected)
+
+
+def test_rows_of_one_id_are_paired_in_many_tasks_and_keep_their_other_columns(spark):
+    docs = with_clashes(documents(spark, list(map(str, range(2000))), [None] * 2000))
+    rows = SKETCHES.compare_with_next(docs).withColumn("task", F.spark_partition_id()).collect()
+    assert_clashes_survive(rows)
+    assert sorted(row.next_text for row in rows) == sorted(row.text for row in rows)
+    assert max(bag([row.task] for row in rows).values()) < 800

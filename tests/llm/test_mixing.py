@@ -1,13 +1,15 @@
 """Budgets follow the weights down the tree, and each leaf fills its own from seeded epochs."""
 
-from collections import Counter
+import struct
+from collections import Counter, defaultdict
 from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
+from kinfold.llm import jobs
 from kinfold.llm.mixing import Level, Recipe, leaf_budgets, mix_sources
-from tests.llm.corpora import assert_clashes_survive, with_clashes
+from tests.llm.corpora import assert_clashes_survive, spark_hash, with_clashes, words_of
 from tests.support import bag
 
 SCHEMA = "doc_id bigint, domain string, lang string, n_tokens int"
@@ -77,3 +79,36 @@ def test_nulls_repeats_empty_documents_and_clashing_columns(spark):
     assert_clashes_survive(mixed)
     assert bag((*row[:4], row.epoch) for row in mixed) == bag((*row, 0) for row in used)
     assert mix_sources(docs.limit(0), Recipe(LEVELS)).isEmpty()
+
+
+def plain_budgets(supplies, recipe, budget, depth=0):
+    """Hand out the budget by weight, again and again, until no child is given more than it can supply."""
+    if depth == len(recipe.levels):
+        return dict.fromkeys(supplies, int(budget + 0.5))
+    level, children, shares = recipe.levels[depth], defaultdict(dict), {}
+    for leaf, supply in supplies.items():
+        children[leaf[depth]][leaf] = supply
+    weights = {name: level.weights.get(name, level.default) for name in children}
+    capacities = {name: recipe.max_epochs * sum(leaves.values()) for name, leaves in children.items()}
+    while waiting := weights.keys() - shares.keys():
+        rate = (budget - sum(shares.values())) / sum(weights[name] for name in waiting)
+        short = {name: capacities[name] for name in waiting if capacities[name] < rate * weights[name]}
+        shares |= short or {name: rate * weights[name] for name in waiting}
+    parts = [plain_budgets(leaves, recipe, shares[name], depth + 1) for name, leaves in children.items()]
+    return {leaf: share for part in parts for leaf, share in part.items()}
+
+
+def test_the_job_equals_a_plain_walk_over_three_levels_and_two_epochs(spark, medium_data):
+    domains, leaves = {source: name for name, sources in jobs.DOMAINS.items() for source in sources}, defaultdict(list)
+    for row in jobs.read_documents(spark, medium_data).collect():
+        leaves[domains.get(row.source, "web"), row.lang, row.source].append((row.doc_id, len(words_of(row.text))))
+    supplies, expected = {leaf: sum(tokens for _, tokens in docs) for leaf, docs in leaves.items()}, []
+    for leaf, left in plain_budgets(supplies, jobs.TRAINING_MIX, sum(supplies.values())).items():
+        for epoch in range(2):
+            draws = {doc: spark_hash(bytes(4), *(struct.pack("<q", n) for n in (epoch, *doc))) for doc in leaves[leaf]}
+            for number, tokens in sorted(draws, key=draws.get):
+                if left > 0 and tokens:
+                    expected.append((number, *leaf, tokens, epoch))
+                    left -= tokens
+    assert {row[-1] for row in expected} == {0, 1}
+    assert bag(jobs.source_mix(spark, medium_data)) == bag(expected)
