@@ -21,12 +21,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.llm.arrays import bounds_of, ranges, run_bounds, whole_groups
+from kinfold.llm.arrays import PIECE_BYTES, bounds_of, ranges, run_bounds, slices, whole_groups
 from kinfold.llm.columns import DOCUMENT, document_key, pack, text_or_empty, unpack
 from kinfold.llm.commonness import Levels, level_of, map_with_levels
+from kinfold.llm.ordering import one_per_document
 from kinfold.llm.scratch import self_contained
 from kinfold.llm.shingles import PastMeetings, ShingleSets, spanning_links
 from kinfold.operators.frames import commonest_per_key, spread, stack
@@ -96,27 +98,32 @@ def drop_near_duplicates(
     """
     classes = _classes(_texts(docs, key, text), similarity)
     losers = materialize(classes.where("NOT is_first").select(*DOCUMENT).distinct())
-    return unpack(_one_per_document(pack(docs, **document_key(key, text))).join(losers, DOCUMENT, "anti"))
+    return unpack(one_per_document(pack(docs, **document_key(key, text))).join(losers, DOCUMENT, "anti"))
 
 
-def _texts(docs: DataFrame, key: str, text: str) -> DataFrame:
-    return pack(docs, key=F.col(key), text=text_or_empty(text), **document_key(key, text)).drop("row")
+def are_similar(one: Column, other: Column, similarity: Similarity = Similarity()) -> Column:
+    """Whether two texts of a row link."""
+    part, whole = similarity.ratio.as_integer_ratio()
+
+    @F.arrow_udf("boolean")
+    def compare(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for sides in batches:
+            for piece in slices(sum(pc.binary_length(texts).to_numpy() for texts in sides), PIECE_BYTES):
+                ones, others = (ShingleSets.of(texts[piece], similarity.shingle_words) for texts in sides)
+                shared = ones.overlaps(others)
+                yield pa.array((shared > 0) & (shared * (part + whole) >= (ones.sizes + others.sizes) * part))
 
+    return compare(text_or_empty(one), text_or_empty(other))
 
-def _one_per_document(rows: DataFrame) -> DataFrame:
-    """Only the rows of ids that repeat are shuffled."""
-    repeated = rows.groupBy("id").count().where(F.col("count") > 1).select("id")
-    if repeated.isEmpty():
-        return rows
-    repeated = materialize(repeated)
-    single, several = (lookup_join(rows, repeated, ["id"], how) for how in ("anti", "semi"))
-    return stack([single, several.dropDuplicates(DOCUMENT)])
+
+def _texts(docs: DataFrame, key: str, text: str) -> DataFrame:
+    return pack(docs, key=F.col(key), text=text_or_empty(text), **document_key(key, text)).drop("row")
 
 
 @self_contained
 def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     rows = materialize(texts.select("key", *DOCUMENT, (F.octet_length("text") + _ROW_BYTES).alias("bytes")))
-    texts = _one_per_document(texts.drop("key"))
+    texts = one_per_document(texts.drop("key"))
     signed = materialize(_signed(texts, rows.agg(F.sum("bytes")).first()[0] or 0, similarity))
     # Nodes are numbered as they are written, so that a retried task sees the same numbers.
     distinct = signed.where(F.col("size") > 0).dropDuplicates(["digest"])

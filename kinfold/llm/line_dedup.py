@@ -22,8 +22,9 @@ from kinfold.llm.arrays import GOLDEN_RATIO, code_points, run_bounds, whole_grou
 from kinfold.llm.columns import DOCUMENT, SPACE, document_key, let, pack, text_or_empty, unpack
 from kinfold.llm.counts import count_cells
 from kinfold.llm.edits import later_variants
+from kinfold.llm.jaccard import Similarity, are_similar
 from kinfold.llm.scratch import self_contained
-from kinfold.operators.frames import spread, stack
+from kinfold.operators.frames import select_once, spread, stack
 from kinfold.operators.joins import lookup_join
 from kinfold.workspace import materialize
 
@@ -42,11 +43,14 @@ class LineMatch:
         max_edits: the most code points that may be inserted, deleted or replaced.
         chars_per_edit: up to that, two lines may differ by one edit for every so many code points of the shorter.
         tile_lines: about the most lines on one side of a tile, where many distinct ones share a segment.
+        copies: if given, a document loses all its lines when it is this similar to one that it repeats a line of, and
+            neither is half as long again as the other. Otherwise its edited lines would stay, and resemble nothing.
     """
 
     max_edits: int = 2
     chars_per_edit: int = 10
     tile_lines: int = 512
+    copies: Similarity | None = None
 
     def __post_init__(self):
         if not 0 <= self.max_edits <= 30 or self.chars_per_edit < 2:
@@ -87,16 +91,22 @@ def _join_unbounded(rows: DataFrame, lookup: DataFrame, on: list[str], how: str
 
 @self_contained
 def _leads(texts: DataFrame, match: LineMatch) -> DataFrame:
-    """Per document that has any, the numbers of its ``exact`` repeats, and the lines ``asked`` to meet others."""
-    numbered = texts.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    """Per document that has any, the numbers of its ``exact`` repeats, and the lines ``asked`` to meet others.
+
+    Its ``sources`` are the documents of about its size that those repeats come from.
+    """
+    sized = texts.withColumn("bytes", F.octet_length("text"))
+    numbered = sized.select(*DOCUMENT, "bytes", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     filled = numbered.where(F.ltrim("line", F.lit(SPACE)) != "").withColumn("length", F.length("line"))
     digest = F.unhex(F.md5("line")).alias("digest")
-    lines = materialize(_with_signatures(filled, match).select(*_PLACE, digest, "signatures"))
-    first = F.min(F.struct(*_PLACE, "signatures")).alias("first")
+    lines = materialize(_with_signatures(filled, match).select(*_PLACE, "bytes", digest, "signatures"))
+    first = F.min(F.struct(*_PLACE, "bytes", "signatures")).alias("first")
     distinct = materialize(lines.groupBy("digest").agg(first, F.count("*").alias("uses")))
 
     copied = distinct.where(F.col("uses") > 1).select("digest", F.col("first").dropFields("signatures").alias("first"))
-    exact = _join_unbounded(lines, copied, ["digest"]).where(F.struct(*_PLACE) != F.col("first"))
+    exact = _join_unbounded(lines, copied, ["digest"]).where(F.struct(*_PLACE, "bytes") != F.col("first"))
+    is_alike = (F.col("bytes") / F.col("first.bytes")).between(2 / 3, 3 / 2) & (F.col("mark") != F.col("first.mark"))
+    source = F.when(is_alike, F.struct(*(f"first.{name}" for name in DOCUMENT)))
 
     postings = distinct.select("first.*").select(*_PLACE, F.posexplode("signatures").alias("number", "signature"))
     meetings = (
@@ -107,11 +117,15 @@ def _leads(texts: DataFrame, match: LineMatch) -> DataFrame:
     )
     invited = _join_unbounded(postings, materialize(meetings), ["signature"])
     found = [
-        exact.select(*DOCUMENT, F.col("line_no").alias("exact")),
+        exact.select(*DOCUMENT, F.col("line_no").alias("exact"), source.alias("sources")),
         invited.select(*DOCUMENT, F.struct("line_no", "signature", "lines").alias("asked")),
     ]
     # A line of one repeated letter has the same signature more than once, but must not meet itself.
-    return stack(found).groupBy(*DOCUMENT).agg(*(F.collect_set(kind).alias(kind) for kind in ("exact", "asked")))
+    return _per_document(found, "exact", "sources", "asked")
+
+
+def _per_document(found: list[DataFrame], *kinds: str) -> DataFrame:
+    return stack(found).groupBy(*DOCUMENT).agg(*(F.collect_set(kind).alias(kind) for kind in kinds))
 
 
 def _with_signatures(lines: DataFrame, match: LineMatch) -> DataFrame:
@@ -177,7 +191,23 @@ def _repeats(texts: DataFrame, match: LineMatch) -> DataFrame:
     verify = partial(_verify_tiles, match)
     near = spread(tiles, "tile").sortWithinPartitions("tile", *_PLACE).mapInArrow(verify, tiles.select(*_PLACE).schema)
     found = [leads.select(*DOCUMENT, F.explode("exact").alias("exact")), near.withColumnRenamed("line_no", "near")]
-    return stack(found).groupBy(*DOCUMENT).agg(*(F.collect_set(kind).alias(kind) for kind in ("exact", "near")))
+    if match.copies:
+        found.append(_lines_of_copies(texts, leads, match.copies))
+    return _per_document(found, "exact", "near").withColumn("near", F.array_except("near", "exact"))
+
+
+def _lines_of_copies(texts: DataFrame, leads: DataFrame, similarity: Similarity) -> DataFrame:
+    """As ``near``, the numbers of all filled lines of the documents that are similar to one of their sources."""
+    pairs = leads.select(F.struct(*DOCUMENT).alias("copy"), F.explode("sources").alias("source"))
+    wanted = materialize(pairs.select(F.inline(F.array("copy", "source"))).distinct())
+    fetched = materialize(texts.join(wanted, DOCUMENT).select(F.struct(*DOCUMENT).alias("document"), "text").distinct())
+    for side in ("copy", "source"):
+        pairs = _join_unbounded(pairs, fetched.toDF(side, f"{side}_text"), [side])
+    # A source of many copies is one key of that join, so the comparisons are dealt out anew.
+    compared = select_once(spread(pairs, "copy"), "copy.*", "copy_text", "source_text")
+    copies = compared.where(are_similar(F.col("copy_text"), F.col("source_text"), similarity))
+    lines = copies.select(*DOCUMENT, F.posexplode(F.split("copy_text", "\n")).alias("near", "line"))
+    return lines.where(F.ltrim("line", F.lit(SPACE)) != "").drop("line")
 
 
 def _rare_triples(edits: int) -> int:

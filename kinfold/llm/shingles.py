@@ -53,6 +53,11 @@ class ShingleSets:
         """128 bits per set, which equal sets share."""
         return [xxhash.xxh3_128_digest(self.hashes[start:end]) for start, end in pairwise(self.bounds.tolist())]
 
+    def overlaps(self, others: "ShingleSets") -> np.ndarray:
+        """The number of shingles that each set shares with the set of the same number among ``others``."""
+        pairs = zip(*(np.split(sets.hashes, sets.bounds[1:-1]) for sets in (self, others)))
+        return np.array([len(np.intersect1d(*pair, assume_unique=True)) for pair in pairs])
+
     def cells(self, count: int) -> np.ndarray:
         """Where each shingle falls in a table of ``count`` cells."""
         return ((self.hashes >> 32) * count >> 32).view(np.int64)

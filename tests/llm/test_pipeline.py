@@ -4,7 +4,8 @@ import hashlib
 
 import corpus_pipeline
 from kinfold.workspace import materialize
-from tests.llm.corpora import ODD_TEXTS, documents, prose, stored_texts, with_clashes
+from tests.llm.corpora import ODD_TEXTS, POLISH, documents, prose, stored_texts, with_clashes
+from tests.support import bag, in_parallel
 
 # A made-up footer, and the same with a typing error.
 FOOTER, MISTYPED = "Subscribe to the weekly letter of the club.", "Subscribe to the weakly letter of the club."
@@ -31,14 +32,36 @@ def test_every_stage_takes_effect(spark):
     assert kept[-1][1].decoded_sha256 == hashlib.sha256(texts[1].encode()).hexdigest()
 
 
-def test_every_stage_takes_odd_rows_and_empty_tables(spark, subtests):
-    long, count = prose(30_000), len(ODD_TEXTS) + 3
-    odd = documents(spark, [*ODD_TEXTS, long, long, "none"], [*range(count - 3), 9, 9, None], *[[None] * count] * 2)
-    rows_kept = [2, count, count - 1, count - 3, count]
-    for (name, stage), expected in zip(corpus_pipeline.STAGES, rows_kept, strict=True):
-        with subtests.test(name):
-            assert len(stage(spark, with_clashes(odd, "kept", "epoch", "n_tokens"), "").collect()) == expected
-            assert stage(spark, documents(spark, []), "").collect() == []
+def test_no_remnant_of_a_near_copy_or_of_a_shortened_text_stays(spark):
+    lines = [prose(60, seed) for seed in range(12)]
+    edited = [f"{line} indeed so" if number % 4 else line for number, line in enumerate(lines)]
+    other, scrap = "\n".join(prose(60, seed) for seed in range(20, 31)), prose(45, 40)
+    texts = ["\n".join(lines), "\n".join(edited), f"{other}\n{lines[0]}", f"{scrap}\n{lines[1]}", POLISH]
+    docs = documents(spark, texts, langs=[*["en"] * 4, "pl"])
+    for _, stage in corpus_pipeline.STAGES[:2]:
+        docs = materialize(stage(spark, docs, ""))
+    assert bag(docs.select("doc_id", "text")) == bag([(0, texts[0]), (2, other), (4, POLISH)])
+
+
+def test_every_stage_takes_odd_rows_ties_and_empty_tables(spark, subtests):
+    long, odd = prose(30_000), list(enumerate(ODD_TEXTS))
+    rows = [*odd, (9, long), (9, long), (None, "tie"), (8, "tie"), (7, "TIE")]
+    docs = documents(spark, [text for _, text in rows], [number for number, _ in rows], *[[None] * len(rows)] * 2)
+    expected = {
+        "quality_rules": [(9, long)] * 2,
+        "line_dedup": [*odd, (9, long), (9, long), (8, "tie"), (7, "TIE")],
+        "ngram_jaccard_join": [*odd, (9, long), (7, "TIE")],
+        "source_mixing": rows[3:],
+        "byte_bpe": [(number, hashlib.sha256((text or "").encode()).hexdigest()) for number, text in rows],
+    }
+
+    def check(name):
+        stage = dict(corpus_pipeline.STAGES)[name]
+        result = stage(spark, with_clashes(docs, "kept", "epoch", "n_tokens"), "")
+        assert bag(result.select("doc_id", "decoded_sha256" if name == "byte_bpe" else "text")) == bag(expected[name])
+        assert stage(spark, documents(spark, []), "").collect() == []
+
+    in_parallel(subtests, check, expected)
 
 
 def test_a_run_encodes_most_of_a_real_corpus(spark, small_data):
