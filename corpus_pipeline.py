@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinfold.llm.bpe import ByteBpe
-from kinfold.llm.columns import SPACE
-from kinfold.llm.jaccard import drop_near_duplicates
+from kinfold.llm.jaccard import Similarity, drop_near_duplicates
 from kinfold.llm.jobs import TRAINING_MIX, VOCABULARY, read_documents, token_digests, with_mixing_columns
-from kinfold.llm.line_dedup import dedup_lines
+from kinfold.llm.line_dedup import LineMatch, dedup_lines
 from kinfold.llm.mixing import mix_sources
 from kinfold.llm.quality import judge_quality
 from kinfold.operators.frames import select_once
@@ -27,10 +26,15 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that repeat an earlier one, and the documents that this leaves without a word."""
-    cleaned = select_once(dedup_lines(docs.select(*COLUMNS)), "*")
-    untouched = F.col("n_exact_lines") + F.col("n_near_lines") == 0
-    staying = cleaned.where(untouched | (F.ltrim("text", F.lit(SPACE)) != ""))
+    """Remove the lines that repeat an earlier one, and the documents of which only a remnant would be left.
+
+    An edited copy of the document that it shares lines with goes whole, since the next stage could not recognise its
+    edited lines alone. Any other shortened text is judged again, and goes if it now breaks a quality rule.
+    """
+    cleaned = select_once(dedup_lines(docs.select(*COLUMNS), LineMatch(copies=Similarity())), "*")
+    is_shortened = F.col("n_exact_lines") + F.col("n_near_lines") > 0
+    judged = judge_quality(cleaned.withColumn("rest", F.when(is_shortened, F.col("text"))), text="rest")
+    staying = select_once(judged, *COLUMNS, (F.col("kept") | ~is_shortened).alias("stays")).where("stays")
     return staying.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 
