@@ -1,64 +1,108 @@
 """The archive: every record of every delivered file as its raw bytes, in one table per feed."""
 
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kinfold.operators.frames import stack
 from kinfold.operators.joins import lookup_join
 from kinfold.sources import layouts
-from kinfold.sources.files import BYTES_PER_RANGE, feed_paths, file_ranges, list_files, read_ranges
-from kinfold.sources.filesystem import make_folder, rename
+from kinfold.sources.files import BYTES_PER_RANGE, file_ranges, read_ranges
+from kinfold.sources.filesystem import list_names, make_folder, rename
 from kinfold.sources.layouts import Layout
+from kinfold.sources.offers import SAME_FILE, distinct_offers, offered_parts
+from kinfold.sources.records import parse_records, rejected_records
+from kinfold.sources.staging import fail_on_any
 from kinfold.sources.tables import ARCHIVE_RUN, StoredTables
-from kinfold.workspace import materialize, side_by_side
+from kinfold.workspace import materialize, short_lived_tables, side_by_side
 
 # Each range of a file gets a block of this many line ids, so that no task has to wait for another's count.
 _IDS_PER_RANGE = BYTES_PER_RANGE
 
+# Where a run lists its files, out of sight of those who read its records.
+_MANIFEST = "_manifest/files"
+_MANIFEST_SCHEMA = (
+    "feed string, file_name string, sent_as string, digest string, received_on date, bytes bigint, last_block bigint"
+)
 
+_ORIGIN = ("received_on", "file_name")
+
+
+@short_lived_tables()
 def archive_files(
-    spark: SparkSession, input_dir: str, archive_dir: str, line_break: int = 0, range_bytes: int = BYTES_PER_RANGE
+    spark: SparkSession,
+    input_dir: str,
+    archive_dir: str,
+    line_break: int = 0,
+    range_bytes: int = BYTES_PER_RANGE,
+    *,
+    until: date | None = None,
+    strict: bool = False,
 ) -> StoredTables:
-    """Add the delivered files that the archive does not have yet, by their names, and return its tables.
+    """Add the delivered files that the archive does not have yet, and return its tables.
+
+    A file is known by its name and its bytes. New bytes under a name that is taken are archived as
+    ``<name>~<day>~<start of digest>``, so that to the loaders and merges a name still means one file.
 
     A run's records are written aside and then moved into their table as one folder, so a run that is stopped
     adds nothing and may simply be repeated. One run at a time may write to an archive.
 
     Args:
         spark: the session.
-        input_dir: holds the deliveries of any of the five feeds, named by the feed's prefix.
+        input_dir: holds the deliveries of any of the five feeds, named by the feed's prefix, or dated folders of them.
         archive_dir: holds a table per feed, in the form that the loaders and merges read.
         line_break: the bytes of the line break after each income record, if there is one. It is dropped.
         range_bytes: about how much of a file is read in one piece.
+        until: leave the files of later days for another run.
+        strict: fail on a bad record, and add nothing.
     """
-    before = StoredTables(spark, archive_dir)
+    folders = {layout: make_folder(spark, f"{archive_dir}/{layout.feed}.parquet") for layout in layouts.FEEDS}
+    known, parts = archived_files(spark, archive_dir), materialize(offered_parts(spark, input_dir, layouts.FEEDS))
+    new = materialize(_new_files(distinct_offers(parts).where(F.col("received_on") <= (until or date.max)), known))
+    feeds = {row.feed for row in new.select("feed").distinct().collect()}
+    strides = {one: one.record_length and one.record_length + line_break for one in folders if one.feed in feeds}
+    if not strides:
+        return StoredTables(spark, archive_dir)
 
-    def add(layout: Layout) -> None:
-        folder = make_folder(spark, f"{archive_dir}/{layout.feed}.parquet")
-        if not (paths := feed_paths(spark, input_dir, layout)):
-            return
-        known = materialize(before[layout.feed].groupBy("file_name").agg(F.max("line_id").alias("last")))
-        last_block = (known.agg(F.max("last")).first()[0] or 0) // _IDS_PER_RANGE
-        stride = layout.record_length and layout.record_length + line_break
-        files = _first_offers(list_files(spark, paths).join(known, "file_name", "anti"))
-        ranges = file_ranges(files, stride, min(range_bytes, _IDS_PER_RANGE), join_parts=bool(stride))
-        # One row per range.
-        block = F.row_number().over(Window.orderBy("received_on", "file_name", "pieces")).cast("long") + last_block
-        ranges = materialize(ranges.withColumn("block", block))
-        if ranges.isEmpty():
-            return
-        raw = F.substring("raw_bytes", 1, layout.record_length) if stride else F.col("raw_bytes")
+    files, size = parts.select("delivery", "path", "length").join(new, "delivery"), min(range_bytes, _IDS_PER_RANGE)
+    ranges = stack(
+        file_ranges(files.where(F.col("feed") == layout.feed), stride, size, _ORIGIN if stride else ())
+        .select(F.lit(layout.feed).alias("feed"), *_ORIGIN, "pieces")
+        for layout, stride in strides.items()
+    )
+    blocks_before = known.agg(F.max("last_block")).first()[0] or 0
+    # One row per range.
+    block = F.row_number().over(Window.orderBy(*_ORIGIN, "pieces")).cast("long") + blocks_before
+    ranges = materialize(ranges.withColumn("block", block))
+    manifest = new.drop("delivery").withColumn("last_block", F.lit(blocks_before + ranges.count()).cast("long"))
+
+    def records(layout: Layout) -> DataFrame:
+        raw = F.substring("raw_bytes", 1, layout.record_length) if layout.record_length else F.col("raw_bytes")
         line_id = (F.col("block") * _IDS_PER_RANGE + F.col("place")).alias("line_id")
-        draft = f"{folder}/_{uuid.uuid4().hex}"
-        records = read_ranges(ranges, stride).select(line_id, "file_name", "received_on", raw.alias("raw_bytes"))
-        records.write.parquet(draft)
-        rename(spark, draft, f"{folder}/{ARCHIVE_RUN}={last_block + 1}")
+        read = read_ranges(ranges.where(F.col("feed") == layout.feed).drop("feed"), strides[layout])
+        return read.select(line_id, "file_name", "received_on", raw.alias("raw_bytes"))
 
-    side_by_side(spark, add, layouts.FEEDS)
+    def add(layout: Layout) -> None:
+        draft = f"{folders[layout]}/_{uuid.uuid4().hex}"
+        records(layout).write.parquet(draft)
+        manifest.where(F.col("feed") == layout.feed).write.parquet(f"{draft}/{_MANIFEST}")
+        rename(spark, draft, f"{folders[layout]}/{ARCHIVE_RUN}={blocks_before + 1}")
+
+    if strict:
+        fail_on_any(stack(rejected_records(parse_records(records(layout), layout), layout) for layout in strides))
+    side_by_side(spark, add, strides)
     return StoredTables(spark, archive_dir)
 
 
+def archived_files(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Each archived file's ``feed`` and ``file_name``, the name it was ``sent_as``, its ``digest``, day and size."""
+    tables = (f"{archive_dir}/{layout.feed}.parquet" for layout in layouts.FEEDS)
+    runs = [f"{table}/{name}" for table in tables for name in list_names(spark, table) if name.startswith(ARCHIVE_RUN)]
+    return spark.read.schema(_MANIFEST_SCHEMA).parquet(*(f"{run}/{_MANIFEST}" for run in runs))
+
+
 def with_record_numbers(records: DataFrame) -> DataFrame:
     """Add ``record_no``, which counts each file's records from 1, to a table that :func:`archive_files` wrote."""
     placed = records.withColumn("block", F.expr(f"line_id div {_IDS_PER_RANGE}"))
@@ -68,9 +112,9 @@ def with_record_numbers(records: DataFrame) -> DataFrame:
     return lookup_join(placed, starts, ["block"]).select(*records.columns, record_no.alias("record_no"))
 
 
-def _first_offers(files: DataFrame) -> DataFrame:
-    """A name that is on offer for several days counts once, as it would if each day had had its own run."""
-    first_day = F.min("received_on").over(Window.partitionBy("file_name"))
-    folder = F.regexp_replace("path", "/[^/]*$", "")
-    first_folder = F.min_by(folder, F.struct("received_on", folder)).over(Window.partitionBy("file_name"))
-    return files.withColumns({"is_first": folder == first_folder, "received_on": first_day}).where("is_first")
+def _new_files(offers: DataFrame, known: DataFrame) -> DataFrame:
+    """The offers that are not known, each with a ``file_name`` that no other file has."""
+    files = stack([known.select("feed", "sent_as"), offers.join(known, SAME_FILE, "anti")])
+    is_first = F.row_number().over(Window.partitionBy("feed", "sent_as").orderBy("received_on", "digest")) == 1
+    marked = F.concat_ws("~", "sent_as", "received_on", F.substring("digest", 1, 16))
+    return files.withColumn("file_name", F.when(is_first, F.col("sent_as")).otherwise(marked)).dropna(subset="digest")

@@ -5,9 +5,10 @@ follow each other in name order. It arrived on the day of the folder ``received_
 on the day that it was last changed.
 """
 
+import hashlib
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -21,12 +22,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kinfold.operators.frames import select_once
 from kinfold.operators.joins import lookup_join
 from kinfold.sources.filesystem import arrow_path, list_names, make_folder, starts_with
 from kinfold.sources.layouts import Layout
 
 BYTES_PER_RANGE = 32 * 1024 * 1024
 _RANGES_PER_TASK = 4
+# Stored digests depend on this size.
+_DIGEST_RANGE_BYTES = 32 * 1024 * 1024
 # Looking at the first bytes of this many files takes less time than starting tasks to do it.
 _FEW_FILES = 200
 
@@ -34,7 +38,7 @@ _GLOB_MARKS = re.compile(r"[*?\[\]{}\\]")
 _LINE_END = re.compile(rb"[\r\n]")
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 # How Spark names the partition folder of an empty value.
-_UNNAMED = "__HIVE_DEFAULT_PARTITION__"
+UNNAMED = "__HIVE_DEFAULT_PARTITION__"
 # A part with this ending holds a single record, however long.
 _ONE_RECORD = ".one-record"
 _ORIGIN = ("file_name", "received_on")
@@ -91,16 +95,17 @@ def list_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 
 def file_ranges(
-    files: DataFrame, record_length: int | None = None, size: int = BYTES_PER_RANGE, join_parts: bool = False
+    files: DataFrame, record_length: int | None = None, size: int = BYTES_PER_RANGE, parts_of: Sequence[str] = ()
 ) -> DataFrame:
     """Divide files into ranges that tasks can read independently, each a list of ``pieces`` of files.
 
-    With ``join_parts``, a delivery's parts are taken as the one file that they make up.
+    Files that agree in the columns ``parts_of`` are taken as the one file that they make up, and its ranges have
+    their ``offset`` in it.
     """
     step = F.lit(max(size // record_length, 1) * record_length if record_length else size)
     before, whole = F.lit(0), F.col("path").endswith(_ONE_RECORD)
-    if join_parts:
-        before, whole = F.sum("length").over(Window.partitionBy(*_ORIGIN).orderBy("path")) - files.length, F.lit(False)
+    if parts_of:
+        before, whole = F.sum("length").over(Window.partitionBy(*parts_of).orderBy("path")) - files.length, F.lit(False)
     step = F.when(whole, F.col("length")).otherwise(step)
     first = F.col("before") - F.col("before") % step
     cut = files.withColumn("before", before.cast("long")).withColumn(
@@ -109,34 +114,52 @@ def file_ranges(
     start = F.col("offset") - F.col("before")
     ends = F.greatest(start, F.lit(0)).alias("start"), F.least(start + step, "length").alias("end")
     piece = F.struct("path", *ends, whole.alias("is_one_record"))
-    if join_parts:
-        return cut.groupBy(*_ORIGIN, "offset").agg(F.sort_array(F.collect_list(piece)).alias("pieces")).drop("offset")
+    if parts_of:
+        return cut.groupBy(*parts_of, "offset").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
     return cut.select(*_ORIGIN, F.array(piece).alias("pieces"))
 
 
+def content_digests(files: DataFrame, part_of: str) -> DataFrame:
+    """For each value of ``part_of``, a 256-bit ``digest`` of its files' bytes, wherever those files were cut.
+
+    Ranges are hashed with their offsets by many tasks, and the hashes are combined by exclusive or.
+    """
+    ranges = _over_tasks(file_ranges(files, size=_DIGEST_RANGE_BYTES, parts_of=[part_of]))
+    hashed = ranges.mapInArrow(_hash_ranges, StructType(ranges.drop("pieces").schema.fields).add("sha256", "string"))
+    quarters = (F.conv(F.substring("sha256", start, 16), 16, -10).cast("long") for start in range(1, 64, 16))
+    digest = F.concat(*(F.lpad(F.hex(F.bit_xor(quarter)), 16, "0") for quarter in quarters))
+    return hashed.groupBy(part_of).agg(F.lower(digest).alias("digest"))
+
+
 def read_ranges(ranges: DataFrame, record_length: int | None = None) -> DataFrame:
     """The records or, without a length, the lines that start in each range, with their ``place`` in it from 0.
 
     A line ends with CR LF, LF or CR. The ranges' other columns are repeated on each of their records.
     """
-    # The list of ranges is tiny, so Spark would merge it into one task unless it is given a number.
-    count = max(ranges.count(), 1)
-    tasks = max(count // _RANGES_PER_TASK, min(count, ranges.sparkSession.sparkContext.defaultParallelism))
     schema = StructType(ranges.drop("pieces").schema.fields).add("place", "long").add("raw_bytes", "binary")
-    return ranges.repartition(tasks).mapInArrow(partial(_read_ranges, record_length), schema)
+    return _over_tasks(ranges).mapInArrow(partial(_read_ranges, record_length), schema)
 
 
-def restore_feed(archive: DataFrame, input_dir: str, layout: Layout, dated: bool = False) -> None:
+def restore_feed(
+    archive: DataFrame, input_dir: str, layout: Layout, dated: bool = False, as_name: str | None = None
+) -> None:
     """Write a feed's archived records back as the files that were delivered, for :func:`read_feed`.
 
-    If they are to be ``dated``, each lies in the folder of the day on which the last of it arrived.
+    If they are to be ``dated``, each lies in the folder of the day on which the last of it arrived. With ``as_name``
+    they all bear that name, each in a folder of its own.
     """
     folder, folders = f"{input_dir}/{layout.file_prefix}", ["received_on"] * dated + ["file_name"]
     records = archive.select("file_name", "line_id", "raw_bytes")
     if dated:
         days = archive.groupBy("file_name").agg(F.max("received_on").cast("string").alias("received_on"))
         records = lookup_join(records, days, ["file_name"])
-    ordered = records.repartitionByRange("file_name", "line_id").sortWithinPartitions(*folders, "line_id")
+    records = records.repartitionByRange("file_name", "line_id")
+    if as_name:
+        folders.insert(-1, "archived_as")
+        records = records.withColumns({"archived_as": F.col("file_name"), "file_name": F.lit(as_name)})
+        # Spark would drop a constant from the sort, and then sort the rows again without their line ids.
+        records = select_once(records, "*")
+    ordered = records.sortWithinPartitions(*folders, "line_id")
     if layout.record_length:
         write = partial(_write_records, make_folder(archive.sparkSession, folder), layout.record_length)
         parts = ordered.select(*folders, "raw_bytes").mapInArrow(write, "part string")
@@ -163,6 +186,13 @@ def _open(spark: SparkSession, file_format: str, paths: str | list[str]) -> Data
     )
 
 
+def _over_tasks(ranges: DataFrame) -> DataFrame:
+    """The list of ranges is tiny, so Spark would merge it into one task unless it is given a number."""
+    count = max(ranges.count(), 1)
+    cores = ranges.sparkSession.sparkContext.defaultParallelism
+    return ranges.repartition(max(count // _RANGES_PER_TASK, min(count, cores)))
+
+
 def _open_file(location: str) -> pa.NativeFile:
     system, path = arrow_path(location)
     return system.open_input_file(path)
@@ -191,6 +221,18 @@ def _read_ranges(record_length: int | None, batches: Iterable[pa.RecordBatch]) -
             yield origin.append_column("place", pa.array(np.arange(len(records)))).append_column("raw_bytes", records)
 
 
+def _hash_ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hashed(offset: int, pieces: list[dict]) -> str:
+        digest = hashlib.sha256(offset.to_bytes(8))
+        for piece in pieces:
+            digest.update(_read_piece(piece, whole_lines=False))
+        return digest.hexdigest()
+
+    for batch in batches:
+        hashes = map(hashed, batch["offset"].to_pylist(), batch["pieces"].to_pylist())
+        yield batch.drop_columns("pieces").append_column("sha256", pa.array(hashes, pa.string()))
+
+
 def _read_piece(piece: dict, whole_lines: bool) -> bytes:
     start, end = piece["start"], piece["end"]
     with _open_file(piece["path"]) as file:
@@ -231,7 +273,7 @@ def _assign_parts(batches: Iterable[pa.RecordBatch], record_length: int) -> Iter
     """
     task, piece = TaskContext.get().partitionId(), 0
     for batch in filter(len, batches):
-        records, names = batch["raw_bytes"], batch["file_name"]
+        records, names = batch["raw_bytes"], pc.binary_join_element_wise(*batch.drop_columns("raw_bytes").columns, "/")
         lengths = pc.binary_length(records).to_numpy()
         is_odd, is_overlong = (lengths != record_length) & (lengths > 0), lengths > record_length
         cuts = pc.not_equal(names[1:], names[:-1]).to_numpy(zero_copy_only=False) | is_odd[:-1] | is_overlong[1:]
@@ -245,4 +287,4 @@ def _assign_parts(batches: Iterable[pa.RecordBatch], record_length: int) -> Iter
 
 
 def _escaped(value: str) -> str:
-    return "".join(quote(letter, safe="") if letter.isascii() else letter for letter in value) or _UNNAMED
+    return "".join(quote(letter, safe="") if letter.isascii() else letter for letter in value) or UNNAMED

@@ -6,8 +6,9 @@ from unittest import mock
 import pytest
 
 from kinfold import StoredTables
-from kinfold.sources import archive
-from kinfold.sources.archive import archive_files, with_record_numbers
+from kinfold.plans.ingest.jobs import resumable_delivery_load
+from kinfold.sources import archive, files
+from kinfold.sources.archive import archive_files, archived_files, with_record_numbers
 from tests.support import files_in
 
 
@@ -57,3 +58,30 @@ def test_each_file_is_archived_once_across_stops_and_repeated_offers(spark, tmp_
     lines = archive_files(spark, *folders)["a_customer_lines"]
     assert files_in(tmp_path) == before
     assert listed(lines) == [("a-customers-2", 1, b"a"), ("a-customers-2", 2, b"b"), ("a-customers-1", 1, b"c")]
+
+
+def test_new_bytes_under_a_known_name_reach_the_loaders_and_known_bytes_do_not(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "_DIGEST_RANGE_BYTES", 25)
+    folders = str(tmp_path), str(tmp_path / "archive")
+    one, two, three = (b"%d,P1,9.50,1,2024-01-01,7\n" % number for number in (1, 2, 3))
+    deliver(tmp_path, "2024-01-02/b-transactions.dat", one + two)
+    archive_files(spark, *folders)
+    deliver(tmp_path, "2024-01-02/b-transactions.dat", three)
+    # The same ranges in another order, and the first file again, cut into other parts.
+    deliver(tmp_path, "2024-01-04/b-transactions.dat", two + one)
+    deliver(tmp_path, "2024-01-03/b-transactions.dat", two + one)
+    for number, part in enumerate([one[:7], one[7:] + two]):
+        deliver(tmp_path, f"received_on=2024-01-05/b-transactions/file_name=b-transactions.dat/{number}", part)
+    lines = listed(archive_files(spark, *folders)["b_transaction_lines"])
+    assert [(name[:29], *rest) for name, *rest in lines] == [
+        ("b-transactions.dat", 1, one[:-1]),
+        ("b-transactions.dat", 2, two[:-1]),
+        ("b-transactions.dat~2024-01-02", 1, three[:-1]),
+        ("b-transactions.dat~2024-01-03", 1, two[:-1]),
+        ("b-transactions.dat~2024-01-03", 2, one[:-1]),
+    ]
+    manifest = archived_files(spark, folders[1]).orderBy("file_name").collect()
+    assert [(row.sent_as, row.received_on.day, row.bytes) for row in manifest] == [
+        ("b-transactions.dat", *figures) for figures in [(2, 50), (2, 25), (3, 50)]
+    ]
+    assert sorted(row.loaded for row in resumable_delivery_load(spark, folders[1]).collect()) == [1, 2, 2]
