@@ -3,12 +3,15 @@
 A table is a list of *layers*, folders that are written once. A change adds a layer, and becomes visible with the
 marker of the next version, which names the layers of every table. Layers of like size are merged now and then, so
 a table has a logarithmic number of small ones, and a row is copied a logarithmic number of times.
+
+A large layer of a table with keys is divided into *buckets* by a hash of the key, more of them the larger it is.
+Looking up some keys opens only their buckets, however scattered the keys are.
 """
 
 import json
 import uuid
 from collections import deque
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -19,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from kinfold.operators.frames import stack
 from kinfold.operators.joins import lookup_join
-from kinfold.sources.filesystem import exists, folder_bytes, list_names, make_marker, read_marker, remove
+from kinfold.sources.filesystem import exists, folder_bytes, list_names, make_folder, make_marker, read_marker, remove
 
 # The layers of this many versions are kept, so that a slow reader can finish the one it began with.
 VERSIONS_KEPT = 5
@@ -30,15 +33,25 @@ MERGE_WIDTH = 4
 # A layer of this size is not merged again in a table that is only appended to.
 FULL_LAYER_BYTES = 1 << 30
 
+# About the most bytes in a bucket.
+BUCKET_BYTES = 16 << 20
+
 _GONE = "_gone"
+_BUCKET = "_bucket"
 
 
 class Layer(NamedTuple):
-    """A folder of rows, its bytes, and a mark that sorts after all its rows, such as their last day."""
+    """A folder of rows, its bytes, a mark that sorts after all its rows, such as their last day, and its buckets."""
 
     name: str
     size: int
     until: str
+    buckets: int = 1
+
+    def folders(self, hashes: Collection[int] | None = None) -> list[str]:
+        """Where the rows are whose keys have the given hashes, or their last bits; by default, all rows."""
+        numbers = range(self.buckets) if hashes is None else {value % self.buckets for value in hashes}
+        return [self.name] if len(numbers) == self.buckets else [f"{self.name}/{_BUCKET}={n}" for n in sorted(numbers)]
 
 
 class Table(NamedTuple):
@@ -68,17 +81,27 @@ class Version:
         return _present(rows)
 
     def lookup(self, name: str, wanted: DataFrame) -> DataFrame:
-        """A table's rows for the keys that ``wanted`` has. Layers are sorted, so Parquet skips what is out of range."""
-        keys = self.tables[name].keys
-        in_range = F.col(keys[-1]).between(*wanted.agg(F.min(keys[-1]), F.max(keys[-1])).first())
-        asked = wanted.select(*keys).distinct()
-        return self.read(name, lambda rows: lookup_join(rows.where(in_range), asked, keys, "semi"))
+        """A table's rows for the keys that ``wanted`` has. Files are sorted, so Parquet skips what is out of range."""
+        table = self.tables[name]
+        keys, schema = table.keys, StructType.fromJson(table.schema)
+        asked = wanted.select(*(F.col(key).cast(schema[key].dataType.simpleString()) for key in keys))
+        # One number per bucket at most.
+        bucket = _bucket_of(keys, max(layer.buckets for layer in table.layers))
+        lowest, highest, hashes = asked.agg(F.min(keys[-1]), F.max(keys[-1]), F.collect_set(bucket)).first()
 
-    def _merged(self, table: Table, keep: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        def keep(rows: DataFrame) -> DataFrame:
+            return lookup_join(rows.where(F.col(keys[-1]).between(lowest, highest)), asked.distinct(), keys, "semi")
+
+        return _present(self._merged(table, keep, hashes))
+
+    def _merged(
+        self, table: Table, keep: Callable[[DataFrame], DataFrame] | None = None, hashes: Collection[int] | None = None
+    ) -> DataFrame:
         schema = StructType.fromJson(table.schema)
 
         def opened(*layers: Layer) -> DataFrame:
-            rows = self.spark.read.schema(schema).parquet(*(f"{self.folder}/{layer.name}" for layer in layers))
+            paths = (f"{self.folder}/{name}" for layer in layers for name in layer.folders(hashes))
+            rows = self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
             return keep(rows) if keep else rows
 
         if not table.keys or len(table.layers) == 1:
@@ -97,9 +120,13 @@ class Draft(Version):
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table."""
-        self.tables.pop(name, None)
+        self.drop(name)
         return self.append(name, rows)
 
+    def drop(self, name: str) -> None:
+        """Leave a table, if there is one, out of this version."""
+        self.tables.pop(name, None)
+
     def append(self, name: str, rows: DataFrame, until: str = "") -> DataFrame:
         """Add rows to a table."""
         return self._add(name, rows, (), until)
@@ -116,15 +143,26 @@ class Draft(Version):
             until = max(layer.until for layer in layers[start:])
             if keys and start == 0:
                 merged = merged.where(~F.col(_GONE))
-            layers[start:] = [self._write_layer(name, merged.hint("rebalance"), keys, until)]
+            size = sum(layer.size for layer in layers[start:])
+            layers[start:] = [self._write_layer(name, merged, keys, until, size)]
         self.tables[name] = added._replace(layers=layers)
         return self._merged(added)
 
-    def _write_layer(self, table: str, rows: DataFrame, keys: Sequence[str], until: str) -> Layer:
+    def _write_layer(self, table: str, rows: DataFrame, keys: Sequence[str], until: str, size: int = 0) -> Layer:
+        """Rows of unknown ``size`` are written as they come, and once more if they turn out to need buckets."""
         name = f"{table}/{self.number:09d}-{uuid.uuid4().hex}"
-        (rows.sortWithinPartitions(*keys) if keys else rows).write.parquet(f"{self.folder}/{name}")
+        folder, buckets = f"{self.folder}/{name}", 1 << (size // BUCKET_BYTES).bit_length() if keys else 1
+        if buckets > 1:
+            _write_buckets(rows, keys, buckets, folder)
+        else:
+            rows = rows.hint("rebalance") if size else rows
+            (rows.sortWithinPartitions(*keys) if keys else rows).write.parquet(folder)
         self.written.add(name)
-        return Layer(name, folder_bytes(self.spark, f"{self.folder}/{name}"), until)
+        layer = Layer(name, folder_bytes(self.spark, folder), until, buckets)
+        if keys and not size and layer.size >= BUCKET_BYTES:
+            stored = self.spark.read.schema(rows.schema).parquet(folder)
+            return self._write_layer(table, stored, keys, until, layer.size)
+        return layer
 
 
 class Versions:
@@ -184,6 +222,19 @@ class Versions:
         return f"{self.folder}/_published/{number:09d}.json"
 
 
+def _bucket_of(keys: Sequence[str], buckets: int) -> Column:
+    """The number of buckets is a power of two, so a key's bucket in a larger layer tells that in a smaller one."""
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets))
+
+
+def _write_buckets(rows: DataFrame, keys: Sequence[str], buckets: int, folder: str) -> None:
+    placed = rows.withColumn(_BUCKET, _bucket_of(keys, buckets)).hint("rebalance", _BUCKET)
+    placed.sortWithinPartitions(_BUCKET, *keys).write.partitionBy(_BUCKET).parquet(folder)
+    # Even an empty bucket gets its folder, so that a reader need not list the layer.
+    for empty in {f"{_BUCKET}={number}" for number in range(buckets)} - set(list_names(rows.sparkSession, folder)):
+        make_folder(rows.sparkSession, f"{folder}/{empty}")
+
+
 def _present(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col(_GONE)).drop(_GONE) if _GONE in rows.columns else rows
 

@@ -5,6 +5,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from kinfold.sources import versions as layered
 from kinfold.sources.versions import Versions
 from tests.support import bag
 
@@ -33,6 +34,21 @@ def test_upserts_and_removals_agree_with_a_dictionary_while_layers_are_merged(sp
     assert bag(found) == bag((key, value) for key in range(0, 12, 2) for value in expected[key])
 
 
+def test_a_lookup_opens_only_the_buckets_of_its_keys_in_layers_of_any_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layered, "BUCKET_BYTES", 8_000)
+    versions, keys = Versions(spark, str(tmp_path)), [0, 7, 14, 9_000, 19_999, 50_000]
+    for step in (1, 7, 1_000):
+        with versions.draft() as draft:
+            rows = spark.range(0, 20_000, step, 1).selectExpr("id", f"{step} AS step", "xxhash64(id) AS bulk")
+            draft.upsert("rows", rows, ["id"], gone=(F.col("id") == 14) & (F.col("step") == 7))
+    assert [layer.buckets for layer in versions.current().tables["rows"].layers] == [32, 8, 1]
+    found = versions.current().lookup("rows", spark.createDataFrame([(key,) for key in keys], "id int"))
+    assert bag(found.drop("bulk")) == bag([(0, 1_000), (7, 7), (9_000, 1_000), (19_999, 7)])
+    assert len(found.inputFiles()) <= 2 * len(keys) + 1
+    assert versions.read("rows").count() == 19_999
+    assert versions.current().lookup("rows", spark.range(0)).isEmpty()
+
+
 def test_layers_that_end_too_early_are_not_opened(spark, tmp_path):
     versions = Versions(spark, str(tmp_path))
     for month in (1, 2):
