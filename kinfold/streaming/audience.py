@@ -1,6 +1,6 @@
 """Streaming jobs that keep the audience and its list of top earners current."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -24,14 +24,16 @@ class TopEarners(StreamJob):
     """Publish the top earners by each id's latest estimate.
 
     A lowered estimate can let any other id in, so all ids above the floor are kept in the table ``candidates``.
-    A micro-batch writes only those of them that it changed.
+    A micro-batch writes only those that it changed, and ranks only the ``reserve``: all that beat a ``bar``, which is
+    set so that there are some ``runners_up``. The candidates are read again only when those have run out.
     """
 
     inputs = ("cust_info",)
 
-    def __init__(self, spark: SparkSession, folder: str, thresholds: Thresholds):
+    def __init__(self, spark: SparkSession, folder: str, thresholds: Thresholds, runners_up: int = 1_000):
         super().__init__(spark, folder)
         self._thresholds = thresholds
+        self._reserve_size = max(thresholds.max_reject, 0) + runners_up
 
     def writers(self, streams: Tables) -> dict[str, DataStreamWriter]:
         candidates = (
@@ -45,10 +47,38 @@ class TopEarners(StreamJob):
         )
         return {"top_earners": self.publish(candidates, "update", self._rank)}
 
-    def _rank(self, draft: Draft, changes: DataFrame) -> None:
-        draft.upsert("candidates", changes, ["id"], gone=F.col("est_income") <= self._thresholds.vip_income)
-        order, cap = [F.desc("est_income"), "id"], self._thresholds.max_reject
-        draft.write("rows", top_rows(draft.read("candidates"), order, cap, "vip_rank"))
+    def _rank(self, draft: Draft, batch: DataFrame) -> None:
+        changes, cap = materialize(batch), self._thresholds.max_reject
+        draft.upsert("candidates", changes, ["id"], gone=~self._beats(None))
+        if "reserve" in draft.tables:
+            bar = draft.read("bar").first()
+            fallen = changes.where(~self._beats(bar)).join(draft.read("reserve"), "id", "semi")
+            moves = stack([changes.where(self._beats(bar)), fallen])
+            if moves.isEmpty():
+                return
+            draft.upsert("reserve", moves, ["id"], gone=~self._beats(bar))
+            held = draft.read("reserve").count()
+            if bar and held < cap:
+                self._refill(draft, draft.read("candidates"))
+            elif held > 2 * self._reserve_size:
+                self._refill(draft, draft.read("reserve"))
+        else:
+            self._refill(draft, draft.read("candidates"))
+        draft.write("rows", _highest(draft.read("reserve"), cap))
+
+    def _beats(self, bar: Row | None) -> Column:
+        """Without a bar, the reserve holds all that are above the floor."""
+        income = F.col("est_income")
+        if bar is None:
+            return income > self._thresholds.vip_income
+        return (income > bar.est_income) | ((income == bar.est_income) & (F.col("id") < bar.id))
+
+    def _refill(self, draft: Draft, earners: DataFrame) -> None:
+        """The first earner who does not fit into the reserve is the new bar."""
+        ranked, fits = materialize(_highest(earners, self._reserve_size + 1)), F.col("vip_rank") <= self._reserve_size
+        draft.write("bar", ranked.where(~fits))
+        draft.drop("reserve")
+        draft.upsert("reserve", ranked.where(fits).drop("vip_rank"), ["id"])
 
 
 class LiveAudience(StreamJob):
@@ -101,6 +131,10 @@ class LiveAudience(StreamJob):
         return Audience(tables, self._thresholds, totals, earners).members.select("*", _group())
 
 
+def _highest(earners: DataFrame, count: int) -> DataFrame:
+    return top_rows(earners, [F.desc("est_income"), "id"], count, "vip_rank")
+
+
 def _group() -> Column:
     """An identity with a null matches nothing, so its account stands alone. Groups that share a hash merely merge."""
     return F.when(all_present(IDENTITY), F.xxhash64(*IDENTITY)).otherwise(F.xxhash64("source", "id")).alias("group")

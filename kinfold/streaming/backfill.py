@@ -27,8 +27,8 @@ def backfill(job_in: Callable[[str], StreamJob], folder: str, tables: Tables) ->
     The job stops after every period and resumes from its checkpoint, as a scheduled job does. What is new is
     told from what has landed, so the backfill may be stopped anywhere, and rows may be added between runs.
 
-    A job that needs its rows in order cannot take any for a day that it has left behind. It is then run again from
-    the start in the sub-folder ``replay``, so that nothing is lost. Returns the job that is up to date.
+    A job that needs its rows in order may be unable to take any for a day that it has left behind. It is then run
+    again from the start in the sub-folder ``replay``, so that nothing is lost. Returns the job that is up to date.
     """
     job = job_in(folder)
     spark, landing = job.spark, f"{folder}/landing"
@@ -42,7 +42,8 @@ def backfill(job_in: Callable[[str], StreamJob], folder: str, tables: Tables) ->
     had = _rows_per_day(landed)
     lacking = _rows_per_day(history) - had
     last_days = dict(sorted(had))
-    if job.needs_order and any(day < last_days.get(name, day) for name, day in lacking):
+    has_late_rows = any(day < last_days.get(name, day) for name, day in lacking)
+    if has_late_rows and job.needs_order and not job.takes_late_rows:
         return backfill(job_in, f"{folder}/replay", tables)
 
     def land(name: str, first: int, last: int, period: str) -> None:

@@ -36,6 +36,9 @@ class StreamJob(ABC):
     needs_order = False
     """Whether each stream's rows must come in order of ``received_on``."""
 
+    takes_late_rows = False
+    """Whether a job that needs order can still account for a row of a day that it has left behind."""
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder

@@ -43,15 +43,23 @@ def stream_daily_totals(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def stream_threshold_alerts(
-    spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULTS, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    thresholds: Thresholds = DEFAULTS,
+    output: str | None = None,
+    close_day: bool = False,
 ) -> DataFrame:
     """Raise an alert for the day on which each account's running spend first passes the threshold.
 
-    The last day may still grow, so its alerts are returned as they stand but not yet appended to the output.
+    The last day may still grow, so its alerts are returned as they stand but not yet appended to the output. They
+    are appended with ``close_day``, and in a run without an ``output``, which no later run can continue.
     """
     threshold = thresholds.transaction_threshold
     job = _backfilled(spark, data_dir, output, "threshold_alerts", ThresholdAlerts, threshold=threshold)
-    return job.result().unionByName(job.expected_alerts())
+    if output and not close_day:
+        return job.expected_alerts()
+    job.close_day()
+    return job.result()
 
 
 def stream_top_vips(

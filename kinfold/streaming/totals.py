@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from kinfold.functions.dates import event_time
-from kinfold.functions.numbers import total
+from kinfold.functions.numbers import MONEY, total
 from kinfold.operators.frames import stack
+from kinfold.operators.joins import lookup_join, replace_by_key
 from kinfold.plans.ledger.entries import ACCOUNT, LEDGERS, account_entries, is_return, shop_entries
 from kinfold.sources.tables import Tables
 from kinfold.sources.versions import Draft, Version
 from kinfold.streaming.base import StreamJob
-from kinfold.workspace import materialize
+from kinfold.workspace import materialize, short_lived_tables
 
 
 class NetSpend(StreamJob):
@@ -76,13 +77,16 @@ class DailyTotals(StreamJob):
 class ThresholdAlerts(StreamJob):
     """Raise one alert per account, for the first day that it ends above the threshold.
 
-    Rows must come in order of ``received_on``. A day may span micro-batches, and a return can still undo a
+    Rows should come in order of ``received_on``. A day may span micro-batches, and a return can still undo a
     purchase of the same day, so each shop's latest day stays open until a later one arrives. Its sums wait in the
     table ``open``. When it closes, its accounts alone are settled against their ``balances``.
+
+    An account that gets a row for a day already closed is settled again from its ``closed`` days. The one output
+    gains only the alerts that are new; should a late row move or undo an alert, that one is corrected in place.
     """
 
     inputs = tuple(LEDGERS.values())
-    needs_order = True
+    needs_order = takes_late_rows = True
 
     def __init__(self, spark: SparkSession, folder: str, threshold: int):
         super().__init__(spark, folder)
@@ -93,44 +97,64 @@ class ThresholdAlerts(StreamJob):
         return {"alerts": self.publish(amounts, "append", self._add_batch)}
 
     def expected_alerts(self) -> DataFrame:
-        """The alerts that the open days will raise unless they still grow. They are not written anywhere."""
+        """What the output will hold once the open days close, unless they still grow."""
         version = self.versions.current()
-        return _alerts(self._settled(version, version.read("open")))
+        pending = _news(self._settled(version, version.read("open")))
+        return replace_by_key(version.read("rows"), pending, ACCOUNT).where(F.isnotnull("alert_on"))
 
     def close_day(self) -> None:
         """Declare the open days complete and raise their alerts. Call this while no query is running."""
-        with self.versions.draft() as draft:
-            self._close(draft, draft.read("open").withColumn("is_open", F.lit(False)))
+        with short_lived_tables(), self.versions.draft() as draft:
+            days = draft.read("open")
+            draft.append("next_days", days.groupBy("source").agg(F.date_add(F.max("day"), 1).alias("day")))
+            self._close(draft, days.withColumn("is_open", F.lit(False)))
 
     def _add_batch(self, draft: Draft, batch: DataFrame) -> None:
         amounts = stack([draft.read("open"), batch]) if draft.tables else batch
         days = materialize(amounts.groupBy(*ACCOUNT, "day").agg(total("amount").alias("amount")))
+        # A day that was declared complete does not open again.
+        begun = stack([days, draft.read("next_days")]) if "next_days" in draft.tables else days
         # One row per shop.
-        latest = F.broadcast(days.groupBy("source").agg(F.max("day").alias("latest")))
+        latest = F.broadcast(begun.groupBy("source").agg(F.max("day").alias("latest")))
         self._close(draft, days.join(latest, "source").selectExpr(*days.columns, "day = latest AS is_open"))
 
     def _close(self, draft: Draft, days: DataFrame) -> None:
         draft.write("open", days.where("is_open").drop("is_open"))
-        settled = draft.upsert("balances", self._settled(draft, days.where("NOT is_open")), ACCOUNT)
-        draft.append("rows", _alerts(settled))
+        closing = days.where("NOT is_open").drop("is_open")
+        settled = draft.upsert("balances", self._settled(draft, closing), ACCOUNT)
+        draft.append("closed", closing)
+        draft.upsert("rows", _news(settled), ACCOUNT, gone=F.isnull("alert_on"))
 
     def _settled(self, version: Version, days: DataFrame) -> DataFrame:
-        """The accounts of some days, with their balance after them as ``amount``, and any ``alert`` that is new."""
-        amounts = days.select(*ACCOUNT, "day", "amount", F.lit(False).alias("alerted"))
+        """The accounts of some days, with their balance after them, their ``alert``, and the one ``raised`` before."""
+        no_alert = F.lit(None).cast(f"struct<day: date, balance: {MONEY}>")
+        amounts = days.withColumns({"alert": no_alert, "raised": no_alert})
         if "balances" in version.tables:
-            amounts = stack([amounts, version.lookup("balances", days).drop("alert")])
-        balance = F.sum("amount").over(Window.partitionBy(*ACCOUNT).orderBy(F.asc_nulls_first("day")))
-        is_due = F.isnotnull("day") & (F.col("balance") > self._threshold)
+            amounts = stack([amounts, self._carried(version, days)])
+        balance = F.sum("amount").over(Window.partitionBy(*ACCOUNT).orderBy("day"))
+        due = F.when(F.col("balance") > self._threshold, F.struct("day", "balance"))
         return (
             amounts.withColumn("balance", balance)
             .groupBy(*ACCOUNT)
             .agg(
+                F.max("day").alias("day"),
                 total("amount").alias("amount"),
-                F.bool_or(F.col("alerted") | is_due).alias("alerted"),
-                F.when(~F.bool_or("alerted"), F.min(F.when(is_due, F.struct("day", "balance")))).alias("alert"),
+                F.coalesce(F.min("alert"), F.min(due)).alias("alert"),
+                F.min("raised").alias("raised"),
             )
         )
 
+    def _carried(self, version: Version, days: DataFrame) -> DataFrame:
+        """What the accounts of some days bring along: their balance or, if a day is late, all their closed days."""
+        known = materialize(version.lookup("balances", days)).withColumn("raised", F.col("alert"))
+        late = days.join(known.select(*ACCOUNT, F.col("day").alias("last")), list(ACCOUNT)).where("day <= last")
+        if late.isEmpty():
+            return known
+        late = materialize(late.select(*ACCOUNT).distinct())
+        reopened = lookup_join(stack([version.read("closed"), known.select(*ACCOUNT, "raised")]), late, ACCOUNT, "semi")
+        return stack([lookup_join(known, late, ACCOUNT, "anti"), reopened])
+
 
-def _alerts(settled: DataFrame) -> DataFrame:
-    return settled.where(F.isnotnull("alert")).select(*ACCOUNT, F.col("alert.day").alias("alert_on"), "alert.balance")
+def _news(settled: DataFrame) -> DataFrame:
+    changed = settled.where(~F.col("alert").eqNullSafe(F.col("raised")))
+    return changed.select(*ACCOUNT, F.col("alert.day").alias("alert_on"), "alert.balance")

@@ -4,12 +4,14 @@ import os
 import shutil
 from datetime import date
 from decimal import Decimal
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 
 from kinfold import StoredTables, Thresholds
 from kinfold.settings import DEFAULTS
+from kinfold.sources import versions
 from kinfold.sources.tables import SCHEMAS
 from kinfold.streaming import jobs
 from kinfold.streaming.audience import LiveAudience, TopEarners
@@ -186,6 +188,65 @@ def test_an_alert_waits_for_the_end_of_its_day_and_is_raised_once(spark, tmp_pat
     assert bag(job.result()) == bag([("A", 2, first, 150), ("A", 1, third, 290)])
 
 
+def test_one_output_holds_each_returned_alert_after_a_closing_run_and_after_late_rows(spark, tmp_path):
+    first, second, third = (date(2023, 1, day) for day in (1, 2, 3))
+    sales = [a_sale(*sale, day=day) for *sale, day in [(1, 150, first), (2, 60, second), (3, 150, second)]]
+    sales.append(a_sale(4, 150, day=third))
+    late = [a_sale(1, 5, day=second), a_sale(2, 50, day=first), a_sale(3, 90, kind="RET", day=first)]
+    output = versions.Versions(spark, f"{tmp_path}/threshold_alerts/tables")
+
+    def run(rows, **options):
+        data_dir = write_tables(tmp_path / f"tables-{len(rows)}", a_transactions=rows)
+        return bag(jobs.stream_threshold_alerts(spark, data_dir, Thresholds(0, 100), str(tmp_path), **options))
+
+    standing = [("A", 1, first, 150), ("A", 4, third, 150)]
+    assert run(sales, close_day=True) == bag(output.read("rows")) == bag([*standing, ("A", 3, second, 150)])
+    before = files_in(f"{output.folder}/rows")
+    with mock.patch.object(versions, "MERGE_WIDTH", 9):
+        assert run(sales + late) == bag(output.read("rows")) == bag([*standing, ("A", 2, second, 110)])
+    assert rows_in(files_in(f"{output.folder}/rows").keys() - before) == 2
+    assert not list(tmp_path.glob("*/replay"))
+
+
+def test_top_earners_read_their_candidates_only_when_the_reserve_runs_out(spark, tmp_path):
+    job = TopEarners(spark, str(tmp_path / "job"), Thresholds(vip_income=10, max_reject=2), runners_up=1)
+    inbox, incomes = Inbox(spark, tmp_path / "inbox", job.inputs), {}
+    batches = [
+        ({1: 90, 2: 80, 3: 70, 5: 60, 6: 60, 7: 50, 8: 5}, True),
+        ({7: 59, 8: 60}, False),
+        ({1: 20, 4: 60}, False),
+        ({2: 3, 3: 55}, True),
+        ({number: 100 + number for number in range(10, 15)}, False),
+        ({14: 0, 13: 61}, True),
+    ]
+    for day, (changes, refills) in enumerate(batches, 1):
+        incomes |= changes
+        rows = [(number, *person("Earner"), income, "O", f"2023-01-0{day}") for number, income in changes.items()]
+        with mock.patch.object(versions.Version, "read", autospec=True, side_effect=versions.Version.read) as read:
+            job.catch_up(inbox.drop("cust_info", rows))
+        assert any(call.args[1] == "candidates" for call in read.call_args_list) == refills
+        best = sorted(incomes, key=lambda number: (-incomes[number], number))[:2]
+        assert bag(job.result().select("vip_rank", "id")) == bag(enumerate(best, 1))
+
+
+def test_ten_scattered_accounts_open_a_small_share_of_the_customer_files(spark, tmp_path):
+    customers = [(number, *person(f"{number**9:x}", f"{number**8:x}"), "1") for number in range(10_000)]
+    tables = StoredTables(spark, write_tables(tmp_path / "tables", a_customers=customers))
+    job, opened, look_up = LiveAudience(spark, str(tmp_path / "job"), tables, DEFAULTS), {}, versions.Version.lookup
+    inbox = Inbox(spark, tmp_path / "inbox", job.inputs)
+    with mock.patch.object(versions, "BUCKET_BYTES", 8_000):
+        job.catch_up(inbox.streams)
+
+    def watched(version, name, wanted):
+        opened[name] = look_up(version, name, wanted).inputFiles()
+        return look_up(version, name, wanted)
+
+    with mock.patch.object(versions.Version, "lookup", watched):
+        job.catch_up(inbox.drop("a_transactions", [a_sale(number, 400_000) for number in range(0, 10_000, 1_000)]))
+    assert sorted(row.id for row in job.result().collect()) == list(range(0, 10_000, 1_000))
+    assert sum("/records/" in path for path in opened["records"]) <= len(job.versions.read("records").inputFiles()) / 10
+
+
 def test_returns_and_purchases_meet_at_the_very_limits_whichever_comes_first(spark, tmp_path):
     job = ReturnMatching(spark, str(tmp_path / "job"))
     inbox = Inbox(spark, tmp_path / "inbox", job.inputs)
