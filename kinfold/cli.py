@@ -1,16 +1,20 @@
-"""The command line: export an audience from delivered files, archive them, or run any job on stored tables."""
+"""The command line: export an audience from delivered files, once or day after day, or run any other job."""
 
 import argparse
 import inspect
 from collections.abc import Sequence
 from dataclasses import fields
+from datetime import date
 
 from kinfold.catalog import all_jobs
 from kinfold.plans.audience.jobs import answer_questions, export_audience
+from kinfold.plans.audience.recurring import run_deliveries
 from kinfold.session import build_session
 from kinfold.settings import DEFAULTS, Thresholds
 from kinfold.sources.archive import archive_files
 from kinfold.sources.staging import BadRecordError
+from kinfold.sources.tables import StoredTables
+from kinfold.sources.versions import Versions
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -31,6 +35,19 @@ def _export(arguments: argparse.Namespace) -> None:
     print(f"The audience is in {arguments.output.rstrip('/')}/export")
 
 
+def _update(arguments: argparse.Namespace) -> None:
+    spark = build_session(arguments.master)
+    stored = StoredTables(spark, arguments.stored) if arguments.stored else None
+    options = {"stored": stored, "until": arguments.until, **_options(arguments)}
+    run_deliveries(spark, arguments.input_dir, thresholds=_thresholds(arguments), **options)
+    print(f"The audience is in {arguments.output.rstrip('/')}/export")
+
+
+def _unused(arguments: argparse.Namespace) -> None:
+    for folder in Versions(build_session(arguments.master), arguments.folder).unused_layers():
+        print(folder)
+
+
 def _archive(arguments: argparse.Namespace) -> None:
     archive_files(build_session(arguments.master), arguments.input_dir, arguments.archive_dir, arguments.line_break)
 
@@ -53,8 +70,8 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _options(arguments: argparse.Namespace) -> dict[str, object]:
-    names = ("output", "strict", "newline_column", "record_length")
-    return {name: getattr(arguments, name) for name in names if getattr(arguments, name)}
+    names = ("output", "strict", "newline_column", "record_length", "close_day")
+    return {name: value for name, value in vars(arguments).items() if name in names and value}
 
 
 def _thresholds(arguments: argparse.Namespace) -> Thresholds:
@@ -81,6 +98,13 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--answers", action="store_true", help="also find the top earner, top spender and row counts")
     export.set_defaults(command=_export)
 
+    update = commands.add_parser("update", parents=[shared], help="apply new deliveries and export the audience again")
+    update.add_argument("input_dir", help="folder with a sub-folder of files for each day, such as 2024-01-31")
+    update.add_argument("output", help="folder for the archive, the tables, the history and the export")
+    update.add_argument("--stored", metavar="DIR", help="folder with the five tables that the first run starts from")
+    update.add_argument("--until", type=date.fromisoformat, metavar="DAY", help="leave later days for another run")
+    update.set_defaults(command=_update)
+
     archive = commands.add_parser("archive", parents=[session], help="add delivered files to the feed tables")
     archive.add_argument("input_dir", help="folder with files of any of the five feeds")
     archive.add_argument("archive_dir", help="folder of the feed tables, which the loaders and merges read")
@@ -92,7 +116,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir", help="folder with the stored tables, or the one that an export staged")
     run.add_argument("--output", help="folder for what the job itself writes and keeps between runs")
     run.add_argument("--save", help="new folder for the result as Parquet; without it the first rows are shown")
+    run.add_argument("--close-day", action="store_true", help="declare the last day complete and raise its alerts")
     run.set_defaults(command=_run)
 
+    unused = commands.add_parser("unused", parents=[session], help="list the superseded layers, which may be deleted")
+    unused.add_argument("folder", help="folder of tables that a merge, a stream or an update keeps")
+    unused.set_defaults(command=_unused)
+
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
     return parser

@@ -3,8 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from kinfold.operators.frames import stack
 from kinfold.plans.audience import answers, campaigns, income, reports
+from kinfold.plans.audience.recurring import run_deliveries
 from kinfold.plans.audience.selection import Audience
 from kinfold.plans.audience.tallies import member_tallies
 from kinfold.plans.ledger.entries import account_spend, entries
@@ -93,6 +96,31 @@ def answers_from_files(
     )
 
 
+def recurring_audience_run(
+    spark: SparkSession,
+    data_dir: str,
+    thresholds: Thresholds = DEFAULTS,
+    output: str | None = None,
+    strict: bool = False,
+    newline_column: bool = False,
+) -> DataFrame:
+    """Apply the archived deliveries day by day, each feed's under one name, and record who was in the audience when.
+
+    A first run stops halfway through the days, so that a restart is proven before the job is scheduled.
+    """
+    tables, input_dir = StoredTables(spark, data_dir), temporary_folder(spark, "restored")
+
+    def restore(layout: layouts.Layout) -> None:
+        restore_feed(tables[layout.feed], input_dir, layout, dated=True, as_name=f"{layout.file_prefix}.dat")
+
+    side_by_side(spark, restore, layouts.FEEDS)
+    records = stack(tables[layout.feed] for layout in layouts.FEEDS)
+    (halfway,) = records.agg(F.percentile_approx("received_on", 0.5)).first()
+    folders, options = (input_dir, output or scratch_folder(spark, "recurring")), {"stored": tables, "strict": strict}
+    run_deliveries(spark, *folders, thresholds, until=halfway, newline_column=newline_column, **options)
+    return run_deliveries(spark, *folders, thresholds, newline_column=newline_column, **options)
+
+
 def customer_audience(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULTS, output: str | None = None
 ) -> DataFrame:

@@ -29,9 +29,14 @@ class MaintainedTable:
     start: Callable[[Draft, Tables], None]
     merge: Callable[[Draft, Tables], None]
 
-    @short_lived_tables()
     def update(self, versions: Versions, tables: Tables) -> DataFrame:
-        """Merge in the archived files that the table has not seen, and return it. Without any, nothing is written.
+        """The table after :meth:`catch_up`."""
+        self.catch_up(versions, tables)
+        return versions.read("rows")
+
+    @short_lived_tables()
+    def catch_up(self, versions: Versions, tables: Tables) -> None:
+        """Merge in the archived files that the table has not seen. Without any, nothing is written.
 
         Only the first run reads the stored tables. Beside ``rows``, a version has the ``files`` merged so far,
         their records under each feed's name, and the ``quarantine``. All of that is published at once, so a
@@ -47,7 +52,6 @@ class MaintainedTable:
         if not pending.isEmpty():
             with versions.draft() as draft:
                 self.merge(draft, self._stage(draft, tables, draft.append("files", pending)))
-        return versions.read("rows")
 
     def _stage(self, draft: Draft, tables: Tables, files: DataFrame) -> Tables:
         def parse(layout: Layout) -> DataFrame:
