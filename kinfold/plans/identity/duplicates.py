@@ -1,7 +1,8 @@
 """Accounts of one source that share an identity, counted without listing the pairs.
 
-Accounts that share the same set of identities are of one *kind*. They have the same twins, so each kind is worked
-out once and counts for all its accounts.
+Accounts that hold the same set of *crowded* identities are of one *kind*. Those give them the same twins, so each kind
+is worked out once and counts for all its accounts. A rare identity adds its few other holders one by one, unless a
+crowded one has counted them already.
 """
 
 from pyspark.sql import DataFrame
@@ -13,11 +14,16 @@ from kinfold.operators.joins import lookup_join, pair_join
 from kinfold.plans.identity.records import account, is_complete
 from kinfold.workspace import materialize
 
+# An identity with more holders than this is crowded.
+FEW_HOLDERS = 32
+
 # A kind with up to this many identities is counted through their subsets, 63 at most.
 FEW_IDENTITIES = 6
 
 
-def duplicate_accounts(records: DataFrame, few_identities: int = FEW_IDENTITIES) -> DataFrame:
+def duplicate_accounts(
+    records: DataFrame, few_identities: int = FEW_IDENTITIES, few_holders: int = FEW_HOLDERS
+) -> DataFrame:
     """Each account that shares a complete identity with a lower id of its source.
 
     ``keep_id`` is the lowest such twin and ``twins`` the number of distinct ones, lower or higher.
@@ -33,21 +39,35 @@ def duplicate_accounts(records: DataFrame, few_identities: int = FEW_IDENTITIES)
         .where(F.col("holders") > 1)
     )
     shared = materialize(lookup_join(holdings, contested, ["identity"]))
+    crowded, rare = shared.where(F.col("holders") > few_holders), shared.where(F.col("holders") <= few_holders)
+    others = rare.select("identity", F.col("account").alias("twin"))
+    pairs = rare.join(others, "identity").where("account != twin").select("account", "twin").distinct()
+    in_crowds = [] if crowded.isEmpty() else _twins_in_crowds(crowded, pairs, few_identities)
+    accounts = stack([shared, pairs.withColumn("twins", F.lit(1)), *in_crowds]).groupBy("account")
+    counted = accounts.agg(F.min("lowest").alias("keep_id"), F.sum("twins").alias("twins"))
+    return counted.where(F.col("keep_id") < F.col("account.id")).select("account.*", "keep_id", "twins")
+
+
+def _twins_in_crowds(crowded: DataFrame, pairs: DataFrame, few_identities: int) -> list[DataFrame]:
+    """Numbers of ``twins`` that add up per account: those of its kind, less the ``pairs`` that are among them."""
     # 128 bits name a set of any size, without gathering it.
     kind = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "identity")) for seed in range(2))).alias("kind")
-    owners = shared.groupBy("account").agg(F.min("lowest").alias("keep_id"), F.count("*").alias("identities"), kind)
-    kinds = materialize(
-        lookup_join(shared, owners, ["account"])
-        .groupBy("kind", "identity", (F.col("identities") > few_identities).alias("is_wide"))
-        .agg(F.count("*").alias("accounts"))
-    )
-
+    owners = materialize(crowded.groupBy("account").agg(kind, (F.count("*") > few_identities).alias("is_wide")))
+    holdings = lookup_join(crowded, owners, ["account"]).groupBy("kind", "identity", "is_wide")
+    kinds = materialize(holdings.agg(F.count("*").alias("accounts")))
     counts = _holders_by_subsets(kinds.where("NOT is_wide"))
     if not kinds.where("is_wide").isEmpty():
         counts = stack([counts, _holders_through_wide_kinds(kinds)])
-    twins = counts.groupBy("kind").agg((F.sum("holders") - 1).alias("twins"))
-    later = owners.where(F.col("keep_id") < F.col("account.id"))
-    return lookup_join(later, twins, ["kind"]).select("account.*", "keep_id", "twins")
+    of_kind = lookup_join(owners, counts.groupBy("kind").agg((F.sum("holders") - 1).alias("twins")), ["kind"])
+
+    both = ["kind", "twin_kind"]
+    typed = lookup_join(pairs, owners.select("account", "kind"), ["account"])
+    typed = materialize(lookup_join(typed, owners.select("account", "kind").toDF("twin", "twin_kind"), ["twin"]))
+    held = kinds.select("kind", "identity")
+    probes = lookup_join(typed.select(*both).distinct(), held, ["kind"])
+    overlapping = lookup_join(probes, held.toDF("twin_kind", "identity"), ["twin_kind", "identity"], "semi")
+    covered = lookup_join(typed, overlapping.select(*both).distinct(), both, "semi")
+    return [of_kind, covered.withColumn("twins", F.lit(-1))]
 
 
 def _holders_by_subsets(kinds: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 from datetime import date
+from unittest import mock
 
 import pytest
 
@@ -47,12 +48,12 @@ def test_near_duplicates_are_true_and_nearly_all_found(spark, request, data):
     assert found.total() >= 0.97 * true.total() > 0
 
 
-@pytest.mark.parametrize("few_identities", [1, 3, duplicates.FEW_IDENTITIES])
-def test_twins_are_counted_once_however_many_identities_they_share(spark, tmp_path, few_identities):
+@pytest.mark.parametrize("limits", [(1, 1), (3, 1), (duplicates.FEW_IDENTITIES, 1), (3, 9), ()])
+def test_twins_are_counted_once_however_many_identities_they_share(spark, tmp_path, limits):
     draw = random.Random(1)
     holdings = [(number, draw.randrange(25)) for number in range(60) for _ in range(draw.choice([1, 2, 3, 5, 12]))]
     data_dir = write_tables(tmp_path, b_customers=[(number, *person(f"N{name}")) for number, name in holdings])
-    result = duplicates.duplicate_accounts(clean_records(StoredTables(spark, data_dir)), few_identities)
+    result = duplicates.duplicate_accounts(clean_records(StoredTables(spark, data_dir)), *limits)
     assert_matches_definition(result, data_dir, "duplicate_accounts")
 
 
@@ -62,6 +63,17 @@ def test_many_accounts_on_the_same_many_identities_are_counted_without_their_pai
     assert bag(jobs.duplicate_accounts(spark, data_dir)) == bag(("B", one, 0, 19_999) for one in accounts[1:])
 
 
+def test_a_rare_identity_does_not_make_an_account_a_kind_of_its_own(spark, tmp_path):
+    names, accounts = range(duplicates.FEW_IDENTITIES + 1), range(20_000)
+    rows = [(one, *person(f"N{name}")) for one in accounts for name in names]
+    rows += [(one, *person(f"Pair{(one + 1) // 2}")) for one in range(20_001)]
+    with mock.patch.object(duplicates, "pair_join", wraps=duplicates.pair_join) as paired:
+        found = bag(jobs.duplicate_accounts(spark, write_tables(tmp_path, b_customers=rows)))
+    last = [("B", 19_999, 0, 20_000), ("B", 20_000, 19_999, 1)]
+    assert found == bag([*(("B", one, 0, 19_999) for one in accounts[1:-1]), *last])
+    assert paired.call_args.args[0].count() == len(names)
+
+
 def test_each_rule_is_scored_on_the_latest_verdict_of_each_pair(spark, tmp_path):
     day, later = date(2023, 1, 1), date(2023, 1, 2)
     reviews = [
