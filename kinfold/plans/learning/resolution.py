@@ -1,6 +1,6 @@
 """An audience of people as the learned matcher sees them, so that misspelt accounts pool their spend."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.functions.identity import IDENTITY, NAME, joined_fields
@@ -25,11 +25,15 @@ from kinfold.workspace import materialize
 # Links form chains, so one wrong link can merge two whole people. It takes more than even odds to make one.
 LINK_PROBABILITY = 0.8
 
+# More namesakes than this in a district are not all paired, but only as far as their addresses allow a link.
+FEW_NAMESAKES = 32
+_NAMESAKES = ("one_name", "other_name", "district")
+
 # Identities that agree in all columns of one of these blocks are worth showing to the matcher.
 _BLOCKS = (
     ("one_name", "other_name", "street_address"),
     ("one_name", "other_name", "postcode"),
-    ("one_name", "other_name", "district"),
+    _NAMESAKES,
     ("fname", "street_address", "postcode"),
     ("initial", "lname", "street_address"),
 )
@@ -99,7 +103,11 @@ def people_audience(tables: Tables, people: DataFrame, thresholds: Thresholds) -
 
 
 def _block_candidates(identities: DataFrame) -> DataFrame:
-    """All pairs of identities that share a block, and each such identity with itself."""
+    """The pairs of identities that share a block and may link, and each such identity with itself."""
+
+    def key(block: tuple[str, ...]) -> Column:
+        return F.when(all_present(block), F.xxhash64(F.lit(_BLOCKS.index(block)), *block))
+
     keyed = identities.select("*", "record.*").withColumns(
         {
             "one_name": F.when(all_present(NAME), F.least(*NAME)),
@@ -107,17 +115,49 @@ def _block_candidates(identities: DataFrame) -> DataFrame:
             "initial": F.substring("fname", 1, 1),
         }
     )
-    keys = [F.when(all_present(block), F.xxhash64(F.lit(number), *block)) for number, block in enumerate(_BLOCKS)]
-    members = keyed.select("record", "account", F.explode(F.array_compact(F.array(*keys))))
-    met = pair_join(members.toDF("one_record", "a", "block"), members.toDF("other_record", "b", "block"), ["block"])
-    return met.where(F.col("one_record") <= F.col("other_record")).drop("block")
+    members = keyed.select("record", "account", F.explode(F.array_compact(F.array(*map(key, _BLOCKS)))).alias("block"))
+    namesakes = keyed.groupBy(key(_NAMESAKES).alias("block")).count().dropna()
+    crowds = materialize(namesakes.where(F.col("count") > FEW_NAMESAKES).select("block"))
+    found = []
+    if not crowds.isEmpty():
+        found.append(_at_like_addresses(materialize(lookup_join(members, crowds, ["block"], "semi"))))
+        members = lookup_join(members, crowds, ["block"], "anti")
+    return stack([*found, _meet(members, members).where(F.col("one_record") <= F.col("other_record"))])
+
+
+def _meet(ones: DataFrame, others: DataFrame) -> DataFrame:
+    sides = ones.select("record", "account", "block"), others.select("record", "account", "block")
+    met = pair_join(sides[0].toDF("one_record", "a", "block"), sides[1].toDF("other_record", "b", "block"), ["block"])
+    return met.drop("block")
+
+
+def _at_like_addresses(namesakes: DataFrame) -> DataFrame:
+    """Each namesake with itself, with those in a like street and, if it lacks street or postcode, with all.
+
+    Those that share a postcode or the very same street meet in other blocks. All the rest plainly live elsewhere.
+    """
+    alone = namesakes.selectExpr("record AS one_record", "account AS a", "record AS other_record", "account AS b")
+    unplaced = _meet(namesakes.where(~all_present(["record.street_address", "record.postcode"])), namesakes)
+
+    residents = namesakes.withColumn("text", F.col("record.street_address")).dropna(subset="text")
+    streets = materialize(residents.select("block", "text").distinct())
+    lengths = streets.groupBy("block").agg(F.collect_set(F.length("text")).alias("lengths"))
+    shorter = F.explode(F.filter("lengths", lambda length: length < F.length("text"))).alias("length")
+    cut = lookup_join(streets, lengths, ["block"]).select("block", "text", shorter)
+    cut = cut.select("block", F.left("text", "length").alias("left_text"), F.col("text").alias("right_text"))
+    cut_off = lookup_join(cut, streets.toDF("block", "left_text"), ["block", "left_text"], "semi")
+    return stack([alone, unplaced, _holders(stack([cut_off, pairs_within_two_edits(streets, ["block"])]), residents)])
 
 
 def _typo_candidates(identities: DataFrame) -> DataFrame:
     """All pairs of identities in one postcode whose names and street are a typing error apart."""
     usable = identities.select("*", "record.*").where(all_present([*NAME_AND_STREET, "postcode"]))
-    texts = usable.select("record", "account", "postcode", joined_fields(NAME_AND_STREET).alias("text"))
-    pairs = pairs_within_two_edits(materialize(texts.select("postcode", "text").distinct()), ["postcode"])
-    for side in (("one_record", "a", "postcode", "left_text"), ("other_record", "b", "postcode", "right_text")):
-        pairs = pair_join(materialize(pairs), texts.toDF(*side), side[2:])
-    return pairs
+    texts = usable.withColumns({"block": F.col("postcode"), "text": joined_fields(NAME_AND_STREET)})
+    return _holders(pairs_within_two_edits(materialize(texts.select("block", "text").distinct()), ["block"]), texts)
+
+
+def _holders(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs of identities behind pairs of a ``left_text`` and a ``right_text`` of one ``block``."""
+    for side in (("one_record", "a", "block", "left_text"), ("other_record", "b", "block", "right_text")):
+        pairs = pair_join(materialize(pairs), texts.select("record", "account", "block", "text").toDF(*side), side[2:])
+    return pairs.select("one_record", "a", "other_record", "b")

@@ -1,6 +1,7 @@
 """Models are accurate on held-out rows, and those rows' outcomes do not reach them."""
 
 import math
+import random
 from datetime import date
 from decimal import Decimal
 
@@ -137,6 +138,33 @@ def test_ids_decide_no_group_and_namesakes_stay_apart(spark, tmp_path, trained):
     assert dict(people.select("id", "person_id").collect()) == expected
 
 
+def namesake_candidates(spark, folder, addresses):
+    rows = [(number, *person("Nowak", street, "Jan", postcode)) for number, (street, postcode) in enumerate(addresses)]
+    comparable = matcher.comparable_records(clean_records(StoredTables(spark, write_tables(folder, b_customers=rows))))
+    return resolution._block_candidates(comparable.select("account", matcher.record()))
+
+
+def test_a_crowd_of_namesakes_loses_no_pair_that_could_link(spark, tmp_path, monkeypatch):
+    # Made-up streets: misspelt, cut off, different and missing.
+    streets = ["Długa 1", "Dluga 17", "Długa 17 oficyna", "Dlug", "Polna 3", "Rolna 8", "Ogrodowa 12", "Krótka 5", None]
+    chance = random.Random(0)
+    addresses = [(chance.choice(streets), chance.choice([*map(str, range(90001, 90020)), None])) for _ in range(60)]
+
+    def linkable(few_namesakes):
+        monkeypatch.setattr(resolution, "FEW_NAMESAKES", few_namesakes)
+        pairs = matcher.with_record_features(namesake_candidates(spark, tmp_path / str(few_namesakes), addresses))
+        return set(map(frozenset, pairs.where("name_elsewhere = 0").select("a", "b").collect()))
+
+    assert linkable(5) == linkable(100)
+
+
+def test_namesakes_at_different_addresses_make_no_pairs(spark, tmp_path):
+    chance = random.Random(0)
+    addresses = [("".join(chance.choices("ABCDEFGHIJKLMNOP", k=18)), str(10_000 + number)) for number in range(20_000)]
+    candidates = namesake_candidates(spark, tmp_path, addresses)
+    assert candidates.agg(F.count("*"), F.count_if(F.col("a") != F.col("b"))).first() == (5 * len(addresses), 0)
+
+
 def test_predicted_incomes_beat_the_median(spark, medium_data):
     rows = frame(jobs.learn_missing_income(spark, medium_data))
     train, test = rows[rows.data_role == "train"], rows[rows.data_role == "test"]
