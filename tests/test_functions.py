@@ -1,5 +1,6 @@
 """Text, number and date expressions against hand-made cases and plain Python."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from decimal import Decimal
 from itertools import product
@@ -12,6 +13,7 @@ from kinfold.functions.identity import IDENTITY
 from kinfold.functions.numbers import PRICE, parse_number
 from kinfold.functions.text import pad_postcode, split_delimited, squeeze, trim
 from kinfold.plans.identity.records import clean_records
+from kinfold.session import temporary_settings
 from kinfold.sources.charsets import CHARSETS, EBCDIC_8859_2, ISO_8859_2, WINDOWS_1250, with_decoded
 from kinfold.sources.tables import StoredTables
 from tests.support import bag
@@ -120,3 +122,13 @@ def test_cleaning_twice_changes_nothing(spark, awkward_data):
         for source, table in zip("ABC", ("a_customers", "b_customers", "cust_info"))
     }
     assert bag(clean_records(again)) == bag(once)
+
+
+def test_temporary_settings_of_two_threads_overlap_and_the_last_restores_them(spark):
+    name = "spark.sql.debug.maxToStringFields"
+    before, other_block = spark.conf.get(name), temporary_settings(spark, {name: "8"})
+    with temporary_settings(spark, {name: "7"}), ThreadPoolExecutor(1) as other_thread:
+        other_thread.submit(other_block.__enter__).result(timeout=60)
+    assert spark.conf.get(name) == "8"
+    other_block.__exit__(None, None, None)
+    assert spark.conf.get(name) == before
