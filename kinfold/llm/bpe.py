@@ -10,6 +10,7 @@ differently beside a letter or digit that was added since. Decoding gives the te
 import base64
 import codecs
 import os
+import re
 import struct
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
@@ -29,6 +30,18 @@ from kinfold.llm.columns import text_or_empty, with_fields
 # How the GPT-2 family cuts text into pre-tokens: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits added to Unicode after version 16.0. Pre-tokens go by that version, as tiktoken's do.
+_LATE_RANGES = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686
+    16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2
+    1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5
+    1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_LATE_CLASS = "".join("-".join(chr(int(end, 16)) for end in ends.split("-")) for ends in _LATE_RANGES.split())
+# Testing one wide range first spares most characters the many narrow ones.
+_LATE_CHARACTER = re.compile(f"[{_LATE_CLASS[0]}-{_LATE_CLASS[-1]}](?<=[{_LATE_CLASS}])")
+
 # Byte b is written U+0100 + b: all letters, so that SentencePiece takes none for a space or a control.
 _BYTE_LETTERS = "".join(chr(0x100 + byte) for byte in range(256))
 _LETTER_BYTES = {0x100 + byte: byte for byte in range(256)}
@@ -120,14 +133,20 @@ class _Encoder(dict):
     def __init__(self, tokenizer: ByteBpe):
         self._processor = sentencepiece.SentencePieceProcessor(model_proto=tokenizer.model)
         self._unknown = self._processor.unk_id()
-        self._split = regex.compile(tokenizer.pattern).findall
+        self._pattern = regex.compile(tokenizer.pattern)
         self._held_bytes = 0
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        packed = [b"".join(map(self.__getitem__, self._split(text, concurrent=False))) for text in texts.to_pylist()]
+        packed = [b"".join(map(self.__getitem__, self._split(text))) for text in texts.to_pylist()]
         bounds = bounds_of([len(ids) // 4 for ids in packed]).astype(np.int32)
         return pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(packed), np.int32))
 
+    def _split(self, text: str) -> list[str]:
+        masked, count = _LATE_CHARACTER.subn("\ufffd", text)
+        if count:
+            return [text[found.start() : found.end()] for found in self._pattern.finditer(masked)]
+        return self._pattern.findall(text, concurrent=False)
+
     def __missing__(self, pre_token: str) -> bytes:
         if self._held_bytes > _MEMO_BYTES:
             self.clear()

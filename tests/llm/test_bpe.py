@@ -6,10 +6,11 @@ import os
 import random
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import tiktoken
 
-from kinfold.llm import jobs
+from kinfold.llm import bpe, jobs
 from kinfold.llm.bpe import SPLIT_PATTERN, ByteBpe, serialise_model
 from tests.llm.corpora import ODD_TEXTS, assert_clashes_survive, documents, prose, stored_texts, with_clashes
 from tests.support import bag
@@ -57,3 +58,12 @@ def test_the_job_digests_the_same_ids_and_bytes(spark, small_data, expected_ids)
 
     expected = [(number, *digests(text)) for number, text in stored_texts(small_data).items()]
     assert bag(jobs.bpe_round_trip(spark, small_data)) == bag(expected)
+
+
+def test_every_code_point_is_a_letter_or_digit_just_where_tiktoken_takes_it_for_one():
+    everything = "".join(chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000)
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    for pattern in (r"\p{L}", r"\p{N}", r"\s"):
+        expected = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        encoded = bpe._Encoder(ByteBpe(serialise_model(ranks), pattern)).encode(pa.array([everything]))
+        assert encoded.to_pylist() == [expected.encode_ordinary(everything)]
