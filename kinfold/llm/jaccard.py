@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from kinfold.llm.arrays import PIECE_BYTES, bounds_of, ranges, run_bounds, slices, whole_groups
 from kinfold.llm.columns import DOCUMENT, document_key, pack, text_or_empty, unpack
 from kinfold.llm.commonness import Levels, level_of, map_with_levels
+from kinfold.llm.fetching import fetch_texts
 from kinfold.llm.ordering import one_per_document
 from kinfold.llm.scratch import self_contained
 from kinfold.llm.shingles import PastMeetings, ShingleSets, spanning_links
@@ -195,7 +196,7 @@ def _links(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFr
 
     agendas = stack([small, crowded, trials]).groupBy("node").agg(F.collect_list(F.struct("meeting", "indexed")))
     wanted = materialize(nodes.select("node", *DOCUMENT).join(agendas.toDF("node", "agenda"), "node"))
-    verify = partial(_verify, similarity, materialize(texts.join(wanted, DOCUMENT).drop(*DOCUMENT)))
+    verify = partial(_verify, similarity, materialize(fetch_texts(texts, wanted).drop(*DOCUMENT)))
     if crowds.isEmpty():
         return verify(small)
     connected = materialize(connected_components(verify(trials)).select("node", "component"))
