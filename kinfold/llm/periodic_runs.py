@@ -42,9 +42,9 @@ def find_runs(docs: DataFrame, min_words: int = 12, text: str = "text") -> DataF
     Words lie between ASCII white space and are numbered from 0. A run has a ``start``, a ``length`` and a smallest
     ``period``, all in words. It is at least ``min_words`` and two periods long, and no neighbouring word extends it.
     Runs may overlap and nest. ``collapsed`` joins with single spaces the words that no run holds after its first
-    period. A null text is an empty one: it has no runs and collapses to ''. A text of n words takes about n log n
-    steps and bytes. Rows are treated alone, so repeated rows get equal results and nothing is shuffled. The new
-    columns replace any of the same name; other columns, and empty tables, pass through.
+    period. A null text is an empty one: it has no runs and collapses to ''. A text may be of any length, and
+    takes up to some 400 bytes a word. Rows are treated alone, so repeated rows get equal results and nothing is
+    shuffled. The new columns replace any of the same name; other columns, and empty tables, pass through.
     """
 
     @F.arrow_udf(_RESULT)

@@ -54,7 +54,8 @@ def plain_verdict(text, penalty=24 * 256):
     paths = dict.fromkeys(possible, (0, []))
     for score in scores:
         lead, leading = max(paths.values(), key=lambda path: path[0])
-        entering = {lang: path if path[0] >= lead - penalty else (lead - penalty, leading) for lang, path in paths.items()}
+        switched = lead - penalty, leading
+        entering = {lang: path if path[0] >= switched[0] else switched for lang, path in paths.items()}
         paths = {lang: (total + score[lang], [*path, lang]) for lang, (total, path) in entering.items()}
     _, labels = max(paths.values(), key=lambda path: path[0])
     winner = max(labels, key=labels.count)
@@ -145,7 +146,8 @@ def test_counts_do_not_depend_on_windows_or_on_how_many_a_task_holds():
     def counted():
         batch = pa.record_batch({"text": [" ".join(texts) for texts in LESSONS.values()], "lang": list(LESSONS)})
         parts = pa.Table.from_batches(language._count_features(ALPHABET, [batch, batch]))
-        return bag(row.values() for row in parts.group_by(["lang", "feature"]).aggregate([("count", "sum")]).to_pylist())
+        totals = parts.group_by(["lang", "feature"]).aggregate([("count", "sum")])
+        return bag(row.values() for row in totals.to_pylist())
 
     at_once = counted()
     with mock.patch.multiple(language, _WINDOW_CHARS=500, _HELD_COUNTS=2000):
