@@ -12,7 +12,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
-from urllib.parse import quote, unquote, urlsplit
+from urllib.parse import quote, unquote
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ from kinfold.operators.frames import select_once
 from kinfold.operators.joins import lookup_join
 from kinfold.sources.filesystem import arrow_path, list_names, make_folder, starts_with
 from kinfold.sources.layouts import Layout
+from kinfold.workspace import materialize
 
 BYTES_PER_RANGE = 32 * 1024 * 1024
 _RANGES_PER_TASK = 4
@@ -63,19 +64,19 @@ def feed_paths(spark: SparkSession, input_dir: str, layout: Layout) -> list[str]
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Lines in any single-byte charset. The text reader splits large files and leaves the bytes alone.
 
-    It does drop a byte order mark that opens a file, so the few such files are read in ranges instead.
+    It does drop a byte order mark that opens a file, so such files are read in ranges instead.
     """
     text = _open(spark, "text", paths)
+    lines = text.select(*_ORIGIN, "uri", F.col("value").cast("binary").alias("raw_bytes"))
     uris = text.inputFiles()
-    if len(uris) <= _FEW_FILES:
-        marked = [uri for uri in uris if starts_with(spark, unquote(uri), _BYTE_ORDER_MARK)]
-    else:
-        marked = [row.uri for row in list_files(spark, paths).mapInArrow(_marked_files, "uri string").collect()]
-    is_marked = F.parse_url("uri", F.lit("PATH")).isin([urlsplit(uri).path for uri in marked])
-    lines = text.where(~is_marked).select(*_ORIGIN, F.col("value").cast("binary").alias("raw_bytes"))
-    if marked:
-        lines = lines.unionByName(read_ranges(file_ranges(list_files(spark, paths).where(is_marked))).drop("place"))
-    return lines
+    if len(uris) <= _FEW_FILES and not any(starts_with(spark, unquote(uri), _BYTE_ORDER_MARK) for uri in uris):
+        return lines.drop("uri")
+    listed = list_files(spark, paths)
+    marked = materialize(listed.mapInArrow(_marked_files, listed.schema))
+    if marked.isEmpty():
+        return lines.drop("uri")
+    plain = lookup_join(lines, marked.select("uri"), ["uri"], "anti").drop("uri")
+    return plain.unionByName(read_ranges(file_ranges(marked)).drop("place"))
 
 
 def read_fixed_records(
@@ -157,7 +158,7 @@ def restore_feed(
     if as_name:
         folders.insert(-1, "archived_as")
         records = records.withColumns({"archived_as": F.col("file_name"), "file_name": F.lit(as_name)})
-        # Spark would drop a constant from the sort, and then sort the rows again without their line ids.
+        # Hides that the name is a constant, so that it stays in the sort and the writer need not sort again.
         records = select_once(records, "*")
     ordered = records.sortWithinPartitions(*folders, "line_id")
     if layout.record_length:
@@ -203,7 +204,7 @@ def _marked_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for number, path in enumerate(batch["path"].to_pylist()):
             with _open_file(path) as file:
                 if file.read(len(_BYTE_ORDER_MARK)) == _BYTE_ORDER_MARK:
-                    yield batch.select(["uri"]).slice(number, 1)
+                    yield batch.slice(number, 1)
 
 
 def _read_ranges(record_length: int | None, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
