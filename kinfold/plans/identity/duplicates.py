@@ -52,8 +52,9 @@ def _twins_in_crowds(crowded: DataFrame, pairs: DataFrame, few_identities: int)
     """Numbers of ``twins`` that add up per account: those of its kind, less the ``pairs`` that are among them."""
     # 128 bits name a set of any size, without gathering it.
     kind = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "identity")) for seed in range(2))).alias("kind")
-    owners = materialize(crowded.groupBy("account").agg(kind, (F.count("*") > few_identities).alias("is_wide")))
-    holdings = lookup_join(crowded, owners, ["account"]).groupBy("kind", "identity", "is_wide")
+    head = F.max(F.struct("holders", "identity"))["identity"].alias("head")
+    owners = materialize(crowded.groupBy("account").agg(kind, head, (F.count("*") > few_identities).alias("is_wide")))
+    holdings = lookup_join(crowded, owners, ["account"]).groupBy("kind", "identity", "head", "is_wide")
     kinds = materialize(holdings.agg(F.count("*").alias("accounts")))
     counts = _holders_by_subsets(kinds.where("NOT is_wide"))
     if not kinds.where("is_wide").isEmpty():
@@ -84,14 +85,25 @@ def _holders_by_subsets(kinds: DataFrame) -> DataFrame:
 
 
 def _holders_through_wide_kinds(kinds: DataFrame) -> DataFrame:
-    """Let the kinds with too many subsets meet all kinds that they share an identity with, themselves included."""
+    """Let the kinds with too many subsets meet all kinds that they share an identity with, themselves included.
+
+    Kinds with the same ``head``, their most crowded identity, are twins for certain, and are only added up.
+    """
+    distinct = kinds.drop("identity").distinct()
+    totals = distinct.groupBy("head").agg(
+        F.sum("accounts").alias("of_all"), F.sum(F.when(F.col("is_wide"), F.col("accounts"))).alias("of_wide")
+    )
+    certain = lookup_join(distinct, totals, ["head"]).selectExpr("kind", "if(is_wide, of_all, of_wide) AS holders")
+
     sized = F.struct("kind", "accounts")
-    wide = kinds.where("is_wide").select("identity", sized.alias("wide"))
-    met = pair_join(wide, kinds.select("identity", sized.alias("twin"), "is_wide"), ["identity"])
+    wide = kinds.where("is_wide").select("identity", "head", sized.alias("wide"))
+    twins = kinds.select("identity", F.col("head").alias("twin_head"), sized.alias("twin"), "is_wide")
+    apart = pair_join(wide, twins.select("identity", "twin_head").distinct(), ["identity"]).where("head != twin_head")
+    met = pair_join(materialize(apart), twins, ["identity", "twin_head"])
     for_wide, for_twin = (
         F.struct(f"{own}.kind", F.col(f"{other}.accounts").alias("holders"))
         for own, other in (("wide", "twin"), ("twin", "wide"))
     )
     # Two wide kinds meet twice, once from each end.
     counted = F.when(F.col("is_wide"), F.array(for_wide)).otherwise(F.array(for_wide, for_twin))
-    return met.drop("identity").distinct().select(F.inline(counted))
+    return stack([certain, met.drop("identity").distinct().select(F.inline(counted))])

@@ -63,15 +63,15 @@ def test_many_accounts_on_the_same_many_identities_are_counted_without_their_pai
     assert bag(jobs.duplicate_accounts(spark, data_dir)) == bag(("B", one, 0, 19_999) for one in accounts[1:])
 
 
-def test_a_rare_identity_does_not_make_an_account_a_kind_of_its_own(spark, tmp_path):
+def test_further_identities_do_not_make_the_accounts_of_a_crowd_meet_each_other(spark, tmp_path):
     names, accounts = range(duplicates.FEW_IDENTITIES + 1), range(20_000)
-    rows = [(one, *person(f"N{name}")) for one in accounts for name in names]
+    rows = [(one, *person(f"N{name}")) for one in accounts for name in (*names, f"Group{one // 40}")]
     rows += [(one, *person(f"Pair{(one + 1) // 2}")) for one in range(20_001)]
     with mock.patch.object(duplicates, "pair_join", wraps=duplicates.pair_join) as paired:
         found = bag(jobs.duplicate_accounts(spark, write_tables(tmp_path, b_customers=rows)))
     last = [("B", 19_999, 0, 20_000), ("B", 20_000, 19_999, 1)]
     assert found == bag([*(("B", one, 0, 19_999) for one in accounts[1:-1]), *last])
-    assert paired.call_args.args[0].count() == len(names)
+    assert [call.args[0].count() for call in paired.call_args_list] == [500 * (len(names) + 1), 0]
 
 
 def test_each_rule_is_scored_on_the_latest_verdict_of_each_pair(spark, tmp_path):
