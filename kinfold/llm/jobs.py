@@ -10,6 +10,7 @@ from kinfold.llm.bpe import ByteBpe
 from kinfold.llm.capture_index import capture_histories
 from kinfold.llm.columns import words
 from kinfold.llm.fingerprints import BottomK, to_hex
+from kinfold.llm.hard_negatives import Mining, mine_hard_negatives
 from kinfold.llm.jaccard import Similarity, similarity_classes
 from kinfold.llm.language import LanguageModel
 from kinfold.llm.line_dedup import LineMatch, dedup_lines
@@ -183,6 +184,11 @@ def fingerprints_under_edit(
     )
 
 
+def training_triplets(embeddings: DataFrame, anchor_step: int = 100, mining: Mining = Mining()) -> DataFrame:
+    """Positives and hard negatives for the vectors whose id is a multiple of ``anchor_step``, mined from all."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % anchor_step == 0, mining)
+
+
 def document_tokens(
     spark: SparkSession,
     data_dir: str,

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from kinfold.llm import jobs
 from kinfold.llm.hard_negatives import Mining, VerticalBlock, mine_hard_negatives
 from tests.llm.corpora import with_clashes
 from tests.support import bag
@@ -65,7 +66,7 @@ def test_triplets_equal_brute_force_across_blocks_with_ties_and_odd_rows(spark,
     vectors = with_clashes(spark.createDataFrame(rows, SCHEMA), "rank", "score", "vector", "is_anchor")
     expected = bag(brute_force(rows, 5, mining, window))
     assert len(expected) > 500
-    assert bag(mine_hard_negatives(vectors, F.col("vec_id") % 5 == 0, mining)) == expected
+    assert bag(jobs.training_triplets(vectors, 5, mining)) == expected
 
 
 def test_no_rows_or_no_anchors_give_no_triplets(spark):
