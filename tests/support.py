@@ -96,7 +96,7 @@ def rows_in(paths):
 
 def in_parallel(subtests, check, names):
     """One subtest per name. A job on small tables leaves most cores idle, so several run at a time."""
-    with ThreadPoolExecutor(5) as pool:
+    with ThreadPoolExecutor(8) as pool:
         for name, outcome in [(name, pool.submit(check, name)) for name in names]:
             with subtests.test(name):
                 outcome.result()

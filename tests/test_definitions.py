@@ -31,8 +31,8 @@ SKEW_AWARE = [
 ]
 
 
-def compare_all(spark, subtests, names, data_dir):
-    in_parallel(subtests, lambda name: assert_matches_definition(JOBS[name](spark, data_dir), data_dir, name), names)
+def compare(spark, name, data_dir):
+    assert_matches_definition(JOBS[name](spark, data_dir), data_dir, name)
 
 
 def every_other_key(sides, key, tile_side=None):
@@ -41,20 +41,23 @@ def every_other_key(sides, key, tile_side=None):
     return Crowds(key, materialize(hashes), tile_side=5)
 
 
-@pytest.mark.parametrize("data", ["medium_data", "awkward_data", "empty_data"])
 @pytest.mark.parametrize("module", sorted({job.__module__ for name, job in JOBS.items() if has_definition(name)}))
-def test_jobs_match_their_definitions(spark, subtests, request, module, data):
+def test_jobs_match_their_definitions(spark, subtests, medium_data, awkward_data, empty_data, module):
+    folders = {"medium": medium_data, "awkward": awkward_data, "empty": empty_data}
     names = [name for name, job in JOBS.items() if job.__module__ == module and has_definition(name)]
-    compare_all(spark, subtests, names, request.getfixturevalue(data))
+    cases = {f"{name} on {data} tables": (name, folders[data]) for name in names for data in folders}
+    in_parallel(subtests, lambda case: compare(spark, *cases[case]), cases)
 
 
 def test_the_plans_for_crowded_identities_match_them_too(spark, subtests, monkeypatch, awkward_data):
     for module in (selection, matching):
         monkeypatch.setattr(module, "has_crowded_key", lambda *_: True)
     monkeypatch.setattr(Crowds, "find", every_other_key)
-    compare_all(spark, subtests, SKEW_AWARE, awkward_data)
+    in_parallel(subtests, lambda name: compare(spark, name, awkward_data), SKEW_AWARE)
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if not has_definition(name)])
-def test_job_without_a_definition_copes_with_empty_tables(spark, empty_data, name):
-    assert len(JOBS[name](spark, empty_data).collect()) == (3 if name == "approx_source_overlap" else 0)
+def test_jobs_without_a_definition_cope_with_empty_tables(spark, subtests, empty_data):
+    def check(name):
+        assert len(JOBS[name](spark, empty_data).collect()) == (3 if name == "approx_source_overlap" else 0)
+
+    in_parallel(subtests, check, [name for name in JOBS if not has_definition(name)])

@@ -5,6 +5,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from kinfold.cli import main
 from kinfold.sources import versions as layered
 from kinfold.sources.versions import Versions
 from tests.support import bag
@@ -57,7 +58,7 @@ def test_layers_that_end_too_early_are_not_opened(spark, tmp_path):
     assert [versions.current().read("rows", since=f"2024-0{month}").count() for month in (1, 2, 3)] == [2, 1, 0]
 
 
-def test_only_a_writers_own_old_layers_are_retired(spark, tmp_path):
+def test_only_a_writers_own_old_layers_are_retired(spark, tmp_path, capsys):
     for writes in (1, 4):
         versions = Versions(spark, str(tmp_path), keep=2)
         for size in range(writes):
@@ -66,3 +67,5 @@ def test_only_a_writers_own_old_layers_are_retired(spark, tmp_path):
     assert versions.read("rows").count() == 3
     assert sorted(int(layer.name[:9]) for layer in (tmp_path / "rows").iterdir()) == [0, 3, 4]
     assert [int(Path(layer).name[:9]) for layer in versions.unused_layers()] == [0, 3]
+    main(["unused", str(tmp_path)])
+    assert capsys.readouterr().out.split() == versions.unused_layers()
