@@ -6,11 +6,10 @@ answer them with a byte apiece. Questions and answers travel packed, in one row
 """
 
 from collections.abc import Callable
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import zstandard
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from kinfold.llm.arrays import bounds_of, run_bounds
@@ -34,8 +33,8 @@ def map_with_levels(
 ) -> DataFrame:
     """Apply a function to the rows of each ``chunk``, and to the corpus-wide levels of their 64-bit hashes.
 
-    A bucket has 2**32 cells, of which it stores those in use. The few hashes that share a cell share its count, so a
-    level may be too high, but it is the same in every chunk.
+    A bucket has 2**32 cells, of which it stores those in use. The few hashes that share a cell share its count, and a
+    chunk reports at most 65,535 occurrences. So a level may be a little off, but it is the same in every chunk.
     """
 
     def cells_of(hashes: np.ndarray) -> np.ndarray:
@@ -49,7 +48,7 @@ def map_with_levels(
                 "chunk": np.full(len(bounds) - 1, chunk["chunk"][0].as_py()),
                 "bucket": (cells[bounds[:-1]] >> 32).view(np.int64),
                 "cells": _packed(cells.astype(np.uint32), bounds),
-                "counts": _packed(counts.astype(np.uint32), bounds),
+                "counts": _packed(np.minimum(counts, 2**16 - 1).astype(np.uint16), bounds),
             }
         )
 
@@ -65,18 +64,19 @@ def map_with_levels(
 
 
 def _answer(questions: pa.Table) -> pa.Table:
-    (cells, bounds), (counts, _) = (_unpacked(questions[name], np.uint32) for name in ("cells", "counts"))
+    (cells, bounds), (counts, _) = _unpacked(questions["cells"], np.uint32), _unpacked(questions["counts"], np.uint16)
     _, places = np.unique(cells, return_inverse=True)
     levels = level_of(np.bincount(places, counts))[places]
     return questions.select(["chunk", "bucket"]).append_column("levels", _packed(levels, bounds))
 
 
 def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    compress = zstandard.ZstdCompressor(level=1).compress
-    return pa.array([compress(values[start:end]) for start, end in pairwise(bounds.tolist())], pa.binary())
+    """Lists of numbers as their bytes. Nothing is done per list, since they get shorter as the buckets multiply."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
 
 
 def _unpacked(packed: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
-    parts = list(map(zstandard.ZstdDecompressor().decompress, packed.to_pylist()))
-    values = np.frombuffer(b"".join(parts), kind)
-    return values, bounds_of([len(part) // values.itemsize for part in parts])
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(packed)], packed.combine_chunks().cast(pa.binary())), b"")
+    values = np.frombuffer(joined[0].as_buffer(), kind)
+    return values, bounds_of(pc.binary_length(packed).to_numpy() // values.itemsize)
