@@ -22,6 +22,7 @@ from kinfold.llm.arrays import GOLDEN_RATIO, code_points, run_bounds, whole_grou
 from kinfold.llm.columns import DOCUMENT, SPACE, document_key, let, pack, text_or_empty, unpack
 from kinfold.llm.counts import count_cells
 from kinfold.llm.edits import later_variants
+from kinfold.llm.fetching import fetch_texts
 from kinfold.llm.jaccard import Similarity, are_similar
 from kinfold.llm.scratch import self_contained
 from kinfold.operators.frames import select_once, spread, stack
@@ -177,7 +178,7 @@ def _repeats(texts: DataFrame, match: LineMatch) -> DataFrame:
     def answers(lines: Column) -> Column:
         return F.transform("asked", lambda asked: asked.withField("line", lines[asked["line_no"]]))
 
-    fetched = _join_unbounded(texts, leads.where(F.size("asked") > 0), DOCUMENT).dropDuplicates(DOCUMENT)
+    fetched = fetch_texts(texts, leads.where(F.size("asked") > 0)).dropDuplicates(DOCUMENT)
     asked = materialize(fetched.select(*DOCUMENT, F.inline(let(F.split("text", "\n"), answers))))
     strips = F.ceil(F.col("lines") / match.tile_lines)
     # A line is copied once per strip, or else once per rare triple.
@@ -200,7 +201,7 @@ def _lines_of_copies(texts: DataFrame, leads: DataFrame, similarity: Similarity)
     """As ``near``, the numbers of all filled lines of the documents that are similar to one of their sources."""
     pairs = leads.select(F.struct(*DOCUMENT).alias("copy"), F.explode("sources").alias("source"))
     wanted = materialize(pairs.select(F.inline(F.array("copy", "source"))).distinct())
-    fetched = materialize(texts.join(wanted, DOCUMENT).select(F.struct(*DOCUMENT).alias("document"), "text").distinct())
+    fetched = materialize(fetch_texts(texts, wanted).select(F.struct(*DOCUMENT).alias("document"), "text").distinct())
     for side in ("copy", "source"):
         pairs = _join_unbounded(pairs, fetched.toDF(side, f"{side}_text"), [side])
     # A source of many copies is one key of that join, so the comparisons are dealt out anew.
@@ -231,7 +232,8 @@ def _divided(crowds: DataFrame, match: LineMatch) -> DataFrame:
 
     def narrowed(signature: int, line: str) -> np.ndarray:
         hashes = triples(signature, line)
-        places = np.lexsort((hashes, counts.value[hashes >> 64 - _TRIPLE_BITS]))[: _rare_triples(match.edits(len(line)))]
+        rare_first = np.lexsort((hashes, counts.value[hashes >> 64 - _TRIPLE_BITS]))
+        places = rare_first[: _rare_triples(match.edits(len(line)))]
         zones = np.add.outer([0, match.max_edits], places) // (4 * match.max_edits + 1)
         return np.unique(hashes[places].view(np.int64) + zones)
 
