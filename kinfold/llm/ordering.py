@@ -95,8 +95,9 @@ def _split_by_repeats(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
 
 def _in_ranges(rows: DataFrame) -> DataFrame:
     """Cut the circle of distinct documents into ranges. The first of each is also a guest in the range before."""
-    count = _RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    sample = rows.select(*DOCUMENT).orderBy(F.xxhash64(*DOCUMENT)).take(count * _SAMPLES_PER_RANGE)
+    samples = _SAMPLES_PER_RANGE * _RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    # The keys are distinct, so their hashes pick about that many, however large the table is.
+    sample = rows.select(*DOCUMENT).where(F.xxhash64(*DOCUMENT) % max(rows.count() // samples, 1) == 0).collect()
     firsts = sorted(sample)[::_SAMPLES_PER_RANGE] or [(0, 0)]
     # One string is quicker to hand to Spark than as many literals.
     parts = (F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<long>") for numbers in zip(*firsts))
