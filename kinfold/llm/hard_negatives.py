@@ -24,8 +24,11 @@ from kinfold.workspace import materialize
 # Bounds are worked out again after this many dimensions.
 _DIMENSIONS_PER_STEP = 16
 
-# Scores are summed as doubles, which hold whole numbers exactly up to here.
-_EXACT = 2**52
+# Doubles and singles hold whole numbers exactly up to here. Scans use singles where they can, to read half the bytes.
+_EXACT, _EXACT_IN_SINGLES = 2**52, 2**24
+
+# While more than this share of a block's rows are candidates, reading whole dimensions is cheaper than picking them.
+_MOST_ROWS = 0.75
 
 # A table is not cut into blocks smaller than this merely to keep more cores busy.
 _FEW_ROWS = 4096
@@ -137,7 +140,7 @@ class _Grid:
             return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
 
         def scan(rows: pa.Table, asking: pa.Table) -> pa.Table:
-            hits = np.array(list(_hits(rows, asking, count, same_label)), np.int64).reshape(-1, 4)
+            hits = np.fromiter(_hits(rows, asking, count, same_label), (np.int64, 4))
             return pa.table(list(hits.T), ["anchor_id", "window_id", "id", "score"])
 
         by_row, by_anchor = ("row_block", self.row_blocks), ("anchor_block", self.anchor_blocks)
@@ -164,9 +167,9 @@ class VerticalBlock:
     """Whole-number vectors held a dimension at a time, with the least and greatest value of each dimension."""
 
     def __init__(self, vectors: pa.ListArray):
-        lengths = vectors.value_lengths().to_numpy()
-        self._columns = np.zeros((lengths.max(), len(vectors)))
-        self._columns[ranges(0, lengths), owners(bounds_of(lengths))] = vectors.flatten().to_numpy()
+        lengths, components = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy().astype(float)
+        self._columns = np.zeros((lengths.max(), len(vectors)), _exact_type(np.abs(components).max(initial=0)))
+        self._columns[ranges(0, lengths), owners(bounds_of(lengths))] = components
         self._extremes = np.stack([self._columns.min(axis=1), self._columns.max(axis=1)])
         self.components_read = 0
 
@@ -180,30 +183,49 @@ class VerticalBlock:
         anchor, lows, highs = anchor[: len(self._columns)].astype(float), np.array(lows, float), np.array(highs, float)
         order = np.argsort(-np.abs(anchor), kind="stable")[: np.count_nonzero(anchor)]
         contributions = np.sort(self._extremes[:, order] * anchor[order], axis=0)
-        if np.abs(contributions).max(axis=0).sum() > _EXACT:
+        if (reach := np.abs(contributions).max(axis=0).sum()) > _EXACT:
             raise OverflowError("The components are too large for exact scores. Choose a smaller scale.")
 
-        rows = np.flatnonzero(candidates)
+        weights, rows = anchor.astype(_exact_type(reach)), np.flatnonzero(candidates)
         scores = np.zeros(len(rows))
         for read in range(0, len(order), _DIMENSIONS_PER_STEP):
-            for dimension in order[read : read + _DIMENSIONS_PER_STEP]:
-                scores += anchor[dimension] * self._columns[dimension].take(rows)
-                self.components_read += len(rows)
+            dimensions = order[read : read + _DIMENSIONS_PER_STEP]
+            scores += self._partial_scores(weights[dimensions], dimensions, rows)
             least, most = contributions[:, read + _DIMENSIONS_PER_STEP :].sum(axis=1)
-            stays = _may_place(scores + least, scores + most, lows, highs, count)
-            rows, scores = rows[stays], scores[stays]
+            if not (stays := _may_place(scores, least, most, lows, highs, count)).all():
+                rows, scores = rows[stays], scores[stays]
 
         for window, (low, high) in enumerate(zip(lows, highs)):
             inside = np.flatnonzero((low <= scores) & (scores <= high))
             for place in inside[np.argsort(-scores[inside], kind="stable")[:count]]:
                 yield window, rows[place], int(scores[place])
 
-
-def _may_place(least: np.ndarray, most: np.ndarray, lows: np.ndarray, highs: np.ndarray, count: int) -> np.ndarray:
-    """The bitmap of the rows whose bounds still allow them among the first ``count`` of some window."""
-    stays = np.zeros(len(least), bool)
+    def _partial_scores(self, weights: np.ndarray, dimensions: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        size = self._columns.shape[1]
+        if len(rows) > _MOST_ROWS * size:
+            self.components_read += len(dimensions) * size
+            return np.einsum("d,dr->r", weights, self._columns[dimensions]).take(rows)
+        self.components_read += len(dimensions) * len(rows)
+        return np.einsum("d,dr->r", weights, self._columns.take(dimensions[:, None] * size + rows))
+
+
+def _exact_type(greatest: float) -> type:
+    return np.float32 if greatest <= _EXACT_IN_SINGLES else np.float64
+
+
+def _may_place(
+    scores: np.ndarray, least: float, most: float, lows: np.ndarray, highs: np.ndarray, count: int
+) -> np.ndarray:
+    """The bitmap of the rows that can be among a window's first ``count`` after gaining ``least`` to ``most``."""
+    stays = (lows.min() - most <= scores) & (scores <= highs.max() - least)
+    if most - least > highs.max() - lows.min():
+        # Bounds this wide fit inside no window, nor between two.
+        return stays
+    near = scores[stays]
+    places = np.zeros(len(near), bool)
     for low, high in zip(lows, highs):
-        certain = least[(low <= least) & (most <= high)]
-        floor = np.partition(certain, -count)[-count] if len(certain) >= count else low
-        stays |= (floor <= most) & (least <= high)
+        certain = near[(low - least <= near) & (near <= high - most)]
+        floor = np.partition(certain, -count)[-count] + least if len(certain) >= count else low
+        places |= (floor - most <= near) & (near <= high - least)
+    stays[np.flatnonzero(stays)] = places
     return stays

@@ -51,6 +51,23 @@ def test_a_scan_is_exact_and_leaves_most_components_unread():
     assert block.components_read < 0.4 * 20 * candidates.sum() * 96
 
 
+@pytest.mark.parametrize("row_bits, anchor_bits", [(2, 2), (9, 9), (11, 10), (12, 13), (24, 1), (26, 18), (3, 27)])
+@pytest.mark.parametrize("share", [0, 0.3, 0.9, 1])
+def test_scores_are_exact_at_any_magnitude_and_any_share_of_candidates(row_bits, anchor_bits, share):
+    chance = np.random.default_rng(row_bits)
+    vectors = chance.integers(-(2**row_bits), 2**row_bits, size=(400, 50))
+    block, candidates = VerticalBlock(pa.array(list(vectors))), chance.random(400) < share
+    for anchor in chance.integers(-(2**anchor_bits), 2**anchor_bits, size=(10, 50)):
+        scores = vectors @ anchor
+        lows, highs = np.sort(chance.choice(scores, size=(2, 3)), axis=0)
+        ranked = [row for row in np.argsort(-scores, kind="stable") if candidates[row]]
+        assert list(block.best(anchor, candidates, lows, highs, 4)) == [
+            (window, row, scores[row])
+            for window in range(3)
+            for row in [row for row in ranked if lows[window] <= scores[row] <= highs[window]][:4]
+        ]
+
+
 @pytest.mark.parametrize(
     "width, mining, window",
     [(40, Mining(block_components=1500), (80, 100)), (3, Mining(2, 7, 0.35, 0.95, scale=3), (35, 95))],
