@@ -6,7 +6,7 @@ long text nor a run of long ones therefore makes a large batch, and no id ever l
 """
 
 import os
-import string
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from pathlib import Path
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from kinfold.llm.arrays import bounds_of, slices, text_pieces
+from kinfold.llm.arrays import bounds_of, code_points, slices, text_pieces
 from kinfold.llm.columns import text_or_empty
 
 Model = Tokenizer | SentencePieceProcessor
@@ -31,34 +31,35 @@ _MEMO_ENTRY_BYTES = 100
 
 
 class Boundary(NamedTuple):
-    """The places between one of the bytes ``before`` and one of the ASCII bytes ``after``."""
+    """The places between a character of the class ``before`` and one of ``after``, both as regular expressions."""
 
-    before: bytes
-    after: bytes
+    before: str
+    after: str
 
-    def places(self, data: np.ndarray) -> np.ndarray:
-        """For every byte but the first, whether such a place precedes it."""
-        before, after = (np.isin(np.arange(256), list(members)) for members in self)
-        return before[data[:-1]] & after[data[1:]]
+    def may_lie_in(self, spellings: str) -> bool:
+        """Whether a token may span such a place. U+FFFD spells a part of any character beyond ASCII."""
+        return bool(re.search("".join(side if side.isascii() else f"(?:{side}|�)" for side in self), spellings))
 
 
-# Unicode's white space, and the sign that SentencePiece writes for a space.
-_BLANKS = [letter for letter in map(chr, range(0x3001)) if letter.isspace()] + ["▁"]
-_ENDS_NO_BLANK = bytes(set(range(0x21, 256)) - {blank.encode()[-1] for blank in _BLANKS})
+# Anything but white space, control characters, and the sign that SentencePiece writes for a space.
+_NO_BLANK = r"[^\s\x00-\x20▁]"
 
-# From a word to a space, from a word to a line end or tab, and from a letter to a digit or a stop.
+# From a word to a space, and to a line end or tab; from a letter to a digit or a stop; from a digit to a stop; and
+# from kana and ideographs, which are written without spaces, to their own stops.
 BOUNDARIES = (
-    Boundary(_ENDS_NO_BLANK, b" "),
-    Boundary(_ENDS_NO_BLANK, b"\n\r\t"),
-    Boundary(string.ascii_letters.encode(), b"0123456789,.;:!?"),
+    Boundary(_NO_BLANK, " "),
+    Boundary(_NO_BLANK, r"[\n\r\t]"),
+    Boundary("[A-Za-z]", "[0-9,.;:!?]"),
+    Boundary("[0-9]", "[,.;:!?]"),
+    Boundary("[ぁ-ゖァ-ヺ一-龥]", "[、。，！？]"),
 )
 
 # Texts with every kind of boundary, beside capitals, accents, signs and runs of white space.
 _PROBES = [
     f"{left}{gap}{right}"
     for left in ("the", " Tokenizing", "it's 42", "(naïve)", "漢字")
-    for gap in (" ", "   ", "\n", "\r\n\n", " \t", "7", ",", ". ", "?!")
-    for right in ("", "word", "Unbelievably", "1999", "́'ll")
+    for gap in (" ", "   ", "\n", "\r\n\n", " \t", "7", ",", ". ", "?!", "。", "，")
+    for right in ("", "word", "Unbelievably", "1999", "かな", "́'ll")
 ]
 
 
@@ -86,12 +87,13 @@ class TokenCounter:
         count of none of a set of probing texts. Any truncation or padding that the file asks for is switched off.
         """
         model = _load(Path(folder or os.environ["TOKENIZER_DIR"], name))
-        spelt = np.frombuffer("\0".join(_spellings(model)).encode(), np.uint8)
-        uncrossed = [boundary for boundary in BOUNDARIES if not boundary.places(spelt).any()]
+        spellings = "\0".join(_spellings(model))
+        uncrossed = [boundary for boundary in BOUNDARIES if not boundary.may_lie_in(spellings)]
         probes, expected = pa.array(_PROBES), _lengths(model, _PROBES)
 
         def led_by(lead: str) -> TokenCounter:
-            safe = [one for one in uncrossed if _Tally(cls(model, [one], lead)).count(probes).tolist() == expected]
+            apart = [one for one in uncrossed if not (lead and Boundary(lead, one.after).may_lie_in(spellings))]
+            safe = [one for one in apart if _Tally(cls(model, [one], lead)).count(probes).tolist() == expected]
             return cls(model, safe, lead)
 
         return max(led_by(""), led_by("a"), key=lambda counter: len(counter.boundaries))
@@ -122,13 +124,13 @@ class _Tally:
     """Counts texts within one task, and remembers the fragments that it has met."""
 
     def __init__(self, counter: TokenCounter):
-        self._counter = counter
+        self._counter, self._splitter = counter, _Splitter(counter.boundaries)
         (self._lead_tokens,) = _lengths(counter.model, [counter.lead])
         self._known: dict[str, int] = {}
         self._held_bytes = 0
 
     def count(self, texts: pa.Array) -> np.ndarray:
-        fragments, bounds = _split(texts, self._counter.boundaries)
+        fragments, bounds = self._splitter.split(texts)
         follows = ~np.isin(np.arange(len(fragments)), bounds)
         if self._counter.lead:
             fragments = pc.binary_join_element_wise(pc.if_else(follows, self._counter.lead, ""), fragments, "")
@@ -147,17 +149,30 @@ class _Tally:
         return np.fromiter(map(self._known.__getitem__, fragments), np.int64, len(fragments))
 
 
-def _split(texts: pa.Array, boundaries: Sequence[Boundary]) -> tuple[pa.Array, np.ndarray]:
-    """The fragments of all texts, and the bounds that divide them into texts."""
-    data = np.frombuffer(b"".join(texts.cast(pa.binary()).to_pylist()), np.uint8)
-    text_starts = bounds_of(pc.binary_length(texts).to_numpy())
-    is_cut = np.zeros(len(data) + 1, bool)
-    for boundary in boundaries:
-        is_cut[1:-1] |= boundary.places(data)
-    is_cut[text_starts] = True
-    cuts = np.flatnonzero(is_cut).astype(np.int32)
-    fragments = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return fragments, np.searchsorted(cuts, text_starts)
+class _Splitter:
+    """Finds all boundaries in one pass, by a bit for each in a table for either side."""
+
+    def __init__(self, boundaries: Sequence[Boundary]):
+        # The last character of Unicode's first plane stands for all those beyond it.
+        plane = "".join(map(chr, range(1 << 16)))
+        self._sides = np.zeros((2, len(plane)), np.min_scalar_type(1 << len(boundaries)))
+        for bit, boundary in enumerate(boundaries):
+            for side, members in zip(self._sides, boundary):
+                for run in re.finditer(f"{members}+", plane):
+                    side[run.start() : run.end()] |= 1 << bit
+
+    def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The fragments of all texts, and the bounds that divide them into texts."""
+        joined = "".join(texts.to_pylist())
+        codes, data = code_points(joined), np.frombuffer(joined.encode(), np.uint8)
+        before, after = (side.take(codes, mode="clip") for side in self._sides)
+        is_cut, opens_character = np.zeros(len(data) + 1, bool), data[1:] & 0xC0 != 0x80
+        is_cut[1:-1][opens_character] = before[:-1] & after[1:]
+        text_starts = bounds_of(pc.binary_length(texts).to_numpy())
+        is_cut[text_starts] = True
+        cuts = np.flatnonzero(is_cut).astype(np.int32)
+        fragments = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+        return fragments, np.searchsorted(cuts, text_starts)
 
 
 def _load(path: Path) -> Model:

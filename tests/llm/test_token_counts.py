@@ -19,6 +19,7 @@ FILES = ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"]
 
 PARTS = [
     *"aZs.,!'<|>07 \n\t\r\0\x1c\x85\xa0　 ▁́ΣİŻ漢😀",
+    *"éàのカ字。、，！\u3099\ufffd\u200b",
     *["  ", " ", "the", "'ll", "ing", "\r\n", "<|endoftext|>", "<|startoftext|>", "<s>", "</s>", "ᄀ", "ᅡ"],
 ]
 
@@ -53,13 +54,25 @@ def test_a_long_text_is_encoded_in_even_batches_also_once_the_memo_is_full():
         assert tally.count(pa.array(["", text])).tolist() == [0, count]
 
 
+@pytest.mark.parametrize(
+    "letters, stop", [("的一是不了人我在有他这中のにはを", "。"), ("0123456789", ","), ("àéèïрсту", " ")]
+)
+def test_long_texts_of_ideographs_numbers_or_accents_are_split_too(letters, stop):
+    chance, tally = random.Random(0), token_counts._Tally(TokenCounter.from_file(FILES[0]))
+    text = stop.join("".join(chance.choices(letters, k=chance.randint(1, 20))) for _ in range(5000))
+    with mock.patch.object(token_counts, "_lengths", wraps=token_counts._lengths) as encode:
+        assert tally.count(pa.array([text])).tolist() == [whole_text_counter(FILES[0])(text)]
+    assert max(len(fragment) for call in encode.call_args_list for fragment in call.args[1]) == 21
+
+
 def test_a_boundary_that_a_token_spans_is_not_used_and_nothing_is_truncated(tmp_path):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], FILES[1]))
     tokenizer.add_tokens(["New York"])
     tokenizer.enable_truncation(2)
     tokenizer.save(str(tmp_path / "cities.json"))
     counter = TokenCounter.from_file("cities.json", str(tmp_path))
-    assert list(counter.boundaries) == list(BOUNDARIES[1:])
+    # Tokens that hold parts of two characters rule out the boundary after an ideograph as well.
+    assert list(counter.boundaries) == list(BOUNDARIES[1:-1])
     assert token_counts._Tally(counter).count(pa.array(["New York\nNew York is big"])).tolist() == [5]
 
 
