@@ -6,11 +6,17 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinfold.functions.numbers import total
 from kinfold.operators.frames import stack
 from kinfold.operators.joins import lookup_join
 from kinfold.plans.audience.selection import Audience
-from kinfold.plans.audience.stays import OUTSET, audience_stays, logged_records, logged_spending
+from kinfold.plans.audience.stays import (
+    OUTSET,
+    audience_stays,
+    logged_records,
+    logged_spending,
+    spending_from,
+    spending_totals,
+)
 from kinfold.plans.maintenance.table import MaintainedTable
 from kinfold.settings import DEFAULTS, Thresholds
 from kinfold.sources import layouts
@@ -18,7 +24,7 @@ from kinfold.sources.archive import archive_files
 from kinfold.sources.export import write_export
 from kinfold.sources.tables import SCHEMAS, Tables
 from kinfold.sources.versions import Draft, Version, Versions
-from kinfold.workspace import short_lived_tables, side_by_side
+from kinfold.workspace import materialize, short_lived_tables, side_by_side
 
 
 def run_deliveries(
@@ -38,7 +44,8 @@ def run_deliveries(
     Ledger rows are appended, repeats included. An id's customer or income rows of one day together replace its
     earlier ones. A file counts once under its name, on its first day, however often its bytes are offered again. The
     result does not depend on how the files are divided into runs, even if one turns up after later days were applied.
-    A run that is stopped may simply be repeated.
+    A run that is stopped may simply be repeated. It never reads earlier ledger rows again: balances come from each
+    account's total and from its sums per day since the first new delivery.
 
     Args:
         spark: the session.
@@ -60,8 +67,8 @@ def run_deliveries(
             _write_history(draft, thresholds, OUTSET)
 
     version = versions.current()
-    accounts = version.read("spending").groupBy("source", F.col("id").alias("custid"))
-    audience = Audience(current_tables(version), thresholds, accounts.agg(total("amount").alias("spend")))
+    spend = version.read("totals").selectExpr("source", "id AS custid", "amount AS spend")
+    audience = Audience(current_tables(version), thresholds, spend)
     write_export(audience.members, f"{output}/export", newline_column=newline_column)
     return version.read("history")
 
@@ -87,11 +94,17 @@ def _merge(thresholds: Thresholds, draft: Draft, delivered: Tables) -> None:
 
 def _write_history(draft: Draft, thresholds: Thresholds, start: int) -> None:
     known = None if start == OUTSET else draft.read("history")
-    draft.write("history", audience_stays(draft.read("records"), draft.read("spending"), thresholds, start, known))
+    spending = spending_from(start, draft.read("totals"), draft.read("spending", since=_mark(start + 1)))
+    draft.write("history", audience_stays(draft.read("records"), spending, thresholds, start, known))
+
+
+def _mark(day: int) -> str:
+    """A day as text that sorts in the order of days."""
+    return f"{day - OUTSET:010d}"
 
 
 def _apply(draft: Draft, rows: Tables, day: Column) -> list[DataFrame]:
-    """Add rows to the five tables and the two logs, and return what the logs gained."""
+    """Add rows to the five tables, the two logs and the accounts' totals, and return what the logs gained."""
 
     def replace_ids(layout: layouts.Layout) -> None:
         key, dated = layout.columns[:1], rows[layout.table].select(*layout.columns, day.alias("day"))
@@ -103,9 +116,16 @@ def _apply(draft: Draft, rows: Tables, day: Column) -> list[DataFrame]:
     def extend(layout: layouts.Layout) -> None:
         draft.append(layout.table, rows[layout.table].select(*layout.columns, "received_on"))
 
+    def add_spending() -> DataFrame:
+        new = materialize(logged_spending(rows, day))
+        (last_day,) = new.agg(F.coalesce(F.max("day"), F.lit(OUTSET))).first()
+        draft.write("totals", spending_totals(stack([draft.read("totals"), new]) if "totals" in draft.tables else new))
+        draft.append("spending", new, until=_mark(last_day))
+        return new
+
     changes = [
         partial(draft.append, "records", logged_records(rows, day)),
-        partial(draft.append, "spending", logged_spending(rows, day)),
+        add_spending,
         *(partial(replace_ids, layout) for layout in layouts.CUSTOMER_FEEDS),
         *(partial(extend, layout) for layout in layouts.LEDGER_FEEDS),
     ]

@@ -42,6 +42,21 @@ def logged_spending(tables: Tables, day: Column) -> DataFrame:
     return by_day.agg(total("amount").alias("amount"))
 
 
+def spending_totals(spending: DataFrame) -> DataFrame:
+    """A log of spending in one row per account: its whole ``amount``, on the first ``day`` that it had any."""
+    return spending.groupBy(*_ACCOUNT).agg(F.min("day").alias("day"), total("amount").alias("amount"))
+
+
+def spending_from(start: int, totals: DataFrame, recent: DataFrame) -> DataFrame:
+    """A log that gives every account's balance from ``start`` on, without reading the days up to then.
+
+    ``recent`` must hold all days after ``start``. Taking them off the ``totals`` leaves the opening balances.
+    """
+    later = recent.where(F.col("day") > start)
+    opening = spending_totals(stack([totals, later.withColumn("amount", -F.col("amount"))]))
+    return stack([opening.where(F.col("day") <= start), later])
+
+
 def audience_stays(
     records: DataFrame, spending: DataFrame, thresholds: Thresholds, start: int = OUTSET, known: DataFrame | None = None
 ) -> DataFrame:

@@ -2,12 +2,15 @@
 
 from datetime import date
 from decimal import Decimal
+from unittest import mock
 
 import pytest
 
 from kinfold import StoredTables, Thresholds
 from kinfold.cli import main
+from kinfold.plans.audience import recurring
 from kinfold.plans.audience.recurring import current_tables, run_deliveries
+from kinfold.plans.audience.stays import OUTSET, spending_from, spending_totals
 from kinfold.sources import layouts
 from kinfold.sources.export import read_export_records
 from kinfold.sources.staging import BadRecordError
@@ -95,7 +98,10 @@ def test_history_tables_and_export_survive_a_stop_and_a_day_that_comes_late(spar
         run(FIRST)
     run(THIRD)
     assert exported_ids(spark, tmp_path) == ["1|A", "2|A", "7|C"]
-    assert bag(run(SECOND)) == bag(HISTORY)
+    with mock.patch.object(recurring, "spending_from", wraps=spending_from) as balances:
+        assert bag(run(SECOND)) == bag(HISTORY)
+    *_, days_read = balances.call_args.args
+    assert OUTSET not in {row.day for row in days_read.collect()}
     assert exported_ids(spark, tmp_path) == ["2|A", "8|C", "8|C", "9|C"]
 
     before = files_in(tmp_path / "out" / "tables")
@@ -107,6 +113,14 @@ def test_history_tables_and_export_survive_a_stop_and_a_day_that_comes_late(spar
     assert bag(version.read("quarantine").select("received_on", "raw_bytes")) == bag([(FIRST, b"bad")])
 
 
+def test_opening_balances_come_from_totals_and_only_for_accounts_that_had_spent(spark):
+    days = [(1, OUTSET, 50), (1, 4, 7), (1, 5, 1), (1, 6, 30), (2, 3, 9), (2, 4, -9), (3, 6, 20), (3, 8, -5)]
+    rows = [("A", account, day, Decimal(amount)) for account, day, amount in days]
+    log = spark.createDataFrame(rows, "source string, id long, day int, amount decimal(38,2)")
+    shortened = spending_from(5, spending_totals(log), log.where("day > 3")).drop("source")
+    assert bag(shortened) == bag([(1, OUTSET, 58), (1, 6, 30), (2, 3, 0), (3, 6, 20), (3, 8, -5)])
+
+
 def test_a_strict_run_takes_nothing_until_the_bad_file_is_corrected(spark, tmp_path):
     folders = f"{tmp_path}/in", f"{tmp_path}/out"
     deliver(tmp_path, f"in/{FIRST}/b-transactions.dat", DELIVERIES[FIRST]["b-transactions.dat"])
