@@ -16,8 +16,3 @@ def compact_day(text: Column) -> Column:
     year = F.concat(F.lit("20"), text.substr(1, 2))
     dashed = F.concat_ws("-", year, text.substr(3, 2), text.substr(5, 2))
     return F.when(whole_match(text, "[0-9]{6}"), dashed.try_cast("date"))
-
-
-def event_time(day: Column | str) -> Column:
-    """A date as the timestamp that watermarks need, whatever the session's time zone."""
-    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * 86_400)

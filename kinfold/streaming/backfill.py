@@ -1,7 +1,6 @@
 """Feeding stored history through a streaming job in order of arrival, so that it can go live with full state."""
 
 from collections import Counter
-from collections.abc import Callable
 from itertools import accumulate, groupby
 
 from pyspark.sql import Column, DataFrame
@@ -21,17 +20,13 @@ BYTES_PER_BATCH = 16 << 30
 _NO_DAY = -(2**31)
 
 
-def backfill(job_in: Callable[[str], StreamJob], folder: str, tables: Tables) -> StreamJob:
+def backfill(job: StreamJob, tables: Tables) -> None:
     """Land the rows that a job has not had yet in its folder, period by period, and let it catch up after each.
 
     The job stops after every period and resumes from its checkpoint, as a scheduled job does. What is new is
-    told from what has landed, so the backfill may be stopped anywhere, and rows may be added between runs.
-
-    A job that needs its rows in order may be unable to take any for a day that it has left behind. It is then run
-    again from the start in the sub-folder ``replay``, so that nothing is lost. Returns the job that is up to date.
+    told from what has landed, so the backfill may be stopped anywhere, and rows of any day may be added between runs.
     """
-    job = job_in(folder)
-    spark, landing = job.spark, f"{folder}/landing"
+    spark, landing = job.spark, f"{job.folder}/landing"
     history = {name: tables[name] for name in job.inputs}
     done = list_names(spark, f"{landing}/_landed")
     landed = {
@@ -42,9 +37,6 @@ def backfill(job_in: Callable[[str], StreamJob], folder: str, tables: Tables) ->
     had = _rows_per_day(landed)
     lacking = _rows_per_day(history) - had
     last_days = dict(sorted(had))
-    has_late_rows = any(day < last_days.get(name, day) for name, day in lacking)
-    if has_late_rows and job.needs_order and not job.takes_late_rows:
-        return backfill(job_in, f"{folder}/replay", tables)
 
     def land(name: str, first: int, last: int, period: str) -> None:
         in_period = _is_between(_arrival_day(history[name]), first, last)
@@ -58,14 +50,13 @@ def backfill(job_in: Callable[[str], StreamJob], folder: str, tables: Tables) ->
 
     if done and not lacking:
         catch_up()
-        return job
+        return
     # A first run has at least two periods, so that it proves a restart before the job goes live.
     for number, days in enumerate(_periods(lacking, at_least=1 if done else 2), len(done)):
         period = f"period-{number:05d}"
         side_by_side(spark, lambda part: land(*part), [(name, *days, period) for name in history])
         make_marker(spark, f"{landing}/_landed/{period}")
         catch_up()
-    return job
 
 
 def _rows_per_day(tables: Tables) -> Counter[tuple[str, int]]:
@@ -86,8 +77,8 @@ def _periods(rows: Counter[tuple[str, int]], at_least: int) -> list[tuple[int, i
 
 
 def _stream_like(rows: DataFrame, folder: str, job: StreamJob) -> DataFrame:
-    """The files of a period are in no order, so a job that needs order takes them all in one micro-batch."""
-    limit = {} if job.needs_order else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+    """The files of a period are in no order, so a job that prefers order takes them all in one micro-batch."""
+    limit = {} if job.prefers_order else {"maxBytesPerTrigger": BYTES_PER_BATCH}
     return rows.sparkSession.readStream.schema(rows.schema).options(**limit).parquet(folder, recursiveFileLookup=True)
 
 

@@ -33,11 +33,8 @@ class StreamJob(ABC):
     inputs: tuple[str, ...]
     """The tables that the job reads as streams."""
 
-    needs_order = False
-    """Whether each stream's rows must come in order of ``received_on``."""
-
-    takes_late_rows = False
-    """Whether a job that needs order can still account for a row of a day that it has left behind."""
+    prefers_order = False
+    """Whether rows out of order of ``received_on`` cost the job extra work. No job's result depends on the order."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark

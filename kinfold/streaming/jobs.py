@@ -1,7 +1,5 @@
 """Each streaming job run over the stored history. With the same ``output`` it takes only what is new."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from kinfold.settings import DEFAULTS, Thresholds
@@ -80,4 +78,6 @@ def stream_audience(
 def _backfilled(
     spark: SparkSession, data_dir: str, output: str | None, name: str, kind: type[StreamJob], **settings: object
 ) -> StreamJob:
-    return backfill(partial(kind, spark, **settings), output_folder(spark, output, name), StoredTables(spark, data_dir))
+    job = kind(spark, output_folder(spark, output, name), **settings)
+    backfill(job, StoredTables(spark, data_dir))
+    return job

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from kinfold.functions.dates import event_time
 from kinfold.functions.numbers import MONEY, total
 from kinfold.operators.frames import stack
 from kinfold.operators.joins import lookup_join, replace_by_key
@@ -39,38 +38,32 @@ class NetSpend(StreamJob):
 
 
 class DailyTotals(StreamJob):
-    """Keep each shop's sales and returns per transaction date. Rows must come in order of ``received_on``.
+    """Keep each shop's sales and returns per transaction date.
 
-    An entry counts if it arrives within ``lateness_days`` of its date. All others go to ``untimely`` before
-    the watermark sees them, so a date far in the future cannot close days that are still open.
+    An entry counts if it was received within ``lateness_days`` of its date, and all others go to ``untimely``. The
+    entry's own two dates decide that, so rows may come in any order. The state is one row per shop and day. A
+    watermark would save next to nothing of it, and would silently drop a timely file that is loaded late.
     """
 
     inputs = tuple(LEDGERS.values())
-    needs_order = True
 
     def __init__(self, spark: SparkSession, folder: str, lateness_days: int = 7):
         super().__init__(spark, folder)
         self._lateness_days = lateness_days
 
     def writers(self, streams: Tables) -> dict[str, DataStreamWriter]:
-        shops = [shop_entries(streams[ledger], source) for source, ledger in LEDGERS.items()]
+        entries = stack(shop_entries(streams[ledger], source) for source, ledger in LEDGERS.items())
         timely = F.coalesce(F.datediff("received_on", "trans_day").between(0, self._lateness_days), F.lit(False))
-        # With a watermark for each shop, the one that lags decides when a day's state is dropped.
-        counted = stack(
-            shop.where(timely)
-            .withColumn("event_time", event_time("trans_day"))
-            .withWatermark("event_time", f"{self._lateness_days + 1} days")
-            for shop in shops
-        )
-        totals = counted.groupBy("source", "trans_day", "event_time").agg(
+        counted = entries.where(timely)
+        totals = counted.groupBy("source", "trans_day").agg(
             F.count("*").alias("entries"),
             total(F.when(~is_return(), F.col("amount"))).alias("bought"),
             total(F.when(is_return(), -F.col("amount"))).alias("returned"),
             total("amount").alias("net_amount"),
         )
         return {
-            "totals": self.keep_current(totals.drop("event_time"), ["source", "trans_day"]),
-            "untimely": self.append_files(stack(shops).where(~timely), "untimely"),
+            "totals": self.keep_current(totals, ["source", "trans_day"]),
+            "untimely": self.append_files(entries.where(~timely), "untimely"),
         }
 
 
@@ -86,7 +79,7 @@ class ThresholdAlerts(StreamJob):
     """
 
     inputs = tuple(LEDGERS.values())
-    needs_order = takes_late_rows = True
+    prefers_order = True
 
     def __init__(self, spark: SparkSession, folder: str, threshold: int):
         super().__init__(spark, folder)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from kinfold.functions.dates import event_time
 from kinfold.operators.frames import stack, upper_strings
 from kinfold.operators.joins import lookup_join
 from kinfold.plans.ledger.entries import LEDGERS, TRANSACTION_FIELDS, is_return, shop_entries, shop_rows
@@ -17,6 +16,9 @@ from kinfold.sources.versions import Draft
 from kinfold.streaming.base import StreamJob, first_occurrences
 from kinfold.workspace import materialize
 
+# What a return has in common with its purchase.
+_PURCHASE = ["purchase_transid", "custid"]
+
 
 class LedgerIngest(StreamJob):
     """Append both shops' raw ledger lines to ``ledger`` as typed rows, and the bad ones to ``quarantine``."""
@@ -52,15 +54,16 @@ class TransactionDedup(StreamJob):
 class ReturnMatching(StreamJob):
     """Pair shop A's returns with the same customer's purchases, whichever arrives first.
 
-    Rows must come in order of ``received_on``. Those more than ``lateness_days`` old on arrival are ignored,
-    and a return must be dated within ``return_days`` of its purchase.
+    Rows that were more than ``lateness_days`` old when received are ignored, and a return must be dated within
+    ``return_days`` of its purchase. A row's own dates decide both, so rows may come in any order.
 
-    New rows are joined with the recent ones as batches. A stream-stream join would keep all returns that
-    name one purchase in a single task, and could not split them.
+    A micro-batch is joined with those rows of the table ``seen`` that lie within reach of its dates, which also
+    tells re-sent rows from new ones. Older layers stay closed. A stream-stream join would keep all returns that
+    name one purchase in a single task, and its watermark would drop a file that is loaded late.
     """
 
     inputs = (A_TRANSACTIONS.table,)
-    needs_order = True
+    prefers_order = True
 
     def __init__(self, spark: SparkSession, folder: str, return_days: int = 30, lateness_days: int = 30):
         super().__init__(spark, folder)
@@ -76,30 +79,29 @@ class ReturnMatching(StreamJob):
                 F.when(is_return(), F.col("returnid")).otherwise(F.col("transid")).alias("purchase_transid"),
                 "custid",
                 "trans_day",
-                event_time("trans_day").alias("event_time"),
             )
-            .dropna(subset=["purchase_transid", "custid"])
-            .withWatermark("event_time", f"{self._lateness_days + 1} days")
+            .dropna(subset=_PURCHASE)
         )
-        new_rows = first_occurrences(counting).drop("event_time")
-        return {"matches": self.publish(new_rows, "update", self._match)}
+        return {"matches": self.publish(counting, "append", self._match)}
 
     def _match(self, draft: Draft, batch: DataFrame) -> None:
-        new = materialize(batch)
-        rows = new.withColumn("is_new", F.lit(True))
-        earliest, latest = new.agg(F.min("trans_day"), F.max("trans_day")).first()
+        offered = materialize(batch.distinct())
+        rows = offered.withColumn("is_new", F.lit(True))
+        earliest, latest = offered.agg(F.min("trans_day"), F.max("trans_day")).first()
         if earliest and "seen" in draft.tables:
-            reach = earliest - timedelta(self._return_days)
-            recent = draft.read("seen", since=reach.isoformat()).where(F.col("trans_day") >= reach)
-            rows = stack([rows, recent.withColumn("is_new", F.lit(False))])
+            first, last = earliest - timedelta(self._return_days), latest + timedelta(self._return_days)
+            near = draft.read("seen", since=first.isoformat()).where(F.col("trans_day").between(first, last))
+            known = lookup_join(near, offered.select(*_PURCHASE).distinct(), _PURCHASE, "semi")
+            copies = stack([rows, known.withColumn("is_new", F.lit(False))]).groupBy(*offered.columns)
+            rows = materialize(copies.agg(F.bool_and("is_new").alias("is_new")))
         if latest:
-            draft.append("seen", new, until=latest.isoformat())
+            draft.append("seen", rows.where("is_new").drop("is_new"), until=latest.isoformat())
         returns = rows.where(F.isnotnull("return_transid")).withColumnRenamed("trans_day", "return_day")
         purchases = rows.where(F.isnull("return_transid")).selectExpr(
             "purchase_transid", "custid", "trans_day AS purchase_day", "is_new AS new_purchase"
         )
         pairs = (
-            lookup_join(returns, purchases, ["purchase_transid", "custid"])
+            lookup_join(returns, purchases, _PURCHASE)
             .where(F.col("is_new") | F.col("new_purchase"))
             .where(F.datediff("return_day", "purchase_day").between(0, self._return_days))
         )

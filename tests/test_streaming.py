@@ -78,7 +78,7 @@ def first_rows(data_dir, folder, share, in_order=True):
     shutil.copytree(data_dir, folder)
     for table in ("a_transactions", "b_transactions", "a_transaction_lines", "b_transaction_lines"):
         rows = pq.read_table(folder / f"{table}.parquet")
-        rows = rows.sort_by("received_on") if in_order else rows
+        rows = rows.sort_by([("received_on", "ascending" if in_order else "descending")])
         pq.write_table(rows[: int(share * len(rows))], folder / f"{table}.parquet")
     return str(folder)
 
@@ -121,13 +121,30 @@ def test_a_rerun_takes_the_rows_that_arrived_since_even_for_the_same_day(spark,
         assert_matches_definition(getattr(jobs, name)(spark, awkward_data, output=str(tmp_path)), awkward_data, name)
 
     in_parallel(subtests, check, reversed(MAKERS))
-    assert not list(tmp_path.glob("*/replay"))
 
 
-def test_rows_for_days_already_closed_make_an_ordered_job_start_over(spark, awkward_data, tmp_path):
-    jobs.stream_daily_totals(spark, first_rows(awkward_data, tmp_path / "some", 0.5, in_order=False), str(tmp_path))
-    totals = jobs.stream_daily_totals(spark, awkward_data, str(tmp_path))
-    assert_matches_definition(totals, awkward_data, "stream_daily_totals")
+def test_rows_for_days_long_past_reach_the_one_output(spark, subtests, small_data, tmp_path):
+    some = first_rows(small_data, tmp_path / "some", 0.5, in_order=False)
+
+    def check(name):
+        job = getattr(jobs, f"stream_{name}")
+        before = bag(job(spark, some, str(tmp_path)))
+        assert bag(job(spark, small_data, str(tmp_path))) != before
+        stored = versions.Versions(spark, f"{tmp_path}/{name}/tables").read("rows")
+        assert_matches_definition(stored, small_data, f"stream_{name}")
+
+    in_parallel(subtests, check, ["return_matching", "daily_totals"])
+
+
+def test_a_purchase_loaded_a_year_late_meets_its_return_once(spark, tmp_path):
+    job = ReturnMatching(spark, str(tmp_path / "job"))
+    inbox = Inbox(spark, tmp_path / "inbox", job.inputs)
+    bought, returned = date(2022, 3, 1), date(2022, 3, 31)
+    purchase, refund = a_sale(1, 1, day=bought), a_sale(1, 1, kind="RET", transid=2, day=returned, returnid=1)
+    for rows in ([refund], [a_sale(1, 1, transid=3, day=date(2023, 4, 1))], [purchase], [refund, purchase]):
+        inbox.drop("a_transactions", rows)
+    job.catch_up(inbox.streams)
+    assert bag(job.result()) == bag([(2, 1, 1, bought, returned)])
 
 
 def test_a_batch_of_one_row_writes_a_few_rows_and_reads_no_customer_table(spark, subtests, tmp_path):
@@ -205,7 +222,6 @@ def test_one_output_holds_each_returned_alert_after_a_closing_run_and_after_late
     with mock.patch.object(versions, "MERGE_WIDTH", 9):
         assert run(sales + late) == bag(output.read("rows")) == bag([*standing, ("A", 2, second, 110)])
     assert rows_in(files_in(f"{output.folder}/rows").keys() - before) == 2
-    assert not list(tmp_path.glob("*/replay"))
 
 
 def test_top_earners_read_their_candidates_only_when_the_reserve_runs_out(spark, tmp_path):
