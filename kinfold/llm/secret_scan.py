@@ -66,7 +66,7 @@ class Finding(NamedTuple):
 def scan_secrets(docs: DataFrame, min_score: float = 0.5, text: str = "text") -> DataFrame:
     """Add ``secrets``, the array of each whole text's :class:`Finding`, by start and then by kind.
 
-    Kinds are those of ``PATTERNS`` and then ``literal``. A span holds the secret without its name, and spans of
+    Kinds are those of ``PATTERNS``, which span their whole match, and then ``literal``, the value alone. Spans of
     different kinds may overlap. Rows are scanned alone, so repeated rows give equal results. A null or empty text
     has no findings. The new column replaces any of that name; other columns, and empty tables, pass through.
     """
@@ -82,7 +82,7 @@ def scan_secrets(docs: DataFrame, min_score: float = 0.5, text: str = "text") ->
 def find_secrets(text: str, min_score: float = 0.5) -> list[Finding]:
     """The findings of one text, in time linear in its length."""
     found = [
-        Finding(kind, *match.span(group))
+        Finding(kind, *match.span())
         for kind, (pattern, group, least) in PATTERNS.items()
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least

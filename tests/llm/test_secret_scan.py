@@ -61,7 +61,13 @@ def test_literals_are_followed_to_sensitive_names(text, expected):
 
 def test_patterns_have_their_least_lengths_and_count_code_points():
     text = f"😀 Token: abcdef token=abcde AKIA{'X' * 16} AKIA{'X' * 15} {'a' * 24} {'a' * 23}"
-    assert [found[:3] for found in find_secrets(text)] == [("assign", 9, 15), ("access", 28, 48), ("hex", 69, 93)]
+    assert [found[:3] for found in find_secrets(text)] == [("assign", 2, 15), ("access", 28, 48), ("hex", 69, 93)]
+
+
+def test_an_assignment_spans_its_name_and_its_value():
+    text = f"{'b' * 24} apikey = 'abcdef' SECRET=AKIA{'X' * 16}"
+    found = [(one.kind, text[one.start : one.end]) for one in find_secrets(text) if one.kind != "literal"]
+    assert found == [("hex", "b" * 24), ("assign", "apikey = 'abcdef"), ("assign", text[-27:]), ("access", text[-20:])]
 
 
 @pytest.mark.parametrize("unit", [r"<a href=\"x\"> ", r"a=\\\"x\\\" ", 'a="x"+', "a='", "a=wide "])
@@ -116,7 +122,7 @@ def test_the_job_agrees_with_the_plain_patterns(spark, medium_data):
     rows, texts = jobs.secret_spans(spark, medium_data).collect(), stored_texts(medium_data)
     for row in rows:
         found = [
-            (kind, *match.span(1))
+            (kind, *match.span())
             for kind, pattern, least in patterns
             for match in re.finditer(pattern, texts[row.doc_id])
             if len(match[1]) >= least
