@@ -5,6 +5,8 @@ of that to decide later conflicts, so deliveries may be applied in any order. A
 delivered keys alone, and writes their new ones alone.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from kinfold.functions.dates import iso_day
 from kinfold.functions.identity import IDENTITY, exact_identity
 from kinfold.functions.numbers import MONEY, total
 from kinfold.operators.frames import greatest_per_key, stack, upper_strings
+from kinfold.operators.joins import has_crowded_key
 from kinfold.plans.ledger.entries import ACCOUNT, LEDGERS, TRANSACTION_FIELDS, account_spend, entries, shop_rows
 from kinfold.sources.layouts import CUST_INFO
 from kinfold.sources.tables import Tables
@@ -21,6 +24,9 @@ from kinfold.workspace import materialize
 _TRANSACTION = ("source", "transid")
 _ESTIMATE = ("est_income", "own_or_rent")
 
+# About what a ledger row takes in Parquet.
+_TRANSACTION_BYTES = 16
+
 
 def start_customers(draft: Draft, stored: Tables) -> None:
     """Write shop A's stored customers as a merge target."""
@@ -53,12 +59,12 @@ def merge_customers(draft: Draft, delivered: Tables) -> None:
 def start_ledger(draft: Draft, stored: Tables) -> None:
     """Write both stored ledgers as a merge target, with each transaction once."""
     ledgers = {ledger: stored[ledger].withColumn("line_id", F.lit(None).cast("bigint")) for ledger in LEDGERS.values()}
-    draft.upsert("rows", _latest_versions(upper_strings(_transactions(ledgers))), _TRANSACTION)
+    _upsert_transactions(draft, upper_strings(_transactions(ledgers)))
 
 
 def merge_ledger(draft: Draft, delivered: Tables) -> None:
     """Add the delivered transactions; of one that is already there, keep the version that arrived last."""
-    draft.upsert("rows", _latest_versions(_with_old_rows(draft, _transactions(delivered))), _TRANSACTION)
+    _upsert_transactions(draft, _transactions(delivered))
 
 
 def start_totals(draft: Draft, stored: Tables) -> None:
@@ -114,8 +120,16 @@ def _transactions(ledgers: Tables) -> DataFrame:
     return rows.select(*_TRANSACTION, *TRANSACTION_FIELDS, "received_on", "line_id")
 
 
-def _latest_versions(rows: DataFrame) -> DataFrame:
-    return greatest_per_key(rows, _TRANSACTION, ["received_on", "line_id", *TRANSACTION_FIELDS])
+def _upsert_transactions(draft: Draft, rows: DataFrame) -> None:
+    """One shuffle both picks the latest versions and lays out the table."""
+    if has_crowded_key(rows, F.xxhash64(*_TRANSACTION)):
+        rows = materialize(_latest_versions(rows, _TRANSACTION))
+    versions = _with_old_rows(draft, rows) if "rows" in draft.tables else rows
+    draft.upsert("rows", versions, _TRANSACTION, size=rows.count() * _TRANSACTION_BYTES, settle=_latest_versions)
+
+
+def _latest_versions(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    return greatest_per_key(rows, by, ["received_on", "line_id", *TRANSACTION_FIELDS])
 
 
 def _dated(estimates: DataFrame) -> DataFrame:

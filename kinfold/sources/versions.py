@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from kinfold.operators.frames import stack
 from kinfold.operators.joins import lookup_join
+from kinfold.operators.screens import Screen
 from kinfold.sources.filesystem import exists, folder_bytes, list_names, make_folder, make_marker, read_marker, remove
 
 # The layers of this many versions are kept, so that a slow reader can finish the one it began with.
@@ -39,6 +40,9 @@ BUCKET_BYTES = 16 << 20
 _GONE = "_gone"
 _BUCKET = "_bucket"
 
+# Reduces the rows that are equal in some columns to those that shall be kept.
+Settle = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 
 class Layer(NamedTuple):
     """A folder of rows, its bytes, a mark that sorts after all its rows, such as their last day, and its buckets."""
@@ -86,11 +90,14 @@ class Version:
         keys, schema = table.keys, StructType.fromJson(table.schema)
         asked = wanted.select(*(F.col(key).cast(schema[key].dataType.simpleString()) for key in keys))
         # One number per bucket at most.
-        bucket = _bucket_of(keys, max(layer.buckets for layer in table.layers))
-        lowest, highest, hashes = asked.agg(F.min(keys[-1]), F.max(keys[-1]), F.collect_set(bucket)).first()
+        buckets = max(layer.buckets for layer in table.layers)
+        extent = F.count("*"), F.min(keys[-1]), F.max(keys[-1]), F.collect_set(_bucket_of(keys, buckets))
+        count, lowest, highest, hashes = asked.agg(*extent).first()
+        screen = Screen.of(asked, keys, count) if buckets > 1 else None
 
         def keep(rows: DataFrame) -> DataFrame:
-            return lookup_join(rows.where(F.col(keys[-1]).between(lowest, highest)), asked.distinct(), keys, "semi")
+            rows = rows.where(F.col(keys[-1]).between(lowest, highest))
+            return lookup_join(screen.passed(rows) if screen else rows, asked.distinct(), keys, "semi")
 
         return _present(self._merged(table, keep, hashes))
 
@@ -107,9 +114,16 @@ class Version:
         if not table.keys or len(table.layers) == 1:
             return opened(*table.layers).select(*schema.names)
         numbered = [opened(layer).withColumn("_layer", F.lit(number)) for number, layer in enumerate(table.layers)]
-        newest = stack(numbered[1:]).groupBy(*table.keys).agg(F.max("_layer").alias("_newest"))
-        rows = lookup_join(stack(numbered), newest, table.keys, "left")
-        return rows.where(F.col("_layer") == F.coalesce("_newest", F.lit(0))).select(*schema.names)
+        changes, doubtful, current = stack(numbered[1:]), numbered[:-1], numbered[-1:]
+        first, *later = table.layers
+        if not keep and first.buckets > 1 and first.size > 2 * sum(layer.size for layer in later):
+            # Most of the first layer still stands, and need not be shuffled to show that.
+            screen = Screen.of(changes, table.keys)
+            doubtful[0] = screen.passed(numbered[0])
+            current.append(screen.stopped(numbered[0]))
+        newest = changes.groupBy(*table.keys).agg(F.max("_layer").alias("_newest"))
+        rows = lookup_join(stack(doubtful), newest, table.keys, "left")
+        return stack([*current, rows.where(F.col("_layer") == F.coalesce("_newest", F.lit(0)))]).select(*schema.names)
 
 
 @dataclass
@@ -129,14 +143,28 @@ class Draft(Version):
 
     def append(self, name: str, rows: DataFrame, until: str = "") -> DataFrame:
         """Add rows to a table."""
-        return self._add(name, rows, (), until)
+        return self._add(name, rows, (), self._write_layer(name, rows, (), until))
+
+    def upsert(
+        self,
+        name: str,
+        rows: DataFrame,
+        keys: Sequence[str],
+        gone: Column | bool = False,
+        *,
+        size: int = 0,
+        settle: Settle | None = None,
+    ) -> DataFrame:
+        """Let rows replace all earlier ones of their keys, which are never null. One that is ``gone`` only removes.
 
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], gone: Column | bool = False) -> DataFrame:
-        """Let rows replace all earlier ones of their keys, which are never null. One that is ``gone`` only removes."""
-        return _present(self._add(name, rows.withColumn(_GONE, F.lit(gone)), keys, ""))
+        Given their rough ``size`` as Parquet, many rows go straight into buckets. ``settle`` reduces the rows of each
+        key within that same shuffle, so no key may then have more rows than a task can sort.
+        """
+        rows, size = rows.withColumn(_GONE, F.lit(gone)), size if size >= BUCKET_BYTES else 0
+        return _present(self._add(name, rows, keys, self._write_layer(name, rows, keys, "", size, settle)))
 
-    def _add(self, name: str, rows: DataFrame, keys: Sequence[str], until: str) -> DataFrame:
-        added = Table(rows.schema.jsonValue(), keys, [self._write_layer(name, rows, keys, until)])
+    def _add(self, name: str, rows: DataFrame, keys: Sequence[str], new: Layer) -> DataFrame:
+        added = Table(rows.schema.jsonValue(), keys, [new])
         layers = [*self.tables[name].layers, *added.layers] if name in self.tables else added.layers
         if (start := _merge_start(layers, may_be_full=not keys)) is not None:
             merged = self._merged(added._replace(layers=layers[start:]))
@@ -148,13 +176,16 @@ class Draft(Version):
         self.tables[name] = added._replace(layers=layers)
         return self._merged(added)
 
-    def _write_layer(self, table: str, rows: DataFrame, keys: Sequence[str], until: str, size: int = 0) -> Layer:
+    def _write_layer(
+        self, table: str, rows: DataFrame, keys: Sequence[str], until: str, size: int = 0, settle: Settle | None = None
+    ) -> Layer:
         """Rows of unknown ``size`` are written as they come, and once more if they turn out to need buckets."""
         name = f"{table}/{self.number:09d}-{uuid.uuid4().hex}"
         folder, buckets = f"{self.folder}/{name}", 1 << (size // BUCKET_BYTES).bit_length() if keys else 1
         if buckets > 1:
-            _write_buckets(rows, keys, buckets, folder)
+            _write_buckets(rows, keys, buckets, folder, settle)
         else:
+            rows = settle(rows, keys) if settle else rows
             rows = rows.hint("rebalance") if size else rows
             (rows.sortWithinPartitions(*keys) if keys else rows).write.parquet(folder)
         self.written.add(name)
@@ -227,8 +258,12 @@ def _bucket_of(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(buckets))
 
 
-def _write_buckets(rows: DataFrame, keys: Sequence[str], buckets: int, folder: str) -> None:
-    placed = rows.withColumn(_BUCKET, _bucket_of(keys, buckets)).hint("rebalance", _BUCKET)
+def _write_buckets(rows: DataFrame, keys: Sequence[str], buckets: int, folder: str, settle: Settle | None) -> None:
+    placed = rows.withColumn(_BUCKET, _bucket_of(keys, buckets).cast("int"))
+    if settle:
+        placed = settle(placed.repartitionById(buckets, F.col(_BUCKET)), [_BUCKET, *keys])
+    else:
+        placed = placed.hint("rebalance", _BUCKET)
     placed.sortWithinPartitions(_BUCKET, *keys).write.partitionBy(_BUCKET).parquet(folder)
     # Even an empty bucket gets its folder, so that a reader need not list the layer.
     for empty in {f"{_BUCKET}={number}" for number in range(buckets)} - set(list_names(rows.sparkSession, folder)):

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from kinfold.plans.maintenance import jobs
-from kinfold.sources import layouts
+from kinfold.sources import layouts, versions
 from kinfold.sources.versions import Versions
 from tests.support import (
     a_sale,
@@ -83,6 +83,19 @@ def test_a_delivery_writes_only_its_own_keys_and_a_rerun_writes_nothing(spark, s
     in_parallel(subtests, check, [merge.__name__ for merge in MERGES])
 
 
+@pytest.mark.parametrize("copies", [2, 2_000])
+def test_a_large_ledger_is_written_once_straight_into_its_buckets(spark, tmp_path, monkeypatch, copies):
+    monkeypatch.setattr(versions, "BUCKET_BYTES", 8_000)
+    stored = [a_sale(number, number, transid=number) for number in range(3_000)]
+    stored += [a_sale(1, price, transid=9) for price in range(copies)]
+    lines = [fixed_width(layouts.A_TRANSACTIONS, *a_sale(7, 6, transid=one)).encode() for one in (7, 2_999, 3_000)]
+    data_dir = write_tables(tmp_path / "tables", a_transactions=stored, a_transaction_lines=archived(lines))
+    ledger = jobs.merge_ledger_deliveries(spark, data_dir, str(tmp_path))
+    assert_matches_definition(ledger, data_dir, "merge_ledger_deliveries")
+    assert Versions(spark, f"{tmp_path}/ledger").current().tables["rows"].layers[0].buckets > 1
+    assert rows_in(files_in(tmp_path / "ledger" / "rows")) == 3_000 + len(lines)
+
+
 def test_refreshing_totals_does_not_read_the_stored_ledgers_again(spark, awkward_data, later_files_only, tmp_path):
     jobs.refresh_spend_totals(spark, later_files_only, output=str(tmp_path / "totals"))
     feeds_only = shutil.copytree(awkward_data, tmp_path / "feeds")
