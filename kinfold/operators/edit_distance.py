@@ -1,12 +1,14 @@
 """An exact self-join on edit distance that never compares all texts of a block with each other."""
 
 from collections.abc import Sequence
+from math import comb
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.operators.frames import spread, stack
 from kinfold.operators.joins import lookup_join
+from kinfold.operators.screens import Screen
 from kinfold.workspace import materialize
 
 # How two edits can turn a text into one at least as long: by how much it grows, and how far the stretch
@@ -23,12 +25,17 @@ def pairs_within_two_edits(texts: DataFrame, block: Sequence[str], crowd_factor:
     two segments is a signature, and only texts that share one are compared. Three segments make few, loose
     signatures. Texts that meet in a crowded one are cut again into twice as many, until comparing costs
     less than cutting further, which is about ``crowd_factor`` times the segments squared.
+
+    Most signatures meet no other text's. They are screened out as mere numbers, before any text is shuffled.
     """
     found, segments = [], 3
     while True:
-        probes = _signatures(texts, block, segments, _ALIGNMENTS)
-        index = _signatures(texts, block, segments, _ALIGNMENTS[:1])
-        sizes = index.groupBy("signature").count()
+        index = _signatures(texts, block, segments, _ALIGNMENTS[:1]).drop("way")
+        moved = _signatures(texts, block, segments, _ALIGNMENTS).where(F.col("way") > 0).drop("way")
+        sizes = materialize(index.groupBy("signature").count().where(F.col("count") > 1))
+        indexed = Screen.of(index, ["signature"], texts.count() * comb(segments, 2))
+        probes = materialize(stack([Screen.of(sizes, ["signature"]).passed(index), indexed.passed(moved)]))
+        index = Screen.of(probes, ["signature"]).passed(index)
         crowded = materialize(sizes.where(F.col("count") > crowd_factor * segments**2).select("signature"))
         if crowded.isEmpty():
             return stack([*found, _compare(index, probes, block)]).distinct()
@@ -65,7 +72,7 @@ def _signatures(
         stretch(start(second + 1), length, growth),
     )
     return ways.where(length >= 0).select(
-        *block, "text", F.xxhash64(*block, length, first, second, *intact).alias("signature")
+        *block, "text", "way", F.xxhash64(*block, length, first, second, *intact).alias("signature")
     )
 
 

@@ -1,20 +1,27 @@
 """Connected components and parent chains, each in a logarithmic number of passes."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinfold.operators.joins import lookup_join
+from kinfold.operators.joins import by_crowding, lookup_join
 from kinfold.workspace import materialize
 
 
-def star_edges(memberships: DataFrame, group: str, node: str) -> DataFrame:
-    """Edges (``a``, ``b``) from each node to the lowest node of its group.
+def star_edges(memberships: DataFrame, group: str, node: str, loops: bool = False) -> DataFrame:
+    """Edges (``a``, ``b``) from each node to the lowest node of its group, each with that group.
 
-    They connect a group just as all its pairs would, with one edge per member.
+    They connect a group just as all its pairs would, with one edge per member. The lowest has one only with ``loops``.
     """
-    hubs = memberships.groupBy(group).agg(F.min(node).alias("b"))
-    edges = lookup_join(memberships.select(group, F.col(node).alias("a")), hubs, [group])
-    return edges.where(F.col("a") != F.col("b")).select("a", "b")
+
+    def plain(members: DataFrame) -> DataFrame:
+        return members.withColumn("b", F.min("a").over(Window.partitionBy(group)))
+
+    def balanced(members: DataFrame) -> DataFrame:
+        return lookup_join(members, members.groupBy(group).agg(F.min("a").alias("b")), [group])
+
+    members = memberships.where(F.isnotnull(group)).select(group, F.col(node).alias("a"))
+    edges = by_crowding(members, [group], plain, balanced)
+    return edges if loops else edges.where(F.col("a") != F.col("b"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

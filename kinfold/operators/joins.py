@@ -28,6 +28,8 @@ _HASH = "_key_hash"
 Keep = Callable[[DataFrame], DataFrame]
 # Joins a left and a right side on some columns, as an inner or full join.
 Join = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
+# Works on the rows of each key without regard to those of other keys.
+Step = Callable[[DataFrame], DataFrame]
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -38,7 +40,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     join gives it a shuffle of its own, and lets the sort compare numbers instead of text. Spark still
     broadcasts a side that it measures to be small.
     """
-    key_hash = F.xxhash64(*on)
+    key_hash = F.hash(*on)
     joined = rows.withColumn(_HASH, key_hash).join(lookup.withColumn(_HASH, key_hash), [_HASH, *on], how)
     return joined.drop(_HASH)
 
@@ -67,6 +69,20 @@ def has_crowded_key(rows: DataFrame, *keys: Column | str) -> bool:
     return not _suspects(rows, keys, TILE_SIDE).isEmpty()
 
 
+def by_crowding(rows: DataFrame, key: Sequence[str], plain: Step, balanced: Step) -> DataFrame:
+    """Put the rows of crowded keys through the ``balanced`` form of a step, and all others through the ``plain`` one.
+
+    Both forms must give the same rows. The plain one may hold a key in one task, as a window does, and so needs
+    fewer shuffles. ``rows`` is read several times.
+    """
+    crowds = _suspects(rows, [F.xxhash64(*key)], TILE_SIDE).select(F.col("value").alias(_HASH))
+    if crowds.isEmpty():
+        return plain(rows)
+    hashed, crowds = rows.withColumn(_HASH, F.xxhash64(*key)), materialize(crowds)
+    others, crowded = (hashed.join(crowds, _HASH, how).drop(_HASH) for how in ("anti", "semi"))
+    return stack([plain(others), balanced(materialize(crowded))])
+
+
 @dataclass(frozen=True)
 class Crowds:
     """The values of a key that are on too many rows for one task. They choose a join's plan, never its rows.

@@ -2,12 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinfold.functions.identity import IDENTITY, NAME
 from kinfold.functions.text import drop_diacritics, drop_punctuation, empty_to_null
-from kinfold.operators.joins import has_crowded_key, lookup_join, pair_join
+from kinfold.operators.joins import by_crowding, has_crowded_key, lookup_join, pair_join
+from kinfold.operators.screens import Screen
 from kinfold.plans.identity.records import account, reviewed_accounts
 from kinfold.plans.learning.models import TEST, TRAIN, LinearModel, number, with_label
 from kinfold.workspace import materialize
@@ -55,9 +56,18 @@ def comparable_records(records: DataFrame) -> DataFrame:
     folded = records.withColumn("street_address", street).select(
         account(), *(empty_to_null(drop_punctuation(drop_diacritics(name))).alias(name) for name in IDENTITY)
     )
-    named = materialize(folded.distinct()).withColumn("name", F.sort_array(F.array(*NAME)))
-    places = named.groupBy("name").agg(F.greatest(F.count_distinct("postcode"), F.lit(1)).alias("namesakes"))
-    return materialize(lookup_join(named, places, ["name"]).drop("name"))
+
+    def plain(named: DataFrame) -> DataFrame:
+        postcodes = F.size(F.collect_set("postcode").over(Window.partitionBy("name")))
+        return named.repartition("name").distinct().withColumn("namesakes", postcodes.cast("long"))
+
+    def balanced(named: DataFrame) -> DataFrame:
+        places = named.groupBy("name").agg(F.count_distinct("postcode").alias("namesakes"))
+        return lookup_join(named.distinct(), places, ["name"])
+
+    named = materialize(folded).withColumn("name", F.sort_array(F.array(*NAME)))
+    counted = by_crowding(named, ["name"], plain, balanced).drop("name")
+    return materialize(counted.withColumn("namesakes", F.greatest("namesakes", F.lit(1))))
 
 
 def record() -> Column:
@@ -112,8 +122,11 @@ def with_verdicts(featured: DataFrame, matcher: LinearModel) -> DataFrame:
 def _record_pairs(pairs: DataFrame, comparable: DataFrame) -> DataFrame:
     """For each pair of accounts, every record of one beside every record of the other, however many there are."""
     records, crowded = comparable.select("account", record()), has_crowded_key(comparable, "account")
-    half = pair_join(pairs, records.toDF("a", "one_record"), ["a"], crowded=crowded)
-    return pair_join(materialize(half) if crowded else half, records.toDF("b", "other_record"), ["b"], crowded=crowded)
+    pairs = materialize(pairs)
+    ones = Screen.of(pairs, ["a"]).passed(records.toDF("a", "one_record"))
+    others = Screen.of(pairs, ["b"]).passed(records.toDF("b", "other_record"))
+    half = pair_join(pairs, ones, ["a"], crowded=crowded)
+    return pair_join(materialize(half) if crowded else half, others, ["b"], crowded=crowded)
 
 
 def _comparisons(a: Column, b: Column) -> dict[str, Column]:

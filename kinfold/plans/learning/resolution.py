@@ -10,6 +10,7 @@ from kinfold.operators.edit_distance import pairs_within_two_edits
 from kinfold.operators.frames import select_once, stack
 from kinfold.operators.graphs import star_edges
 from kinfold.operators.joins import lookup_join, pair_join
+from kinfold.operators.screens import Screen
 from kinfold.plans.audience import income
 from kinfold.plans.audience.selection import NOT_PREFERRED, UNKNOWN_TENURE
 from kinfold.plans.identity.matching import NAME_AND_STREET
@@ -48,15 +49,17 @@ def resolve_people(comparable: DataFrame, matcher: LinearModel) -> DataFrame:
     A name at two plainly different addresses makes no link. Among reviewed pairs that is often a move, but within
     a block it would chain namesakes; people who move are followed through the accounts that have both addresses.
     """
-    holdings = comparable.select("account", record())
-    identities = materialize(holdings.groupBy("record").agg(F.min("account").alias("account")))
-    candidates = stack([_block_candidates(identities), _typo_candidates(identities)]).distinct()
-    chance = F.when(F.col("name_elsewhere") == 0, matcher.prediction()).alias("chance")
-    scored = select_once(with_record_features(candidates), *candidates.columns, chance)
-    links = materialize(scored.where(F.col("chance") >= LINK_PROBABILITY))
-    linked = links.select(F.explode(F.array("one_record", "other_record")).alias("record")).distinct()
-    equals = star_edges(lookup_join(holdings, linked, ["record"], "semi"), "record", "account")
-    return group_accounts(comparable, stack([links.select("a", "b"), equals]))
+    stars = materialize(star_edges(comparable.select("account", record()), "record", "account", loops=True))
+    identities = stars.where("a = b").select("record", F.col("a").alias("account"))
+    candidates = stack([_block_candidates(identities, _shared_blocks(identities)), _typo_candidates(identities)])
+    links = materialize(_judged(candidates.where("one_record != other_record").distinct(), matcher).where("is_link"))
+    linked = links.select(F.explode(F.array("one_record", "other_record")).alias("record"))
+
+    equals = stars.where("a != b")
+    in_a_block = _with_blocks(equals).where(F.size("blocks") > 0)
+    by_itself = _judged(in_a_block.selectExpr("a", "b", "record AS one_record", "record AS other_record"), matcher)
+    by_another = lookup_join(Screen.of(linked, ["record"]).passed(equals), linked.distinct(), ["record"], "semi")
+    return group_accounts(comparable, stack([links, by_itself.where("is_link"), by_another]).select("a", "b"))
 
 
 def people_audience(tables: Tables, people: DataFrame, thresholds: Thresholds) -> DataFrame:
@@ -70,7 +73,7 @@ def people_audience(tables: Tables, people: DataFrame, thresholds: Thresholds) -
     records = clean_records(tables, "preferred", "est_income", "own_or_rent").select(
         "source",
         "id",
-        F.struct(null_count(IDENTITY), "source", "id", F.struct(*IDENTITY).alias("identity")).alias("record"),
+        F.struct(null_count(IDENTITY), "source", "id").alias("record"),
         empty_to_null(F.upper("preferred")).alias("preferred"),
         F.struct("est_income", F.upper("own_or_rent").alias("own_or_rent")).alias("estimate"),
     )
@@ -80,7 +83,7 @@ def people_audience(tables: Tables, people: DataFrame, thresholds: Thresholds) -
         .where(F.isnotnull("person_id") | (F.col("source") == "B"))
         .groupBy(F.coalesce("person_id", "id").alias("id"), F.coalesce("person_source", "source").alias("source"))
         .agg(
-            F.min("record")["identity"].alias("identity"),
+            F.min("record").alias("fullest"),
             F.min("preferred").alias("preferred"),
             F.when(F.count("best_rank") == 0, F.max("estimate")).alias("estimate"),
             F.sum("spend").alias("purchases"),
@@ -89,7 +92,7 @@ def people_audience(tables: Tables, people: DataFrame, thresholds: Thresholds) -
     )
     spends = F.col("purchases") > thresholds.transaction_threshold
     earns = F.col("estimate.est_income") > thresholds.income_threshold
-    return summaries.where(spends | earns).select(
+    return _with_identities(materialize(summaries.where(spends | earns)), tables).select(
         "id",
         "source",
         "identity.*",
@@ -102,21 +105,52 @@ def people_audience(tables: Tables, people: DataFrame, thresholds: Thresholds) -
     )
 
 
-def _block_candidates(identities: DataFrame) -> DataFrame:
-    """The pairs of identities that share a block and may link, and each such identity with itself."""
+def _with_identities(members: DataFrame, tables: Tables) -> DataFrame:
+    """Add the most complete ``identity`` of each member's ``fullest`` account. Nobody else's address is shuffled."""
+    holder = ["holder_source", "holder_id"]
+    members = members.withColumns({"holder_source": F.col("fullest.source"), "holder_id": F.col("fullest.id")})
+    ranked = F.struct(null_count(IDENTITY), F.struct(*IDENTITY).alias("identity"))
+    records = clean_records(tables).select("source", "id", ranked).toDF(*holder, "ranked")
+    wanted = Screen.of(members, holder).passed(records)
+    best = wanted.groupBy(*holder).agg(F.min("ranked")["identity"].alias("identity"))
+    return stack([members.join(best, holder), members.where(F.isnull("holder_id"))])
+
+
+def _judged(pairs: DataFrame, matcher: LinearModel) -> DataFrame:
+    is_link = F.when(F.col("name_elsewhere") == 0, matcher.prediction()) >= LINK_PROBABILITY
+    return select_once(with_record_features(pairs), *pairs.columns, is_link.alias("is_link"))
 
-    def key(block: tuple[str, ...]) -> Column:
-        return F.when(all_present(block), F.xxhash64(F.lit(_BLOCKS.index(block)), *block))
 
-    keyed = identities.select("*", "record.*").withColumns(
+def _block_key(block: tuple[str, ...]) -> Column:
+    return F.when(all_present(block), F.xxhash64(F.lit(_BLOCKS.index(block)), *block))
+
+
+def _with_blocks(rows: DataFrame) -> DataFrame:
+    """Add the ``blocks`` that each ``record`` is in, and the columns that they are made of."""
+    keyed = rows.select("*", "record.*").withColumns(
         {
             "one_name": F.when(all_present(NAME), F.least(*NAME)),
             "other_name": F.greatest(*NAME),
             "initial": F.substring("fname", 1, 1),
         }
     )
-    members = keyed.select("record", "account", F.explode(F.array_compact(F.array(*map(key, _BLOCKS)))).alias("block"))
-    namesakes = keyed.groupBy(key(_NAMESAKES).alias("block")).count().dropna()
+    return keyed.withColumn("blocks", F.array_compact(F.array(*map(_block_key, _BLOCKS))))
+
+
+def _block_members(identities: DataFrame) -> DataFrame:
+    return _with_blocks(identities).select("record", "account", F.explode_outer("blocks").alias("block")).dropna()
+
+
+def _shared_blocks(identities: DataFrame) -> Screen:
+    """The blocks with several identities. Most have one, which need not be shuffled to find that it meets nobody."""
+    sizes = _block_members(identities).groupBy("block").count()
+    return Screen.of(materialize(sizes.where(F.col("count") > 1).select("block")), ["block"])
+
+
+def _block_candidates(identities: DataFrame, blocks: Screen | None = None) -> DataFrame:
+    """The pairs of identities that share any block, or one of ``blocks``, and may link, and each such with itself."""
+    members = blocks.passed(_block_members(identities)) if blocks else _block_members(identities)
+    namesakes = _with_blocks(identities).groupBy(_block_key(_NAMESAKES).alias("block")).count().dropna()
     crowds = materialize(namesakes.where(F.col("count") > FEW_NAMESAKES).select("block"))
     found = []
     if not crowds.isEmpty():
@@ -159,5 +193,6 @@ def _typo_candidates(identities: DataFrame) -> DataFrame:
 def _holders(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs of identities behind pairs of a ``left_text`` and a ``right_text`` of one ``block``."""
     for side in (("one_record", "a", "block", "left_text"), ("other_record", "b", "block", "right_text")):
-        pairs = pair_join(materialize(pairs), texts.select("record", "account", "block", "text").toDF(*side), side[2:])
+        pairs, holders = materialize(pairs), texts.select("record", "account", "block", "text").toDF(*side)
+        pairs = pair_join(pairs, Screen.of(pairs, side[2:]).passed(holders), side[2:])
     return pairs.select("one_record", "a", "other_record", "b")

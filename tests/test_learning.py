@@ -165,6 +165,25 @@ def test_namesakes_at_different_addresses_make_no_pairs(spark, tmp_path):
     assert candidates.agg(F.count("*"), F.count_if(F.col("a") != F.col("b"))).first() == (5 * len(addresses), 0)
 
 
+def test_identities_that_share_nothing_stay_out_of_the_pairing(spark, tmp_path, monkeypatch):
+    # Made-up people, of whom only the first has a second account, with a misspelt street.
+    chance, joined, pair_join = random.Random(0), [], resolution.pair_join
+    names = [["".join(chance.choices("ABCDEFGHIJKLMNOP", k=12)) for _ in range(3)] for _ in range(2_000)]
+    names.append([names[0][0], f"{names[0][1]}X", names[0][2]])
+    rows = [(number, *person(*parts)) for number, parts in enumerate(names)]
+    tables = StoredTables(spark, write_tables(tmp_path, b_customers=rows))
+
+    def counted(left, right, on):
+        joined.append(right.count())
+        return pair_join(left, right, on)
+
+    monkeypatch.setattr(resolution, "pair_join", counted)
+    model = LinearModel(True, -5.0, {"name_and_street": 10.0})
+    people = resolution.resolve_people(matcher.comparable_records(clean_records(tables)), model)
+    assert bag(people.where("id != person_id").select("id", "person_id")) == bag([(2_000, 0)])
+    assert 0 < max(joined) < 100
+
+
 def test_predicted_incomes_beat_the_median(spark, medium_data):
     rows = frame(jobs.learn_missing_income(spark, medium_data))
     train, test = rows[rows.data_role == "train"], rows[rows.data_role == "test"]
