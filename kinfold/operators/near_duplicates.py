@@ -1,14 +1,16 @@
 """A self-join on the Jaccard similarity of texts' three-character substrings."""
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinfold.operators.frames import select_once
+from kinfold.operators.frames import select_once, spread
 from kinfold.operators.joins import lookup_join, pair_join
+from kinfold.session import shuffle_partitions
 from kinfold.workspace import materialize
 
 MIN_SIMILARITY = 0.8
@@ -19,6 +21,11 @@ _HASHES_PER_BAND = 8
 
 SMALL_BUCKET = 32
 
+# A text in a bucket: the low bits of both. Its pack names the bucket's shard and the id's page. Buckets that these
+# bits cannot tell apart merely merge, which adds about one candidate per 10,000 members.
+_MEMBER = np.dtype([("key", "<u4"), ("id", "<u2")])
+_SHARD_MEMBERS = 1 << 20
+
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -29,11 +36,8 @@ def similar_pairs(texts: DataFrame, small_bucket: int = SMALL_BUCKET) -> DataFra
     pairs, so a few in a thousand are missed, but none is wrong. In a bucket of more than ``small_bucket``
     texts, only those that share a rare substring are compared, which loses no further pair.
     """
-    banded = texts.select("text").mapInArrow(_add_band_keys, "text string, buckets array<bigint>")
-    numbered = materialize(banded.withColumn("id", F.monotonically_increasing_id()))
-    members = numbered.select("id", F.explode("buckets").alias("bucket"))
-    sizes = materialize(members.groupBy("bucket").count().where(F.col("count") > 1))
-    shared = materialize(lookup_join(members, sizes, ["bucket"]))
+    numbered = materialize(texts.select("text", F.monotonically_increasing_id().alias("id")))
+    shared = materialize(_shared_buckets(numbered))
 
     small = shared.where(F.col("count") <= small_bucket)
     lefts, rights = (small.select("bucket", F.col("id").alias(f"{side}_id")) for side in ("left", "right"))
@@ -82,11 +86,41 @@ def _prefix_candidates(members: DataFrame) -> DataFrame:
     )
 
 
-def _add_band_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shared_buckets(numbered: DataFrame) -> DataFrame:
+    """Each ``id`` in each ``bucket`` that holds several texts, with their ``count``.
+
+    Nearly every bucket holds one text. So members travel once, packed by shard, and only the rest become rows.
+    """
+    shards = max(shuffle_partitions(numbered.sparkSession), numbered.count() * _BANDS // _SHARD_MEMBERS)
+    packs = numbered.mapInArrow(partial(_pack_members, shards), "shard bigint, page bigint, members binary")
+    by_shard = spread(packs, "shard").groupBy("shard")
+    return by_shard.applyInArrow(_unpack_shared, "bucket bigint, id bigint, count bigint")
+
+
+def _pack_members(shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keys = _band_keys(batch["text"].to_pylist())
-        bounds = np.arange(0, keys.size + 1, _BANDS, dtype=np.int32)
-        yield batch.append_column("buckets", pa.ListArray.from_arrays(bounds, keys.ravel()))
+        ids, keys = batch["id"].to_numpy(), _band_keys(batch["text"].to_pylist())
+        for page in np.unique(ids >> 16):
+            on_page = ids >> 16 == page
+            own = keys[on_page].ravel()
+            members = np.empty(len(own), _MEMBER)
+            members["key"], members["id"] = own & 0xFFFFFFFF, np.repeat(ids[on_page] & 0xFFFF, _BANDS)
+            shard = (own >> 32) % shards
+            order = np.argsort(shard)
+            numbers, starts = np.unique(shard[order], return_index=True)
+            packs = [pack.tobytes() for pack in np.split(members[order], starts[1:])]
+            yield pa.record_batch({"shard": numbers, "page": np.full(len(numbers), page), "members": packs})
+
+
+def _unpack_shared(packs: pa.Table) -> pa.Table:
+    packed = packs["members"].to_pylist()
+    members = np.frombuffer(b"".join(packed), _MEMBER)
+    pages = np.repeat(packs["page"].to_numpy(), [len(pack) // _MEMBER.itemsize for pack in packed])
+    _, places, counts = np.unique(members["key"], return_inverse=True, return_counts=True)
+    shared = counts[places] > 1
+    buckets = packs["shard"][0].as_py() << 32 | members["key"][shared].astype(np.int64)
+    ids = pages[shared] << 16 | members["id"][shared]
+    return pa.table({"bucket": buckets, "id": ids, "count": counts[places[shared]]})
 
 
 def _band_keys(texts: list[str]) -> np.ndarray:

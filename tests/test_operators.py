@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 from itertools import combinations
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from kinfold.operators.joins import join_above, lookup_join, pair_join
 from kinfold.operators.near_duplicates import MIN_SIMILARITY, SMALL_BUCKET, similar_pairs
 from kinfold.operators.ranking import quantile_cuts, rank_values
 from kinfold.session import temporary_settings
-from tests.support import bag
+from tests.support import bag, files_in
 
 # Makes a few thousand rows behave like a large table: nothing is broadcast or merged into one task.
 AS_IF_LARGE = {
@@ -170,6 +171,15 @@ def test_similar_pairs_are_all_true_nearly_complete_and_the_same_in_crowded_buck
     assert len(results[0]) == len(set(results[0])) >= 0.98 * len(expected) > 300
 
 
+def test_the_bands_of_unlike_texts_are_not_stored(spark, tmp_path):
+    texts = spark.range(70_000, numPartitions=1).select("id", F.md5(F.col("id").cast("string")).alias("text"))
+    twins = texts.where("id % 10000 = 9999").select("text", F.concat("text", F.lit("x")).alias("twin"))
+    with mock.patch("kinfold.workspace.shared_folder", return_value=str(tmp_path)):
+        pairs = similar_pairs(texts.select("text").union(twins.select("twin"))).collect()
+    assert bag(sorted(pair[:2]) for pair in pairs) == bag(twins)
+    assert sum(path.stat().st_size for path in files_in(tmp_path)) < 70_000 * 64
+
+
 @pytest.mark.parametrize("order", ["value", "id"])
 def test_heavy_hitters_are_exact_in_any_order(spark, order):
     values = [1] * 9000 + [2] * 300 + [3] * 230 + [None] * 500 + [number // 3 for number in range(30, 20_500)]
