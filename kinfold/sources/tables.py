@@ -15,6 +15,9 @@ ARCHIVE_SCHEMA = "line_id bigint, file_name string, received_on date, raw_bytes
 # Names the sub-folder that each run of the archive adds to a feed's table.
 ARCHIVE_RUN = "first_block"
 
+# About what a customer or income row takes in Parquet.
+CUSTOMER_BYTES = 40
+
 SCHEMAS = {
     **{layout.table: layout.schema for layout in layouts.CUSTOMER_FEEDS},
     **{layout.table: f"{layout.schema}, received_on date" for layout in layouts.LEDGER_FEEDS},

@@ -14,7 +14,7 @@ from kinfold.plans.audience.selection import Audience
 from kinfold.plans.identity.records import SOURCES, stored_records
 from kinfold.plans.ledger.entries import ACCOUNT, LEDGERS, account_spend, entries
 from kinfold.settings import Thresholds
-from kinfold.sources.tables import Tables
+from kinfold.sources.tables import CUSTOMER_BYTES, Tables
 from kinfold.sources.versions import Draft
 from kinfold.streaming.base import StreamJob
 from kinfold.workspace import materialize, short_lived_tables
@@ -86,6 +86,9 @@ class LiveAudience(StreamJob):
 
     Those tables are read once, when the job first starts, and kept by *group*: the rows that can meet in a match.
     A micro-batch matches only the groups of the accounts whose spend it changed, and writes only their members.
+
+    Two accounts can pass the threshold together only if one has over half of it. Until a group has had such an
+    account, its members are its earners and it is left alone. From then on all its accounts are ``watched``.
     """
 
     inputs = tuple(LEDGERS.values())
@@ -108,20 +111,33 @@ class LiveAudience(StreamJob):
         shops = {name: self._customers[name] for name in ("a_customers", "b_customers")}
         everyone = stored_records({**shops, "cust_info": Audience(self._customers, self._thresholds).earners})
         exact = everyone.withColumns(dict(zip(IDENTITY, exact_identity())))
-        records = draft.upsert("records", exact.select("*", _group()), ["group"])
+        records = draft.upsert("records", exact.select("*", _group()), ["group"], size=exact.count() * CUSTOMER_BYTES)
         draft.upsert("groups", _accounts(records, "group").distinct(), ACCOUNT)
         no_spend = _accounts(records).where(F.lit(False)).withColumn("spend", F.lit(0).cast(MONEY))
+        draft.upsert("watched", no_spend.select(*ACCOUNT), ACCOUNT)
         draft.upsert("rows", self._members(records.where(F.col("source") == "C"), no_spend), ["group"])
 
     def _update(self, draft: Draft, batch: DataFrame) -> None:
-        changes = draft.upsert("totals", batch, ACCOUNT)
+        changes = self._decisive(draft, draft.upsert("totals", batch, ACCOUNT))
         # A shop B account without a customer row is a group that no table names.
         nameless = changes.where(F.col("source") == "B").select(F.xxhash64(*ACCOUNT).alias("group"))
         touched = materialize(stack([draft.lookup("groups", changes).select("group"), nameless]).distinct())
         records = materialize(draft.lookup("records", touched))
-        totals = materialize(draft.lookup("totals", stack([_accounts(records), changes])))
+        accounts = stack([_accounts(records), changes]).distinct()
+        if "watched" in draft.tables:
+            accounts = draft.upsert("watched", accounts, ACCOUNT)
+        totals = materialize(draft.lookup("totals", accounts))
         draft.upsert("rows", stack([self._members(records, totals), touched]), ["group"], gone=F.isnull("source"))
 
+    def _decisive(self, draft: Draft, changes: DataFrame) -> DataFrame:
+        """The changed accounts that can alter the audience. In a folder begun without ``watched``, any may."""
+        if "watched" not in draft.tables:
+            return changes.select(*ACCOUNT)
+        threshold = self._thresholds.transaction_threshold
+        is_high = F.col("spend") > min(threshold, threshold // 2)
+        watched = draft.lookup("watched", changes.where(~is_high))
+        return materialize(stack([changes.where(is_high).select(*ACCOUNT), watched]))
+
     def _members(self, records: DataFrame, totals: DataFrame) -> DataFrame:
         tables = {
             layout.table: records.where(F.col("source") == source).withColumnRenamed("id", layout.columns[0])

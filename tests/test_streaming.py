@@ -304,3 +304,14 @@ def test_a_member_changes_source_and_back_as_spend_rises_and_falls(spark, tmp_pa
     assert members() == bag([("A", 1, Decimal(120)), ("A", 2, Decimal(101))])
     inbox.drop("a_transactions", [a_sale(1, 20, kind="RET"), a_sale(2, 1, kind="RET")])
     assert members() == bag([("C", 9, None)])
+
+
+def test_only_groups_with_an_account_that_was_over_half_the_threshold_are_matched(spark, tmp_path):
+    customers = [(number, *person(f"N{number}"), "1") for number in range(500)]
+    data_dir = write_tables(tmp_path / "tables", a_customers=customers, b_customers=[(5, *person("N0"))])
+    job = LiveAudience(spark, str(tmp_path / "job"), StoredTables(spark, data_dir), Thresholds(1000, 100, 5000))
+    inbox = Inbox(spark, tmp_path / "inbox", job.inputs)
+    job.catch_up(inbox.drop("a_transactions", [a_sale(number, 50 if number else 51) for number in range(500)]))
+    assert rows_in(files_in(tmp_path / "job" / "tables" / "rows")) == 1
+    job.catch_up(inbox.drop("b_transactions", [b_sale(5, 50)]))
+    assert bag(job.result().select("source", "id", "purchases")) == bag([("A", 0, Decimal(101))])
