@@ -13,6 +13,7 @@ from kinfold.functions.identity import IDENTITY
 from kinfold.functions.nulls import all_present
 from kinfold.functions.numbers import or_zero
 from kinfold.operators.frames import stack
+from kinfold.operators.joins import by_crowding
 from kinfold.operators.windows import GroupTotals
 from kinfold.plans.audience.selection import Audience, member_preference
 from kinfold.workspace import materialize
@@ -110,7 +111,9 @@ def _with_identity_totals(audience: Audience, limits: Sequence[int]) -> DataFram
         },
         maxima={"best_a": a_spend, "best_b": b_spend, "best_c": F.col("est_income")},
     )
-    return totals.over_ranges(materialize(rows)) if audience.crowded else totals.over_windows(rows)
+    if not audience.crowded:
+        return totals.over_windows(rows)
+    return by_crowding(materialize(rows), totals.by, totals.over_windows, totals.over_ranges)
 
 
 def _is(source: str) -> Column:

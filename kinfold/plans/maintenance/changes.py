@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.functions.identity import IDENTITY, exact_identity, names_where
+from kinfold.functions.identity import ADDRESS, IDENTITY, NAME, exact_identity, names_where
+from kinfold.functions.nulls import all_present
 from kinfold.functions.numbers import tally
-from kinfold.operators.frames import greatest_per_key, stack
+from kinfold.operators.frames import greatest_per_key, select_once, stack
 from kinfold.operators.joins import lookup_join, replace_by_key
 from kinfold.plans.audience.selection import Audience
 from kinfold.plans.audience.tallies import member_tallies
 from kinfold.plans.ledger.entries import account_spend, entries
 from kinfold.settings import Thresholds
-from kinfold.sources.layouts import CUSTOMER_FEEDS
+from kinfold.sources.layouts import CUSTOMER_FEEDS, Layout
 from kinfold.sources.tables import Tables
 from kinfold.workspace import materialize
 
@@ -46,13 +47,12 @@ def audience_delta(stored: Tables, delivered: Tables, thresholds: Thresholds) ->
     """
     totals = materialize(account_spend(entries(stored)))
     new_totals = account_spend(stack([totals.withColumnRenamed("spend", "amount"), entries(delivered)]))
-    customers = {
-        layout.table: replace_by_key(
-            stored[layout.table], delivered[layout.table].select(*layout.columns), layout.columns[:1]
-        )
+    old = {layout.table: _digested(stored, layout) for layout in CUSTOMER_FEEDS}
+    new = {
+        layout.table: replace_by_key(old[layout.table], _digested(delivered, layout), layout.columns[:1])
         for layout in CUSTOMER_FEEDS
     }
-    audiences = {"before": Audience(stored, thresholds, totals), "after": Audience(customers, thresholds, new_totals)}
+    audiences = {"before": Audience(old, thresholds, totals), "after": Audience(new, thresholds, new_totals)}
     members = stack(
         member_tallies(audience).select("source", "id", F.struct("rows", "purchases", "est_income").alias(when))
         for when, audience in audiences.items()
@@ -65,3 +65,10 @@ def audience_delta(stored: Tables, delivered: Tables, thresholds: Thresholds) ->
     before, after = (F.struct(f"rows_{when}", f"purchases_{when}", f"income_{when}") for when in audiences)
     kind = F.when(F.col("rows_before") == 0, "entered").when(F.col("rows_after") == 0, "left").otherwise("changed")
     return summaries.where(before != after).select("source", "id", kind.alias("change_kind"), *summaries.columns[2:])
+
+
+def _digested(tables: Tables, layout: Layout) -> DataFrame:
+    """Customer rows with 128 bits in place of their name and address. They match as before, and are far shorter."""
+    halves = {name: F.when(all_present(IDENTITY), F.hex(F.xxhash64(F.lit(name), *exact_identity()))) for name in NAME}
+    short = tables[layout.table].select(*layout.columns).withColumns(halves).drop(*ADDRESS)
+    return select_once(short, "*").withColumns(dict.fromkeys(ADDRESS, F.lit("")))
