@@ -10,6 +10,7 @@ from kinfold.functions.identity import IDENTITY, exact_identity
 from kinfold.functions.nulls import all_present
 from kinfold.operators.frames import greatest_per_key, stack
 from kinfold.operators.joins import pair_join
+from kinfold.operators.screens import Screen
 from kinfold.plans.identity.matching import NAME_AND_STREET, relaxed_forms
 from kinfold.plans.identity.people import identity_clusters
 from kinfold.plans.identity.records import account, clean_records, reviewed_accounts, stored_records
@@ -29,27 +30,32 @@ def rule_accuracy(tables: Tables) -> DataFrame:
         "accounts[0] AS a", "accounts[1] AS b", "reviewed_on", "review_id", "same_person"
     )
     verdicts = materialize(greatest_per_key(decided, ["a", "b"], ["reviewed_on", "review_id"]))
+    reviewed = Screen.of(verdicts.select(F.inline(F.array("a", "b"))), ["source", "id"])
     pairs = (
-        stack([verdicts, _links(verdicts.select("a", "b"), materialize(_forms(tables)))])
+        stack([verdicts, _links(verdicts.select("a", "b"), materialize(_forms(tables, reviewed)))])
         .groupBy("a", "b")
         .agg(F.bool_or("same_person").alias("same_person"), F.collect_set("rule").alias("rules"))
     )
     return pairs.agg(F.array(*map(_scores, RULES)).alias("scores")).select(F.inline("scores"))
 
 
-def _forms(tables: Tables) -> DataFrame:
-    """Per ``rule``, the ``form`` that two accounts must share, and ``texts`` that may differ by two edits in all."""
+def _forms(tables: Tables, reviewed: Screen) -> DataFrame:
+    """Per ``rule``, the ``form`` that two accounts must share, and ``texts`` that may differ by two edits in all.
+
+    Only ``reviewed`` accounts need forms. People are still clustered from all records, as a chain can pass through any.
+    """
 
     def forms(rows: DataFrame, rule: str, form: list[Column | str], texts: tuple[str, ...] = ()) -> DataFrame:
         lists = (F.array(*parts).cast("array<string>") for parts in (form, texts))
         return rows.select(account(), F.lit(rule), *lists).toDF("account", "rule", "form", "texts")
 
     records = materialize(clean_records(tables))
+    own, people = reviewed.passed(records), reviewed.passed(identity_clusters(records))
     parts = [
-        forms(stored_records(tables).where(all_present(IDENTITY)), "exact", exact_identity()),
-        forms(relaxed_forms(records), "relaxed", ["loosest"]),
-        forms(records.where(all_present([*NAME_AND_STREET, "postcode"])), "fuzzy", ["postcode"], NAME_AND_STREET),
-        forms(identity_clusters(records), "clustered", [F.concat("person_source", F.col("person_id").cast("string"))]),
+        forms(reviewed.passed(stored_records(tables)).where(all_present(IDENTITY)), "exact", exact_identity()),
+        forms(relaxed_forms(own), "relaxed", ["loosest"]),
+        forms(own.where(all_present([*NAME_AND_STREET, "postcode"])), "fuzzy", ["postcode"], NAME_AND_STREET),
+        forms(people, "clustered", [F.concat("person_source", F.col("person_id").cast("string"))]),
     ]
     return stack(parts).distinct()
 

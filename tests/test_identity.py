@@ -7,7 +7,7 @@ from unittest import mock
 import pytest
 
 from kinfold import StoredTables
-from kinfold.plans.identity import duplicates, jobs
+from kinfold.plans.identity import accuracy, duplicates, jobs
 from kinfold.plans.identity.records import clean_records
 from kinfold.plans.quality import jobs as quality
 from tests.support import assert_matches_definition, bag, defined_rows, person, write_tables
@@ -176,3 +176,17 @@ def test_planted_typos_are_rewritten_and_real_look_alikes_are_left_alone(spark,
 def test_provinces_come_down_to_sixteen_spellings(spark, medium_data):
     result = quality.canonical_addresses(spark, medium_data).dropna(subset="voivodship").collect()
     assert len({row.canonical_voivodship for row in result}) == 16 < len({row.voivodship for row in result})
+
+
+def test_only_reviewed_accounts_are_put_to_the_rules_but_chains_pass_through_any(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        a_customers=[(number, *person(f"N{number}"), "1") for number in range(1_000)],
+        b_customers=[(1, *person("N1", "Polna 77"))],
+        cust_info=[(1, *person("N1", street), 9, "O", "") for street in ("ul. Śląska 1", "Polna 77")],
+        match_reviews=[(1, 1, 1, None, True, date(2023, 1, 1))],
+    )
+    with mock.patch.object(accuracy, "_links", wraps=accuracy._links) as links:
+        scores = jobs.match_rule_accuracy(spark, data_dir).select("match_rule", "true_links")
+    assert dict(scores.collect()) == {"exact": 0, "relaxed": 0, "fuzzy": 0, "clustered": 1}
+    assert links.call_args.args[1].count() < 100
