@@ -75,7 +75,7 @@ def forget_last_commits(folder):
 
 def first_rows(data_dir, folder, share, in_order=True):
     """A copy of a data set whose streamed tables have only their first rows, with the last day cut short."""
-    shutil.copytree(data_dir, folder)
+    shutil.copytree(data_dir, folder, copy_function=shutil.copyfile)
     for table in ("a_transactions", "b_transactions", "a_transaction_lines", "b_transaction_lines"):
         rows = pq.read_table(folder / f"{table}.parquet")
         rows = rows.sort_by([("received_on", "ascending" if in_order else "descending")])
