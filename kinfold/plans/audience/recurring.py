@@ -22,7 +22,7 @@ from kinfold.settings import DEFAULTS, Thresholds
 from kinfold.sources import layouts
 from kinfold.sources.archive import archive_files
 from kinfold.sources.export import write_export
-from kinfold.sources.tables import SCHEMAS, Tables
+from kinfold.sources.tables import CUSTOMER_BYTES, SCHEMAS, Tables
 from kinfold.sources.versions import Draft, Version, Versions
 from kinfold.workspace import materialize, short_lived_tables, side_by_side
 
@@ -108,10 +108,11 @@ def _apply(draft: Draft, rows: Tables, day: Column) -> list[DataFrame]:
 
     def replace_ids(layout: layouts.Layout) -> None:
         key, dated = layout.columns[:1], rows[layout.table].select(*layout.columns, day.alias("day"))
+        size = dated.count() * CUSTOMER_BYTES
         if layout.table in draft.tables:
             dated = stack([dated, draft.lookup(layout.table, dated)])
             dated = lookup_join(dated, dated.groupBy(*key).agg(F.max("day").alias("day")), [*key, "day"], "semi")
-        draft.upsert(layout.table, dated.select(*layout.columns, "day"), key)
+        draft.upsert(layout.table, dated.select(*layout.columns, "day"), key, size=size)
 
     def extend(layout: layouts.Layout) -> None:
         draft.append(layout.table, rows[layout.table].select(*layout.columns, "received_on"))

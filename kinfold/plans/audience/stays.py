@@ -13,7 +13,7 @@ from kinfold.functions.identity import IDENTITY, exact_identity
 from kinfold.functions.nulls import all_present
 from kinfold.functions.numbers import MONEY, total
 from kinfold.operators.frames import stack
-from kinfold.operators.joins import lookup_join
+from kinfold.operators.joins import by_crowding, lookup_join
 from kinfold.plans.audience.income import vip_floor
 from kinfold.plans.identity.records import stored_records
 from kinfold.plans.ledger.entries import account_entries
@@ -26,6 +26,7 @@ from kinfold.workspace import materialize
 OUTSET, FOR_EVER = -(2**31), 2**31 - 1
 
 _ACCOUNT = ["source", "id"]
+_IDENTITY = ["high", "low"]
 _SPAN = ["since", "until"]
 _FIGURES = ["purchases", "est_income"]
 
@@ -75,7 +76,7 @@ def audience_stays(
 
 
 def _name_for(*values: Column | str) -> Column:
-    return F.struct(*(F.xxhash64(F.lit(half), *values).alias(half) for half in ("high", "low")))
+    return F.struct(*(F.xxhash64(F.lit(half), *values).alias(half) for half in _IDENTITY))
 
 
 def _account_spans(records: DataFrame, spending: DataFrame, thresholds: Thresholds, start: int) -> DataFrame:
@@ -97,9 +98,10 @@ def _account_spans(records: DataFrame, spending: DataFrame, thresholds: Threshol
     rows = records.groupBy(*_ACCOUNT, "day", "identity").agg(F.max("est_income").alias("est_income"))
     earns = (F.col("est_income") > thresholds.income_threshold) & (F.col("removals") == 0)
     buys = F.isnotnull("spend") & (F.isnotnull("day") | (F.col("source") == "B"))
-    identity = F.coalesce("identity", _name_for(*_ACCOUNT)).alias("identity")
+    # Two numbers sort much faster than a struct of them.
+    identity = (F.coalesce("identity", _name_for(*_ACCOUNT))[half].alias(half) for half in _IDENTITY)
     active = lookup_join(states, rows, [*_ACCOUNT, "day"], "left").where(earns | buys)
-    return active.select(*_ACCOUNT, *_SPAN, identity, "spend", "est_income")
+    return active.select(*_ACCOUNT, *_SPAN, *identity, "spend", "est_income")
 
 
 def _removals(incomes: DataFrame, thresholds: Thresholds, start: int) -> DataFrame:
@@ -126,15 +128,26 @@ def _spans_between(cuts: Column, first: str, last: str) -> Column:
 
 def _member_spans(spans: DataFrame, thresholds: Thresholds) -> DataFrame:
     """Cut the spans of each identity wherever one of them ends, and keep those in which their account is a member."""
-    ends = spans.select("identity", F.explode(F.array(*_SPAN)).alias("day"))
-    cuts = ends.groupBy("identity").agg(F.sort_array(F.collect_set("day")).alias("cuts"))
-    whole = lookup_join(spans, cuts, ["identity"]).withColumnsRenamed({"since": "first", "until": "last"})
-    pieces = whole.select("*", _spans_between(F.col("cuts"), "first", "last")).select(*spans.columns)
-    pieces, source = materialize(pieces), F.col("source")
-    best = pieces.groupBy("identity", "since").agg(
-        *(F.max(F.when(source == shop, F.col("spend"))).alias(f"best_{shop.lower()}") for shop in "AB"),
-        F.max("est_income").alias("best_income"),
-    )
+    source = F.col("source")
+    best = {f"best_{shop.lower()}": F.max(F.when(source == shop, F.col("spend"))) for shop in "AB"}
+    best["best_income"] = F.max("est_income")
+
+    def cut(rows: DataFrame) -> DataFrame:
+        whole = rows.withColumnsRenamed({"since": "first", "until": "last"})
+        return whole.select("*", _spans_between(F.col("cuts"), "first", "last")).select(*spans.columns)
+
+    def plain(rows: DataFrame) -> DataFrame:
+        ends = (F.collect_set(end).over(Window.partitionBy(*_IDENTITY)) for end in _SPAN)
+        pieces = cut(rows.withColumn("cuts", F.sort_array(F.array_union(*ends))))
+        together = Window.partitionBy(*_IDENTITY, "since")
+        return pieces.withColumns({name: value.over(together) for name, value in best.items()})
+
+    def balanced(rows: DataFrame) -> DataFrame:
+        ends = rows.select(*_IDENTITY, F.explode(F.array(*_SPAN)).alias("day"))
+        cuts = ends.groupBy(*_IDENTITY).agg(F.sort_array(F.collect_set("day")).alias("cuts"))
+        pieces = materialize(cut(lookup_join(rows, cuts, _IDENTITY)))
+        figures = pieces.groupBy(*_IDENTITY, "since").agg(*(value.alias(name) for name, value in best.items()))
+        return lookup_join(pieces, figures, [*_IDENTITY, "since"])
 
     def with_shop_b(spend: str) -> Column:
         return F.coalesce(F.col(spend) + F.col("best_b"), spend, "best_b").cast(MONEY)
@@ -143,7 +156,7 @@ def _member_spans(spans: DataFrame, thresholds: Thresholds) -> DataFrame:
     purchases = F.when(source == "A", with_shop_b("spend")).when(F.isnull("best_a"), F.col("spend"))
     has_spender = F.coalesce(with_shop_b("best_a") > thresholds.transaction_threshold, F.lit(False))
     is_member = F.when(source == "C", ~has_spender).otherwise(purchases > thresholds.transaction_threshold)
-    members = lookup_join(pieces, best, ["identity", "since"]).where(is_member)
+    members = by_crowding(spans, _IDENTITY, plain, balanced).where(is_member)
     income = F.coalesce("est_income", "best_income").alias("est_income")
     return members.select(*_ACCOUNT, *_SPAN, purchases.alias("purchases"), income)
 

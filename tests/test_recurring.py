@@ -5,12 +5,13 @@ from decimal import Decimal
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from kinfold import StoredTables, Thresholds
 from kinfold.cli import main
 from kinfold.plans.audience import recurring
 from kinfold.plans.audience.recurring import current_tables, run_deliveries
-from kinfold.plans.audience.stays import OUTSET, spending_from, spending_totals
+from kinfold.plans.audience.stays import OUTSET, audience_stays, logged_records, spending_from, spending_totals
 from kinfold.sources import layouts
 from kinfold.sources.export import read_export_records
 from kinfold.sources.staging import BadRecordError
@@ -23,6 +24,7 @@ from tests.support import (
     files_in,
     fixed_width,
     person,
+    rows_in,
     stop_before_publishing,
     write_tables,
 )
@@ -131,3 +133,18 @@ def test_a_strict_run_takes_nothing_until_the_bad_file_is_corrected(spark, tmp_p
     deliver(tmp_path, f"in/{SECOND}/b-transactions.dat", b"3,P1,101,1,2024-01-01,4\r\n")
     main(["update", *folders, "--strict", "--transaction-threshold", "100", "--until", str(FIRST)])
     assert exported_ids(spark, tmp_path) == ["6|B"]
+
+
+def test_only_the_spans_of_a_crowded_identity_are_stored_again(spark, tmp_path):
+    names = [f"N{number}" for number in range(9_000)] + ["Placeholder"] * 1_000
+    incomes = [(number, *person(name), 2_000, "O", "") for number, name in enumerate(names)]
+    buyers = [(1, *person("N0"), "1"), (2, *person("Placeholder"), "1")]
+    tables = StoredTables(spark, write_tables(tmp_path / "tables", a_customers=buyers, cust_info=incomes))
+    spending = spark.range(1, 3).selectExpr("'A' AS source", "id", "1 AS day", "CAST(101 AS decimal(38,2)) AS amount")
+    with mock.patch("kinfold.workspace.shared_folder", return_value=str(tmp_path / "shared")):
+        stays = bag(audience_stays(logged_records(tables, F.lit(OUTSET)), spending, LIMITS))
+    day = date(1970, 1, 2)
+    earners = [("C", number, 1, None, None if 0 < number < 9_000 else day, None, 2_000) for number in range(10_000)]
+    assert stays == bag([*earners, *(("A", number, 1, day, None, 101, 2_000) for number in (1, 2))])
+    # All spans, then the crowd's hash, its spans and their pieces.
+    assert rows_in(files_in(tmp_path / "shared")) == 10_002 + 1 + 1_001 + 2_001
