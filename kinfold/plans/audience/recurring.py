@@ -17,10 +17,10 @@ from kinfold.plans.audience.stays import (
     spending_from,
     spending_totals,
 )
-from kinfold.plans.maintenance.table import MaintainedTable
+from kinfold.plans.maintenance.table import MaintainedTable, unseen_files
 from kinfold.settings import DEFAULTS, Thresholds
 from kinfold.sources import layouts
-from kinfold.sources.archive import archive_files
+from kinfold.sources.archive import archive_files, archived_files
 from kinfold.sources.export import write_export
 from kinfold.sources.tables import CUSTOMER_BYTES, SCHEMAS, Tables
 from kinfold.sources.versions import Draft, Version, Versions
@@ -45,7 +45,8 @@ def run_deliveries(
     earlier ones. A file counts once under its name, on its first day, however often its bytes are offered again. The
     result does not depend on how the files are divided into runs, even if one turns up after later days were applied.
     A run that is stopped may simply be repeated. It never reads earlier ledger rows again: balances come from each
-    account's total and from its sums per day since the first new delivery.
+    account's total and from its sums per day since the first new delivery. Nor does it read archived records from
+    before that day.
 
     Args:
         spark: the session.
@@ -60,8 +61,13 @@ def run_deliveries(
     """
     line_break = record_length - layouts.RECORD_LENGTH
     archive = archive_files(spark, input_dir, f"{output}/archive", line_break, until=until, strict=strict)
-    versions = Versions(spark, f"{output}/tables")
-    MaintainedTable(layouts.FEEDS, partial(_start, stored), partial(_merge, thresholds)).catch_up(versions, archive)
+    versions, files = Versions(spark, f"{output}/tables"), archived_files(spark, f"{output}/archive")
+    first_day, last_day = unseen_files(versions, files).agg(F.min(_arrival_day()), F.max(_arrival_day())).first()
+    # The day itself is compared with a date, so that Parquet skips the records of earlier runs.
+    is_recent = F.col("received_on") >= F.date_from_unix_date(F.lit(first_day))
+    recent = {layout.feed: archive[layout.feed].where(is_recent) for layout in layouts.FEEDS}
+    table = MaintainedTable(layouts.FEEDS, partial(_start, stored), partial(_merge, thresholds, last_day))
+    table.catch_up(versions, recent, files)
     if "history" not in versions.current().tables:
         with short_lived_tables(), versions.draft() as draft:
             _write_history(draft, thresholds, OUTSET)
@@ -81,11 +87,11 @@ def current_tables(version: Version) -> Tables:
 def _start(stored: Tables | None, draft: Draft, _: Tables) -> None:
     if stored is None:
         stored = {layout.table: draft.spark.createDataFrame([], SCHEMAS[layout.table]) for layout in layouts.FEEDS}
-    _apply(draft, stored, F.lit(OUTSET))
+    _apply(draft, stored, F.lit(OUTSET), OUTSET)
 
 
-def _merge(thresholds: Thresholds, draft: Draft, delivered: Tables) -> None:
-    logged = _apply(draft, delivered, F.unix_date("received_on"))
+def _merge(thresholds: Thresholds, last_day: int, draft: Draft, delivered: Tables) -> None:
+    logged = _apply(draft, delivered, _arrival_day(), last_day)
     (first_day,) = stack(rows.select("day") for rows in logged).agg(F.min("day")).first()
     if first_day is not None:
         # The eve is worked out too: a late file can end a stay whose stored figures are those of a later day.
@@ -93,35 +99,42 @@ def _merge(thresholds: Thresholds, draft: Draft, delivered: Tables) -> None:
 
 
 def _write_history(draft: Draft, thresholds: Thresholds, start: int) -> None:
-    known = None if start == OUTSET else draft.read("history")
-    spending = spending_from(start, draft.read("totals"), draft.read("spending", since=_mark(start + 1)))
+    if start == OUTSET:
+        known, spending = None, draft.read("spending")
+    else:
+        known = draft.read("history")
+        spending = spending_from(start, draft.read("totals"), draft.read("spending", since=_mark(start + 1)))
     draft.write("history", audience_stays(draft.read("records"), spending, thresholds, start, known))
 
 
+def _arrival_day() -> Column:
+    return F.unix_date("received_on")
+
+
 def _mark(day: int) -> str:
     """A day as text that sorts in the order of days."""
     return f"{day - OUTSET:010d}"
 
 
-def _apply(draft: Draft, rows: Tables, day: Column) -> list[DataFrame]:
-    """Add rows to the five tables, the two logs and the accounts' totals, and return what the logs gained."""
+def _apply(draft: Draft, rows: Tables, day: Column, last_day: int) -> list[DataFrame]:
+    """Add rows of days up to ``last_day`` to the five tables, the logs and the totals; return what the logs gained."""
 
     def replace_ids(layout: layouts.Layout) -> None:
         key, dated = layout.columns[:1], rows[layout.table].select(*layout.columns, day.alias("day"))
-        size = dated.count() * CUSTOMER_BYTES
+        count, first_day = dated.agg(F.count("*"), F.min("day")).first()
         if layout.table in draft.tables:
-            dated = stack([dated, draft.lookup(layout.table, dated)])
+            # Stored rows from before the first delivered day are replaced in any case, so Parquet may skip them.
+            rivals = materialize(draft.lookup(layout.table, dated).where(F.col("day") >= first_day))
+            dated = stack([dated, rivals])
             dated = lookup_join(dated, dated.groupBy(*key).agg(F.max("day").alias("day")), [*key, "day"], "semi")
-        draft.upsert(layout.table, dated.select(*layout.columns, "day"), key, size=size)
+        draft.upsert(layout.table, dated.select(*layout.columns, "day"), key, size=count * CUSTOMER_BYTES)
 
     def extend(layout: layouts.Layout) -> None:
         draft.append(layout.table, rows[layout.table].select(*layout.columns, "received_on"))
 
     def add_spending() -> DataFrame:
-        new = materialize(logged_spending(rows, day))
-        (last_day,) = new.agg(F.coalesce(F.max("day"), F.lit(OUTSET))).first()
+        new = draft.append("spending", logged_spending(rows, day), until=_mark(last_day))
         draft.write("totals", spending_totals(stack([draft.read("totals"), new]) if "totals" in draft.tables else new))
-        draft.append("spending", new, until=_mark(last_day))
         return new
 
     changes = [

@@ -14,6 +14,8 @@ from kinfold.sources.tables import Tables
 from kinfold.sources.versions import Draft, Versions
 from kinfold.workspace import short_lived_tables, side_by_side
 
+_FILE = ["feed", "file_name"]
+
 
 @dataclass(frozen=True)
 class MaintainedTable:
@@ -35,20 +37,18 @@ class MaintainedTable:
         return versions.read("rows")
 
     @short_lived_tables()
-    def catch_up(self, versions: Versions, tables: Tables) -> None:
+    def catch_up(self, versions: Versions, tables: Tables, files: DataFrame | None = None) -> None:
         """Merge in the archived files that the table has not seen. Without any, nothing is written.
 
         Only the first run reads the stored tables. Beside ``rows``, a version has the ``files`` merged so far,
         their records under each feed's name, and the ``quarantine``. All of that is published at once, so a
-        stopped run changes nothing.
+        stopped run changes nothing. Given a list of the archive's ``files``, no record is read to find their names.
         """
         if not versions.current().tables:
             with versions.draft() as draft:
                 self.start(draft, tables)
         names = (tables[layout.feed].select(F.lit(layout.feed).alias("feed"), "file_name") for layout in self.feeds)
-        pending = stack(names).distinct()
-        if "files" in versions.current().tables:
-            pending = pending.join(versions.read("files"), pending.columns, "anti")
+        pending = unseen_files(versions, stack(names).distinct() if files is None else files.select(*_FILE))
         if not pending.isEmpty():
             with versions.draft() as draft:
                 self.merge(draft, self._stage(draft, tables, draft.append("files", pending)))
@@ -61,3 +61,9 @@ class MaintainedTable:
         parsed = dict(zip(self.feeds, side_by_side(draft.spark, parse, self.feeds)))
         draft.append("quarantine", stack(rejected_records(records, layout) for layout, records in parsed.items()))
         return {layout.table: loaded_rows(records) for layout, records in parsed.items()}
+
+
+def unseen_files(versions: Versions, files: DataFrame) -> DataFrame:
+    """Those of some files, named by ``feed`` and ``file_name``, that have not been merged into the versions."""
+    version = versions.current()
+    return files.join(version.read("files"), _FILE, "anti") if "files" in version.tables else files

@@ -4,6 +4,7 @@ from datetime import date
 from decimal import Decimal
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from kinfold.plans.audience.stays import OUTSET, audience_stays, logged_records,
 from kinfold.sources import layouts
 from kinfold.sources.export import read_export_records
 from kinfold.sources.staging import BadRecordError
-from kinfold.sources.versions import Versions
+from kinfold.sources.versions import Draft, Versions
 from tests.support import (
     a_sale,
     b_sale,
@@ -115,6 +116,41 @@ def test_history_tables_and_export_survive_a_stop_and_a_day_that_comes_late(spar
     assert bag(version.read("quarantine").select("received_on", "raw_bytes")) == bag([(FIRST, b"bad")])
 
 
+def blank_out_rows(path):
+    """Leave a Parquet file only its footer, so that reading any of its rows fails. The damage is made up."""
+    content, footer = path.read_bytes(), pq.read_metadata(path).serialized_size + 8
+    path.write_bytes(content[:4] + bytes(len(content) - 4 - footer) + content[-footer:])
+    path.with_name(f".{path.name}.crc").unlink()
+
+
+def test_a_later_run_reads_no_earlier_record_and_still_settles_repeated_late_and_odd_rows(spark, tmp_path):
+    def run(*files):
+        for day, name, content in files:
+            deliver(tmp_path, f"in/{day}/{name}.dat", content)
+        return run_deliveries(spark, f"{tmp_path}/in", f"{tmp_path}/out", LIMITS)
+
+    run(
+        (FIRST, "b-transactions", b"1,P1,101,1,2024-01-01,1\n2,P1,500,1,2024-01-01,\n"),
+        (FIRST, "b-customers", b"1|Replaced\n"),
+        (SECOND, "b-customers", b"2|Joined\n"),
+        (THIRD, "b-customers", b"3|Newer\n"),
+    )
+    for path in tmp_path.glob("out/archive/b_transaction_lines.parquet/*/part-*"):
+        blank_out_rows(path)
+    with mock.patch.object(Draft, "upsert", autospec=True, side_effect=Draft.upsert) as upsert:
+        history = run(
+            (SECOND, "b-customers-2", b"1|Twice\n1|Twice\n2|\n3|Late\n|No id\n\n"),
+            (THIRD, "b-transactions", b"3,P1,101,1,2024-01-09,3\n3,P1,,1,2024-01-09,3\n"),
+        )
+    assert bag(history) == bag([("B", 1, 1, FIRST, None, 101, None), ("B", 3, 1, THIRD, None, 101, None)])
+    customers = current_tables(Versions(spark, f"{tmp_path}/out/tables").current())["b_customers"]
+    kept = [(1, "TWICE"), (1, "TWICE"), (2, "JOINED"), (2, None), (3, "NEWER")]
+    assert bag(customers.select("custid", "fname")) == bag(kept)
+    # The stored customers are looked up once beforehand, not by each side of the join that keeps the latest rows.
+    (rows,) = (call.args[2] for call in upsert.call_args_list if call.args[1] == "b_customers")
+    assert not any("/tables/b_customers/" in path for path in rows.inputFiles())
+
+
 def test_opening_balances_come_from_totals_and_only_for_accounts_that_had_spent(spark):
     days = [(1, OUTSET, 50), (1, 4, 7), (1, 5, 1), (1, 6, 30), (2, 3, 9), (2, 4, -9), (3, 6, 20), (3, 8, -5)]
     rows = [("A", account, day, Decimal(amount)) for account, day, amount in days]
