@@ -1,6 +1,6 @@
 """Streaming jobs that add up both ledgers: per account, per day, and up to a threshold."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -100,20 +100,18 @@ class ThresholdAlerts(StreamJob):
         with short_lived_tables(), self.versions.draft() as draft:
             days = draft.read("open")
             draft.append("next_days", days.groupBy("source").agg(F.date_add(F.max("day"), 1).alias("day")))
-            self._close(draft, days.withColumn("is_open", F.lit(False)))
+            self._close(draft, days, is_open=F.lit(False))
 
     def _add_batch(self, draft: Draft, batch: DataFrame) -> None:
         amounts = stack([draft.read("open"), batch]) if draft.tables else batch
         days = materialize(amounts.groupBy(*ACCOUNT, "day").agg(total("amount").alias("amount")))
         # A day that was declared complete does not open again.
         begun = stack([days, draft.read("next_days")]) if "next_days" in draft.tables else days
-        # One row per shop.
-        latest = F.broadcast(begun.groupBy("source").agg(F.max("day").alias("latest")))
-        self._close(draft, days.join(latest, "source").selectExpr(*days.columns, "day = latest AS is_open"))
+        self._close(draft, days, is_open=F.col("day") == _latest_day(begun))
 
-    def _close(self, draft: Draft, days: DataFrame) -> None:
-        draft.write("open", days.where("is_open").drop("is_open"))
-        closing = days.where("NOT is_open").drop("is_open")
+    def _close(self, draft: Draft, days: DataFrame, is_open: Column) -> None:
+        draft.write("open", days.where(is_open))
+        closing = days.where(~is_open)
         settled = draft.upsert("balances", self._settled(draft, closing), ACCOUNT)
         draft.append("closed", closing)
         draft.upsert("rows", _news(settled), ACCOUNT, gone=F.isnull("alert_on"))
@@ -139,15 +137,23 @@ class ThresholdAlerts(StreamJob):
 
     def _carried(self, version: Version, days: DataFrame) -> DataFrame:
         """What the accounts of some days bring along: their balance or, if a day is late, all their closed days."""
-        known = materialize(version.lookup("balances", days)).withColumn("raised", F.col("alert"))
-        late = days.join(known.select(*ACCOUNT, F.col("day").alias("last")), list(ACCOUNT)).where("day <= last")
+        accounts = materialize(days.groupBy(*ACCOUNT).agg(F.min("day").alias("first")))
+        known = materialize(version.lookup("balances", accounts)).withColumn("raised", F.col("alert"))
+        late = accounts.join(known.select(*ACCOUNT, F.col("day").alias("last")), list(ACCOUNT)).where("first <= last")
         if late.isEmpty():
             return known
-        late = materialize(late.select(*ACCOUNT).distinct())
+        late = materialize(late.select(*ACCOUNT))
         reopened = lookup_join(stack([version.read("closed"), known.select(*ACCOUNT, "raised")]), late, ACCOUNT, "semi")
         return stack([lookup_join(known, late, ACCOUNT, "anti"), reopened])
 
 
+def _latest_day(days: DataFrame) -> Column:
+    """The latest of the days of a row's shop. It is found here, once; as a join, each later step would find it anew."""
+    # One row per shop.
+    latest = dict(days.groupBy("source").agg(F.unix_date(F.max("day"))).collect())
+    return F.date_from_unix_date(F.coalesce(*(F.when(F.col("source") == shop, latest.get(shop)) for shop in LEDGERS)))
+
+
 def _news(settled: DataFrame) -> DataFrame:
     changed = settled.where(~F.col("alert").eqNullSafe(F.col("raised")))
     return changed.select(*ACCOUNT, F.col("alert.day").alias("alert_on"), "alert.balance")

@@ -2,16 +2,19 @@
 
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from kinfold.definitions import definition
 from kinfold.sources import versions
@@ -94,6 +97,30 @@ def rows_in(paths):
     return sum(pq.read_metadata(path).num_rows for path in paths if path.suffix == ".parquet")
 
 
+@contextmanager
+def planned_scans():
+    """List the Parquet scans in the plans of all that a block writes or fetches, each as its files and their rows."""
+    scans = []
+
+    def watched(action):
+        def note_and_run(owner, *arguments, **options):
+            rows = owner._df if isinstance(owner, DataFrameWriter) else owner
+            leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+            for leaf in map(leaves.apply, range(leaves.size())):
+                if leaf.nodeName() == "LogicalRelation":
+                    paths = [Path(urlparse(uri).path) for uri in leaf.relation().inputFiles()]
+                    scans.append((paths, rows_in(paths)))
+            return action(owner, *arguments, **options)
+
+        return note_and_run
+
+    actions = [(DataFrameWriter, "parquet"), (DataFrame, "collect"), (DataFrame, "count"), (DataFrame, "isEmpty")]
+    with ExitStack() as patches:
+        for kind, name in actions:
+            patches.enter_context(mock.patch.object(kind, name, watched(getattr(kind, name))))
+        yield scans
+
+
 def in_parallel(subtests, check, names):
     """One subtest per name. A job on small tables leaves most cores idle, so several run at a time."""
     with ThreadPoolExecutor(8) as pool:

@@ -2,7 +2,7 @@
 
 import os
 import shutil
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 from unittest import mock
 
@@ -26,6 +26,7 @@ from tests.support import (
     files_in,
     in_parallel,
     person,
+    planned_scans,
     rows_in,
     stop_before_publishing,
     write_rows,
@@ -224,6 +225,33 @@ def test_one_output_holds_each_returned_alert_after_a_closing_run_and_after_late
     assert rows_in(files_in(f"{output.folder}/rows").keys() - before) == 2
 
 
+def test_a_batch_scans_its_sums_per_day_five_times_at_most(spark, tmp_path):
+    job = ThresholdAlerts(spark, str(tmp_path / "job"), threshold=100)
+    inbox = Inbox(spark, tmp_path / "inbox", job.inputs)
+    days = [date(2023, 1, 1) + timedelta(number) for number in range(60)]
+    sales = [a_sale(custid, 2, day=day) for day in days for custid in range(10)]
+    job.catch_up(inbox.drop("a_transactions", sales[:20]))
+    with planned_scans() as scans:
+        job.catch_up(inbox.drop("a_transactions", sales[20:]))
+    assert bag(job.result()) == bag(("A", custid, days[50], 102) for custid in range(10))
+    assert 0 < sum(rows > 500 for _, rows in scans) <= 5
+
+
+def test_alerts_count_repeats_and_pass_over_empty_batches_and_rows_without_a_day_or_account(spark, tmp_path):
+    job = ThresholdAlerts(spark, str(tmp_path / "job"), threshold=100)
+    inbox = Inbox(spark, tmp_path / "inbox", job.inputs)
+    first, second, third = (date(2023, 1, day) for day in (1, 2, 3))
+    inbox.drop("a_transactions", [])
+    inbox.drop("b_transactions", [(*b_sale(1, 500)[:-1], None)])
+    inbox.drop("a_transactions", [a_sale(1, 60, day=second), a_sale(2, 5, day=third), (*a_sale(3, 500)[:-1], None)])
+    inbox.drop("b_transactions", [b_sale(1, 60, day=first), b_sale(None, 500, day=third)])
+    inbox.drop("a_transactions", [a_sale(1, 30, day=first), a_sale(1, 30, day=first), a_sale(1, 900, None, day=second)])
+    inbox.drop("b_transactions", [b_sale(1, 60, day=first)])
+    job.catch_up(inbox.streams)
+    assert bag(job.result()) == bag([("A", 1, second, 120)])
+    assert bag(job.expected_alerts()) == bag([("A", 1, second, 120), ("B", 1, first, 120)])
+
+
 def test_top_earners_read_their_candidates_only_when_the_reserve_runs_out(spark, tmp_path):
     job = TopEarners(spark, str(tmp_path / "job"), Thresholds(vip_income=10, max_reject=2), runners_up=1)
     inbox, incomes = Inbox(spark, tmp_path / "inbox", job.inputs), {}
