stream_audience: stop rereading the tables it has just written

Symptom: The job wrote its customer records twice, and each micro-batch read the records it had looked up seven times and its new totals up to five times.
Evidence: On 0.08 GB, 12.1 of the 29.3 million rows read were not ledger rows: steps that want one source read all three, and the first batch searched a list of watched accounts that was still empty.
Fix: Records go straight into buckets sized by their source files; a batch keeps its records and totals in a folder per source and joins its new totals to the stored ones; before there is any spend, nothing looks for watched accounts or crowded keys.
Effect: at 1 GB of input CPU 2487 -> 2083 s, shuffle 2.26 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 2.83 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 260 -> 251 MB; at 6 GB of input CPU 9528 -> 8248 s, shuffle 19.30 -> 19.23 GB, spill 0.00 -> 0.00 GB, read 29.46 -> 19.20 GB, longest task 25 -> 27 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 2388 -> 2279 s, shuffle 2.03 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 2.71 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 188 -> 180 MB.

@@ -2,10 +2,10 @@
 
 import uuid
 from contextlib import closing
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow.fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Hadoop's names for file systems that Arrow knows under another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -60,6 +60,11 @@ def folder_bytes(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(path).getLength()
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that ``rows`` are read from, or 0 if there are none."""
+    return sum(folder_bytes(rows.sparkSession, unquote(uri)) for uri in rows.inputFiles())
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder that do not start with a dot; none if it does not exist."""
     system, path = _hadoop_path(spark, folder)

@@ -14,10 +14,11 @@ from kinfold.plans.audience.selection import Audience
 from kinfold.plans.identity.records import SOURCES, stored_records
 from kinfold.plans.ledger.entries import ACCOUNT, LEDGERS, account_spend, entries
 from kinfold.settings import Thresholds
+from kinfold.sources.filesystem import input_bytes
 from kinfold.sources.tables import Tables
-from kinfold.sources.versions import Draft
+from kinfold.sources.versions import Draft, Version
 from kinfold.streaming.base import StreamJob
-from kinfold.workspace import materialize, short_lived_tables
+from kinfold.workspace import materialize, materialize_by, short_lived_tables
 
 
 class TopEarners(StreamJob):
@@ -111,40 +112,63 @@ class LiveAudience(StreamJob):
         shops = {name: self._customers[name] for name in ("a_customers", "b_customers")}
         everyone = stored_records({**shops, "cust_info": Audience(self._customers, self._thresholds).earners})
         exact = everyone.withColumns(dict(zip(IDENTITY, exact_identity())))
-        records = draft.upsert("records", exact.select("*", _group()), ["group"])
+        records = draft.upsert("records", exact.select("*", _group()), ["group"], size=input_bytes(exact))
         draft.upsert("groups", _accounts(records, "group").distinct(), ACCOUNT)
         no_spend = _accounts(records).where(F.lit(False)).withColumn("spend", F.lit(0).cast(MONEY))
         draft.upsert("watched", no_spend.select(*ACCOUNT), ACCOUNT)
-        draft.upsert("rows", self._members(records.where(F.col("source") == "C"), no_spend), ["group"])
+        audience = self._audience(records.where(F.col("source") == "C"), no_spend)
+        # Without spend no rows are paired, so there is no crowd to look for.
+        audience.crowded = False
+        draft.upsert("rows", _members(audience), ["group"])
 
     def _update(self, draft: Draft, batch: DataFrame) -> None:
-        changes = self._decisive(draft, draft.upsert("totals", batch, ACCOUNT))
+        before = self.versions.current()
+        new_totals = draft.upsert("totals", batch, ACCOUNT)
+        changes = self._decisive(before, new_totals)
         # A shop B account without a customer row is a group that no table names.
         nameless = changes.where(F.col("source") == "B").select(F.xxhash64(*ACCOUNT).alias("group"))
         touched = materialize(stack([draft.lookup("groups", changes).select("group"), nameless]).distinct())
-        records = materialize(draft.lookup("records", touched))
+        # The match takes records and totals one source at a time.
+        records = materialize_by(draft.lookup("records", touched), "source")
         accounts = stack([_accounts(records), changes]).distinct()
         if "watched" in draft.tables:
             accounts = draft.upsert("watched", accounts, ACCOUNT)
-        totals = materialize(draft.lookup("totals", accounts))
-        draft.upsert("rows", stack([self._members(records, totals), touched]), ["group"], gone=F.isnull("source"))
+        totals = materialize_by(_latest_totals(before, new_totals, accounts), "source")
+        members = _members(self._audience(records, totals))
+        draft.upsert("rows", stack([members, touched]), ["group"], gone=F.isnull("source"))
 
-    def _decisive(self, draft: Draft, changes: DataFrame) -> DataFrame:
+    def _decisive(self, before: Version, changes: DataFrame) -> DataFrame:
         """The changed accounts that can alter the audience. In a folder begun without ``watched``, any may."""
-        if "watched" not in draft.tables:
+        if "watched" not in before.tables:
             return changes.select(*ACCOUNT)
         threshold = self._thresholds.transaction_threshold
         is_high = F.col("spend") > min(threshold, threshold // 2)
-        watched = draft.lookup("watched", changes.where(~is_high))
-        return materialize(stack([changes.where(is_high).select(*ACCOUNT), watched]))
+        decisive = changes.where(is_high).select(*ACCOUNT)
+        # No account is watched until there has been some spend.
+        if "totals" in before.tables:
+            decisive = stack([decisive, before.lookup("watched", changes.where(~is_high))])
+        return materialize(decisive)
 
-    def _members(self, records: DataFrame, totals: DataFrame) -> DataFrame:
+    def _audience(self, records: DataFrame, totals: DataFrame) -> Audience:
         tables = {
             layout.table: records.where(F.col("source") == source).withColumnRenamed("id", layout.columns[0])
             for source, layout in SOURCES.items()
         }
         earners = tables["cust_info"].select("id", *IDENTITY, "est_income", "own_or_rent")
-        return Audience(tables, self._thresholds, totals, earners).members.select("*", _group())
+        return Audience(tables, self._thresholds, totals, earners)
+
+
+def _members(audience: Audience) -> DataFrame:
+    return audience.members.select("*", _group())
+
+
+def _latest_totals(before: Version, new_totals: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each account's total from the micro-batch, or else the one stored before it, if any."""
+    changed = new_totals.join(accounts, list(ACCOUNT), "semi")
+    if "totals" not in before.tables:
+        return changed
+    stored = before.lookup("totals", accounts).withColumnRenamed("spend", "stored")
+    return changed.join(stored, list(ACCOUNT), "full").select(*ACCOUNT, F.coalesce("spend", "stored").alias("spend"))
 
 
 def _highest(earners: DataFrame, count: int) -> DataFrame:

@@ -14,11 +14,14 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from kinfold.session import is_local
+from kinfold.session import is_local, temporary_settings
 from kinfold.sources.filesystem import make_folder, remove, remove_on_exit
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A task that may keep a file open for each value of a column need not sort its rows by that column.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -80,6 +83,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_by(rows: DataFrame, column: str) -> DataFrame:
+    """Like :func:`materialize`, with a folder for each of a column's few values. A filter on it opens no other."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "intermediate")
+    with temporary_settings(spark, _UNSORTED_WRITE):
+        rows.write.partitionBy(column).parquet(folder)
+    if clean_ups := _clean_ups.get():
+        clean_ups.callback(remove, spark, folder)
+    else:
+        remove_on_exit(spark, folder)
+    return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+
+
 @contextmanager
 def short_lived_tables() -> Iterator[None]:
     """Remove what :func:`materialize` writes within a block at its end, as a stream must for each micro-batch."""

@@ -7,7 +7,7 @@ from datetime import date
 from decimal import Decimal
 from pathlib import Path
 from unittest import mock
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
@@ -108,7 +108,7 @@ def planned_scans():
             leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
             for leaf in map(leaves.apply, range(leaves.size())):
                 if leaf.nodeName() == "LogicalRelation":
-                    paths = [Path(urlparse(uri).path) for uri in leaf.relation().inputFiles()]
+                    paths = [Path(unquote(urlparse(uri).path)) for uri in leaf.relation().inputFiles()]
                     scans.append((paths, rows_in(paths)))
             return action(owner, *arguments, **options)
 

@@ -4,7 +4,9 @@ import os
 import shutil
 from datetime import date, timedelta
 from decimal import Decimal
+from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +15,7 @@ from kinfold import StoredTables, Thresholds
 from kinfold.settings import DEFAULTS
 from kinfold.sources import versions
 from kinfold.sources.tables import SCHEMAS
-from kinfold.streaming import jobs
+from kinfold.streaming import audience, jobs
 from kinfold.streaming.audience import LiveAudience, TopEarners
 from kinfold.streaming.totals import DailyTotals, NetSpend, ThresholdAlerts
 from kinfold.streaming.transactions import LedgerIngest, ReturnMatching, TransactionDedup
@@ -343,3 +345,58 @@ def test_only_groups_with_an_account_that_was_over_half_the_threshold_are_matche
     assert rows_in(files_in(tmp_path / "job" / "tables" / "rows")) == 1
     job.catch_up(inbox.drop("b_transactions", [b_sale(5, 50)]))
     assert bag(job.result().select("source", "id", "purchases")) == bag([("A", 0, Decimal(101))])
+
+
+def test_the_audience_scans_its_records_and_new_totals_a_few_times(spark, tmp_path):
+    customers = [(number, *person(f"N{number}"), "1") for number in range(500)]
+    data_dir = write_tables(tmp_path / "shop tables 100%", a_customers=customers)
+    job = LiveAudience(spark, str(tmp_path / "job"), StoredTables(spark, data_dir), Thresholds(1000, 100, 5000))
+    inbox = Inbox(spark, tmp_path / "inbox", job.inputs)
+
+    def scans_of(table):
+        with planned_scans() as scans:
+            job.catch_up(inbox.streams)
+        return sum(any(f"/tables/{table}/" in str(path) for path in paths) for paths, _ in scans)
+
+    with mock.patch.object(versions, "BUCKET_BYTES", 8_000):
+        counts = [scans_of("records")]
+    for _ in range(2):
+        inbox.drop("a_transactions", [a_sale(1, 60), a_sale(2, 10)])
+        counts.append(scans_of("totals"))
+    assert counts == [2, 2, 7]
+    assert bag(job.result().select("source", "id", "purchases")) == bag([("A", 1, 120)])
+
+
+def test_the_match_finds_each_source_in_files_of_its_own(spark, tmp_path):
+    rows = {"a_customers": [(1, *person("Both"), "1")], "b_customers": [(5, *person("Both"))]}
+    data_dir = write_tables(tmp_path / "tables", cust_info=[(9, *person("Both"), 2000, "O", "")], **rows)
+    job = LiveAudience(spark, str(tmp_path / "job"), StoredTables(spark, data_dir), Thresholds(1000, 100, 5000))
+    inbox = Inbox(spark, tmp_path / "inbox", job.inputs)
+    inbox.drop("a_transactions", [a_sale(1, 60)])
+    with mock.patch.object(audience, "Audience", wraps=audience.Audience) as match:
+        job.catch_up(inbox.drop("b_transactions", [b_sale(5, 60)]))
+    tables, _, totals, _ = match.call_args.args
+    folders = [{Path(urlparse(uri).path).parent for uri in part.inputFiles()} for part in (tables["cust_info"], totals)]
+    assert [sorted(folder.name for folder in part) for part in folders] == [
+        ["source=A", "source=B", "source=C"],
+        ["source=A", "source=B"],
+    ]
+    assert not any(folder.exists() for part in folders for folder in part)
+
+
+def test_the_audience_keeps_repeats_and_nulls_through_empty_batches_and_falling_totals(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path / "tables",
+        a_customers=[*[(1, *person("Twice"), "1")] * 2, (None, *person("Twice"), "1"), (2, *person(None), "1")],
+        b_customers=[(5, *person("Twice"))],
+        cust_info=[(9, *person(None), 2000, "O", ""), (None, *person("Twice"), 2000, "O", "")],
+    )
+    job = LiveAudience(spark, str(tmp_path / "job"), StoredTables(spark, data_dir), Thresholds(1000, 100, 5000))
+    inbox = Inbox(spark, tmp_path / "inbox", job.inputs)
+    inbox.drop("a_transactions", [a_sale(1, 95), a_sale(2, 101), a_sale(3, 500), a_sale(None, 500)])
+    inbox.drop("b_transactions", [b_sale(5, 10), b_sale(5, 10), b_sale(6, 200), b_sale(None, 500)])
+    inbox.drop("a_transactions", [])
+    inbox.drop("a_transactions", [a_sale(1, 5, kind="RET"), a_sale(2, 100, kind="RET")])
+    job.catch_up(inbox.streams)
+    expected = [("A", 1, 110), ("A", 1, 110), ("B", 6, 200), ("C", 9, None)]
+    assert bag(job.result().select("source", "id", "purchases")) == bag(expected)
